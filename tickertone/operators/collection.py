@@ -1,0 +1,95 @@
+"""Collecting posts and daily bars for the tracked symbols, and judging what came in."""
+
+import math
+from datetime import datetime
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tickertone.cluster import materialize
+from tickertone.functions.times import between_days, utc_day
+from tickertone.operators.bars import preferred_series
+from tickertone.operators.keywords import mentions
+from tickertone.operators.posts import ENGAGEMENT, timed_posts
+from tickertone.operators.ranking import top_per_group
+from tickertone.sources.providers import PROVIDERS, provider_bars
+
+HISTORY_START = "2018-01-01"
+GOOD_POST_COUNT = 100
+GOOD_BAR_COUNT = 1_000
+
+_POSTS_PER_DUMP = 20_000
+
+
+def newest_mentions(
+    posts: DataFrame, watchlist: DataFrame, per_symbol: int, start: str | None = HISTORY_START, end: str | None = None
+) -> DataFrame:
+    """Each watchlist symbol's newest ``per_symbol`` mentions in a date range, every post as it was last fetched."""
+    last_fetch = Window.partitionBy("post_id").orderBy(F.desc("collected_at"), "symbol")
+    fetched = posts.withColumn("age", F.row_number().over(last_fetch)).where("age = 1")
+    current = materialize(
+        timed_posts(fetched)
+        .where(between_days(utc_day("created_time"), start, end))
+        .select("post_id", "created_time", "text", "lang", *ENGAGEMENT)
+    )
+    found = mentions(current, watchlist).join(current, "post_id")
+    newest = top_per_group(found, ["symbol"], [F.desc("created_time"), F.desc("post_id")], per_symbol, salt="post_id")
+    return newest.select("symbol", *current.columns, "keywords_matched")
+
+
+def nest_posts(collected: DataFrame, watchlist: DataFrame, per_symbol: int, collected_at: datetime) -> DataFrame:
+    """Nest ``newest_mentions`` by symbol into dumps, one per row. Symbols without mentions get an empty list.
+
+    Symbols are dealt out over as many dumps as it takes to keep each one small.
+    """
+    dumps = max(math.ceil(watchlist.count() * per_symbol / _POSTS_PER_DUMP), 1)
+    created_at = """date_format(convert_timezone('UTC', created_time), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")"""
+    post = f"post_id AS id, text, {created_at} AS created_at, lang, {', '.join(ENGAGEMENT)}, keywords_matched"
+    lists = collected.groupBy("symbol").agg(
+        F.expr(f"sort_array(collect_list(struct(created_time, struct({post}) AS post)), false).post AS posts")
+    )
+    metadata = F.struct(
+        F.lit(collected_at).alias("collection_timestamp"),
+        F.expr("count(*) AS total_symbols"),
+        F.expr("sum(size(posts)) AS total_tweets"),
+    )
+    return (
+        watchlist.join(lists, "symbol", "left")
+        .selectExpr(f"pmod(xxhash64(symbol), {dumps}) AS dump", "symbol", "coalesce(posts, array()) AS posts")
+        .groupBy("dump")
+        .agg(metadata.alias("metadata"), F.expr("map_from_entries(collect_list(struct(symbol, posts))) AS tweets"))
+        .drop("dump")
+    )
+
+
+def daily_history(responses: DataFrame, start: str | None = HISTORY_START, end: str | None = None) -> DataFrame:
+    """Each symbol's daily bars in a date range, from the most preferred provider that has any."""
+    bars = provider_bars(responses.where("endpoint = 'daily'")).withColumn("trade_date", utc_day("bar_time"))
+    return preferred_series(materialize(bars.where(between_days(F.col("trade_date"), start, end))), PROVIDERS)
+
+
+def post_quality(collected: DataFrame, watchlist: DataFrame) -> dict:
+    """The figures and status of a post collection."""
+    total, symbols = collected.agg(F.count("*"), F.count_distinct("symbol")).first()
+    tracked = watchlist.count()
+    return {
+        "total_posts": total,
+        "post_symbols": symbols,
+        "posts_per_symbol": total / tracked if tracked else None,
+        "post_status": "good" if total > GOOD_POST_COUNT else "insufficient",
+    }
+
+
+def bar_quality(bars: DataFrame) -> dict:
+    """The figures and status of a price collection."""
+    span = F.datediff(F.max("trade_date"), F.min("trade_date"))
+    total, symbols, days = bars.agg(F.count("*"), F.count_distinct("symbol"), span).first()
+    status = "good" if total > GOOD_BAR_COUNT else "insufficient"
+    return {"total_bars": total, "bar_symbols": symbols, "day_span": days, "bar_status": status}
+
+
+def overall_quality(*statuses: str) -> str:
+    """'excellent' if every side is good, 'good' if none is insufficient, and 'needs_improvement' otherwise."""
+    if "insufficient" in statuses:
+        return "needs_improvement"
+    return "excellent" if set(statuses) == {"good"} else "good"

@@ -1,0 +1,212 @@
+"""The landed answers of three price providers, each with its own JSON shapes and its own way of reporting errors."""
+
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tickertone.functions.arrays import last_per_key
+from tickertone.functions.json import (
+    is_json_document,
+    is_json_list,
+    is_json_object,
+    json_number,
+    json_string,
+    read_json,
+)
+from tickertone.functions.numbers import parse_number
+from tickertone.functions.times import from_epoch, leading_day, parse_day, parse_time, utc_day, utc_midnight
+from tickertone.operators.bars import BAR_VALUES
+
+# In order of preference.
+PROVIDERS = ("primary", "secondary", "fallback")
+
+# The top-level keys that mark an answer as an error or a rate-limit notice, and the reason recorded for each.
+NOTICES = {
+    "primary": {"Error Message": "error_message", "Note": "note", "Information": "information"},
+    "secondary": {"error": "error"},
+}
+
+# What the providers call open, high, low, close and volume.
+_KEYED_FIELDS = ("1. open", "2. high", "3. low", "4. close", "5. volume")
+_RECORD_FIELDS = ("Open", "High", "Low", "Close", "Volume")
+
+# The key that makes a profile usable, then the keys of the company's name and industry.
+_PROFILE_KEYS = {"primary": ("Symbol", "Name", "Industry"), "secondary": ("name", "name", "industry")}
+
+_BAR_ENDPOINTS = ("daily", "intraday")
+_RESPONSE = ("response_id", "provider", "fetched_at", "symbol", "endpoint")
+
+
+def _members(names, kind: str) -> str:
+    return "struct<" + ", ".join(f"`{name}`: {kind}" for name in names) + ">"
+
+
+def _notice_key(provider: str) -> Column:
+    """The first of the provider's notice keys that the payload has at its top level."""
+    return F.get(F.array_intersect(F.lit(list(NOTICES[provider])), F.json_object_keys("payload")), 0)
+
+
+def with_verdict(responses: DataFrame) -> DataFrame:
+    """Add ``accepted``, and for the other responses the ``reason`` and the provider's own ``message``."""
+    reasons = {key: reason for notices in NOTICES.values() for key, reason in notices.items()}
+    notices = read_json("payload", _members(reasons, "variant"))
+    notice_key = F.coalesce(*[F.when(F.expr(f"whole AND provider = '{name}'"), _notice_key(name)) for name in NOTICES])
+    deciding = {key: F.col("notice_key") == key for key in reasons}
+    reason = F.coalesce(F.expr("IF(whole, NULL, 'malformed')"), *[F.when(deciding[k], reasons[k]) for k in reasons])
+    message = F.coalesce(*[F.when(deciding[key], json_string(notices[key])) for key in reasons])
+    return (
+        responses.withColumn("whole", is_json_document("payload"))
+        .withColumn("notice_key", notice_key)
+        .withColumns({"accepted": reason.isNull(), "reason": reason, "message": message})
+        .drop("whole", "notice_key")
+    )
+
+
+def _answers(responses: DataFrame, provider: str, *endpoints: str) -> DataFrame:
+    return responses.where((F.col("provider") == provider) & F.col("endpoint").isin(*endpoints))
+
+
+def _object_answers(responses: DataFrame, provider: str, *endpoints: str) -> DataFrame:
+    return _answers(responses, provider, *endpoints).where(is_json_object("payload") & _notice_key(provider).isNull())
+
+
+def _series(name: Column, value_schema: str) -> Column:
+    """The entries of the payload's member ``name``, an object keyed by time."""
+    member = F.try_element_at(read_json("payload", "map<string, string>"), name)
+    return F.map_entries(read_json(member, f"map<string, {value_schema}>"))
+
+
+def _whole_series(time: str, *values: str) -> Column:
+    """A row for each time of ``entries``, or none at all if any entry is unreadable: a damaged series is not trusted."""
+    readable = " AND ".join(f"entry.{name} IS NOT NULL" for name in (time, *values))
+    return F.inline(F.when(F.expr(f"forall(entries, entry -> {readable})"), last_per_key(F.col("entries"), time)))
+
+
+def keyed_bars(responses: DataFrame) -> DataFrame:
+    """The primary provider's bars: an object that maps each time to five numbers written as text."""
+
+    def bar(entry: Column) -> Column:
+        time = F.coalesce(utc_midnight(parse_day(entry["key"])), parse_time(entry["key"]))
+        values = [parse_number(entry["value"][field]).alias(name) for field, name in zip(_KEYED_FIELDS, BAR_VALUES)]
+        return F.struct(time.alias("bar_time"), *values)
+
+    name = F.expr("'Time Series (' || IF(endpoint = 'daily', 'Daily', argument) || ')'")
+    return (
+        _object_answers(responses, "primary", *_BAR_ENDPOINTS)
+        .withColumn("entries", F.transform(_series(name, _members(_KEYED_FIELDS, "string")), bar))
+        .select(*_RESPONSE, _whole_series("bar_time", *BAR_VALUES))
+    )
+
+
+def array_bars(responses: DataFrame) -> DataFrame:
+    """The secondary provider's bars: parallel lists. Where one runs short, prices equal the close and volume is 0."""
+    schema = "s string, " + ", ".join(f"{name} array<string>" for name in "tohlcv")
+
+    def numbers(name: str) -> Column:
+        return F.transform(F.expr(f"coalesce(lists.{name}, array())"), parse_number).alias(name)
+
+    bars = """
+        transform(slice(t, 1, size(c)), (seconds, i) -> struct(
+            i + 1 AS entry_no,
+            seconds AS seconds,
+            IF(i < size(o), o[i], c[i]) AS open,
+            IF(i < size(h), h[i], c[i]) AS high,
+            IF(i < size(l), l[i], c[i]) AS low,
+            c[i] AS close,
+            IF(i < size(v), v[i], 0) AS volume))"""
+    return (
+        _object_answers(responses, "secondary", *_BAR_ENDPOINTS)
+        .withColumn("lists", read_json("payload", schema))
+        .select(*_RESPONSE, "lists.s", *map(numbers, "tohlcv"))
+        .selectExpr(*_RESPONSE, f"inline(IF(s = 'ok', {bars}, NULL))")
+        .select(*_RESPONSE, "entry_no", from_epoch(F.col("seconds")).alias("bar_time"), *BAR_VALUES)
+        .where("bar_time IS NOT NULL")
+    )
+
+
+def record_bars(responses: DataFrame) -> DataFrame:
+    """The fallback provider's bars: a list of records. A daily bar keeps the day as written, whatever its offset."""
+    schema = f"array<{_members(('Date', 'Datetime', *_RECORD_FIELDS), 'variant')}>"
+    day, moment = leading_day(json_string("record.Date")), parse_time(json_string("record.Datetime"))
+    return (
+        _answers(responses, "fallback", *_BAR_ENDPOINTS)
+        .where(is_json_list("payload"))
+        .select(*_RESPONSE, F.posexplode(read_json("payload", schema)).alias("position", "record"))
+        .select(
+            *_RESPONSE,
+            F.expr("position + 1 AS entry_no"),
+            F.when(F.col("endpoint") == "daily", utc_midnight(day)).otherwise(moment).alias("bar_time"),
+            *[json_number(f"record.{field}").alias(name) for field, name in zip(_RECORD_FIELDS, BAR_VALUES)],
+        )
+        .where("bar_time IS NOT NULL")
+    )
+
+
+def provider_bars(responses: DataFrame) -> DataFrame:
+    """The bars of all providers in one table."""
+    parsed = [parse(responses) for parse in (array_bars, keyed_bars, record_bars)]
+    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parsed)
+
+
+def indicator_series(responses: DataFrame) -> DataFrame:
+    """Indicator values that the primary provider computed, one row per response and day."""
+
+    def point(entry: Column) -> Column:
+        day, value = parse_day(entry["key"]), parse_number(entry["value"])
+        return F.struct(day.alias("trade_date"), value.alias("indicator_value"))
+
+    return (
+        _object_answers(responses, "primary", "indicator")
+        .withColumn("entries", F.transform(_series(F.col("argument"), "string"), point))
+        .withColumnRenamed("argument", "indicator")
+        .select("response_id", "symbol", "indicator", _whole_series("trade_date", "indicator_value"))
+    )
+
+
+def profiles(responses: DataFrame) -> DataFrame:
+    """The company profiles that name a company, with the payload kept whole."""
+
+    def usable(provider: str, marker: str, name: str, industry: str) -> DataFrame:
+        profile = read_json("payload", _members((name, industry), "variant"))
+        return (
+            _object_answers(responses, provider, "profile")
+            .where(F.array_contains(F.json_object_keys("payload"), marker))
+            .select(
+                "response_id",
+                "provider",
+                "symbol",
+                "fetched_at",
+                json_string(profile[name]).alias("company_name"),
+                json_string(profile[industry]).alias("industry"),
+                F.col("payload").alias("profile"),
+            )
+        )
+
+    return reduce(DataFrame.unionByName, [usable(provider, *keys) for provider, keys in _PROFILE_KEYS.items()])
+
+
+def news(responses: DataFrame, days_back: int = 7) -> DataFrame:
+    """The articles in each symbol's latest news list that appeared in the ``days_back`` days up to its fetch."""
+    schema = f"array<{_members(('id', 'datetime', 'headline', 'source', 'url'), 'string')}>"
+    latest = (
+        _answers(responses, "secondary", "news")
+        .where(is_json_list("payload"))
+        .groupBy("symbol")
+        .agg(F.expr("max(struct(fetched_at, response_id, payload)) AS latest"))
+    )
+    articles = F.posexplode(read_json("latest.payload", schema)).alias("position", "article")
+    return (
+        latest.select("symbol", "latest.fetched_at", articles)
+        .withColumn("published_at", from_epoch(parse_number("article.datetime")))
+        .where(F.datediff(utc_day("fetched_at"), utc_day("published_at")).between(0, days_back))
+        .selectExpr(
+            "symbol",
+            "position + 1 AS entry_no",
+            "try_cast(article.id AS bigint) AS article_id",
+            "published_at",
+            "article.headline",
+            "article.source",
+            "article.url",
+        )
+    )

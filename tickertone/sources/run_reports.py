@@ -1,0 +1,86 @@
+"""The JSON result files that training runs leave behind. A missing or non-numeric figure is null, never 0."""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from tickertone.functions.arrays import last_per_key
+from tickertone.functions.json import is_json_list, is_json_object, json_member, json_number, json_string, read_json
+
+METRICS = ("accuracy", "precision", "recall", "f1", "cv_mean", "cv_std", "rmse")
+
+_SCHEMAS = {
+    "classification": "results map<string, variant>",
+    "text_model": ", ".join(f"{name} variant" for name in (*METRICS, "f1_weighted")),
+    "forecast": "array<variant>",
+    "symbol_model": """
+        symbol variant, model_type variant, status variant, accuracy variant, auc_score variant,
+        feature_importance map<string, variant>""",
+}
+
+
+def _readable(kind: str) -> Column:
+    return (F.col("kind") == kind) & (is_json_list("body") if kind == "forecast" else is_json_object("body"))
+
+
+def _bodies(reports: DataFrame, kind: str) -> DataFrame:
+    return reports.where(_readable(kind)).withColumn("body", read_json("body", _SCHEMAS[kind]))
+
+
+def unreadable_reports(reports: DataFrame) -> DataFrame:
+    """The reports of a known kind whose body is missing, broken or of the wrong shape."""
+    readable = F.greatest(*map(_readable, _SCHEMAS))
+    return reports.where(F.col("kind").isin(*_SCHEMAS) & ~readable).selectExpr(
+        "report_id", "kind", "written_at", "IF(body IS NULL, 'missing', 'malformed') AS reason"
+    )
+
+
+def classifier_results(reports: DataFrame) -> DataFrame:
+    """The candidates of every classifier comparison, with their ``position`` as written."""
+    candidates = _bodies(reports, "classification").selectExpr(
+        "report_id",
+        """transform(map_entries(body.results),
+            (member, i) -> struct(member.key AS model, i AS position, member.value AS result)) AS candidates""",
+    )
+    return candidates.select("report_id", F.inline(last_per_key(F.col("candidates"), "model"))).select(
+        "report_id", "model", "position", *_metrics_of("result")
+    )
+
+
+def text_model_results(reports: DataFrame) -> DataFrame:
+    """The figures of every sentiment model run, with its weighted F1 as ``f1``."""
+    figures = [json_number(f"body.{'f1_weighted' if name == 'f1' else name}").alias(name) for name in METRICS]
+    return _bodies(reports, "text_model").select("report_id", *figures)
+
+
+def forecast_results(reports: DataFrame) -> DataFrame:
+    """The figures per symbol of every forecast run; where a run repeats a symbol, its last entry counts."""
+
+    def with_symbol(result: Column) -> Column:
+        symbol = F.coalesce(F.try_variant_get(result, "$.symbol", "string"), F.lit("Unknown"))
+        return F.struct(symbol.alias("symbol"), result.alias("result"))
+
+    entries = F.inline(last_per_key(F.transform("body", with_symbol), "symbol"))
+    return _bodies(reports, "forecast").select("report_id", entries).select("report_id", "symbol", *_metrics_of("result"))
+
+
+def symbol_model_results(reports: DataFrame) -> DataFrame:
+    """One row per run of a per-symbol model, with its numeric feature importances as an array."""
+
+    def importance(member: Column) -> Column:
+        return F.struct(member["key"].alias("feature"), json_number(member["value"]).alias("importance"))
+
+    importances = last_per_key(F.transform(F.map_entries("body.feature_importance"), importance), "feature")
+    return _bodies(reports, "symbol_model").select(
+        "report_id",
+        "written_at",
+        json_string("body.symbol").alias("symbol"),
+        json_string("body.model_type").alias("model_type"),
+        F.try_variant_get("body.status", "$", "string").alias("status"),
+        json_number("body.accuracy").alias("accuracy"),
+        json_number("body.auc_score").alias("auc"),
+        F.filter(importances, lambda entry: entry["importance"].isNotNull()).alias("importances"),
+    )
+
+
+def _metrics_of(result: str) -> list[Column]:
+    return [json_number(json_member(result, name)).alias(name) for name in METRICS]
