@@ -1,12 +1,13 @@
 """How jobs use the cluster: shared storage, lineage cuts, task counts and concurrent actions."""
 
+import pickle
 import tempfile
 import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from typing import TypeVar
 
-from pyspark import inheritable_thread_target
+from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
 Result = TypeVar("Result")
@@ -56,6 +57,12 @@ def spread(scan: DataFrame) -> DataFrame:
     return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
 
 
+def share(spark: SparkSession, value: Result) -> Callable[[], Result]:
+    """Broadcast an object of bounded size, with its classes, and return the function by which a task gets it."""
+    shared = spark.sparkContext.broadcast(cloudpickle.dumps(value))
+    return lambda: pickle.loads(shared.value)
+
+
 def run_together(spark: SparkSession, actions: Iterable[Callable[[], Result]], at_once: int = 8) -> list[Result]:
     """Submit independent Spark actions side by side, and return their results in order."""
     with ThreadPoolExecutor(at_once) as pool:

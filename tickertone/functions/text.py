@@ -86,6 +86,6 @@ def ngrams(tokens: Column, longest: int = 2) -> Column:
     return bind(tokens, lambda words: F.concat(words, *[runs(words, n) for n in range(2, longest + 1)]))
 
 
-def raw_terms(text: Column | str) -> Column:
-    """The lower-case words and word pairs of uncleaned text."""
-    return ngrams(word_tokens(F.lower(text)))
+def raw_tokens(text: Column | str) -> Column:
+    """The lower-case words of uncleaned text."""
+    return word_tokens(F.lower(text))

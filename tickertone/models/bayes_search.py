@@ -1,0 +1,108 @@
+"""Tuning the naive Bayes variants by cross-validation, with one pass over the documents for all settings."""
+
+import json
+import logging
+from collections.abc import Iterator
+from dataclasses import dataclass
+from itertools import product
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickertone.cluster import share
+from tickertone.models.bayes import PRESENCE_THRESHOLDS, TermSums, sum_terms
+from tickertone.models.term_model import TermModel
+from tickertone.operators.tfidf import VocabularyRules
+
+logger = logging.getLogger(__name__)
+
+_SMOOTHING = (0.1, 0.5, 1.0, 2.0)
+GRIDS = {
+    "multinomial": [{"alpha": alpha, "fit_prior": fitted} for alpha, fitted in product(_SMOOTHING, (True, False))],
+    "bernoulli": [{"alpha": alpha, "binarize": level} for alpha, level in product(_SMOOTHING, PRESENCE_THRESHOLDS)],
+    "gaussian": [{"var_smoothing": share} for share in (1e-9, 1e-8, 1e-7, 1e-6)],
+}
+RESULT_SCHEMA = """
+    variant string, n_train bigint, n_test bigint, best_params string, cv_mean double, cv_std double,
+    accuracy double, error string"""
+
+_TEST = 0
+
+
+@dataclass(frozen=True)
+class TunedVariant:
+    """A variant's record, in ``RESULT_SCHEMA``, and its refitted model; no model if the variant failed."""
+
+    result: dict
+    model: TermModel | None = None
+
+
+def tune_variants(
+    documents: DataFrame, rules: VocabularyRules, grids: dict[str, list[dict]] = GRIDS, folds: int = 5
+) -> list[TunedVariant]:
+    """Choose each variant's setting by its mean accuracy over the folds, refit it, and score it on the test rows.
+
+    ``documents`` hold ``label``, ``tokens`` and ``fold``, which is null on test rows. A variant that fails is
+    reported with its error and does not stop the others.
+    """
+    sums = sum_terms(documents.where("fold IS NOT NULL"), rules, folds)
+    if not sums.labels:
+        return []
+    training_sums = [sums, *map(sums.without_fold, range(1, folds + 1))]
+    models, failed = {}, []
+    for variant, grid in grids.items():
+        try:
+            fit = getattr(TermSums, variant)
+            models[variant] = [[fit(known, **setting) for setting in grid] for known in training_sums]
+        except Exception as error:
+            logger.exception("Fitting the %s variant failed.", variant)
+            failed.append(TunedVariant({"variant": variant, "error": str(error)}))
+    tallies = _tally(documents, sums, models)
+    tuned = []
+    for variant in models:
+        scored = [tally for tally in tallies if tally.variant == variant]
+        accuracies = [
+            [tally.correct / tally.rows for tally in scored if tally.setting == setting and tally.fold != _TEST]
+            for setting in range(len(grids[variant]))
+        ]
+        best = int(np.mean(accuracies, axis=1).argmax())
+        test = next((tally for tally in scored if tally.setting == best and tally.fold == _TEST), None)
+        result = {
+            "variant": variant,
+            "n_train": int(sums.documents.sum()),
+            "n_test": test.rows if test else 0,
+            "best_params": json.dumps(grids[variant][best]),
+            "cv_mean": float(np.mean(accuracies[best])),
+            "cv_std": float(np.std(accuracies[best])),
+            "accuracy": test.correct / test.rows if test else None,
+        }
+        tuned.append(TunedVariant(result, models[variant][_TEST][best]))
+    return tuned + failed
+
+
+def _tally(documents: DataFrame, sums: TermSums, models: dict[str, list[list[TermModel]]]) -> list:
+    """Per variant, setting and fold, the rows and the correct answers of the model that did not see that fold."""
+    shared = share(documents.sparkSession, (sums.vocabulary, pa.array(sums.labels), models))
+
+    def count_correct(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        vocabulary, labels, candidates = shared()
+        for batch in batches:
+            for fold in pc.unique(batch["fold"]).to_pylist():
+                held_out = batch.filter(pc.equal(batch["fold"], fold))
+                weights = vocabulary.weigh(held_out["tokens"])
+                truth = pc.index_in(held_out["label"], labels).fill_null(-1).to_numpy()
+                for variant, by_fold in candidates.items():
+                    correct = [int((model.log_scores(weights).argmax(axis=0) == truth).sum()) for model in by_fold[fold]]
+                    yield pa.record_batch({"variant": [variant], "fold": [fold], "rows": [len(truth)], "hits": [correct]})
+
+    return sorted(
+        documents.selectExpr(f"coalesce(fold, {_TEST}) AS fold", "label", "tokens")
+        .mapInArrow(count_correct, "variant string, fold bigint, rows bigint, hits array<bigint>")
+        .selectExpr("variant", "fold", "rows", "posexplode(hits) AS (setting, correct)")
+        .groupBy("variant", "setting", "fold")
+        .agg(F.sum("rows").alias("rows"), F.sum("correct").alias("correct"))
+        .collect()
+    )

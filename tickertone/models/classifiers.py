@@ -1,0 +1,155 @@
+"""The per-symbol classifiers that look at one day at a time."""
+
+from itertools import product
+
+import numpy as np
+
+from tickertone.models import trees
+from tickertone.models.linear import fit_logistic, margin, sigmoid
+from tickertone.models.per_symbol import Learner, Parameters
+from tickertone.operators.sampling import SEED
+
+MOVE_CLASSES = 5
+
+
+class DirectionLogistic(Learner):
+    """Logistic regression for the probability of a rise, with its coefficients as importances."""
+
+    grid = [{"c": c, "penalty": penalty} for penalty, c in product(("l2", "l1"), (0.001, 0.01, 0.1, 1, 10, 100))]
+
+    def fit(self, x, y, c=1.0, penalty="l2"):
+        coefficients = fit_logistic(x, y, c, penalty)
+        return {"coefficients": coefficients, "importances": coefficients[:-1]}
+
+    def predict(self, parameters, x):
+        return sigmoid(margin(parameters["coefficients"], x))
+
+    def validate(self, x, y, x_held_out, y_held_out):
+        """Each fit starts from the one before it, whose penalty was ten times stronger."""
+        latest, accuracies = {}, []
+        for setting in self.grid:
+            penalty = setting["penalty"]
+            latest[penalty] = fit_logistic(x, y, **setting, start=latest.get(penalty), tolerance=1e-8)
+            accuracies.append(np.mean((margin(latest[penalty], x_held_out) > 0) == y_held_out))
+        return accuracies
+
+
+class DirectionForest(Learner):
+    """A random forest for the probability of a rise, with the impurity that each input removes as its importance."""
+
+    SIZES, DEPTHS, MIN_SPLITS = (50, 100, 200), (10, 20, 30, None), (2, 5, 10)
+    SHAPES = tuple(product(("sqrt", "log2", "half"), (1, 2, 4)))
+    grid = [
+        {"per_split": per_split, "min_leaf": min_leaf, "min_split": min_split, "max_depth": depth, "size": size}
+        for (per_split, min_leaf), min_split, depth, size in product(SHAPES, MIN_SPLITS, DEPTHS, SIZES)
+    ]
+
+    def fit(self, x, y, size=100, max_depth=None, min_split=2, min_leaf=1, per_split="sqrt"):
+        edges = trees.bin_edges(x)
+        forest = _forest(trees.to_bins(x, edges), y[None], size, per_split, min_leaf, min_split, max_depth)
+        return forest._asdict() | {"edges": edges, "importances": forest.importances(x.shape[1])}
+
+    def predict(self, parameters, x):
+        return _leaf_values(parameters, x).mean(axis=0, dtype=float)[:, 0]
+
+    def validate(self, x, y, x_held_out, y_held_out):
+        """Nine full forests answer for all 324 settings.
+
+        A smaller forest is the first trees of a larger one, and a tree with a limit on depth or on the rows to split
+        is the full tree cut off there.
+        """
+        edges = trees.bin_edges(x)
+        bins, held_out, accuracies = trees.to_bins(x, edges), trees.to_bins(x_held_out, edges), []
+        for per_split, min_leaf in self.SHAPES:
+            forest = _forest(bins, y[None], max(self.SIZES), per_split, min_leaf)
+            paths = np.array(list(forest.descend(held_out)))
+            sizes = forest.size[paths[:-1]]
+            for min_split in self.MIN_SPLITS:
+                reached = (sizes >= min_split).sum(axis=0)
+                for depth in self.DEPTHS:
+                    ends = np.take_along_axis(paths, np.minimum(reached, depth or len(paths))[None], axis=0)[0]
+                    votes = forest.value[ends, 0]
+                    accuracies += [np.mean((votes[:size].mean(axis=0) > 0.5) == y_held_out) for size in self.SIZES]
+        return accuracies
+
+
+class _MoveClassifier(Learner):
+    """Probabilities of the five sizes of move. Subclasses model the classes seen in training; the rest get 0."""
+
+    def fit(self, x, y):
+        classes = np.unique(y).astype(int)
+        return self.fit_classes(x, (y == classes[:, None]).astype(float)) | {"classes": classes}
+
+    def predict(self, parameters, x):
+        odds = np.zeros((len(x), MOVE_CLASSES))
+        odds[:, parameters["classes"]] = np.maximum(self.odds(parameters, x), np.finfo(float).tiny)
+        return odds / odds.sum(axis=1, keepdims=True)
+
+
+class MoveForest(_MoveClassifier):
+    """A random forest of 200 trees of depth 10."""
+
+    def fit_classes(self, x, indicators):
+        edges = trees.bin_edges(x)
+        return _forest(trees.to_bins(x, edges), indicators, 200, "sqrt", max_depth=10)._asdict() | {"edges": edges}
+
+    def odds(self, parameters, x):
+        return _leaf_values(parameters, x).mean(axis=0, dtype=float)
+
+
+class MoveBoosting(_MoveClassifier):
+    """Friedman's (2002) stochastic gradient boosting: 200 stages, each with one tree of depth 6 per class."""
+
+    STAGES, DEPTH, LEARNING_RATE, ROW_SHARE, MIN_LEAF = 200, 6, 0.05, 0.5, 5
+
+    def fit_classes(self, x, indicators):
+        edges, rng = trees.bin_edges(x), np.random.default_rng(SEED)
+        bins, scores, stages = trees.to_bins(x, edges), np.zeros(indicators.shape), []
+        for _ in range(self.STAGES):
+            odds = np.exp(scores - scores.max(axis=0))
+            residuals = indicators - odds / odds.sum(axis=0)
+            drawn = rng.random(indicators.shape) < self.ROW_SHARE
+            limits = {"min_leaf": self.MIN_LEAF, "max_depth": self.DEPTH}
+            stage = trees.grow(bins, self.LEARNING_RATE * residuals[None], drawn, rng, _inputs(x, "sqrt"), **limits)
+            scores += stage.value[stage.leaves(bins), 0]
+            stages.append(stage)
+        return trees.concatenate(stages)._asdict() | {"edges": edges}
+
+    def odds(self, parameters, x):
+        scores = _leaf_values(parameters, x).reshape(self.STAGES, -1, len(x)).sum(axis=0, dtype=float)
+        return np.exp(scores - scores.max(axis=0)).T
+
+
+class MoveLogistic(_MoveClassifier):
+    """One logistic regression per class, against the rest."""
+
+    def fit_classes(self, x, indicators):
+        return {"coefficients": np.array([fit_logistic(x, indicator) for indicator in indicators]).T}
+
+    def odds(self, parameters, x):
+        return sigmoid(margin(parameters["coefficients"], x))
+
+
+MOVE_CLASSIFIERS = {
+    "random_forest": MoveForest(),
+    "gradient_boosting": MoveBoosting(),
+    "logistic_regression": MoveLogistic(),
+}
+
+
+def _inputs(x: np.ndarray, per_split: str) -> int:
+    """How many of the columns of ``x`` a split may choose from."""
+    columns = x.shape[1]
+    return max(int({"sqrt": np.sqrt(columns), "log2": np.log2(columns), "half": columns / 2}[per_split]), 1)
+
+
+def _forest(bins, targets, size, per_split, min_leaf=1, min_split=2, max_depth=None) -> trees.Trees:
+    rng = np.random.default_rng(SEED)
+    bootstraps = rng.multinomial(len(bins), np.full(len(bins), 1 / len(bins)), size)
+    return trees.grow(bins, targets[:, None], bootstraps, rng, _inputs(bins, per_split), min_leaf, min_split, max_depth)
+
+
+def _leaf_values(parameters: Parameters, x: np.ndarray) -> np.ndarray:
+    """An array of trees x rows x outputs."""
+    ensemble = trees.Trees(*[parameters[name] for name in trees.Trees._fields])
+    return ensemble.value[ensemble.leaves(trees.to_bins(x, parameters["edges"]))]

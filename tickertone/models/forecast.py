@@ -1,0 +1,112 @@
+"""Per-symbol regression of the close on sentiment and post volume, with ARIMA(1,1,1) errors and no constant.
+
+With ``w`` the change of close that the change of the inputs leaves unexplained, and ``e`` the day's surprise,
+``w[t] = phi * w[t-1] + e[t] + theta * e[t-1]``. The estimate minimises the conditional sum of squared surprises
+(Box and Jenkins, 1970). Surprises are recursive, so each symbol's days are fitted together inside one task.
+"""
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+
+from tickertone.cluster import partition_by
+
+REGRESSORS = ("avg_sentiment", "tweet_volume")
+MIN_OBSERVATIONS = 50
+HOLD_OUT = 20
+
+FIT_SCHEMA = {
+    "symbol": "string",
+    "status": "string",
+    "n_obs": "bigint",
+    "rmse": "double",
+    "phi": "double",
+    "theta": "double",
+    "coefficients": "array<double>",
+    "last_date": "date",
+    "last_close": "double",
+    "next_change": "double",
+    "error": "string",
+}
+
+# Keeps the errors stationary and invertible.
+_LIMIT = 0.99
+
+
+def fit_arimax(series: DataFrame, min_observations: int = MIN_OBSERVATIONS, hold_out: int = HOLD_OUT) -> DataFrame:
+    """One row per symbol: the model fitted without its last ``hold_out`` rows, and the RMSE of forecasting those.
+
+    ``status`` is 'ok', 'insufficient_data', or 'failed' with the ``error``; a failure does not stop other symbols.
+    """
+
+    def fit(days: pd.DataFrame) -> pd.DataFrame:
+        days = days.sort_values("trade_date")
+        last = days.iloc[-1]
+        result = dict.fromkeys(FIT_SCHEMA) | {"symbol": last["symbol"], "status": "insufficient_data", "n_obs": len(days)}
+        result |= {"last_date": last["trade_date"], "last_close": last["close"]}
+        if len(days) >= min_observations:
+            try:
+                with np.errstate(over="raise", invalid="raise"):
+                    result |= _fit_series(days[["close", *REGRESSORS]].to_numpy(float), hold_out) | {"status": "ok"}
+            except (FloatingPointError, np.linalg.LinAlgError) as error:
+                result |= {"status": "failed", "error": repr(error)}
+        return pd.DataFrame([result])
+
+    days = partition_by(series.select("symbol", "trade_date", "close", *REGRESSORS).fillna(0, REGRESSORS), "symbol")
+    return days.groupBy("symbol").applyInPandas(fit, ", ".join(map(" ".join, FIT_SCHEMA.items())))
+
+
+def forecast_closes(fits: DataFrame, horizon: int = 10) -> DataFrame:
+    """Each fitted symbol's close on the next ``horizon`` calendar days, with the inputs held at their last values."""
+    if horizon < 1:
+        raise ValueError("The horizon must be at least one day.")
+    return (
+        fits.where("status = 'ok'")
+        .selectExpr("*", f"explode(sequence(1, {horizon})) AS step")
+        .selectExpr(
+            "symbol",
+            "step",
+            "date_add(last_date, step) AS forecast_date",
+            "last_close",
+            "last_close + next_change * (1 - pow(phi, step)) / (1 - phi) AS forecast_close",
+        )
+    )
+
+
+def _fit_series(levels: np.ndarray, hold_out: int) -> dict:
+    """``levels`` has the close in its first column and the regressors after it."""
+    changes = np.diff(levels, axis=0)
+    known = len(changes) - hold_out
+    phi = theta = 0.0
+    for step in (0.1, 0.01):
+        offsets = step * np.arange(-9, 10)
+        phi, theta, coefficients = _best_on_grid(changes[:known], *np.clip([phi + offsets, theta + offsets], -_LIMIT, _LIMIT))
+    unexplained = changes[:, 0] - changes[:, 1:] @ coefficients
+    next_change = phi * unexplained + theta * _undo_average(unexplained - phi * _lagged(unexplained), theta)
+    misses = np.cumsum(unexplained[known:] - next_change[known - 1] * phi ** np.arange(hold_out))
+    rmse = np.sqrt(np.mean(misses**2))
+    return {"phi": phi, "theta": theta, "coefficients": coefficients, "rmse": rmse, "next_change": next_change[-1]}
+
+
+def _best_on_grid(changes: np.ndarray, phis: np.ndarray, thetas: np.ndarray) -> tuple[float, float, np.ndarray]:
+    """For given phi and theta the surprises are linear in the coefficients, which least squares then settles."""
+    now = _undo_average(changes[:, None, :] * np.ones((len(thetas), 1)), thetas[:, None])
+    now, before = now.transpose(1, 2, 0), _lagged(now).transpose(1, 2, 0)
+    mixed, phi = now @ before.mT, phis[:, None, None, None]
+    moments = now @ now.mT - phi * (mixed + mixed.mT) + phi**2 * (before @ before.mT)
+    coefficients = (np.linalg.pinv(moments[..., 1:, 1:], hermitian=True) @ moments[..., 1:, :1])[..., 0]
+    squares = moments[..., 0, 0] - (coefficients * moments[..., 0, 1:]).sum(axis=-1)
+    best = np.unravel_index(squares.argmin(), squares.shape)
+    return phis[best[0]], thetas[best[1]], coefficients[best]
+
+
+def _lagged(values: np.ndarray) -> np.ndarray:
+    return np.concatenate([np.zeros_like(values[:1]), values[:-1]])
+
+
+def _undo_average(values: np.ndarray, theta: np.ndarray | float) -> np.ndarray:
+    """Solve ``values[t] = result[t] + theta * result[t-1]``, starting from zero."""
+    result = values.copy()
+    for day in range(1, len(result)):
+        result[day] -= theta * result[day - 1]
+    return result

@@ -1,0 +1,179 @@
+"""Many logistic regressions over the same documents at once.
+
+Fitting hundreds of settings one by one would scan the corpus tens of thousands of times. Here every pass computes
+the loss and gradient of all unfinished models, so a whole search takes a few dozen passes. Only coefficients and
+gradients travel, and their size is fixed by the vocabularies.
+"""
+
+import math
+import pickle
+from collections import deque
+from collections.abc import Callable, Generator, Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickertone.cluster import materialize, share, task_count
+from tickertone.models.linear import sigmoid
+from tickertone.models.vectors import SparseRows, Vocabulary
+
+_DOCUMENTS_PER_TASK = 100_000
+_MAX_PASSES = 100
+_TOLERANCE = 1e-4
+_MEMORY = 5
+
+# A design's number, the inverse penalty strength, and 'l1' or 'l2'.
+ModelKey = tuple[int, float, str]
+
+
+@dataclass(frozen=True)
+class Design:
+    """One way to vectorise the corpus: some ``columns`` of the common terms, fitted without the fold ``held_out``."""
+
+    held_out: int
+    n_documents: int
+    columns: np.ndarray
+    doc_counts: np.ndarray
+
+    @property
+    def idf(self) -> np.ndarray:
+        return np.log((1 + self.n_documents) / (1 + self.doc_counts)) + 1
+
+    def curvature(self) -> np.ndarray:
+        """A rough diagonal of the loss's Hessian, intercept last, which puts rare and common terms on one scale."""
+        mass = self.doc_counts * self.idf**2
+        return 0.1 * max(self.n_documents, 1) * np.append(mass / max(mass.sum(), 1), 1)
+
+
+class Corpus:
+    """Documents with ``row_id``, ``fold``, a 0 or 1 ``label`` and ``tokens``, counted once over the common ``terms``.
+
+    The documents are cut into shards. While those are too few to occupy the cluster, teams of tasks also divide the
+    designs among themselves.
+    """
+
+    def __init__(self, documents: DataFrame, n_documents: int, terms: pa.Array, designs: list[Design]) -> None:
+        self._spark, self._designs = documents.sparkSession, designs
+        self._shards = max(math.ceil(n_documents / _DOCUMENTS_PER_TASK), 1)
+        self._teams = max(min(task_count(self._spark), self._spark.sparkContext.defaultParallelism) // self._shards, 1)
+        self._shared_designs = share(self._spark, designs)
+        shared_terms = share(self._spark, Vocabulary(terms, np.ones(len(terms))))
+
+        def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            count = shared_terms().count
+            for batch in batches:
+                x = count(batch["tokens"])
+                block = (batch["fold"].to_numpy(), batch["label"].to_numpy(), x.shape, x.rows, x.columns, x.values)
+                yield pa.record_batch({"team": batch["team"][:1], "block": [pickle.dumps(block)]})
+
+        task = F.expr(f"int(team * {self._shards} + pmod(xxhash64(row_id), {self._shards}))")
+        self._blocks = materialize(
+            documents.selectExpr("*", f"explode(sequence(0, {self._teams - 1})) AS team")
+            .repartitionById(self._teams * self._shards, task)
+            .sortWithinPartitions("row_id")
+            .mapInArrow(to_blocks, "team int, block binary")
+        )
+
+    def fit(self, keys: list[ModelKey]) -> dict[ModelKey, np.ndarray]:
+        """Each model's coefficients, intercept last, from the documents outside its design's held-out fold."""
+        solvers = {key: _minimise(self._designs[key[0]].curvature(), *key[1:]) for key in keys}
+        trials, fitted = {key: next(solver) for key, solver in solvers.items()}, {}
+        while trials:
+            sums = self._sum_over_blocks(trials, _loss_and_gradient, held_out=False)
+            for key in list(trials):
+                try:
+                    trials[key] = solvers[key].send(sums[key])
+                except StopIteration as finished:
+                    fitted[key] = finished.value
+                    del trials[key]
+        return fitted
+
+    def accuracies(self, models: dict[ModelKey, np.ndarray]) -> dict[ModelKey, float]:
+        """Each model's accuracy on its design's held-out fold."""
+        sums = self._sum_over_blocks(models, _correct_and_rows, held_out=True)
+        return {key: correct / rows for key, (correct, rows) in sums.items()}
+
+    def _sum_over_blocks(self, models: dict[ModelKey, np.ndarray], measure: Callable, held_out: bool) -> dict:
+        """One pass: the sum over all documents of ``measure``, a vector for every model."""
+        keys, by_design = list(models), {}
+        for number, key in enumerate(keys):
+            by_design.setdefault(key[0], {})[number] = models[key]
+        shared_models = self._spark.sparkContext.broadcast(by_design)
+        shared_designs, teams = self._shared_designs, self._teams
+
+        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            designs, sums = shared_designs(), {}
+            for stored in (row for batch in batches for row in batch.to_pylist()):
+                folds, labels, *counts = pickle.loads(stored["block"])
+                for index, coefficients in list(shared_models.value.items())[stored["team"] :: teams]:
+                    design = designs[index]
+                    wanted = (folds == design.held_out) == held_out
+                    x = SparseRows(*counts).select(wanted, design.columns).tfidf(design.idf)
+                    w = np.array(list(coefficients.values()))
+                    for number, figures in zip(coefficients, measure(x, x.dot(w) + w[:, -1:], labels[wanted])):
+                        sums[number] = sums.get(number, 0) + figures
+            if sums:
+                yield pa.record_batch({"model": list(sums), "figures": [total.tobytes() for total in sums.values()]})
+
+        def add_up(parts: pa.Table) -> pa.Table:
+            total = sum(np.frombuffer(part) for part in sorted(parts["figures"].to_pylist()))
+            return pa.table({"model": parts["model"][:1], "figures": [total.tobytes()]})
+
+        sums = self._blocks.mapInArrow(partial_sums, "model bigint, figures binary")
+        if self._shards > 1:
+            sums = sums.groupBy("model").applyInArrow(add_up, sums.schema)
+        rows = sums.toArrow().to_pylist()
+        shared_models.destroy()
+        return {keys[row["model"]]: np.frombuffer(row["figures"]) for row in rows}
+
+
+def _loss_and_gradient(x: SparseRows, margins: np.ndarray, y: np.ndarray) -> np.ndarray:
+    errors, losses = sigmoid(margins) - y, np.logaddexp(0, margins) - y * margins
+    return np.column_stack([losses.sum(axis=1), x.column_sums(errors), errors.sum(axis=1)])
+
+
+def _correct_and_rows(x: SparseRows, margins: np.ndarray, y: np.ndarray) -> np.ndarray:
+    return np.column_stack([((margins > 0) == y).sum(axis=1), np.full(len(margins), float(len(y)))])
+
+
+def _minimise(curvature: np.ndarray, c: float, penalty: str) -> Generator[np.ndarray, np.ndarray, np.ndarray]:
+    """Orthant-wise L-BFGS (Andrew and Gao, 2007). It yields coefficients and is sent their loss and gradient.
+
+    It stops once two steps in a row have each gained less than ``_TOLERANCE`` of the starting loss.
+    """
+    strength = np.append(np.full(len(curvature) - 1, 1 / c), 0)
+    l1, l2 = {"l1": (strength, 0 * strength), "l2": (0 * strength, strength)}[penalty]
+    scale, history, gains = 1 / (curvature + l2), deque(maxlen=_MEMORY), deque([np.inf], maxlen=2)
+    w, length, damping = np.zeros(len(curvature)), 1.0, 0.3
+    figures = yield w
+    start = value = figures[0]
+    gradient = figures[1:]
+    for _ in range(_MAX_PASSES):
+        side = np.where(w != 0, np.sign(w), -np.sign(gradient))
+        free = (w != 0) | (np.abs(gradient) > l1)
+        direction, shares = (gradient + l1 * side) * free, []
+        if max(gains) <= _TOLERANCE * start or np.abs(direction).max() <= 1e-9:
+            break
+        for step, change, weight in reversed(history):
+            shares.append(weight * (step @ direction))
+            direction -= shares[-1] * change
+        direction *= damping * scale * free
+        for (step, change, weight), earlier in zip(history, reversed(shares)):
+            direction += (earlier - weight * (change @ direction)) * step
+        trial = w - length * direction * free
+        trial[(l1 > 0) & (trial * side < 0)] = 0
+        figures = yield trial
+        trial_value, trial_gradient = figures[0] + l1 @ np.abs(trial) + 0.5 * l2 @ trial**2, figures[1:] + l2 * trial
+        step, change = trial - w, (trial_gradient - gradient) * (trial != w)
+        if step @ change > 1e-12:
+            history.append((step, change, 1 / (step @ change)))
+            damping = (step @ change) / (change**2 @ scale)
+        if trial_value <= value:
+            gains.append(value - trial_value)
+            w, value, gradient, length = trial, trial_value, trial_gradient, min(2 * length, 1.0)
+        else:
+            length /= 2
+    return w

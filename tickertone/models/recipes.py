@@ -1,0 +1,145 @@
+"""What each family of per-symbol models trains on: features, label, split, eligible symbols and feature selection."""
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
+from functools import partial
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickertone.operators import feature_sets, selection
+from tickertone.operators.feature_sets import names
+from tickertone.operators.labels import TRAIN_SHARE, share_of, with_next_day_labels
+
+_BOOKKEEPING = ("symbol", "trade_date", "label", "position", "split", "n_days", "n_train", "n_test", "status")
+
+
+@dataclass(frozen=True)
+class Recipe:
+    """How the daily table becomes a data set.
+
+    ``label`` is SQL over the next-day labels. ``inputs`` narrows the feature set, and ``select`` chooses among what
+    is left for each symbol. A sequence model needs the ``window`` rows before each sample: from the sample's own
+    split, unless ``windows_cross_splits``.
+    """
+
+    features: Callable[[DataFrame], DataFrame]
+    label: str
+    train_share: float = TRAIN_SHARE
+    inputs: Sequence[str] | None = None
+    select: Callable[[DataFrame, Sequence[str]], DataFrame] | None = None
+    min_days: int = 0
+    min_labelled: int = 0
+    needs_two_labels: bool = False
+    window: int = 0
+    windows_cross_splits: bool = False
+
+    def data_set(self, days: DataFrame) -> DataFrame:
+        """Every day with its inputs, ``label`` and ``split``, and its symbol's row counts and ``status``.
+
+        Days that lack the label or an input have no split. A status other than 'ok' says why a symbol is left out.
+        All of this shares the one shuffle of the feature set.
+        """
+        features = self.features(days)
+        inputs = list(self.inputs or feature_sets.feature_columns(features))
+        so_far = "OVER (PARTITION BY symbol ORDER BY trade_date)"
+        in_all = "OVER (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+        warm_up = self.window if self.windows_cross_splits else 0
+        training_samples = share_of(f"n_labelled - {warm_up}", self.train_share)
+        nullable = [name for name in feature_sets.feature_columns(features) if features.schema[name].nullable]
+        complete = " AND ".join(["true", *[f"{name} IS NOT NULL" for name in nullable]])
+        training_label = "IF(position <= n_train, label, NULL)"
+        one_label = f"min({training_label}) {in_all} = max({training_label}) {in_all}"
+        status = f"""CASE
+            WHEN n_days < {self.min_days} OR n_labelled < {self.min_labelled} OR n_train = 0 THEN 'insufficient_data'
+            WHEN n_train <= {self.window} OR n_labelled - n_train <= {self.window - warm_up} THEN 'insufficient_sequences'
+            WHEN {one_label if self.needs_two_labels else 'false'} THEN 'single_class'
+            ELSE 'ok' END"""
+        return (
+            with_next_day_labels(features)
+            .selectExpr("symbol", "trade_date", *inputs, f"IF({complete}, {self.label}, NULL) AS label")
+            .selectExpr(
+                "*",
+                f"count(label) {so_far} AS position",
+                f"count(label) {in_all} AS n_labelled",
+                f"count(*) {in_all} AS n_days",
+            )
+            .selectExpr("*", f"least({warm_up} + {training_samples}, n_labelled) AS n_train")
+            .selectExpr(
+                "* EXCEPT (n_labelled)",
+                "n_labelled - n_train AS n_test",
+                "CASE WHEN label IS NULL THEN NULL WHEN position <= n_train THEN 'train' ELSE 'test' END AS split",
+                f"{status} AS status",
+            )
+        )
+
+    def selected(self, data: DataFrame) -> DataFrame:
+        """What ``select`` picks from the training rows of a ``data_set``: one row per symbol and feature."""
+        return self.select(training_rows(data), input_columns(data))
+
+    def feature_lists(self, data: DataFrame) -> DataFrame:
+        """The ``features`` that each eligible symbol's model takes."""
+        if self.select is not None:
+            return selection.feature_lists(self.selected(data))
+        symbols = training_rows(data).where("position = 1").select("symbol")
+        return symbols.withColumn("features", F.split(F.lit(" ".join(input_columns(data))), " "))
+
+    def scoring_rows(self, data: DataFrame) -> DataFrame:
+        """The test rows of a ``data_set``, with the training rows that their windows may reach back to."""
+        reach = self.window if self.windows_cross_splits else 0
+        return data.where(f"status = 'ok' AND label IS NOT NULL AND position > n_train - {reach}")
+
+
+def input_columns(data: DataFrame) -> list[str]:
+    """The model inputs among the columns of a data set."""
+    return [name for name in data.columns if name not in _BOOKKEEPING]
+
+
+def training_rows(data: DataFrame) -> DataFrame:
+    """The training rows of the eligible symbols of a data set."""
+    return data.where("status = 'ok' AND split = 'train'")
+
+
+def symbol_statuses(data: DataFrame) -> DataFrame:
+    """One row per symbol of a data set: its status and row counts."""
+    return data.select("symbol", "status", "n_days", "n_train", "n_test").distinct()
+
+
+_INDICATOR_INPUTS = names("rsi_14 macd macd_signal bb_upper bb_lower bb_middle sma_20 ema_12 ema_26 volume_sma price_change")
+
+FOREST = Recipe(
+    feature_sets.tabular_columns,
+    "up",
+    select=partial(selection.best_by_anova, k=30),
+    min_days=200,
+    min_labelled=50,
+    needs_two_labels=True,
+)
+LOGISTIC = replace(
+    FOREST,
+    inputs=[
+        *names("open high low close volume avg_sentiment"),
+        *_INDICATOR_INPUTS,
+        *names("volume_ratio high_low_ratio close_open_ratio volume_price_ratio sma_ema_ratio"),
+        *names("bb_position rsi_momentum macd_momentum"),
+    ],
+    select=partial(selection.best_by_anova, k=20),
+)
+FIVE_CLASS = Recipe(
+    feature_sets.compact_features, "five_class", select=partial(selection.best_by_anova, k=25), min_days=100
+)
+BIG_RISE = Recipe(
+    feature_sets.hybrid_features, "up_1_5", 0.85, select=partial(selection.best_by_mutual_info, k=35), min_days=200
+)
+CLEAR_RISE = Recipe(
+    feature_sets.wide_features, "up_1_2", 0.9, select=partial(selection.best_by_either, k=50), min_days=200
+)
+NEXT_DIRECTION = Recipe(feature_sets.advanced_features, "up")
+NEXT_CLOSE = Recipe(feature_sets.advanced_features, "next_close")
+WITH_SENTIMENT = Recipe(
+    feature_sets.tabular_columns,
+    "up",
+    inputs=[*_INDICATOR_INPUTS, "avg_sentiment"],
+    min_days=200,
+    windows_cross_splits=True,
+)

@@ -1,0 +1,85 @@
+"""Per-symbol procedures that fit a logistic model several times over: feature elimination and walk-forward tests."""
+
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pandas as pd
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickertone.cluster import partition_by
+from tickertone.functions.numbers import TOLERANCE
+from tickertone.models.linear import fit_logistic, margin
+from tickertone.models.per_symbol import robust_scaler
+from tickertone.operators.labels import walk_forward_blocks
+from tickertone.operators.metrics import with_fold_summary
+
+# Fits on inputs and labels, and returns its class for each row of further inputs.
+ArrayClassifier = Callable[[np.ndarray, np.ndarray, np.ndarray], np.ndarray]
+
+_TIED_COEFFICIENTS = 1e-6
+
+
+def eliminate_features(training: DataFrame, candidates: Sequence[str], keep: int) -> DataFrame:
+    """Per symbol, refit and drop the robustly scaled input with the smallest coefficient until ``keep`` are left.
+
+    One row per symbol and candidate, with the turn on which it was dropped. Of tied inputs the last by name goes.
+    """
+
+    def eliminate(rows: pd.DataFrame) -> pd.DataFrame:
+        x, y = rows[list(candidates)].astype(float), rows["label"].to_numpy(float)
+        centres, spreads = robust_scaler(x.to_numpy())
+        remaining, dropped = (x - centres) / spreads, {}
+        while remaining.shape[1] > keep:
+            sizes = np.abs(fit_logistic(remaining.to_numpy(), y)[:-1])
+            weakest = max(remaining.columns[sizes <= sizes.min() + _TIED_COEFFICIENTS])
+            dropped[weakest] = len(dropped) + 1
+            remaining = remaining.drop(columns=weakest)
+        turns = pd.array([dropped.get(name) for name in candidates], "Int32")
+        return pd.DataFrame({"symbol": rows["symbol"].iloc[0], "feature": candidates, "dropped_round": turns})
+
+    return (
+        partition_by(training.select("symbol", "label", *candidates), "symbol")
+        .groupBy("symbol")
+        .applyInPandas(eliminate, "symbol string, feature string, dropped_round int")
+        .selectExpr("*", "dropped_round IS NULL AS selected")
+    )
+
+
+def standardised_logistic(x: np.ndarray, y: np.ndarray, x_new: np.ndarray) -> np.ndarray:
+    """Logistic regression on inputs standardised by the training rows. With one class, that class."""
+    if y.min() == y.max():
+        return np.full(len(x_new), y[0])
+    mean, deviation = x.mean(axis=0), np.where(x.std(axis=0) < TOLERANCE, 1, x.std(axis=0))
+    return margin(fit_logistic((x - mean) / deviation, y), (x_new - mean) / deviation) > 0
+
+
+def walk_forward(
+    rows: DataFrame,
+    features: Sequence[str],
+    classifier: ArrayClassifier = standardised_logistic,
+    folds: int = 5,
+    min_rows: int = 200,
+) -> DataFrame:
+    """Test ``classifier`` on each symbol's last ``folds`` blocks of labelled rows, always trained on all earlier ones."""
+
+    def test_blocks(days: pd.DataFrame) -> pd.DataFrame:
+        days = days.sort_values("trade_date")
+        x, y, block = days[list(features)].to_numpy(float), days["label"].to_numpy(float), days["block"].to_numpy()
+        calls = [classifier(x[block < fold], y[block < fold], x[block == fold]) for fold in range(1, folds + 1)]
+        tested = days.loc[block > 0, ["symbol", "trade_date", "block"]]
+        return tested.assign(n_train=np.searchsorted(block, tested["block"]), hit=np.concatenate(calls) == y[block > 0])
+
+    scores = (
+        walk_forward_blocks(rows.select("symbol", "trade_date", "label", *features), folds, min_rows)
+        .groupBy("symbol")
+        .applyInPandas(test_blocks, "symbol string, trade_date date, block int, n_train bigint, hit boolean")
+        .groupBy("symbol", F.col("block").alias("fold"), "n_train")
+        .agg(
+            F.expr("count(*) AS n_test"),
+            F.expr("min(trade_date) AS first_date"),
+            F.expr("max(trade_date) AS last_date"),
+            F.expr("avg(int(hit)) AS accuracy"),
+        )
+    )
+    return with_fold_summary(scores, ["symbol"])

@@ -1,0 +1,117 @@
+"""Per-symbol models that read a window of past days.
+
+Each input runs through a linear recurrence, ``state = decay * state + input``, from the window's first day to its
+last, at several rates of decay. The final states remember the last day, the last few days and the whole window,
+and a penalised linear layer reads them out. Windows are views of the symbol's rows and are never copied or shuffled.
+"""
+
+from abc import abstractmethod
+from dataclasses import dataclass
+
+import numpy as np
+from numpy.lib.stride_tricks import sliding_window_view
+
+from tickertone.models.linear import fit_logistic, fit_ridge, margin, sigmoid
+from tickertone.models.per_symbol import Learner
+
+DECAYS = (0.0, 0.7, 0.97)
+
+# The candidate inverse penalties, before they are divided by the number of weights, and the share of the latest
+# training samples that chooses among them.
+_STRENGTHS = (0.1, 1.0, 30.0)
+_VALIDATION_SHARE = 0.2
+
+
+@dataclass(frozen=True)
+class _WindowModel(Learner):
+    """A sample is a row's label with the ``window`` rows before it. The last ``same_day_inputs`` columns are instead
+    read from the row itself."""
+
+    window: int
+    same_day_inputs: int = 0
+
+    @abstractmethod
+    def _solve(self, states: np.ndarray, y: np.ndarray, c: float, start: np.ndarray | None) -> np.ndarray:
+        """The coefficients of the read-out."""
+
+    @abstractmethod
+    def _loss(self, margins: np.ndarray, y: np.ndarray) -> float:
+        """What the read-out minimises."""
+
+    def _states(self, x: np.ndarray, window: int) -> np.ndarray:
+        # Ratios with a divisor near zero stay huge after robust scaling; asinh tames them and keeps their order.
+        past, same_day = np.split(np.arcsinh(x), [x.shape[1] - self.same_day_inputs], axis=1)
+        memory = np.array(DECAYS) ** np.arange(window)[::-1, None]
+        states = sliding_window_view(past[:-1], window, axis=0) @ (memory / memory.sum(axis=0))
+        return np.column_stack([states.reshape(len(states), -1), same_day[window:]])
+
+    def _read_out(self, x: np.ndarray, y: np.ndarray) -> dict[str, np.ndarray]:
+        states = self._states(x, self.window)
+        centres, spreads = states.mean(axis=0), np.maximum(states.std(axis=0), 1)
+        states = (states - centres) / spreads
+        candidates = [strength / states.shape[1] for strength in _STRENGTHS]
+        early = len(y) - int(_VALIDATION_SHARE * len(y))
+        trials = []
+        for c in candidates:
+            coefficients = self._solve(states[:early], y[:early], c, trials[-1][2] if trials else None)
+            trials.append((self._loss(margin(coefficients, states[early:]), y[early:]), c, coefficients))
+            if len(trials) > 1 and trials[-1][0] >= trials[-2][0]:
+                break
+        _, c, start = min(trials, key=lambda trial: trial[0])
+        *weights, intercept = self._solve(states, y, c, start)
+        weights = weights / spreads
+        return {"coefficients": np.append(weights, intercept - centres @ weights), "window": np.array(self.window)}
+
+    def _margins(self, parameters: dict[str, np.ndarray], x: np.ndarray) -> np.ndarray:
+        window = int(parameters["window"])
+        return margin(parameters["coefficients"], self._states(x, window)) if len(x) > window else np.empty(0)
+
+
+@dataclass(frozen=True)
+class WindowClassifier(_WindowModel):
+    """The probability that the label is at least ``rise_from``. If ``balanced``, both outcomes weigh the same."""
+
+    rise_from: int = 1
+    balanced: bool = False
+
+    def fit(self, x, y):
+        return self._read_out(x, (y[self.window :] >= self.rise_from).astype(float))
+
+    def predict(self, parameters, x):
+        return sigmoid(self._margins(parameters, x))
+
+    def _solve(self, states, y, c, start):
+        return fit_logistic(states, y, c, row_weights=self._weights(y), start=start, tolerance=1e-4)
+
+    def _loss(self, margins, y):
+        return np.sum(self._weights(y) * (np.logaddexp(0, margins) - y * margins))
+
+    def _weights(self, y: np.ndarray) -> np.ndarray | float:
+        _, outcome, counts = np.unique(y, return_inverse=True, return_counts=True)
+        return len(y) / (len(counts) * counts[outcome]) if self.balanced else 1.0
+
+
+@dataclass(frozen=True)
+class WindowRegressor(_WindowModel):
+    """A price, by least squares.
+
+    Prices wander far from their training range, so an unpenalised line in the window's last value of the input
+    ``level`` carries the price, and the penalised read-out only adds to it.
+    """
+
+    level: int = 0
+
+    def fit(self, x, y):
+        last_level, y = x[self.window - 1 : -1, [self.level]], y[self.window :]
+        line = fit_ridge(last_level, y, c=1e9)
+        return self._read_out(x, y - margin(line, last_level)) | {"line": line, "level": np.array(self.level)}
+
+    def predict(self, parameters, x):
+        last_level = x[int(parameters["window"]) - 1 : -1, [int(parameters["level"])]]
+        return margin(parameters["line"], last_level) + self._margins(parameters, x)
+
+    def _solve(self, states, y, c, start):
+        return fit_ridge(states, y, c / 10)
+
+    def _loss(self, margins, y):
+        return np.sum((margins - y) ** 2)

@@ -1,0 +1,122 @@
+"""A fitted text classifier over TF-IDF weights. Scoring is a map over the texts, so it also works on streams."""
+
+from collections.abc import Iterator
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from tickertone.cluster import run_together, share
+from tickertone.functions.sentiment import LABELS
+from tickertone.functions.text import raw_tokens
+from tickertone.models.vectors import SparseRows, Vocabulary
+from tickertone.sources.sinks import write_parquet
+
+_CLASS_SCHEMA = "label string, log_prior double, constant double, threshold double"
+_TERM_SCHEMA = "label string, term string, idf double, linear double, quadratic double"
+
+
+@dataclass(frozen=True)
+class TermModel:
+    """A label's log score is ``log_prior + constant + linear . x + quadratic . x ** 2``.
+
+    ``x`` holds a document's TF-IDF weights or, if there is a ``threshold``, whether each exceeds it.
+    """
+
+    vocabulary: Vocabulary
+    labels: list[str]
+    log_prior: np.ndarray
+    constant: np.ndarray
+    linear: np.ndarray
+    quadratic: np.ndarray | None = None
+    threshold: float | None = None
+
+    def log_scores(self, weights: SparseRows) -> np.ndarray:
+        """An array of labels x documents."""
+        if self.threshold is not None:
+            weights = weights.with_values(weights.values > self.threshold)
+        scores = (self.log_prior + self.constant)[:, None] + weights.dot(self.linear)
+        if self.quadratic is not None:
+            scores += weights.with_values(weights.values**2).dot(self.quadratic)
+        return scores
+
+    def classify(self, spark: SparkSession, tokens: Column | str) -> Column:
+        """A struct of the ``likeliest`` label, ties to the first in the alphabet, and all ``probabilities``."""
+        schema = "struct<likeliest: string, probabilities: array<double>>"
+        if not self.labels:
+            return F.lit(None).cast(schema)
+        shared_model = share(spark, self)
+
+        @F.arrow_udf(schema)
+        def verdict(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            model = shared_model()
+            for documents in batches:
+                scores = model.log_scores(model.vocabulary.weigh(documents))
+                odds = np.exp(scores - scores.max(axis=0))
+                offsets = np.arange(len(documents) + 1, dtype=np.int32) * len(model.labels)
+                probabilities = pa.ListArray.from_arrays(offsets, (odds / odds.sum(axis=0)).T.ravel())
+                likeliest = pa.array(model.labels).take(scores.argmax(axis=0))
+                yield pa.StructArray.from_arrays([likeliest, probabilities], ["likeliest", "probabilities"])
+
+        return verdict(tokens)
+
+    def save(self, spark: SparkSession, folder: str) -> DataFrame:
+        """Store the model as two Parquet tables, and return them joined: one row per label and term."""
+        classes = pa.table(
+            {
+                "label": pa.array(self.labels, pa.string()),
+                "log_prior": self.log_prior,
+                "constant": self.constant,
+                "threshold": pa.array([self.threshold] * len(self.labels), pa.float64()),
+            }
+        )
+        label, term = np.indices(self.linear.shape).reshape(2, -1)
+        quadratic = pa.nulls(len(term), pa.float64()) if self.quadratic is None else self.quadratic.ravel()
+        terms = pa.table(
+            {
+                "label": classes["label"].take(label),
+                "term": self.vocabulary.terms.take(term),
+                "idf": self.vocabulary.idf[term],
+                "linear": self.linear.ravel(),
+                "quadratic": quadratic,
+            }
+        )
+        stored_classes, stored_terms = run_together(
+            spark,
+            [
+                lambda: write_parquet(spark.createDataFrame(classes), f"{folder}/classes"),
+                lambda: write_parquet(spark.createDataFrame(terms), f"{folder}/terms"),
+            ],
+        )
+        return stored_terms.join(stored_classes, "label")
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "TermModel":
+        """Read what ``save`` stored."""
+        classes = spark.read.schema(_CLASS_SCHEMA).parquet(f"{folder}/classes").toArrow().sort_by("label")
+        terms = spark.read.schema(_TERM_SCHEMA).parquet(f"{folder}/terms").toArrow()
+        terms = terms.sort_by([("label", "ascending"), ("term", "ascending")])
+        shape = (len(classes), len(terms) // max(len(classes), 1))
+        first = terms.slice(0, shape[1])
+        return cls(
+            Vocabulary(first["term"].combine_chunks(), first["idf"].to_numpy()),
+            classes["label"].to_pylist(),
+            classes["log_prior"].to_numpy(),
+            classes["constant"].to_numpy(),
+            terms["linear"].to_numpy().reshape(shape),
+            None if terms["quadratic"].null_count else terms["quadratic"].to_numpy().reshape(shape),
+            next(iter(classes["threshold"].to_pylist()), None),
+        )
+
+
+def with_model_sentiment(rows: DataFrame, model: TermModel) -> DataFrame:
+    """Add the ``sentiment`` that a raw-text model gives ``text``, with ``prob_neg``, ``prob_neu`` and ``prob_pos``.
+
+    Text without known terms gets the priors. A label that the model lacks has a null probability.
+    """
+    known = {label: f"verdict.probabilities[{i}]" for i, label in enumerate(model.labels)}
+    probabilities = [f"double({known.get(label, 'NULL')}) AS prob_{label[:3]}" for label in LABELS]
+    judged = rows.withColumn("verdict", model.classify(rows.sparkSession, raw_tokens("text")))
+    return judged.selectExpr(*rows.columns, "verdict.likeliest AS sentiment", *probabilities)

@@ -1,0 +1,112 @@
+"""Searching vocabulary and penalty settings for the logistic text classifier by cross-validation."""
+
+from dataclasses import dataclass
+from itertools import product
+
+import numpy as np
+import pandas as pd
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickertone.models.many_logistic import Corpus, Design
+from tickertone.models.term_model import TermModel
+from tickertone.models.vectors import Vocabulary
+from tickertone.operators.ranking import top_per_group
+from tickertone.operators.tfidf import VocabularyRules, term_frequencies
+
+RESULT_SCHEMA = """
+    max_features int, max_ngram int, min_df int, max_df_percent int, c double, penalty string, n_rows bigint,
+    cv_accuracy double, is_best boolean"""
+
+_NOTHING_HELD_OUT = 0
+
+
+@dataclass(frozen=True)
+class TextGrid:
+    """The values to try, in every combination."""
+
+    max_features: tuple[int, ...] = (5_000, 10_000, 15_000)
+    max_ngram: tuple[int, ...] = (1, 2, 3)
+    min_df: tuple[int, ...] = (1, 2, 3)
+    max_df_percent: tuple[int, ...] = (80, 90, 100)
+    c: tuple[float, ...] = (0.1, 1.0, 10.0, 100.0)
+    penalty: tuple[str, ...] = ("l1", "l2")
+
+    def vocabularies(self) -> list[VocabularyRules]:
+        choices = product(self.max_features, self.min_df, self.max_df_percent, self.max_ngram)
+        return [VocabularyRules(*choice) for choice in choices]
+
+
+def search(documents: DataFrame, grid: TextGrid = TextGrid()) -> tuple[DataFrame, TermModel | None]:
+    """Every setting's mean accuracy over the folds, and the best setting refitted on all documents.
+
+    ``documents`` hold ``row_id``, ``fold`` from 1, a 0 or 1 ``label`` and ``tokens``. A held-out fold shapes neither
+    vocabulary nor weights. Settings that lead to the same vocabulary are fitted once.
+    """
+    sizes = dict(documents.groupBy("fold").count().collect())
+    n_rows, penalties = sum(sizes.values()), list(product(map(float, grid.c), grid.penalty))
+    if not n_rows:
+        return documents.sparkSession.createDataFrame([], RESULT_SCHEMA), None
+    training_sizes = {fold: n_rows - sizes.get(fold, 0) for fold in (_NOTHING_HELD_OUT, *sorted(sizes))}
+    terms, designs, design_of = _designs(_candidate_terms(documents, grid, training_sizes), grid, training_sizes)
+    corpus = Corpus(documents, n_rows, terms, designs)
+    validated = [index for index, design in enumerate(designs) if design.held_out != _NOTHING_HELD_OUT]
+    accuracies = corpus.accuracies(corpus.fit([(index, *penalty) for index in validated for penalty in penalties]))
+    scores = {
+        (rules, *penalty): float(np.mean([accuracies[design_of[fold, rules], *penalty] for fold in sorted(sizes)]))
+        for rules in grid.vocabularies()
+        for penalty in penalties
+    }
+    best = max(scores, key=scores.get)
+    rows = [
+        (rules.max_features, rules.max_ngram, rules.min_df, rules.max_df_percent, *penalty, n_rows, score, (rules, *penalty) == best)
+        for (rules, *penalty), score in scores.items()
+    ]
+    final = design_of[_NOTHING_HELD_OUT, best[0]]
+    (coefficients,) = corpus.fit([(final, *best[1:])]).values()
+    vocabulary = Vocabulary(terms.take(designs[final].columns), designs[final].idf)
+    both_labels = np.array([0 * coefficients, coefficients])
+    model = TermModel(vocabulary, ["negative", "positive"], np.zeros(2), both_labels[:, -1], both_labels[:, :-1])
+    return documents.sparkSession.createDataFrame(rows, RESULT_SCHEMA), model
+
+
+def _candidate_terms(documents: DataFrame, grid: TextGrid, training_sizes: dict[int, int]) -> pd.DataFrame:
+    """For each held-out fold, the counts of all terms that some setting might choose, most frequent first.
+
+    Terms of one length that pass the same document limits are alike to every setting, which can only take the most
+    frequent of them. So the top ``max_features`` of each such kind suffice, and the grid bounds their number.
+    """
+    held_out = ", ".join(f"struct({fold} AS held_out, {n}L AS n)" for fold, n in training_sizes.items())
+    passes = [f"doc_count >= {least}" for least in grid.min_df]
+    passes += [f"100 * doc_count <= {percent} * n" for percent in grid.max_df_percent]
+    counts = (
+        term_frequencies(documents, max(grid.max_ngram), ["fold"])
+        .selectExpr("*", f"inline(array({held_out}))")
+        .where("fold != held_out")
+        .groupBy("held_out", "n", "term")
+        .agg(F.sum("term_count").alias("term_count"), F.sum("doc_count").alias("doc_count"))
+        .selectExpr("*", "size(split(term, ' ')) AS length", f"array({', '.join(passes)}) AS passes")
+    )
+    order = [F.desc("term_count"), F.asc("term")]
+    top = top_per_group(counts, ["held_out", "length", "passes"], order, max(grid.max_features), salt="term")
+    table = top.select("held_out", "term", "length", "term_count", "doc_count").toArrow()
+    return table.sort_by([("term_count", "descending"), ("term", "ascending")]).to_pandas()
+
+
+def _designs(
+    candidates: pd.DataFrame, grid: TextGrid, training_sizes: dict[int, int]
+) -> tuple[pa.Array, list[Design], dict[tuple[int, VocabularyRules], int]]:
+    """The terms in use, the distinct designs over them, and the design of each held-out fold and vocabulary rule."""
+    columns, terms = pd.factorize(candidates["term"])
+    designs, known, design_of = [], {}, {}
+    for fold, n in training_sizes.items():
+        mine = candidates.drop(columns="term").assign(column=columns)[candidates["held_out"] == fold]
+        for rules in grid.vocabularies():
+            allowed = mine["doc_count"].between(rules.min_df, n * rules.max_df_percent // 100)
+            chosen = mine[allowed & (mine["length"] <= rules.max_ngram)].head(rules.max_features)
+            design = Design(fold, n, chosen["column"].to_numpy(np.int32), chosen["doc_count"].to_numpy())
+            design_of[fold, rules] = known.setdefault((fold, design.columns.tobytes()), len(designs))
+            if len(known) > len(designs):
+                designs.append(design)
+    return pa.array(terms, pa.string()), designs, design_of

@@ -1,0 +1,135 @@
+"""Tree ensembles for one symbol's few thousand rows, run inside that symbol's task.
+
+MLlib grows one ensemble over a whole cluster; here there is one per symbol and fold. Like MLlib, this splits on
+quantile bins and grows many trees together, one level at a time.
+"""
+
+from collections.abc import Iterator
+from typing import NamedTuple
+
+import numpy as np
+
+BINS = 32
+_ROWS_PER_PASS = 12_000
+
+
+class Trees(NamedTuple):
+    """The nodes of several trees. A row moves on to node ``left``, or to the one after it if its bin of ``feature``
+    exceeds ``cut``. A leaf leads to itself. ``value`` is the mean target and ``size`` the weight of a node's rows."""
+
+    roots: np.ndarray
+    feature: np.ndarray
+    cut: np.ndarray
+    left: np.ndarray
+    size: np.ndarray
+    value: np.ndarray
+
+    def descend(self, bins: np.ndarray) -> Iterator[np.ndarray]:
+        """The node of every tree and row at depth 0, 1, 2 and so on, until all rows have reached a leaf."""
+        nodes, rows = np.repeat(self.roots[:, None], len(bins), axis=1), np.arange(len(bins))
+        while True:
+            yield nodes
+            children = self.left[nodes] + (bins[rows, self.feature[nodes]] > self.cut[nodes])
+            if np.array_equal(children, nodes):
+                return
+            nodes = children
+
+    def leaves(self, bins: np.ndarray) -> np.ndarray:
+        """The leaf of every tree and row."""
+        *_, nodes = self.descend(bins)
+        return nodes
+
+    def importances(self, columns: int) -> np.ndarray:
+        """Each column's share of the squared error that the splits removed."""
+        parents = np.flatnonzero(self.cut < BINS)
+        explained, left = self.size * (self.value.astype(float) ** 2).sum(axis=1), self.left[parents]
+        removed = np.bincount(self.feature[parents], explained[left] + explained[left + 1] - explained[parents], columns)
+        return removed / (removed.sum() or 1.0)
+
+
+def concatenate(parts: list[Trees]) -> Trees:
+    """Several sets of trees as one."""
+    starts = np.cumsum([0] + [len(part.left) for part in parts])
+    moved = [part._replace(roots=part.roots + start, left=part.left + start) for part, start in zip(parts, starts)]
+    return Trees(*map(np.concatenate, zip(*moved)))
+
+
+def bin_edges(x: np.ndarray) -> np.ndarray:
+    """For each column, edges that cut it into about equally filled bins, midway between neighbouring values."""
+    below = np.quantile(x, np.arange(1, BINS) / BINS, axis=0, method="lower").T
+    ordered = np.sort(x, axis=0).T
+    above = [column.take(np.searchsorted(column, edges, "right"), mode="clip") for column, edges in zip(ordered, below)]
+    return (below + above) / 2
+
+
+def to_bins(x: np.ndarray, edges: np.ndarray) -> np.ndarray:
+    """The bin of every cell."""
+    return np.column_stack([np.searchsorted(cuts, column) for cuts, column in zip(edges, x.T)])
+
+
+def grow(
+    bins: np.ndarray,
+    targets: np.ndarray,
+    weights: np.ndarray,
+    rng: np.random.Generator,
+    per_split: int,
+    min_leaf: int = 1,
+    min_split: int = 2,
+    max_depth: int | None = None,
+) -> Trees:
+    """Grow one tree per row of ``weights`` (trees x rows) on ``targets`` (outputs x trees x rows, or broadcastable).
+
+    Each split is the one among ``per_split`` random columns that most reduces the targets' squared error, which for
+    class indicators is the Gini criterion.
+    """
+    targets = np.broadcast_to(targets, (len(targets), *weights.shape))
+    subsets = rng.random((512, bins.shape[1])).argsort(axis=1)[:, :per_split].T.copy()
+    levels, roots, numbered = [], [], 0
+    # A few trees at a time keep the histograms in the processor's cache.
+    for group in np.array_split(np.arange(len(weights)), min(len(weights), 1 + weights.size // _ROWS_PER_PASS)):
+        node, row = np.nonzero(weights[group])
+        weight, target = weights[group[node], row].astype(float), targets[:, group[node], row]
+        amounts = np.vstack([weight, weight * target, weight * (target**2).sum(axis=0)])
+        roots.append(numbered + np.arange(len(group)))
+        depth, width = 0, len(group)
+        while width:
+            size, *sums, squares = (np.bincount(node, amount, width) for amount in amounts)
+            mean = np.array(sums) / np.maximum(size, 1)
+            impure = squares - size * (mean**2).sum(axis=0) > 1e-12
+            is_open = impure & (size >= max(2 * min_leaf, min_split)) & (depth != max_depth)
+            kept, opened = np.flatnonzero(is_open[node]), np.flatnonzero(is_open)
+            node, row, amounts = (np.cumsum(is_open) - 1)[node[kept]], row[kept], amounts.take(kept, axis=1)
+            candidates = subsets.take(rng.integers(subsets.shape[1], size=len(opened)), axis=1)
+            column, edge, splits = _best_splits(bins, node, row, amounts[:-1], candidates, min_leaf)
+            feature, cut, left = np.zeros(width, np.int16), np.full(width, BINS, np.int8), numbered + np.arange(width)
+            child = 2 * (np.cumsum(splits) - 1)
+            parents = opened[splits]
+            feature[parents], cut[parents], left[parents] = column[splits], edge[splits], numbered + width + child[splits]
+            levels.append((feature, cut, left, size.astype(np.float32), mean.T.astype(np.float32)))
+            if not splits.all():
+                kept = np.flatnonzero(splits[node])
+                node, row, amounts = node[kept], row[kept], amounts.take(kept, axis=1)
+            node = child[node] + (bins.take(row * bins.shape[1] + column[node]) > edge[node])
+            depth, numbered, width = depth + 1, numbered + width, 2 * len(parents)
+    return Trees(np.concatenate(roots), *map(np.concatenate, zip(*levels)))
+
+
+def _best_splits(bins, node, row, amounts, candidates, min_leaf) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Each node's best column and edge among its ``candidates``, and whether it has a valid split at all."""
+    slots, nodes = candidates.shape
+    cells = bins.take(candidates.take(node, axis=1) + row * bins.shape[1])
+    cells *= nodes
+    cells += node
+    below = np.empty((BINS, len(amounts), slots, nodes), np.float32)
+    for slot, index in enumerate(cells):
+        for kind, amount in enumerate(amounts):
+            below[:, kind, slot] = np.bincount(index, amount, BINS * nodes).reshape(BINS, nodes)
+    for edge in range(1, BINS):
+        below[edge] += below[edge - 1]
+    size, sums, total_size, total_sums = below[:, 0], below[:, 1:], below[-1, 0], below[-1, 1:]
+    surplus = sums - size[:, None] * (total_sums / total_size)
+    balance = size * (total_size - size)
+    valid = balance >= min_leaf * (total_size - min_leaf)
+    gain = (np.einsum("eksn,eksn->esn", surplus, surplus) * valid / np.maximum(balance, 1)).reshape(BINS * slots, nodes)
+    best, every_node = gain.argmax(axis=0), np.arange(nodes)
+    return candidates[best % slots, every_node], best // slots, gain[best, every_node] > 0

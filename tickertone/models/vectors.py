@@ -1,0 +1,76 @@
+"""TF-IDF vectors of one Arrow batch of documents, for the tasks that fit or apply text models."""
+
+from dataclasses import dataclass
+
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+
+
+@dataclass(frozen=True)
+class SparseRows:
+    """The non-zero cells of a matrix, ordered by row."""
+
+    shape: tuple[int, int]
+    rows: np.ndarray
+    columns: np.ndarray
+    values: np.ndarray
+
+    def with_values(self, values: np.ndarray) -> "SparseRows":
+        return SparseRows(self.shape, self.rows, self.columns, values)
+
+    def select(self, wanted_rows: np.ndarray, columns: np.ndarray) -> "SparseRows":
+        """The rows that a mask wants and the listed columns, both numbered afresh."""
+        places = np.full(self.shape[1], -1)
+        places[columns] = np.arange(len(columns))
+        places = places[self.columns]
+        kept, rows = np.flatnonzero(wanted_rows[self.rows] & (places >= 0)), np.cumsum(wanted_rows) - 1
+        return SparseRows((wanted_rows.sum(), len(columns)), rows[self.rows[kept]], places[kept], self.values[kept])
+
+    def tfidf(self, idf: np.ndarray) -> "SparseRows":
+        """These counts times ``idf``, with every row scaled to Euclidean length 1."""
+        raw = self.values * idf[self.columns]
+        return self.with_values(raw / np.sqrt(np.bincount(self.rows, raw * raw))[self.rows])
+
+    def dot(self, vectors: np.ndarray) -> np.ndarray:
+        """Each row's product with each of ``vectors``, as an array of vectors x rows."""
+        return np.array([np.bincount(self.rows, self.values * v.take(self.columns), self.shape[0]) for v in vectors])
+
+    def column_sums(self, weightings: np.ndarray) -> np.ndarray:
+        """Each column's sum under each of ``weightings`` of the rows, as an array of weightings x columns."""
+        return np.array([np.bincount(self.columns, self.values * w.take(self.rows), self.shape[1]) for w in weightings])
+
+
+@dataclass(frozen=True)
+class Vocabulary:
+    """A fitted vocabulary in memory. ``VocabularyRules`` bounds its size."""
+
+    terms: pa.Array
+    idf: np.ndarray
+
+    @classmethod
+    def from_table(cls, vocabulary: DataFrame) -> "Vocabulary":
+        table = vocabulary.select("term", "idf").toArrow().sort_by("term")
+        return cls(table["term"].combine_chunks(), table["idf"].to_numpy())
+
+    def __len__(self) -> int:
+        return len(self.idf)
+
+    def count(self, documents: pa.ListArray) -> SparseRows:
+        """How often each known term, a token or a run of successive tokens, occurs in each list of tokens."""
+        tokens, width = documents.flatten(), max(len(self), 1)
+        owners = np.repeat(np.arange(len(documents)), documents.value_lengths().fill_null(0).to_numpy())
+        longest = 1 + (pc.max(pc.count_substring(self.terms, " ")).as_py() or 0)
+        runs, found = tokens, [np.empty(0, np.int64)]
+        for extra in range(min(longest, len(tokens))):
+            if extra:
+                runs = pc.binary_join_element_wise(runs[:-1], tokens[extra:], pa.scalar(" ", tokens.type))
+            columns, rows = pc.index_in(runs, value_set=self.terms).fill_null(-1).to_numpy(), owners[: len(runs)]
+            found.append((rows * width + columns)[(columns >= 0) & (rows == owners[extra:])])
+        cells, counts = np.unique(np.concatenate(found), return_counts=True)
+        return SparseRows((len(documents), len(self)), *np.divmod(cells, width), counts)
+
+    def weigh(self, documents: pa.ListArray) -> SparseRows:
+        """The TF-IDF weights of each list of tokens."""
+        return self.count(documents).tfidf(self.idf)

@@ -1,6 +1,8 @@
 """Comparing the results of training runs."""
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 TARGET_ACCURACY = 0.8
@@ -57,3 +59,9 @@ def scorer_agreement(messages: DataFrame, labels: tuple[str, ...], first: str, s
 
     tallies = messages.selectExpr(f"array({', '.join(map(tally, (*labels, 'all')))}) AS tallies")
     return tallies.selectExpr("inline(tallies)").selectExpr("*", f"{first}_accuracy - {second}_accuracy AS improvement")
+
+
+def with_best(results: DataFrame, models: Sequence[str]) -> DataFrame:
+    """Add ``is_best`` to one row per ``model``: the highest ``accuracy`` wins, ties to the earlier of ``models``."""
+    order = Window.orderBy(F.desc("accuracy"), F.array_position(F.lit(list(models)), F.col("model")))
+    return results.withColumn("is_best", F.row_number().over(order) == 1)

@@ -74,9 +74,15 @@ def direction_features(bars: DataFrame) -> DataFrame:
 
 
 def tabular_features(days: DataFrame) -> DataFrame:
-    """49 inputs for the per-symbol forest and logistic models, on the days where none is missing."""
+    """The ``tabular_columns`` on the days where none is missing."""
+    rows = tabular_columns(days)
+    return complete_cases(rows, rows.columns)
+
+
+def tabular_columns(days: DataFrame) -> DataFrame:
+    """The 49 inputs of the per-symbol forest and logistic models."""
     windows = (3, 5, 10)
-    rows = ind.add_indicators(
+    return ind.add_indicators(
         days,
         ind.returns(),
         ind.price_ratios(),
@@ -109,7 +115,6 @@ def tabular_features(days: DataFrame) -> DataFrame:
         "volume_spike_20 AS volume_spike",
         "volume_dry_20 AS volume_dry",
     )
-    return complete_cases(rows, rows.columns)
 
 
 _COMPACT_AVERAGES = (5, 10, 20, 50)

@@ -7,6 +7,9 @@ from tickertone.functions.times import floor_time, utc_day, utc_midnight
 from tickertone.operators.bars import BAR_KEY, BAR_VALUES
 
 BUCKET_MINUTES = 5
+INDEX_START = 100.0
+INDEX_DAILY_RATE = 0.005
+
 SENTIMENT_RATES = ("avg_sentiment", "pos_rate", "neg_rate")
 SENTIMENT_VALUES = (*SENTIMENT_RATES, "tweet_volume")
 DAILY_VALUES = (*SENTIMENT_VALUES, *BAR_VALUES)
@@ -73,25 +76,42 @@ def trading_days(bars: DataFrame, daily_sentiment: DataFrame) -> DataFrame:
     return days.fillna(0, list(SENTIMENT_VALUES)).select(*BAR_KEY, *DAILY_VALUES)
 
 
-def compound_sentiment(days: DataFrame, start: float = 100.0, daily_rate: float = 0.005) -> DataFrame:
+def compound_sentiment(days: DataFrame) -> DataFrame:
     """Compound ``by_day`` rows into a price-like index on an unbroken calendar.
 
     ``stands_in`` marks the symbols without any close, for which the index is the only series to model.
     """
+    return _with_quiet_days(_with_index(days), "true").selectExpr(
+        "symbol", "trade_date AS index_date", "avg_sentiment", "tweet_volume", "index_value", "stands_in"
+    )
+
+
+def price_series(days: DataFrame) -> DataFrame:
+    """The series to forecast: a symbol's ``by_day`` rows that have a close or, if none has, its sentiment index."""
+    usable = _with_index(days).where("stands_in OR close IS NOT NULL")
+    return _with_quiet_days(usable, "stands_in").selectExpr(
+        *BAR_KEY, "IF(stands_in, index_value, close) AS close", "avg_sentiment", "tweet_volume"
+    )
+
+
+def _with_index(days: DataFrame) -> DataFrame:
     in_order = Window.partitionBy("symbol").orderBy("trade_date")
     whole_series = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    compounded = days.withColumns(
+    return days.withColumns(
         {
-            "index_value": start * F.product(1 + daily_rate * F.col("avg_sentiment")).over(in_order),
+            "index_value": INDEX_START * F.product(1 + INDEX_DAILY_RATE * F.col("avg_sentiment")).over(in_order),
             "stands_in": F.count("close").over(whole_series) == 0,
-            "level_until": F.coalesce(F.date_sub(F.lead("trade_date").over(in_order), 1), "trade_date"),
+            "quiet_days": F.coalesce(F.datediff(F.lead("trade_date").over(in_order), "trade_date") - 1, F.lit(0)),
         }
     )
-    return compounded.selectExpr("*", "explode(sequence(0, datediff(level_until, trade_date))) AS quiet").selectExpr(
-        "symbol",
-        "date_add(trade_date, quiet) AS index_date",
-        "IF(quiet = 0, avg_sentiment, 0) AS avg_sentiment",
-        "IF(quiet = 0, tweet_volume, 0) AS tweet_volume",
-        "index_value",
-        "stands_in",
+
+
+def _with_quiet_days(days: DataFrame, condition: str) -> DataFrame:
+    """Follow each row that meets ``condition`` with one for every day until the next: level, and without posts."""
+    return days.selectExpr("*", f"explode(sequence(0, IF({condition}, quiet_days, 0))) AS later").withColumns(
+        {
+            "trade_date": F.expr("date_add(trade_date, later)"),
+            "avg_sentiment": F.expr("IF(later = 0, avg_sentiment, 0)"),
+            "tweet_volume": F.expr("IF(later = 0, tweet_volume, 0)"),
+        }
     )

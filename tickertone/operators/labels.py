@@ -38,10 +38,10 @@ def with_next_day_labels(
     )
 
 
-def leading_share(position: str, total: str, share: float) -> str:
-    """SQL for ``position <= floor(share * total)``, in whole numbers so that no product falls just short."""
+def share_of(total: str, share: float) -> str:
+    """SQL for ``floor(share * total)``, in whole numbers so that no product falls just short."""
     fraction = Fraction(share).limit_denominator(10_000)
-    return f"{position} * {fraction.denominator}L <= {total} * {fraction.numerator}L"
+    return f"(({total}) * {fraction.numerator}L div {fraction.denominator})"
 
 
 def split_by_time(rows: DataFrame, label: str, train_share: float = TRAIN_SHARE) -> DataFrame:
@@ -49,17 +49,11 @@ def split_by_time(rows: DataFrame, label: str, train_share: float = TRAIN_SHARE)
     counted = rows.withColumns(
         {"_position": F.count(label).over(_by_date()), "_labelled": F.count(label).over(_whole_series())}
     )
-    trains = leading_share("_position", "_labelled", train_share)
+    trains = f"_position <= {share_of('_labelled', train_share)}"
     split = f"CASE WHEN {label} IS NULL THEN NULL WHEN {trains} THEN 'train' ELSE 'test' END AS split"
     return counted.selectExpr("* EXCEPT (_position, _labelled)", split)
 
 
-def labelled_days(days: DataFrame, label: str) -> DataFrame:
-    """Add ``label``, given as SQL over the next-day labels, and ``n_days``, the length of the symbol's series."""
-    labelled = with_next_day_labels(days).withColumn("n_days", F.count("*").over(_whole_series()))
-    return labelled.selectExpr(*days.columns, f"{label} AS label", "n_days")
-
-
 def walk_forward_blocks(rows: DataFrame, folds: int = 5, min_rows: int = 200) -> DataFrame:
     """Add ``block``: 1 to ``folds`` for a symbol's final, equally long test blocks, and 0 for the rows before them.
 

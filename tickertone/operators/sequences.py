@@ -1,0 +1,35 @@
+"""Windows of past rows, and scoring them in bulk."""
+
+from collections.abc import Callable, Sequence
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+# Maps an array of windows x steps x columns, with NaN for null, to one probability per window.
+WindowModel = Callable[[np.ndarray], np.ndarray]
+
+
+def with_history(rows: DataFrame, columns: Sequence[str], length: int) -> DataFrame:
+    """Add ``history``: ``columns`` of the ``length`` rows before this one, oldest first.
+
+    A window never crosses symbols or splits, so the first ``length`` rows of each are left out.
+    """
+    before = Window.partitionBy("symbol", "split").orderBy("trade_date").rowsBetween(-length, -1)
+    step = F.array(*[F.col(name).cast("double") for name in columns])
+    return rows.withColumn("history", F.collect_list(step).over(before)).where(f"size(history) = {length}")
+
+
+def score_windows(windows: DataFrame, model: WindowModel) -> DataFrame:
+    """Add the model's ``prob_up`` for each ``history``, and ``prediction``: 1 above one half, at six decimals."""
+
+    @F.arrow_udf("double")
+    def probability(history: pa.Array) -> pa.Array:
+        if len(history) == 0:
+            return pa.array([], pa.float64())
+        values = history.flatten().flatten().to_numpy(zero_copy_only=False)
+        return pa.array(np.asarray(model(values.reshape(len(history), len(history[0]), -1)), dtype=float))
+
+    scored = windows.withColumn("prob_up", probability("history"))
+    return scored.selectExpr("*", "int(round(prob_up, 6) > 0.5) AS prediction")

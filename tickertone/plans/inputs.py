@@ -1,7 +1,9 @@
 """The cleaned inputs that many jobs start from."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from tickertone.functions.sentiment import label_of_target
 from tickertone.operators.bars import current_bars
 from tickertone.operators.posts import attach_labels, valid_posts
 from tickertone.sources import folders
@@ -24,3 +26,9 @@ def read_labelled_posts(spark: SparkSession, data_dir: str, symbols: list[str] |
     """The valid posts, with ``created_time`` and ``sentiment``."""
     posts = valid_posts(read_table(spark, data_dir, "posts", symbols))
     return attach_labels(posts, read_labels(spark, data_dir, symbols))
+
+
+def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The training messages that have a ``text`` and a known ``label``, by ``row_id``."""
+    corpus = read_table(spark, data_dir, "labelled_corpus")
+    return corpus.select("row_id", label_of_target(F.col("target")).alias("label"), "text").dropna()

@@ -30,7 +30,7 @@ def archived_messages(files: DataFrame) -> DataFrame:
     return reduce(DataFrame.unionByName, [_archived(files, layout) for layout in (CODED, NAMED)])
 
 
-def read_messages(spark: SparkSession, path: str, layout: Layout = NAMED, multi_line: bool = True) -> DataFrame:
+def read_message_files(spark: SparkSession, path: str, layout: Layout = NAMED, multi_line: bool = True) -> DataFrame:
     """The labelled messages of CSV files on disk.
 
     Turn ``multi_line`` off where no text holds a line break; Spark can then split a large file between tasks.

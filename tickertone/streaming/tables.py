@@ -1,0 +1,129 @@
+"""Streams that keep one table current. Each returns the running query and the table that it maintains."""
+
+from collections.abc import Callable
+from functools import partial
+from typing import NamedTuple
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+
+from tickertone.cluster import materialize, run_together
+from tickertone.functions.sentiment import score_of_label
+from tickertone.models.term_model import TermModel, with_model_sentiment
+from tickertone.operators import events
+from tickertone.operators.events import WINDOW_KEY, Thresholds
+from tickertone.operators.feature_table import FEATURE_COLUMNS, FEATURE_SCHEMA, bucket_counts, with_prices, with_rates
+from tickertone.operators.posts import attach_labels, valid_posts
+from tickertone.sources.dated_table import DatedTable
+from tickertone.streaming.sources import start
+from tickertone.streaming.windows import Baselines, SeenPosts
+
+_COUNTS = ("tweet_volume", "positives", "negatives")
+
+
+class LiveTable(NamedTuple):
+    """A running query, and the function that reads what it has stored so far."""
+
+    query: StreamingQuery
+    read: Callable[[], DataFrame]
+
+    def final(self) -> DataFrame:
+        """Wait for the query to end, and read the table."""
+        self.query.awaitTermination()
+        return self.read()
+
+
+class Sink(NamedTuple):
+    """Where and how often a stream stores its results.
+
+    ``interval`` is the time between batches; without one the stream ends when it has caught up. ``period`` is
+    'year', 'month' or 'day': how much of a table one late row causes to be rewritten.
+    """
+
+    folder: str
+    interval: str | None = None
+    period: str = "month"
+
+    def table(self, like: DataFrame, name: str, schema: str, keys: tuple[str, ...]) -> DatedTable:
+        """A table in this sink. The last of its ``keys`` is its time."""
+        return DatedTable(like.sparkSession, f"{self.folder}/{name}", schema, keys, keys[-1], self.period)
+
+    def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        return start(stream.writeStream.foreachBatch(handle), self.folder, self.interval)
+
+
+def _on_changed_windows(marks: DataFrame, sink: Sink, store: Callable[[DataFrame], None]) -> StreamingQuery:
+    spark = marks.sparkSession
+    seen = SeenPosts(spark, sink.folder, sink.period)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        batch = materialize(batch)
+        run_together(spark, [partial(store, seen.changed_windows(batch)), partial(seen.remember, batch)])
+
+    return sink.for_each_batch(marks, on_batch)
+
+
+def keep_activity(marks: DataFrame, sink: Sink) -> LiveTable:
+    """Keep each symbol's sliding post count and mean sentiment, from a stream of ``post_marks``."""
+    table = sink.table(marks, "activity", events.WINDOW_SCHEMA, WINDOW_KEY)
+    return LiveTable(_on_changed_windows(marks, sink, table.upsert), table.read)
+
+
+def keep_spikes(marks: DataFrame, sink: Sink, thresholds: Thresholds = Thresholds()) -> LiveTable:
+    """Keep the bursts of posts. Counts only grow, so a late post can revise a spike but never undo it."""
+    schema = """
+        symbol string, event_time timestamp, tweet_count bigint, avg_sentiment double, volume_factor double,
+        impact_score double"""
+    table = sink.table(marks, "spikes", schema, ("symbol", "event_time"))
+    query = _on_changed_windows(marks, sink, lambda windows: table.upsert(events.spikes(windows, thresholds)))
+    return LiveTable(query, table.read)
+
+
+def keep_shifts(marks: DataFrame, sink: Sink, thresholds: Thresholds = Thresholds()) -> LiveTable:
+    """Keep the shifts of sentiment, and each symbol's baseline across batches and restarts."""
+    baselines = Baselines(marks.sparkSession, sink.folder, sink.period, thresholds)
+    query = _on_changed_windows(marks, sink, lambda windows: baselines.remember(baselines.retrack(windows)))
+    return LiveTable(query, lambda: events.shifts(baselines.table.read()))
+
+
+def keep_price_moves(quotes: DataFrame, sink: Sink, thresholds: Thresholds = Thresholds()) -> LiveTable:
+    """Keep the large price moves. They are stored by key, so a quote repeated in any later batch counts once."""
+    schema = "symbol string, event_time timestamp, price double, previous_close double, impact_score double, volume double"
+    table = sink.table(quotes, "price_moves", schema, ("symbol", "event_time"))
+    query = sink.for_each_batch(events.price_moves(quotes, thresholds), lambda moves, _: table.upsert(moves.distinct()))
+    return LiveTable(query, table.read)
+
+
+def keep_features(posts: DataFrame, labels: DataFrame | None, bars: DataFrame, sink: Sink) -> LiveTable:
+    """Keep the feature table current: each batch adds its posts to their buckets, however old those are.
+
+    A row remembers the last batch that it took in, so a replayed batch is not counted twice.
+    """
+    key = ("symbol", "bucket_start")
+    table = sink.table(posts, "features", f"{FEATURE_SCHEMA}, positives bigint, negatives bigint, batch_id bigint", key)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        arrived = materialize(bucket_counts(batch))
+        table.recover()
+        stored = table.read_around(arrived).select(*key, F.struct(*_COUNTS, "batch_id").alias("stored"))
+        counts = (
+            arrived.join(stored, list(key), "left")
+            .where(f"stored IS NULL OR stored.batch_id < {batch_id}")
+            .selectExpr(*key, *[f"{n} + coalesce(stored.{n}, 0) AS {n}" for n in _COUNTS], f"{batch_id}L AS batch_id")
+        )
+        table.upsert(with_prices(with_rates(counts), bars))
+
+    query = sink.for_each_batch(attach_labels(valid_posts(posts), labels).select("symbol", "created_time", "sentiment"), on_batch)
+    return LiveTable(query, lambda: table.read().select(*FEATURE_COLUMNS))
+
+
+def keep_scores(posts: DataFrame, model: TermModel, sink: Sink) -> LiveTable:
+    """Append every post with the model's ``sentiment`` and its ``score``, exactly once, for the monitor to read."""
+    kept = posts.select("post_id", "symbol", "created_at", "collected_at", "text")
+    scored = with_model_sentiment(kept, model).select(
+        *kept.drop("text").columns, "sentiment", score_of_label(F.col("sentiment")).alias("score")
+    )
+    path = f"{sink.folder}/scored_posts"
+    query = start(scored.writeStream.format("parquet").option("path", path), sink.folder, sink.interval)
+    return LiveTable(query, lambda: posts.sparkSession.read.schema(scored.schema).parquet(path))
