@@ -185,7 +185,13 @@ def price_events(moves: DataFrame) -> DataFrame:
         moves.distinct(),
         "price_movement",
         "'Price movement: %.2f%% (%.2f vs %.2f)', 100 * impact_score, price, previous_close",
-        {"current_price": "price", "previous_close": "previous_close", "price_change_pct": "impact_score", "volume": "volume"},
+        {
+            "current_price": "price",
+            "previous_close": "previous_close",
+            "price_change_pct": "impact_score",
+            "volume": "volume",
+        },
+        price_change="impact_score",
     )
 
 

@@ -144,9 +144,9 @@ def record_bars(responses: DataFrame) -> DataFrame:
 
 
 def provider_bars(responses: DataFrame) -> DataFrame:
-    """The bars of all providers in one table."""
-    parsed = [parse(responses) for parse in (array_bars, keyed_bars, record_bars)]
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parsed)
+    """The bars of all providers in one table. Keyed bars never repeat a time, so their ``entry_no`` is always 1."""
+    keyed = keyed_bars(responses).withColumn("entry_no", F.lit(1))
+    return keyed.unionByName(array_bars(responses)).unionByName(record_bars(responses))
 
 
 def indicator_series(responses: DataFrame) -> DataFrame:
