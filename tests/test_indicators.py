@@ -25,6 +25,7 @@ FROM_BARS = [
     jobs.channel_index_true_range,
     jobs.candle_patterns,
 ]
+FROM_DAYS = [jobs.market_regimes, jobs.sentiment_dynamics, jobs.lag_features]
 GAP_FREE = {jobs.features_compact: 48, jobs.features_hybrid: 71, jobs.features_advanced: 179, jobs.features_wide: 183}
 
 
@@ -41,7 +42,7 @@ def test_price_indicators(spark, data_dir, job):
     assert_same_rows(found, formulas.table(run_sql("current_bars", data_dir), found.columns))
 
 
-@pytest.mark.parametrize("job", [jobs.market_regimes, jobs.sentiment_dynamics], ids=lambda job: job.__name__)
+@pytest.mark.parametrize("job", FROM_DAYS, ids=lambda job: job.__name__)
 def test_sentiment_indicators(spark, data_dir, job):
     found = job(spark, data_dir)
     assert_same_rows(found, formulas.table(run_sql("trading_days", data_dir), found.columns))

@@ -77,6 +77,12 @@ def test_provider_bars(spark, data_dir, shape):
     assert_same_rows(getattr(ingestion, f"parse_{shape}")(spark, data_dir), expected)
 
 
+def test_combined_bars_hold_every_providers_bars(spark, data_dir):
+    keyed = [bar | {"entry_no": 1} for bar in parsers.keyed_bars(data_dir)]
+    expected = [*keyed, *parsers.array_bars(data_dir), *parsers.record_bars(data_dir)]
+    assert_same_rows(ingestion.combine_bars(spark, data_dir).drop("provider", "fetched_at"), expected)
+
+
 def test_one_bad_point_voids_an_indicator_series(spark, data_dir):
     expected = []
     for response, payload in parsers.answers(data_dir, "primary", ["indicator"], dict):

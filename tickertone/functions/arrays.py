@@ -11,6 +11,11 @@ def bind(value: Column, body: Callable[[Column], Column]) -> Column:
     return F.get(F.transform(F.array(value), body), 0)
 
 
+def once(value: Column) -> Column:
+    """``value`` as a generated column, so that a later filter reads it instead of computing it a second time."""
+    return F.explode(F.array(value))
+
+
 def last_per_key(entries: Column, key: str) -> Column:
     """Of an array of structs, the last entry for each value of the field ``key``, ordered by that field."""
 

@@ -11,7 +11,8 @@ from tickertone.functions.numbers import TOLERANCE
 
 IN_ORDER = "OVER (PARTITION BY {key} ORDER BY {time})"
 SO_FAR = "OVER (PARTITION BY {key} ORDER BY {time} ROWS UNBOUNDED PRECEDING)"
-WHOLE_SERIES = "OVER (PARTITION BY {key} ORDER BY {time} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+# As a RANGE, all aggregates share one frame; over ROWS, Spark gives every first() a costly frame of its own.
+WHOLE_SERIES = "OVER (PARTITION BY {key} ORDER BY {time} RANGE BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
 
 
 def last_rows(n: int) -> str:

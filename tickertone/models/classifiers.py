@@ -46,11 +46,11 @@ class DirectionForest(Learner):
 
     def fit(self, x, y, size=100, max_depth=None, min_split=2, min_leaf=1, per_split="sqrt"):
         edges = trees.bin_edges(x)
-        forest = _forest(trees.to_bins(x, edges), y[None], size, per_split, min_leaf, min_split, max_depth)
+        forest = _forest(trees.to_bins(x, edges), y, size, per_split, min_leaf, min_split, max_depth)
         return forest._asdict() | {"edges": edges, "importances": forest.importances(x.shape[1])}
 
     def predict(self, parameters, x):
-        return _leaf_values(parameters, x).mean(axis=0, dtype=float)[:, 0]
+        return 1 - _leaf_values(parameters, x)[:, :, 0].mean(axis=0)
 
     def validate(self, x, y, x_held_out, y_held_out):
         """Nine full forests answer for all 324 settings.
@@ -61,14 +61,14 @@ class DirectionForest(Learner):
         edges = trees.bin_edges(x)
         bins, held_out, accuracies = trees.to_bins(x, edges), trees.to_bins(x_held_out, edges), []
         for per_split, min_leaf in self.SHAPES:
-            forest = _forest(bins, y[None], max(self.SIZES), per_split, min_leaf)
+            forest = _forest(bins, y, max(self.SIZES), per_split, min_leaf)
             paths = np.array(list(forest.descend(held_out)))
             sizes = forest.size[paths[:-1]]
             for min_split in self.MIN_SPLITS:
                 reached = (sizes >= min_split).sum(axis=0)
                 for depth in self.DEPTHS:
                     ends = np.take_along_axis(paths, np.minimum(reached, depth or len(paths))[None], axis=0)[0]
-                    votes = forest.value[ends, 0]
+                    votes = 1 - forest.value[ends, 0]
                     accuracies += [np.mean((votes[:size].mean(axis=0) > 0.5) == y_held_out) for size in self.SIZES]
         return accuracies
 
@@ -91,10 +91,10 @@ class MoveForest(_MoveClassifier):
 
     def fit_classes(self, x, indicators):
         edges = trees.bin_edges(x)
-        return _forest(trees.to_bins(x, edges), indicators, 200, "sqrt", max_depth=10)._asdict() | {"edges": edges}
+        return _forest(trees.to_bins(x, edges), indicators.argmax(axis=0), 200, "sqrt", max_depth=10)._asdict() | {"edges": edges}
 
     def odds(self, parameters, x):
-        return _leaf_values(parameters, x).mean(axis=0, dtype=float)
+        return _leaf_values(parameters, x).mean(axis=0)
 
 
 class MoveBoosting(_MoveClassifier):
@@ -110,13 +110,13 @@ class MoveBoosting(_MoveClassifier):
             residuals = indicators - odds / odds.sum(axis=0)
             drawn = rng.random(indicators.shape) < self.ROW_SHARE
             limits = {"min_leaf": self.MIN_LEAF, "max_depth": self.DEPTH}
-            stage = trees.grow(bins, self.LEARNING_RATE * residuals[None], drawn, rng, _inputs(x, "sqrt"), **limits)
+            stage = trees.grow(bins, self.LEARNING_RATE * residuals, drawn, rng, _inputs(x, "sqrt"), **limits)
             scores += stage.value[stage.leaves(bins), 0]
             stages.append(stage)
         return trees.concatenate(stages)._asdict() | {"edges": edges}
 
     def odds(self, parameters, x):
-        scores = _leaf_values(parameters, x).reshape(self.STAGES, -1, len(x)).sum(axis=0, dtype=float)
+        scores = _leaf_values(parameters, x).reshape(self.STAGES, -1, len(x)).sum(axis=0)
         return np.exp(scores - scores.max(axis=0)).T
 
 
@@ -143,10 +143,10 @@ def _inputs(x: np.ndarray, per_split: str) -> int:
     return max(int({"sqrt": np.sqrt(columns), "log2": np.log2(columns), "half": columns / 2}[per_split]), 1)
 
 
-def _forest(bins, targets, size, per_split, min_leaf=1, min_split=2, max_depth=None) -> trees.Trees:
+def _forest(bins, classes, size, per_split, min_leaf=1, min_split=2, max_depth=None) -> trees.Trees:
     rng = np.random.default_rng(SEED)
     bootstraps = rng.multinomial(len(bins), np.full(len(bins), 1 / len(bins)), size)
-    return trees.grow(bins, targets[:, None], bootstraps, rng, _inputs(bins, per_split), min_leaf, min_split, max_depth)
+    return trees.grow(bins, classes.astype(int), bootstraps, rng, _inputs(bins, per_split), min_leaf, min_split, max_depth)
 
 
 def _leaf_values(parameters: Parameters, x: np.ndarray) -> np.ndarray:

@@ -4,13 +4,16 @@ MLlib grows one ensemble over a whole cluster; here there is one per symbol and
 quantile bins and grows many trees together, one level at a time.
 """
 
+import math
 from collections.abc import Iterator
+from itertools import count
 from typing import NamedTuple
 
 import numpy as np
 
 BINS = 32
-_ROWS_PER_PASS = 12_000
+_ROWS_PER_PASS = 200_000
+_SUBSETS = 256
 
 
 class Trees(NamedTuple):
@@ -69,7 +72,7 @@ def to_bins(x: np.ndarray, edges: np.ndarray) -> np.ndarray:
 
 def grow(
     bins: np.ndarray,
-    targets: np.ndarray,
+    target: np.ndarray,
     weights: np.ndarray,
     rng: np.random.Generator,
     per_split: int,
@@ -77,59 +80,92 @@ def grow(
     min_split: int = 2,
     max_depth: int | None = None,
 ) -> Trees:
-    """Grow one tree per row of ``weights`` (trees x rows) on ``targets`` (outputs x trees x rows, or broadcastable).
+    """Grow one tree per row of ``weights`` (trees x rows).
 
-    Each split is the one among ``per_split`` random columns that most reduces the targets' squared error, which for
-    class indicators is the Gini criterion.
+    An integer ``target`` holds classes, and gives nodes their class shares; a float one gives them its mean, and may
+    differ by tree. Each split is the one among ``per_split`` random columns that most reduces the squared error,
+    which for classes is the Gini criterion.
     """
-    targets = np.broadcast_to(targets, (len(targets), *weights.shape))
-    subsets = rng.random((512, bins.shape[1])).argsort(axis=1)[:, :per_split].T.copy()
+    classes = int(target.max()) + 1 if target.dtype.kind == "i" else 0
+    codes = (bins * classes + target[:, None] if classes else bins * 2).ravel()
+    target, flat_bins = np.broadcast_to(target, weights.shape), bins.ravel()
+    subsets = rng.random((_SUBSETS, bins.shape[1])).argsort(axis=1)[:, :per_split].T.copy()
     levels, roots, numbered = [], [], 0
-    # A few trees at a time keep the histograms in the processor's cache.
+    # Growing only so many trees at a time bounds the memory that their histograms take.
     for group in np.array_split(np.arange(len(weights)), min(len(weights), 1 + weights.size // _ROWS_PER_PASS)):
         node, row = np.nonzero(weights[group])
-        weight, target = weights[group[node], row].astype(float), targets[:, group[node], row]
-        amounts = np.vstack([weight, weight * target, weight * (target**2).sum(axis=0)])
+        rows = _Rows(node, row * bins.shape[1], weights[group[node], row].astype(float), target[group[node], row], classes)
+        totals = rows.histogram(rows.target * len(group) + node if classes else node, 1, len(group))[0]
         roots.append(numbered + np.arange(len(group)))
-        depth, width = 0, len(group)
-        while width:
-            size, *sums, squares = (np.bincount(node, amount, width) for amount in amounts)
-            mean = np.array(sums) / np.maximum(size, 1)
-            impure = squares - size * (mean**2).sum(axis=0) > 1e-12
-            is_open = impure & (size >= max(2 * min_leaf, min_split)) & (depth != max_depth)
-            kept, opened = np.flatnonzero(is_open[node]), np.flatnonzero(is_open)
-            node, row, amounts = (np.cumsum(is_open) - 1)[node[kept]], row[kept], amounts.take(kept, axis=1)
-            candidates = subsets.take(rng.integers(subsets.shape[1], size=len(opened)), axis=1)
-            column, edge, splits = _best_splits(bins, node, row, amounts[:-1], candidates, min_leaf)
+        for depth in count():
+            size, width = totals.sum(axis=0) if classes else totals[0], totals.shape[1]
+            is_open = (size >= max(2 * min_leaf, min_split)) & (depth != max_depth)
+            opened = np.flatnonzero(is_open & (totals.max(axis=0) < size) if classes else is_open)
             feature, cut, left = np.zeros(width, np.int16), np.full(width, BINS, np.int8), numbered + np.arange(width)
-            child = 2 * (np.cumsum(splits) - 1)
-            parents = opened[splits]
-            feature[parents], cut[parents], left[parents] = column[splits], edge[splits], numbered + width + child[splits]
-            levels.append((feature, cut, left, size.astype(np.float32), mean.T.astype(np.float32)))
-            if not splits.all():
-                kept = np.flatnonzero(splits[node])
-                node, row, amounts = node[kept], row[kept], amounts.take(kept, axis=1)
-            node = child[node] + (bins.take(row * bins.shape[1] + column[node]) > edge[node])
-            depth, numbered, width = depth + 1, numbered + width, 2 * len(parents)
+            levels.append((feature, cut, left, size, (totals[0 if classes else 1 :] / np.maximum(size, 1)).T))
+            numbered += width
+            if not len(opened):
+                break
+            rows = rows.within(opened, width)
+            candidates = subsets.take(rng.integers(_SUBSETS, size=len(opened)), axis=1)
+            column, edge, below = _best_splits(codes, rows, candidates, min_leaf)
+            splits = np.flatnonzero(edge < BINS)
+            if len(splits) < len(opened):
+                rows, opened = rows.within(splits, len(opened)), opened[splits]
+                column, edge, below = column[splits], edge[splits], below[:, splits]
+            feature[opened], cut[opened], left[opened] = column, edge, numbered + 2 * np.arange(len(opened))
+            totals = np.stack([below, totals[:, opened] - below], axis=2).reshape(len(totals), -1)
+            goes_right = flat_bins[column[rows.node] + rows.start] > edge[rows.node]
+            rows = rows._replace(node=rows.node + rows.node + goes_right)
     return Trees(np.concatenate(roots), *map(np.concatenate, zip(*levels)))
 
 
-def _best_splits(bins, node, row, amounts, candidates, min_leaf) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Each node's best column and edge among its ``candidates``, and whether it has a valid split at all."""
+class _Rows(NamedTuple):
+    """The rows of the trees being grown: each one's ``node`` in the current level and ``start`` in the bins."""
+
+    node: np.ndarray
+    start: np.ndarray
+    weight: np.ndarray
+    target: np.ndarray
+    classes: int
+
+    def within(self, nodes: np.ndarray, width: int) -> "_Rows":
+        """The rows of some of the ``width`` nodes, which are numbered afresh."""
+        numbers = np.full(width, -1)
+        numbers[nodes] = np.arange(len(nodes))
+        node = numbers[self.node]
+        kept = np.flatnonzero(node >= 0)
+        return _Rows(*[part[kept] for part in (node, self.start, self.weight, self.target)], self.classes)
+
+    def histogram(self, cells: np.ndarray, n_bins: int, nodes: int) -> np.ndarray:
+        """An array of bins x sums x nodes, with each row's weight added to its cell.
+
+        The sums are the weight of each class or, for a float target, the weight and then the weighted target.
+        """
+        shape = (n_bins, self.classes or 2, nodes)
+        sums = np.bincount(cells, self.weight, math.prod(shape))
+        if not self.classes:
+            sums += np.bincount(cells + nodes, self.weight * self.target, len(sums))
+        return sums.reshape(shape)
+
+
+def _best_splits(codes: np.ndarray, rows: _Rows, candidates: np.ndarray, min_leaf: int) -> tuple[np.ndarray, ...]:
+    """Each node's best column among its ``candidates``, the edge (``BINS`` if none helps), and the sums below it."""
     slots, nodes = candidates.shape
-    cells = bins.take(candidates.take(node, axis=1) + row * bins.shape[1])
-    cells *= nodes
-    cells += node
-    below = np.empty((BINS, len(amounts), slots, nodes), np.float32)
-    for slot, index in enumerate(cells):
-        for kind, amount in enumerate(amounts):
-            below[:, kind, slot] = np.bincount(index, amount, BINS * nodes).reshape(BINS, nodes)
+    below, first_cells = np.empty((BINS, rows.classes or 2, slots, nodes), np.float32), codes * nodes
+    for slot, columns in enumerate(candidates):
+        below[:, :, slot] = rows.histogram(first_cells[columns[rows.node] + rows.start] + rows.node, BINS, nodes)
     for edge in range(1, BINS):
         below[edge] += below[edge - 1]
-    size, sums, total_size, total_sums = below[:, 0], below[:, 1:], below[-1, 0], below[-1, 1:]
-    surplus = sums - size[:, None] * (total_sums / total_size)
-    balance = size * (total_size - size)
-    valid = balance >= min_leaf * (total_size - min_leaf)
-    gain = (np.einsum("eksn,eksn->esn", surplus, surplus) * valid / np.maximum(balance, 1)).reshape(BINS * slots, nodes)
-    best, every_node = gain.argmax(axis=0), np.arange(nodes)
-    return candidates[best % slots, every_node], best // slots, gain[best, every_node] > 0
+    size = below.sum(axis=1) if rows.classes else below[:, 0]
+    # Of two classes, either one ranks the splits as both do.
+    sums = below[:, 1:] if rows.classes <= 2 else below
+    gain = sum((part - size * (part[-1] / size[-1])) ** 2 for part in sums.swapaxes(0, 1))
+    balance = size * (size[-1] - size)
+    gain *= balance >= min_leaf * (size[-1] - min_leaf)
+    gain /= balance + 1e-6
+    every_node, slot = np.arange(nodes), gain.max(axis=0).argmax(axis=0)
+    by_edge = gain[:, slot, every_node]
+    edge = by_edge.argmax(axis=0)
+    helps = by_edge[edge, every_node] > 0
+    return candidates[slot, every_node], np.where(helps, edge, BINS), below[edge, :, slot, every_node].T

@@ -38,6 +38,8 @@ DIRECTION_FEATURES = [
     *names("price_change_lag_# volume_change_lag_#", _DIRECTION_LAGS),
 ]
 
+LAGGED = {"close": "close", "volume": "volume", "price_change": "price_change", "sentiment": "avg_sentiment"}
+
 _PRICE_BASICS = names("price_change price_change_abs high_low_ratio close_open_ratio volume_price_trend")
 _AVERAGES = "sma_# ema_# price_sma_#_ratio price_ema_#_ratio sma_#_slope ema_#_slope"
 _TRENDS = names("trend_short trend_medium trend_long")
@@ -186,7 +188,6 @@ def advanced_features(days: DataFrame) -> DataFrame:
     bands, volumes, horizons, lags = (10, 20, 30), (5, 10, 20), (3, 5, 10, 20), (1, 2, 3, 5, 10)
     oscillators, ranges = (14, 21), (14, 20)
     macds = {f"_{fast}_{slow}": (fast, slow) for fast, slow in ((12, 26), (8, 21), (5, 13))}
-    lagged = {"close": "close", "volume": "volume", "price_change": "price_change", "sentiment": "avg_sentiment"}
     indicators = [
         *map(ind.moving_average, averages),
         *map(ind.volatility, volatilities),
@@ -203,7 +204,7 @@ def advanced_features(days: DataFrame) -> DataFrame:
         *map(ind.true_range, ranges),
         *map(ind.sentiment_level, horizons),
         ind.sentiment_balance(),
-        *[ind.lags(k, **lagged) for k in lags],
+        *[ind.lags(k, **LAGGED) for k in lags],
         ind.volatility_regime(),
         ind.patterns(),
     ]

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame
 
+from tickertone.functions.arrays import once
 from tickertone.functions.text import has_content
 from tickertone.functions.times import parse_time
 
@@ -10,7 +11,7 @@ ENGAGEMENT = ("like_count", "retweet_count", "reply_count", "quote_count")
 
 def timed_posts(posts: DataFrame) -> DataFrame:
     """The posts with a readable ``created_at``, which is added as the timestamp ``created_time``."""
-    return posts.withColumn("created_time", parse_time("created_at")).where("created_time IS NOT NULL")
+    return posts.withColumn("created_time", once(parse_time("created_at"))).where("created_time IS NOT NULL")
 
 
 def valid_posts(posts: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertone.cluster import materialize
+from tickertone.cluster import materialize, partition_by
 
 _SALTS = 256
 
@@ -42,7 +42,7 @@ def with_draw_position(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
         F.sum("count").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_size"),
     )
     place = F.row_number().over(Window.partitionBy(*keys, "_piece").orderBy("draw"))
-    placed = pieces.withColumn("_place", place).join(offsets, [*keys, "_piece"])
+    placed = partition_by(pieces, *keys, "_piece").withColumn("_place", place).join(offsets, [*keys, "_piece"])
     return placed.select(*rows.columns, F.expr("_before + _place AS position"), F.expr("_size AS group_size"))
 
 

@@ -127,6 +127,14 @@ def sentiment_dynamics(spark: SparkSession, data_dir: str, lengths: Lengths = (3
     )
 
 
+def lag_features(spark: SparkSession, data_dir: str, lags: Lengths = (1, 2, 3, 5, 10)) -> DataFrame:
+    """Each trading day beside the close, volume, return and sentiment of several earlier ones."""
+    days = daily_features(spark, data_dir)
+    return ind.add_indicators(days, *[ind.lags(k, **feature_sets.LAGGED) for k in lags]).selectExpr(
+        *BAR_KEY, *[f"{name}_lag_{k}" for k in lags for name in feature_sets.LAGGED]
+    )
+
+
 def fill_bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars with each missing value taken from the nearest earlier day, else a later one, else 0, and counted."""
     missing = " + ".join(f"int({name} IS NULL)" for name in BAR_VALUES)

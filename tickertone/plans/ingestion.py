@@ -62,6 +62,11 @@ def parse_record_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     return providers.record_bars(_responses(spark, data_dir)).drop("provider", "fetched_at")
 
 
+def combine_bars(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The daily and intraday bars of all providers in one table, each with the response that it came from."""
+    return providers.provider_bars(_responses(spark, data_dir))
+
+
 def parse_indicator_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicator series that a provider supplied, as a long table."""
     return providers.indicator_series(_responses(spark, data_dir))

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertone.cluster import spread
 from tickertone.functions.sentiment import label_of_target
-from tickertone.operators.bars import current_bars
+from tickertone.operators.bars import BAR_KEY, current_bars
+from tickertone.operators.feature_table import bucket_counts, by_day, with_rates
 from tickertone.operators.posts import attach_labels, valid_posts
 from tickertone.sources import folders
 from tickertone.sources.tables import read_table, table_path
@@ -24,10 +26,20 @@ def read_labels(spark: SparkSession, data_dir: str, symbols: list[str] | None =
 
 def read_labelled_posts(spark: SparkSession, data_dir: str, symbols: list[str] | None = None) -> DataFrame:
     """The valid posts, with ``created_time`` and ``sentiment``."""
-    posts = valid_posts(read_table(spark, data_dir, "posts", symbols))
+    posts = valid_posts(spread(read_table(spark, data_dir, "posts", symbols)))
     return attach_labels(posts, read_labels(spark, data_dir, symbols))
 
 
+def read_daily_sentiment(spark: SparkSession, data_dir: str, symbols: list[str] | None = None) -> DataFrame:
+    """The sentiment of every symbol and day with posts."""
+    return by_day(with_rates(bucket_counts(read_labelled_posts(spark, data_dir, symbols))))
+
+
+def read_posted_days(spark: SparkSession, data_dir: str, symbols: list[str] | None = None) -> DataFrame:
+    """The daily sentiment beside that day's bar, if there is one."""
+    return read_daily_sentiment(spark, data_dir, symbols).join(read_bars(spark, data_dir, symbols), [*BAR_KEY], "left")
+
+
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training messages that have a ``text`` and a known ``label``, by ``row_id``."""
     corpus = read_table(spark, data_dir, "labelled_corpus")

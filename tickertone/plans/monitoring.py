@@ -9,12 +9,12 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertone.cluster import materialize, output_folder
+from tickertone.cluster import materialize, output_folder, spread
+from tickertone.models.sentiment import store_sentiment_model
 from tickertone.models.term_model import TermModel
 from tickertone.operators import events
 from tickertone.operators.events import EVENT_KEY, Thresholds
-from tickertone.plans.inputs import read_bars, read_labels
-from tickertone.plans.sentiment import store_sentiment_model
+from tickertone.plans.inputs import read_bars, read_labels, read_messages
 from tickertone.sources import folders
 from tickertone.sources.tables import read_table
 from tickertone.streaming import tables
@@ -71,7 +71,7 @@ def stream_score_posts(
     if model_dir is None:
         model_dir = f"{sink.folder}/model"
         if not folders.exists(spark, f"{sink.folder}/checkpoint"):
-            store_sentiment_model(spark, data_dir, model_dir)
+            store_sentiment_model(read_messages(spark, data_dir), model_dir)
     posts = stream_table(spark, data_dir, "posts")
     return tables.keep_scores(posts, TermModel.load(spark, model_dir), sink).final().drop("created_at")
 
@@ -113,7 +113,7 @@ def _feed(spark: SparkSession, data_dir: str, monitor_dir: str | None) -> DataFr
     if monitor_dir is not None:
         return MarketMonitor(spark, monitor_dir).feed()
     thresholds = Thresholds()
-    marks = events.post_marks(read_table(spark, data_dir, "posts"), read_labels(spark, data_dir))
+    marks = events.post_marks(spread(read_table(spark, data_dir, "posts")), read_labels(spark, data_dir))
     tracked = events.track_baselines(events.busy_windows(events.sliding_activity(marks), thresholds), thresholds)
     moves = events.price_moves(read_table(spark, data_dir, "quotes"), thresholds)
     return events.post_events(materialize(tracked), thresholds).unionByName(events.price_events(moves))

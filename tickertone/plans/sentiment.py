@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from tickertone.cluster import materialize, output_folder, run_together, spread
 from tickertone.functions.sentiment import LABELS
-from tickertone.functions.text import raw_tokens
 from tickertone.models import bayes_search
 from tickertone.models.bayes import sum_terms
+from tickertone.models.sentiment import fit_sentiment, split_documents, store_sentiment_model
 from tickertone.models.term_model import TermModel, with_model_sentiment
 from tickertone.models.validation import cross_validate
 from tickertone.operators.comparison import scorer_agreement
 from tickertone.operators.lexicon import with_content_tokens, with_lexicon_scores
 from tickertone.operators.metrics import classifier_summary
 from tickertone.operators.sampling import label_counts, with_stratified_split
-from tickertone.operators.tfidf import CLEAN_TEXT_RULES, RAW_TEXT_RULES
+from tickertone.operators.tfidf import CLEAN_TEXT_RULES
 from tickertone.plans.inputs import read_messages
 from tickertone.plans.text import combine_corpora
 from tickertone.sources.sinks import write_csv, write_json
@@ -36,22 +36,6 @@ def _posts_to_score(spark: SparkSession, data_dir: str, corpus_fallback: bool) -
     return spread(posts)
 
 
-def _split_documents(messages: DataFrame) -> DataFrame:
-    """The messages with a text and a label, split, and with the words of their uncleaned text."""
-    split = with_stratified_split(messages.dropna(subset=["text", "label"]))
-    return materialize(split.withColumn("tokens", raw_tokens("text")))
-
-
-def _fit(training: DataFrame) -> TermModel:
-    return sum_terms(training, RAW_TEXT_RULES).multinomial()
-
-
-def store_sentiment_model(spark: SparkSession, data_dir: str, model_dir: str) -> str:
-    """Train the sentiment model on the corpus's training rows, store it in ``model_dir`` and return that folder."""
-    _fit(_split_documents(read_messages(spark, data_dir)).where("split = 'train'")).save(spark, model_dir)
-    return model_dir
-
-
 def score_posts_lexicon(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, corpus_fallback: bool = False
 ) -> DataFrame:
@@ -75,8 +59,8 @@ def train_bayes_sentiment(
     in ``model_dir``, with its accuracy, F1 and per-class figures on the other 20 % as JSON under ``metrics``.
     """
     folder = output_folder(spark, model_dir, "sentiment-model")
-    documents = _split_documents(read_messages(spark, data_dir) if messages is None else messages)
-    model = _fit(documents.where("split = 'train'"))
+    documents = split_documents(read_messages(spark, data_dir) if messages is None else messages)
+    model = fit_sentiment(documents.where("split = 'train'"))
     answers = documents.where("split = 'test'").select(
         F.col("label").alias("y_true"), model.classify(spark, "tokens")["likeliest"].alias("y_pred")
     )
@@ -97,7 +81,7 @@ def score_posts_bayes(
     Stores the posts with their label and class probabilities as CSV under ``scored_posts``.
     """
     folder = output_folder(spark, output_dir, "bayes-scores")
-    model = TermModel.load(spark, model_dir or store_sentiment_model(spark, data_dir, f"{folder}/model"))
+    model = TermModel.load(spark, model_dir or store_sentiment_model(read_messages(spark, data_dir), f"{folder}/model"))
     scored = with_model_sentiment(_posts_to_score(spark, data_dir, corpus_fallback), model)
     return write_csv(scored, f"{folder}/scored_posts").drop("text", "created_at")
 
@@ -106,15 +90,15 @@ def cross_validate_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment model's accuracy on each of five stratified folds, refitted with its vocabulary every time."""
 
     def fit_and_predict(training: DataFrame, held_out: DataFrame) -> DataFrame:
-        return held_out.withColumn("prediction", _fit(training).classify(spark, "tokens")["likeliest"])
+        return held_out.withColumn("prediction", fit_sentiment(training).classify(spark, "tokens")["likeliest"])
 
-    return cross_validate(_split_documents(read_messages(spark, data_dir)), fit_and_predict)
+    return cross_validate(split_documents(read_messages(spark, data_dir)), fit_and_predict)
 
 
 def compare_sentiment_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lexicon scorer against the Bayes model on the held-out messages, per label and over all."""
-    documents = _split_documents(read_messages(spark, data_dir))
-    model = _fit(documents.where("split = 'train'"))
+    documents = split_documents(read_messages(spark, data_dir))
+    model = fit_sentiment(documents.where("split = 'train'"))
     scored = with_lexicon_scores(documents.where("split = 'test'"), read_table(spark, data_dir, "lexicon"))
     answers = scored.withColumns({"lexicon": F.col("sentiment"), "bayes": model.classify(spark, "tokens")["likeliest"]})
     return scorer_agreement(answers, LABELS, "lexicon", "bayes")

@@ -13,6 +13,8 @@ SETTINGS = {
     "spark.sql.execution.arrow.pyspark.enabled": "true",
     # Unlike the legacy INT96 encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+    # A wide feature set has more generated classes than the default of 100, and would compile them in every task.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     # Recording the Python call site costs milliseconds per column operation.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }

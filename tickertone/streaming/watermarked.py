@@ -1,0 +1,62 @@
+"""Post events with Spark's own streaming state, for feeds where an event must never be revised.
+
+Unlike ``MarketMonitor``, this waits until a window lies behind the watermark and then reports it once. Posts that
+arrive later than that are not counted; on input that is in time, both give the same events.
+"""
+
+from collections.abc import Iterator
+
+import pandas as pd
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.streaming.state import GroupState, GroupStateTimeout
+
+from tickertone.operators import events
+from tickertone.operators.events import WINDOW_MINUTES, Thresholds
+from tickertone.streaming.sources import start
+
+
+def close_windows(marks: DataFrame, folder: str, delay: str = "10 minutes", interval: str | None = None) -> StreamingQuery:
+    """Append each sliding window of a stream of ``post_marks`` to ``windows``, once it is ``delay`` old."""
+    windows = (
+        marks.withWatermark("minute", delay)
+        .dropDuplicatesWithinWatermark(["symbol", "post_id"])
+        .groupBy("symbol", F.window("minute", f"{WINDOW_MINUTES} minutes", "1 minute"))
+        .agg(F.expr("count(*) AS tweet_count"), F.expr("avg(score) AS avg_sentiment"))
+        .selectExpr("symbol", "window.end AS window_end", "tweet_count", "avg_sentiment")
+    )
+    return start(windows.writeStream.format("parquet").option("path", f"{folder}/windows"), f"{folder}/closing", interval)
+
+
+def raise_events(
+    spark: SparkSession, folder: str, thresholds: Thresholds = Thresholds(), interval: str | None = None
+) -> StreamingQuery:
+    """Append the spikes and shifts of the windows that ``close_windows`` stores in ``folder`` to ``events``, as JSON.
+
+    This is a query of its own because Spark does not allow keyed state after a streaming aggregation.
+    """
+
+    def track(key: tuple, batches: Iterator[pd.DataFrame], state: GroupState) -> Iterator[pd.DataFrame]:
+        windows = pd.concat(batches).sort_values("end_seconds")
+        (baseline,) = state.getOption or (0.0,)
+        met, shifted = [], []
+        for tweet_count, sentiment in zip(windows["tweet_count"], windows["avg_sentiment"]):
+            met.append(baseline)
+            shifted.append(events.moves_baseline(tweet_count, sentiment, baseline, thresholds))
+            baseline = sentiment if shifted[-1] else baseline
+        state.update((baseline,))
+        yield windows.assign(baseline=met, shifted=shifted)
+
+    closed = spark.readStream.schema(events.WINDOW_SCHEMA).parquet(f"{folder}/windows")
+    schema = events.TRACKED_SCHEMA.replace("window_end timestamp", "end_seconds bigint")
+    tracked = (
+        events.busy_windows(closed, thresholds)
+        # pandas gets local times, which repeat when daylight saving time ends.
+        .selectExpr("symbol", "unix_seconds(window_end) AS end_seconds", "tweet_count", "avg_sentiment")
+        .groupBy("symbol")
+        .applyInPandasWithState(track, schema, "baseline double", "append", GroupStateTimeout.NoTimeout)
+        .withColumn("window_end", F.timestamp_seconds("end_seconds"))
+    )
+    writer = events.post_events(tracked, thresholds).writeStream.format("json").option("path", f"{folder}/events")
+    return start(writer, f"{folder}/tracking", interval)
