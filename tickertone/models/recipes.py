@@ -7,6 +7,7 @@ from functools import partial
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickertone.cluster import partition_by
 from tickertone.operators import feature_sets, selection
 from tickertone.operators.feature_sets import names
 from tickertone.operators.labels import TRAIN_SHARE, share_of, with_next_day_labels
@@ -80,7 +81,7 @@ class Recipe:
     def feature_lists(self, data: DataFrame) -> DataFrame:
         """The ``features`` that each eligible symbol's model takes."""
         if self.select is not None:
-            return selection.feature_lists(self.selected(data))
+            return selection.feature_lists(self.selected(partition_by(data, "symbol")))
         symbols = training_rows(data).where("position = 1").select("symbol")
         return symbols.withColumn("features", F.split(F.lit(" ".join(input_columns(data))), " "))
 

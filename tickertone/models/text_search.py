@@ -1,6 +1,6 @@
 """Searching vocabulary and penalty settings for the logistic text classifier by cross-validation."""
 
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from itertools import product
 
 import numpy as np
@@ -14,6 +14,7 @@ from tickertone.models.term_model import TermModel
 from tickertone.models.vectors import Vocabulary
 from tickertone.operators.ranking import top_per_group
 from tickertone.operators.tfidf import VocabularyRules, term_frequencies
+from tickertone.sources.tables import small_table
 
 RESULT_SCHEMA = """
     max_features int, max_ngram int, min_df int, max_df_percent int, c double, penalty string, n_rows bigint,
@@ -47,7 +48,7 @@ def search(documents: DataFrame, grid: TextGrid = TextGrid()) -> tuple[DataFrame
     sizes = dict(documents.groupBy("fold").count().collect())
     n_rows, penalties = sum(sizes.values()), list(product(map(float, grid.c), grid.penalty))
     if not n_rows:
-        return documents.sparkSession.createDataFrame([], RESULT_SCHEMA), None
+        return small_table(documents.sparkSession, RESULT_SCHEMA), None
     training_sizes = {fold: n_rows - sizes.get(fold, 0) for fold in (_NOTHING_HELD_OUT, *sorted(sizes))}
     terms, designs, design_of = _designs(_candidate_terms(documents, grid, training_sizes), grid, training_sizes)
     corpus = Corpus(documents, n_rows, terms, designs)
@@ -60,15 +61,15 @@ def search(documents: DataFrame, grid: TextGrid = TextGrid()) -> tuple[DataFrame
     }
     best = max(scores, key=scores.get)
     rows = [
-        (rules.max_features, rules.max_ngram, rules.min_df, rules.max_df_percent, *penalty, n_rows, score, (rules, *penalty) == best)
-        for (rules, *penalty), score in scores.items()
+        asdict(rules) | dict(c=c, penalty=penalty, n_rows=n_rows, cv_accuracy=score, is_best=(rules, c, penalty) == best)
+        for (rules, c, penalty), score in scores.items()
     ]
     final = design_of[_NOTHING_HELD_OUT, best[0]]
     (coefficients,) = corpus.fit([(final, *best[1:])]).values()
     vocabulary = Vocabulary(terms.take(designs[final].columns), designs[final].idf)
     both_labels = np.array([0 * coefficients, coefficients])
     model = TermModel(vocabulary, ["negative", "positive"], np.zeros(2), both_labels[:, -1], both_labels[:, :-1])
-    return documents.sparkSession.createDataFrame(rows, RESULT_SCHEMA), model
+    return small_table(documents.sparkSession, RESULT_SCHEMA, rows), model
 
 
 def _candidate_terms(documents: DataFrame, grid: TextGrid, training_sizes: dict[int, int]) -> pd.DataFrame:

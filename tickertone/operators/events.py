@@ -52,25 +52,33 @@ def post_marks(posts: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     return timed.select("symbol", "post_id", floor_time("created_time", 1).alias("minute"), F.col("score").cast("double"))
 
 
-def sliding_activity(marks: DataFrame, *flags: str) -> DataFrame:
+def window_ends(minute: str = "minute") -> str:
+    """SQL for the ends of the windows that hold a minute."""
+    return f"array({', '.join(f'{minute} + INTERVAL {n} MINUTES' for n in range(1, WINDOW_MINUTES + 1))})"
+
+
+def sliding_activity(marks: DataFrame) -> DataFrame:
     """The distinct posts and their mean score in the five minutes before every whole minute.
 
-    Each of the marks' boolean ``flags`` becomes a column that tells whether any mark in the window had it.
+    A post's copies are merged before it is spread over its windows. Should they differ in time, it counts once in
+    every window that any of them lies in.
     """
-    ends = ", ".join(f"minute + INTERVAL {minutes} MINUTES" for minutes in range(1, WINDOW_MINUTES + 1))
-    flagged = [F.max(flag).alias(flag) for flag in flags]
+    posts = marks.groupBy("symbol", "post_id").agg(F.collect_set("minute").alias("minutes"), F.max("score").alias("score"))
+    ends = f"array_distinct(flatten(transform(minutes, posted -> {window_ends('posted')})))"
     return (
-        marks.selectExpr("*", f"explode(array({ends})) AS window_end")
-        .groupBy(*WINDOW_KEY, "post_id")
-        .agg(F.max("score").alias("score"), *flagged)
+        posts.selectExpr("symbol", "score", f"explode({ends}) AS window_end")
         .groupBy(*WINDOW_KEY)
-        .agg(F.expr("count(*) AS tweet_count"), F.expr("avg(score) AS avg_sentiment"), *flagged)
+        .agg(F.expr("count(*) AS tweet_count"), F.expr("avg(score) AS avg_sentiment"))
     )
 
 
+def _volume_factor(thresholds: Thresholds) -> str:
+    return f"least(tweet_count / {thresholds.full_impact_posts}, 1)"
+
+
 def spikes(windows: DataFrame, thresholds: Thresholds) -> DataFrame:
     """The windows with many posts. The impact is their mean score, damped while the posts are still few."""
-    factor = f"least(tweet_count / {thresholds.full_impact_posts}, 1)"
+    factor = _volume_factor(thresholds)
     return windows.where(f"tweet_count >= {thresholds.spike_posts}").selectExpr(
         "symbol",
         "window_end AS event_time",
@@ -146,45 +154,50 @@ def price_moves(quotes: DataFrame, thresholds: Thresholds) -> DataFrame:
     ).where(f"round(abs(impact_score), 9) >= {thresholds.price_move}D")
 
 
-def _as_events(rows: DataFrame, event_type: str, description: str, data: dict[str, str], **extras: str) -> DataFrame:
-    figures = ", ".join(f"'{name}', double({column})" for name, column in data.items())
+def _event(event_type: str, time: str, description: str, impact: str, data: dict[str, str], **extras: str) -> str:
+    """SQL for a struct of all that follows the symbol in ``EVENT_SCHEMA``."""
     extras = {"tweet_count": "0L", "price_change": "0D", "volume_spike": "0D"} | extras
-    return rows.selectExpr(
-        "symbol",
-        f"'{event_type}' AS event_type",
-        "event_time",
-        f"format_string({description}) AS description",
-        "impact_score",
-        *[f"{value} AS {name}" for name, value in extras.items()],
-        f"map({figures}) AS data",
-    )
+    figures = ", ".join(f"'{name}', double({value})" for name, value in data.items())
+    return f"""struct(
+        '{event_type}' AS event_type, {time} AS event_time, format_string({description}) AS description,
+        {impact} AS impact_score, {", ".join(f"{value} AS {name}" for name, value in extras.items())},
+        map({figures}) AS data)"""
 
 
 def post_events(tracked: DataFrame, thresholds: Thresholds) -> DataFrame:
-    """The spikes and shifts of tracked windows, in ``EVENT_SCHEMA``."""
-    spike_events = _as_events(
-        spikes(tracked, thresholds),
+    """The spikes and shifts of tracked windows, in ``EVENT_SCHEMA``. One window can give both."""
+    factor, change = _volume_factor(thresholds), "avg_sentiment - baseline"
+    spike = _event(
         "tweet_spike",
+        "window_end",
         f"'Tweet volume spike: %d tweets in {WINDOW_MINUTES} minutes', tweet_count",
-        {name: name for name in ("tweet_count", "avg_sentiment", "volume_factor")},
+        f"avg_sentiment * {factor}",
+        {"tweet_count": "tweet_count", "avg_sentiment": "avg_sentiment", "volume_factor": factor},
         tweet_count="tweet_count",
     )
-    shift_events = _as_events(
-        shifts(tracked),
+    shift = _event(
         "sentiment_change",
-        "'Sentiment change: %.2f (%.2f vs %.2f)', impact_score, current_sentiment, baseline_sentiment",
-        {name: name for name in ("current_sentiment", "baseline_sentiment", "tweet_count")}
-        | {"sentiment_change": "impact_score"},
+        "window_end",
+        f"'Sentiment change: %.2f (%.2f vs %.2f)', {change}, avg_sentiment, baseline",
+        change,
+        {
+            "current_sentiment": "avg_sentiment",
+            "baseline_sentiment": "baseline",
+            "sentiment_change": change,
+            "tweet_count": "tweet_count",
+        },
     )
-    return spike_events.unionByName(shift_events)
+    fired = f"array(IF(tweet_count >= {thresholds.spike_posts}, {spike}, NULL), IF(shifted, {shift}, NULL))"
+    return tracked.selectExpr("symbol", f"inline(array_compact({fired}))")
 
 
 def price_events(moves: DataFrame) -> DataFrame:
     """Price moves in ``EVENT_SCHEMA``; a repeated quote counts once."""
-    return _as_events(
-        moves.distinct(),
+    move = _event(
         "price_movement",
+        "event_time",
         "'Price movement: %.2f%% (%.2f vs %.2f)', 100 * impact_score, price, previous_close",
+        "impact_score",
         {
             "current_price": "price",
             "previous_close": "previous_close",
@@ -193,6 +206,7 @@ def price_events(moves: DataFrame) -> DataFrame:
         },
         price_change="impact_score",
     )
+    return moves.distinct().selectExpr("symbol", f"inline(array({move}))")
 
 
 def high_impact(events: DataFrame, thresholds: Thresholds) -> DataFrame:

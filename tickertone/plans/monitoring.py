@@ -16,7 +16,7 @@ from tickertone.operators import events
 from tickertone.operators.events import EVENT_KEY, Thresholds
 from tickertone.plans.inputs import read_bars, read_labels, read_messages
 from tickertone.sources import folders
-from tickertone.sources.tables import read_table
+from tickertone.sources.tables import read_table, table_path
 from tickertone.streaming import tables
 from tickertone.streaming.monitor import Callback, MarketMonitor
 from tickertone.streaming.sources import replay_table, stream_table
@@ -56,10 +56,18 @@ def stream_price_moves(
     return tables.keep_price_moves(stream_table(spark, data_dir, "quotes"), sink, thresholds).final()
 
 
-def stream_feature_table(spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3) -> DataFrame:
-    """Replay the posts in ``batches`` and keep the stored feature table current; it ends equal to the batch one."""
+def stream_feature_table(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+) -> DataFrame:
+    """Keep the stored feature table current as posts arrive; once caught up, it equals the batch one.
+
+    The posts at hand are taken in up to ``batches`` steps: a folder file by file, a single file by time of collection.
+    """
     sink = Sink(output_folder(spark, output_dir, "live-features"))
-    posts = replay_table(spark, data_dir, "posts", "collected_at", batches, f"{sink.folder}/arrivals")
+    if folders.is_folder(spark, table_path(data_dir, "posts")):
+        posts = stream_table(spark, data_dir, "posts", batches)
+    else:
+        posts = replay_table(spark, data_dir, "posts", "collected_at", batches, f"{sink.folder}/arrivals")
     return tables.keep_features(posts, read_labels(spark, data_dir), read_bars(spark, data_dir), sink).final()
 
 

@@ -20,7 +20,7 @@ from tickertone.operators.tfidf import CLEAN_TEXT_RULES
 from tickertone.plans.inputs import read_messages
 from tickertone.plans.text import combine_corpora
 from tickertone.sources.sinks import write_csv, write_json
-from tickertone.sources.tables import read_table
+from tickertone.sources.tables import read_table, small_table
 
 SCORED_POST_SCHEMA = """
     post_id bigint, symbol string, text string, created_at string, sentiment string, prob_neg double,
@@ -132,7 +132,7 @@ def train_bayes_variants(spark: SparkSession, data_dir: str, output_dir: str | N
     split = with_stratified_split(texts, row_id="concat_ws(':', source, source_id, clean_text)")
     documents = with_content_tokens(split, read_table(spark, data_dir, "lexicon"), "clean_text")
     tuned = bayes_search.tune_variants(materialize(documents.select("label", "fold", "tokens")), CLEAN_TEXT_RULES)
-    results = spark.createDataFrame([variant.result for variant in tuned], bayes_search.RESULT_SCHEMA).coalesce(1)
+    results = small_table(spark, bayes_search.RESULT_SCHEMA, [variant.result for variant in tuned])
     overall = results.selectExpr("count(*) AS variants", "count(error) AS failed", "avg(accuracy) AS mean_accuracy")
     run_together(
         spark,

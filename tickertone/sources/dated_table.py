@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickertone.functions.times import utc_day
 from tickertone.sources import folders
 from tickertone.sources.sinks import TIMESTAMP_FORMAT
+from tickertone.sources.tables import small_table
 
 _PERIOD_LENGTHS = {"year": len("yyyy"), "month": len("yyyy-MM"), "day": len("yyyy-MM-dd")}
 
@@ -40,7 +41,7 @@ class DatedTable:
         """The stored rows, of all periods or the given ones. No other folder is listed."""
         wanted = self.stored_periods() if periods is None else self.stored_periods() & periods
         if not wanted:
-            return self.spark.createDataFrame([], self.schema).limit(0)
+            return small_table(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).format(self.file_format)
         return reader.load([f"{self.path}/period={period}" for period in sorted(wanted)])
 

@@ -18,6 +18,12 @@ def exists(spark: SparkSession, path: str) -> bool:
     return system.exists(location)
 
 
+def is_folder(spark: SparkSession, path: str) -> bool:
+    """Whether ``path`` is a folder rather than a file."""
+    system, location = _locate(spark, path)
+    return system.getFileStatus(location).isDirectory()
+
+
 def child_names(spark: SparkSession, folder: str) -> list[str]:
     """The names directly inside ``folder``; none if it does not exist."""
     system, location = _locate(spark, folder)

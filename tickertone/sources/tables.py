@@ -1,6 +1,10 @@
 """The input tables: one Parquet file or folder each, named ``<table>.parquet``, always read with its schema."""
 
+import json
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 SCHEMAS = {
     "posts": """
@@ -42,3 +46,9 @@ def read_table(spark: SparkSession, data_dir: str, table: str, symbols: list[str
 def only_symbols(rows: DataFrame, symbols: list[str] | None) -> DataFrame:
     """The rows of the listed symbols, or all rows if there is no list."""
     return rows if symbols is None else rows.where(rows["symbol"].isin(list(symbols)))
+
+
+def small_table(spark: SparkSession, schema: str, records: Sequence[dict] = ()) -> DataFrame:
+    """A few records as a constant of the query, which unlike ``createDataFrame`` starts no Python workers."""
+    rows = F.inline(F.from_json(F.lit(json.dumps(list(records))), f"array<struct<{schema}>>"))
+    return spark.range(1, numPartitions=1).select(rows).limit(len(records))

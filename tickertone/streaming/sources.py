@@ -1,5 +1,7 @@
 """File streams of the input tables."""
 
+import math
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
@@ -13,10 +15,11 @@ def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int
     return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(str(path))
 
 
-def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
-    """An input table as a stream, read in place. If it is a folder, files added later are picked up."""
+def stream_table(spark: SparkSession, data_dir: str, table: str, batches: int = 1) -> DataFrame:
+    """An input table as a stream, read in place and in up to ``batches`` steps. Files added later are picked up."""
+    files_per_batch = math.ceil(len(read_table(spark, data_dir, table).inputFiles()) / batches) if batches > 1 else None
     # A stream cannot name a single file, but it can name a pattern that only this file or folder matches.
-    return read_stream(spark, f"{str(data_dir).rstrip('/')}/{{{table}.parquet}}", table)
+    return read_stream(spark, f"{str(data_dir).rstrip('/')}/{{{table}.parquet}}", table, files_per_batch)
 
 
 def replay_table(spark: SparkSession, data_dir: str, table: str, arrival: str, batches: int, path: str) -> DataFrame:

@@ -36,8 +36,9 @@ class SeenPosts:
             .select("*", stretch)
             .join(around.select("symbol", stretch).distinct(), ["symbol", "stretch"], "left_semi")
         )
-        both = marks.selectExpr("*", "true AS new").unionByName(neighbours.selectExpr(*MARK_COLUMNS, "false AS new"))
-        return events.sliding_activity(both, "new").where("new").drop("new")
+        touched = marks.selectExpr("symbol", f"explode({events.window_ends()}) AS window_end").distinct()
+        windows = events.sliding_activity(marks.unionByName(neighbours.drop("stretch")))
+        return windows.join(touched, list(WINDOW_KEY), "left_semi")
 
     def remember(self, marks: DataFrame) -> None:
         self.table.append(marks)
