@@ -13,7 +13,7 @@ def pytest_addoption(parser):
     parser.addoption(
         "--data",
         default="built,sf0.01",
-        help="Data sets for the comparisons: folders of TEST_DATA_DIR, or 'built' for the odd rows that the tests build.",
+        help="Data sets to compare on: folders of TEST_DATA_DIR, or 'built' for the odd rows that the tests build.",
     )
 
 

@@ -12,7 +12,9 @@ from tests.support import day, write_tables
 def frame(rows) -> pd.DataFrame:
     """A Spark result in pandas, in the order of whichever keys it has."""
     table = rows.toArrow().to_pandas()
-    return table.sort_values([key for key in ("model", "symbol", "trade_date", "row_id") if key in table], ignore_index=True)
+    return table.sort_values(
+        [key for key in ("model", "symbol", "trade_date", "row_id") if key in table], ignore_index=True
+    )
 
 
 def auc(labels: pd.Series, scores: pd.Series) -> float:
@@ -26,7 +28,9 @@ def newton_logistic(x, y) -> np.ndarray:
     penalty, w = np.diag([1.0] * (design.shape[1] - 1) + [0.0]), np.zeros(design.shape[1])
     for _ in range(80):
         p = 0.5 + 0.5 * np.tanh(design @ w / 2)
-        w -= 0.5 * np.linalg.solve(design.T * (p * (1 - p)) @ design + penalty, (p - np.asarray(y)) @ design + penalty @ w)
+        w -= 0.5 * np.linalg.solve(
+            design.T * (p * (1 - p)) @ design + penalty, (p - np.asarray(y)) @ design + penalty @ w
+        )
     return w
 
 

@@ -123,13 +123,17 @@ def _posts(rng: random.Random) -> tuple[list, list]:
     posts, labels = [], [(7, "ACME", "positive")]
     for post_id, (symbol, text, time, mood) in enumerate(drafts, _FIRST_POST):
         fetched = utc("2022-08-01T00:00:00") + timedelta(minutes=rng.randrange(5_000))
-        post = (post_id, symbol, text, time, rng.choice(["en", "EN", None]), rng.choice([0, 3, None]), 1, 0, None, fetched)
+        post = (
+            post_id, symbol, text, time, rng.choice(["en", "EN", None]), rng.choice([0, 3, None]), 1, 0, None, fetched
+        )
         posts += [post] * rng.choice([1, 1, 1, 2])
         if rng.random() < 0.1:
             posts.append((post_id, "OTHER", *post[2:]))
             labels.append((post_id, "OTHER", "negative"))
         if rng.random() < 0.05:
-            posts.append((post_id, symbol, "edited: $ACMEX", "2022-04-01T00:02:00Z", *post[4:-1], fetched + timedelta(1)))
+            posts.append(
+                (post_id, symbol, "edited: $ACMEX", "2022-04-01T00:02:00Z", *post[4:-1], fetched + timedelta(1))
+            )
         label = mood if rng.random() < 0.9 else rng.choice([None, "", "Positive", "negative "])
         labels += [(post_id, symbol, label)] * rng.choice([0, 1, 1, 1, 1, 2])
     return posts, labels
@@ -152,17 +156,23 @@ def _bars(rng: random.Random) -> list:
             if rng.random() < 0.97 or days == 1:
                 bars.append((symbol, day(number), *values))
     bars += [("VOID", day(number), None, nan, None, None, None) for number in range(3)]
-    bars += [("LATE", day(number), 1.0, 2.0, 1.0, close, None) for number, close in enumerate([None, 100, 102, 102, 100.98])]
+    bars += [
+        ("LATE", day(number), 1.0, 2.0, 1.0, close, None) for number, close in enumerate([None, 100, 102, 102, 100.98])
+    ]
     return [(load_id, *bar) for load_id, bar in enumerate(bars)]
 
 
 def _quotes() -> list:
-    prices = [(102, 100), (101.9, 100), (9.8, 10), (5, 0), (nan, 1), (None, 1), (3, inf), (3, 2), (3.1, 2), (0, 4), (0, 0)]
+    prices = [
+        (102, 100), (101.9, 100), (9.8, 10), (5, 0), (nan, 1), (None, 1), (3, inf), (3, 2), (3.1, 2), (0, 4), (0, 0)
+    ]
     quotes = [
         ("ACME", utc("2022-04-01T00:00:00") + timedelta(minutes=i), c, nan, 1.0, 1.0, pc, i, [None, nan, 7.0][i % 3])
         for i, (c, pc) in enumerate(prices)
     ]
-    edges = [("B.X", utc(time), 2.0, 2.0, 1.0, 1.0, 1.0, 0, 1.0) for time in ("2022-03-30T00:00:00", "2022-03-31T12:00:00")]
+    edges = [
+        ("B.X", utc(time), 2.0, 2.0, 1.0, 1.0, 1.0, 0, 1.0) for time in ("2022-03-30T00:00:00", "2022-03-31T12:00:00")
+    ]
     return [*quotes, *quotes[:3], *edges, ("SHORT", utc("2022-04-01T00:00:00"), nan)]
 
 
@@ -201,8 +211,8 @@ def _raw_files() -> list:
     full = dump({"ACME": variants, "B.X": [post | {"lang": "en"}], "QUIET": []})
     bars = (
         "date,symbol,open,high,low,close,volume\n2022-01-03,ACME,1,2,0.5,1.5,100\n\n"
-        "2022-01-03 23:00:00-05:00,ACME,1e1,NaN,inf,,n/a\n2022-02-30,ACME,1d,-.5,+2.,1e999,0x10\n2022-01-04,,1,1,1,1,1\n"
-        "2022-01-05,B.X,1\n"
+        "2022-01-03 23:00:00-05:00,ACME,1e1,NaN,inf,,n/a\n2022-02-30,ACME,1d,-.5,+2.,1e999,0x10\n"
+        "2022-01-04,,1,1,1,1,1\n2022-01-05,B.X,1\n"
     )
     reordered = 'note,close,"symbol",date\r\n"a, ""b""\nc",2.5,"B.X",2022-01-03\r\n'
     files = [
@@ -235,7 +245,9 @@ def _responses() -> list:
     bar = {"1. open": "1.0", "2. high": "2", "3. low": "0.5", "4. close": "1.5000", "5. volume": "10"}
     daily = json.dumps({"Meta": {"Note": "nested"}, "Time Series (Daily)": {str(day(n)): bar for n in (2, 3, 2_000)}})
     twice = json.dumps({"Time Series (Daily)": {"2022-01-03": bar, "again": bar | {"2. high": "3"}}})
-    lists = {"s": "ok", "t": [1641168000, None, 1641254400, 1641254401, 1], "c": [1, 2, None, 4.5], "o": [None], "v": None}
+    lists = {
+        "s": "ok", "t": [1641168000, None, 1641254400, 1641254401, 1], "c": [1, 2, None, 4.5], "o": [None], "v": None
+    }
     record = {"Date": "2022-01-03 23:00:00-05:00", "Datetime": "2022-01-03T23:00:00-05:00", "Open": 1, "Close": 2.5}
     records = [{"Date": "soon"}, record, record | {"Close": None, "High": "3"}, record | {"Date": "2017-12-29"}]
     article = {"id": 1, "datetime": 1641168000, "headline": "Made-up news", "source": None}
@@ -297,7 +309,16 @@ def _predictions(rng: random.Random) -> list:
         rows += [
             ("coin", "direction", symbol, when, *map(sometimes_odd, (truth, rng.randrange(2), round(rng.random(), 2)))),
             ("always_up", "direction", symbol, when, 1.0, 1.0, 1.0),
-            ("dice", "five_class", symbol, when, sometimes_odd(rng.randrange(4)), rng.randrange(5), None, probabilities),
+            (
+                "dice",
+                "five_class",
+                symbol,
+                when,
+                sometimes_odd(rng.randrange(4)),
+                rng.randrange(5),
+                None,
+                probabilities,
+            ),
             ("drift", "close", symbol, when, sometimes_odd(price), sometimes_odd(price + rng.randrange(-1, 2))),
             ("still", "close", symbol, when, 0.1, 0.1 if symbol == "ACME" else 0.2),
         ]
@@ -307,8 +328,12 @@ def _predictions(rng: random.Random) -> list:
 def _reports() -> list:
     run = {"symbol": "ACME", "model_type": "forest", "accuracy": 0.8, "auc_score": 0.6}
     importances = {"b": 0.5, "a": 0.5, "Z": 0.5, "text": "0.9", "low": -3, "none": None, "c": 0, "d": 0.1}
-    candidates = {"zeta": {"accuracy": 0.7, "f1": "high"}, "alpha": {"accuracy": 0.7, "cv_std": 0}, "text": {"accuracy": "0.9"}}
-    forecasts = [{"symbol": "A", "rmse": 1}, {"status": "failed"}, {"symbol": "A", "rmse": 2.5}, {"symbol": None, "RMSE": 1}]
+    candidates = {
+        "zeta": {"accuracy": 0.7, "f1": "high"}, "alpha": {"accuracy": 0.7, "cv_std": 0}, "text": {"accuracy": "0.9"}
+    }
+    forecasts = [
+        {"symbol": "A", "rmse": 1}, {"status": "failed"}, {"symbol": "A", "rmse": 2.5}, {"symbol": None, "RMSE": 1}
+    ]
     bodies = [
         ("classification", {"results": candidates | {"scalar": 5, "a.b": {"accuracy": True}}}),
         ("classification", {"results": {"useless": {"accuracy": 0}}}),

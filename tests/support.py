@@ -84,7 +84,9 @@ def assert_same_rows(actual, expected, tolerance: float = 1e-9) -> None:
     actual, expected = (sorted(records(rows), key=_sort_key) for rows in (actual, expected))
     for found, wanted in zip(actual, expected):
         assert found.keys() == wanted.keys()
-        wrong = {name: (found[name], wanted[name]) for name in wanted if not _same(found[name], wanted[name], tolerance)}
+        wrong = {
+            name: (found[name], wanted[name]) for name in wanted if not _same(found[name], wanted[name], tolerance)
+        }
         assert not wrong, f"(found, wanted) {wrong} in {str(wanted)[:300]}"
     assert len(actual) == len(expected)
 

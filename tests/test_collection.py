@@ -81,7 +81,9 @@ def test_a_failing_side_leaves_the_other_running(spark, odd_dir, tmp_path):
     # Deliberately corrupted for the test.
     (tmp_path / "data" / "provider_responses.parquet").write_text("not Parquet")
     result = collection.run_collection(spark, data, tmp_path).first()
-    assert (result.post_status, result.bar_status, result.total_bars, result.overall_status) == ("good", "unknown", None, "good")
+    assert (result.post_status, result.bar_status, result.total_bars, result.overall_status) == (
+        "good", "unknown", None, "good"
+    )
     (summary,) = read_json(tmp_path / "summary")
     assert (summary["status"], list(summary["errors"])) == ("partial_failure", ["bar_snapshot"])
 
@@ -93,7 +95,9 @@ def test_a_side_can_be_switched_off(spark, odd_dir, tmp_path):
 
 
 def merged_store(data_dir):
-    store = {(bar["symbol"], bar["trade_date"]): bar | {"origin": "stored"} for bar in run_sql("current_bars", data_dir)}
+    store = {
+        (bar["symbol"], bar["trade_date"]): bar | {"origin": "stored"} for bar in run_sql("current_bars", data_dir)
+    }
     for bar in parsers.collected_bars(data_dir):
         key = bar["symbol"], bar["trade_date"]
         values = {name: bar[name] for name in ("symbol", "trade_date", *BAR_VALUES)}
@@ -108,7 +112,8 @@ def test_merging_bars_twice_changes_nothing(spark, data_dir, tmp_path):
 
 def test_a_merge_that_stops_while_replacing_a_partition_can_be_rerun(spark, odd_dir, tmp_path, monkeypatch):
     def lose_partition(table, staged):
-        for part in (tmp_path / "bar_store").glob("period=2022*/*.parquet"):
+        # January 2022 is the stored period that the collected bars fall in.
+        for part in (tmp_path / "bar_store").glob("period=2022-01/*.parquet"):
             part.unlink()
         raise ConnectionError("stopped midway")
 
@@ -121,7 +126,9 @@ def test_a_merge_that_stops_while_replacing_a_partition_can_be_rerun(spark, odd_
 def test_an_export_replaces_the_one_before(spark, odd_dir, tmp_path):
     collection.export_bar_slice(spark, odd_dir, tmp_path)
     found = collection.export_bar_slice(spark, odd_dir, tmp_path, ["LATE"], str(day(1)), str(day(2)))
-    assert sorted(found.select("symbol", "trade_date", "close").collect()) == [("LATE", day(1), 100), ("LATE", day(2), 102)]
+    assert sorted(found.select("symbol", "trade_date", "close").collect()) == [
+        ("LATE", day(1), 100), ("LATE", day(2), 102)
+    ]
 
 
 def test_csv_reads_back_intact(spark, tmp_path):

@@ -29,12 +29,18 @@ def test_tied_scores_count_half(spark):
 
 
 def test_leaderboard_uses_each_symbols_latest_run(spark, data_dir):
-    latest = {(text(run.get("model_type")), text(run.get("symbol"))): run for _, run in bodies(data_dir, "symbol_model")}
+    latest = {
+        (text(run.get("model_type")), text(run.get("symbol"))): run for _, run in bodies(data_dir, "symbol_model")
+    }
     latest = {key: run for key, run in latest.items() if None not in key}
     expected = []
     for model_type in {model_type for model_type, _ in latest}:
         runs = [run for run in latest.values() if run["model_type"] == model_type]
-        good = [run for run in runs if number(run.get("accuracy")) is not None and run.get("status") in (None, "ok", "success")]
+        good = [
+            run
+            for run in runs
+            if number(run.get("accuracy")) is not None and run.get("status") in (None, "ok", "success")
+        ]
         accuracies = [run["accuracy"] for run in good]
         aucs = [run["auc_score"] for run in good if number(run.get("auc_score")) is not None]
         expected.append(
@@ -59,9 +65,13 @@ def test_leaderboard_uses_each_symbols_latest_run(spark, data_dir):
 def test_the_candidate_written_first_wins_a_tie(spark, data_dir):
     expected = []
     for report_id, body in bodies(data_dir, "classification"):
-        scores = {name: number(members(result).get("accuracy")) or 0 for name, result in members(body.get("results")).items()}
+        scores = {
+            name: number(members(result).get("accuracy")) or 0 for name, result in members(body.get("results")).items()
+        }
         if max(scores.values(), default=0) > 0:
-            expected.append({"report_id": report_id, "model": max(scores, key=scores.get), "accuracy": max(scores.values())})
+            expected.append(
+                {"report_id": report_id, "model": max(scores, key=scores.get), "accuracy": max(scores.values())}
+            )
     assert_same_rows(evaluation.best_model(spark, data_dir), expected)
 
 
@@ -79,13 +89,19 @@ def test_features_rank_by_signed_importance(spark, data_dir):
 def test_results_of_all_kinds_are_merged_and_stored(spark, data_dir, tmp_path):
     results = {}
     for report_id, body in bodies(data_dir, "classification"):
-        results |= {(report_id, f"{name}_classification"): result for name, result in members(body.get("results")).items()}
+        results |= {
+            (report_id, f"{name}_classification"): result for name, result in members(body.get("results")).items()
+        }
     for report_id, body in bodies(data_dir, "text_model"):
         results[report_id, "naive_bayes_sentiment"] = body | {"f1": body.get("f1_weighted")}
     for report_id, body in bodies(data_dir, "forecast", list):
         results |= {(report_id, f"arima_{entry.get('symbol') or 'Unknown'}"): entry for entry in body}
     expected = [
-        {"report_id": report_id, "model": model, "task": "regression" if model.startswith("arima_") else "classification"}
+        {
+            "report_id": report_id,
+            "model": model,
+            "task": "regression" if model.startswith("arima_") else "classification",
+        }
         | {name: number(members(result).get(name)) for name in METRICS}
         for (report_id, model), result in results.items()
     ]

@@ -8,14 +8,11 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 
 from tests import parsers
-from tests.support import assert_same_rows, day, read_json, read_rows, records, run_sql, utc, write_tables
+from tests.support import assert_same_rows, day, read_json, read_rows, records, run_sql, write_tables
 from tickertone.functions.text import clean_financial, clean_social, has_content
-from tickertone.operators.bars import BAR_VALUES
 from tickertone.operators.feature_table import SENTIMENT_VALUES
 from tickertone.plans import end_to_end, features
 
-FETCHED = utc("2022-02-01T00:00:00")
-
 
 @pytest.fixture
 def five_posts(tmp_path):
@@ -44,7 +41,9 @@ def test_labels_are_optional(spark, five_posts):
 
 
 def test_cleaners(spark):
-    texts = spark.createDataFrame([("Buy $ACME @bob #Rally https://x.example/a!", "Wow - $ACME up!")], "a string, b string")
+    texts = spark.createDataFrame(
+        [("Buy $ACME @bob #Rally https://x.example/a!", "Wow - $ACME up!")], "a string, b string"
+    )
     assert texts.select(clean_social("a"), clean_financial("b")).first() == ("buy $acme rally", "wow  up!")
 
 

@@ -117,7 +117,9 @@ def test_bins_are_closed_on_the_right_and_can_be_fitted_on_early_rows(spark):
 
 
 def test_key_and_time_columns_can_be_chosen(spark):
-    ticks = spark.createDataFrame([("A", 2, 3.0), ("A", 1, 1.0), ("B", 1, 9.0)], "ticker string, minute int, close double")
+    ticks = spark.createDataFrame(
+        [("A", 2, 3.0), ("A", 1, 1.0), ("B", 1, 9.0)], "ticker string, minute int, close double"
+    )
     averaged = ind.add_indicators(ticks, ind.close_level(2), key="ticker", time="minute")
     filled = ind.fill_gaps(averaged, ["sma_2"], backward=False, key="ticker", time="minute")
     assert sorted(filled.select("ticker", "minute", "sma_2").collect()) == [("A", 1, 0), ("A", 2, 2), ("B", 1, 0)]

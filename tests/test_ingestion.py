@@ -41,7 +41,9 @@ def test_corpus_files_are_read_in_both_layouts(spark, data_dir):
 
 
 def test_corpus_files_on_disk(spark, tmp_path):
-    (tmp_path / "coded.csv").write_bytes('"4","1","d","q","u","olé, ""so""\nnice"\n"0","2"\n9,3,d,q,u,x\n'.encode("latin-1"))
+    (tmp_path / "coded.csv").write_bytes(
+        '"4","1","d","q","u","olé, ""so""\nnice"\n"0","2"\n9,3,d,q,u,x\n'.encode("latin-1")
+    )
     (tmp_path / "named.csv").write_text("text,label\nfine 🚀,neutral\nunlabelled,\n", encoding="utf-8")
     coded = corpus.read_message_files(spark, tmp_path / "coded.csv", corpus.CODED)
     assert coded.collect() == [('olé, "so"\nnice', "positive", 1)]
@@ -115,6 +117,8 @@ def test_news_comes_from_the_latest_list(spark, data_dir):
         for entry_no, article in enumerate(articles, 1):
             published = article.get("datetime") and datetime.fromtimestamp(article["datetime"], UTC)
             if published and 0 <= (response["fetched_at"].date() - published.date()).days <= 7:
-                key = {"symbol": symbol, "entry_no": entry_no, "article_id": article.get("id"), "published_at": published}
+                key = {
+                    "symbol": symbol, "entry_no": entry_no, "article_id": article.get("id"), "published_at": published
+                }
                 expected.append(key | {name: article.get(name) for name in ("headline", "source", "url")})
     assert_same_rows(ingestion.recent_news(spark, data_dir), expected)

@@ -95,8 +95,8 @@ def _tally(documents: DataFrame, sums: TermSums, models: dict[str, list[list[Ter
                 weights = vocabulary.weigh(held_out["tokens"])
                 truth = pc.index_in(held_out["label"], labels).fill_null(-1).to_numpy()
                 for variant, by_fold in candidates.items():
-                    correct = [int((model.log_scores(weights).argmax(axis=0) == truth).sum()) for model in by_fold[fold]]
-                    yield pa.record_batch({"variant": [variant], "fold": [fold], "rows": [len(truth)], "hits": [correct]})
+                    hits = [int((model.log_scores(weights).argmax(axis=0) == truth).sum()) for model in by_fold[fold]]
+                    yield pa.record_batch({"variant": [variant], "fold": [fold], "rows": [len(truth)], "hits": [hits]})
 
     return sorted(
         documents.selectExpr(f"coalesce(fold, {_TEST}) AS fold", "label", "tokens")

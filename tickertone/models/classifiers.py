@@ -1,5 +1,6 @@
 """The per-symbol classifiers that look at one day at a time."""
 
+from abc import abstractmethod
 from itertools import product
 
 import numpy as np
@@ -76,6 +77,14 @@ class DirectionForest(Learner):
 class _MoveClassifier(Learner):
     """Probabilities of the five sizes of move. Subclasses model the classes seen in training; the rest get 0."""
 
+    @abstractmethod
+    def fit_classes(self, x: np.ndarray, indicators: np.ndarray) -> Parameters:
+        """Fit on an array of classes x rows that is 1 where the row has the class."""
+
+    @abstractmethod
+    def odds(self, parameters: Parameters, x: np.ndarray) -> np.ndarray:
+        """An array of rows x classes, proportional to the probabilities."""
+
     def fit(self, x, y):
         classes = np.unique(y).astype(int)
         return self.fit_classes(x, (y == classes[:, None]).astype(float)) | {"classes": classes}
@@ -91,7 +100,8 @@ class MoveForest(_MoveClassifier):
 
     def fit_classes(self, x, indicators):
         edges = trees.bin_edges(x)
-        return _forest(trees.to_bins(x, edges), indicators.argmax(axis=0), 200, "sqrt", max_depth=10)._asdict() | {"edges": edges}
+        forest = _forest(trees.to_bins(x, edges), indicators.argmax(axis=0), 200, "sqrt", max_depth=10)
+        return forest._asdict() | {"edges": edges}
 
     def odds(self, parameters, x):
         return _leaf_values(parameters, x).mean(axis=0)
@@ -146,7 +156,8 @@ def _inputs(x: np.ndarray, per_split: str) -> int:
 def _forest(bins, classes, size, per_split, min_leaf=1, min_split=2, max_depth=None) -> trees.Trees:
     rng = np.random.default_rng(SEED)
     bootstraps = rng.multinomial(len(bins), np.full(len(bins), 1 / len(bins)), size)
-    return trees.grow(bins, classes.astype(int), bootstraps, rng, _inputs(bins, per_split), min_leaf, min_split, max_depth)
+    limits = (_inputs(bins, per_split), min_leaf, min_split, max_depth)
+    return trees.grow(bins, classes.astype(int), bootstraps, rng, *limits)
 
 
 def _leaf_values(parameters: Parameters, x: np.ndarray) -> np.ndarray:

@@ -42,8 +42,8 @@ def fit_arimax(series: DataFrame, min_observations: int = MIN_OBSERVATIONS, hold
     def fit(days: pd.DataFrame) -> pd.DataFrame:
         days = days.sort_values("trade_date")
         last = days.iloc[-1]
-        result = dict.fromkeys(FIT_SCHEMA) | {"symbol": last["symbol"], "status": "insufficient_data", "n_obs": len(days)}
-        result |= {"last_date": last["trade_date"], "last_close": last["close"]}
+        result = dict.fromkeys(FIT_SCHEMA) | {"symbol": last["symbol"], "status": "insufficient_data"}
+        result |= {"n_obs": len(days), "last_date": last["trade_date"], "last_close": last["close"]}
         if len(days) >= min_observations:
             try:
                 with np.errstate(over="raise", invalid="raise"):
@@ -79,8 +79,8 @@ def _fit_series(levels: np.ndarray, hold_out: int) -> dict:
     known = len(changes) - hold_out
     phi = theta = 0.0
     for step in (0.1, 0.01):
-        offsets = step * np.arange(-9, 10)
-        phi, theta, coefficients = _best_on_grid(changes[:known], *np.clip([phi + offsets, theta + offsets], -_LIMIT, _LIMIT))
+        phis, thetas = np.clip(np.add.outer([phi, theta], step * np.arange(-9, 10)), -_LIMIT, _LIMIT)
+        phi, theta, coefficients = _best_on_grid(changes[:known], phis, thetas)
     unexplained = changes[:, 0] - changes[:, 1:] @ coefficients
     next_change = phi * unexplained + theta * _undo_average(unexplained - phi * _lagged(unexplained), theta)
     misses = np.cumsum(unexplained[known:] - next_change[known - 1] * phi ** np.arange(hold_out))

@@ -8,10 +8,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.cluster import partition_by
+from tickertone.functions.series import SO_FAR, WHOLE_SERIES
 from tickertone.operators import feature_sets, selection
 from tickertone.operators.feature_sets import names
 from tickertone.operators.labels import TRAIN_SHARE, share_of, with_next_day_labels
 
+_SO_FAR, _IN_ALL = (window.format(key="symbol", time="trade_date") for window in (SO_FAR, WHOLE_SERIES))
 _BOOKKEEPING = ("symbol", "trade_date", "label", "position", "split", "n_days", "n_train", "n_test", "status")
 
 
@@ -42,38 +44,33 @@ class Recipe:
         All of this shares the one shuffle of the feature set.
         """
         features = self.features(days)
-        inputs = list(self.inputs or feature_sets.feature_columns(features))
-        so_far = "OVER (PARTITION BY symbol ORDER BY trade_date)"
-        in_all = "OVER (PARTITION BY symbol ORDER BY trade_date ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-        warm_up = self.window if self.windows_cross_splits else 0
-        training_samples = share_of(f"n_labelled - {warm_up}", self.train_share)
-        nullable = [name for name in feature_sets.feature_columns(features) if features.schema[name].nullable]
-        complete = " AND ".join(["true", *[f"{name} IS NOT NULL" for name in nullable]])
-        training_label = "IF(position <= n_train, label, NULL)"
-        one_label = f"min({training_label}) {in_all} = max({training_label}) {in_all}"
-        status = f"""CASE
-            WHEN n_days < {self.min_days} OR n_labelled < {self.min_labelled} OR n_train = 0 THEN 'insufficient_data'
-            WHEN n_train <= {self.window} OR n_labelled - n_train <= {self.window - warm_up} THEN 'insufficient_sequences'
-            WHEN {one_label if self.needs_two_labels else 'false'} THEN 'single_class'
-            ELSE 'ok' END"""
+        available = feature_sets.feature_columns(features)
+        complete = " AND ".join(f"{name} IS NOT NULL" for name in available if features.schema[name].nullable)
+        label = f"IF({complete or 'true'}, {self.label}, NULL) AS label"
+        training_samples = share_of(f"n_labelled - {self.reach}", self.train_share)
         return (
             with_next_day_labels(features)
-            .selectExpr("symbol", "trade_date", *inputs, f"IF({complete}, {self.label}, NULL) AS label")
+            .selectExpr("symbol", "trade_date", *(self.inputs or available), label)
             .selectExpr(
                 "*",
-                f"count(label) {so_far} AS position",
-                f"count(label) {in_all} AS n_labelled",
-                f"count(*) {in_all} AS n_days",
+                f"count(label) {_SO_FAR} AS position",
+                f"count(label) {_IN_ALL} AS n_labelled",
+                f"count(*) {_IN_ALL} AS n_days",
             )
-            .selectExpr("*", f"least({warm_up} + {training_samples}, n_labelled) AS n_train")
+            .selectExpr("*", f"least({self.reach} + {training_samples}, n_labelled) AS n_train")
             .selectExpr(
                 "* EXCEPT (n_labelled)",
                 "n_labelled - n_train AS n_test",
                 "CASE WHEN label IS NULL THEN NULL WHEN position <= n_train THEN 'train' ELSE 'test' END AS split",
-                f"{status} AS status",
+                f"{self._status()} AS status",
             )
         )
 
+    @property
+    def reach(self) -> int:
+        """How many training rows the first test window takes in."""
+        return self.window if self.windows_cross_splits else 0
+
     def selected(self, data: DataFrame) -> DataFrame:
         """What ``select`` picks from the training rows of a ``data_set``: one row per symbol and feature."""
         return self.select(training_rows(data), input_columns(data))
@@ -87,8 +84,18 @@ class Recipe:
 
     def scoring_rows(self, data: DataFrame) -> DataFrame:
         """The test rows of a ``data_set``, with the training rows that their windows may reach back to."""
-        reach = self.window if self.windows_cross_splits else 0
-        return data.where(f"status = 'ok' AND label IS NOT NULL AND position > n_train - {reach}")
+        return data.where(f"status = 'ok' AND label IS NOT NULL AND position > n_train - {self.reach}")
+
+    def _status(self) -> str:
+        trained = "IF(position <= n_train, label, NULL)"
+        reasons = {
+            "insufficient_data": f"n_days < {self.min_days} OR n_labelled < {self.min_labelled} OR n_train = 0",
+            "insufficient_sequences": f"least(n_train, n_labelled - n_train + {self.reach}) <= {self.window}",
+        }
+        if self.needs_two_labels:
+            reasons["single_class"] = f"min({trained}) {_IN_ALL} = max({trained}) {_IN_ALL}"
+        cases = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in reasons.items())
+        return f"CASE {cases} ELSE 'ok' END"
 
 
 def input_columns(data: DataFrame) -> list[str]:
@@ -106,7 +113,9 @@ def symbol_statuses(data: DataFrame) -> DataFrame:
     return data.select("symbol", "status", "n_days", "n_train", "n_test").distinct()
 
 
-_INDICATOR_INPUTS = names("rsi_14 macd macd_signal bb_upper bb_lower bb_middle sma_20 ema_12 ema_26 volume_sma price_change")
+_INDICATOR_INPUTS = names(
+    "rsi_14 macd macd_signal bb_upper bb_lower bb_middle sma_20 ema_12 ema_26 volume_sma price_change"
+)
 
 FOREST = Recipe(
     feature_sets.tabular_columns,

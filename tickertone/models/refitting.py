@@ -61,7 +61,7 @@ def walk_forward(
     folds: int = 5,
     min_rows: int = 200,
 ) -> DataFrame:
-    """Test ``classifier`` on each symbol's last ``folds`` blocks of labelled rows, always trained on all earlier ones."""
+    """Test ``classifier`` on each symbol's last ``folds`` blocks of labelled rows, trained on all earlier ones."""
 
     def test_blocks(days: pd.DataFrame) -> pd.DataFrame:
         days = days.sort_values("trade_date")

@@ -69,13 +69,12 @@ class _WindowModel(Learner):
 
 @dataclass(frozen=True)
 class WindowClassifier(_WindowModel):
-    """The probability that the label is at least ``rise_from``. If ``balanced``, both outcomes weigh the same."""
+    """The probability of the label 1. If ``balanced``, both outcomes weigh the same."""
 
-    rise_from: int = 1
     balanced: bool = False
 
     def fit(self, x, y):
-        return self._read_out(x, (y[self.window :] >= self.rise_from).astype(float))
+        return self._read_out(x, y[self.window :])
 
     def predict(self, parameters, x):
         return sigmoid(self._margins(parameters, x))

@@ -61,7 +61,8 @@ def search(documents: DataFrame, grid: TextGrid = TextGrid()) -> tuple[DataFrame
     }
     best = max(scores, key=scores.get)
     rows = [
-        asdict(rules) | dict(c=c, penalty=penalty, n_rows=n_rows, cv_accuracy=score, is_best=(rules, c, penalty) == best)
+        asdict(rules)
+        | {"c": c, "penalty": penalty, "n_rows": n_rows, "cv_accuracy": score, "is_best": (rules, c, penalty) == best}
         for (rules, c, penalty), score in scores.items()
     ]
     final = design_of[_NOTHING_HELD_OUT, best[0]]

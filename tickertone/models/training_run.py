@@ -1,0 +1,109 @@
+"""The steps that all per-symbol training jobs share: prepare the data once, fit and store models, test, and report.
+
+A run stores under its folder:
+
+- ``models``: Parquet, one row per symbol with its feature list, scaler, setting and parameters;
+- ``results``: JSON, one record per symbol with its status, row counts and test metrics, skipped symbols included;
+- ``overall``: JSON, one record over all symbols.
+"""
+
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickertone.cluster import materialize, run_together
+from tickertone.models import per_symbol
+from tickertone.models.per_symbol import Learner
+from tickertone.models.recipes import Recipe, symbol_statuses, training_rows
+from tickertone.operators import metrics
+from tickertone.operators.bars import BAR_KEY
+from tickertone.operators.comparison import TARGET_ACCURACY
+from tickertone.sources.sinks import write_json, write_parquet
+
+_ACCURACY_SUMMARY = (
+    "avg(accuracy) AS mean_accuracy",
+    "max(accuracy) AS best_accuracy",
+    f"coalesce(max(accuracy) >= {TARGET_ACCURACY}D, false) AS target_reached",
+)
+
+
+class TrainingRun:
+    """One recipe applied to the daily table. Each ``train_`` method returns its predictions for the test days."""
+
+    def __init__(self, days: DataFrame, recipe: Recipe, folder: str) -> None:
+        self._spark, self._recipe, self._folder = days.sparkSession, recipe, folder
+        self._data = materialize(recipe.data_set(days))
+        self._plans = materialize(recipe.feature_lists(self._data))
+
+    def train_direction(self, learner: Learner, rise_from: int = 1) -> DataFrame:
+        """Model the probability of a label of ``rise_from`` or more. A learner with a grid is tuned first."""
+        self._data, figures = self._data.withColumn("label", F.expr(f"int(label >= {rise_from})")), []
+        if len(learner.grid) > 1:
+            self._plans = materialize(per_symbol.tune(training_rows(self._data), self._plans, learner))
+            figures.append(self._plans.selectExpr("symbol", "setting AS best_params", "fold_scores"))
+        models, tested = self._fit_and_test(learner, "models")
+        calls = tested.selectExpr(
+            *BAR_KEY, "int(label) AS label", "outputs[0] AS prob_up", "int(outputs[0] > 0.5) AS prediction"
+        )
+        scored = calls.selectExpr("symbol", "label AS y_true", "prediction AS y_pred", "prob_up AS score")
+        figures += [
+            metrics.classifier_summary(scored, ["symbol"]),
+            metrics.area_under_roc(scored, ["symbol"]).drop("n_rows"),
+            models.selectExpr("symbol", "map_from_arrays(features, importances) AS feature_importance", "error"),
+        ]
+        self._report(figures, *_ACCURACY_SUMMARY)
+        return calls
+
+    def train_classes(self, learners: dict[str, Learner]) -> DataFrame:
+        """Model the probability of every class in several ways. A symbol's ``accuracy`` is their mean, not a vote."""
+
+        def fit_and_test(name: str) -> list[DataFrame]:
+            tables = self._fit_and_test(learners[name], f"models/{name}")
+            return [table.withColumn("model", F.lit(name)) for table in tables]
+
+        fitted = run_together(self._spark, [partial(fit_and_test, name) for name in learners])
+        models, tested = (reduce(DataFrame.unionByName, parts) for parts in zip(*fitted))
+        likeliest = "int(array_position(outputs, array_max(outputs))) - 1 AS prediction"
+        calls = tested.selectExpr("model", *BAR_KEY, "int(label) AS label", "outputs AS class_probs", likeliest)
+        keys = ["symbol", "model"]
+        scored = calls.selectExpr(*keys, "label AS y_true", "prediction AS y_pred", "class_probs AS scores")
+        per_model = "collect_list(struct(model, struct(accuracy, precision, recall, f1, auc)))"
+        quality = (
+            metrics.classifier_summary(scored, keys)
+            .join(metrics.one_against_rest_auc(scored, keys), keys)
+            .groupBy("symbol")
+            .agg(F.expr(f"map_from_entries({per_model}) AS models"), F.expr("avg(accuracy) AS accuracy"))
+        )
+        self._report([quality, models.groupBy("symbol").agg(F.max("error").alias("error"))], *_ACCURACY_SUMMARY)
+        return calls
+
+    def train_price(self, learner: Learner) -> DataFrame:
+        """Model a price. The result has the truth as ``y_true`` and the prediction as ``y_pred``."""
+        models, tested = self._fit_and_test(learner, "models")
+        scored = tested.selectExpr(*BAR_KEY, "label AS y_true", "outputs[0] AS y_pred")
+        errors = metrics.regression_errors(scored, ["symbol"]).drop("n_rows")
+        self._report([errors, models.select("symbol", "error")], "avg(rmse) AS mean_rmse", "avg(mape) AS mean_mape")
+        return scored
+
+    def _fit_and_test(self, learner: Learner, location: str) -> tuple[DataFrame, DataFrame]:
+        """The stored models, and their outputs for the test days."""
+        models = per_symbol.fit_models(training_rows(self._data), self._plans, learner)
+        stored = write_parquet(models.withColumn("window", F.lit(self._recipe.window)), f"{self._folder}/{location}")
+        return stored, materialize(per_symbol.apply_models(self._recipe.scoring_rows(self._data), stored, learner))
+
+    def _report(self, figures: list[DataFrame], *overall: str) -> None:
+        """Store the per-symbol ``figures``, one of which has the fit's ``error``, and their ``overall`` aggregates."""
+        status = """CASE WHEN error IS NOT NULL THEN 'failed'
+                         WHEN status = 'ok' AND n_features IS NULL THEN 'no_usable_features' ELSE status END"""
+        counts = symbol_statuses(self._data).selectExpr(
+            "*",
+            f"greatest(n_train - {self._recipe.window}, 0) AS train_samples",
+            f"greatest(n_test - {self._recipe.window - self._recipe.reach}, 0) AS test_samples",
+        )
+        parts = [counts, self._plans.selectExpr("symbol", "size(features) AS n_features"), *figures]
+        joined = reduce(lambda left, right: left.join(right, "symbol", "left"), parts)
+        results = materialize(joined.withColumn("status", F.expr(status)))
+        totals = results.selectExpr("count(*) AS symbols", "count_if(status = 'ok') AS trained", *overall)
+        outputs = {f"{self._folder}/results": results, f"{self._folder}/overall": totals}
+        run_together(self._spark, [partial(write_json, rows, path) for path, rows in outputs.items()])

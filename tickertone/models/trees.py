@@ -46,7 +46,8 @@ class Trees(NamedTuple):
         """Each column's share of the squared error that the splits removed."""
         parents = np.flatnonzero(self.cut < BINS)
         explained, left = self.size * (self.value.astype(float) ** 2).sum(axis=1), self.left[parents]
-        removed = np.bincount(self.feature[parents], explained[left] + explained[left + 1] - explained[parents], columns)
+        gains = explained[left] + explained[left + 1] - explained[parents]
+        removed = np.bincount(self.feature[parents], gains, columns)
         return removed / (removed.sum() or 1.0)
 
 
@@ -94,7 +95,8 @@ def grow(
     # Growing only so many trees at a time bounds the memory that their histograms take.
     for group in np.array_split(np.arange(len(weights)), min(len(weights), 1 + weights.size // _ROWS_PER_PASS)):
         node, row = np.nonzero(weights[group])
-        rows = _Rows(node, row * bins.shape[1], weights[group[node], row].astype(float), target[group[node], row], classes)
+        cells = group[node], row
+        rows = _Rows(node, row * bins.shape[1], weights[cells].astype(float), target[cells], classes)
         totals = rows.histogram(rows.target * len(group) + node if classes else node, 1, len(group))[0]
         roots.append(numbered + np.arange(len(group)))
         for depth in count():

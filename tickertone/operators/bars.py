@@ -24,7 +24,7 @@ def preferred_series(bars: DataFrame, providers: tuple[str, ...]) -> DataFrame:
     """Each symbol's bars from a single response: the first of ``providers`` that has any, then the newest fetch.
 
     Providers disagree slightly, so mixing them would put false moves into a series. ``bars`` also holds
-    ``provider``, ``fetched_at``, ``response_id`` and ``entry_no``; where a response repeats a day, the later entry wins.
+    ``provider``, ``fetched_at``, ``response_id`` and ``entry_no``; of a repeated day, the later entry wins.
     """
     preference = F.struct(-F.array_position(F.lit(list(providers)), F.col("provider")), "fetched_at", "response_id")
     chosen = bars.groupBy("symbol").agg(F.max(preference)["response_id"].alias("response_id"))

@@ -1,4 +1,4 @@
-"""Collecting posts and daily bars for the tracked symbols, and judging what came in."""
+"""Collecting posts and daily bars for the tracked symbols, and validating what came in."""
 
 import math
 from datetime import datetime
@@ -32,9 +32,9 @@ def newest_mentions(
         .where(between_days(utc_day("created_time"), start, end))
         .select("post_id", "created_time", "text", "lang", *ENGAGEMENT)
     )
-    found = mentions(current, watchlist).join(current, "post_id")
+    found = mentions(current, watchlist, post_key=("post_id", "created_time"))
     newest = top_per_group(found, ["symbol"], [F.desc("created_time"), F.desc("post_id")], per_symbol, salt="post_id")
-    return newest.select("symbol", *current.columns, "keywords_matched")
+    return newest.drop("created_time").join(current, "post_id").select("symbol", *current.columns, "keywords_matched")
 
 
 def nest_posts(collected: DataFrame, watchlist: DataFrame, per_symbol: int, collected_at: datetime) -> DataFrame:

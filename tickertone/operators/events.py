@@ -49,7 +49,8 @@ def post_marks(posts: DataFrame, labels: DataFrame | None = None) -> DataFrame:
     timed = timed_posts(posts)
     if "score" not in posts.columns:
         timed = attach_labels(timed, labels).withColumn("score", score_of_label(F.col("sentiment")))
-    return timed.select("symbol", "post_id", floor_time("created_time", 1).alias("minute"), F.col("score").cast("double"))
+    minute = floor_time("created_time", 1).alias("minute")
+    return timed.select("symbol", "post_id", minute, F.col("score").cast("double"))
 
 
 def window_ends(minute: str = "minute") -> str:
@@ -63,7 +64,9 @@ def sliding_activity(marks: DataFrame) -> DataFrame:
     A post's copies are merged before it is spread over its windows. Should they differ in time, it counts once in
     every window that any of them lies in.
     """
-    posts = marks.groupBy("symbol", "post_id").agg(F.collect_set("minute").alias("minutes"), F.max("score").alias("score"))
+    posts = marks.groupBy("symbol", "post_id").agg(
+        F.collect_set("minute").alias("minutes"), F.max("score").alias("score")
+    )
     ends = f"array_distinct(flatten(transform(minutes, posted -> {window_ends('posted')})))"
     return (
         posts.selectExpr("symbol", "score", f"explode({ends}) AS window_end")
@@ -219,7 +222,9 @@ def _within(events: DataFrame, hours: float, as_of: datetime | None) -> Column:
     return (F.unix_micros(now) - F.unix_micros("event_time")).between(0, round(hours * 3_600_000_000))
 
 
-def latest_events(events: DataFrame, hours: float, as_of: datetime | None = None, symbol: str | None = None) -> DataFrame:
+def latest_events(
+    events: DataFrame, hours: float, as_of: datetime | None = None, symbol: str | None = None
+) -> DataFrame:
     """The events of the ``hours`` up to ``as_of``, which is by default the time of the latest event of any symbol."""
     recent = events.where(_within(events, hours, as_of))
     return recent if symbol is None else recent.where(F.col("symbol") == symbol)

@@ -1,6 +1,6 @@
 """Finding the tracked symbols that a post mentions: a substring join that never pairs all posts with all keywords."""
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyspark.sql import DataFrame
@@ -26,21 +26,27 @@ def keyword_table(watchlist: DataFrame) -> DataFrame:
     return watchlist.selectExpr("symbol", keywords).where("keyword != ''").withColumn("phrase", F.lower("keyword"))
 
 
-def mentions(posts: DataFrame, watchlist: DataFrame, max_broadcast_bytes: int = MAX_BROADCAST_BYTES) -> DataFrame:
-    """One row per watchlist symbol and ``post_id`` whose text contains one of its keywords, ignoring case.
+def mentions(
+    posts: DataFrame,
+    watchlist: DataFrame,
+    post_key: Sequence[str] = ("post_id",),
+    max_broadcast_bytes: int = MAX_BROADCAST_BYTES,
+) -> DataFrame:
+    """One row per watchlist symbol and ``post_key`` with a text that contains one of its keywords, ignoring case.
 
     ``keywords_matched`` lists them as spelled, in list order. Keywords that fit ``max_broadcast_bytes`` are searched
     for in one pass over the posts; more of them are joined to the posts instead.
     """
     keywords = keyword_table(watchlist)
     phrases = keywords.select("phrase").distinct()
-    texts = posts.where("text IS NOT NULL").select("post_id", F.lower("text").alias("text"))
+    texts = posts.where("text IS NOT NULL").select(F.struct(*post_key).alias("post"), F.lower("text").alias("text"))
     size = keywords.agg(F.sum(F.octet_length("phrase"))).first()[0]
     fits = ahocorasick is not None and size is not None and size <= max_broadcast_bytes
     found = _search(texts, [phrase for (phrase,) in phrases.collect()]) if fits else _join_on_anchors(texts, phrases)
     return (
         found.join(keywords, "phrase")
-        .groupBy("symbol", "post_id")
+        .select("symbol", "post.*", "position", "keyword")
+        .groupBy("symbol", *post_key)
         .agg(F.expr("sort_array(collect_set(struct(position, keyword))).keyword AS keywords_matched"))
     )
 
@@ -60,7 +66,7 @@ def _search(texts: DataFrame, phrases: list[str]) -> DataFrame:
             found = [list({phrase for _, phrase in search(text)}) for text in batch.to_pylist()]
             yield pa.array(found, pa.list_(pa.string()))
 
-    return texts.select("post_id", F.explode(phrases_in("text")).alias("phrase"))
+    return texts.select("post", F.explode(phrases_in("text")).alias("phrase"))
 
 
 def _join_on_anchors(texts: DataFrame, phrases: DataFrame) -> DataFrame:
@@ -77,12 +83,12 @@ def _join_on_anchors(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     lengths = [length for (length,) in phrases.select("length").distinct().collect()] or [_ANCHOR_LENGTH]
     texts = materialize(texts.distinct().selectExpr("*", "xxhash64(text) AS version"))
     all_pieces = ", ".join(pieces("text", f"'{length}'") for length in lengths)
-    text_pieces = texts.selectExpr("post_id", "version", f"explode(concat({all_pieces})) AS piece")
+    text_pieces = texts.selectExpr("post", "version", f"explode(concat({all_pieces})) AS piece")
     anchors = (
         phrases.selectExpr("phrase", f"explode({pieces('phrase', 'string(length)')}) AS piece")
         .join(text_pieces.groupBy("piece").count(), "piece", "left")
         .groupBy("phrase")
         .agg(F.expr("min(struct(coalesce(count, 0), piece)).piece AS piece"))
     )
-    candidates = text_pieces.join(anchors, "piece").join(texts, ["post_id", "version"])
-    return candidates.where("contains(text, phrase)").select("post_id", "phrase")
+    candidates = text_pieces.join(anchors, "piece").join(texts, ["post", "version"])
+    return candidates.where("contains(text, phrase)").select("post", "phrase")

@@ -14,8 +14,6 @@ MODIFIER_REACH = 3
 NEGATION_FACTOR = -0.74
 NORMALISER = 15
 
-LEXICON_SCORES = ("compound", "positive", "neutral", "negative", "sentiment")
-
 
 def with_lexicon_scores(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Score ``text`` by the valences of its words, each strengthened or negated by the words just before it.

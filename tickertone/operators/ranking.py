@@ -9,19 +9,33 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertone.cluster import materialize, partition_by
+from tickertone.cluster import materialize, partition_by, task_count
 
-_SALTS = 256
+MAX_MERGED_ROWS = 5_000_000
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int, salt: str) -> DataFrame:
     """The first ``k`` rows of each group, with their ``rank``. ``salt`` names a column with many distinct values."""
-    within_piece = Window.partitionBy(*keys, F.pmod(F.xxhash64(salt), F.lit(_SALTS))).orderBy(*order)
+    piece = F.pmod(F.xxhash64(salt), F.lit(task_count(rows.sparkSession)))
+    within_piece = Window.partitionBy(*keys, piece).orderBy(*order)
     finalists = rows.withColumn("rank", F.row_number().over(within_piece)).where(f"rank <= {k}")
     within_group = Window.partitionBy(*keys).orderBy(*order)
     return finalists.withColumn("rank", F.row_number().over(within_group)).where(f"rank <= {k}")
 
 
+def most_frequent(rows: DataFrame, count: str, tie_breaker: str, k: int) -> DataFrame:
+    """The ``k`` rows with the highest ``count``.
+
+    A sorted limit merges every task's best ``k`` rows in one task. Where that would be too many, a histogram of the
+    counts first tells the lowest count that can still make it.
+    """
+    if k * task_count(rows.sparkSession) > MAX_MERGED_ROWS:
+        histogram = rows.groupBy(count).agg(F.count("*").alias("rows"))
+        ahead = histogram.selectExpr(count, f"sum(rows) OVER (ORDER BY {count} DESC) - rows AS ahead")
+        rows = rows.where(F.col(count) >= ahead.where(f"ahead < {k}").agg(F.min(count)).scalar())
+    return rows.orderBy(F.desc(count), tie_breaker).limit(k)
+
+
 def draw(row_id: str, seed: int) -> Column:
     """A pseudo-random sort key that depends on the row's id alone, not on the order or partitioning of the input."""
     return F.expr(f"md5('{seed}:' || string({row_id}))")
@@ -47,7 +61,7 @@ def with_draw_position(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def _ordered_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
-    """Number even, successive pieces. Their edges come from a sample, so the result is fixed before it is read twice."""
+    """Number even, successive pieces. Their edges are sampled, so the result is fixed before it is read twice."""
     return materialize(rows.repartitionByRange(*keys, *order).withColumn("_piece", F.spark_partition_id()))
 
 

@@ -1,8 +1,9 @@
 """Seeded splits and samples. Randomness comes from hashing a row's key, so retried tasks and reruns agree."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickertone.cluster import materialize
 from tickertone.operators.labels import TRAIN_SHARE, share_of
 from tickertone.operators.ranking import draw, with_draw_position
 
@@ -27,13 +28,22 @@ def label_counts(rows: DataFrame, *keys: str, label: str = "label") -> DataFrame
 
 
 def balance_labels(rows: DataFrame, size: int, row_id: str = "row_id", seed: int = SEED) -> DataFrame:
-    """A sample of up to ``size`` rows, half with ``label`` 0 and half with 1, shuffled by ``sample_no``."""
-    sizes = rows.agg(F.expr("count_if(label = 0)"), F.expr("count_if(label = 1)")).first()
-    per_label = min(size // 2, *sizes)
-    drawn = rows.withColumn("draw", draw(row_id, seed))
-    negative, positive = (drawn.where(f"label = {label}").orderBy("draw").limit(per_label) for label in (0, 1))
-    sample_no = F.row_number().over(Window.orderBy("draw")).cast("bigint")
-    return negative.unionByName(positive).select(*rows.columns, sample_no.alias("sample_no"))
+    """A sample of up to ``size`` rows, half with ``label`` 0 and half with 1, shuffled by ``sample_no``.
+
+    Each label gives the rows with its smallest draws. A count by the draws' number of binary digits, at most 120
+    figures, tells how far those reach, so only about twice the sample is ever shuffled.
+    """
+    drawn = rows.where("label IN (0, 1)").withColumn("draw", draw(row_id, seed))
+    digits = F.expr("length(conv(left(draw, 15), 16, 2))")
+    histogram = sorted(drawn.groupBy("label", digits).count().collect())
+    per_label = min(size // 2, *[sum(n for label, _, n in histogram if label == wanted) for wanted in (0, 1)])
+    seen, reach = [0, 0], [0, 0]
+    for label, length, n in histogram:
+        if seen[label] < per_label:
+            seen[label], reach[label] = seen[label] + n, length
+    candidates = materialize(drawn.where(digits <= F.get(F.lit(reach), "label")))
+    sample = with_draw_position(candidates, ["label"]).where(f"position <= {per_label}").select(*drawn.columns)
+    return with_draw_position(sample, []).selectExpr(*rows.columns, "position AS sample_no")
 
 
 def with_balancing_draws(rows: DataFrame, seed: int = SEED) -> DataFrame:

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from tickertone.cluster import partition_by
 from tickertone.functions.text import ngrams
+from tickertone.operators.ranking import most_frequent
 
 # Vocabularies are broadcast, and models over them are held by every task.
 MAX_VOCABULARY = 1_000_000
@@ -46,13 +47,11 @@ def term_frequencies(documents: DataFrame, max_ngram: int, keys: Sequence[str] =
 def fit_vocabulary(documents: DataFrame, rules: VocabularyRules, n_documents: int | None = None) -> DataFrame:
     """The terms that ``rules`` keep, with their counts, their ``term_rank`` from 1 and their smoothed ``idf``."""
     n = documents.count() if n_documents is None else n_documents
-    order = [F.desc("term_count"), F.asc("term")]
+    allowed = f"doc_count BETWEEN {rules.min_df} AND {n * rules.max_df_percent // 100}"
+    counts = term_frequencies(documents, rules.max_ngram).where(allowed)
     return (
-        term_frequencies(documents, rules.max_ngram)
-        .where(f"doc_count BETWEEN {rules.min_df} AND {n * rules.max_df_percent // 100}")
-        .orderBy(*order)
-        .limit(rules.max_features)
-        .withColumn("term_rank", F.row_number().over(Window.orderBy(*order)))
+        most_frequent(counts, "term_count", "term", rules.max_features)
+        .withColumn("term_rank", F.expr("row_number() OVER (ORDER BY term_count DESC, term)"))
         .withColumn("idf", F.expr(f"ln({n + 1} / (doc_count + 1)) + 1"))
     )
 
@@ -60,14 +59,16 @@ def fit_vocabulary(documents: DataFrame, rules: VocabularyRules, n_documents: in
 def term_weights(documents: DataFrame, vocabulary: DataFrame, key: str, max_ngram: int) -> DataFrame:
     """One row per document and vocabulary term in it, with a ``weight`` that gives the document length 1.
 
-    The documents are shuffled once, by their unique ``key``, before they are split into terms.
+    The documents are shuffled once, by their unique ``key``, before they are split into terms. The ``vocabulary``
+    comes from ``fit_vocabulary``, whose rules bound what is broadcast here.
     """
     raw = F.col("occurrences") * F.col("idf")
+    length = F.sqrt(F.sum(raw * raw).over(Window.partitionBy(key)))
     return (
         partition_by(documents.select(key, "tokens"), key)
         .select(key, F.explode(ngrams(F.col("tokens"), max_ngram)).alias("term"))
         .join(F.broadcast(vocabulary.select("term", "idf")), "term")
         .groupBy(key, "term")
         .agg(F.expr("count(*) AS occurrences"), F.expr("max(idf) AS idf"))
-        .select(key, "term", "occurrences", (raw / F.sqrt(F.sum(raw * raw).over(Window.partitionBy(key)))).alias("weight"))
+        .select(key, "term", "occurrences", (raw / length).alias("weight"))
     )

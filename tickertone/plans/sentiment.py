@@ -65,7 +65,9 @@ def train_bayes_sentiment(
         F.col("label").alias("y_true"), model.classify(spark, "tokens")["likeliest"].alias("y_pred")
     )
     quality = classifier_summary(answers, []).withColumnRenamed("f1", "f1_weighted")
-    stored, _ = run_together(spark, [partial(model.save, spark, folder), partial(write_json, quality, f"{folder}/metrics")])
+    stored, _ = run_together(
+        spark, [partial(model.save, spark, folder), partial(write_json, quality, f"{folder}/metrics")]
+    )
     return stored.selectExpr("label", "term", "idf", "linear AS log_prob", "log_prior")
 
 

@@ -11,6 +11,8 @@ SETTINGS = {
     # Split a skewed join even where the next step then needs a shuffle of its own.
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # Without this, a long-running stream keeps the intermediate results of every batch on shared storage.
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     # Unlike the legacy INT96 encoding, this one has statistics, so time filters skip row groups.
     "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
     # A wide feature set has more generated classes than the default of 100, and would compile them in every task.

@@ -36,9 +36,8 @@ def read_message_files(spark: SparkSession, path: str, layout: Layout = NAMED, m
     Turn ``multi_line`` off where no text holds a line break; Spark can then split a large file between tasks.
     """
     reader = spark.read.schema(", ".join(f"{name} string" for name in layout.fields))
-    records = reader.csv(
-        str(path), header=layout.header, encoding=layout.encoding, escape='"', multiLine=multi_line, mode="DROPMALFORMED"
-    )
+    reader = reader.options(header=layout.header, encoding=layout.encoding, escape='"', multiLine=multi_line)
+    records = reader.csv(str(path), mode="DROPMALFORMED")
     return _labelled(records, layout)
 
 

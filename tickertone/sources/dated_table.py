@@ -28,9 +28,14 @@ class DatedTable:
     period: str = "month"
     file_format: str = "parquet"
 
+    def period_column(self, rows: DataFrame) -> Column:
+        """The ``period`` of each of ``rows``, as text that sorts in time order."""
+        day = F.col(self.time) if dict(rows.dtypes)[self.time] == "date" else utc_day(self.time)
+        return F.substring(day.cast("string"), 1, _PERIOD_LENGTHS[self.period]).alias("period")
+
     def periods_of(self, rows: DataFrame) -> set[str]:
         """The periods that ``rows`` fall in. Their number is bounded by the calendar."""
-        return {period for (period,) in rows.select(self._period(rows)).distinct().collect()}
+        return {period for (period,) in rows.select(self.period_column(rows)).distinct().collect()}
 
     def stored_periods(self) -> set[str]:
         """The periods that hold rows."""
@@ -39,7 +44,7 @@ class DatedTable:
 
     def read(self, periods: set[str] | None = None) -> DataFrame:
         """The stored rows, of all periods or the given ones. No other folder is listed."""
-        wanted = self.stored_periods() if periods is None else self.stored_periods() & periods
+        wanted = {period for period in self.stored_periods() if periods is None or period in periods}
         if not wanted:
             return small_table(self.spark, self.schema)
         reader = self.spark.read.schema(self.schema).format(self.file_format)
@@ -61,7 +66,8 @@ class DatedTable:
         left there. Applying the same changes again alters nothing. ``changes`` is read more than once.
         """
         self.recover()
-        touched = self.stored_periods() and self.stored_periods() & self.periods_of(changes)
+        stored = self.stored_periods()
+        touched = stored & self.periods_of(changes) if stored else set()
         if not touched:
             self._write(changes, "overwrite")
             return
@@ -88,13 +94,9 @@ class DatedTable:
     def _publish(self, staged: str) -> None:
         self._write(self.spark.read.schema(self.schema).parquet(f"{staged}/rows"), "overwrite")
 
-    def _period(self, rows: DataFrame) -> Column:
-        day = F.col(self.time) if dict(rows.dtypes)[self.time] == "date" else utc_day(self.time)
-        return F.substring(day.cast("string"), 1, _PERIOD_LENGTHS[self.period]).alias("period")
-
     def _write(self, rows: DataFrame, mode: str) -> None:
         # Rebalancing gathers each period's rows for few files, and splits a period that is too large for one task.
-        columns = self.read(set()).columns
-        writer = rows.select(*columns, self._period(rows)).hint("rebalance", "period").write.partitionBy("period")
+        columns = small_table(self.spark, self.schema).columns
+        writer = rows.select(*columns, self.period_column(rows)).hint("rebalance", "period").write.partitionBy("period")
         writer.options(partitionOverwriteMode="dynamic", timestampFormat=TIMESTAMP_FORMAT)
         writer.format(self.file_format).mode(mode).save(self.path)

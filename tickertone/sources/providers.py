@@ -78,7 +78,7 @@ def _series(name: Column, value_schema: str) -> Column:
 
 
 def _whole_series(time: str, *values: str) -> Column:
-    """A row for each time of ``entries``, or none at all if any entry is unreadable: a damaged series is not trusted."""
+    """A row for each time of ``entries``, or none if any entry is unreadable: a damaged series is not trusted."""
     readable = " AND ".join(f"entry.{name} IS NOT NULL" for name in (time, *values))
     return F.inline(F.when(F.expr(f"forall(entries, entry -> {readable})"), last_per_key(F.col("entries"), time)))
 

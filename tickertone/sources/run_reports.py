@@ -60,7 +60,8 @@ def forecast_results(reports: DataFrame) -> DataFrame:
         return F.struct(symbol.alias("symbol"), result.alias("result"))
 
     entries = F.inline(last_per_key(F.transform("body", with_symbol), "symbol"))
-    return _bodies(reports, "forecast").select("report_id", entries).select("report_id", "symbol", *_metrics_of("result"))
+    results = _bodies(reports, "forecast").select("report_id", entries)
+    return results.select("report_id", "symbol", *_metrics_of("result"))
 
 
 def symbol_model_results(reports: DataFrame) -> DataFrame:

@@ -50,6 +50,7 @@ class Sink(NamedTuple):
         return DatedTable(like.sparkSession, f"{self.folder}/{name}", schema, keys, keys[-1], self.period)
 
     def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
+        """Start passing each batch of ``stream`` and its number to ``handle``."""
         return start(stream.writeStream.foreachBatch(handle), self.folder, self.interval)
 
 
@@ -89,7 +90,8 @@ def keep_shifts(marks: DataFrame, sink: Sink, thresholds: Thresholds = Threshold
 
 def keep_price_moves(quotes: DataFrame, sink: Sink, thresholds: Thresholds = Thresholds()) -> LiveTable:
     """Keep the large price moves. They are stored by key, so a quote repeated in any later batch counts once."""
-    schema = "symbol string, event_time timestamp, price double, previous_close double, impact_score double, volume double"
+    schema = """
+        symbol string, event_time timestamp, price double, previous_close double, impact_score double, volume double"""
     table = sink.table(quotes, "price_moves", schema, ("symbol", "event_time"))
     query = sink.for_each_batch(events.price_moves(quotes, thresholds), lambda moves, _: table.upsert(moves.distinct()))
     return LiveTable(query, table.read)
@@ -114,8 +116,8 @@ def keep_features(posts: DataFrame, labels: DataFrame | None, bars: DataFrame, s
         )
         table.upsert(with_prices(with_rates(counts), bars))
 
-    query = sink.for_each_batch(attach_labels(valid_posts(posts), labels).select("symbol", "created_time", "sentiment"), on_batch)
-    return LiveTable(query, lambda: table.read().select(*FEATURE_COLUMNS))
+    labelled = attach_labels(valid_posts(posts), labels).select("symbol", "created_time", "sentiment")
+    return LiveTable(sink.for_each_batch(labelled, on_batch), lambda: table.read().select(*FEATURE_COLUMNS))
 
 
 def keep_scores(posts: DataFrame, model: TermModel, sink: Sink) -> LiveTable:

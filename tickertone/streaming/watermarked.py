@@ -17,7 +17,9 @@ from tickertone.operators.events import WINDOW_MINUTES, Thresholds
 from tickertone.streaming.sources import start
 
 
-def close_windows(marks: DataFrame, folder: str, delay: str = "10 minutes", interval: str | None = None) -> StreamingQuery:
+def close_windows(
+    marks: DataFrame, folder: str, delay: str = "10 minutes", interval: str | None = None
+) -> StreamingQuery:
     """Append each sliding window of a stream of ``post_marks`` to ``windows``, once it is ``delay`` old."""
     windows = (
         marks.withWatermark("minute", delay)
@@ -26,7 +28,8 @@ def close_windows(marks: DataFrame, folder: str, delay: str = "10 minutes", inte
         .agg(F.expr("count(*) AS tweet_count"), F.expr("avg(score) AS avg_sentiment"))
         .selectExpr("symbol", "window.end AS window_end", "tweet_count", "avg_sentiment")
     )
-    return start(windows.writeStream.format("parquet").option("path", f"{folder}/windows"), f"{folder}/closing", interval)
+    writer = windows.writeStream.format("parquet").option("path", f"{folder}/windows")
+    return start(writer, f"{folder}/closing", interval)
 
 
 def raise_events(

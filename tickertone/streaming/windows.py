@@ -5,13 +5,15 @@ are partitioned by time, and a micro-batch reads back only the stretch that it t
 same result again.
 """
 
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.cluster import materialize
+from tickertone.cluster import materialize, run_together
 from tickertone.functions.times import floor_time
 from tickertone.operators import events
-from tickertone.operators.events import WINDOW_KEY, WINDOW_MINUTES, Thresholds
+from tickertone.operators.events import TRACKED_SCHEMA, WINDOW_KEY, WINDOW_MINUTES, Thresholds
 from tickertone.sources.dated_table import DatedTable
 
 MARK_COLUMNS = ("symbol", "post_id", "minute", "score")
@@ -22,7 +24,7 @@ class SeenPosts:
 
     def __init__(self, spark: SparkSession, folder: str, period: str) -> None:
         schema = "symbol string, post_id bigint, minute timestamp, score double"
-        self.table = DatedTable(spark, f"{folder}/seen_posts", schema, ("symbol", "post_id", "minute"), "minute", period)
+        self.table = DatedTable(spark, f"{folder}/seen_posts", schema, MARK_COLUMNS, "minute", period)
 
     def changed_windows(self, marks: DataFrame) -> DataFrame:
         """The windows that new ``marks`` fall in, counted together with the posts seen before."""
@@ -41,40 +43,57 @@ class SeenPosts:
         return windows.join(touched, list(WINDOW_KEY), "left_semi")
 
     def remember(self, marks: DataFrame) -> None:
+        """Store new marks."""
         self.table.append(marks)
 
 
 class Baselines:
-    """Every busy window so far, with the baseline that it met and whether it shifted it."""
+    """Every busy window so far, with the baseline that it met and whether it shifted it.
+
+    Each symbol's last window of every period is also kept apart, so finding an old baseline scans no old windows.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, period: str, thresholds: Thresholds) -> None:
-        self.table = DatedTable(spark, f"{folder}/baselines", events.TRACKED_SCHEMA, WINDOW_KEY, "window_end", period)
-        self.thresholds = thresholds
+        self.table = DatedTable(spark, f"{folder}/baselines", TRACKED_SCHEMA, WINDOW_KEY, "window_end", period)
+        schema, keys = f"{TRACKED_SCHEMA}, closes string", ("symbol", "closes")
+        self._closing = DatedTable(spark, f"{folder}/closing_baselines", schema, keys, "window_end", "year")
+        self._spark, self._thresholds = spark, thresholds
 
     def retrack(self, changed_windows: DataFrame) -> DataFrame:
         """Each changed symbol's windows from its earliest change on, tracked anew from the baseline before that.
 
         A late post can add or undo a shift, and with it move every later baseline.
         """
-        changed = events.busy_windows(changed_windows, self.thresholds)
+        windows = events.busy_windows(changed_windows, self._thresholds)
         self.table.recover()
-        if not self.table.stored_periods():
-            return materialize(events.track_baselines(changed, self.thresholds))
-        changed = materialize(changed)
-        since = changed.groupBy("symbol").agg(F.min("window_end").alias("since"))
+        self._closing.recover()
+        if self.table.stored_periods():
+            windows = self._with_stored(materialize(windows))
+        return materialize(events.track_baselines(windows, self._thresholds))
+
+    def remember(self, tracked: DataFrame) -> None:
+        """Store what ``retrack`` gave."""
+        closing = (
+            tracked.groupBy("symbol", self.table.period_column(tracked).alias("closes"))
+            .agg(F.max_by(F.struct(*tracked.columns), "window_end").alias("last"))
+            .select("last.*", "closes")
+        )
+        run_together(self._spark, [partial(self.table.upsert, tracked), partial(self._closing.upsert, closing)])
+
+    def _with_stored(self, changed: DataFrame) -> DataFrame:
+        """The changed windows and the stored ones after them, with the ``baseline`` that each symbol starts from."""
         first_period = min(self.table.periods_of(changed), default=None)
-        later_periods = {period for period in self.table.stored_periods() if first_period and period >= first_period}
-        later = self.table.read(later_periods).join(since, "symbol").where("window_end >= since")
+        if first_period is None:
+            return changed
+        since = changed.groupBy("symbol").agg(F.min("window_end").alias("since"))
+        recent = self.table.read({period for period in self.table.stored_periods() if period >= first_period})
+        older = self._closing.read().where(F.col("closes") < first_period).drop("closes")
         starts = (
-            self.table.read()
-            .where("shifted")
+            recent.unionByName(older)
             .join(since, "symbol")
             .where("window_end < since")
             .groupBy("symbol")
-            .agg(F.max_by("avg_sentiment", "window_end").alias("baseline"))
+            .agg(F.expr("max_by(IF(shifted, avg_sentiment, baseline), window_end) AS baseline"))
         )
-        windows = changed.unionByName(later.join(changed, list(WINDOW_KEY), "left_anti").select(*changed.columns))
-        return materialize(events.track_baselines(windows.join(starts, "symbol", "left"), self.thresholds))
-
-    def remember(self, tracked: DataFrame) -> None:
-        self.table.upsert(tracked)
+        later = recent.join(since, "symbol").where("window_end >= since").join(changed, list(WINDOW_KEY), "left_anti")
+        return changed.unionByName(later.select(*changed.columns)).join(starts, "symbol", "left")
