@@ -52,9 +52,12 @@ def partition_by(rows: DataFrame, *keys: str | Column, waves: int = 1) -> DataFr
 
 
 def spread(scan: DataFrame) -> DataFrame:
-    """Give every core a share of a scan that has fewer splits than there are cores. Large scans are left alone."""
+    """Deal out a scan's rows evenly ahead of CPU-heavy work, if it has no more splits than there are cores.
+
+    Larger scans are left alone: there, a core that is done takes the next split.
+    """
     cores = scan.sparkSession.sparkContext.defaultParallelism
-    return scan.repartition(cores) if scan.rdd.getNumPartitions() < cores else scan
+    return scan.repartition(cores) if scan.rdd.getNumPartitions() <= cores else scan
 
 
 def share(spark: SparkSession, value: Result) -> Callable[[], Result]:

@@ -14,9 +14,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.numbers import finite
-from tickertone.functions.sentiment import score_of_label
 from tickertone.functions.times import floor_time
-from tickertone.operators.posts import attach_labels, timed_posts
+from tickertone.operators.posts import attach_scores, timed_posts
 
 WINDOW_MINUTES = 5
 WINDOW_KEY = ("symbol", "window_end")
@@ -41,16 +40,17 @@ class Thresholds:
     alert: float = 0.5
 
 
-def post_marks(posts: DataFrame, labels: DataFrame | None = None) -> DataFrame:
-    """All that the monitor needs of a post: its symbol, id, ``minute`` and ``score`` from -1 to 1.
+def post_marks(posts: DataFrame) -> DataFrame:
+    """All that the monitor needs of a post: its symbol, id and ``minute``, and its ``score`` if it has one."""
+    own_score = [F.col("score").cast("double")] if "score" in posts.columns else []
+    return timed_posts(posts).select("symbol", "post_id", floor_time("created_time", 1).alias("minute"), *own_score)
 
-    The score is the post's own ``score`` column if it has one, or else that of its label.
-    """
-    timed = timed_posts(posts)
-    if "score" not in posts.columns:
-        timed = attach_labels(timed, labels).withColumn("score", score_of_label(F.col("sentiment")))
-    minute = floor_time("created_time", 1).alias("minute")
-    return timed.select("symbol", "post_id", minute, F.col("score").cast("double"))
+
+def scored_marks(marks: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """Marks with a ``score`` from -1 to 1: their own, or else that of their label."""
+    if "score" in marks.columns:
+        return marks
+    return attach_scores(marks, labels).withColumn("score", F.col("score").cast("double"))
 
 
 def window_ends(minute: str = "minute") -> str:

@@ -3,8 +3,10 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickertone.functions.sentiment import score_of_label
 from tickertone.functions.times import floor_time, utc_day, utc_midnight
 from tickertone.operators.bars import BAR_KEY, BAR_VALUES
+from tickertone.operators.posts import attach_scores, valid_posts
 
 BUCKET_MINUTES = 5
 INDEX_START = 100.0
@@ -19,12 +21,23 @@ FEATURE_SCHEMA = """
     tweet_volume bigint, open double, high double, low double, close double, volume double"""
 
 
-def bucket_counts(posts: DataFrame, keys: tuple[str, ...] = ("symbol",), minutes: int = BUCKET_MINUTES) -> DataFrame:
-    """All, positive and negative posts per time bucket. Buckets without posts are absent."""
-    return posts.groupBy(*keys, floor_time("created_time", minutes).alias("bucket_start")).agg(
-        F.expr("count(*) AS tweet_volume"),
-        F.expr("count_if(sentiment = 'positive') AS positives"),
-        F.expr("count_if(sentiment = 'negative') AS negatives"),
+def bucket_counts(
+    posts: DataFrame, labels: DataFrame | None, keys: tuple[str, ...] = ("symbol",), minutes: int = BUCKET_MINUTES
+) -> DataFrame:
+    """All, positive and negative valid posts per time bucket. Buckets without posts are absent.
+
+    Posts count by their own ``sentiment`` if they have that column, or else by ``labels``. A post's copies are
+    added up before they are shuffled to meet their label.
+    """
+    bucketed = valid_posts(posts).withColumn("bucket_start", floor_time("created_time", minutes))
+    if "sentiment" in posts.columns:
+        scored = bucketed.withColumns({"score": score_of_label(F.col("sentiment")), "count": F.lit(1)})
+    else:
+        scored = attach_scores(bucketed.groupBy(*keys, "post_id", "bucket_start").count(), labels)
+    return scored.groupBy(*keys, "bucket_start").agg(
+        F.expr("sum(count) AS tweet_volume"),
+        F.expr("sum(IF(score > 0, count, 0)) AS positives"),
+        F.expr("sum(IF(score < 0, count, 0)) AS negatives"),
     )
 
 
@@ -44,9 +57,11 @@ def with_prices(buckets: DataFrame, bars: DataFrame, keys: tuple[str, ...] = ("s
     return dated.join(bars.select(*keys, "trade_date", *BAR_VALUES), [*keys, "trade_date"], "left").drop("trade_date")
 
 
-def feature_table(posts: DataFrame, bars: DataFrame, keys: tuple[str, ...] = ("symbol",)) -> DataFrame:
-    """The feature table of valid, labelled posts and current bars. Posts are counted before they meet the bars."""
-    buckets = with_rates(bucket_counts(posts, keys))
+def feature_table(
+    posts: DataFrame, labels: DataFrame | None, bars: DataFrame, keys: tuple[str, ...] = ("symbol",)
+) -> DataFrame:
+    """The feature table of raw posts and current bars. Posts are counted before they meet the bars."""
+    buckets = with_rates(bucket_counts(posts, labels, keys))
     return with_prices(buckets, bars, keys).select(*keys, "bucket_start", *DAILY_VALUES)
 
 

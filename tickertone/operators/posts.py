@@ -1,8 +1,10 @@
-"""Validation and labelling of posts. Everything here also works on a stream."""
+"""Validation and labelling of posts."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickertone.functions.arrays import once
+from tickertone.functions.sentiment import score_of_label
 from tickertone.functions.text import has_content
 from tickertone.functions.times import parse_time
 
@@ -29,3 +31,15 @@ def attach_labels(posts: DataFrame, labels: DataFrame | None) -> DataFrame:
     if labels is None:
         return posts.selectExpr("*", "CAST(NULL AS string) AS sentiment")
     return posts.join(labels.distinct(), ["symbol", "post_id"], "left")
+
+
+def attach_scores(posts: DataFrame, labels: DataFrame | None) -> DataFrame:
+    """Add the ``score`` of each post's label: 1, -1, or else 0. Merge a post's copies first, so that no key is hot."""
+    if labels is None:
+        return posts.withColumn("score", F.lit(0))
+    scores = (
+        labels.where("sentiment IN ('positive', 'negative')")
+        .groupBy("symbol", "post_id")
+        .agg(F.max(score_of_label(F.col("sentiment"))).alias("score"))
+    )
+    return posts.join(scores, ["symbol", "post_id"], "left").fillna({"score": 0})

@@ -3,9 +3,8 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.operators.bars import current_quotes
-from tickertone.operators.feature_table import feature_table
 from tickertone.operators.statistics import summarise_bars, summarise_features, summarise_posts
-from tickertone.plans.inputs import read_bars, read_labelled_posts
+from tickertone.plans.inputs import read_bars, read_features
 from tickertone.sources.tables import read_table
 
 
@@ -26,4 +25,4 @@ def post_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def symbol_overview(spark: SparkSession, data_dir: str) -> DataFrame:
     """Time range, mean sentiment and price range of each symbol's rows in the feature table."""
-    return summarise_features(feature_table(read_labelled_posts(spark, data_dir), read_bars(spark, data_dir)))
+    return summarise_features(read_features(spark, data_dir))

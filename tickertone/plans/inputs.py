@@ -3,11 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.cluster import spread
 from tickertone.functions.sentiment import label_of_target
 from tickertone.operators.bars import BAR_KEY, current_bars
-from tickertone.operators.feature_table import bucket_counts, by_day, with_rates
-from tickertone.operators.posts import attach_labels, valid_posts
+from tickertone.operators.feature_table import bucket_counts, by_day, feature_table, with_rates
 from tickertone.sources import folders
 from tickertone.sources.tables import read_table, table_path
 
@@ -24,15 +22,16 @@ def read_labels(spark: SparkSession, data_dir: str, symbols: list[str] | None =
     return read_table(spark, data_dir, "post_labels", symbols)
 
 
-def read_labelled_posts(spark: SparkSession, data_dir: str, symbols: list[str] | None = None) -> DataFrame:
-    """The valid posts, with ``created_time`` and ``sentiment``."""
-    posts = valid_posts(spread(read_table(spark, data_dir, "posts", symbols)))
-    return attach_labels(posts, read_labels(spark, data_dir, symbols))
+def read_features(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five-minute feature table of the input tables."""
+    posts = read_table(spark, data_dir, "posts")
+    return feature_table(posts, read_labels(spark, data_dir), read_bars(spark, data_dir))
 
 
 def read_daily_sentiment(spark: SparkSession, data_dir: str, symbols: list[str] | None = None) -> DataFrame:
     """The sentiment of every symbol and day with posts."""
-    return by_day(with_rates(bucket_counts(read_labelled_posts(spark, data_dir, symbols))))
+    posts = read_table(spark, data_dir, "posts", symbols)
+    return by_day(with_rates(bucket_counts(posts, read_labels(spark, data_dir, symbols))))
 
 
 def read_posted_days(spark: SparkSession, data_dir: str, symbols: list[str] | None = None) -> DataFrame:

@@ -9,7 +9,7 @@ from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tickertone.cluster import materialize, output_folder, spread
+from tickertone.cluster import materialize, output_folder
 from tickertone.models.sentiment import store_sentiment_model
 from tickertone.models.term_model import TermModel
 from tickertone.operators import events
@@ -23,13 +23,14 @@ from tickertone.streaming.sources import replay_table, stream_table
 from tickertone.streaming.tables import Sink
 
 
-def _marks(spark: SparkSession, data_dir: str) -> DataFrame:
-    return events.post_marks(stream_table(spark, data_dir, "posts"), read_labels(spark, data_dir))
+def _posts_and_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame | None]:
+    return stream_table(spark, data_dir, "posts"), read_labels(spark, data_dir)
 
 
 def stream_sliding_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each symbol's distinct posts and their mean sentiment over the last five minutes, for every minute."""
-    return tables.keep_activity(_marks(spark, data_dir), Sink(output_folder(spark, output_dir, "activity"))).final()
+    sink = Sink(output_folder(spark, output_dir, "activity"))
+    return tables.keep_activity(*_posts_and_labels(spark, data_dir), sink).final()
 
 
 def stream_post_spikes(
@@ -37,7 +38,7 @@ def stream_post_spikes(
 ) -> DataFrame:
     """An event for every five-minute window in which a symbol draws ten or more posts."""
     sink = Sink(output_folder(spark, output_dir, "spikes"))
-    return tables.keep_spikes(_marks(spark, data_dir), sink, thresholds).final()
+    return tables.keep_spikes(*_posts_and_labels(spark, data_dir), sink, thresholds).final()
 
 
 def stream_sentiment_shifts(
@@ -45,7 +46,7 @@ def stream_sentiment_shifts(
 ) -> DataFrame:
     """An event whenever a busy window's sentiment is 0.3 or more from the baseline, which then moves there."""
     sink = Sink(output_folder(spark, output_dir, "shifts"))
-    return tables.keep_shifts(_marks(spark, data_dir), sink, thresholds).final()
+    return tables.keep_shifts(*_posts_and_labels(spark, data_dir), sink, thresholds).final()
 
 
 def stream_price_moves(
@@ -121,7 +122,8 @@ def _feed(spark: SparkSession, data_dir: str, monitor_dir: str | None) -> DataFr
     if monitor_dir is not None:
         return MarketMonitor(spark, monitor_dir).feed()
     thresholds = Thresholds()
-    marks = events.post_marks(spread(read_table(spark, data_dir, "posts")), read_labels(spark, data_dir))
+    posts = events.post_marks(read_table(spark, data_dir, "posts")).distinct()
+    marks = events.scored_marks(posts, read_labels(spark, data_dir))
     tracked = events.track_baselines(events.busy_windows(events.sliding_activity(marks), thresholds), thresholds)
     moves = events.price_moves(read_table(spark, data_dir, "quotes"), thresholds)
     return events.post_events(materialize(tracked), thresholds).unionByName(events.price_events(moves))

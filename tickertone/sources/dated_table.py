@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertone.cluster import materialize
 from tickertone.functions.times import utc_day
 from tickertone.sources import folders
 from tickertone.sources.sinks import TIMESTAMP_FORMAT
@@ -63,11 +64,13 @@ class DatedTable:
 
         Spark replaces a partition by deleting it and then renaming its successor, so a stop in between would lose
         rows. The merged periods are therefore staged in full first, and ``recover`` publishes what a stopped upsert
-        left there. Applying the same changes again alters nothing. ``changes`` is read more than once.
+        left there. Applying the same changes again alters nothing.
         """
         self.recover()
-        stored = self.stored_periods()
-        touched = stored & self.periods_of(changes) if stored else set()
+        touched = set()
+        if stored := self.stored_periods():
+            changes = materialize(changes)
+            touched = stored & self.periods_of(changes)
         if not touched:
             self._write(changes, "overwrite")
             return

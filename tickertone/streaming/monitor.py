@@ -13,7 +13,7 @@ from tickertone.operators import events
 from tickertone.operators.events import EVENT_KEY, EVENT_SCHEMA, Thresholds
 from tickertone.sources.dated_table import DatedTable
 from tickertone.streaming.sources import start
-from tickertone.streaming.windows import MARK_COLUMNS, Baselines, SeenPosts
+from tickertone.streaming.windows import Baselines, SeenPosts
 
 logger = logging.getLogger(__name__)
 
@@ -58,9 +58,15 @@ class MarketMonitor:
 
         Posts are scored by their own ``score`` column, or else by the fixed table ``labels``.
         """
-        marks, moves = events.post_marks(posts, labels), events.price_moves(quotes, self._thresholds)
+        marks, moves = events.post_marks(posts), events.price_moves(quotes, self._thresholds)
+
+        def on_batch(batch: DataFrame, batch_id: int) -> None:
+            batch = materialize(batch.distinct())
+            new_marks = events.scored_marks(batch.where("minute IS NOT NULL").select(*marks.columns), labels)
+            self._take_in(materialize(new_marks), batch.where("minute IS NULL").select(*moves.columns), batch_id)
+
         both = marks.unionByName(moves, allowMissingColumns=True)
-        self._query = start(both.writeStream.foreachBatch(self._on_batch), self._folder, interval)
+        self._query = start(both.writeStream.foreachBatch(on_batch), self._folder, interval)
         return self._query
 
     def stop(self) -> None:
@@ -72,10 +78,7 @@ class MarketMonitor:
         """The events that stand, with their detail figures under ``data``."""
         return self._events.read().where("NOT withdrawn").drop("withdrawn")
 
-    def _on_batch(self, batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
-        marks = batch.where("minute IS NOT NULL").select(*MARK_COLUMNS)
-        moves = batch.where("minute IS NULL").drop("post_id", "minute", "score")
+    def _take_in(self, marks: DataFrame, moves: DataFrame, batch_id: int) -> None:
         tracked = self._baselines.retrack(self._seen.changed_windows(marks))
         current = events.post_events(tracked, self._thresholds).unionByName(events.price_events(moves))
         if self._alerts_only:

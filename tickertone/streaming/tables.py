@@ -14,7 +14,6 @@ from tickertone.models.term_model import TermModel, with_model_sentiment
 from tickertone.operators import events
 from tickertone.operators.events import WINDOW_KEY, Thresholds
 from tickertone.operators.feature_table import FEATURE_COLUMNS, FEATURE_SCHEMA, bucket_counts, with_prices, with_rates
-from tickertone.operators.posts import attach_labels, valid_posts
 from tickertone.sources.dated_table import DatedTable
 from tickertone.streaming.sources import start
 from tickertone.streaming.windows import Baselines, SeenPosts
@@ -54,41 +53,43 @@ class Sink(NamedTuple):
         return start(stream.writeStream.foreachBatch(handle), self.folder, self.interval)
 
 
-def _on_changed_windows(marks: DataFrame, sink: Sink, store: Callable[[DataFrame], None]) -> StreamingQuery:
-    spark = marks.sparkSession
+def _on_changed_windows(
+    posts: DataFrame, labels: DataFrame | None, sink: Sink, store: Callable[[DataFrame], None]
+) -> StreamingQuery:
+    spark = posts.sparkSession
     seen = SeenPosts(spark, sink.folder, sink.period)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        batch = materialize(batch)
-        run_together(spark, [partial(store, seen.changed_windows(batch)), partial(seen.remember, batch)])
+        marks = materialize(events.scored_marks(batch.distinct(), labels))
+        run_together(spark, [partial(store, seen.changed_windows(marks)), partial(seen.remember, marks)])
 
-    return sink.for_each_batch(marks, on_batch)
+    return sink.for_each_batch(events.post_marks(posts), on_batch)
 
 
-def keep_activity(marks: DataFrame, sink: Sink) -> LiveTable:
-    """Keep each symbol's sliding post count and mean sentiment, from a stream of ``post_marks``."""
-    table = sink.table(marks, "activity", events.WINDOW_SCHEMA, WINDOW_KEY)
-    return LiveTable(_on_changed_windows(marks, sink, table.upsert), table.read)
+def keep_activity(posts: DataFrame, labels: DataFrame | None, sink: Sink) -> LiveTable:
+    """Keep each symbol's sliding post count and mean sentiment. Posts with their own ``score`` need no labels."""
+    table = sink.table(posts, "activity", events.WINDOW_SCHEMA, WINDOW_KEY)
+    return LiveTable(_on_changed_windows(posts, labels, sink, table.upsert), table.read)
 
 
-def keep_spikes(marks: DataFrame, sink: Sink, thresholds: Thresholds = Thresholds()) -> LiveTable:
+def keep_spikes(posts: DataFrame, labels: DataFrame | None, sink: Sink, thresholds: Thresholds) -> LiveTable:
     """Keep the bursts of posts. Counts only grow, so a late post can revise a spike but never undo it."""
     schema = """
         symbol string, event_time timestamp, tweet_count bigint, avg_sentiment double, volume_factor double,
         impact_score double"""
-    table = sink.table(marks, "spikes", schema, ("symbol", "event_time"))
-    query = _on_changed_windows(marks, sink, lambda windows: table.upsert(events.spikes(windows, thresholds)))
+    table = sink.table(posts, "spikes", schema, ("symbol", "event_time"))
+    query = _on_changed_windows(posts, labels, sink, lambda windows: table.upsert(events.spikes(windows, thresholds)))
     return LiveTable(query, table.read)
 
 
-def keep_shifts(marks: DataFrame, sink: Sink, thresholds: Thresholds = Thresholds()) -> LiveTable:
+def keep_shifts(posts: DataFrame, labels: DataFrame | None, sink: Sink, thresholds: Thresholds) -> LiveTable:
     """Keep the shifts of sentiment, and each symbol's baseline across batches and restarts."""
-    baselines = Baselines(marks.sparkSession, sink.folder, sink.period, thresholds)
-    query = _on_changed_windows(marks, sink, lambda windows: baselines.remember(baselines.retrack(windows)))
+    baselines = Baselines(posts.sparkSession, sink.folder, sink.period, thresholds)
+    query = _on_changed_windows(posts, labels, sink, lambda windows: baselines.remember(baselines.retrack(windows)))
     return LiveTable(query, lambda: events.shifts(baselines.table.read()))
 
 
-def keep_price_moves(quotes: DataFrame, sink: Sink, thresholds: Thresholds = Thresholds()) -> LiveTable:
+def keep_price_moves(quotes: DataFrame, sink: Sink, thresholds: Thresholds) -> LiveTable:
     """Keep the large price moves. They are stored by key, so a quote repeated in any later batch counts once."""
     schema = """
         symbol string, event_time timestamp, price double, previous_close double, impact_score double, volume double"""
@@ -106,7 +107,7 @@ def keep_features(posts: DataFrame, labels: DataFrame | None, bars: DataFrame, s
     table = sink.table(posts, "features", f"{FEATURE_SCHEMA}, positives bigint, negatives bigint, batch_id bigint", key)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(bucket_counts(batch))
+        arrived = materialize(bucket_counts(batch, labels))
         table.recover()
         stored = table.read_around(arrived).select(*key, F.struct(*_COUNTS, "batch_id").alias("stored"))
         counts = (
@@ -116,8 +117,8 @@ def keep_features(posts: DataFrame, labels: DataFrame | None, bars: DataFrame, s
         )
         table.upsert(with_prices(with_rates(counts), bars))
 
-    labelled = attach_labels(valid_posts(posts), labels).select("symbol", "created_time", "sentiment")
-    return LiveTable(sink.for_each_batch(labelled, on_batch), lambda: table.read().select(*FEATURE_COLUMNS))
+    query = sink.for_each_batch(posts.select("symbol", "post_id", "text", "created_at"), on_batch)
+    return LiveTable(query, lambda: table.read().select(*FEATURE_COLUMNS))
 
 
 def keep_scores(posts: DataFrame, model: TermModel, sink: Sink) -> LiveTable:

@@ -20,7 +20,7 @@ from tickertone.streaming.sources import start
 def close_windows(
     marks: DataFrame, folder: str, delay: str = "10 minutes", interval: str | None = None
 ) -> StreamingQuery:
-    """Append each sliding window of a stream of ``post_marks`` to ``windows``, once it is ``delay`` old."""
+    """Append each sliding window of a stream of ``scored_marks`` to ``windows``, once it is ``delay`` old."""
     windows = (
         marks.withWatermark("minute", delay)
         .dropDuplicatesWithinWatermark(["symbol", "post_id"])

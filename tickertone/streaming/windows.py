@@ -16,15 +16,13 @@ from tickertone.operators import events
 from tickertone.operators.events import TRACKED_SCHEMA, WINDOW_KEY, WINDOW_MINUTES, Thresholds
 from tickertone.sources.dated_table import DatedTable
 
-MARK_COLUMNS = ("symbol", "post_id", "minute", "score")
-
 
 class SeenPosts:
     """The marks of all posts so far. Windows count distinct posts, so marks that are stored twice do no harm."""
 
     def __init__(self, spark: SparkSession, folder: str, period: str) -> None:
         schema = "symbol string, post_id bigint, minute timestamp, score double"
-        self.table = DatedTable(spark, f"{folder}/seen_posts", schema, MARK_COLUMNS, "minute", period)
+        self.table = DatedTable(spark, f"{folder}/seen_posts", schema, (), "minute", period)
 
     def changed_windows(self, marks: DataFrame) -> DataFrame:
         """The windows that new ``marks`` fall in, counted together with the posts seen before."""
