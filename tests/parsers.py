@@ -8,8 +8,7 @@ import re
 from datetime import UTC, date, datetime, time
 
 from tests.support import read_rows
-from tickertone.operators.bars import BAR_VALUES
-from tickertone.operators.posts import ENGAGEMENT
+from tickertone.sources.tables import BAR_VALUES, ENGAGEMENT
 
 csv.field_size_limit(2**30)
 

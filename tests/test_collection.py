@@ -7,13 +7,12 @@ import pytest
 from tests import formulas, parsers
 from tests.odd_tables import ODD_TEXTS
 from tests.support import assert_same_rows, day, read_json, read_rows, records, run_sql, write_tables
-from tickertone.operators.bars import BAR_VALUES
 from tickertone.operators.keywords import mentions
 from tickertone.plans import collection
 from tickertone.sources import landing
 from tickertone.sources.dated_table import DatedTable
 from tickertone.sources.sinks import write_csv
-from tickertone.sources.tables import read_table
+from tickertone.sources.tables import BAR_VALUES, read_table
 
 
 def test_keywords_too_large_to_broadcast_are_joined_with_the_same_result(spark, data_dir):

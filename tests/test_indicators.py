@@ -9,9 +9,9 @@ from hypothesis import strategies as st
 from tests import formulas
 from tests.support import assert_same_rows, day, records, run_sql
 from tickertone.operators import indicators as ind
-from tickertone.operators.bars import BAR_VALUES
 from tickertone.operators.feature_sets import DIRECTION_FEATURES, complete_cases, feature_columns
 from tickertone.plans import indicators as jobs
+from tickertone.sources.tables import BAR_VALUES
 
 FROM_BARS = [
     jobs.moving_averages,

@@ -108,6 +108,15 @@ def test_piecewise_windows_equal_plain_ones(skewed):
     assert_same_rows(ranking.with_draw_position(drawn, ["key"]), plain)
 
 
+def test_copies_are_numbered_and_dealt_out_over_the_tasks(skewed, monkeypatch):
+    monkeypatch.setattr(ranking, "MAX_COPIES_PER_RUN", 64)
+    numbered = ranking.with_copy_number(skewed.select("key"))
+    plain = skewed.select("key", F.row_number().over(Window.partitionBy("key").orderBy("id")).alias("copy"))
+    assert_same_rows(numbered, plain)
+    per_task = numbered.groupBy(F.spark_partition_id()).count()
+    assert per_task.agg(F.max("count")).first()[0] < 0.2 * skewed.count()
+
+
 @pytest.mark.parametrize("k", [1, 450, 50_000])
 def test_the_histogram_cut_keeps_the_most_frequent_rows(skewed, monkeypatch, k):
     monkeypatch.setattr(ranking, "MAX_MERGED_ROWS", 0)

@@ -20,14 +20,48 @@ def last_rows(n: int) -> str:
     return f"OVER (PARTITION BY {{key}} ORDER BY {{time}} ROWS {n - 1} PRECEDING)"
 
 
-def rolling(aggregate: str, column: str, n: int) -> str:
-    """An aggregate of the last ``n`` rows; null unless all of them have a value."""
-    return f"IF(count({column}) {last_rows(n)} = {n}, {aggregate}({column}) {last_rows(n)}, NULL)"
+def _over_last_rows(aggregate: str, column: str, n: int) -> str:
+    # Spark walks a sliding frame once per row and aggregate, so gaps enter as NaN rather than through a second count.
+    return f"{aggregate}(coalesce({column}, double('NaN'))) {last_rows(n)}"
+
+
+def _if_complete(value: str, n: int) -> str:
+    return f"IF(row_number() {IN_ORDER} >= {n}, nanvl({value}, NULL), NULL)"
+
+
+def rolling_sum(column: str, n: int) -> str:
+    """The sum of the last ``n`` values."""
+    return _if_complete(_over_last_rows("sum", column, n), n)
+
+
+def rolling_mean(column: str, n: int) -> str:
+    """The mean of the last ``n`` values."""
+    return f"({rolling_sum(column, n)} / {n})"
+
+
+def rolling_deviation(column: str, n: int) -> str:
+    """The sample standard deviation of the last ``n`` values; exactly 0 if they are all equal."""
+    return _if_complete(_over_last_rows("stddev_samp", column, n), n)
+
+
+def rolling_max(column: str, n: int) -> str:
+    """The highest of the last ``n`` values."""
+    return _if_complete(_over_last_rows("max", column, n), n)
+
+
+def rolling_min(column: str, n: int) -> str:
+    """The lowest of the last ``n`` values."""
+    # NaN sorts above every number, so only a maximum notices a gap.
+    return f"(-{rolling_max(f'-({column})', n)})"
 
 
 def rolling_sum_of(term: str, column: str, n: int) -> str:
-    """The sum of ``term`` over the last ``n`` values, each named ``past``; ``term`` may also use the current row."""
-    return f"aggregate({rolling('collect_list', column, n)}, 0D, (total, past) -> total + {term})"
+    """The sum of ``term`` over the last ``n`` values, each named ``past``.
+
+    ``term`` may also use the current row. It has to be NaN where ``past`` is, as plain arithmetic will be.
+    """
+    values = _over_last_rows("collect_list", column, n)
+    return _if_complete(f"aggregate({values}, 0D, (total, past) -> total + {term})", n)
 
 
 def lag(column: str, rows: int = 1) -> str:

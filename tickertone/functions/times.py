@@ -40,6 +40,11 @@ def floor_time(time: Column | str, minutes: int) -> Column:
     return F.timestamp_seconds(F.floor(F.unix_seconds(time) / (60 * minutes)) * (60 * minutes))
 
 
+def add_minutes(time: Column | str, minutes: int) -> Column:
+    """``time`` moved by whole minutes. Unlike adding an interval, this takes no detour through the session's zone."""
+    return F.timestamp_micros(F.unix_micros(time) + minutes * 60_000_000)
+
+
 def from_epoch(seconds: Column) -> Column:
     """Epoch seconds as a timestamp; null outside the years 1 to 9999."""
     return F.when(seconds.between(-62_135_596_800, 253_402_300_799), F.timestamp_seconds(seconds))

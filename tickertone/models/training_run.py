@@ -17,9 +17,9 @@ from tickertone.models import per_symbol
 from tickertone.models.per_symbol import Learner
 from tickertone.models.recipes import Recipe, symbol_statuses, training_rows
 from tickertone.operators import metrics
-from tickertone.operators.bars import BAR_KEY
 from tickertone.operators.comparison import TARGET_ACCURACY
 from tickertone.sources.sinks import write_json, write_parquet
+from tickertone.sources.tables import BAR_KEY
 
 _ACCURACY_SUMMARY = (
     "avg(accuracy) AS mean_accuracy",

@@ -5,9 +5,7 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.numbers import finite
 from tickertone.functions.times import SECONDS_PER_DAY
-
-BAR_KEY = ("symbol", "trade_date")
-BAR_VALUES = ("open", "high", "low", "close", "volume")
+from tickertone.sources.tables import BAR_KEY, BAR_VALUES
 
 
 def current_bars(loads: DataFrame, order: str = "load_id", keys: tuple[str, ...] = BAR_KEY) -> DataFrame:

@@ -10,9 +10,10 @@ from tickertone.cluster import materialize
 from tickertone.functions.times import between_days, utc_day
 from tickertone.operators.bars import preferred_series
 from tickertone.operators.keywords import mentions
-from tickertone.operators.posts import ENGAGEMENT, timed_posts
+from tickertone.operators.posts import timed_posts
 from tickertone.operators.ranking import top_per_group
 from tickertone.sources.providers import PROVIDERS, provider_bars
+from tickertone.sources.tables import ENGAGEMENT
 
 HISTORY_START = "2018-01-01"
 GOOD_POST_COUNT = 100

@@ -10,12 +10,12 @@ from datetime import datetime
 from functools import reduce
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.functions.numbers import finite
-from tickertone.functions.times import floor_time
-from tickertone.operators.posts import attach_scores, timed_posts
+from tickertone.functions.times import add_minutes, floor_time
+from tickertone.operators.posts import POST_KEY, attach_scores, timed_posts
 
 WINDOW_MINUTES = 5
 WINDOW_KEY = ("symbol", "window_end")
@@ -53,23 +53,22 @@ def scored_marks(marks: DataFrame, labels: DataFrame | None) -> DataFrame:
     return attach_scores(marks, labels).withColumn("score", F.col("score").cast("double"))
 
 
-def window_ends(minute: str = "minute") -> str:
-    """SQL for the ends of the windows that hold a minute."""
-    return f"array({', '.join(f'{minute} + INTERVAL {n} MINUTES' for n in range(1, WINDOW_MINUTES + 1))})"
+def window_ends() -> Column:
+    """The ends of the windows that hold a mark's ``minute``."""
+    return F.array(*[add_minutes("minute", later) for later in range(1, WINDOW_MINUTES + 1)])
 
 
 def sliding_activity(marks: DataFrame) -> DataFrame:
     """The distinct posts and their mean score in the five minutes before every whole minute.
 
-    A post's copies are merged before it is spread over its windows. Should they differ in time, it counts once in
-    every window that any of them lies in.
+    Where a post has several marks, each counts only in the windows that the one before it does not reach. Drop exact
+    repeats first, so that no post is hot.
     """
-    posts = marks.groupBy("symbol", "post_id").agg(
-        F.collect_set("minute").alias("minutes"), F.max("score").alias("score")
-    )
-    ends = f"array_distinct(flatten(transform(minutes, posted -> {window_ends('posted')})))"
+    earlier_mark = F.lag("minute").over(Window.partitionBy(*POST_KEY).orderBy("minute", F.desc("score")))
     return (
-        posts.selectExpr("symbol", "score", f"explode({ends}) AS window_end")
+        marks.withColumn("counted_until", add_minutes(earlier_mark, WINDOW_MINUTES))
+        .withColumn("window_end", F.explode(window_ends()))
+        .where("counted_until IS NULL OR window_end > counted_until")
         .groupBy(*WINDOW_KEY)
         .agg(F.expr("count(*) AS tweet_count"), F.expr("avg(score) AS avg_sentiment"))
     )
@@ -239,12 +238,13 @@ def summarise_events(events: DataFrame, as_of: datetime | None = None) -> DataFr
     )
 
     def summary(scope: str, *key: str) -> DataFrame:
-        return counts.groupBy(*key).agg(
+        groups = counts.groupBy(*key).agg(
             F.lit(scope).alias("scope"),
             F.concat(*key, F.lit("")).alias("group_name"),
             F.expr("coalesce(sum(events), 0) AS event_count"),
             F.expr("count(DISTINCT symbol) AS symbol_count"),
             F.expr("coalesce(sum(recent), 0) AS last_hour_count"),
-        ).drop(*key)
+        )
+        return groups.drop(*key)
 
     return reduce(DataFrame.unionByName, [summary("total"), summary("type", "event_type"), summary("symbol", "symbol")])

@@ -11,8 +11,8 @@ from pyspark.sql import DataFrame
 
 from tickertone.functions.series import IN_ORDER, ratio
 from tickertone.operators import indicators as ind
-from tickertone.operators.bars import BAR_KEY, BAR_VALUES
 from tickertone.operators.feature_table import DAILY_VALUES
+from tickertone.sources.tables import BAR_KEY, BAR_VALUES
 
 
 def names(templates: str, values: Iterable = ("",)) -> list[str]:

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.sentiment import score_of_label
 from tickertone.functions.times import floor_time, utc_day, utc_midnight
-from tickertone.operators.bars import BAR_KEY, BAR_VALUES
 from tickertone.operators.posts import attach_scores, valid_posts
+from tickertone.sources.tables import BAR_KEY, BAR_VALUES
 
 BUCKET_MINUTES = 5
 INDEX_START = 100.0

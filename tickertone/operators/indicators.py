@@ -10,6 +10,7 @@ import math
 from pyspark.sql import DataFrame
 
 from tickertone.cluster import partition_by
+from tickertone.functions.numbers import TOLERANCE
 from tickertone.functions.series import (
     IN_ORDER,
     WHOLE_SERIES,
@@ -21,7 +22,11 @@ from tickertone.functions.series import (
     lag,
     last_rows,
     ratio,
-    rolling,
+    rolling_deviation,
+    rolling_max,
+    rolling_mean,
+    rolling_min,
+    rolling_sum,
     rolling_sum_of,
 )
 
@@ -87,7 +92,7 @@ def momentum(n: int) -> Stages:
     return [
         _CARRIED,
         _CHANGES | {f"roc_{n}": growth("_close", n)},
-        {f"momentum_{n}": growth("close", n), f"price_acceleration_{n}": rolling("avg", "price_change", n)},
+        {f"momentum_{n}": growth("close", n), f"price_acceleration_{n}": rolling_mean("price_change", n)},
     ]
 
 
@@ -107,11 +112,11 @@ def lags(rows: int, **columns: str) -> Stages:
 
 
 def _sma(n: int) -> dict[str, str]:
-    return {f"sma_{n}": rolling("avg", "close", n)}
+    return {f"sma_{n}": rolling_mean("close", n)}
 
 
 def _close_deviation(n: int) -> dict[str, str]:
-    return {f"close_std_{n}": rolling("stddev_samp", "close", n)}
+    return {f"close_std_{n}": rolling_deviation("close", n)}
 
 
 def close_level(n: int) -> Stages:
@@ -195,7 +200,7 @@ def rsi(n: int = 14, oversold: float = 30, overbought: float = 70) -> Stages:
     name = f"rsi_{n}"
     return [
         {"_move": f"coalesce({difference('close')}, 0)"},
-        {name: f"100 * try_divide({rolling('sum', 'greatest(_move, 0)', n)}, sum(abs(_move)) {last_rows(n)})"},
+        {name: f"100 * try_divide({rolling_sum('greatest(_move, 0)', n)}, sum(abs(_move)) {last_rows(n)})"},
         {
             f"{name}_normalized": f"({name} - 50) / 50",
             f"{name}_momentum": difference(name),
@@ -218,13 +223,13 @@ def bollinger(n: int = 20, deviations: float = 2.0, suffix: str = "", squeeze_ro
             f"bb_lower{suffix}": lower,
             f"bb_position{suffix}": ratio(f"close - {lower}", f"{upper} - {lower}"),
             f"bb_width{suffix}": ratio(f"{upper} - {lower}", middle),
-            f"bb_squeeze{suffix}": flag(above(rolling("avg", deviation, squeeze_rows), deviation)),
+            f"bb_squeeze{suffix}": flag(above(rolling_mean(deviation, squeeze_rows), deviation)),
         },
     ]
 
 
 def _volatility(n: int) -> dict[str, str]:
-    return {f"volatility_{n}": rolling("stddev_samp", "price_change", n)}
+    return {f"volatility_{n}": rolling_deviation("price_change", n)}
 
 
 def volatility(n: int) -> Stages:
@@ -241,8 +246,9 @@ def volatility_ratio(short: int, long: int) -> Stages:
 def volatility_rank(n: int, history: int = 50) -> Stages:
     """The percentile of the current volatility among its last ``history`` values; ties share their mean rank."""
     name = f"volatility_{n}"
-    standing = f"IF({above(name, 'past')}, 1D, IF({above('past', name)}, 0D, 0.5D))"
-    rank = {f"{name}_rank": f"({rolling_sum_of(standing, name, history)} + 0.5D) / {history}"}
+    side = f"IF(abs({name} - past) <= {TOLERANCE}, 0D, sign({name} - past))"
+    smaller_minus_greater = rolling_sum_of(side, name, history)
+    rank = {f"{name}_rank": f"({history + 1} + {smaller_minus_greater}) / {2 * history}"}
     return [_CARRIED, _CHANGES, _volatility(n), rank]
 
 
@@ -250,7 +256,7 @@ def volume_level(n: int = 20, spike: float = 1.5, dry: float = 0.5) -> Stages:
     """Volume against its mean over ``n`` rows, with flags for unusually much and little."""
     relative = ratio("volume", f"volume_sma_{n}")
     return [
-        {f"volume_sma_{n}": rolling("avg", "volume", n)},
+        {f"volume_sma_{n}": rolling_mean("volume", n)},
         {
             f"volume_ratio_{n}": relative,
             f"volume_spike_{n}": flag(above(relative, spike)),
@@ -265,7 +271,7 @@ def volume_dynamics(momentum_rows: int = 5, volatility_rows: int = 10) -> Stages
         _CARRIED,
         {
             "volume_momentum": growth("_volume", momentum_rows),
-            "volume_volatility": rolling("stddev_samp", "volume", volatility_rows),
+            "volume_volatility": rolling_deviation("volume", volatility_rows),
         },
     ]
 
@@ -275,7 +281,7 @@ def volume_price_correlation(n: int) -> Stages:
     return [
         _close_deviation(n)
         | {
-            f"_volume_std_{n}": rolling("stddev_samp", "volume", n),
+            f"_volume_std_{n}": rolling_deviation("volume", n),
             f"_covariance_{n}": f"covar_samp(volume, close) {last_rows(n)}",
         },
         {f"volume_price_correlation_{n}": ratio(ratio(f"_covariance_{n}", f"_volume_std_{n}"), f"close_std_{n}")},
@@ -286,12 +292,12 @@ def stochastic(n: int, smoothing: int = 3) -> Stages:
     """The close's place between the lowest low and highest high of ``n`` rows: %K, %D and Williams %R."""
     highest, lowest = f"_highest_{n}", f"_lowest_{n}"
     return [
-        {highest: rolling("max", "high", n), lowest: rolling("min", "low", n)},
+        {highest: rolling_max("high", n), lowest: rolling_min("low", n)},
         {
             f"stoch_k_{n}": ratio(f"100 * (close - {lowest})", f"{highest} - {lowest}"),
             f"williams_r_{n}": ratio(f"100 * (close - {highest})", f"{highest} - {lowest}"),
         },
-        {f"stoch_d_{n}": rolling("avg", f"stoch_k_{n}", smoothing)},
+        {f"stoch_d_{n}": rolling_mean(f"stoch_k_{n}", smoothing)},
     ]
 
 
@@ -299,7 +305,7 @@ def close_stochastic(n: int) -> Stages:
     """The close's place, from 0 to 1, among the last ``n`` closes."""
     highest, lowest = f"_highest_close_{n}", f"_lowest_close_{n}"
     return [
-        {highest: rolling("max", "close", n), lowest: rolling("min", "close", n)},
+        {highest: rolling_max("close", n), lowest: rolling_min("close", n)},
         {f"stoch_{n}": ratio(f"close - {lowest}", f"{highest} - {lowest}")},
     ]
 
@@ -309,7 +315,7 @@ def channel_index(n: int) -> Stages:
     mean, distance = f"_typical_mean_{n}", f"_typical_distance_{n}"
     return [
         {"_typical": "(high + low + close) / 3"},
-        {mean: rolling("avg", "_typical", n)},
+        {mean: rolling_mean("_typical", n)},
         {distance: f"{rolling_sum_of(f'abs(past - {mean})', '_typical', n)} / {n}"},
         {f"cci_{n}": f"{ratio(f'_typical - {mean}', distance)} / 0.015D"},
     ]
@@ -321,7 +327,7 @@ def true_range(n: int) -> Stages:
     return [
         {"_previous_close": lag("close")},
         {"_true_range": f"IF(high + low + _previous_close IS NULL, NULL, {widest})"},
-        {f"atr_{n}": rolling("avg", "_true_range", n)},
+        {f"atr_{n}": rolling_mean("_true_range", n)},
         {f"atr_normalized_{n}": ratio(f"atr_{n}", "close")},
     ]
 
@@ -388,9 +394,9 @@ def sentiment_level(n: int) -> Stages:
     """The mean and sample deviation of sentiment over ``n`` rows, the distance from that mean, and its change."""
     mean = f"sentiment_ma_{n}"
     return [
-        {mean: rolling("avg", "avg_sentiment", n)},
+        {mean: rolling_mean("avg_sentiment", n)},
         {
-            f"sentiment_volatility_{n}": rolling("stddev_samp", "avg_sentiment", n),
+            f"sentiment_volatility_{n}": rolling_deviation("avg_sentiment", n),
             f"sentiment_momentum_{n}": f"avg_sentiment - {mean}",
             f"sentiment_acceleration_{n}": difference(mean),
         },

@@ -8,7 +8,8 @@ from tickertone.functions.sentiment import score_of_label
 from tickertone.functions.text import has_content
 from tickertone.functions.times import parse_time
 
-ENGAGEMENT = ("like_count", "retweet_count", "reply_count", "quote_count")
+# The id comes first because a join sorts by its keys, and is quickest where the first of them tells rows apart.
+POST_KEY = ("post_id", "symbol")
 
 
 def timed_posts(posts: DataFrame) -> DataFrame:
@@ -30,7 +31,7 @@ def attach_labels(posts: DataFrame, labels: DataFrame | None) -> DataFrame:
     """
     if labels is None:
         return posts.selectExpr("*", "CAST(NULL AS string) AS sentiment")
-    return posts.join(labels.distinct(), ["symbol", "post_id"], "left")
+    return posts.join(labels.distinct(), list(POST_KEY), "left")
 
 
 def attach_scores(posts: DataFrame, labels: DataFrame | None) -> DataFrame:
@@ -39,7 +40,18 @@ def attach_scores(posts: DataFrame, labels: DataFrame | None) -> DataFrame:
         return posts.withColumn("score", F.lit(0))
     scores = (
         labels.where("sentiment IN ('positive', 'negative')")
-        .groupBy("symbol", "post_id")
+        .groupBy(*POST_KEY)
         .agg(F.max(score_of_label(F.col("sentiment"))).alias("score"))
     )
-    return posts.join(scores, ["symbol", "post_id"], "left").fillna({"score": 0})
+    return posts.join(scores, list(POST_KEY), "left").fillna({"score": 0})
+
+
+def labels_near(posts: DataFrame, labels: DataFrame | None) -> DataFrame | None:
+    """The labels within the range of ids of one batch of ``posts``.
+
+    Ids grow with time, so the scan can skip nearly all of a long history of labels.
+    """
+    if labels is None:
+        return None
+    first, last = posts.agg(F.min("post_id"), F.max("post_id")).first()
+    return labels.where(F.col("post_id").between(first, last))

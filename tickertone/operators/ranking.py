@@ -4,6 +4,7 @@ A plain window sends a whole group to one task. These cut each group into pieces
 stitch them together through one summary row per piece. The results are exact.
 """
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -12,6 +13,9 @@ from pyspark.sql import functions as F
 from tickertone.cluster import materialize, partition_by, task_count
 
 MAX_MERGED_ROWS = 5_000_000
+MAX_COPIES_PER_RUN = 10_000
+
+_PIECES_PER_TASK = 8
 
 
 def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], k: int, salt: str) -> DataFrame:
@@ -36,6 +40,17 @@ def most_frequent(rows: DataFrame, count: str, tie_breaker: str, k: int) -> Data
     return rows.orderBy(F.desc(count), tie_breaker).limit(k)
 
 
+def with_copy_number(rows: DataFrame) -> DataFrame:
+    """Add ``copy``, which numbers equal rows from 1 and so tells them apart, the same way on every run.
+
+    Equal rows are counted before the shuffle and then made anew, in runs that are dealt out over the tasks.
+    """
+    counted = rows.groupBy(*rows.columns).agg(F.count("*").alias("_copies"))
+    runs = counted.withColumn("_first", F.explode(F.sequence(F.lit(1), "_copies", F.lit(MAX_COPIES_PER_RUN))))
+    last = F.least(F.col("_first") + (MAX_COPIES_PER_RUN - 1), "_copies")
+    return partition_by(runs, *runs.columns).select(*rows.columns, F.explode(F.sequence("_first", last)).alias("copy"))
+
+
 def draw(row_id: str, seed: int) -> Column:
     """A pseudo-random sort key that depends on the row's id alone, not on the order or partitioning of the input."""
     return F.expr(f"md5('{seed}:' || string({row_id}))")
@@ -44,9 +59,10 @@ def draw(row_id: str, seed: int) -> Column:
 def with_draw_position(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Add each row's ``position``, from 1, in the order of its group's ``draw`` column, and the ``group_size``.
 
-    Draws are uniform, so their first digits cut every group into even pieces without any sampling.
+    The draws of distinct ids are uniform, so their first digits cut every group into even pieces without any sampling.
     """
-    pieces = rows.selectExpr("*", "left(draw, 3) AS _piece")
+    digits = math.ceil(math.log(_PIECES_PER_TASK * task_count(rows.sparkSession), 16))
+    pieces = rows.withColumn("_piece", F.substring("draw", 1, digits))
     in_order = Window.partitionBy(*keys).orderBy("_piece")
     sizes = pieces.groupBy(*keys, "_piece").count()
     offsets = sizes.select(

@@ -2,11 +2,15 @@
 
 from collections.abc import Sequence
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.functions.numbers import TOLERANCE
 
+_BIN_DECIMALS = 9
+
 
 def _long_form(training: DataFrame, candidates: Sequence[str]) -> DataFrame:
     """One row per cell. Candidates travel as their ``index``, which is cheaper to group and sort by than a name."""
@@ -47,19 +51,35 @@ def best_by_anova(training: DataFrame, candidates: Sequence[str], k: int) -> Dat
     return _ranked(scores.where("f_score IS NOT NULL"), candidates, "f_score", 6, k)
 
 
+def _bin_counts(training: DataFrame, candidates: Sequence[str], bins: int) -> DataFrame:
+    """The number ``n`` of rows per symbol, candidate ``index``, ``bin`` and label.
+
+    Every candidate needs an order of its own. A window would sort one row per cell for that, so instead each symbol's
+    columns are ranked as arrays.
+    """
+
+    def count(days: pa.Table) -> pa.Table:
+        values = np.array([days[name].to_numpy() for name in candidates], float).round(_BIN_DECIMALS)
+        smaller = np.array([np.searchsorted(np.sort(column), column) for column in values])
+        labels, label = np.unique(days["label"].to_numpy(), return_inverse=True)
+        shape = (len(candidates), bins, len(labels))
+        cells = np.ravel_multi_index((np.arange(len(candidates))[:, None], bins * smaller // len(days), label), shape)
+        counts = np.bincount(cells.ravel())
+        occupied = np.flatnonzero(counts)
+        symbol = pa.repeat(days["symbol"][0], len(occupied))
+        return pa.table([symbol, *np.unravel_index(occupied, shape), counts[occupied]], ["symbol", *figures])
+
+    figures = ("index", "bin", "label", "n")
+    schema = "symbol string, " + ", ".join(f"{name} bigint" for name in figures)
+    return training.select("symbol", "label", *candidates).groupBy("symbol").applyInArrow(count, schema)
+
+
 def best_by_mutual_info(training: DataFrame, candidates: Sequence[str], k: int, bins: int = 10) -> DataFrame:
     """Each symbol's ``k`` candidates with the highest ``mutual_info`` with the label.
 
     Values are cut into ``bins`` equally filled bins by rank; those equal to nine decimals share a bin.
     """
-    by_value = "PARTITION BY symbol, index ORDER BY rint(value * 1e9)"
-    rows = f"count(*) OVER ({by_value} ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
-    cells = (
-        _long_form(training, candidates)
-        .selectExpr("symbol", "index", "label", f"{bins}L * (rank() OVER ({by_value}) - 1) div {rows} AS bin")
-        .groupBy("symbol", "index", "bin", "label")
-        .agg(F.expr("double(count(*)) AS n"))
-    )
+    cells = _bin_counts(training, candidates, bins)
     information = "sum(n / total * ln(n * total / (in_bin * with_label)))"
     scores = (
         cells.selectExpr(

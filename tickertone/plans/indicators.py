@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.operators import feature_sets
 from tickertone.operators import indicators as ind
-from tickertone.operators.bars import BAR_KEY, BAR_VALUES
 from tickertone.operators.feature_sets import names
 from tickertone.operators.labels import TRAIN_SHARE, split_by_time
 from tickertone.plans.features import daily_features
 from tickertone.plans.inputs import read_bars
+from tickertone.sources.tables import BAR_KEY, BAR_VALUES
 
 Lengths = tuple[int, ...]
 

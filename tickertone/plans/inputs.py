@@ -4,10 +4,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.functions.sentiment import label_of_target
-from tickertone.operators.bars import BAR_KEY, current_bars
+from tickertone.operators.bars import current_bars
 from tickertone.operators.feature_table import bucket_counts, by_day, feature_table, with_rates
 from tickertone.sources import folders
-from tickertone.sources.tables import read_table, table_path
+from tickertone.sources.tables import BAR_KEY, read_table, table_path
 
 
 def read_bars(spark: SparkSession, data_dir: str, symbols: list[str] | None = None) -> DataFrame:

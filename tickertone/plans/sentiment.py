@@ -15,6 +15,7 @@ from tickertone.models.validation import cross_validate
 from tickertone.operators.comparison import scorer_agreement
 from tickertone.operators.lexicon import with_content_tokens, with_lexicon_scores
 from tickertone.operators.metrics import classifier_summary
+from tickertone.operators.ranking import with_copy_number
 from tickertone.operators.sampling import label_counts, with_stratified_split
 from tickertone.operators.tfidf import CLEAN_TEXT_RULES
 from tickertone.plans.inputs import read_messages
@@ -129,9 +130,8 @@ def train_bayes_variants(spark: SparkSession, data_dir: str, output_dir: str | N
     Stores each variant's best model under ``models``, its record under ``results``, and the mean under ``overall``.
     """
     folder = output_folder(spark, output_dir, "bayes-variants")
-    texts = materialize(combine_corpora(spark, data_dir))
-    # Only exact copies share this id, and it does not matter which of those lands where.
-    split = with_stratified_split(texts, row_id="concat_ws(':', source, source_id, clean_text)")
+    texts = materialize(with_copy_number(combine_corpora(spark, data_dir)))
+    split = with_stratified_split(texts, row_id="concat_ws(':', source, source_id, copy, clean_text)")
     documents = with_content_tokens(split, read_table(spark, data_dir, "lexicon"), "clean_text")
     tuned = bayes_search.tune_variants(materialize(documents.select("label", "fold", "tokens")), CLEAN_TEXT_RULES)
     results = small_table(spark, bayes_search.RESULT_SCHEMA, [variant.result for variant in tuned])

@@ -16,7 +16,7 @@ from tickertone.functions.json import (
 )
 from tickertone.functions.numbers import parse_number
 from tickertone.functions.times import from_epoch, leading_day, parse_day, parse_time, utc_day, utc_midnight
-from tickertone.operators.bars import BAR_VALUES
+from tickertone.sources.tables import BAR_VALUES
 
 # In order of preference.
 PROVIDERS = ("primary", "secondary", "fallback")

@@ -62,8 +62,9 @@ class MarketMonitor:
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             batch = materialize(batch.distinct())
-            new_marks = events.scored_marks(batch.where("minute IS NOT NULL").select(*marks.columns), labels)
-            self._take_in(materialize(new_marks), batch.where("minute IS NULL").select(*moves.columns), batch_id)
+            new_marks = batch.where("minute IS NOT NULL").select(*marks.columns)
+            new_moves = batch.where("minute IS NULL").select(*moves.columns)
+            self._take_in(new_marks, labels, new_moves, batch_id)
 
         both = marks.unionByName(moves, allowMissingColumns=True)
         self._query = start(both.writeStream.foreachBatch(on_batch), self._folder, interval)
@@ -78,8 +79,8 @@ class MarketMonitor:
         """The events that stand, with their detail figures under ``data``."""
         return self._events.read().where("NOT withdrawn").drop("withdrawn")
 
-    def _take_in(self, marks: DataFrame, moves: DataFrame, batch_id: int) -> None:
-        tracked = self._baselines.retrack(self._seen.changed_windows(marks))
+    def _take_in(self, marks: DataFrame, labels: DataFrame | None, moves: DataFrame, batch_id: int) -> None:
+        tracked = self._baselines.retrack(self._seen.changed_windows(marks, labels))
         current = events.post_events(tracked, self._thresholds).unionByName(events.price_events(moves))
         if self._alerts_only:
             current = events.high_impact(current, self._thresholds)

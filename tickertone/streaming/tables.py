@@ -10,10 +10,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickertone.cluster import materialize, run_together
 from tickertone.functions.sentiment import score_of_label
+from tickertone.functions.times import utc_day
 from tickertone.models.term_model import TermModel, with_model_sentiment
 from tickertone.operators import events
 from tickertone.operators.events import WINDOW_KEY, Thresholds
 from tickertone.operators.feature_table import FEATURE_COLUMNS, FEATURE_SCHEMA, bucket_counts, with_prices, with_rates
+from tickertone.operators.posts import labels_near
 from tickertone.sources.dated_table import DatedTable
 from tickertone.streaming.sources import start
 from tickertone.streaming.windows import Baselines, SeenPosts
@@ -60,8 +62,8 @@ def _on_changed_windows(
     seen = SeenPosts(spark, sink.folder, sink.period)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        marks = materialize(events.scored_marks(batch.distinct(), labels))
-        run_together(spark, [partial(store, seen.changed_windows(marks)), partial(seen.remember, marks)])
+        marks = materialize(batch.distinct())
+        run_together(spark, [partial(store, seen.changed_windows(marks, labels)), partial(seen.remember, marks)])
 
     return sink.for_each_batch(events.post_marks(posts), on_batch)
 
@@ -107,7 +109,7 @@ def keep_features(posts: DataFrame, labels: DataFrame | None, bars: DataFrame, s
     table = sink.table(posts, "features", f"{FEATURE_SCHEMA}, positives bigint, negatives bigint, batch_id bigint", key)
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        arrived = materialize(bucket_counts(batch, labels))
+        arrived = materialize(bucket_counts(batch, labels_near(batch, labels)))
         table.recover()
         stored = table.read_around(arrived).select(*key, F.struct(*_COUNTS, "batch_id").alias("stored"))
         counts = (
@@ -115,7 +117,8 @@ def keep_features(posts: DataFrame, labels: DataFrame | None, bars: DataFrame, s
             .where(f"stored IS NULL OR stored.batch_id < {batch_id}")
             .selectExpr(*key, *[f"{n} + coalesce(stored.{n}, 0) AS {n}" for n in _COUNTS], f"{batch_id}L AS batch_id")
         )
-        table.upsert(with_prices(with_rates(counts), bars))
+        first_day, last_day = arrived.agg(utc_day(F.min("bucket_start")), utc_day(F.max("bucket_start"))).first()
+        table.upsert(with_prices(with_rates(counts), bars.where(F.col("trade_date").between(first_day, last_day))))
 
     query = sink.for_each_batch(posts.select("symbol", "post_id", "text", "created_at"), on_batch)
     return LiveTable(query, lambda: table.read().select(*FEATURE_COLUMNS))

@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.cluster import materialize, run_together
-from tickertone.functions.times import floor_time
+from tickertone.functions.times import add_minutes, floor_time
 from tickertone.operators import events
 from tickertone.operators.events import TRACKED_SCHEMA, WINDOW_KEY, WINDOW_MINUTES, Thresholds
+from tickertone.operators.posts import labels_near
 from tickertone.sources.dated_table import DatedTable
 
 
@@ -22,27 +23,36 @@ class SeenPosts:
 
     def __init__(self, spark: SparkSession, folder: str, period: str) -> None:
         schema = "symbol string, post_id bigint, minute timestamp, score double"
-        self.table = DatedTable(spark, f"{folder}/seen_posts", schema, (), "minute", period)
+        self._table = DatedTable(spark, f"{folder}/seen_posts", schema, (), "minute", period)
 
-    def changed_windows(self, marks: DataFrame) -> DataFrame:
+    def changed_windows(self, marks: DataFrame, labels: DataFrame | None) -> DataFrame:
         """The windows that new ``marks`` fall in, counted together with the posts seen before."""
-        if not self.table.stored_periods():
-            return events.sliding_activity(marks)
-        reach = f"INTERVAL {WINDOW_MINUTES - 1} MINUTES"
-        around = marks.selectExpr("symbol", f"explode(array(minute - {reach}, minute + {reach})) AS minute")
-        stretch = floor_time("minute", 2 * WINDOW_MINUTES).alias("stretch")
-        neighbours = (
-            self.table.read_around(around)
-            .select("*", stretch)
-            .join(around.select("symbol", stretch).distinct(), ["symbol", "stretch"], "left_semi")
-        )
-        touched = marks.selectExpr("symbol", f"explode({events.window_ends()}) AS window_end").distinct()
-        windows = events.sliding_activity(marks.unionByName(neighbours.drop("stretch")))
+
+        def windows_of(counted: DataFrame) -> DataFrame:
+            return events.sliding_activity(events.scored_marks(counted, labels_near(counted, labels)))
+
+        if not self._table.stored_periods():
+            return windows_of(marks)
+        touched = marks.select("symbol", F.explode(events.window_ends()).alias("window_end")).distinct()
+        windows = windows_of(materialize(marks.unionByName(self._neighbours(marks))))
         return windows.join(touched, list(WINDOW_KEY), "left_semi")
 
     def remember(self, marks: DataFrame) -> None:
-        """Store new marks."""
-        self.table.append(marks)
+        """Store new marks, with the ``score`` of those that bring their own."""
+        self._table.append(marks if "score" in marks.columns else marks.withColumn("score", F.lit(None).cast("double")))
+
+    def _neighbours(self, marks: DataFrame) -> DataFrame:
+        """The stored marks in the stretches of time from which they could share a window with one of ``marks``."""
+        reach = WINDOW_MINUTES - 1
+        edges = F.explode(F.array(add_minutes("minute", -reach), add_minutes("minute", reach)))
+        around = marks.select("symbol", edges.alias("minute"))
+        stretch = floor_time("minute", 2 * WINDOW_MINUTES).alias("stretch")
+        return (
+            self._table.read_around(around)
+            .select("*", stretch)
+            .join(around.select(stretch, "symbol").distinct(), ["stretch", "symbol"], "left_semi")
+            .select(*marks.columns)
+        )
 
 
 class Baselines:
