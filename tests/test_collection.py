@@ -1,5 +1,6 @@
 """Collecting posts and bars, and storing and exporting them."""
 
+from dataclasses import replace
 from datetime import UTC
 
 import pytest
@@ -122,6 +123,14 @@ def test_a_merge_that_stops_while_replacing_a_partition_can_be_rerun(spark, odd_
     assert_same_rows(collection.upsert_bar_store(spark, odd_dir, tmp_path), merged_store(odd_dir))
 
 
+def test_a_stored_table_keeps_its_period(spark, tmp_path):
+    rows = spark.sql("SELECT DATE '2022-01-03' AS day")
+    by_month = DatedTable(spark, str(tmp_path), "day date", ("day",), "day")
+    by_month.upsert(rows)
+    with pytest.raises(ValueError, match="not partitioned by year"):
+        replace(by_month, period="year").upsert(rows)
+
+
 def test_an_export_replaces_the_one_before(spark, odd_dir, tmp_path):
     collection.export_bar_slice(spark, odd_dir, tmp_path)
     found = collection.export_bar_slice(spark, odd_dir, tmp_path, ["LATE"], str(day(1)), str(day(2)))

@@ -11,7 +11,7 @@ from tests import parsers
 from tests.support import assert_same_rows, day, read_json, read_rows, records, run_sql, write_tables
 from tickertone.functions.text import clean_financial, clean_social, has_content
 from tickertone.operators.feature_table import SENTIMENT_VALUES
-from tickertone.plans import end_to_end, features
+from tickertone.plans import dashboard, end_to_end, features, indicators
 
 
 @pytest.fixture
@@ -103,3 +103,30 @@ def test_later_stages_rerun_from_stored_outputs(spark, odd_dir, tmp_path):
     for stage, tables in (("score", ["posts", "daily_bars"]), ("aggregate", ["daily_bars"])):
         data = write_tables(tmp_path / stage, **{name: read_rows(odd_dir, name) for name in tables})
         assert_same_rows(end_to_end.build_features_with_model(spark, data, tmp_path / "run", stage), expected)
+
+
+def test_a_collection_becomes_a_feature_table_scored_by_the_lexicon(spark, odd_dir, tmp_path):
+    posts = [post | {"created_at": post["created_time"].isoformat()} for post in run_sql("newest_mentions", odd_dir)]
+    bars = [bar | {"load_id": number} for number, bar in enumerate(parsers.collected_bars(odd_dir))]
+    labels = run_sql("lexicon_post_scores", write_tables(tmp_path, posts=posts, lexicon=read_rows(odd_dir, "lexicon")))
+    expected = run_sql("feature_table", write_tables(tmp_path, posts=posts, post_labels=labels, daily_bars=bars))
+    assert any(row["close"] and row["avg_sentiment"] for row in expected)
+    assert_same_rows(end_to_end.build_features_from_collection(spark, odd_dir), expected)
+
+
+def test_a_stored_feature_table_stands_in_for_the_posts(spark, odd_dir, tmp_path):
+    features.build_feature_table(spark, odd_dir, tmp_path)
+    only_bars = write_tables(tmp_path / "bars", daily_bars=read_rows(odd_dir, "daily_bars"))
+    statements = {
+        features.resample_daily: "posted_trading_days",
+        features.daily_features: "trading_days",
+        features.sentiment_index: "sentiment_index",
+        dashboard.symbol_overview: "symbol_overview",
+    }
+    for job, statement in statements.items():
+        assert_same_rows(job(spark, only_bars, features_path=tmp_path / "features"), run_sql(statement, odd_dir))
+
+
+def test_a_stored_daily_table_is_all_that_later_jobs_need(spark, odd_dir, tmp_path):
+    features.daily_features(spark, odd_dir).write.parquet(f"{tmp_path}/daily_features.parquet")
+    assert_same_rows(indicators.lag_features(spark, tmp_path), indicators.lag_features(spark, odd_dir))

@@ -68,6 +68,13 @@ def test_no_cross_join_single_task_forced_broadcast_or_row_wise_python(spark, od
     assert not re.search("Cartesian|NestedLoop|SinglePartition|BroadcastExchange|BatchEvalPython", plan)
 
 
+@pytest.mark.parametrize("share", [1, 0.5])
+def test_renaming_complete_cases_does_not_multiply_the_optimizers_constraints(spark, share):
+    rows = spark.range(3).selectExpr(*[f"nullif(id, {n}) AS x{n}" for n in range(10)]).checkpoint()
+    renamed = feature_sets.complete_cases(rows, rows.columns, share).toDF(*[f"y{n}" for n in range(10)])
+    assert renamed._jdf.queryExecution().analyzed().validConstraints().size() < 100
+
+
 def test_parsing_and_scoring_need_no_shuffle(spark, odd_dir):
     posts, files, responses = (
         read_table(spark, odd_dir, name) for name in ("posts", "raw_files", "provider_responses")

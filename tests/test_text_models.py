@@ -13,9 +13,9 @@ from tests.fits import frame
 from tests.support import assert_same_rows, read_json, read_rows, records, run_sql, write_tables
 from tickertone.functions.sentiment import LABELS
 from tickertone.functions.text import spaced_tokens
-from tickertone.models import bayes_search, many_logistic, text_search
-from tickertone.models.term_model import TermModel
-from tickertone.models.text_classifiers import TEXT_MODELS, TextModel
+from tickertone.models.text import bayes_search, logistic_search, many_logistic
+from tickertone.models.text.suite import TEXT_MODELS, TextModel
+from tickertone.models.text.term_model import TermModel
 from tickertone.operators.lookup import with_entries
 from tickertone.operators.tfidf import CLEAN_TEXT_RULES
 from tickertone.plans import sentiment, text, text_models
@@ -186,8 +186,8 @@ def test_the_sharded_search_agrees_with_exact_fits(spark, monkeypatch):
     messages["label"] = [int(numbers.mean() + rng.normal(0, 3) > 15) for numbers in words]
     messages["tokens"] = [[f"w{number}" for number in numbers] for numbers in words]
     documents = spark.createDataFrame(records(messages), "row_id bigint, fold int, label int, tokens array<string>")
-    grid = text_search.TextGrid((20, 90), (1, 3), (4,), (14, 100), (1.0,), ("l2",))
-    for row in text_search.search(documents, grid)[0].collect():
+    grid = logistic_search.TextGrid((20, 90), (1, 3), (4,), (14, 100), (1.0,), ("l2",))
+    for row in logistic_search.search(documents, grid)[0].collect():
         accuracies = []
         for _, held_out in messages.groupby("fold"):
             rest = messages.drop(held_out.index)

@@ -4,6 +4,7 @@ import argparse
 import importlib
 import inspect
 import json
+import logging
 import pkgutil
 from collections.abc import Callable
 from dataclasses import is_dataclass, replace
@@ -65,6 +66,8 @@ def main(arguments: list[str] | None = None) -> None:
         options = parse_options(job, request.options)
     except (TypeError, ValueError) as error:
         parser.error(str(error))
+    logging.basicConfig(format="%(levelname)s %(message)s")
+    logging.getLogger(__package__).setLevel(logging.INFO)
     result = job(build_session(), request.data_dir, **options)
     if request.save:
         result.write.parquet(request.save)

@@ -1,5 +1,6 @@
 """How jobs use the cluster: shared storage, lineage cuts, task counts and concurrent actions."""
 
+import logging
 import pickle
 import tempfile
 import uuid
@@ -10,6 +11,8 @@ from typing import TypeVar
 from pyspark import cloudpickle, inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 
+logger = logging.getLogger(__name__)
+
 Result = TypeVar("Result")
 
 
@@ -28,7 +31,11 @@ def shared_folder(spark: SparkSession) -> str:
 
 def output_folder(spark: SparkSession, chosen: str | None, job: str) -> str:
     """The caller's output folder, or else a fresh one on shared storage."""
-    return str(chosen).rstrip("/") if chosen else f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+    if chosen:
+        return str(chosen).rstrip("/")
+    fresh = f"{shared_folder(spark)}/{job}-{uuid.uuid4().hex}"
+    logger.info("No folder was given, so the outputs go to %s.", fresh)
+    return fresh
 
 
 def materialize(rows: DataFrame) -> DataFrame:

@@ -15,6 +15,12 @@ def parse_time(text: Column | str) -> Column:
     return F.regexp_extract(F.concat(text, F.lit("Z")), _ISO_TIME, 0).try_cast("timestamp")
 
 
+def format_time(time: Column | str) -> Column:
+    """A timestamp as ISO text in UTC. ``date_format`` would go through the session's zone and its clock changes."""
+    on_utc_clock = F.timestamp_add("MICROSECOND", F.unix_micros(time), F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
+    return F.concat(F.translate(on_utc_clock.cast("string"), " ", "T"), F.lit("Z"))
+
+
 def parse_day(text: Column | str) -> Column:
     """A date written exactly as yyyy-MM-dd; null otherwise."""
     return F.regexp_extract(text, rf"^{_DAY}\z", 0).try_cast("date")

@@ -1 +1 @@
-"""Sentiment, direction and price models: fitting, storing and scoring."""
+"""Fitting, storing and applying models: of text, of each symbol on its own, and pooled over all symbols."""

@@ -5,9 +5,9 @@ from itertools import product
 
 import numpy as np
 
-from tickertone.models import trees
 from tickertone.models.linear import fit_logistic, margin, sigmoid
-from tickertone.models.per_symbol import Learner, Parameters
+from tickertone.models.symbol import trees
+from tickertone.models.symbol.fitting import Learner, Parameters
 from tickertone.operators.sampling import SEED
 
 MOVE_CLASSES = 5
@@ -18,14 +18,14 @@ class DirectionLogistic(Learner):
 
     grid = [{"c": c, "penalty": penalty} for penalty, c in product(("l2", "l1"), (0.001, 0.01, 0.1, 1, 10, 100))]
 
-    def fit(self, x, y, c=1.0, penalty="l2"):
+    def fit(self, x: np.ndarray, y: np.ndarray, c: float = 1.0, penalty: str = "l2") -> Parameters:
         coefficients = fit_logistic(x, y, c, penalty)
         return {"coefficients": coefficients, "importances": coefficients[:-1]}
 
-    def predict(self, parameters, x):
+    def predict(self, parameters: Parameters, x: np.ndarray) -> np.ndarray:
         return sigmoid(margin(parameters["coefficients"], x))
 
-    def validate(self, x, y, x_held_out, y_held_out):
+    def validate(self, x: np.ndarray, y: np.ndarray, x_held_out: np.ndarray, y_held_out: np.ndarray) -> list[float]:
         """Each fit starts from the one before it, whose penalty was ten times stronger."""
         latest, accuracies = {}, []
         for setting in self.grid:
@@ -38,22 +38,25 @@ class DirectionLogistic(Learner):
 class DirectionForest(Learner):
     """A random forest for the probability of a rise, with the impurity that each input removes as its importance."""
 
-    SIZES, DEPTHS, MIN_SPLITS = (50, 100, 200), (10, 20, 30, None), (2, 5, 10)
-    SHAPES = tuple(product(("sqrt", "log2", "half"), (1, 2, 4)))
+    PER_SPLIT = ("sqrt", "log2", "half")
+    MIN_LEAVES = (1, 2, 4)
+    MIN_SPLITS = (2, 5, 10)
+    DEPTHS = (10, 20, 30, None)
+    SIZES = (50, 100, 200)
     grid = [
         {"per_split": per_split, "min_leaf": min_leaf, "min_split": min_split, "max_depth": depth, "size": size}
-        for (per_split, min_leaf), min_split, depth, size in product(SHAPES, MIN_SPLITS, DEPTHS, SIZES)
+        for per_split, min_leaf, min_split, depth, size in product(PER_SPLIT, MIN_LEAVES, MIN_SPLITS, DEPTHS, SIZES)
     ]
 
-    def fit(self, x, y, size=100, max_depth=None, min_split=2, min_leaf=1, per_split="sqrt"):
+    def fit(self, x: np.ndarray, y: np.ndarray, size: int = 100, per_split: str = "sqrt", **limits) -> Parameters:
         edges = trees.bin_edges(x)
-        forest = _forest(trees.to_bins(x, edges), y, size, per_split, min_leaf, min_split, max_depth)
+        forest = _forest(trees.to_bins(x, edges), y, size, trees.Limits(_inputs(x, per_split), **limits))
         return forest._asdict() | {"edges": edges, "importances": forest.importances(x.shape[1])}
 
-    def predict(self, parameters, x):
+    def predict(self, parameters: Parameters, x: np.ndarray) -> np.ndarray:
         return 1 - _leaf_values(parameters, x)[:, :, 0].mean(axis=0)
 
-    def validate(self, x, y, x_held_out, y_held_out):
+    def validate(self, x: np.ndarray, y: np.ndarray, x_held_out: np.ndarray, y_held_out: np.ndarray) -> list[float]:
         """Nine full forests answer for all 324 settings.
 
         A smaller forest is the first trees of a larger one, and a tree with a limit on depth or on the rows to split
@@ -61,8 +64,8 @@ class DirectionForest(Learner):
         """
         edges = trees.bin_edges(x)
         bins, held_out, accuracies = trees.to_bins(x, edges), trees.to_bins(x_held_out, edges), []
-        for per_split, min_leaf in self.SHAPES:
-            forest = _forest(bins, y, max(self.SIZES), per_split, min_leaf)
+        for per_split, min_leaf in product(self.PER_SPLIT, self.MIN_LEAVES):
+            forest = _forest(bins, y, max(self.SIZES), trees.Limits(_inputs(x, per_split), min_leaf))
             paths = np.array(list(forest.descend(held_out)))
             sizes = forest.size[paths[:-1]]
             for min_split in self.MIN_SPLITS:
@@ -85,47 +88,55 @@ class _MoveClassifier(Learner):
     def odds(self, parameters: Parameters, x: np.ndarray) -> np.ndarray:
         """An array of rows x classes, proportional to the probabilities."""
 
-    def fit(self, x, y):
+    def fit(self, x: np.ndarray, y: np.ndarray) -> Parameters:
         classes = np.unique(y).astype(int)
         return self.fit_classes(x, (y == classes[:, None]).astype(float)) | {"classes": classes}
 
-    def predict(self, parameters, x):
+    def predict(self, parameters: Parameters, x: np.ndarray) -> np.ndarray:
         odds = np.zeros((len(x), MOVE_CLASSES))
         odds[:, parameters["classes"]] = np.maximum(self.odds(parameters, x), np.finfo(float).tiny)
         return odds / odds.sum(axis=1, keepdims=True)
 
 
 class MoveForest(_MoveClassifier):
-    """A random forest of 200 trees of depth 10."""
+    """A random forest."""
 
-    def fit_classes(self, x, indicators):
+    SIZE = 200
+    DEPTH = 10
+
+    def fit_classes(self, x: np.ndarray, indicators: np.ndarray) -> Parameters:
         edges = trees.bin_edges(x)
-        forest = _forest(trees.to_bins(x, edges), indicators.argmax(axis=0), 200, "sqrt", max_depth=10)
+        limits = trees.Limits(_inputs(x, "sqrt"), max_depth=self.DEPTH)
+        forest = _forest(trees.to_bins(x, edges), indicators.argmax(axis=0), self.SIZE, limits)
         return forest._asdict() | {"edges": edges}
 
-    def odds(self, parameters, x):
+    def odds(self, parameters: Parameters, x: np.ndarray) -> np.ndarray:
         return _leaf_values(parameters, x).mean(axis=0)
 
 
 class MoveBoosting(_MoveClassifier):
-    """Friedman's (2002) stochastic gradient boosting: 200 stages, each with one tree of depth 6 per class."""
+    """Friedman's (2002) stochastic gradient boosting, with one tree per class in every stage."""
 
-    STAGES, DEPTH, LEARNING_RATE, ROW_SHARE, MIN_LEAF = 200, 6, 0.05, 0.5, 5
+    STAGES = 200
+    DEPTH = 6
+    MIN_LEAF = 5
+    LEARNING_RATE = 0.05
+    ROW_SHARE = 0.5
 
-    def fit_classes(self, x, indicators):
+    def fit_classes(self, x: np.ndarray, indicators: np.ndarray) -> Parameters:
         edges, rng = trees.bin_edges(x), np.random.default_rng(SEED)
         bins, scores, stages = trees.to_bins(x, edges), np.zeros(indicators.shape), []
+        limits = trees.Limits(_inputs(x, "sqrt"), self.MIN_LEAF, max_depth=self.DEPTH)
         for _ in range(self.STAGES):
             odds = np.exp(scores - scores.max(axis=0))
             residuals = indicators - odds / odds.sum(axis=0)
             drawn = rng.random(indicators.shape) < self.ROW_SHARE
-            limits = {"min_leaf": self.MIN_LEAF, "max_depth": self.DEPTH}
-            stage = trees.grow(bins, self.LEARNING_RATE * residuals, drawn, rng, _inputs(x, "sqrt"), **limits)
+            stage = trees.grow(bins, self.LEARNING_RATE * residuals, drawn, rng, limits)
             scores += stage.value[stage.leaves(bins), 0]
             stages.append(stage)
         return trees.concatenate(stages)._asdict() | {"edges": edges}
 
-    def odds(self, parameters, x):
+    def odds(self, parameters: Parameters, x: np.ndarray) -> np.ndarray:
         scores = _leaf_values(parameters, x).reshape(self.STAGES, -1, len(x)).sum(axis=0)
         return np.exp(scores - scores.max(axis=0)).T
 
@@ -133,10 +144,10 @@ class MoveBoosting(_MoveClassifier):
 class MoveLogistic(_MoveClassifier):
     """One logistic regression per class, against the rest."""
 
-    def fit_classes(self, x, indicators):
+    def fit_classes(self, x: np.ndarray, indicators: np.ndarray) -> Parameters:
         return {"coefficients": np.array([fit_logistic(x, indicator) for indicator in indicators]).T}
 
-    def odds(self, parameters, x):
+    def odds(self, parameters: Parameters, x: np.ndarray) -> np.ndarray:
         return sigmoid(margin(parameters["coefficients"], x))
 
 
@@ -153,11 +164,11 @@ def _inputs(x: np.ndarray, per_split: str) -> int:
     return max(int({"sqrt": np.sqrt(columns), "log2": np.log2(columns), "half": columns / 2}[per_split]), 1)
 
 
-def _forest(bins, classes, size, per_split, min_leaf=1, min_split=2, max_depth=None) -> trees.Trees:
+def _forest(bins: np.ndarray, classes: np.ndarray, size: int, limits: trees.Limits) -> trees.Trees:
+    """``size`` trees, each on a bootstrap sample of the rows."""
     rng = np.random.default_rng(SEED)
     bootstraps = rng.multinomial(len(bins), np.full(len(bins), 1 / len(bins)), size)
-    limits = (_inputs(bins, per_split), min_leaf, min_split, max_depth)
-    return trees.grow(bins, classes.astype(int), bootstraps, rng, *limits)
+    return trees.grow(bins, classes.astype(int), bootstraps, rng, limits)
 
 
 def _leaf_values(parameters: Parameters, x: np.ndarray) -> np.ndarray:

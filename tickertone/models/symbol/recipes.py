@@ -9,8 +9,8 @@ from pyspark.sql import functions as F
 
 from tickertone.cluster import partition_by
 from tickertone.functions.series import SO_FAR, WHOLE_SERIES
-from tickertone.operators import feature_sets, selection
-from tickertone.operators.feature_sets import names
+from tickertone.operators import selection
+from tickertone.operators.feature_sets import DAILY_FEATURE_SETS, feature_columns, names
 from tickertone.operators.labels import TRAIN_SHARE, share_of, with_next_day_labels
 
 _SO_FAR, _IN_ALL = (window.format(key="symbol", time="trade_date") for window in (SO_FAR, WHOLE_SERIES))
@@ -21,12 +21,12 @@ _BOOKKEEPING = ("symbol", "trade_date", "label", "position", "split", "n_days",
 class Recipe:
     """How the daily table becomes a data set.
 
-    ``label`` is SQL over the next-day labels. ``inputs`` narrows the feature set, and ``select`` chooses among what
-    is left for each symbol. A sequence model needs the ``window`` rows before each sample: from the sample's own
-    split, unless ``windows_cross_splits``.
+    ``feature_set`` names one of ``DAILY_FEATURE_SETS``, and ``label`` one of the next-day labels. ``inputs`` narrows
+    the set, and ``select`` chooses among what is left for each symbol. A sequence model needs the ``window`` rows
+    before each sample: from the sample's own split, unless ``windows_cross_splits``.
     """
 
-    features: Callable[[DataFrame], DataFrame]
+    feature_set: str
     label: str
     train_share: float = TRAIN_SHARE
     inputs: Sequence[str] | None = None
@@ -43,8 +43,8 @@ class Recipe:
         Days that lack the label or an input have no split. A status other than 'ok' says why a symbol is left out.
         All of this shares the one shuffle of the feature set.
         """
-        features = self.features(days)
-        available = feature_sets.feature_columns(features)
+        features = DAILY_FEATURE_SETS[self.feature_set](days)
+        available = feature_columns(features)
         complete = " AND ".join(f"{name} IS NOT NULL" for name in available if features.schema[name].nullable)
         label = f"IF({complete or 'true'}, {self.label}, NULL) AS label"
         training_samples = share_of(f"n_labelled - {self.reach}", self.train_share)
@@ -118,7 +118,7 @@ _INDICATOR_INPUTS = names(
 )
 
 FOREST = Recipe(
-    feature_sets.tabular_columns,
+    "tabular",
     "up",
     select=partial(selection.best_by_anova, k=30),
     min_days=200,
@@ -135,19 +135,13 @@ LOGISTIC = replace(
     ],
     select=partial(selection.best_by_anova, k=20),
 )
-FIVE_CLASS = Recipe(
-    feature_sets.compact_features, "five_class", select=partial(selection.best_by_anova, k=25), min_days=100
-)
-BIG_RISE = Recipe(
-    feature_sets.hybrid_features, "up_1_5", 0.85, select=partial(selection.best_by_mutual_info, k=35), min_days=200
-)
-CLEAR_RISE = Recipe(
-    feature_sets.wide_features, "up_1_2", 0.9, select=partial(selection.best_by_either, k=50), min_days=200
-)
-NEXT_DIRECTION = Recipe(feature_sets.advanced_features, "up")
-NEXT_CLOSE = Recipe(feature_sets.advanced_features, "next_close")
+FIVE_CLASS = Recipe("compact", "five_class", select=partial(selection.best_by_anova, k=25), min_days=100)
+BIG_RISE = Recipe("hybrid", "up_1_5", 0.85, select=partial(selection.best_by_mutual_info, k=35), min_days=200)
+CLEAR_RISE = Recipe("wide", "up_1_2", 0.9, select=partial(selection.best_by_either, k=50), min_days=200)
+NEXT_DIRECTION = Recipe("advanced", "up")
+NEXT_CLOSE = Recipe("advanced", "next_close")
 WITH_SENTIMENT = Recipe(
-    feature_sets.tabular_columns,
+    "tabular",
     "up",
     inputs=[*_INDICATOR_INPUTS, "avg_sentiment"],
     min_days=200,

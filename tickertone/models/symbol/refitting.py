@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tickertone.cluster import partition_by
 from tickertone.functions.numbers import TOLERANCE
 from tickertone.models.linear import fit_logistic, margin
-from tickertone.models.per_symbol import robust_scaler
+from tickertone.models.symbol.fitting import robust_scaler
 from tickertone.operators.labels import walk_forward_blocks
 from tickertone.operators.metrics import with_fold_summary
 

@@ -1,0 +1,28 @@
+"""Applying the per-symbol direction models that a training run stored."""
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from tickertone.models.symbol.classifiers import DirectionForest, DirectionLogistic
+from tickertone.models.symbol.fitting import apply_models
+from tickertone.models.symbol.sequence import WindowClassifier
+from tickertone.operators.feature_sets import DAILY_FEATURE_SETS, complete_cases
+from tickertone.sources.tables import BAR_KEY, small_table
+
+_LEARNERS = {learner.__name__: learner for learner in (DirectionLogistic, DirectionForest, WindowClassifier)}
+
+
+def latest_probabilities(days: DataFrame, models: DataFrame) -> DataFrame:
+    """For each symbol with a model, ``prob_up`` as of its latest day that has all features.
+
+    ``models`` is the table of one training run, which names the learner, feature set and window to use.
+    """
+    kind = models.select("learner", "feature_set", "window").first()
+    if kind is None:
+        return small_table(days.sparkSession, "symbol string, trade_date date, prob_up double")
+    if kind.learner not in _LEARNERS:
+        raise ValueError(f"{kind.learner} models do not give the probability of a rise.")
+    features = DAILY_FEATURE_SETS[kind.feature_set](days)
+    age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("trade_date")))
+    latest = complete_cases(features, features.columns).withColumn("age", age).where(F.col("age") <= kind.window + 1)
+    return apply_models(latest, models, _LEARNERS[kind.learner]()).selectExpr(*BAR_KEY, "outputs[0] AS prob_up")

@@ -2,7 +2,8 @@
 
 A run stores under its folder:
 
-- ``models``: Parquet, one row per symbol with its feature list, scaler, setting and parameters;
+- ``models``: Parquet, one row per symbol with all that it takes to apply the model: the names of its learner, feature
+  set and features, its window, scaler, setting and parameters;
 - ``results``: JSON, one record per symbol with its status, row counts and test metrics, skipped symbols included;
 - ``overall``: JSON, one record over all symbols.
 """
@@ -13,9 +14,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.cluster import materialize, run_together
-from tickertone.models import per_symbol
-from tickertone.models.per_symbol import Learner
-from tickertone.models.recipes import Recipe, symbol_statuses, training_rows
+from tickertone.models.symbol import fitting
+from tickertone.models.symbol.fitting import Learner
+from tickertone.models.symbol.recipes import Recipe, symbol_statuses, training_rows
 from tickertone.operators import metrics
 from tickertone.operators.comparison import TARGET_ACCURACY
 from tickertone.sources.sinks import write_json, write_parquet
@@ -32,17 +33,20 @@ class TrainingRun:
     """One recipe applied to the daily table. Each ``train_`` method returns its predictions for the test days."""
 
     def __init__(self, days: DataFrame, recipe: Recipe, folder: str) -> None:
-        self._spark, self._recipe, self._folder = days.sparkSession, recipe, folder
+        self._spark = days.sparkSession
+        self._recipe = recipe
+        self._folder = folder
         self._data = materialize(recipe.data_set(days))
         self._plans = materialize(recipe.feature_lists(self._data))
 
     def train_direction(self, learner: Learner, rise_from: int = 1) -> DataFrame:
         """Model the probability of a label of ``rise_from`` or more. A learner with a grid is tuned first."""
-        self._data, figures = self._data.withColumn("label", F.expr(f"int(label >= {rise_from})")), []
+        data = self._data.withColumn("label", (F.col("label") >= rise_from).cast("int"))
+        plans, figures = self._plans, []
         if len(learner.grid) > 1:
-            self._plans = materialize(per_symbol.tune(training_rows(self._data), self._plans, learner))
-            figures.append(self._plans.selectExpr("symbol", "setting AS best_params", "fold_scores"))
-        models, tested = self._fit_and_test(learner, "models")
+            plans = materialize(fitting.tune(training_rows(data), plans, learner))
+            figures.append(plans.selectExpr("symbol", "setting AS best_params", "fold_scores"))
+        models, tested = self._fit_and_test(data, plans, learner, "models")
         calls = tested.selectExpr(
             *BAR_KEY, "int(label) AS label", "outputs[0] AS prob_up", "int(outputs[0] > 0.5) AS prediction"
         )
@@ -59,7 +63,7 @@ class TrainingRun:
         """Model the probability of every class in several ways. A symbol's ``accuracy`` is their mean, not a vote."""
 
         def fit_and_test(name: str) -> list[DataFrame]:
-            tables = self._fit_and_test(learners[name], f"models/{name}")
+            tables = self._fit_and_test(self._data, self._plans, learners[name], f"models/{name}")
             return [table.withColumn("model", F.lit(name)) for table in tables]
 
         fitted = run_together(self._spark, [partial(fit_and_test, name) for name in learners])
@@ -80,17 +84,22 @@ class TrainingRun:
 
     def train_price(self, learner: Learner) -> DataFrame:
         """Model a price. The result has the truth as ``y_true`` and the prediction as ``y_pred``."""
-        models, tested = self._fit_and_test(learner, "models")
+        models, tested = self._fit_and_test(self._data, self._plans, learner, "models")
         scored = tested.selectExpr(*BAR_KEY, "label AS y_true", "outputs[0] AS y_pred")
         errors = metrics.regression_errors(scored, ["symbol"]).drop("n_rows")
         self._report([errors, models.select("symbol", "error")], "avg(rmse) AS mean_rmse", "avg(mape) AS mean_mape")
         return scored
 
-    def _fit_and_test(self, learner: Learner, location: str) -> tuple[DataFrame, DataFrame]:
+    def _fit_and_test(
+        self, data: DataFrame, plans: DataFrame, learner: Learner, location: str
+    ) -> tuple[DataFrame, DataFrame]:
         """The stored models, and their outputs for the test days."""
-        models = per_symbol.fit_models(training_rows(self._data), self._plans, learner)
-        stored = write_parquet(models.withColumn("window", F.lit(self._recipe.window)), f"{self._folder}/{location}")
-        return stored, materialize(per_symbol.apply_models(self._recipe.scoring_rows(self._data), stored, learner))
+        recipe = self._recipe
+        kind = {"learner": type(learner).__name__, "feature_set": recipe.feature_set, "window": recipe.window}
+        models = fitting.fit_models(training_rows(data), plans, learner)
+        described = models.withColumns({name: F.lit(value) for name, value in kind.items()})
+        stored = write_parquet(described, f"{self._folder}/{location}")
+        return stored, materialize(fitting.apply_models(recipe.scoring_rows(data), stored, learner))
 
     def _report(self, figures: list[DataFrame], *overall: str) -> None:
         """Store the per-symbol ``figures``, one of which has the fit's ``error``, and their ``overall`` aggregates."""

@@ -5,8 +5,7 @@ quantile bins and grows many trees together, one level at a time.
 """
 
 import math
-from collections.abc import Iterator
-from itertools import count
+from collections.abc import Callable, Iterator
 from typing import NamedTuple
 
 import numpy as np
@@ -16,9 +15,21 @@ _ROWS_PER_PASS = 200_000
 _SUBSETS = 256
 
 
+class Limits(NamedTuple):
+    """How many random columns a split chooses among, the fewest rows in a leaf and in a split, and the depth."""
+
+    per_split: int
+    min_leaf: int = 1
+    min_split: int = 2
+    max_depth: int | None = None
+
+
 class Trees(NamedTuple):
-    """The nodes of several trees. A row moves on to node ``left``, or to the one after it if its bin of ``feature``
-    exceeds ``cut``. A leaf leads to itself. ``value`` is the mean target and ``size`` the weight of a node's rows."""
+    """The nodes of several trees.
+
+    A row moves on to node ``left``, or to the one after it if its bin of ``feature`` exceeds ``cut``. A leaf has the
+    cut ``BINS`` and leads to itself. ``value`` is the mean target and ``size`` the weight of a node's rows.
+    """
 
     roots: np.ndarray
     feature: np.ndarray
@@ -71,55 +82,31 @@ def to_bins(x: np.ndarray, edges: np.ndarray) -> np.ndarray:
     return np.column_stack([np.searchsorted(cuts, column) for cuts, column in zip(edges, x.T)])
 
 
-def grow(
-    bins: np.ndarray,
-    target: np.ndarray,
-    weights: np.ndarray,
-    rng: np.random.Generator,
-    per_split: int,
-    min_leaf: int = 1,
-    min_split: int = 2,
-    max_depth: int | None = None,
-) -> Trees:
+def grow(bins: np.ndarray, target: np.ndarray, weights: np.ndarray, rng: np.random.Generator, limits: Limits) -> Trees:
     """Grow one tree per row of ``weights`` (trees x rows).
 
     An integer ``target`` holds classes, and gives nodes their class shares; a float one gives them its mean, and may
-    differ by tree. Each split is the one among ``per_split`` random columns that most reduces the squared error,
-    which for classes is the Gini criterion.
+    differ by tree. Each split is the one among its random columns that most reduces the squared error, which for
+    classes is the Gini criterion.
     """
     classes = int(target.max()) + 1 if target.dtype.kind == "i" else 0
-    codes = (bins * classes + target[:, None] if classes else bins * 2).ravel()
-    target, flat_bins = np.broadcast_to(target, weights.shape), bins.ravel()
-    subsets = rng.random((_SUBSETS, bins.shape[1])).argsort(axis=1)[:, :per_split].T.copy()
-    levels, roots, numbered = [], [], 0
-    # Growing only so many trees at a time bounds the memory that their histograms take.
-    for group in np.array_split(np.arange(len(weights)), min(len(weights), 1 + weights.size // _ROWS_PER_PASS)):
+    codes = bins * classes + target[:, None] if classes else bins * 2
+    subsets = rng.random((_SUBSETS, bins.shape[1])).argsort(axis=1)[:, : limits.per_split].T.copy()
+
+    def draw_columns(nodes: int) -> np.ndarray:
+        return subsets.take(rng.integers(_SUBSETS, size=nodes), axis=1)
+
+    def grow_group(group: np.ndarray) -> Trees:
         node, row = np.nonzero(weights[group])
         cells = group[node], row
-        rows = _Rows(node, row * bins.shape[1], weights[cells].astype(float), target[cells], classes)
-        totals = rows.histogram(rows.target * len(group) + node if classes else node, 1, len(group))[0]
-        roots.append(numbered + np.arange(len(group)))
-        for depth in count():
-            size, width = totals.sum(axis=0) if classes else totals[0], totals.shape[1]
-            is_open = (size >= max(2 * min_leaf, min_split)) & (depth != max_depth)
-            opened = np.flatnonzero(is_open & (totals.max(axis=0) < size) if classes else is_open)
-            feature, cut, left = np.zeros(width, np.int16), np.full(width, BINS, np.int8), numbered + np.arange(width)
-            levels.append((feature, cut, left, size, (totals[0 if classes else 1 :] / np.maximum(size, 1)).T))
-            numbered += width
-            if not len(opened):
-                break
-            rows = rows.within(opened, width)
-            candidates = subsets.take(rng.integers(_SUBSETS, size=len(opened)), axis=1)
-            column, edge, below = _best_splits(codes, rows, candidates, min_leaf)
-            splits = np.flatnonzero(edge < BINS)
-            if len(splits) < len(opened):
-                rows, opened = rows.within(splits, len(opened)), opened[splits]
-                column, edge, below = column[splits], edge[splits], below[:, splits]
-            feature[opened], cut[opened], left[opened] = column, edge, numbered + 2 * np.arange(len(opened))
-            totals = np.stack([below, totals[:, opened] - below], axis=2).reshape(len(totals), -1)
-            goes_right = flat_bins[column[rows.node] + rows.start] > edge[rows.node]
-            rows = rows._replace(node=rows.node + rows.node + goes_right)
-    return Trees(np.concatenate(roots), *map(np.concatenate, zip(*levels)))
+        targets = np.broadcast_to(target, weights.shape)[cells]
+        rows = _Rows(node, row * bins.shape[1], weights[cells].astype(float), targets, classes)
+        levels = _levels(rows, len(group), bins.ravel(), codes.ravel(), draw_columns, limits)
+        return Trees(np.arange(len(group)), *map(np.concatenate, zip(*levels)))
+
+    # Growing only so many trees at a time bounds the memory that their histograms take.
+    groups = np.array_split(np.arange(len(weights)), min(len(weights), 1 + weights.size // _ROWS_PER_PASS))
+    return concatenate([grow_group(group) for group in groups])
 
 
 class _Rows(NamedTuple):
@@ -133,6 +120,8 @@ class _Rows(NamedTuple):
 
     def within(self, nodes: np.ndarray, width: int) -> "_Rows":
         """The rows of some of the ``width`` nodes, which are numbered afresh."""
+        if len(nodes) == width:
+            return self
         numbers = np.full(width, -1)
         numbers[nodes] = np.arange(len(nodes))
         node = numbers[self.node]
@@ -151,6 +140,37 @@ class _Rows(NamedTuple):
         return sums.reshape(shape)
 
 
+def _levels(
+    rows: _Rows, width: int, bins: np.ndarray, codes: np.ndarray, draw_columns: Callable, limits: Limits
+) -> Iterator[tuple[np.ndarray, ...]]:
+    """Split ``width`` roots level by level, giving each level's nodes as the fields of ``Trees`` after ``roots``.
+
+    ``bins`` is flat, and ``codes`` says to which bin and sum of a histogram each of its cells adds.
+    """
+    totals = rows.histogram(rows.target * width + rows.node if rows.classes else rows.node, 1, width)[0]
+    numbered = depth = 0
+    while width:
+        size, sums = (totals.sum(axis=0), totals) if rows.classes else (totals[0], totals[1:])
+        may_split = (size >= max(2 * limits.min_leaf, limits.min_split)) & (depth != limits.max_depth)
+        if rows.classes:
+            may_split &= totals.max(axis=0) < size
+        feature, cut, left = np.zeros(width, np.int16), np.full(width, BINS, np.int8), numbered + np.arange(width)
+        numbered += width
+        parents = np.flatnonzero(may_split)
+        if len(parents):
+            rows = rows.within(parents, width)
+            column, edge, below = _best_splits(codes, rows, draw_columns(len(parents)), limits.min_leaf)
+            helped = np.flatnonzero(edge < BINS)
+            rows = rows.within(helped, len(parents))
+            parents, column, edge, below = parents[helped], column[helped], edge[helped], below[:, helped]
+            feature[parents], cut[parents], left[parents] = column, edge, numbered + 2 * np.arange(len(parents))
+            totals = np.stack([below, totals[:, parents] - below], axis=2).reshape(len(totals), -1)
+            goes_right = bins[column[rows.node] + rows.start] > edge[rows.node]
+            rows = rows._replace(node=2 * rows.node + goes_right)
+        yield feature, cut, left, size, (sums / np.maximum(size, 1)).T
+        width, depth = 2 * len(parents), depth + 1
+
+
 def _best_splits(codes: np.ndarray, rows: _Rows, candidates: np.ndarray, min_leaf: int) -> tuple[np.ndarray, ...]:
     """Each node's best column among its ``candidates``, the edge (``BINS`` if none helps), and the sums below it."""
     slots, nodes = candidates.shape

@@ -13,8 +13,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.cluster import share
-from tickertone.models.bayes import PRESENCE_THRESHOLDS, TermSums, sum_terms
-from tickertone.models.term_model import TermModel
+from tickertone.models.text.bayes import PRESENCE_THRESHOLDS, TermSums, sum_terms
+from tickertone.models.text.term_model import TermModel
 from tickertone.operators.tfidf import VocabularyRules
 
 logger = logging.getLogger(__name__)

@@ -1,0 +1,93 @@
+"""Minimising a penalised loss one pass at a time, so that many models can share each pass over the data."""
+
+from collections import deque
+from typing import NamedTuple
+
+import numpy as np
+
+from tickertone.models.linear import penalty_strengths
+
+_MAX_PASSES = 100
+_TOLERANCE = 1e-4
+_REMEMBERED_MOVES = 5
+_FIRST_DAMPING = 0.3
+
+
+class _Move(NamedTuple):
+    """A change of the coefficients, the change of the gradient that came with it, and their product."""
+
+    step: np.ndarray
+    change: np.ndarray
+    product: float
+
+
+class Descent:
+    """Orthant-wise L-BFGS (Andrew and Gao, 2007) for one model, whose last coefficient is an unpenalised intercept.
+
+    Until it is ``done``, measure the loss and its gradient at ``trial`` and pass them to ``advance``. It ends once two
+    steps in a row have each gained less than ``_TOLERANCE`` of the starting loss. ``curvature`` is a rough diagonal of
+    the loss's Hessian.
+    """
+
+    def __init__(self, curvature: np.ndarray, c: float, penalty: str) -> None:
+        self.coefficients = self.trial = np.zeros(len(curvature))
+        self.done = False
+        self._l1, self._l2 = penalty_strengths(len(curvature) - 1, c, penalty)
+        self._scale = 1 / (curvature + self._l2)
+        self._moves: deque[_Move] = deque(maxlen=_REMEMBERED_MOVES)
+        self._gains = deque([np.inf], maxlen=2)
+        self._first_value = self._value = self._gradient = None
+        self._step_length, self._damping, self._passes = 1.0, _FIRST_DAMPING, 0
+
+    def advance(self, loss: float, loss_gradient: np.ndarray) -> None:
+        """Keep the trial if it is no worse than the best so far, and choose the next one."""
+        value = loss + _dot(self._l1, np.abs(self.trial)) + _dot(self._l2, self.trial**2) / 2
+        gradient = loss_gradient + self._l2 * self.trial
+        if self._first_value is None:
+            self._first_value, self._value, self._gradient = value, value, gradient
+        else:
+            self._passes += 1
+            self._learn_from_trial(value, gradient)
+        self._choose_trial()
+
+    def _learn_from_trial(self, value: float, gradient: np.ndarray) -> None:
+        step = self.trial - self.coefficients
+        change = (gradient - self._gradient) * (step != 0)
+        product = _dot(step, change)
+        if product > 1e-12:
+            self._moves.append(_Move(step, change, product))
+            self._damping = product / _dot(change**2, self._scale)
+        if value <= self._value:
+            self._gains.append(self._value - value)
+            self.coefficients, self._value, self._gradient = self.trial, value, gradient
+            self._step_length = min(2 * self._step_length, 1.0)
+        else:
+            self._step_length /= 2
+
+    def _choose_trial(self) -> None:
+        """Under l1, only weights that are non-zero or want to be may move, and none may cross zero."""
+        non_zero = self.coefficients != 0
+        side = np.sign(np.where(non_zero, self.coefficients, -self._gradient))
+        free = non_zero | (np.abs(self._gradient) > self._l1)
+        slope = (self._gradient + self._l1 * side) * free
+        stalled = max(self._gains) <= _TOLERANCE * self._first_value
+        self.done = stalled or np.abs(slope).max() <= 1e-9 or self._passes == _MAX_PASSES
+        if not self.done:
+            self.trial = self.coefficients - self._step_length * self._over_hessian(slope, free)
+            self.trial[(self._l1 > 0) & (self.trial * side < 0)] = 0
+
+    def _over_hessian(self, slope: np.ndarray, free: np.ndarray) -> np.ndarray:
+        """``slope`` times the inverse Hessian that the remembered moves imply: the two-loop recursion."""
+        direction, shares = slope.copy(), []
+        for move in reversed(self._moves):
+            shares.append(_dot(move.step, direction) / move.product)
+            direction -= shares[-1] * move.change
+        direction *= self._damping * self._scale * free
+        for move, share in zip(self._moves, reversed(shares)):
+            direction += (share - _dot(move.change, direction) / move.product) * move.step
+        return direction * free
+
+
+def _dot(left: np.ndarray, right: np.ndarray) -> float:
+    # For vectors of this length, the threads that ``@`` would wake cost more than the sum itself.
+    return np.einsum("i,i", left, right)

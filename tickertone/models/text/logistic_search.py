@@ -2,6 +2,7 @@
 
 from dataclasses import asdict, dataclass
 from itertools import product
+from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
@@ -9,9 +10,9 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.models.many_logistic import Corpus, Design
-from tickertone.models.term_model import TermModel
-from tickertone.models.vectors import Vocabulary
+from tickertone.models.text.many_logistic import Corpus, Design, ModelKey
+from tickertone.models.text.term_model import TermModel
+from tickertone.models.text.vectors import Vocabulary
 from tickertone.operators.ranking import top_per_group
 from tickertone.operators.tfidf import VocabularyRules, term_frequencies
 from tickertone.sources.tables import small_table
@@ -23,6 +24,14 @@ RESULT_SCHEMA = """
 _NOTHING_HELD_OUT = 0
 
 
+class Setting(NamedTuple):
+    """One point of the grid."""
+
+    rules: VocabularyRules
+    c: float
+    penalty: str
+
+
 @dataclass(frozen=True)
 class TextGrid:
     """The values to try, in every combination."""
@@ -35,9 +44,14 @@ class TextGrid:
     penalty: tuple[str, ...] = ("l1", "l2")
 
     def vocabularies(self) -> list[VocabularyRules]:
+        """Every way to choose the terms."""
         choices = product(self.max_features, self.min_df, self.max_df_percent, self.max_ngram)
         return [VocabularyRules(*choice) for choice in choices]
 
+    def settings(self) -> list[Setting]:
+        """Every vocabulary under every penalty."""
+        return [Setting(*choice) for choice in product(self.vocabularies(), map(float, self.c), self.penalty)]
+
 
 def search(documents: DataFrame, grid: TextGrid = TextGrid()) -> tuple[DataFrame, TermModel | None]:
     """Every setting's mean accuracy over the folds, and the best setting refitted on all documents.
@@ -45,32 +59,36 @@ def search(documents: DataFrame, grid: TextGrid = TextGrid()) -> tuple[DataFrame
     ``documents`` hold ``row_id``, ``fold`` from 1, a 0 or 1 ``label`` and ``tokens``. A held-out fold shapes neither
     vocabulary nor weights. Settings that lead to the same vocabulary are fitted once.
     """
-    sizes = dict(documents.groupBy("fold").count().collect())
-    n_rows, penalties = sum(sizes.values()), list(product(map(float, grid.c), grid.penalty))
+    fold_sizes = dict(sorted(documents.groupBy("fold").count().collect()))
+    n_rows = sum(fold_sizes.values())
     if not n_rows:
         return small_table(documents.sparkSession, RESULT_SCHEMA), None
-    training_sizes = {fold: n_rows - sizes.get(fold, 0) for fold in (_NOTHING_HELD_OUT, *sorted(sizes))}
+    training_sizes = {_NOTHING_HELD_OUT: n_rows} | {fold: n_rows - size for fold, size in fold_sizes.items()}
     terms, designs, design_of = _designs(_candidate_terms(documents, grid, training_sizes), grid, training_sizes)
     corpus = Corpus(documents, n_rows, terms, designs)
-    validated = [index for index, design in enumerate(designs) if design.held_out != _NOTHING_HELD_OUT]
-    accuracies = corpus.accuracies(corpus.fit([(index, *penalty) for index in validated for penalty in penalties]))
-    scores = {
-        (rules, *penalty): float(np.mean([accuracies[design_of[fold, rules], *penalty] for fold in sorted(sizes)]))
-        for rules in grid.vocabularies()
-        for penalty in penalties
-    }
+
+    def model_key(setting: Setting, held_out: int) -> ModelKey:
+        return ModelKey(design_of[held_out, setting.rules], setting.c, setting.penalty)
+
+    fold_models = {setting: [model_key(setting, fold) for fold in fold_sizes] for setting in grid.settings()}
+    accuracies = corpus.accuracies(corpus.fit(sorted({key for keys in fold_models.values() for key in keys})))
+    scores = {setting: float(np.mean([accuracies[key] for key in keys])) for setting, keys in fold_models.items()}
     best = max(scores, key=scores.get)
-    rows = [
-        asdict(rules)
-        | {"c": c, "penalty": penalty, "n_rows": n_rows, "cv_accuracy": score, "is_best": (rules, c, penalty) == best}
-        for (rules, c, penalty), score in scores.items()
-    ]
-    final = design_of[_NOTHING_HELD_OUT, best[0]]
-    (coefficients,) = corpus.fit([(final, *best[1:])]).values()
-    vocabulary = Vocabulary(terms.take(designs[final].columns), designs[final].idf)
-    both_labels = np.array([0 * coefficients, coefficients])
-    model = TermModel(vocabulary, ["negative", "positive"], np.zeros(2), both_labels[:, -1], both_labels[:, :-1])
-    return small_table(documents.sparkSession, RESULT_SCHEMA, rows), model
+
+    def record(setting: Setting) -> dict:
+        figures = {"n_rows": n_rows, "cv_accuracy": scores[setting], "is_best": setting == best}
+        return asdict(setting.rules) | {"c": setting.c, "penalty": setting.penalty} | figures
+
+    final = model_key(best, _NOTHING_HELD_OUT)
+    model = _term_model(terms, designs[final.design], corpus.fit([final])[final])
+    return small_table(documents.sparkSession, RESULT_SCHEMA, [record(setting) for setting in scores]), model
+
+
+def _term_model(terms: pa.Array, design: Design, coefficients: np.ndarray) -> TermModel:
+    """Logistic regression as a two-label model in which the negative label always scores 0."""
+    per_label = np.array([np.zeros_like(coefficients), coefficients])
+    vocabulary = Vocabulary(terms.take(design.columns), design.idf)
+    return TermModel(vocabulary, ["negative", "positive"], np.zeros(2), per_label[:, -1], per_label[:, :-1])
 
 
 def _candidate_terms(documents: DataFrame, grid: TextGrid, training_sizes: dict[int, int]) -> pd.DataFrame:

@@ -1,0 +1,161 @@
+"""Many logistic regressions over the same documents at once.
+
+Fitting hundreds of settings one by one with MLlib would scan the corpus tens of thousands of times. Here every pass
+computes the loss and gradient of all unfinished models, so a whole search takes a few dozen passes. Only coefficients
+and gradients travel, and their size is fixed by the vocabularies.
+"""
+
+import math
+from collections import defaultdict
+from collections.abc import Callable, Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
+
+import numpy as np
+import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tickertone.cluster import materialize, share, task_count
+from tickertone.models.linear import log_losses, sigmoid
+from tickertone.models.text.descent import Descent
+from tickertone.models.text.vectors import SparseRows, Vocabulary
+
+_DOCUMENTS_PER_TASK = 100_000
+
+# A block is one Arrow batch of documents in one row: their folds and labels, and their term counts as sparse cells.
+_BLOCK_COLUMNS = ("folds", "labels", "rows", "columns", "counts")
+
+# From documents' weights, several models' margins on them and their labels, one vector of sums per model.
+_Measure = Callable[[SparseRows, np.ndarray, np.ndarray], np.ndarray]
+
+
+class ModelKey(NamedTuple):
+    """One model: the number of its design, its inverse penalty strength, and 'l1' or 'l2'."""
+
+    design: int
+    c: float
+    penalty: str
+
+
+@dataclass(frozen=True)
+class Design:
+    """One way to vectorise the corpus: some ``columns`` of the common terms, fitted without the fold ``held_out``."""
+
+    held_out: int
+    n_documents: int
+    columns: np.ndarray
+    doc_counts: np.ndarray
+
+    @property
+    def idf(self) -> np.ndarray:
+        """The smoothed inverse document frequency of each column."""
+        return np.log((1 + self.n_documents) / (1 + self.doc_counts)) + 1
+
+    def curvature(self) -> np.ndarray:
+        """A rough diagonal of the loss's Hessian, intercept last, which puts rare and common terms on one scale."""
+        mass = self.doc_counts * self.idf**2
+        return 0.1 * max(self.n_documents, 1) * np.append(mass / max(mass.sum(), 1), 1)
+
+
+class Corpus:
+    """Documents with ``row_id``, ``fold``, a 0 or 1 ``label`` and ``tokens``, counted once over the common ``terms``.
+
+    The documents are cut into shards. While those are too few to occupy the cluster, teams of tasks also divide the
+    designs among themselves.
+    """
+
+    def __init__(self, documents: DataFrame, n_documents: int, terms: pa.Array, designs: list[Design]) -> None:
+        self._spark = documents.sparkSession
+        self._n_terms = len(terms)
+        self._designs = designs
+        self._shared_designs = share(self._spark, designs)
+        self._shards = max(math.ceil(n_documents / _DOCUMENTS_PER_TASK), 1)
+        tasks_at_once = min(task_count(self._spark), self._spark.sparkContext.defaultParallelism)
+        self._teams = max(tasks_at_once // self._shards, 1)
+        self._blocks = materialize(self._to_blocks(documents, terms))
+
+    def fit(self, keys: list[ModelKey]) -> dict[ModelKey, np.ndarray]:
+        """Each model's coefficients, intercept last, from the documents outside its design's held-out fold."""
+        running = {key: Descent(self._designs[key.design].curvature(), key.c, key.penalty) for key in keys}
+        fitted = {}
+        while running:
+            trials = {key: descent.trial for key, descent in running.items()}
+            for key, sums in self._sum_over_blocks(trials, _loss_and_gradient, held_out=False).items():
+                running[key].advance(sums[0], sums[1:])
+                if running[key].done:
+                    fitted[key] = running.pop(key).coefficients
+        return fitted
+
+    def accuracies(self, models: dict[ModelKey, np.ndarray]) -> dict[ModelKey, float]:
+        """Each model's accuracy on its design's held-out fold."""
+        sums = self._sum_over_blocks(models, _correct_and_rows, held_out=True)
+        return {key: correct / rows for key, (correct, rows) in sums.items()}
+
+    def _to_blocks(self, documents: DataFrame, terms: pa.Array) -> DataFrame:
+        """One partition per team and shard. The fixed order of its documents makes reruns add up alike."""
+        shared_terms = share(self._spark, Vocabulary(terms, np.ones(len(terms))))
+
+        def to_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            vocabulary = shared_terms()
+            for batch in batches:
+                counts = vocabulary.count(batch["tokens"])
+                parts = (batch["fold"], batch["label"], counts.rows, counts.columns, counts.values)
+                block = {name: [np.asarray(part, np.int32)] for name, part in zip(_BLOCK_COLUMNS, parts)}
+                yield pa.record_batch({"team": batch["team"][:1]} | block)
+
+        task = F.expr(f"int(team * {self._shards} + pmod(xxhash64(row_id), {self._shards}))")
+        return (
+            documents.selectExpr("*", f"explode(sequence(0, {self._teams - 1})) AS team")
+            .repartitionById(self._teams * self._shards, task)
+            .sortWithinPartitions("row_id")
+            .mapInArrow(to_blocks, "team int, " + ", ".join(f"{name} array<int>" for name in _BLOCK_COLUMNS))
+        )
+
+    def _sum_over_blocks(
+        self, models: dict[ModelKey, np.ndarray], measure: _Measure, held_out: bool
+    ) -> dict[ModelKey, np.ndarray]:
+        """One pass: for every model, the sum of ``measure`` over its training or else its ``held_out`` documents."""
+        keys, by_design = list(models), defaultdict(dict)
+        for number, key in enumerate(keys):
+            by_design[key.design][number] = models[key]
+        shared_models = self._spark.sparkContext.broadcast(list(by_design.items()))
+        shared_designs, teams, n_terms = self._shared_designs, self._teams, self._n_terms
+
+        def partial_sums(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            designs, sums = shared_designs(), defaultdict(float)
+            for block in (row for batch in batches for row in batch.to_struct_array()):
+                folds, labels, *cells = (block[name].values.to_numpy() for name in _BLOCK_COLUMNS)
+                counts = SparseRows((len(labels), n_terms), *cells)
+                for index, coefficients in shared_models.value[block["team"].as_py() :: teams]:
+                    design = designs[index]
+                    wanted = (folds == design.held_out) == held_out
+                    weights = counts.select(wanted, design.columns).tfidf(design.idf)
+                    stacked = np.array(list(coefficients.values()))
+                    margins = weights.dot(stacked) + stacked[:, -1:]
+                    for number, figures in zip(coefficients, measure(weights, margins, labels[wanted])):
+                        sums[number] += figures
+            if sums:
+                yield pa.record_batch({"model": list(sums), "figures": [total.tobytes() for total in sums.values()]})
+
+        sums = self._blocks.mapInArrow(partial_sums, "model bigint, figures binary")
+        if self._shards > 1:
+            sums = sums.groupBy("model").applyInArrow(_add_up, sums.schema)
+        rows = sums.toArrow().to_pylist()
+        shared_models.destroy()
+        return {keys[row["model"]]: np.frombuffer(row["figures"]) for row in rows}
+
+
+def _add_up(parts: pa.Table) -> pa.Table:
+    """One model's total over the shards, added in an order that does not depend on their arrival."""
+    total = sum(np.frombuffer(part) for part in sorted(parts["figures"].to_pylist()))
+    return pa.table({"model": parts["model"][:1], "figures": [total.tobytes()]})
+
+
+def _loss_and_gradient(weights: SparseRows, margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    errors = sigmoid(margins) - labels
+    return np.column_stack([log_losses(margins, labels).sum(axis=1), weights.column_sums(errors), errors.sum(axis=1)])
+
+
+def _correct_and_rows(weights: SparseRows, margins: np.ndarray, labels: np.ndarray) -> np.ndarray:
+    return np.column_stack([((margins > 0) == labels).sum(axis=1), np.full(len(margins), float(len(labels)))])

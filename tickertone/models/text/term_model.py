@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from tickertone.cluster import run_together, share
 from tickertone.functions.sentiment import LABELS
 from tickertone.functions.text import raw_tokens
-from tickertone.models.vectors import SparseRows, Vocabulary
+from tickertone.models.text.vectors import SparseRows, Vocabulary
 from tickertone.sources.sinks import write_parquet
 
 _CLASS_SCHEMA = "label string, log_prior double, constant double, threshold double"

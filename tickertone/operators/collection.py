@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.cluster import materialize
-from tickertone.functions.times import between_days, utc_day
+from tickertone.functions.times import between_days, format_time, utc_day
 from tickertone.operators.bars import preferred_series
 from tickertone.operators.keywords import mentions
 from tickertone.operators.posts import timed_posts
@@ -44,11 +44,16 @@ def nest_posts(collected: DataFrame, watchlist: DataFrame, per_symbol: int, coll
     Symbols are dealt out over as many dumps as it takes to keep each one small.
     """
     dumps = max(math.ceil(watchlist.count() * per_symbol / _POSTS_PER_DUMP), 1)
-    created_at = """date_format(convert_timezone('UTC', created_time), "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'")"""
-    post = f"post_id AS id, text, {created_at} AS created_at, lang, {', '.join(ENGAGEMENT)}, keywords_matched"
-    lists = collected.groupBy("symbol").agg(
-        F.expr(f"sort_array(collect_list(struct(created_time, struct({post}) AS post)), false).post AS posts")
+    post = F.struct(
+        F.col("post_id").alias("id"),
+        "text",
+        format_time("created_time").alias("created_at"),
+        "lang",
+        *ENGAGEMENT,
+        "keywords_matched",
     )
+    newest_first = F.sort_array(F.collect_list(F.struct("created_time", post.alias("post"))), asc=False)
+    lists = collected.groupBy("symbol").agg(newest_first["post"].alias("posts"))
     metadata = F.struct(
         F.lit(collected_at).alias("collection_timestamp"),
         F.expr("count(*) AS total_symbols"),

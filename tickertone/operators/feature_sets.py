@@ -8,7 +8,9 @@ import math
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
+from tickertone.functions.arrays import once
 from tickertone.functions.series import IN_ORDER, ratio
 from tickertone.operators import indicators as ind
 from tickertone.operators.feature_table import DAILY_VALUES
@@ -26,10 +28,22 @@ def feature_columns(features: DataFrame) -> list[str]:
 
 
 def complete_cases(rows: DataFrame, wanted: Iterable[str], share: float = 1.0) -> DataFrame:
-    """The rows in which at least ``share`` of the wanted columns are filled. Absent columns are not asked for."""
-    present = [name for name in wanted if name in rows.columns]
-    return rows.dropna(subset=present, thresh=math.ceil(share * len(present)))
+    """The rows in which at least ``share`` of the wanted columns are not null. Absent columns are not asked for.
 
+    This avoids ``dropna``, which is one condition on all columns. The optimizer keeps a copy of such a condition for
+    every combination of later aliases, so renaming the columns of a wide result would never finish planning.
+    """
+    filled = [f"`{name}` IS NOT NULL" for name in wanted if name in rows.columns] or ["true"]
+    if share == 1:
+        return rows.where(" AND ".join(filled))
+    counted = rows.withColumn("_filled", once(F.expr(" + ".join(f"int({test})" for test in filled))))
+    return counted.where(F.col("_filled") >= math.ceil(share * len(filled))).drop("_filled")
+
+
+BASIC_FEATURES = [
+    *names("sma_5 sma_20 sma_50 ema_12 ema_26 macd macd_signal macd_histogram rsi"),
+    *names("bb_middle bb_upper bb_lower price_change price_change_abs"),
+]
 
 _DIRECTION_LAGS = (1, 2, 3, 5)
 DIRECTION_FEATURES = [
@@ -48,14 +62,12 @@ _SENTIMENT_MOTION = ["sentiment_ma_5 AS sentiment_momentum", "sentiment_volatili
 
 
 def basic_features(bars: DataFrame) -> DataFrame:
-    """The input columns and the fourteen indicators that go with every collected price history."""
+    """The input columns and the ``BASIC_FEATURES``, which go with every collected price history."""
     levels = map(ind.close_level, (5, 50))
-    return ind.add_indicators(bars, *levels, ind.macd(), ind.rsi(), ind.bollinger(), ind.returns()).selectExpr(
-        *bars.columns,
-        *names("sma_5 sma_20 sma_50 ema_12 ema_26 macd macd_signal macd_histogram"),
-        "rsi_14 AS rsi",
-        *names("bb_middle bb_upper bb_lower price_change"),
-        "close_difference AS price_change_abs",
+    return (
+        ind.add_indicators(bars, *levels, ind.macd(), ind.rsi(), ind.bollinger(), ind.returns())
+        .withColumns({"rsi": F.col("rsi_14"), "price_change_abs": F.col("close_difference")})
+        .select(*bars.columns, *BASIC_FEATURES)
     )
 
 
@@ -274,3 +286,13 @@ def wide_features(days: DataFrame) -> DataFrame:
         *names("trend_consensus higher_high lower_low doji hammer"),
     ]
     return _gap_free(days, indicators, columns)
+
+
+# The sets of the per-symbol models, under the names that are stored with a model.
+DAILY_FEATURE_SETS = {
+    "tabular": tabular_columns,
+    "compact": compact_features,
+    "hybrid": hybrid_features,
+    "advanced": advanced_features,
+    "wide": wide_features,
+}

@@ -16,9 +16,12 @@ SENTIMENT_RATES = ("avg_sentiment", "pos_rate", "neg_rate")
 SENTIMENT_VALUES = (*SENTIMENT_RATES, "tweet_volume")
 DAILY_VALUES = (*SENTIMENT_VALUES, *BAR_VALUES)
 FEATURE_COLUMNS = ("symbol", "bucket_start", *DAILY_VALUES)
-FEATURE_SCHEMA = """
-    symbol string, bucket_start timestamp, avg_sentiment double, pos_rate double, neg_rate double,
-    tweet_volume bigint, open double, high double, low double, close double, volume double"""
+
+_VALUE_SCHEMA = """
+    avg_sentiment double, pos_rate double, neg_rate double, tweet_volume bigint,
+    open double, high double, low double, close double, volume double"""
+FEATURE_SCHEMA = f"symbol string, bucket_start timestamp, {_VALUE_SCHEMA}"
+DAILY_SCHEMA = f"symbol string, trade_date date, {_VALUE_SCHEMA}"
 
 
 def bucket_counts(
@@ -84,9 +87,9 @@ def by_day(features: DataFrame) -> DataFrame:
     )
 
 
-def trading_days(bars: DataFrame, daily_sentiment: DataFrame) -> DataFrame:
-    """Every day with a close, beside that day's sentiment, which is zero where nobody posted."""
-    sentiment = daily_sentiment.select(*BAR_KEY, *SENTIMENT_VALUES)
+def trading_days(bars: DataFrame, buckets: DataFrame) -> DataFrame:
+    """Every day with a close, beside the sentiment of that day's ``buckets``, which is zero where nobody posted."""
+    sentiment = by_day(buckets).select(*BAR_KEY, *SENTIMENT_VALUES)
     days = bars.where("close IS NOT NULL").join(sentiment, list(BAR_KEY), "left")
     return days.fillna(0, list(SENTIMENT_VALUES)).select(*BAR_KEY, *DAILY_VALUES)
 

@@ -23,6 +23,6 @@ def post_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     return summarise_posts(read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "watchlist"))
 
 
-def symbol_overview(spark: SparkSession, data_dir: str) -> DataFrame:
+def symbol_overview(spark: SparkSession, data_dir: str, features_path: str | None = None) -> DataFrame:
     """Time range, mean sentiment and price range of each symbol's rows in the feature table."""
-    return summarise_features(read_features(spark, data_dir))
+    return summarise_features(read_features(spark, data_dir, features_path))

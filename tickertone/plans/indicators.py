@@ -6,8 +6,7 @@ from tickertone.operators import feature_sets
 from tickertone.operators import indicators as ind
 from tickertone.operators.feature_sets import names
 from tickertone.operators.labels import TRAIN_SHARE, split_by_time
-from tickertone.plans.features import daily_features
-from tickertone.plans.inputs import read_bars
+from tickertone.plans.inputs import read_bars, read_trading_days
 from tickertone.sources.tables import BAR_KEY, BAR_VALUES
 
 Lengths = tuple[int, ...]
@@ -110,7 +109,7 @@ def candle_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each trading day's trend flags, and its volatility and sentiment level within the symbol's own history."""
-    days = daily_features(spark, data_dir)
+    days = read_trading_days(spark, data_dir)
     return ind.add_indicators(days, ind.trend(), ind.volatility_regime(), ind.sentiment_regime()).selectExpr(
         *BAR_KEY, *names("trend_short trend_medium trend_long trend_consensus volatility_regime sentiment_regime")
     )
@@ -118,7 +117,7 @@ def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def sentiment_dynamics(spark: SparkSession, data_dir: str, lengths: Lengths = (3, 5, 10, 20)) -> DataFrame:
     """The rolling level and swing of daily sentiment, and the balance of positive and negative posts."""
-    days = daily_features(spark, data_dir)
+    days = read_trading_days(spark, data_dir)
     return ind.add_indicators(days, *map(ind.sentiment_level, (*lengths, 5)), ind.sentiment_balance()).selectExpr(
         *BAR_KEY,
         *names("sentiment_ma_# sentiment_momentum_# sentiment_volatility_#", lengths),
@@ -129,7 +128,7 @@ def sentiment_dynamics(spark: SparkSession, data_dir: str, lengths: Lengths = (3
 
 def lag_features(spark: SparkSession, data_dir: str, lags: Lengths = (1, 2, 3, 5, 10)) -> DataFrame:
     """Each trading day beside the close, volume, return and sentiment of several earlier ones."""
-    days = daily_features(spark, data_dir)
+    days = read_trading_days(spark, data_dir)
     return ind.add_indicators(days, *[ind.lags(k, **feature_sets.LAGGED) for k in lags]).selectExpr(
         *BAR_KEY, *[f"{name}_lag_{k}" for k in lags for name in feature_sets.LAGGED]
     )
@@ -156,24 +155,24 @@ def features_direction(
 
 def features_tabular(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 49 inputs of the per-symbol forest and logistic models, on the days where none is missing."""
-    return feature_sets.tabular_features(daily_features(spark, data_dir))
+    return feature_sets.tabular_features(read_trading_days(spark, data_dir))
 
 
 def features_compact(spark: SparkSession, data_dir: str) -> DataFrame:
     """48 gap-free price and sentiment columns, for the five-class and the 30-day sequence models."""
-    return feature_sets.compact_features(daily_features(spark, data_dir))
+    return feature_sets.compact_features(read_trading_days(spark, data_dir))
 
 
 def features_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
     """71 gap-free price and sentiment columns, for the sequence model of big rises."""
-    return feature_sets.hybrid_features(daily_features(spark, data_dir))
+    return feature_sets.hybrid_features(read_trading_days(spark, data_dir))
 
 
 def features_advanced(spark: SparkSession, data_dir: str) -> DataFrame:
     """179 gap-free price and sentiment columns, for the 60-day direction and price models."""
-    return feature_sets.advanced_features(daily_features(spark, data_dir))
+    return feature_sets.advanced_features(read_trading_days(spark, data_dir))
 
 
 def features_wide(spark: SparkSession, data_dir: str) -> DataFrame:
     """183 gap-free price and sentiment columns, for the class-balanced 90-day sequence model."""
-    return feature_sets.wide_features(daily_features(spark, data_dir))
+    return feature_sets.wide_features(read_trading_days(spark, data_dir))

@@ -1,13 +1,25 @@
-"""The cleaned inputs that many jobs start from."""
+"""The cleaned inputs that many jobs start from.
+
+Posts are by far the largest table, so what derives from them can also come from an earlier run: the five-minute
+feature table from a ``features_path``, and the daily one from the table ``daily_features`` of the data folder.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.functions.sentiment import label_of_target
 from tickertone.operators.bars import current_bars
-from tickertone.operators.feature_table import bucket_counts, by_day, feature_table, with_rates
+from tickertone.operators.feature_table import (
+    DAILY_SCHEMA,
+    FEATURE_COLUMNS,
+    bucket_counts,
+    by_day,
+    trading_days,
+    with_prices,
+    with_rates,
+)
 from tickertone.sources import folders
-from tickertone.sources.tables import BAR_KEY, read_table, table_path
+from tickertone.sources.tables import BAR_KEY, BAR_VALUES, only_symbols, read_table, table_path
 
 
 def read_bars(spark: SparkSession, data_dir: str, symbols: list[str] | None = None) -> DataFrame:
@@ -22,21 +34,40 @@ def read_labels(spark: SparkSession, data_dir: str, symbols: list[str] | None =
     return read_table(spark, data_dir, "post_labels", symbols)
 
 
-def read_features(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The five-minute feature table of the input tables."""
-    posts = read_table(spark, data_dir, "posts")
-    return feature_table(posts, read_labels(spark, data_dir), read_bars(spark, data_dir))
+def read_buckets(
+    spark: SparkSession, data_dir: str, symbols: list[str] | None = None, features_path: str | None = None
+) -> DataFrame:
+    """The sentiment per symbol and five minutes: as stored at ``features_path``, with any prices, or from the posts."""
+    if features_path is not None:
+        return only_symbols(spark.read.parquet(str(features_path)), symbols)
+    posts = read_table(spark, data_dir, "posts", symbols)
+    return with_rates(bucket_counts(posts, read_labels(spark, data_dir, symbols)))
 
 
-def read_daily_sentiment(spark: SparkSession, data_dir: str, symbols: list[str] | None = None) -> DataFrame:
-    """The sentiment of every symbol and day with posts."""
-    posts = read_table(spark, data_dir, "posts", symbols)
-    return by_day(with_rates(bucket_counts(posts, read_labels(spark, data_dir, symbols))))
+def read_features(spark: SparkSession, data_dir: str, features_path: str | None = None) -> DataFrame:
+    """The five-minute feature table. Buckets that bring no prices get those of the bars."""
+    buckets = read_buckets(spark, data_dir, features_path=features_path)
+    if not set(BAR_VALUES) <= set(buckets.columns):
+        buckets = with_prices(buckets.drop(*BAR_VALUES), read_bars(spark, data_dir))
+    return buckets.select(*FEATURE_COLUMNS)
+
+
+def read_posted_days(
+    spark: SparkSession, data_dir: str, symbols: list[str] | None = None, features_path: str | None = None
+) -> DataFrame:
+    """The feature table by day. Where the prices come from the bars, the days meet them only once they are summed."""
+    days = by_day(read_buckets(spark, data_dir, symbols, features_path))
+    if set(BAR_VALUES) <= set(days.columns):
+        return days
+    return days.drop(*BAR_VALUES).join(read_bars(spark, data_dir, symbols), list(BAR_KEY), "left")
 
 
-def read_posted_days(spark: SparkSession, data_dir: str, symbols: list[str] | None = None) -> DataFrame:
-    """The daily sentiment beside that day's bar, if there is one."""
-    return read_daily_sentiment(spark, data_dir, symbols).join(read_bars(spark, data_dir, symbols), [*BAR_KEY], "left")
+def read_trading_days(spark: SparkSession, data_dir: str, symbols: list[str] | None = None) -> DataFrame:
+    """The input of the price models: the table ``daily_features`` if the folder has it, or else computed afresh."""
+    stored = table_path(data_dir, "daily_features")
+    if folders.exists(spark, stored):
+        return only_symbols(spark.read.schema(DAILY_SCHEMA).parquet(stored), symbols)
+    return trading_days(read_bars(spark, data_dir, symbols), read_buckets(spark, data_dir, symbols))
 
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,7 +1,8 @@
 """The streaming jobs, and reports on the events that they raise.
 
 Each stream here runs until it has caught up with its input and returns what it stored. Called again with the same
-``output_dir``, it resumes with the files that arrived since. Late rows always count.
+``output_dir``, it resumes with the files that arrived since. Late rows always count. A batch rewrites each
+``period`` that it touches, so choose 'day' or 'hour' for a busy feed, and keep to that choice within one folder.
 """
 
 from collections.abc import Sequence
@@ -10,8 +11,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.cluster import materialize, output_folder
-from tickertone.models.sentiment import store_sentiment_model
-from tickertone.models.term_model import TermModel
+from tickertone.models.text.sentiment import store_sentiment_model
+from tickertone.models.text.term_model import TermModel
 from tickertone.operators import events
 from tickertone.operators.events import EVENT_KEY, Thresholds
 from tickertone.plans.inputs import read_bars, read_labels, read_messages
@@ -27,44 +28,58 @@ def _posts_and_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Da
     return stream_table(spark, data_dir, "posts"), read_labels(spark, data_dir)
 
 
-def stream_sliding_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def stream_sliding_activity(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: str = "month"
+) -> DataFrame:
     """Each symbol's distinct posts and their mean sentiment over the last five minutes, for every minute."""
-    sink = Sink(output_folder(spark, output_dir, "activity"))
+    sink = Sink(output_folder(spark, output_dir, "activity"), period=period)
     return tables.keep_activity(*_posts_and_labels(spark, data_dir), sink).final()
 
 
 def stream_post_spikes(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, thresholds: Thresholds = Thresholds()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    thresholds: Thresholds = Thresholds(),
+    period: str = "month",
 ) -> DataFrame:
     """An event for every five-minute window in which a symbol draws ten or more posts."""
-    sink = Sink(output_folder(spark, output_dir, "spikes"))
+    sink = Sink(output_folder(spark, output_dir, "spikes"), period=period)
     return tables.keep_spikes(*_posts_and_labels(spark, data_dir), sink, thresholds).final()
 
 
 def stream_sentiment_shifts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, thresholds: Thresholds = Thresholds()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    thresholds: Thresholds = Thresholds(),
+    period: str = "month",
 ) -> DataFrame:
     """An event whenever a busy window's sentiment is 0.3 or more from the baseline, which then moves there."""
-    sink = Sink(output_folder(spark, output_dir, "shifts"))
+    sink = Sink(output_folder(spark, output_dir, "shifts"), period=period)
     return tables.keep_shifts(*_posts_and_labels(spark, data_dir), sink, thresholds).final()
 
 
 def stream_price_moves(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, thresholds: Thresholds = Thresholds()
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    thresholds: Thresholds = Thresholds(),
+    period: str = "month",
 ) -> DataFrame:
     """An event for every poll whose price is 2 % or more from the previous close."""
-    sink = Sink(output_folder(spark, output_dir, "price-moves"))
+    sink = Sink(output_folder(spark, output_dir, "price-moves"), period=period)
     return tables.keep_price_moves(stream_table(spark, data_dir, "quotes"), sink, thresholds).final()
 
 
 def stream_feature_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3, period: str = "month"
 ) -> DataFrame:
     """Keep the stored feature table current as posts arrive; once caught up, it equals the batch one.
 
     The posts at hand are taken in up to ``batches`` steps: a folder file by file, a single file by time of collection.
     """
-    sink = Sink(output_folder(spark, output_dir, "live-features"))
+    sink = Sink(output_folder(spark, output_dir, "live-features"), period=period)
     if folders.is_folder(spark, table_path(data_dir, "posts")):
         posts = stream_table(spark, data_dir, "posts", batches)
     else:
@@ -99,9 +114,10 @@ def monitor_market_events(
     output_dir: str | None = None,
     thresholds: Thresholds = Thresholds(),
     callbacks: Sequence[Callback] = (),
+    period: str = "month",
 ) -> DataFrame:
     """One feed of post spikes, sentiment changes and price moves, stored as JSON and passed to ``callbacks``."""
-    monitor = MarketMonitor(spark, output_folder(spark, output_dir, "monitor"), thresholds)
+    monitor = MarketMonitor(spark, output_folder(spark, output_dir, "monitor"), thresholds, period=period)
     return _watch(spark, data_dir, monitor, callbacks).drop("data")
 
 
@@ -111,9 +127,11 @@ def stream_high_impact_alerts(
     output_dir: str | None = None,
     thresholds: Thresholds = Thresholds(),
     callbacks: Sequence[Callback] = (),
+    period: str = "month",
 ) -> DataFrame:
     """The monitor's events with an impact above 0.5 of either sign, stored as JSON and passed to ``callbacks``."""
-    monitor = MarketMonitor(spark, output_folder(spark, output_dir, "alerts"), thresholds, alerts_only=True)
+    folder = output_folder(spark, output_dir, "alerts")
+    monitor = MarketMonitor(spark, folder, thresholds, alerts_only=True, period=period)
     return _watch(spark, data_dir, monitor, callbacks).select(*EVENT_KEY, "impact_score")
 
 

@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from tickertone.cluster import materialize, output_folder, run_together, spread
 from tickertone.functions.sentiment import LABELS
-from tickertone.models import bayes_search
-from tickertone.models.bayes import sum_terms
-from tickertone.models.sentiment import fit_sentiment, split_documents, store_sentiment_model
-from tickertone.models.term_model import TermModel, with_model_sentiment
+from tickertone.models.text import bayes_search
+from tickertone.models.text.bayes import sum_terms
+from tickertone.models.text.sentiment import fit_sentiment, split_documents, store_sentiment_model
+from tickertone.models.text.term_model import TermModel, with_model_sentiment
 from tickertone.models.validation import cross_validate
 from tickertone.operators.comparison import scorer_agreement
 from tickertone.operators.lexicon import with_content_tokens, with_lexicon_scores

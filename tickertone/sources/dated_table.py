@@ -6,17 +6,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.cluster import materialize
-from tickertone.functions.times import utc_day
+from tickertone.functions.times import format_time, utc_day, utc_midnight
 from tickertone.sources import folders
 from tickertone.sources.sinks import TIMESTAMP_FORMAT
 from tickertone.sources.tables import small_table
 
-_PERIOD_LENGTHS = {"year": len("yyyy"), "month": len("yyyy-MM"), "day": len("yyyy-MM-dd")}
+# A period is named by the start of an ISO time.
+_PERIOD_LENGTHS = {
+    "year": len("yyyy"),
+    "month": len("yyyy-MM"),
+    "day": len("yyyy-MM-dd"),
+    "hour": len("yyyy-MM-ddTHH"),
+}
 
 
 @dataclass(frozen=True)
 class DatedTable:
-    """A table with one partition per year, month or day of its ``time`` column, and one writer at a time.
+    """A table with one partition per year, month, day or hour of its ``time`` column, and one writer at a time.
 
     An upsert rewrites only the periods that it touches, so choose the period by how much one of them holds.
     """
@@ -29,10 +35,15 @@ class DatedTable:
     period: str = "month"
     file_format: str = "parquet"
 
+    def __post_init__(self) -> None:
+        if self.period not in _PERIOD_LENGTHS:
+            raise ValueError(f"Unknown period {self.period!r}; choose from {', '.join(_PERIOD_LENGTHS)}.")
+
     def period_column(self, rows: DataFrame) -> Column:
         """The ``period`` of each of ``rows``, as text that sorts in time order."""
-        day = F.col(self.time) if dict(rows.dtypes)[self.time] == "date" else utc_day(self.time)
-        return F.substring(day.cast("string"), 1, _PERIOD_LENGTHS[self.period]).alias("period")
+        time = utc_midnight(self.time) if dict(rows.dtypes)[self.time] == "date" else self.time
+        name = format_time(time) if self.period == "hour" else utc_day(time).cast("string")
+        return F.substring(name, 1, _PERIOD_LENGTHS[self.period]).alias("period")
 
     def periods_of(self, rows: DataFrame) -> set[str]:
         """The periods that ``rows`` fall in. Their number is bounded by the calendar."""
@@ -57,6 +68,7 @@ class DatedTable:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows without looking at the stored ones."""
+        self._check_period()
         self._write(rows, "append")
 
     def upsert(self, changes: DataFrame) -> None:
@@ -66,6 +78,7 @@ class DatedTable:
         rows. The merged periods are therefore staged in full first, and ``recover`` publishes what a stopped upsert
         left there. Applying the same changes again alters nothing.
         """
+        self._check_period()
         self.recover()
         touched = set()
         if stored := self.stored_periods():
@@ -94,6 +107,11 @@ class DatedTable:
     def _staging(self) -> str:
         return f"{self.path}/_staging"
 
+    def _check_period(self) -> None:
+        """Under another period, an upsert would not find the stored rows and would add their keys a second time."""
+        if any(len(name) != _PERIOD_LENGTHS[self.period] for name in self.stored_periods()):
+            raise ValueError(f"{self.path} is not partitioned by {self.period}.")
+
     def _publish(self, staged: str) -> None:
         self._write(self.spark.read.schema(self.schema).parquet(f"{staged}/rows"), "overwrite")
 

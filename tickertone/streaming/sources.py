@@ -5,14 +5,22 @@ import math
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tickertone.cluster import task_count
 from tickertone.sources import folders
 from tickertone.sources.tables import SCHEMAS, read_table
 
+BATCH_BYTES_PER_TASK = 256 * 2**20
+
 
 def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive under ``path``, as a stream with the declared schema of ``table``."""
+    """The Parquet files that arrive under ``path``, as a stream with the declared schema of ``table``.
+
+    By default a backlog is taken in batches that suit the session's shuffles, so a stop loses little work.
+    """
     reader = spark.readStream.schema(SCHEMAS[table])
-    return (reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader).parquet(str(path))
+    if files_per_batch:
+        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(str(path))
+    return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_TASK * task_count(spark)).parquet(str(path))
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str, batches: int = 1) -> DataFrame:

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from tickertone.cluster import materialize, run_together
 from tickertone.functions.sentiment import score_of_label
 from tickertone.functions.times import utc_day
-from tickertone.models.term_model import TermModel, with_model_sentiment
+from tickertone.models.text.term_model import TermModel, with_model_sentiment
 from tickertone.operators import events
 from tickertone.operators.events import WINDOW_KEY, Thresholds
 from tickertone.operators.feature_table import FEATURE_COLUMNS, FEATURE_SCHEMA, bucket_counts, with_prices, with_rates
@@ -39,7 +39,7 @@ class Sink(NamedTuple):
     """Where and how often a stream stores its results.
 
     ``interval`` is the time between batches; without one the stream ends when it has caught up. ``period`` is
-    'year', 'month' or 'day': how much of a table one late row causes to be rewritten.
+    'year', 'month', 'day' or 'hour': how much of a table one late row causes to be rewritten.
     """
 
     folder: str
