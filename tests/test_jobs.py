@@ -1,4 +1,7 @@
-"""What every job has in common: it copes with empty tables, and it can be run from the command line."""
+"""What every job has in common: it copes with empty tables, is documented, and runs from the command line."""
+
+import re
+from pathlib import Path
 
 import pytest
 
@@ -8,6 +11,7 @@ from tickertone.operators.events import Thresholds
 from tickertone.plans import monitoring
 
 JOBS = cli.jobs()
+JOB_GUIDE = (Path(__file__).parents[1] / "docs" / "jobs.md").read_text(encoding="utf-8")
 
 # The jobs that report totals even when there is nothing to count.
 TOTAL_ROWS = {
@@ -24,9 +28,18 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"))
 
 
+def documented_columns(name):
+    """The names and types that the guide lists for a job, where it writes them as runs: `a, b` (type)."""
+    section = JOB_GUIDE.split(f"### {name}\n")[1].split("\n#")[0]
+    runs = re.findall(r"`([^`]+)`\s\((\S+)\)", section.split("- Columns:")[1])
+    return [(column, kind) for columns, kind in runs for column in re.findall(r"\w+", columns)]
+
+
 @pytest.mark.parametrize("name", JOBS)
-def test_empty_tables_give_an_empty_result(spark, empty_dir, name):
-    assert len(JOBS[name](spark, empty_dir).collect()) == TOTAL_ROWS.get(name, 0)
+def test_empty_tables_give_an_empty_result_with_the_documented_columns(spark, empty_dir, name):
+    result = JOBS[name](spark, empty_dir)
+    assert len(result.collect()) == TOTAL_ROWS.get(name, 0)
+    assert result.dtypes == documented_columns(name)
 
 
 def test_jobs_are_listed_and_described(capsys):

@@ -1,7 +1,5 @@
 """Numbers as the jobs read them: a value is finite or it is null."""
 
-import sys
-
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -14,9 +12,10 @@ _DECIMAL_NUMBER = r"^\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
 def finite(value: Column | str) -> Column:
     """``value``, or null where it is NaN or infinite."""
     value = F.col(value) if isinstance(value, str) else value
-    return F.when(F.abs(value) <= sys.float_info.max, value)
+    # Infinity times zero is NaN. Within ``when``, a costly value would be computed once for the test and once again.
+    return F.nanvl(value * 0 + value, F.lit(None))
 
 
 def parse_number(text: Column | str) -> Column:
     """Decimal text as a finite double; null for anything else."""
-    return finite(F.regexp_substr(text, F.lit(_DECIMAL_NUMBER)).try_cast("double"))
+    return finite(F.regexp_extract(text, _DECIMAL_NUMBER, 0).try_cast("double"))

@@ -50,10 +50,10 @@ class TrainingRun:
         calls = tested.selectExpr(
             *BAR_KEY, "int(label) AS label", "outputs[0] AS prob_up", "int(outputs[0] > 0.5) AS prediction"
         )
-        scored = calls.selectExpr("symbol", "label AS y_true", "prediction AS y_pred", "prob_up AS score")
+        scored = _for_metrics(calls, "prob_up AS score")
         figures += [
             metrics.classifier_summary(scored, ["symbol"]),
-            metrics.area_under_roc(scored, ["symbol"]).drop("n_rows"),
+            metrics.area_under_roc(scored, ["symbol"], small_groups=True).drop("n_rows"),
             models.selectExpr("symbol", "map_from_arrays(features, importances) AS feature_importance", "error"),
         ]
         self._report(figures, *_ACCURACY_SUMMARY)
@@ -71,11 +71,11 @@ class TrainingRun:
         likeliest = "int(array_position(outputs, array_max(outputs))) - 1 AS prediction"
         calls = tested.selectExpr("model", *BAR_KEY, "int(label) AS label", "outputs AS class_probs", likeliest)
         keys = ["symbol", "model"]
-        scored = calls.selectExpr(*keys, "label AS y_true", "prediction AS y_pred", "class_probs AS scores")
+        scored = _for_metrics(calls, "model", "class_probs AS scores")
         per_model = "collect_list(struct(model, struct(accuracy, precision, recall, f1, auc)))"
         quality = (
             metrics.classifier_summary(scored, keys)
-            .join(metrics.one_against_rest_auc(scored, keys), keys)
+            .join(metrics.one_against_rest_auc(scored, keys, small_groups=True), keys)
             .groupBy("symbol")
             .agg(F.expr(f"map_from_entries({per_model}) AS models"), F.expr("avg(accuracy) AS accuracy"))
         )
@@ -116,3 +116,8 @@ class TrainingRun:
         totals = results.selectExpr("count(*) AS symbols", "count_if(status = 'ok') AS trained", *overall)
         outputs = {f"{self._folder}/results": results, f"{self._folder}/overall": totals}
         run_together(self._spark, [partial(write_json, rows, path) for path, rows in outputs.items()])
+
+
+def _for_metrics(calls: DataFrame, *columns: str) -> DataFrame:
+    """A classifier's calls under the metrics' column names, shuffled once for all figures per symbol."""
+    return calls.selectExpr("symbol", "label AS y_true", "prediction AS y_pred", *columns).repartition("symbol")

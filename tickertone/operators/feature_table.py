@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tickertone.cluster import partition_by
 from tickertone.functions.sentiment import score_of_label
 from tickertone.functions.times import floor_time, utc_day, utc_midnight
 from tickertone.operators.posts import attach_scores, valid_posts
@@ -106,7 +107,7 @@ def compound_sentiment(days: DataFrame) -> DataFrame:
 
 def price_series(days: DataFrame) -> DataFrame:
     """The series to forecast: a symbol's ``by_day`` rows that have a close or, if none has, its sentiment index."""
-    usable = _with_index(days).where("stands_in OR close IS NOT NULL")
+    usable = _with_index(partition_by(days, "symbol")).where("stands_in OR close IS NOT NULL")
     return _with_quiet_days(usable, "stands_in").selectExpr(
         *BAR_KEY, "IF(stands_in, index_value, close) AS close", "avg_sentiment", "tweet_volume"
     )

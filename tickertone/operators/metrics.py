@@ -1,6 +1,7 @@
 """Model quality. Each function takes a table of predictions and the columns to group by, and scores all groups at once.
 
 Predictions hold the truth as ``y_true``, and the model's answer as ``y_pred`` or as a ``score`` for ranking.
+Groups may be of any size. Where all of them are known to fit one task, ``small_groups`` saves the work of cutting them.
 """
 
 from collections.abc import Sequence
@@ -79,11 +80,11 @@ def classifier_summary(predictions: DataFrame, keys: Keys) -> DataFrame:
     )
 
 
-def _by_falling_score(predictions: DataFrame, keys: Keys) -> DataFrame:
+def _by_falling_score(predictions: DataFrame, keys: Keys, small_groups: bool = False) -> DataFrame:
     per_score = predictions.groupBy(*keys, "score").agg(
         F.expr("count_if(y_true = 1) AS positives"), F.expr("count_if(y_true = 0) AS negatives")
     )
-    return with_running_sums(per_score, keys, [F.desc("score")], "positives", "negatives")
+    return with_running_sums(per_score, keys, [F.desc("score")], "positives", "negatives", small_groups=small_groups)
 
 
 def roc_points(predictions: DataFrame, keys: Keys) -> DataFrame:
@@ -98,11 +99,11 @@ def roc_points(predictions: DataFrame, keys: Keys) -> DataFrame:
     )
 
 
-def area_under_roc(predictions: DataFrame, keys: Keys) -> DataFrame:
+def area_under_roc(predictions: DataFrame, keys: Keys, small_groups: bool = False) -> DataFrame:
     """The chance that a positive row outscores a negative one, ties counting half; null with only one class."""
     pairs_won = "sum(negatives * (running_positives - positives / 2))"
     return (
-        _by_falling_score(predictions, keys)
+        _by_falling_score(predictions, keys, small_groups)
         .groupBy(*keys)
         .agg(
             F.expr("sum(positives + negatives) AS n_rows"),
@@ -111,14 +112,14 @@ def area_under_roc(predictions: DataFrame, keys: Keys) -> DataFrame:
     )
 
 
-def one_against_rest_auc(predictions: DataFrame, keys: Keys) -> DataFrame:
+def one_against_rest_auc(predictions: DataFrame, keys: Keys, small_groups: bool = False) -> DataFrame:
     """The mean AUC of the classes that occur, each ranked by its entry of ``scores``; a null entry skips its class."""
     per_class = (
         predictions.selectExpr(*keys, "y_true", "posexplode(scores) AS (class_value, score)")
         .where("score IS NOT NULL")
         .withColumn("y_true", F.expr("int(y_true = class_value)"))
     )
-    areas = area_under_roc(per_class, [*keys, "class_value"])
+    areas = area_under_roc(per_class, [*keys, "class_value"], small_groups)
     return areas.groupBy(*keys).agg(F.expr("max(n_rows) AS n_rows"), F.expr("avg(auc) AS auc"))
 
 

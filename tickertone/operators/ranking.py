@@ -63,13 +63,9 @@ def with_draw_position(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """
     digits = math.ceil(math.log(_PIECES_PER_TASK * task_count(rows.sparkSession), 16))
     pieces = rows.withColumn("_piece", F.substring("draw", 1, digits))
-    in_order = Window.partitionBy(*keys).orderBy("_piece")
     sizes = pieces.groupBy(*keys, "_piece").count()
-    offsets = sizes.select(
-        *keys,
-        "_piece",
-        (F.sum("count").over(in_order) - F.col("count")).alias("_before"),
-        F.sum("count").over(in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)).alias("_size"),
+    offsets = with_running_sums(sizes, keys, [F.col("_piece")], "count", small_groups=True).selectExpr(
+        *keys, "_piece", "running_count - count AS _before", "total_count AS _size"
     )
     place = F.row_number().over(Window.partitionBy(*keys, "_piece").orderBy("draw"))
     placed = partition_by(pieces, *keys, "_piece").withColumn("_place", place).join(offsets, [*keys, "_piece"])
@@ -81,17 +77,25 @@ def _ordered_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[Column
     return materialize(rows.repartitionByRange(*keys, *order).withColumn("_piece", F.spark_partition_id()))
 
 
-def with_running_sums(rows: DataFrame, keys: Sequence[str], order: Sequence[Column], *columns: str) -> DataFrame:
-    """Add ``running_<column>``, the sum up to and including the row, and the group's ``total_<column>``."""
+def with_running_sums(
+    rows: DataFrame, keys: Sequence[str], order: Sequence[Column], *columns: str, small_groups: bool = False
+) -> DataFrame:
+    """Add ``running_<column>``, the sum up to and including the row, and the group's ``total_<column>``.
+
+    ``small_groups`` are known to fit one task, as a symbol's days do, and are not cut.
+    """
+    if small_groups:
+        so_far = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+        whole_group = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        running = {f"running_{name}": F.sum(name).over(so_far) for name in columns}
+        return rows.withColumns(running | {f"total_{name}": F.sum(name).over(whole_group) for name in columns})
     pieces = _ordered_pieces(rows, keys, order)
-    in_order = Window.partitionBy(*keys).orderBy("_piece")
-    whole_group = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     sums = pieces.groupBy(*keys, "_piece").agg(*[F.sum(name).alias(name) for name in columns])
-    offsets = sums.select(
+    offsets = with_running_sums(sums, keys, [F.col("_piece")], *columns, small_groups=True).selectExpr(
         *keys,
         "_piece",
-        *[(F.sum(name).over(in_order) - F.col(name)).alias(f"_before_{name}") for name in columns],
-        *[F.sum(name).over(whole_group).alias(f"total_{name}") for name in columns],
+        *[f"running_{name} - {name} AS _before_{name}" for name in columns],
+        *[f"total_{name}" for name in columns],
     )
     within_piece = Window.partitionBy(*keys, "_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     summed = pieces.withColumns({f"_within_{name}": F.sum(name).over(within_piece) for name in columns})

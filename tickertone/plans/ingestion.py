@@ -54,22 +54,22 @@ def parse_keyed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def parse_array_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secondary provider's daily and intraday bars, from parallel lists that may differ in length."""
-    return providers.array_bars(_responses(spark, data_dir)).drop("provider", "fetched_at")
+    return providers.array_bars(spread(_responses(spark, data_dir))).drop("provider", "fetched_at")
 
 
 def parse_record_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fallback provider's daily and intraday bars under the common column names, without dividends or splits."""
-    return providers.record_bars(_responses(spark, data_dir)).drop("provider", "fetched_at")
+    return providers.record_bars(spread(_responses(spark, data_dir))).drop("provider", "fetched_at")
 
 
 def combine_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily and intraday bars of all providers in one table, each with the response that it came from."""
-    return providers.provider_bars(_responses(spark, data_dir))
+    return providers.provider_bars(spread(_responses(spark, data_dir)))
 
 
 def parse_indicator_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicator series that a provider supplied, as a long table."""
-    return providers.indicator_series(_responses(spark, data_dir))
+    return providers.indicator_series(spread(_responses(spark, data_dir)))
 
 
 def company_profiles(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -5,7 +5,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.functions.arrays import last_per_key
+from tickertone.functions.arrays import last_per_key, once
 from tickertone.functions.json import (
     is_json_document,
     is_json_list,
@@ -129,6 +129,7 @@ def record_bars(responses: DataFrame) -> DataFrame:
     """The fallback provider's bars: a list of records. A daily bar keeps the day as written, whatever its offset."""
     schema = f"array<{_members(('Date', 'Datetime', *_RECORD_FIELDS), 'variant')}>"
     day, moment = leading_day(json_string("record.Date")), parse_time(json_string("record.Datetime"))
+    bar_time = F.when(F.col("endpoint") == "daily", utc_midnight(day)).otherwise(moment)
     return (
         _answers(responses, "fallback", *_BAR_ENDPOINTS)
         .where(is_json_list("payload"))
@@ -136,7 +137,7 @@ def record_bars(responses: DataFrame) -> DataFrame:
         .select(
             *_RESPONSE,
             F.expr("position + 1 AS entry_no"),
-            F.when(F.col("endpoint") == "daily", utc_midnight(day)).otherwise(moment).alias("bar_time"),
+            once(bar_time).alias("bar_time"),
             *[json_number(f"record.{field}").alias(name) for field, name in zip(_RECORD_FIELDS, BAR_VALUES)],
         )
         .where("bar_time IS NOT NULL")
