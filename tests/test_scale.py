@@ -12,6 +12,7 @@ from tests.support import assert_same_rows, run_sql
 from tickertone.cluster import output_folder, shared_folder
 from tickertone.operators import feature_sets, ranking
 from tickertone.operators.lexicon import with_lexicon_scores
+from tickertone.operators.lookup import with_entries
 from tickertone.operators.posts import attach_labels
 from tickertone.plans import collection, dashboard, datasets, evaluation, features, indicators, text
 from tickertone.sources import landing, providers
@@ -32,6 +33,14 @@ def settings(spark, **values):
         spark.conf.unset(name)
 
 
+def assert_split_by_adaptive_execution(joined, n_rows):
+    sizes = {"adaptive_skewJoin_skewedPartitionThresholdInBytes": "1k", "adaptive_advisoryPartitionSizeInBytes": "1k"}
+    spark = joined.sparkSession
+    with settings(spark, autoBroadcastJoinThreshold=-1, adaptive_skewJoin_skewedPartitionFactor=2, **sizes):
+        assert len(joined.collect()) == n_rows
+        assert "skew=true" in plan_of(joined)
+
+
 @pytest.fixture
 def skewed(spark):
     """Rows of which one key holds a third."""
@@ -94,11 +103,13 @@ def test_symbols_and_columns_reach_the_scans(spark, odd_dir):
 def test_a_post_with_very_many_copies_is_split_between_tasks(spark, skewed):
     posts = skewed.selectExpr("'A' AS symbol", "key AS post_id", "sha(string(id)) AS text")
     labels = skewed.selectExpr("'A' AS symbol", "key AS post_id", "string(key % 3) AS sentiment")
-    sizes = {"adaptive_skewJoin_skewedPartitionThresholdInBytes": "1k", "adaptive_advisoryPartitionSizeInBytes": "1k"}
-    with settings(spark, autoBroadcastJoinThreshold=-1, adaptive_skewJoin_skewedPartitionFactor=2, **sizes):
-        labelled = attach_labels(posts, labels)
-        assert len(labelled.collect()) == 30_000
-        assert "skew=true" in plan_of(labelled)
+    assert_split_by_adaptive_execution(attach_labels(posts, labels), skewed.count())
+
+
+def test_a_text_with_very_many_copies_is_split_where_the_dictionary_is_joined(spark, skewed):
+    texts = skewed.selectExpr("array(string(key)) AS words", "sha(string(id)) AS author")
+    dictionary = spark.range(500).selectExpr("string(id) AS word", "id AS entry")
+    assert_split_by_adaptive_execution(with_entries(texts, dictionary, max_inline_words=3), skewed.count())
 
 
 def test_piecewise_windows_equal_plain_ones(skewed):

@@ -1,10 +1,13 @@
 """Numbers as the jobs read them: a value is finite or it is null."""
 
+from fractions import Fraction
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Values this close count as equal, so that floating-point noise never flips a flag or becomes a divisor.
 TOLERANCE = 1e-9
+DECIMALS = 9
 
 _DECIMAL_NUMBER = r"^\s*[+-]?(?:\d+\.?\d*|\.\d+)(?:[eE][+-]?\d+)?\s*\z"
 
@@ -19,3 +22,16 @@ def finite(value: Column | str) -> Column:
 def parse_number(text: Column | str) -> Column:
     """Decimal text as a finite double; null for anything else."""
     return finite(F.regexp_extract(text, _DECIMAL_NUMBER, 0).try_cast("double"))
+
+
+def without_noise(value: Column | str) -> Column:
+    """``value`` rounded for comparing it with a threshold, so that a move of exactly 2 % is neither more nor less."""
+    return F.round(value, DECIMALS)
+
+
+def share_of(total: Column, share: float) -> Column:
+    """``floor(share * total)`` of a count, in whole numbers so that no product falls just short."""
+    if not 0 <= share <= 1:
+        raise ValueError(f"A share must lie between 0 and 1, not at {share}.")
+    fraction = Fraction(share).limit_denominator(10_000)
+    return F.call_function("div", total.cast("bigint") * fraction.numerator, F.lit(fraction.denominator))

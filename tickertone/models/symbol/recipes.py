@@ -4,16 +4,15 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.cluster import partition_by
-from tickertone.functions.series import SO_FAR, WHOLE_SERIES
+from tickertone.functions.numbers import share_of
 from tickertone.operators import selection
-from tickertone.operators.feature_sets import DAILY_FEATURE_SETS, feature_columns, names
-from tickertone.operators.labels import TRAIN_SHARE, share_of, with_next_day_labels
+from tickertone.operators.feature_sets import DAILY_FEATURE_SETS, all_filled, feature_columns, names
+from tickertone.operators.labels import TRAIN_SHARE, by_date, split_at, whole_series, with_next_day_labels
 
-_SO_FAR, _IN_ALL = (window.format(key="symbol", time="trade_date") for window in (SO_FAR, WHOLE_SERIES))
 _BOOKKEEPING = ("symbol", "trade_date", "label", "position", "split", "n_days", "n_train", "n_test", "status")
 
 
@@ -45,25 +44,23 @@ class Recipe:
         """
         features = DAILY_FEATURE_SETS[self.feature_set](days)
         available = feature_columns(features)
-        complete = " AND ".join(f"{name} IS NOT NULL" for name in available if features.schema[name].nullable)
-        label = f"IF({complete or 'true'}, {self.label}, NULL) AS label"
-        training_samples = share_of(f"n_labelled - {self.reach}", self.train_share)
+        label = F.when(all_filled(features, available), F.col(self.label))
+        counts = {
+            "position": F.count("label").over(by_date()),
+            "n_labelled": F.count("label").over(whole_series()),
+            "n_days": F.count("*").over(whole_series()),
+        }
+        n_labelled, n_train = F.col("n_labelled"), F.col("n_train")
+        training_samples = share_of(n_labelled - self.reach, self.train_share)
+        split = F.when(F.col("label").isNotNull(), split_at(F.col("position"), n_train))
         return (
             with_next_day_labels(features)
-            .selectExpr("symbol", "trade_date", *(self.inputs or available), label)
-            .selectExpr(
-                "*",
-                f"count(label) {_SO_FAR} AS position",
-                f"count(label) {_IN_ALL} AS n_labelled",
-                f"count(*) {_IN_ALL} AS n_days",
-            )
-            .selectExpr("*", f"least({self.reach} + {training_samples}, n_labelled) AS n_train")
-            .selectExpr(
-                "* EXCEPT (n_labelled)",
-                "n_labelled - n_train AS n_test",
-                "CASE WHEN label IS NULL THEN NULL WHEN position <= n_train THEN 'train' ELSE 'test' END AS split",
-                f"{self._status()} AS status",
-            )
+            .withColumn("label", label)
+            .selectExpr("symbol", "trade_date", *(self.inputs or available), "label")
+            .withColumns(counts)
+            .withColumn("n_train", F.least(self.reach + training_samples, n_labelled))
+            .withColumns({"n_test": n_labelled - n_train, "split": split, "status": self._status(n_labelled, n_train)})
+            .drop("n_labelled")
         )
 
     @property
@@ -86,16 +83,15 @@ class Recipe:
         """The test rows of a ``data_set``, with the training rows that their windows may reach back to."""
         return data.where(f"status = 'ok' AND label IS NOT NULL AND position > n_train - {self.reach}")
 
-    def _status(self) -> str:
-        trained = "IF(position <= n_train, label, NULL)"
-        reasons = {
-            "insufficient_data": f"n_days < {self.min_days} OR n_labelled < {self.min_labelled} OR n_train = 0",
-            "insufficient_sequences": f"least(n_train, n_labelled - n_train + {self.reach}) <= {self.window}",
-        }
+    def _status(self, n_labelled: Column, n_train: Column) -> Column:
+        too_few_rows = (F.col("n_days") < self.min_days) | (n_labelled < self.min_labelled) | (n_train == 0)
+        shorter_split = F.least(n_train, n_labelled - n_train + self.reach)
+        status = F.when(too_few_rows, "insufficient_data").when(shorter_split <= self.window, "insufficient_sequences")
         if self.needs_two_labels:
-            reasons["single_class"] = f"min({trained}) {_IN_ALL} = max({trained}) {_IN_ALL}"
-        cases = " ".join(f"WHEN {condition} THEN '{reason}'" for reason, condition in reasons.items())
-        return f"CASE {cases} ELSE 'ok' END"
+            training_label = F.when(F.col("position") <= n_train, F.col("label"))
+            lowest, highest = (extreme(training_label).over(whole_series()) for extreme in (F.min, F.max))
+            status = status.when(lowest == highest, "single_class")
+        return status.otherwise("ok")
 
 
 def input_columns(data: DataFrame) -> list[str]:

@@ -76,9 +76,9 @@ def walk_forward(
         .applyInPandas(test_blocks, "symbol string, trade_date date, block int, n_train bigint, hit boolean")
         .groupBy("symbol", F.col("block").alias("fold"), "n_train")
         .agg(
-            F.expr("count(*) AS n_test"),
-            F.expr("min(trade_date) AS first_date"),
-            F.expr("max(trade_date) AS last_date"),
+            F.count("*").alias("n_test"),
+            F.min("trade_date").alias("first_date"),
+            F.max("trade_date").alias("last_date"),
             F.expr("avg(int(hit)) AS accuracy"),
         )
     )

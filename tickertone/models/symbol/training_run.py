@@ -77,7 +77,7 @@ class TrainingRun:
             metrics.classifier_summary(scored, keys)
             .join(metrics.one_against_rest_auc(scored, keys, small_groups=True), keys)
             .groupBy("symbol")
-            .agg(F.expr(f"map_from_entries({per_model}) AS models"), F.expr("avg(accuracy) AS accuracy"))
+            .agg(F.expr(f"map_from_entries({per_model}) AS models"), F.avg("accuracy").alias("accuracy"))
         )
         self._report([quality, models.groupBy("symbol").agg(F.max("error").alias("error"))], *_ACCURACY_SUMMARY)
         return calls

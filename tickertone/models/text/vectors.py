@@ -18,6 +18,7 @@ class SparseRows:
     values: np.ndarray
 
     def with_values(self, values: np.ndarray) -> "SparseRows":
+        """The same cells with other values."""
         return SparseRows(self.shape, self.rows, self.columns, values)
 
     def select(self, wanted_rows: np.ndarray, columns: np.ndarray) -> "SparseRows":
@@ -51,6 +52,7 @@ class Vocabulary:
 
     @classmethod
     def from_table(cls, vocabulary: DataFrame) -> "Vocabulary":
+        """Load what ``fit_vocabulary`` gave, in the order of its terms."""
         table = vocabulary.select("term", "idf").toArrow().sort_by("term")
         return cls(table["term"].combine_chunks(), table["idf"].to_numpy())
 

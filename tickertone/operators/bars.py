@@ -14,7 +14,7 @@ def current_bars(loads: DataFrame, order: str = "load_id", keys: tuple[str, ...]
     Reloads are merged before the shuffle. What remains of a symbol is bounded by the calendar, however many rows it
     had, which is what lets later steps keep each symbol's series in one task.
     """
-    latest = loads.groupBy(*keys).agg(*[F.expr(f"max_by({name}, {order}) AS {name}") for name in BAR_VALUES])
+    latest = loads.groupBy(*keys).agg(*[F.max_by(name, order).alias(name) for name in BAR_VALUES])
     return latest.withColumns({name: finite(name) for name in BAR_VALUES})
 
 

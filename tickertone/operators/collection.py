@@ -56,7 +56,7 @@ def nest_posts(collected: DataFrame, watchlist: DataFrame, per_symbol: int, coll
     lists = collected.groupBy("symbol").agg(newest_first["post"].alias("posts"))
     metadata = F.struct(
         F.lit(collected_at).alias("collection_timestamp"),
-        F.expr("count(*) AS total_symbols"),
+        F.count("*").alias("total_symbols"),
         F.expr("sum(size(posts)) AS total_tweets"),
     )
     return (

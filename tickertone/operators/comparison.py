@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TARGET_ACCURACY = 0.8
@@ -17,13 +17,13 @@ def leaderboard(runs: DataFrame, target: float = TARGET_ACCURACY) -> DataFrame:
         .agg(F.expr(f"max_by(IF({succeeded}, struct(accuracy, auc), NULL), struct(written_at, report_id)) AS run"))
     )
     per_type = latest.groupBy("model_type").agg(
-        F.expr("count(*) AS runs"),
-        F.expr("count(run) AS successful_runs"),
-        F.expr("avg(run.accuracy) AS mean_accuracy"),
-        F.expr("max(run.accuracy) AS best_accuracy"),
-        F.expr("min(run.accuracy) AS worst_accuracy"),
+        F.count("*").alias("runs"),
+        F.count("run").alias("successful_runs"),
+        F.avg("run.accuracy").alias("mean_accuracy"),
+        F.max("run.accuracy").alias("best_accuracy"),
+        F.min("run.accuracy").alias("worst_accuracy"),
         F.expr("min(IF(run IS NULL, NULL, struct(-run.accuracy, symbol))).symbol AS best_symbol"),
-        F.expr("avg(run.auc) AS mean_auc"),
+        F.avg("run.auc").alias("mean_auc"),
     )
     return per_type.selectExpr(
         "*",
@@ -49,16 +49,22 @@ def strongest_features(runs: DataFrame, k: int = 5) -> DataFrame:
 def scorer_agreement(messages: DataFrame, labels: tuple[str, ...], first: str, second: str) -> DataFrame:
     """How often two scorers, given as columns, use and hit each of ``labels``, with a last row over 'all'."""
 
-    def tally(label: str) -> str:
-        def has(column: str) -> str:
-            return "true" if label == "all" else f"{column} = '{label}'"
+    def tally(label: str) -> Column:
+        def has(column: str) -> Column:
+            return F.lit(True) if label == "all" else F.col(column) == label
 
-        counts = [f"count_if({has(scorer)}) AS {scorer}_rows" for scorer in (first, second)]
-        shares = [f"avg(IF({has('label')}, int({name} = label), NULL)) AS {name}_accuracy" for name in (first, second)]
-        return f"struct('{label}' AS label, count_if({has('label')}) AS true_rows, {', '.join(counts + shares)})"
+        def accuracy(scorer: str) -> Column:
+            return F.avg(F.when(has("label"), (F.col(scorer) == F.col("label")).cast("int")))
 
-    tallies = messages.selectExpr(f"array({', '.join(map(tally, (*labels, 'all')))}) AS tallies")
-    return tallies.selectExpr("inline(tallies)").selectExpr("*", f"{first}_accuracy - {second}_accuracy AS improvement")
+        return F.struct(
+            F.lit(label).alias("label"),
+            F.count_if(has("label")).alias("true_rows"),
+            *[F.count_if(has(scorer)).alias(f"{scorer}_rows") for scorer in (first, second)],
+            *[accuracy(scorer).alias(f"{scorer}_accuracy") for scorer in (first, second)],
+            (accuracy(first) - accuracy(second)).alias("improvement"),
+        )
+
+    return messages.agg(F.array(*map(tally, (*labels, "all"))).alias("tallies")).select(F.inline("tallies"))
 
 
 def with_best(results: DataFrame, models: Sequence[str]) -> DataFrame:

@@ -13,7 +13,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertone.functions.numbers import finite
+from tickertone.functions.numbers import DECIMALS, finite, without_noise
 from tickertone.functions.times import add_minutes, floor_time
 from tickertone.operators.posts import POST_KEY, attach_scores, timed_posts
 
@@ -70,30 +70,30 @@ def sliding_activity(marks: DataFrame) -> DataFrame:
         .withColumn("window_end", F.explode(window_ends()))
         .where("counted_until IS NULL OR window_end > counted_until")
         .groupBy(*WINDOW_KEY)
-        .agg(F.expr("count(*) AS tweet_count"), F.expr("avg(score) AS avg_sentiment"))
+        .agg(F.count("*").alias("tweet_count"), F.avg("score").alias("avg_sentiment"))
     )
 
 
-def _volume_factor(thresholds: Thresholds) -> str:
-    return f"least(tweet_count / {thresholds.full_impact_posts}, 1)"
+def _volume_factor(thresholds: Thresholds) -> Column:
+    return F.least(F.col("tweet_count") / thresholds.full_impact_posts, F.lit(1.0))
 
 
 def spikes(windows: DataFrame, thresholds: Thresholds) -> DataFrame:
     """The windows with many posts. The impact is their mean score, damped while the posts are still few."""
     factor = _volume_factor(thresholds)
-    return windows.where(f"tweet_count >= {thresholds.spike_posts}").selectExpr(
+    return windows.where(F.col("tweet_count") >= thresholds.spike_posts).select(
         "symbol",
-        "window_end AS event_time",
+        F.col("window_end").alias("event_time"),
         "tweet_count",
         "avg_sentiment",
-        f"{factor} AS volume_factor",
-        f"avg_sentiment * {factor} AS impact_score",
+        factor.alias("volume_factor"),
+        (F.col("avg_sentiment") * factor).alias("impact_score"),
     )
 
 
 def moves_baseline(tweet_count: int, sentiment: float, baseline: float, thresholds: Thresholds) -> bool:
     """Whether a window is a shift of sentiment, which makes its mean the new baseline."""
-    return tweet_count >= thresholds.shift_posts and round(abs(sentiment - baseline), 9) >= thresholds.shift
+    return tweet_count >= thresholds.shift_posts and round(abs(sentiment - baseline), DECIMALS) >= thresholds.shift
 
 
 def track_baselines(windows: DataFrame, thresholds: Thresholds) -> DataFrame:
@@ -129,7 +129,7 @@ def track_baselines(windows: DataFrame, thresholds: Thresholds) -> DataFrame:
 
 def busy_windows(windows: DataFrame, thresholds: Thresholds) -> DataFrame:
     """The windows with enough posts for either kind of event."""
-    return windows.where(f"tweet_count >= {min(thresholds.spike_posts, thresholds.shift_posts)}")
+    return windows.where(F.col("tweet_count") >= min(thresholds.spike_posts, thresholds.shift_posts))
 
 
 def shifts(tracked: DataFrame) -> DataFrame:
@@ -153,67 +153,74 @@ def price_moves(quotes: DataFrame, thresholds: Thresholds) -> DataFrame:
         F.col("pc").alias("previous_close"),
         F.try_divide(finite("c") - finite("pc"), "pc").alias("impact_score"),
         F.coalesce(finite("v"), F.lit(0.0)).alias("volume"),
-    ).where(f"round(abs(impact_score), 9) >= {thresholds.price_move}D")
-
-
-def _event(event_type: str, time: str, description: str, impact: str, data: dict[str, str], **extras: str) -> str:
-    """SQL for a struct of all that follows the symbol in ``EVENT_SCHEMA``."""
-    extras = {"tweet_count": "0L", "price_change": "0D", "volume_spike": "0D"} | extras
-    figures = ", ".join(f"'{name}', double({value})" for name, value in data.items())
-    return f"""struct(
-        '{event_type}' AS event_type, {time} AS event_time, format_string({description}) AS description,
-        {impact} AS impact_score, {", ".join(f"{value} AS {name}" for name, value in extras.items())},
-        map({figures}) AS data)"""
+    ).where(without_noise(F.abs("impact_score")) >= thresholds.price_move)
+
+
+def _event(
+    event_type: str, time: str, description: Column, impact: Column, data: dict[str, Column], **extras: Column
+) -> Column:
+    """A struct of all that follows the symbol in ``EVENT_SCHEMA``. The ``extras`` that are not given are 0."""
+    zeros = {"tweet_count": F.lit(0).cast("bigint"), "price_change": F.lit(0.0), "volume_spike": F.lit(0.0)}
+    return F.struct(
+        F.lit(event_type).alias("event_type"),
+        F.col(time).alias("event_time"),
+        description.alias("description"),
+        impact.alias("impact_score"),
+        *[value.alias(name) for name, value in (zeros | extras).items()],
+        F.map_from_arrays(F.lit(list(data)), F.array(*data.values())).alias("data"),
+    )
 
 
 def post_events(tracked: DataFrame, thresholds: Thresholds) -> DataFrame:
     """The spikes and shifts of tracked windows, in ``EVENT_SCHEMA``. One window can give both."""
-    factor, change = _volume_factor(thresholds), "avg_sentiment - baseline"
+    count, mean, baseline = F.col("tweet_count"), F.col("avg_sentiment"), F.col("baseline")
+    factor, change = _volume_factor(thresholds), mean - baseline
     spike = _event(
         "tweet_spike",
-        "window_end",
-        f"'Tweet volume spike: %d tweets in {WINDOW_MINUTES} minutes', tweet_count",
-        f"avg_sentiment * {factor}",
-        {"tweet_count": "tweet_count", "avg_sentiment": "avg_sentiment", "volume_factor": factor},
-        tweet_count="tweet_count",
+        time="window_end",
+        description=F.format_string(f"Tweet volume spike: %d tweets in {WINDOW_MINUTES} minutes", count),
+        impact=mean * factor,
+        data={"tweet_count": count, "avg_sentiment": mean, "volume_factor": factor},
+        tweet_count=count,
     )
     shift = _event(
         "sentiment_change",
-        "window_end",
-        f"'Sentiment change: %.2f (%.2f vs %.2f)', {change}, avg_sentiment, baseline",
-        change,
-        {
-            "current_sentiment": "avg_sentiment",
-            "baseline_sentiment": "baseline",
+        time="window_end",
+        description=F.format_string("Sentiment change: %.2f (%.2f vs %.2f)", change, mean, baseline),
+        impact=change,
+        data={
+            "current_sentiment": mean,
+            "baseline_sentiment": baseline,
             "sentiment_change": change,
-            "tweet_count": "tweet_count",
+            "tweet_count": count,
         },
     )
-    fired = f"array(IF(tweet_count >= {thresholds.spike_posts}, {spike}, NULL), IF(shifted, {shift}, NULL))"
-    return tracked.selectExpr("symbol", f"inline(array_compact({fired}))")
+    fired = F.array(F.when(count >= thresholds.spike_posts, spike), F.when(F.col("shifted"), shift))
+    return tracked.select("symbol", F.inline(F.array_compact(fired)))
 
 
 def price_events(moves: DataFrame) -> DataFrame:
     """Price moves in ``EVENT_SCHEMA``; a repeated quote counts once."""
+    price, previous_close, change = F.col("price"), F.col("previous_close"), F.col("impact_score")
     move = _event(
         "price_movement",
-        "event_time",
-        "'Price movement: %.2f%% (%.2f vs %.2f)', 100 * impact_score, price, previous_close",
-        "impact_score",
-        {
-            "current_price": "price",
-            "previous_close": "previous_close",
-            "price_change_pct": "impact_score",
-            "volume": "volume",
+        time="event_time",
+        description=F.format_string("Price movement: %.2f%% (%.2f vs %.2f)", 100 * change, price, previous_close),
+        impact=change,
+        data={
+            "current_price": price,
+            "previous_close": previous_close,
+            "price_change_pct": change,
+            "volume": F.col("volume"),
         },
-        price_change="impact_score",
+        price_change=change,
     )
-    return moves.distinct().selectExpr("symbol", f"inline(array({move}))")
+    return moves.distinct().select("symbol", F.inline(F.array(move)))
 
 
 def high_impact(events: DataFrame, thresholds: Thresholds) -> DataFrame:
     """The events whose impact, of either sign, is above the alert threshold."""
-    return events.where(f"round(abs(impact_score), 9) > {thresholds.alert}D")
+    return events.where(without_noise(F.abs("impact_score")) > thresholds.alert)
 
 
 def _within(events: DataFrame, hours: float, as_of: datetime | None) -> Column:
@@ -234,7 +241,7 @@ def summarise_events(events: DataFrame, as_of: datetime | None = None) -> DataFr
     counts = (
         events.withColumn("recent", _within(events, 1, as_of))
         .groupBy("symbol", "event_type")
-        .agg(F.expr("count(*) AS events"), F.expr("count_if(recent) AS recent"))
+        .agg(F.count("*").alias("events"), F.expr("count_if(recent) AS recent"))
     )
 
     def summary(scope: str, *key: str) -> DataFrame:
@@ -242,7 +249,7 @@ def summarise_events(events: DataFrame, as_of: datetime | None = None) -> DataFr
             F.lit(scope).alias("scope"),
             F.concat(*key, F.lit("")).alias("group_name"),
             F.expr("coalesce(sum(events), 0) AS event_count"),
-            F.expr("count(DISTINCT symbol) AS symbol_count"),
+            F.count_distinct("symbol").alias("symbol_count"),
             F.expr("coalesce(sum(recent), 0) AS last_hour_count"),
         )
         return groups.drop(*key)

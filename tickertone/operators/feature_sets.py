@@ -7,7 +7,7 @@ Each takes one row per symbol and trading day and needs one shuffle. A few names
 import math
 from collections.abc import Iterable
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.arrays import once
@@ -27,17 +27,22 @@ def feature_columns(features: DataFrame) -> list[str]:
     return [name for name in features.columns if name not in BAR_KEY]
 
 
+def all_filled(rows: DataFrame, columns: Iterable[str]) -> Column:
+    """Whether none of these ``columns`` of ``rows`` is null."""
+    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns if rows.schema[name].nullable) or "true")
+
+
 def complete_cases(rows: DataFrame, wanted: Iterable[str], share: float = 1.0) -> DataFrame:
     """The rows in which at least ``share`` of the wanted columns are not null. Absent columns are not asked for.
 
     This avoids ``dropna``, which is one condition on all columns. The optimizer keeps a copy of such a condition for
     every combination of later aliases, so renaming the columns of a wide result would never finish planning.
     """
-    filled = [f"`{name}` IS NOT NULL" for name in wanted if name in rows.columns] or ["true"]
-    if share == 1:
-        return rows.where(" AND ".join(filled))
-    counted = rows.withColumn("_filled", once(F.expr(" + ".join(f"int({test})" for test in filled))))
-    return counted.where(F.col("_filled") >= math.ceil(share * len(filled))).drop("_filled")
+    present = [name for name in wanted if name in rows.columns]
+    if share == 1 or not present:
+        return rows.where(all_filled(rows, present))
+    counted = rows.withColumn("_filled", once(sum(rows[name].isNotNull().cast("int") for name in present)))
+    return counted.where(F.col("_filled") >= math.ceil(share * len(present))).drop("_filled")
 
 
 BASIC_FEATURES = [

@@ -39,7 +39,7 @@ def bucket_counts(
     else:
         scored = attach_scores(bucketed.groupBy(*keys, "post_id", "bucket_start").count(), labels)
     return scored.groupBy(*keys, "bucket_start").agg(
-        F.expr("sum(count) AS tweet_volume"),
+        F.sum("count").alias("tweet_volume"),
         F.expr("sum(IF(score > 0, count, 0)) AS positives"),
         F.expr("sum(IF(score < 0, count, 0)) AS negatives"),
     )
@@ -82,9 +82,9 @@ def by_day(features: DataFrame) -> DataFrame:
     repeated on all its buckets and so counts once.
     """
     return features.groupBy("symbol", utc_day("bucket_start").alias("trade_date")).agg(
-        *[F.expr(f"avg({name}) AS {name}") for name in SENTIMENT_RATES],
-        F.expr("sum(tweet_volume) AS tweet_volume"),
-        *[F.expr(f"max({name}) AS {name}") for name in BAR_VALUES if name in features.columns],
+        *[F.avg(name).alias(name) for name in SENTIMENT_RATES],
+        F.sum("tweet_volume").alias("tweet_volume"),
+        *[F.max(name).alias(name) for name in BAR_VALUES if name in features.columns],
     )
 
 

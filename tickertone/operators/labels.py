@@ -1,19 +1,21 @@
 """Labels from the next trading day, and splits that keep a series in time order."""
 
-from fractions import Fraction
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
+from tickertone.functions.numbers import share_of, without_noise
+
 TRAIN_SHARE = 0.8
 
 
-def _by_date():
+def by_date() -> WindowSpec:
+    """A symbol's days in order; an aggregate over it covers the days so far."""
     return Window.partitionBy("symbol").orderBy("trade_date")
 
 
-def _whole_series():
-    return _by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+def whole_series() -> WindowSpec:
+    """All of a symbol's days. It keeps the order of ``by_date``, so that Spark computes both in one pass."""
+    return by_date().rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
 def with_next_day_labels(
@@ -24,34 +26,34 @@ def with_next_day_labels(
     ``up`` is a higher close; ``up_1_5`` and the like are returns above each of ``rises``; ``five_class`` runs from 0,
     a fall of at least ``strong_move``, to 4, a greater rise, with the inner edges at half of it.
     """
-    edges = (-strong_move, -strong_move / 2, strong_move / 2, strong_move)
-    rise_labels = {f"up_{100 * rise:g}".replace(".", "_"): rise for rise in rises}
+
+    def return_exceeds(edge: float) -> Column:
+        return (without_noise("next_return") > edge).cast("int")
+
+    close, next_close = F.col("close"), F.col("next_close")
+    class_edges = (-strong_move, -strong_move / 2, strong_move / 2, strong_move)
+    labels = {
+        "up": (next_close > close).cast("int"),
+        **{f"up_{100 * rise:g}".replace(".", "_"): return_exceeds(rise) for rise in rises},
+        "five_class": sum(map(return_exceeds, class_edges)),
+    }
     return (
-        days.withColumn("next_close", F.lead("close").over(_by_date()))
-        .selectExpr("*", "try_divide(next_close - close, close) AS next_return")
-        .selectExpr(
-            "*",
-            "int(next_close > close) AS up",
-            *[f"int(round(next_return, 9) > {rise}D) AS {name}" for name, rise in rise_labels.items()],
-            " + ".join(f"int(round(next_return, 9) > {edge}D)" for edge in edges) + " AS five_class",
-        )
+        days.withColumn("next_close", F.lead(close).over(by_date()))
+        .withColumn("next_return", F.try_divide(next_close - close, close))
+        .withColumns(labels)
     )
 
 
-def share_of(total: str, share: float) -> str:
-    """SQL for ``floor(share * total)``, in whole numbers so that no product falls just short."""
-    fraction = Fraction(share).limit_denominator(10_000)
-    return f"(({total}) * {fraction.numerator}L div {fraction.denominator})"
+def split_at(position: Column, n_train: Column) -> Column:
+    """'train' for the first ``n_train`` positions, counted from 1, and 'test' for the rest."""
+    return F.when(position <= n_train, "train").otherwise("test")
 
 
 def split_by_time(rows: DataFrame, label: str, train_share: float = TRAIN_SHARE) -> DataFrame:
     """Add ``split``: each symbol's earliest labelled rows are 'train' and the rest 'test'; null without a label."""
-    counted = rows.withColumns(
-        {"_position": F.count(label).over(_by_date()), "_labelled": F.count(label).over(_whole_series())}
-    )
-    trains = f"_position <= {share_of('_labelled', train_share)}"
-    split = f"CASE WHEN {label} IS NULL THEN NULL WHEN {trains} THEN 'train' ELSE 'test' END AS split"
-    return counted.selectExpr("* EXCEPT (_position, _labelled)", split)
+    position = F.count(label).over(by_date())
+    n_train = share_of(F.count(label).over(whole_series()), train_share)
+    return rows.withColumn("split", F.when(F.col(label).isNotNull(), split_at(position, n_train)))
 
 
 def walk_forward_blocks(rows: DataFrame, folds: int = 5, min_rows: int = 200) -> DataFrame:
@@ -59,6 +61,11 @@ def walk_forward_blocks(rows: DataFrame, folds: int = 5, min_rows: int = 200) ->
 
     A fold trains on all lower blocks. Symbols with fewer than ``min_rows`` rows are left out.
     """
-    counted = rows.withColumns({"_position": F.row_number().over(_by_date()), "_n": F.count("*").over(_whole_series())})
-    block = f"int(greatest({folds} - (_n - _position) div (_n div {folds + 1}), 0)) AS block"
-    return counted.where(f"_n >= {max(min_rows, folds + 1)}").selectExpr("* EXCEPT (_position, _n)", block)
+    n_rows = F.col("_n_rows")
+    blocks_after = F.floor((n_rows - F.col("_position")) / F.floor(n_rows / (folds + 1)))
+    return (
+        rows.withColumns({"_position": F.row_number().over(by_date()), "_n_rows": F.count("*").over(whole_series())})
+        .where(n_rows >= max(min_rows, folds + 1))
+        .withColumn("block", F.greatest(folds - blocks_after, F.lit(0)).cast("int"))
+        .drop("_position", "_n_rows")
+    )

@@ -3,6 +3,7 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tickertone.functions.arrays import bind, once
 from tickertone.functions.numbers import finite
 from tickertone.functions.sentiment import label_of_compound
 from tickertone.functions.text import plain_words, spaced_tokens, strip_accents, word_tokens
@@ -14,6 +15,8 @@ MODIFIER_REACH = 3
 NEGATION_FACTOR = -0.74
 NORMALISER = 15
 
+_TALLY = ("total", "positive", "neutral", "negative")
+
 
 def with_lexicon_scores(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Score ``text`` by the valences of its words, each strengthened or negated by the words just before it.
@@ -25,35 +28,47 @@ def with_lexicon_scores(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
         F.nullif(finite("valence"), F.lit(0.0)).alias("valence"), finite("boost").alias("boost"), "negator"
     )
     meaningful = lexicon.where("valence != 0 OR boost != 0 OR negator").select("word", entry.alias("entry"))
-    earlier = [f"get(text_entries, i - {back})" for back in range(MODIFIER_REACH, 0, -1)]
-    boost = " + ".join(f"coalesce({word}.boost, 0)" for word in earlier)
-    negated = " OR ".join(f"{word}.negator" for word in earlier)
-    worths = f"""
-        transform(text_entries, (word, i) ->
-            (word.valence + sign(word.valence) * ({boost})) * IF({negated}, {NEGATION_FACTOR}D, 1D))"""
-    tally = f"""
-        aggregate(
-            filter({worths}, worth -> worth != 0),
-            struct(0D AS _sum, 0D AS _positive, 0D AS _negative, size(text_entries) AS _neutral),
-            (total, worth) -> struct(
-                total._sum + worth AS _sum,
-                total._positive + IF(worth > 0, 1 + worth, 0) AS _positive,
-                total._negative + IF(worth < 0, 1 - worth, 0) AS _negative,
-                total._neutral - 1 AS _neutral))"""
-    weight = "(_positive + _neutral + _negative)"
-    return (
-        with_entries(rows.withColumn("words", spaced_tokens(F.coalesce("text", F.lit("")))), meaningful)
-        # Passing through a one-element array evaluates the lookup and the tally once per row, whatever reads them.
-        .selectExpr(*rows.columns, f"inline(transform(array(entries), text_entries -> {tally}))")
-        .selectExpr(
-            *rows.columns,
-            f"_sum / sqrt(_sum * _sum + {NORMALISER}) AS compound",
-            f"coalesce(try_divide(_positive, {weight}), 0) AS positive",
-            f"coalesce(try_divide(_neutral, {weight}), 1) AS neutral",
-            f"coalesce(try_divide(_negative, {weight}), 0) AS negative",
+    words = rows.withColumn("words", spaced_tokens(F.coalesce("text", F.lit(""))))
+    tallied = with_entries(words, meaningful).select(*rows.columns, once(bind(F.col("entries"), _tally)).alias("tally"))
+    total, positive, neutral, negative = (F.col("tally")[name] for name in _TALLY)
+    weight = positive + neutral + negative
+    scores = {
+        "compound": total / F.sqrt(total * total + NORMALISER),
+        "positive": F.when(weight > 0, positive / weight).otherwise(0.0),
+        "neutral": F.when(weight > 0, neutral / weight).otherwise(1.0),
+        "negative": F.when(weight > 0, negative / weight).otherwise(0.0),
+    }
+    return tallied.withColumns(scores).withColumn("sentiment", label_of_compound(F.col("compound"))).drop("tally")
+
+
+def _worths(entries: Column) -> Column:
+    """What the words of a text are worth, given their lexicon ``entries``. Words worth nothing are left out."""
+
+    def worth(word: Column, position: Column) -> Column:
+        earlier = [F.get(entries, position - back) for back in range(MODIFIER_REACH, 0, -1)]
+        boost = sum(F.coalesce(other["boost"], F.lit(0.0)) for other in earlier)
+        negated = F.greatest(*[other["negator"] for other in earlier])
+        return (word["valence"] + F.signum(word["valence"]) * boost) * F.when(negated, NEGATION_FACTOR).otherwise(1.0)
+
+    return F.filter(F.transform(entries, worth), lambda value: value != 0)
+
+
+def _tally(entries: Column) -> Column:
+    """A struct of a text's total worth, and the weight of its positive, its neutral and its negative words."""
+
+    def figures(*values: Column) -> Column:
+        return F.struct(*[value.alias(name) for name, value in zip(_TALLY, values)])
+
+    def add(so_far: Column, worth: Column) -> Column:
+        return figures(
+            so_far["total"] + worth,
+            so_far["positive"] + F.when(worth > 0, 1 + worth).otherwise(0.0),
+            so_far["neutral"] - 1,
+            so_far["negative"] + F.when(worth < 0, 1 - worth).otherwise(0.0),
         )
-        .withColumn("sentiment", label_of_compound(F.col("compound")))
-    )
+
+    zero = F.lit(0.0)
+    return F.aggregate(_worths(entries), figures(zero, zero, F.size(entries), zero), add)
 
 
 def with_stems(rows: DataFrame, lexicon: DataFrame) -> DataFrame:

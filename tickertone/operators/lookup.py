@@ -30,7 +30,11 @@ def with_entries(rows: DataFrame, dictionary: DataFrame, max_inline_words: int =
 
 
 def _joined(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
-    """Equal texts are looked up once, under a digest of their words."""
+    """Equal texts are looked up once, under a digest of their words.
+
+    The result is rebalanced so that it reaches the last join through a plain shuffle, which lets adaptive execution
+    split the partition of a text with very many copies.
+    """
     keyed = rows.withColumn("_digest", F.sha2(F.to_json("words"), 256))
     found = (
         keyed.select("_digest", "words")
@@ -39,6 +43,7 @@ def _joined(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
         .join(dictionary.select("word", "entry"), "word", "left")
         .groupBy("_digest")
         .agg(F.expr("sort_array(collect_list(struct(position, entry))).entry AS _found"))
+        .hint("rebalance")
     )
     entries = "IF(size(words) = 0, array(), _found) AS entries"
     return keyed.join(found, "_digest", "left").selectExpr(*[f"`{name}`" for name in rows.columns], entries)

@@ -49,7 +49,7 @@ def class_report(predictions: DataFrame, keys: Keys) -> DataFrame:
         .count()
         .selectExpr(*keys, both_sides)
         .groupBy(*keys, "class_value")
-        .agg(*[F.expr(f"sum({name}) AS {name}") for name in ("support", "called", "hits")])
+        .agg(*[F.sum(name).alias(name) for name in ("support", "called", "hits")])
     )
     return classes.selectExpr(
         "*",
@@ -73,7 +73,7 @@ def classifier_summary(predictions: DataFrame, keys: Keys) -> DataFrame:
         class_report(predictions, keys)
         .groupBy(*keys)
         .agg(
-            F.expr("max(accuracy) AS accuracy"),
+            F.max("accuracy").alias("accuracy"),
             *[F.expr(f"max(weighted_{name}) AS {name}") for name in CLASS_SCORES],
             F.expr("sort_array(collect_list(struct(class_value, support, precision, recall, f1))) AS classes"),
         )
@@ -120,7 +120,7 @@ def one_against_rest_auc(predictions: DataFrame, keys: Keys, small_groups: bool
         .withColumn("y_true", F.expr("int(y_true = class_value)"))
     )
     areas = area_under_roc(per_class, [*keys, "class_value"], small_groups)
-    return areas.groupBy(*keys).agg(F.expr("max(n_rows) AS n_rows"), F.expr("avg(auc) AS auc"))
+    return areas.groupBy(*keys).agg(F.max("n_rows").alias("n_rows"), F.avg("auc").alias("auc"))
 
 
 def _error_figures() -> list:

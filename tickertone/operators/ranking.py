@@ -51,9 +51,9 @@ def with_copy_number(rows: DataFrame) -> DataFrame:
     return partition_by(runs, *runs.columns).select(*rows.columns, F.explode(F.sequence("_first", last)).alias("copy"))
 
 
-def draw(row_id: str, seed: int) -> Column:
+def draw(row_id: Column | str, seed: int) -> Column:
     """A pseudo-random sort key that depends on the row's id alone, not on the order or partitioning of the input."""
-    return F.expr(f"md5('{seed}:' || string({row_id}))")
+    return F.md5(F.concat(F.lit(f"{seed}:"), row_id))
 
 
 def with_draw_position(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

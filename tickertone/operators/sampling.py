@@ -1,30 +1,29 @@
 """Seeded splits and samples. Randomness comes from hashing a row's key, so retried tasks and reruns agree."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.cluster import materialize
-from tickertone.operators.labels import TRAIN_SHARE, share_of
+from tickertone.functions.numbers import share_of
+from tickertone.operators.labels import TRAIN_SHARE, split_at
 from tickertone.operators.ranking import draw, with_draw_position
 
 SEED = 42
 
 
 def with_stratified_split(
-    rows: DataFrame, row_id: str = "row_id", train_share: float = TRAIN_SHARE, folds: int = 5, seed: int = SEED
+    rows: DataFrame, row_id: Column | str = "row_id", train_share: float = TRAIN_SHARE, folds: int = 5, seed: int = SEED
 ) -> DataFrame:
     """Add a ``split`` that keeps the share of each ``label``, and deal its training rows out to a ``fold`` from 1."""
-    trains = f"position <= {share_of('group_size', train_share)}"
-    return with_draw_position(rows.withColumn("draw", draw(row_id, seed)), ["label"]).selectExpr(
-        *rows.columns,
-        f"IF({trains}, 'train', 'test') AS split",
-        f"IF({trains}, int((position - 1) % {folds}) + 1, NULL) AS fold",
-    )
+    position, n_train = F.col("position"), share_of(F.col("group_size"), train_share)
+    fold = F.when(position <= n_train, (position - 1) % folds + 1).cast("int")
+    shuffled = with_draw_position(rows.withColumn("draw", draw(row_id, seed)), ["label"])
+    return shuffled.select(*rows.columns, split_at(position, n_train).alias("split"), fold.alias("fold"))
 
 
 def label_counts(rows: DataFrame, *keys: str, label: str = "label") -> DataFrame:
     """The number of rows per label, within ``keys`` if any are given."""
-    return rows.groupBy(*keys, label).agg(F.expr("count(*) AS row_count"))
+    return rows.groupBy(*keys, label).agg(F.count("*").alias("row_count"))
 
 
 def balance_labels(rows: DataFrame, size: int, row_id: str = "row_id", seed: int = SEED) -> DataFrame:
@@ -49,23 +48,28 @@ def balance_labels(rows: DataFrame, size: int, row_id: str = "row_id", seed: int
 def with_balancing_draws(rows: DataFrame, seed: int = SEED) -> DataFrame:
     """Weight each symbol's days so that its labels weigh the same, and resample them with replacement.
 
-    ``draws`` is a Poisson count with the row's ``weight`` as its mean: the number of exponential waiting times,
-    hashed from the row's key, that fit into the weight. The waits cover ten deviations beyond that mean.
+    ``draws`` is how often a row comes up in the sample: a Poisson count with the row's ``weight`` as its mean.
     """
-    per_label = "OVER (PARTITION BY symbol, label)"
-    per_symbol = "OVER (PARTITION BY symbol)"
-    uniform = f"(shiftrightunsigned(xxhash64({seed}, symbol, trade_date, arrival), 11) + 1) / pow(2, 53)"
-    draws = f"""
-        aggregate(
-            sequence(1, int(weight + 10 * sqrt(weight)) + 15),
-            struct(0D AS elapsed, -1 AS arrived),
-            (so_far, arrival) -> IF(
-                so_far.elapsed > weight,
-                so_far,
-                struct(so_far.elapsed - ln({uniform}) AS elapsed, so_far.arrived + 1 AS arrived)),
-            so_far -> so_far.arrived)"""
+    per_symbol = Window.partitionBy("symbol")
+    n_labels = F.size(F.collect_set("label").over(per_symbol))
     return (
-        rows.selectExpr("*", f"count(*) {per_label} AS class_rows")
-        .selectExpr("*", f"count(*) {per_symbol} / (size(collect_set(label) {per_symbol}) * class_rows) AS weight")
-        .selectExpr("*", f"{draws} AS draws")
+        rows.withColumn("class_rows", F.count("*").over(Window.partitionBy("symbol", "label")))
+        .withColumn("weight", F.count("*").over(per_symbol) / (n_labels * F.col("class_rows")))
+        .withColumn("draws", _poisson_count(F.col("weight"), F.lit(seed), "symbol", "trade_date"))
     )
+
+
+def _poisson_count(mean: Column, *key: Column | str) -> Column:
+    """How many exponential waiting times, hashed from ``key``, fit into ``mean``."""
+
+    def tally(elapsed: Column, arrived: Column) -> Column:
+        return F.struct(elapsed.alias("elapsed"), arrived.alias("arrived"))
+
+    def wait(so_far: Column, number: Column) -> Column:
+        uniform = (F.shiftrightunsigned(F.xxhash64(*key, number), 11) + 1) / float(2**53)
+        one_more = tally(so_far["elapsed"] - F.log(uniform), so_far["arrived"] + 1)
+        return F.when(so_far["elapsed"] > mean, so_far).otherwise(one_more)
+
+    # More than ten deviations beyond the mean, which no count reaches.
+    waits = F.sequence(F.lit(1), (mean + 10 * F.sqrt(mean)).cast("int") + 15)
+    return F.aggregate(waits, tally(F.lit(0.0), F.lit(-1)), wait)["arrived"]

@@ -7,9 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertone.functions.numbers import TOLERANCE
-
-_BIN_DECIMALS = 9
+from tickertone.functions.numbers import DECIMALS, TOLERANCE
 
 
 def _long_form(training: DataFrame, candidates: Sequence[str]) -> DataFrame:
@@ -34,9 +32,9 @@ def best_by_anova(training: DataFrame, candidates: Sequence[str], k: int) -> Dat
         _long_form(training, candidates)
         .groupBy("symbol", "index", "label")
         .agg(
-            F.expr("count(*) AS n"),
-            F.expr("avg(value) AS mean"),
-            F.expr("var_pop(value) AS variance"),
+            F.count("*").alias("n"),
+            F.avg("value").alias("mean"),
+            F.var_pop("value").alias("variance"),
             F.expr(f"max(value) - min(value) > {TOLERANCE} AS varies"),
         )
     )
@@ -59,7 +57,7 @@ def _bin_counts(training: DataFrame, candidates: Sequence[str], bins: int) -> Da
     """
 
     def count(days: pa.Table) -> pa.Table:
-        values = np.array([days[name].to_numpy() for name in candidates], float).round(_BIN_DECIMALS)
+        values = np.array([days[name].to_numpy() for name in candidates], float).round(DECIMALS)
         smaller = np.array([np.searchsorted(np.sort(column), column) for column in values])
         labels, label = np.unique(days["label"].to_numpy(), return_inverse=True)
         shape = (len(candidates), bins, len(labels))
@@ -107,4 +105,4 @@ def best_by_either(training: DataFrame, candidates: Sequence[str], k: int) -> Da
 
 def feature_lists(selected: DataFrame) -> DataFrame:
     """A selection as one row per symbol, with its ``features`` in alphabetical order."""
-    return selected.groupBy("symbol").agg(F.expr("sort_array(collect_list(feature)) AS features"))
+    return selected.groupBy("symbol").agg(F.sort_array(F.collect_list("feature")).alias("features"))

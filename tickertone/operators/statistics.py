@@ -15,10 +15,10 @@ def summarise_bars(bars: DataFrame) -> DataFrame:
     aggregates = {"avg": "avg", "min": "min", "max": "max", "std": "stddev_samp"}
     return _per_symbol_and_total(
         bars,
-        F.expr("count(*) AS bar_count"),
-        F.expr("count(DISTINCT symbol) AS symbol_count"),
-        F.expr("min(trade_date) AS first_date"),
-        F.expr("max(trade_date) AS last_date"),
+        F.count("*").alias("bar_count"),
+        F.count_distinct("symbol").alias("symbol_count"),
+        F.min("trade_date").alias("first_date"),
+        F.max("trade_date").alias("last_date"),
         *[
             F.expr(f"{aggregate}({column}) AS {name}_{column}")
             for column in ("close", "volume")
@@ -30,28 +30,28 @@ def summarise_bars(bars: DataFrame) -> DataFrame:
 def summarise_posts(posts: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Post counts, mean engagement and languages, per symbol and in total. Silent watchlist symbols report zeros."""
     per_language = posts.groupBy("symbol", F.expr("coalesce(lang, 'unknown') AS lang")).agg(
-        F.expr("count(*) AS posts"),
+        F.count("*").alias("posts"),
         F.expr("sum(double(like_count)) AS likes"),
         F.expr("sum(double(retweet_count)) AS retweets"),
     )
     return _per_symbol_and_total(
         per_language.unionByName(watchlist.select("symbol"), allowMissingColumns=True),
-        F.expr("count(DISTINCT symbol) AS symbol_count"),
+        F.count_distinct("symbol").alias("symbol_count"),
         F.expr("coalesce(sum(posts), 0) AS post_count"),
         F.expr("coalesce(sum(likes) / sum(posts), 0) AS avg_likes"),
         F.expr("coalesce(sum(retweets) / sum(posts), 0) AS avg_retweets"),
-        F.expr("sort_array(collect_set(lang)) AS languages"),
+        F.sort_array(F.collect_set("lang")).alias("languages"),
     )
 
 
 def summarise_features(features: DataFrame) -> DataFrame:
     """Each symbol's headline figures over the rows of a feature table."""
     return features.groupBy("symbol").agg(
-        F.expr("count(*) AS bucket_count"),
-        F.expr("min(bucket_start) AS first_bucket"),
-        F.expr("max(bucket_start) AS last_bucket"),
-        F.expr("avg(avg_sentiment) AS mean_sentiment"),
-        F.expr("min(close) AS min_close"),
-        F.expr("max(close) AS max_close"),
+        F.count("*").alias("bucket_count"),
+        F.min("bucket_start").alias("first_bucket"),
+        F.max("bucket_start").alias("last_bucket"),
+        F.avg("avg_sentiment").alias("mean_sentiment"),
+        F.min("close").alias("min_close"),
+        F.max("close").alias("max_close"),
         F.expr("IF(count(close) > 1 AND min(close) = max(close), 0, stddev_samp(close)) AS std_close"),
     )

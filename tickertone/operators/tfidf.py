@@ -3,10 +3,11 @@
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.cluster import partition_by
+from tickertone.functions.arrays import bind
 from tickertone.functions.text import ngrams
 from tickertone.operators.ranking import most_frequent
 
@@ -34,25 +35,30 @@ CLEAN_TEXT_RULES = VocabularyRules(10_000, min_df=2, max_df_percent=95)
 
 def term_frequencies(documents: DataFrame, max_ngram: int, keys: Sequence[str] = ()) -> DataFrame:
     """Each term's occurrences and documents. Only partial counts per term are shuffled, never the documents."""
-    # A term's first occurrence in a document is the first of its run among the document's sorted terms.
-    occurrences = "transform(ordered, (term, i) -> struct(term AS term, NOT (term <=> get(ordered, i - 1)) AS first))"
+
+    def with_first_marked(ordered: Column) -> Column:
+        def occurrence(term: Column, position: Column) -> Column:
+            return F.struct(term.alias("term"), (~term.eqNullSafe(F.get(ordered, position - 1))).alias("is_first"))
+
+        return F.transform(ordered, occurrence)
+
+    occurrences = bind(F.sort_array(ngrams(F.col("tokens"), max_ngram)), with_first_marked)
     return (
-        documents.withColumn("terms", ngrams(F.col("tokens"), max_ngram))
-        .selectExpr(*keys, f"inline(transform(array(sort_array(terms)), ordered -> {occurrences})[0])")
+        documents.select(*keys, F.inline(occurrences))
         .groupBy(*keys, "term")
-        .agg(F.expr("count(*) AS term_count"), F.expr("count_if(first) AS doc_count"))
+        .agg(F.count("*").alias("term_count"), F.count_if("is_first").alias("doc_count"))
     )
 
 
 def fit_vocabulary(documents: DataFrame, rules: VocabularyRules, n_documents: int | None = None) -> DataFrame:
     """The terms that ``rules`` keep, with their counts, their ``term_rank`` from 1 and their smoothed ``idf``."""
     n = documents.count() if n_documents is None else n_documents
-    allowed = f"doc_count BETWEEN {rules.min_df} AND {n * rules.max_df_percent // 100}"
+    allowed = F.col("doc_count").between(rules.min_df, n * rules.max_df_percent // 100)
     counts = term_frequencies(documents, rules.max_ngram).where(allowed)
     return (
         most_frequent(counts, "term_count", "term", rules.max_features)
-        .withColumn("term_rank", F.expr("row_number() OVER (ORDER BY term_count DESC, term)"))
-        .withColumn("idf", F.expr(f"ln({n + 1} / (doc_count + 1)) + 1"))
+        .withColumn("term_rank", F.row_number().over(Window.orderBy(F.desc("term_count"), "term")))
+        .withColumn("idf", F.log((n + 1) / (F.col("doc_count") + 1)) + 1)
     )
 
 
@@ -69,6 +75,6 @@ def term_weights(documents: DataFrame, vocabulary: DataFrame, key: str, max_ngra
         .select(key, F.explode(ngrams(F.col("tokens"), max_ngram)).alias("term"))
         .join(F.broadcast(vocabulary.select("term", "idf")), "term")
         .groupBy(key, "term")
-        .agg(F.expr("count(*) AS occurrences"), F.expr("max(idf) AS idf"))
+        .agg(F.count("*").alias("occurrences"), F.max("idf").alias("idf"))
         .select(key, "term", "occurrences", (raw / length).alias("weight"))
     )

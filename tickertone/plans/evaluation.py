@@ -2,7 +2,7 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.cluster import output_folder, run_together
@@ -21,7 +21,7 @@ def _answered(spark: SparkSession, data_dir: str, *tasks: str) -> DataFrame:
     return predictions.where(finite("y_true").isNotNull() & finite("y_pred").isNotNull())
 
 
-def _has_direction_score():
+def _has_direction_score() -> Column:
     return F.expr("task = 'direction' AND y_true IN (0, 1)") & finite("y_proba").isNotNull()
 
 

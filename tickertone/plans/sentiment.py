@@ -131,7 +131,7 @@ def train_bayes_variants(spark: SparkSession, data_dir: str, output_dir: str | N
     """
     folder = output_folder(spark, output_dir, "bayes-variants")
     texts = materialize(with_copy_number(combine_corpora(spark, data_dir)))
-    split = with_stratified_split(texts, row_id="concat_ws(':', source, source_id, copy, clean_text)")
+    split = with_stratified_split(texts, row_id=F.concat_ws(":", "source", "source_id", "copy", "clean_text"))
     documents = with_content_tokens(split, read_table(spark, data_dir, "lexicon"), "clean_text")
     tuned = bayes_search.tune_variants(materialize(documents.select("label", "fold", "tokens")), CLEAN_TEXT_RULES)
     results = small_table(spark, bayes_search.RESULT_SCHEMA, [variant.result for variant in tuned])

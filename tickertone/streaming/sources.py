@@ -37,7 +37,9 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, arrival: str, b
     """
     files_per_batch = spark.sparkContext.defaultParallelism
     if not folders.exists(spark, f"{path}/_complete"):
-        laid_out = read_table(spark, data_dir, table).repartitionByRange(batches * files_per_batch, arrival)
+        # The row number lets a cut fall among rows that arrived at the same instant.
+        numbered = read_table(spark, data_dir, table).select("*", "_metadata.row_index")
+        laid_out = numbered.repartitionByRange(batches * files_per_batch, arrival, "row_index").drop("row_index")
         laid_out.write.mode("overwrite").parquet(path)
         folders.mark(spark, f"{path}/_complete")
     return read_stream(spark, path, table, files_per_batch)

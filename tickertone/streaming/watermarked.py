@@ -25,7 +25,7 @@ def close_windows(
         marks.withWatermark("minute", delay)
         .dropDuplicatesWithinWatermark(["symbol", "post_id"])
         .groupBy("symbol", F.window("minute", f"{WINDOW_MINUTES} minutes", "1 minute"))
-        .agg(F.expr("count(*) AS tweet_count"), F.expr("avg(score) AS avg_sentiment"))
+        .agg(F.count("*").alias("tweet_count"), F.avg("score").alias("avg_sentiment"))
         .selectExpr("symbol", "window.end AS window_end", "tweet_count", "avg_sentiment")
     )
     writer = windows.writeStream.format("parquet").option("path", f"{folder}/windows")
