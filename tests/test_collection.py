@@ -139,6 +139,15 @@ def test_an_export_replaces_the_one_before(spark, odd_dir, tmp_path):
     ]
 
 
+def test_a_folder_with_other_files_is_never_replaced(spark, odd_dir, tmp_path):
+    notes = tmp_path / "bar_export" / "notes.txt"
+    notes.parent.mkdir()
+    notes.write_text("keep")
+    with pytest.raises(FileExistsError, match="notes.txt"):
+        collection.export_bar_slice(spark, odd_dir, tmp_path)
+    assert notes.read_text() == "keep"
+
+
 def test_csv_reads_back_intact(spark, tmp_path):
     rows = [{"first": text, "id": i, "value": i / 7e9 or None, "last": text} for i, text in enumerate(ODD_TEXTS)]
     written = spark.createDataFrame(rows, "first string, id bigint, value double, last string")

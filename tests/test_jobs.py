@@ -31,7 +31,7 @@ def empty_dir(tmp_path_factory):
 def documented_columns(name):
     """The names and types that the guide lists for a job, where it writes them as runs: `a, b` (type)."""
     section = JOB_GUIDE.split(f"### {name}\n")[1].split("\n#")[0]
-    runs = re.findall(r"`([^`]+)`\s\((\S+)\)", section.split("- Columns:")[1])
+    runs = re.findall(r"`([^`]+)`\s+\((\S+)\)", section.split("- Columns:")[1])
     return [(column, kind) for columns, kind in runs for column in re.findall(r"\w+", columns)]
 
 

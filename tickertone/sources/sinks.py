@@ -1,10 +1,17 @@
 """Job outputs. Each write replaces that output's earlier version, so a rerun leaves the same files."""
 
-from pyspark.sql import DataFrame, SparkSession
+import re
+
+from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql.types import StructType
 
+from tickertone.sources import folders
+
 TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
+# What Spark leaves in an output folder: data files, its markers and work folders, and partition folders.
+_WRITTEN_BY_SPARK = re.compile(r"part-|_|\.spark-staging-|\..+\.crc$|\w+=")
+
 # Standard CSV quoting, with white space kept and a marker that tells null from empty text.
 _CSV = {
     "header": "true",
@@ -17,24 +24,37 @@ _CSV = {
 }
 
 
+def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
+    """A writer that replaces an earlier output at ``path``. A folder that holds anything else is refused."""
+    others = [name for name in folders.child_names(rows.sparkSession, path) if not _WRITTEN_BY_SPARK.match(name)]
+    if others:
+        raise FileExistsError(f"{path} is not an earlier output: it holds {others[0]!r}. Choose another folder.")
+    return rows.write.mode("overwrite")
+
+
 def write_parquet(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` as a Parquet table and return the stored table."""
-    rows.write.mode("overwrite").parquet(path)
+    _replacing(rows, path).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def write_json(rows: DataFrame, path: str, **options: str) -> None:
     """Store ``rows`` as JSON, one record per line, with nulls written out."""
-    writer = rows.write.mode("overwrite").options(**options)
-    writer.json(path, ignoreNullFields=False, timestampFormat=TIMESTAMP_FORMAT)
+    _replacing(rows, path).options(**options).json(path, ignoreNullFields=False, timestampFormat=TIMESTAMP_FORMAT)
 
 
 def write_csv(rows: DataFrame, path: str) -> DataFrame:
     """Store ``rows`` as CSV with a header and return what reads back, which is the same rows."""
-    _rewrite_text(rows, r"^(\\+N)\z", r"\\$1").write.mode("overwrite").options(**_CSV).csv(path)
+    write_csv_by(rows, path, [])
     return read_csv(rows.sparkSession, path, rows.schema)
 
 
+def write_csv_by(rows: DataFrame, path: str, keys: list[str]) -> None:
+    """Store ``rows`` as CSV with a header, in one subfolder for each value of ``keys``."""
+    escaped = _rewrite_text(rows, r"^(\\+N)\z", r"\\$1")
+    _replacing(escaped, path).partitionBy(keys).options(**_CSV).csv(path)
+
+
 def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
     """Read what ``write_csv`` stored."""
     stored = spark.read.schema(schema).options(**_CSV, multiLine="true").csv(path)

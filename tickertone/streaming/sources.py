@@ -7,6 +7,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickertone.cluster import task_count
 from tickertone.sources import folders
+from tickertone.sources.sinks import write_parquet
 from tickertone.sources.tables import SCHEMAS, read_table
 
 BATCH_BYTES_PER_TASK = 256 * 2**20
@@ -40,7 +41,7 @@ def replay_table(spark: SparkSession, data_dir: str, table: str, arrival: str, b
         # The row number lets a cut fall among rows that arrived at the same instant.
         numbered = read_table(spark, data_dir, table).select("*", "_metadata.row_index")
         laid_out = numbered.repartitionByRange(batches * files_per_batch, arrival, "row_index").drop("row_index")
-        laid_out.write.mode("overwrite").parquet(path)
+        write_parquet(laid_out, path)
         folders.mark(spark, f"{path}/_complete")
     return read_stream(spark, path, table, files_per_batch)
 
