@@ -41,21 +41,25 @@ def exceeds(a, b):
 
 
 def each_window(n, figure, *series):
-    """``figure`` of every complete window of ``n`` rows, computed afresh each time."""
+    """``figure`` of every complete window of ``n`` rows, computed afresh. It gets the windows as an array's columns."""
     result = np.full(len(series[0]), np.nan)
     if len(result) >= n:
-        for end, windows in enumerate(zip(*[sliding_window_view(s.to_numpy(float), n) for s in series]), n - 1):
-            if not np.isnan(windows).any():
-                result[end] = figure(*windows)
+        windows = np.array([sliding_window_view(values.to_numpy(float), n).T for values in series])
+        complete = ~np.isnan(windows).any(axis=(0, 1))
+        result[n - 1 :][complete] = figure(*windows[:, :, complete])
     return pd.Series(result, series[0].index)
 
 
+def varies(windows):
+    return np.ptp(windows, axis=0) > 0
+
+
 def mean(series, n):
-    return each_window(n, np.mean, series)
+    return each_window(n, lambda windows: windows.mean(axis=0), series)
 
 
 def deviation(series, n):
-    return each_window(n, lambda w: w.std(ddof=1) if np.ptp(w) else 0, series)
+    return each_window(n, lambda windows: np.where(varies(windows), windows.std(axis=0, ddof=1), 0), series)
 
 
 def change(series, n):
@@ -93,18 +97,21 @@ def columns_of(days: pd.DataFrame, meanings: dict[str, str]):
         span = upper - lower
         return (parts | {"position": over(close - lower, span), "width": over(span, middle), "span": span})[part]
 
-    def channel_index(window):
-        distance = np.abs(window - window.mean()).mean()
-        return (window[-1] - window.mean()) / (0.015 * distance) if distance >= NOISE else np.nan
+    def channel_index(windows):
+        centred = windows - windows.mean(axis=0)
+        distance = np.abs(centred).mean(axis=0)
+        return centred[-1] / np.where(distance >= NOISE, 0.015 * distance, np.nan)
 
-    def rank(window):
-        return ((window < window[-1] - NOISE).sum() + ((abs(window - window[-1]) <= NOISE).sum() + 1) / 2) / 50
+    def rank(windows):
+        smaller, equal = windows < windows[-1] - NOISE, abs(windows - windows[-1]) <= NOISE
+        return (smaller.sum(axis=0) + (equal.sum(axis=0) + 1) / 2) / 50
 
     def place(n, top, bottom):
         return over(close - bottom.rolling(n).min(), top.rolling(n).max() - bottom.rolling(n).min())
 
     def correlation(a, b):
-        return np.corrcoef(a, b)[0, 1] if np.ptp(a) and np.ptp(b) else np.nan
+        covariance = ((a - a.mean(axis=0)) * (b - b.mean(axis=0))).mean(axis=0)
+        return covariance / np.where(varies(a) & varies(b), a.std(axis=0) * b.std(axis=0), np.nan)
 
     true_range = pd.concat([high - low, (high - close.shift()).abs(), (low - close.shift()).abs()], axis=1)
     formulas = {
