@@ -67,6 +67,7 @@ class LatticeHash:
 
     A vector also visits the ``probes`` cells behind the nearest faces of its own. ``noise`` is the deviation, per
     projected coordinate and in lattice units, between two vectors exactly at the threshold; less makes wider cells.
+    A lower threshold widens them too, and then needs more blocks to keep strangers apart and more tables for recall.
     """
 
     tables: int = 8

@@ -347,8 +347,8 @@ def near_duplicate_groups(
 
     Words are separated by ASCII white space, with A to Z in lower case. A text of fewer than ``words`` words is one
     shingle. A null or blank text has none and is linked with nothing. A similarity of exactly ``threshold`` links.
-    Rows that share an id count as one document with several texts. A text that occurs only under null ids is linked
-    with nothing and has a null component. Other columns are ignored, and an empty table gives an empty one.
+    A text goes by its smallest id, so texts whose smallest ids are equal share a component, and a text with only null
+    ids has none. Repeated rows are copies, other columns are ignored, and an empty table gives an empty one.
     """
     membership, links = _self_join(documents, words, threshold, False, block_bytes, bundle_shingles)
     components = connected_components(links).withColumnRenamed("id", "text_id")

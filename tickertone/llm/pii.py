@@ -73,8 +73,9 @@ def is_iban(match: Column) -> Column:
 class Recognizer:
     """One kind of personal data.
 
-    A confirmed match starts at ``score``. A word of ``supporting`` near it adds ``SUPPORT``, and one of ``doubting``
-    takes ``DOUBT`` away. Texts without the substring ``needs`` or, if it is None, without a digit are not searched.
+    A confirmed match starts at ``score``. Its context reaches ``CONTEXT_CHARACTERS`` to either side, or to the next
+    match of its kind. A word of ``supporting`` there adds ``SUPPORT``, and one of ``doubting`` takes ``DOUBT`` away.
+    Texts without the substring ``needs`` or, if it is None, without a digit are not searched.
     """
 
     kind: str

@@ -136,7 +136,7 @@ def fit_rule_ensemble(
     )
     measured = with_statistics(documents.select("doc_id", "text").join(F.broadcast(drawn), "doc_id"), F.col("text"))
     names = measured.schema["statistics"].dataType.names
-    # The bounded sample lies in one ordered partition, so the model does not depend on the cluster or the input's files.
+    # The bounded sample lies in one ordered partition, so the model does not depend on how the input is split.
     examples = materialize(
         materialize(measured.select("doc_id", "label", "statistics.*"))
         .distinct()

@@ -144,7 +144,11 @@ def write_token_files(
         counts = sum((np.bincount(ids, minlength=id_count) for _, ids in blocks(rows)), np.zeros(id_count, np.int64))
         yield counts, [(file, int(counts.sum()))]
 
-    counts, file_tokens = ordered.mapPartitionsWithIndex(count).treeReduce(lambda a, b: (a[0] + b[0], a[1] + b[1]))
+    def combine(left: tuple, right: tuple) -> tuple:
+        return left[0] + right[0], left[1] + right[1]
+
+    nothing = np.zeros(id_count, np.int64), []
+    counts, file_tokens = ordered.mapPartitionsWithIndex(count).treeAggregate(nothing, combine, combine)
     id_of_rank = np.argsort(-counts, kind="stable")
     ranks = pa.table({"rank": np.arange(id_count), "token_id": id_of_rank, "count": counts[id_of_rank]})
     spark.createDataFrame(ranks).coalesce(1).write.parquet(f"{path}/ranks")

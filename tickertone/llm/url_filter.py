@@ -12,11 +12,11 @@ from tickertone.cluster import materialize, task_count
 
 ACTIONS = ("remove", "block", "allow")
 
-_AUTHORITY = r"^(?:[a-z][a-z0-9+.-]*:(?=//))?(?://)?(?:[^/?#]*@)?"
+_AUTHORITY = r"^(?:[a-z][a-z0-9+.-]*:(?=//))?+(?://)?+(?:[^/?#]*@)?+"
 
 
 def _address(url: Column) -> Column:
-    """The ``labels`` of a URL's host and the ``segments`` of its path, in lower case and with escapes decoded.
+    """The ``labels`` of a URL's host and the ``segments`` of its path, in lower case, with escapes and dots resolved.
 
     Scheme, user, port, query and fragment are left out. There are no labels if the host cannot be read.
     """
@@ -24,9 +24,16 @@ def _address(url: Column) -> Column:
     host = F.regexp_extract(plain, _AUTHORITY + r"(\[[0-9a-f:.]+\]|[^\s/?#:@]+)(?::[0-9]*)?(?:[/?#]|$)", 1)
     path = F.regexp_extract(plain, _AUTHORITY + r"[^/?#]*([^?#]*)", 1)
     decoded = F.coalesce(F.lower(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2b")))), path)
+    segments = F.array_remove(F.array_remove(F.split(decoded, "/"), ""), ".")
+
+    def step(so_far: Column, segment: Column) -> Column:
+        parent = F.slice(so_far, 1, F.greatest(F.size(so_far) - 1, F.lit(0)))
+        return F.when(segment == "..", parent).otherwise(F.array_append(so_far, segment))
+
+    resolved = F.aggregate(segments, F.array().cast("array<string>"), step)
     return F.struct(
         F.array_remove(F.split(host, r"\."), "").alias("labels"),
-        F.array_remove(F.split(decoded, "/"), "").alias("segments"),
+        F.when(F.array_contains(segments, ".."), resolved).otherwise(segments).alias("segments"),
     )
 
 
@@ -69,7 +76,7 @@ def validity_intervals(entries: DataFrame) -> DataFrame:
 def judge_captures(
     captures: DataFrame, entries: DataFrame, url_column: str = "url", time_column: str = "fetched_at"
 ) -> DataFrame:
-    """Add ``verdict``, ``kept``, and the deciding ``list_name``, ``pattern`` and ``valid_from``, replacing such columns.
+    """Add or replace ``verdict``, ``kept``, and the deciding ``list_name``, ``pattern`` and ``valid_from``.
 
     Of the entries in force at the fetch time, the one with the most labels decides, then the one with the most
     segments; then allow wins over block, and then the last list by name. The verdict is ``blocked``, ``allowed`` or,
