@@ -33,10 +33,16 @@ def is_json_document(text: Column | str) -> Column:
 
 
 def _is_complete(text: Column | str, opening: str) -> Column:
-    # The parser reaches the member after the text only if the text is one whole value.
-    wrapped = F.concat(F.lit('{"document":'), text, F.lit(',"reached_end":true}'))
-    reached_end = read_json(wrapped, "reached_end boolean")["reached_end"]
-    return F.coalesce(F.rlike(text, F.lit(rf"^\s*{opening}")) & reached_end, F.lit(False))
+    # In a list, the text is followed directly by its own digest only if it is one whole value: it cannot forge that.
+    digest = F.md5(text)
+    values = read_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')), "array<string>")
+    return F.coalesce(F.rlike(text, F.lit(rf"^\s*{opening}")) & (F.get(values, 1) == digest), F.lit(False))
+
+
+def read_json_records(text: Column | str, schema: str) -> Column:
+    """A JSON list as an array of structs. An entry that is not an object costs only itself: its fields are null."""
+    one_by_one = F.transform(read_json(text, "array<string>"), lambda entry: read_json(entry, schema))
+    return F.coalesce(read_json(text, f"array<{schema}>"), one_by_one)
 
 
 def json_member(value: Column | str, name: str) -> Column:

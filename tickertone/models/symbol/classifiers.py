@@ -1,16 +1,11 @@
-"""The per-symbol classifiers that look at one day at a time."""
+"""The per-symbol classifier that looks at one day at a time."""
 
-from abc import abstractmethod
 from itertools import product
 
 import numpy as np
 
 from tickertone.models.linear import fit_logistic, margin, sigmoid
-from tickertone.models.symbol import trees
 from tickertone.models.symbol.fitting import Learner, Parameters
-from tickertone.operators.sampling import SEED
-
-MOVE_CLASSES = 5
 
 
 class DirectionLogistic(Learner):
@@ -33,145 +28,3 @@ class DirectionLogistic(Learner):
             latest[penalty] = fit_logistic(x, y, **setting, start=latest.get(penalty), tolerance=1e-8)
             accuracies.append(np.mean((margin(latest[penalty], x_held_out) > 0) == y_held_out))
         return accuracies
-
-
-class DirectionForest(Learner):
-    """A random forest for the probability of a rise, with the impurity that each input removes as its importance."""
-
-    PER_SPLIT = ("sqrt", "log2", "half")
-    MIN_LEAVES = (1, 2, 4)
-    MIN_SPLITS = (2, 5, 10)
-    DEPTHS = (10, 20, 30, None)
-    SIZES = (50, 100, 200)
-    grid = [
-        {"per_split": per_split, "min_leaf": min_leaf, "min_split": min_split, "max_depth": depth, "size": size}
-        for per_split, min_leaf, min_split, depth, size in product(PER_SPLIT, MIN_LEAVES, MIN_SPLITS, DEPTHS, SIZES)
-    ]
-
-    def fit(self, x: np.ndarray, y: np.ndarray, size: int = 100, per_split: str = "sqrt", **limits) -> Parameters:
-        edges = trees.bin_edges(x)
-        forest = _forest(trees.to_bins(x, edges), y, size, trees.Limits(_inputs(x, per_split), **limits))
-        return forest._asdict() | {"edges": edges, "importances": forest.importances(x.shape[1])}
-
-    def predict(self, parameters: Parameters, x: np.ndarray) -> np.ndarray:
-        return 1 - _leaf_values(parameters, x)[:, :, 0].mean(axis=0)
-
-    def validate(self, x: np.ndarray, y: np.ndarray, x_held_out: np.ndarray, y_held_out: np.ndarray) -> list[float]:
-        """Nine full forests answer for all 324 settings.
-
-        A smaller forest is the first trees of a larger one, and a tree with a limit on depth or on the rows to split
-        is the full tree cut off there.
-        """
-        edges = trees.bin_edges(x)
-        bins, held_out, accuracies = trees.to_bins(x, edges), trees.to_bins(x_held_out, edges), []
-        for per_split, min_leaf in product(self.PER_SPLIT, self.MIN_LEAVES):
-            forest = _forest(bins, y, max(self.SIZES), trees.Limits(_inputs(x, per_split), min_leaf))
-            paths = np.array(list(forest.descend(held_out)))
-            sizes = forest.size[paths[:-1]]
-            for min_split in self.MIN_SPLITS:
-                reached = (sizes >= min_split).sum(axis=0)
-                for depth in self.DEPTHS:
-                    ends = np.take_along_axis(paths, np.minimum(reached, depth or len(paths))[None], axis=0)[0]
-                    votes = 1 - forest.value[ends, 0]
-                    accuracies += [np.mean((votes[:size].mean(axis=0) > 0.5) == y_held_out) for size in self.SIZES]
-        return accuracies
-
-
-class _MoveClassifier(Learner):
-    """Probabilities of the five sizes of move. Subclasses model the classes seen in training; the rest get 0."""
-
-    @abstractmethod
-    def fit_classes(self, x: np.ndarray, indicators: np.ndarray) -> Parameters:
-        """Fit on an array of classes x rows that is 1 where the row has the class."""
-
-    @abstractmethod
-    def odds(self, parameters: Parameters, x: np.ndarray) -> np.ndarray:
-        """An array of rows x classes, proportional to the probabilities."""
-
-    def fit(self, x: np.ndarray, y: np.ndarray) -> Parameters:
-        classes = np.unique(y).astype(int)
-        return self.fit_classes(x, (y == classes[:, None]).astype(float)) | {"classes": classes}
-
-    def predict(self, parameters: Parameters, x: np.ndarray) -> np.ndarray:
-        odds = np.zeros((len(x), MOVE_CLASSES))
-        odds[:, parameters["classes"]] = np.maximum(self.odds(parameters, x), np.finfo(float).tiny)
-        return odds / odds.sum(axis=1, keepdims=True)
-
-
-class MoveForest(_MoveClassifier):
-    """A random forest."""
-
-    SIZE = 200
-    DEPTH = 10
-
-    def fit_classes(self, x: np.ndarray, indicators: np.ndarray) -> Parameters:
-        edges = trees.bin_edges(x)
-        limits = trees.Limits(_inputs(x, "sqrt"), max_depth=self.DEPTH)
-        forest = _forest(trees.to_bins(x, edges), indicators.argmax(axis=0), self.SIZE, limits)
-        return forest._asdict() | {"edges": edges}
-
-    def odds(self, parameters: Parameters, x: np.ndarray) -> np.ndarray:
-        return _leaf_values(parameters, x).mean(axis=0)
-
-
-class MoveBoosting(_MoveClassifier):
-    """Friedman's (2002) stochastic gradient boosting, with one tree per class in every stage."""
-
-    STAGES = 200
-    DEPTH = 6
-    MIN_LEAF = 5
-    LEARNING_RATE = 0.05
-    ROW_SHARE = 0.5
-
-    def fit_classes(self, x: np.ndarray, indicators: np.ndarray) -> Parameters:
-        edges, rng = trees.bin_edges(x), np.random.default_rng(SEED)
-        bins, scores, stages = trees.to_bins(x, edges), np.zeros(indicators.shape), []
-        limits = trees.Limits(_inputs(x, "sqrt"), self.MIN_LEAF, max_depth=self.DEPTH)
-        for _ in range(self.STAGES):
-            odds = np.exp(scores - scores.max(axis=0))
-            residuals = indicators - odds / odds.sum(axis=0)
-            drawn = rng.random(indicators.shape) < self.ROW_SHARE
-            stage = trees.grow(bins, self.LEARNING_RATE * residuals, drawn, rng, limits)
-            scores += stage.value[stage.leaves(bins), 0]
-            stages.append(stage)
-        return trees.concatenate(stages)._asdict() | {"edges": edges}
-
-    def odds(self, parameters: Parameters, x: np.ndarray) -> np.ndarray:
-        scores = _leaf_values(parameters, x).reshape(self.STAGES, -1, len(x)).sum(axis=0)
-        return np.exp(scores - scores.max(axis=0)).T
-
-
-class MoveLogistic(_MoveClassifier):
-    """One logistic regression per class, against the rest."""
-
-    def fit_classes(self, x: np.ndarray, indicators: np.ndarray) -> Parameters:
-        return {"coefficients": np.array([fit_logistic(x, indicator) for indicator in indicators]).T}
-
-    def odds(self, parameters: Parameters, x: np.ndarray) -> np.ndarray:
-        return sigmoid(margin(parameters["coefficients"], x))
-
-
-MOVE_CLASSIFIERS = {
-    "random_forest": MoveForest(),
-    "gradient_boosting": MoveBoosting(),
-    "logistic_regression": MoveLogistic(),
-}
-
-
-def _inputs(x: np.ndarray, per_split: str) -> int:
-    """How many of the columns of ``x`` a split may choose from."""
-    columns = x.shape[1]
-    return max(int({"sqrt": np.sqrt(columns), "log2": np.log2(columns), "half": columns / 2}[per_split]), 1)
-
-
-def _forest(bins: np.ndarray, classes: np.ndarray, size: int, limits: trees.Limits) -> trees.Trees:
-    """``size`` trees, each on a bootstrap sample of the rows."""
-    rng = np.random.default_rng(SEED)
-    bootstraps = rng.multinomial(len(bins), np.full(len(bins), 1 / len(bins)), size)
-    return trees.grow(bins, classes.astype(int), bootstraps, rng, limits)
-
-
-def _leaf_values(parameters: Parameters, x: np.ndarray) -> np.ndarray:
-    """An array of trees x rows x outputs."""
-    ensemble = trees.Trees(*[parameters[name] for name in trees.Trees._fields])
-    return ensemble.value[ensemble.leaves(trees.to_bins(x, parameters["edges"]))]

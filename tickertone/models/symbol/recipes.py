@@ -113,16 +113,9 @@ _INDICATOR_INPUTS = names(
     "rsi_14 macd macd_signal bb_upper bb_lower bb_middle sma_20 ema_12 ema_26 volume_sma price_change"
 )
 
-FOREST = Recipe(
-    "tabular",
-    "up",
-    select=partial(selection.best_by_anova, k=30),
-    min_days=200,
-    min_labelled=50,
-    needs_two_labels=True,
-)
+TABULAR = Recipe("tabular", "up", min_days=200, min_labelled=50, needs_two_labels=True)
 LOGISTIC = replace(
-    FOREST,
+    TABULAR,
     inputs=[
         *names("open high low close volume avg_sentiment"),
         *_INDICATOR_INPUTS,

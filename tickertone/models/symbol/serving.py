@@ -3,13 +3,13 @@
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from tickertone.models.symbol.classifiers import DirectionForest, DirectionLogistic
+from tickertone.models.symbol.classifiers import DirectionLogistic
 from tickertone.models.symbol.fitting import apply_models
 from tickertone.models.symbol.sequence import WindowClassifier
 from tickertone.operators.feature_sets import DAILY_FEATURE_SETS, complete_cases
 from tickertone.sources.tables import BAR_KEY, small_table
 
-_LEARNERS = {learner.__name__: learner for learner in (DirectionLogistic, DirectionForest, WindowClassifier)}
+_LEARNERS = {learner.__name__: learner for learner in (DirectionLogistic, WindowClassifier)}
 
 
 def latest_probabilities(days: DataFrame, models: DataFrame) -> DataFrame:
@@ -25,4 +25,5 @@ def latest_probabilities(days: DataFrame, models: DataFrame) -> DataFrame:
     features = DAILY_FEATURE_SETS[kind.feature_set](days)
     age = F.row_number().over(Window.partitionBy("symbol").orderBy(F.desc("trade_date")))
     latest = complete_cases(features, features.columns).withColumn("age", age).where(F.col("age") <= kind.window + 1)
-    return apply_models(latest, models, _LEARNERS[kind.learner]()).selectExpr(*BAR_KEY, "outputs[0] AS prob_up")
+    scored = apply_models(latest, models, _LEARNERS[kind.learner]())
+    return scored.select(*BAR_KEY, F.col("outputs")[0].alias("prob_up"))

@@ -10,10 +10,10 @@ A run stores under its folder:
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.cluster import materialize, run_together
+from tickertone.cluster import materialize, output_folder, run_together
 from tickertone.models.symbol import fitting
 from tickertone.models.symbol.fitting import Learner
 from tickertone.models.symbol.recipes import Recipe, symbol_statuses, training_rows
@@ -22,20 +22,14 @@ from tickertone.operators.comparison import TARGET_ACCURACY
 from tickertone.sources.sinks import write_json, write_parquet
 from tickertone.sources.tables import BAR_KEY
 
-_ACCURACY_SUMMARY = (
-    "avg(accuracy) AS mean_accuracy",
-    "max(accuracy) AS best_accuracy",
-    f"coalesce(max(accuracy) >= {TARGET_ACCURACY}D, false) AS target_reached",
-)
-
 
 class TrainingRun:
     """One recipe applied to the daily table. Each ``train_`` method returns its predictions for the test days."""
 
-    def __init__(self, days: DataFrame, recipe: Recipe, folder: str) -> None:
+    def __init__(self, days: DataFrame, recipe: Recipe, output_dir: str | None = None) -> None:
         self._spark = days.sparkSession
         self._recipe = recipe
-        self._folder = folder
+        self._folder = output_folder(self._spark, output_dir, "symbol-models")
         self._data = materialize(recipe.data_set(days))
         self._plans = materialize(recipe.feature_lists(self._data))
 
@@ -45,79 +39,62 @@ class TrainingRun:
         plans, figures = self._plans, []
         if len(learner.grid) > 1:
             plans = materialize(fitting.tune(training_rows(data), plans, learner))
-            figures.append(plans.selectExpr("symbol", "setting AS best_params", "fold_scores"))
-        models, tested = self._fit_and_test(data, plans, learner, "models")
-        calls = tested.selectExpr(
-            *BAR_KEY, "int(label) AS label", "outputs[0] AS prob_up", "int(outputs[0] > 0.5) AS prediction"
+            figures.append(plans.select("symbol", F.col("setting").alias("best_params"), "fold_scores"))
+        models, tested = self._fit_and_test(data, plans, learner)
+        prob_up = F.col("outputs")[0]
+        calls = tested.select(*BAR_KEY, F.col("label").cast("int"), prob_up.alias("prob_up")).withColumn(
+            "prediction", (F.col("prob_up") > 0.5).cast("int")
         )
-        scored = _for_metrics(calls, "prob_up AS score")
+        # One shuffle serves all figures per symbol.
+        scored = calls.repartition("symbol").toDF(*BAR_KEY, "y_true", "score", "y_pred")
+        importances = F.map_from_arrays("features", "importances").alias("feature_importance")
         figures += [
             metrics.classifier_summary(scored, ["symbol"]),
             metrics.area_under_roc(scored, ["symbol"], small_groups=True).drop("n_rows"),
-            models.selectExpr("symbol", "map_from_arrays(features, importances) AS feature_importance", "error"),
+            models.select("symbol", importances, "converged", "error"),
         ]
-        self._report(figures, *_ACCURACY_SUMMARY)
-        return calls
-
-    def train_classes(self, learners: dict[str, Learner]) -> DataFrame:
-        """Model the probability of every class in several ways. A symbol's ``accuracy`` is their mean, not a vote."""
-
-        def fit_and_test(name: str) -> list[DataFrame]:
-            tables = self._fit_and_test(self._data, self._plans, learners[name], f"models/{name}")
-            return [table.withColumn("model", F.lit(name)) for table in tables]
-
-        fitted = run_together(self._spark, [partial(fit_and_test, name) for name in learners])
-        models, tested = (reduce(DataFrame.unionByName, parts) for parts in zip(*fitted))
-        likeliest = "int(array_position(outputs, array_max(outputs))) - 1 AS prediction"
-        calls = tested.selectExpr("model", *BAR_KEY, "int(label) AS label", "outputs AS class_probs", likeliest)
-        keys = ["symbol", "model"]
-        scored = _for_metrics(calls, "model", "class_probs AS scores")
-        per_model = "collect_list(struct(model, struct(accuracy, precision, recall, f1, auc)))"
-        quality = (
-            metrics.classifier_summary(scored, keys)
-            .join(metrics.one_against_rest_auc(scored, keys, small_groups=True), keys)
-            .groupBy("symbol")
-            .agg(F.expr(f"map_from_entries({per_model}) AS models"), F.avg("accuracy").alias("accuracy"))
+        self._report(
+            figures,
+            F.avg("accuracy").alias("mean_accuracy"),
+            F.max("accuracy").alias("best_accuracy"),
+            F.coalesce(F.max("accuracy") >= TARGET_ACCURACY, F.lit(False)).alias("target_reached"),
         )
-        self._report([quality, models.groupBy("symbol").agg(F.max("error").alias("error"))], *_ACCURACY_SUMMARY)
         return calls
 
     def train_price(self, learner: Learner) -> DataFrame:
         """Model a price. The result has the truth as ``y_true`` and the prediction as ``y_pred``."""
-        models, tested = self._fit_and_test(self._data, self._plans, learner, "models")
-        scored = tested.selectExpr(*BAR_KEY, "label AS y_true", "outputs[0] AS y_pred")
+        models, tested = self._fit_and_test(self._data, self._plans, learner)
+        scored = tested.select(*BAR_KEY, F.col("label").alias("y_true"), F.col("outputs")[0].alias("y_pred"))
         errors = metrics.regression_errors(scored, ["symbol"]).drop("n_rows")
-        self._report([errors, models.select("symbol", "error")], "avg(rmse) AS mean_rmse", "avg(mape) AS mean_mape")
+        figures = [errors, models.select("symbol", "converged", "error")]
+        self._report(figures, F.avg("rmse").alias("mean_rmse"), F.avg("mape").alias("mean_mape"))
         return scored
 
-    def _fit_and_test(
-        self, data: DataFrame, plans: DataFrame, learner: Learner, location: str
-    ) -> tuple[DataFrame, DataFrame]:
+    def _fit_and_test(self, data: DataFrame, plans: DataFrame, learner: Learner) -> tuple[DataFrame, DataFrame]:
         """The stored models, and their outputs for the test days."""
         recipe = self._recipe
         kind = {"learner": type(learner).__name__, "feature_set": recipe.feature_set, "window": recipe.window}
         models = fitting.fit_models(training_rows(data), plans, learner)
         described = models.withColumns({name: F.lit(value) for name, value in kind.items()})
-        stored = write_parquet(described, f"{self._folder}/{location}")
+        stored = write_parquet(described, f"{self._folder}/models")
         return stored, materialize(fitting.apply_models(recipe.scoring_rows(data), stored, learner))
 
-    def _report(self, figures: list[DataFrame], *overall: str) -> None:
+    def _report(self, figures: list[DataFrame], *overall: Column) -> None:
         """Store the per-symbol ``figures``, one of which has the fit's ``error``, and their ``overall`` aggregates."""
-        status = """CASE WHEN error IS NOT NULL THEN 'failed'
-                         WHEN status = 'ok' AND n_features IS NULL THEN 'no_usable_features' ELSE status END"""
-        counts = symbol_statuses(self._data).selectExpr(
-            "*",
-            f"greatest(n_train - {self._recipe.window}, 0) AS train_samples",
-            f"greatest(n_test - {self._recipe.window - self._recipe.reach}, 0) AS test_samples",
+        is_ok, window = F.col("status") == "ok", self._recipe.window
+        status = (
+            F.when(F.col("error").isNotNull(), "failed")
+            .when(is_ok & F.col("n_features").isNull(), "no_usable_features")
+            .otherwise(F.col("status"))
         )
-        parts = [counts, self._plans.selectExpr("symbol", "size(features) AS n_features"), *figures]
+        samples = {
+            "train_samples": F.greatest(F.col("n_train") - window, F.lit(0)),
+            "test_samples": F.greatest(F.col("n_test") - (window - self._recipe.reach), F.lit(0)),
+        }
+        inputs = self._plans.select("symbol", F.size("features").alias("n_features"))
+        parts = [symbol_statuses(self._data).withColumns(samples), inputs, *figures]
         joined = reduce(lambda left, right: left.join(right, "symbol", "left"), parts)
-        results = materialize(joined.withColumn("status", F.expr(status)))
-        totals = results.selectExpr("count(*) AS symbols", "count_if(status = 'ok') AS trained", *overall)
+        results = materialize(joined.withColumn("status", status))
+        totals = results.agg(F.count("*").alias("symbols"), F.count_if(is_ok).alias("trained"), *overall)
         outputs = {f"{self._folder}/results": results, f"{self._folder}/overall": totals}
         run_together(self._spark, [partial(write_json, rows, path) for path, rows in outputs.items()])
-
-
-def _for_metrics(calls: DataFrame, *columns: str) -> DataFrame:
-    """A classifier's calls under the metrics' column names, shuffled once for all figures per symbol."""
-    return calls.selectExpr("symbol", "label AS y_true", "prediction AS y_pred", *columns).repartition("symbol")

@@ -1,16 +1,22 @@
 """Searching vocabulary and penalty settings for the logistic text classifier by cross-validation."""
 
 from dataclasses import asdict, dataclass
+from functools import partial
 from itertools import product
 from typing import NamedTuple
 
 import numpy as np
 import pandas as pd
 import pyarrow as pa
+from pyspark.ml import PipelineModel
+from pyspark.ml.feature import CountVectorizerModel, VectorSlicer
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.models.text.many_logistic import Corpus, Design, ModelKey
+from tickertone.cluster import materialize, run_together
+from tickertone.functions.text import ngrams
+from tickertone.models.pooled import Training, count_labels, has_converged, with_score
+from tickertone.models.text.suite import weighting
 from tickertone.models.text.term_model import TermModel
 from tickertone.models.text.vectors import Vocabulary
 from tickertone.operators.ranking import top_per_group
@@ -19,11 +25,19 @@ from tickertone.sources.tables import small_table
 
 RESULT_SCHEMA = """
     max_features int, max_ngram int, min_df int, max_df_percent int, c double, penalty string, n_rows bigint,
-    cv_accuracy double, is_best boolean"""
+    cv_accuracy double, is_best boolean, converged boolean"""
 
 _NOTHING_HELD_OUT = 0
 
 
+class Design(NamedTuple):
+    """The ``columns`` of the candidate terms that one vocabulary keeps while a fold is held out, and their ``idf``."""
+
+    held_out: int
+    columns: np.ndarray
+    idf: np.ndarray
+
+
 class Setting(NamedTuple):
     """One point of the grid."""
 
@@ -34,7 +48,7 @@ class Setting(NamedTuple):
 
 @dataclass(frozen=True)
 class TextGrid:
-    """The values to try, in every combination."""
+    """The values to try, in every combination, and the relative gain below which a fit ends."""
 
     max_features: tuple[int, ...] = (5_000, 10_000, 15_000)
     max_ngram: tuple[int, ...] = (1, 2, 3)
@@ -42,6 +56,7 @@ class TextGrid:
     max_df_percent: tuple[int, ...] = (80, 90, 100)
     c: tuple[float, ...] = (0.1, 1.0, 10.0, 100.0)
     penalty: tuple[str, ...] = ("l1", "l2")
+    tolerance: float = 1e-4
 
     def vocabularies(self) -> list[VocabularyRules]:
         """Every way to choose the terms."""
@@ -53,42 +68,69 @@ class TextGrid:
         return [Setting(*choice) for choice in product(self.vocabularies(), map(float, self.c), self.penalty)]
 
 
-def search(documents: DataFrame, grid: TextGrid = TextGrid()) -> tuple[DataFrame, TermModel | None]:
+def search(documents: DataFrame, grid: TextGrid, settings: Training) -> tuple[DataFrame, TermModel | None]:
     """Every setting's mean accuracy over the folds, and the best setting refitted on all documents.
 
     ``documents`` hold ``row_id``, ``fold`` from 1, a 0 or 1 ``label`` and ``tokens``. A held-out fold shapes neither
-    vocabulary nor weights. Settings that lead to the same vocabulary are fitted once.
+    vocabulary nor weights. MLlib fits once per distinct vocabulary, fold and penalty, several of them side by side.
     """
+    spark, documents = documents.sparkSession, settings.in_fixed_order(documents, ["row_id"])
     fold_sizes = dict(sorted(documents.groupBy("fold").count().collect()))
     n_rows = sum(fold_sizes.values())
     if not n_rows:
-        return small_table(documents.sparkSession, RESULT_SCHEMA), None
+        return small_table(spark, RESULT_SCHEMA), None
     training_sizes = {_NOTHING_HELD_OUT: n_rows} | {fold: n_rows - size for fold, size in fold_sizes.items()}
     terms, designs, design_of = _designs(_candidate_terms(documents, grid, training_sizes), grid, training_sizes)
-    corpus = Corpus(documents, n_rows, terms, designs)
-
-    def model_key(setting: Setting, held_out: int) -> ModelKey:
-        return ModelKey(design_of[held_out, setting.rules], setting.c, setting.penalty)
-
-    fold_models = {setting: [model_key(setting, fold) for fold in fold_sizes] for setting in grid.settings()}
-    accuracies = corpus.accuracies(corpus.fit(sorted({key for keys in fold_models.values() for key in keys})))
-    scores = {setting: float(np.mean([accuracies[key] for key in keys])) for setting, keys in fold_models.items()}
-    best = max(scores, key=scores.get)
-
-    def record(setting: Setting) -> dict:
-        figures = {"n_rows": n_rows, "cv_accuracy": scores[setting], "is_best": setting == best}
-        return asdict(setting.rules) | {"c": setting.c, "penalty": setting.penalty} | figures
-
-    final = model_key(best, _NOTHING_HELD_OUT)
-    model = _term_model(terms, designs[final.design], corpus.fit([final])[final])
-    return small_table(documents.sparkSession, RESULT_SCHEMA, [record(setting) for setting in scores]), model
-
-
-def _term_model(terms: pa.Array, design: Design, coefficients: np.ndarray) -> TermModel:
-    """Logistic regression as a two-label model in which the negative label always scores 0."""
-    per_label = np.array([np.zeros_like(coefficients), coefficients])
-    vocabulary = Vocabulary(terms.take(design.columns), design.idf)
-    return TermModel(vocabulary, ["negative", "positive"], np.zeros(2), per_label[:, -1], per_label[:, :-1])
+    counter = CountVectorizerModel.from_vocabulary(terms.to_pylist(), "terms", "all_counts")
+    counted = counter.transform(documents.withColumn("terms", ngrams(F.col("tokens"), max(grid.max_ngram))))
+    # MLlib describes every term in a vector column's metadata, which would travel with each task of each fit.
+    counted = materialize(counted.select("fold", "label", F.col("all_counts").alias("all_counts", metadata={})))
+
+    def vectors_of(design: Design) -> DataFrame:
+        slicer = VectorSlicer(inputCol="all_counts", outputCol="counts", indices=design.columns.tolist())
+        weighted = PipelineModel([slicer, *weighting(design.idf.tolist())]).transform(counted)
+        return materialize(weighted.select("fold", "label", "features"))
+
+    def validate(design: Design) -> dict[tuple[float, str], tuple[float, bool]]:
+        """The held-out accuracy under each penalty, and whether that fit converged."""
+        penalties, is_held_out = list(product(map(float, grid.c), grid.penalty)), F.col("fold") == design.held_out
+        n_training, positives = count_labels(counted.where(~is_held_out))
+        if not (len(design.columns) and 0 < positives < n_training):
+            right = counted.where(is_held_out & (F.col("label") == int(2 * positives > n_training))).count()
+            return dict.fromkeys(penalties, (right / fold_sizes[design.held_out], True))
+        vectors, outcomes = vectors_of(design), {}
+        for c, penalty in penalties:
+            model = settings.logistic(n_training, grid.tolerance, c, penalty).fit(vectors.where(~is_held_out))
+            right = with_score(vectors.where(is_held_out), model).where(F.col("prediction") == F.col("label")).count()
+            outcomes[c, penalty] = right / fold_sizes[design.held_out], has_converged(model)
+        return outcomes
+
+    tested = [number for number, design in enumerate(designs) if design.held_out != _NOTHING_HELD_OUT]
+    outcomes = dict(zip(tested, run_together(spark, [partial(validate, designs[number]) for number in tested])))
+    records = {}
+    for setting in grid.settings():
+        rules, c, penalty = setting
+        accuracies, converged = zip(*[outcomes[design_of[fold, rules]][c, penalty] for fold in fold_sizes])
+        figures = {"n_rows": n_rows, "cv_accuracy": np.mean(accuracies), "is_best": False, "converged": all(converged)}
+        records[setting] = asdict(rules) | {"c": c, "penalty": penalty} | figures
+    best = max(records, key=lambda setting: records[setting]["cv_accuracy"])
+    records[best]["is_best"] = True
+
+    final, positives = designs[design_of[_NOTHING_HELD_OUT, best.rules]], count_labels(counted)[1]
+    weights, intercept = np.zeros(len(final.columns)), np.log((positives + 1) / (n_rows - positives + 1))
+    if len(final.columns) and 0 < positives < n_rows:
+        refitted = settings.logistic(n_rows, grid.tolerance, best.c, best.penalty).fit(vectors_of(final))
+        weights, intercept = refitted.coefficients.toArray(), refitted.intercept
+        records[best]["converged"] &= has_converged(refitted)
+    # As a model of two labels, in which the negative one always scores 0.
+    model = TermModel(
+        Vocabulary(terms.take(final.columns), final.idf),
+        labels=["negative", "positive"],
+        log_prior=np.zeros(2),
+        constant=np.array([0, intercept]),
+        linear=np.array([np.zeros_like(weights), weights]),
+    )
+    return small_table(spark, RESULT_SCHEMA, list(records.values())), model
 
 
 def _candidate_terms(documents: DataFrame, grid: TextGrid, training_sizes: dict[int, int]) -> pd.DataFrame:
@@ -97,16 +139,18 @@ def _candidate_terms(documents: DataFrame, grid: TextGrid, training_sizes: dict[
     Terms of one length that pass the same document limits are alike to every setting, which can only take the most
     frequent of them. So the top ``max_features`` of each such kind suffice, and the grid bounds their number.
     """
-    held_out = ", ".join(f"struct({fold} AS held_out, {n}L AS n)" for fold, n in training_sizes.items())
-    passes = [f"doc_count >= {least}" for least in grid.min_df]
-    passes += [f"100 * doc_count <= {percent} * n" for percent in grid.max_df_percent]
+    held_out = [
+        F.struct(F.lit(fold).alias("held_out"), F.lit(n).cast("long").alias("n")) for fold, n in training_sizes.items()
+    ]
+    passes = [F.col("doc_count") >= least for least in grid.min_df]
+    passes += [100 * F.col("doc_count") <= percent * F.col("n") for percent in grid.max_df_percent]
     counts = (
         term_frequencies(documents, max(grid.max_ngram), ["fold"])
-        .selectExpr("*", f"inline(array({held_out}))")
-        .where("fold != held_out")
+        .select("*", F.inline(F.array(*held_out)))
+        .where(F.col("fold") != F.col("held_out"))
         .groupBy("held_out", "n", "term")
         .agg(F.sum("term_count").alias("term_count"), F.sum("doc_count").alias("doc_count"))
-        .selectExpr("*", "size(split(term, ' ')) AS length", f"array({', '.join(passes)}) AS passes")
+        .withColumns({"length": F.size(F.split("term", " ")), "passes": F.array(*passes)})
     )
     order = [F.desc("term_count"), F.asc("term")]
     top = top_per_group(counts, ["held_out", "length", "passes"], order, max(grid.max_features), salt="term")
@@ -125,7 +169,9 @@ def _designs(
         for rules in grid.vocabularies():
             allowed = mine["doc_count"].between(rules.min_df, n * rules.max_df_percent // 100)
             chosen = mine[allowed & (mine["length"] <= rules.max_ngram)].head(rules.max_features)
-            design = Design(fold, n, chosen["column"].to_numpy(np.int32), chosen["doc_count"].to_numpy())
+            chosen = chosen.sort_values("column")
+            idf = np.log((n + 1) / (chosen["doc_count"].to_numpy() + 1)) + 1
+            design = Design(fold, chosen["column"].to_numpy(), idf)
             design_of[fold, rules] = known.setdefault((fold, design.columns.tobytes()), len(designs))
             if len(known) > len(designs):
                 designs.append(design)

@@ -9,8 +9,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.cluster import run_together, share
+from tickertone.functions.numbers import TOLERANCE
 from tickertone.functions.sentiment import LABELS
-from tickertone.functions.text import raw_tokens
 from tickertone.models.text.vectors import SparseRows, Vocabulary
 from tickertone.sources.sinks import write_parquet
 
@@ -57,13 +57,20 @@ class TermModel:
                 odds = np.exp(scores - scores.max(axis=0))
                 offsets = np.arange(len(documents) + 1, dtype=np.int32) * len(model.labels)
                 probabilities = pa.ListArray.from_arrays(offsets, (odds / odds.sum(axis=0)).T.ravel())
-                likeliest = pa.array(model.labels).take(scores.argmax(axis=0))
+                likeliest = pa.array(model.labels).take((scores >= scores.max(axis=0) - TOLERANCE).argmax(axis=0))
                 yield pa.StructArray.from_arrays([likeliest, probabilities], ["likeliest", "probabilities"])
 
         return verdict(tokens)
 
-    def save(self, spark: SparkSession, folder: str) -> DataFrame:
-        """Store the model as two Parquet tables, and return them joined: one row per label and term."""
+    def with_sentiment(self, documents: DataFrame) -> DataFrame:
+        """Replace ``tokens`` by the ``sentiment`` and the class probabilities. Without known terms, those are priors."""
+        known = {label: F.col("verdict.probabilities")[i] for i, label in enumerate(self.labels)}
+        shares = [known.get(label, F.lit(None)).cast("double").alias(f"prob_{label[:3]}") for label in LABELS]
+        judged = documents.withColumn("verdict", self.classify(documents.sparkSession, "tokens"))
+        return judged.select(*documents.drop("tokens").columns, F.col("verdict.likeliest").alias("sentiment"), *shares)
+
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Store the model as two Parquet tables: ``classes``, and ``terms`` with a row per label and term."""
         classes = pa.table(
             {
                 "label": pa.array(self.labels, pa.string()),
@@ -83,14 +90,13 @@ class TermModel:
                 "quadratic": quadratic,
             }
         )
-        stored_classes, stored_terms = run_together(
+        run_together(
             spark,
             [
                 lambda: write_parquet(spark.createDataFrame(classes), f"{folder}/classes"),
                 lambda: write_parquet(spark.createDataFrame(terms), f"{folder}/terms"),
             ],
         )
-        return stored_terms.join(stored_classes, "label")
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str) -> "TermModel":
@@ -109,14 +115,3 @@ class TermModel:
             None if terms["quadratic"].null_count else terms["quadratic"].to_numpy().reshape(shape),
             next(iter(classes["threshold"].to_pylist()), None),
         )
-
-
-def with_model_sentiment(rows: DataFrame, model: TermModel) -> DataFrame:
-    """Add the ``sentiment`` that a raw-text model gives ``text``, with ``prob_neg``, ``prob_neu`` and ``prob_pos``.
-
-    Text without known terms gets the priors. A label that the model lacks has a null probability.
-    """
-    known = {label: f"verdict.probabilities[{i}]" for i, label in enumerate(model.labels)}
-    probabilities = [f"double({known.get(label, 'NULL')}) AS prob_{label[:3]}" for label in LABELS]
-    judged = rows.withColumn("verdict", model.classify(rows.sparkSession, raw_tokens("text")))
-    return judged.selectExpr(*rows.columns, "verdict.likeliest AS sentiment", *probabilities)

@@ -18,24 +18,53 @@ from tickertone.sources.tables import ENGAGEMENT
 HISTORY_START = "2018-01-01"
 GOOD_POST_COUNT = 100
 GOOD_BAR_COUNT = 1_000
+MAX_BROADCAST_ROWS = 5_000_000
 
 _POSTS_PER_DUMP = 20_000
 
 
-def newest_mentions(
-    posts: DataFrame, watchlist: DataFrame, per_symbol: int, start: str | None = HISTORY_START, end: str | None = None
+def newest_matches(
+    posts: DataFrame, watchlist: DataFrame, per_symbol: int, start: str | None, end: str | None
 ) -> DataFrame:
-    """Each watchlist symbol's newest ``per_symbol`` mentions in a date range, every post as it was last fetched."""
-    last_fetch = Window.partitionBy("post_id").orderBy(F.desc("collected_at"), "symbol")
-    fetched = posts.withColumn("age", F.row_number().over(last_fetch)).where("age = 1")
-    current = materialize(
-        timed_posts(fetched)
-        .where(between_days(utc_day("created_time"), start, end))
-        .select("post_id", "created_time", "text", "lang", *ENGAGEMENT)
+    """Which fetches are each watchlist symbol's newest ``per_symbol`` mentions. No text enters a shuffle.
+
+    Keywords are matched at the scan. A post counts as its last fetch, which is found among all fetches, so one that no
+    longer matches or has left the date range takes the post out.
+    """
+    fetch = F.struct((-F.unix_micros("collected_at")).alias("age"), F.col("symbol").alias("filed_under"))
+    fetches = posts.select("post_id", fetch.alias("fetch"), "created_at", "text")
+    last_fetches = fetches.groupBy("post_id").agg(F.min("fetch").alias("last_fetch"))
+    in_range = timed_posts(fetches).where(between_days(utc_day("created_time"), start, end))
+    found = (
+        mentions(in_range, watchlist, post_key=("post_id", "fetch", "created_time"))
+        .join(last_fetches, "post_id")
+        .where(F.col("fetch") == F.col("last_fetch"))
     )
-    found = mentions(current, watchlist, post_key=("post_id", "created_time"))
     newest = top_per_group(found, ["symbol"], [F.desc("created_time"), F.desc("post_id")], per_symbol, salt="post_id")
-    return newest.drop("created_time").join(current, "post_id").select("symbol", *current.columns, "keywords_matched")
+    collected_at = F.timestamp_micros(-F.col("fetch.age")).alias("collected_at")
+    return newest.select("symbol", "post_id", collected_at, "fetch.filed_under", "created_time", "keywords_matched")
+
+
+def newest_mentions(
+    posts: DataFrame,
+    watchlist: DataFrame,
+    per_symbol: int,
+    start: str | None = HISTORY_START,
+    end: str | None = None,
+    max_broadcast_rows: int = MAX_BROADCAST_ROWS,
+) -> DataFrame:
+    """Each watchlist symbol's newest ``per_symbol`` mentions in a date range, every post as it was last fetched.
+
+    A second scan fetches the winners' texts. Up to ``max_broadcast_rows`` of them are picked out right at that scan.
+    """
+    winners = materialize(newest_matches(posts, watchlist, per_symbol, start, end))
+    fetches = posts.withColumnRenamed("symbol", "filed_under")
+    if winners.count() <= max_broadcast_rows:
+        fetches = fetches.join(F.broadcast(winners.select("post_id")), "post_id", "left_semi")
+    fetch_key = ["post_id", "collected_at", "filed_under"]
+    return winners.join(fetches.dropDuplicates(fetch_key), fetch_key).select(
+        "symbol", "post_id", "created_time", "text", "lang", *ENGAGEMENT, "keywords_matched"
+    )
 
 
 def nest_posts(collected: DataFrame, watchlist: DataFrame, per_symbol: int, collected_at: datetime) -> DataFrame:

@@ -41,8 +41,8 @@ class Thresholds:
 
 
 def post_marks(posts: DataFrame) -> DataFrame:
-    """All that the monitor needs of a post: its symbol, id and ``minute``, and its ``score`` if it has one."""
-    own_score = [F.col("score").cast("double")] if "score" in posts.columns else []
+    """All that the monitor needs of a post: symbol, id and ``minute``, and any own ``score`` with ``collected_at``."""
+    own_score = ["collected_at", F.col("score").cast("double")] if "score" in posts.columns else []
     return timed_posts(posts).select("symbol", "post_id", floor_time("created_time", 1).alias("minute"), *own_score)
 
 
@@ -61,17 +61,25 @@ def window_ends() -> Column:
 def sliding_activity(marks: DataFrame) -> DataFrame:
     """The distinct posts and their mean score in the five minutes before every whole minute.
 
-    Where a post has several marks, each counts only in the windows that the one before it does not reach. Drop exact
-    repeats first, so that no post is hot.
+    Where marks have a ``collected_at``, a post's latest fetch within the window gives its score. Otherwise its marks
+    share one score, and each counts only in the windows that the one before it does not reach. Drop exact repeats
+    first, so that no post is hot.
     """
-    earlier_mark = F.lag("minute").over(Window.partitionBy(*POST_KEY).orderBy("minute", F.desc("score")))
-    return (
-        marks.withColumn("counted_until", add_minutes(earlier_mark, WINDOW_MINUTES))
-        .withColumn("window_end", F.explode(window_ends()))
-        .where("counted_until IS NULL OR window_end > counted_until")
-        .groupBy(*WINDOW_KEY)
-        .agg(F.count("*").alias("tweet_count"), F.avg("score").alias("avg_sentiment"))
-    )
+    if "collected_at" in marks.columns:
+        counted = (
+            marks.repartition(*POST_KEY)
+            .withColumn("window_end", F.explode(window_ends()))
+            .groupBy(*POST_KEY, "window_end")
+            .agg(F.max_by("score", "collected_at").alias("score"))
+        )
+    else:
+        earlier_mark = F.lag("minute").over(Window.partitionBy(*POST_KEY).orderBy("minute"))
+        counted = (
+            marks.withColumn("counted_until", add_minutes(earlier_mark, WINDOW_MINUTES))
+            .withColumn("window_end", F.explode(window_ends()))
+            .where(F.col("counted_until").isNull() | (F.col("window_end") > F.col("counted_until")))
+        )
+    return counted.groupBy(*WINDOW_KEY).agg(F.count("*").alias("tweet_count"), F.avg("score").alias("avg_sentiment"))
 
 
 def _volume_factor(thresholds: Thresholds) -> Column:

@@ -2,18 +2,32 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickertone.cluster import output_folder, run_together
+from tickertone.cluster import materialize, output_folder, run_together
+from tickertone.functions.json import is_json_object, read_json
 from tickertone.functions.numbers import finite
 from tickertone.operators import comparison, metrics
-from tickertone.sources import run_reports
-from tickertone.sources.sinks import write_json
-from tickertone.sources.tables import read_table
+from tickertone.plans.forecasts import backtest_arimax
+from tickertone.plans.pooled_models import train_direction_suite
+from tickertone.plans.sentiment import train_bayes_sentiment
+from tickertone.plans.symbol_models import train_sequence_with_sentiment, train_symbol_logistic
+from tickertone.sources import folders, run_reports
+from tickertone.sources.sinks import write_csv, write_json
+from tickertone.sources.tables import read_table, small_table
 
 _PER_SYMBOL = ("model", "task", "symbol")
 
+# The training runs that are compared, by their subfolder: the job, its task, and where it leaves its results.
+TRAINING_RUNS = {
+    "direction_suite": (train_direction_suite, "direction", "results"),
+    "symbol_logistic": (train_symbol_logistic, "direction", "results"),
+    "symbol_sequence": (train_sequence_with_sentiment, "direction", "results"),
+    "naive_bayes_sentiment": (train_bayes_sentiment, "sentiment", "metrics"),
+    "arima": (backtest_arimax, "forecast", "summary"),
+}
+
 
 def _answered(spark: SparkSession, data_dir: str, *tasks: str) -> DataFrame:
     """The logged predictions of ``tasks`` that have both a truth and an answer. Rows logged twice count twice."""
@@ -101,3 +115,58 @@ def evaluate_all_models(spark: SparkSession, data_dir: str, output_dir: str | No
         ],
     )
     return results
+
+
+def compare_trained_models(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, runs_dir: str | None = None
+) -> DataFrame:
+    """Rank the direction, sentiment and forecast models in one leaderboard, from the result files of their runs.
+
+    ``runs_dir`` holds the outputs of the ``TRAINING_RUNS``, each in its subfolder. Without it, all five are first run
+    into ``runs``. A run is one tested model, pooled or of one symbol. Stores them as JSON under ``merged_results``,
+    the ``leaderboard`` as CSV, and the result files that are missing or malformed under ``unreadable_results``.
+    """
+    folder = output_folder(spark, output_dir, "model-comparison")
+    if runs_dir is None:
+        runs_dir = f"{folder}/runs"
+        trainings = [partial(job, spark, data_dir, f"{runs_dir}/{name}") for name, (job, *_) in TRAINING_RUNS.items()]
+        run_together(spark, trainings)
+
+    lines, missing = small_table(spark, "run string, task string, path string, line string"), []
+    for name, (_, task, results) in TRAINING_RUNS.items():
+        path = f"{runs_dir}/{name}/{results}"
+        if folders.exists(spark, path):
+            lines = lines.union(spark.read.text(path).select(F.lit(name), F.lit(task), "_metadata.file_path", "value"))
+        else:
+            missing.append({"path": path, "reason": "missing"})
+    malformed = lines.where(~is_json_object("line")).select("path", F.lit("malformed").alias("reason")).distinct()
+    unreadable = malformed.unionByName(small_table(spark, "path string, reason string", missing))
+    write_json(unreadable, f"{folder}/unreadable_results")
+
+    record = read_json("line", "model string, symbol string, status string, accuracy double, auc double, rmse double")
+    model_type = F.coalesce(F.concat("record.model", F.lit("_classification")), "run")
+    has_figure = F.col("record.accuracy").isNotNull() | (F.col("task") == "forecast")
+    runs = materialize(
+        lines.where(is_json_object("line"))
+        .withColumn("record", record)
+        .where((F.coalesce("record.status", F.lit("ok")) == "ok") & has_figure)
+        .select(model_type.alias("model_type"), "task", "record.symbol", "record.accuracy", "record.auc", "record.rmse")
+    )
+    write_json(runs, f"{folder}/merged_results")
+
+    most_accurate = F.min(F.when(F.col("accuracy").isNotNull(), F.struct(-F.col("accuracy"), "symbol")))
+    rank = F.rank().over(Window.partitionBy("task").orderBy(F.round("mean_accuracy", 9).desc()))
+    leaderboard = (
+        runs.groupBy("model_type", "task")
+        .agg(
+            F.count("*").alias("runs"),
+            F.avg("accuracy").alias("mean_accuracy"),
+            F.max("accuracy").alias("best_accuracy"),
+            F.min("accuracy").alias("worst_accuracy"),
+            most_accurate["symbol"].alias("best_symbol"),
+            F.avg("auc").alias("mean_auc"),
+            F.avg("rmse").alias("mean_rmse"),
+        )
+        .withColumn("model_rank", F.when(F.col("mean_accuracy").isNotNull(), rank))
+    )
+    return write_csv(leaderboard, f"{folder}/leaderboard")

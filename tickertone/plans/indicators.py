@@ -107,17 +107,19 @@ def candle_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
     return ind.add_indicators(read_bars(spark, data_dir), ind.price_ratios(), ind.patterns()).drop(*BAR_VALUES)
 
 
-def market_regimes(spark: SparkSession, data_dir: str) -> DataFrame:
+def market_regimes(spark: SparkSession, data_dir: str, daily_path: str | None = None) -> DataFrame:
     """Each trading day's trend flags, and its volatility and sentiment level within the symbol's own history."""
-    days = read_trading_days(spark, data_dir)
+    days = read_trading_days(spark, data_dir, daily_path=daily_path)
     return ind.add_indicators(days, ind.trend(), ind.volatility_regime(), ind.sentiment_regime()).selectExpr(
         *BAR_KEY, *names("trend_short trend_medium trend_long trend_consensus volatility_regime sentiment_regime")
     )
 
 
-def sentiment_dynamics(spark: SparkSession, data_dir: str, lengths: Lengths = (3, 5, 10, 20)) -> DataFrame:
+def sentiment_dynamics(
+    spark: SparkSession, data_dir: str, lengths: Lengths = (3, 5, 10, 20), daily_path: str | None = None
+) -> DataFrame:
     """The rolling level and swing of daily sentiment, and the balance of positive and negative posts."""
-    days = read_trading_days(spark, data_dir)
+    days = read_trading_days(spark, data_dir, daily_path=daily_path)
     return ind.add_indicators(days, *map(ind.sentiment_level, (*lengths, 5)), ind.sentiment_balance()).selectExpr(
         *BAR_KEY,
         *names("sentiment_ma_# sentiment_momentum_# sentiment_volatility_#", lengths),
@@ -126,9 +128,11 @@ def sentiment_dynamics(spark: SparkSession, data_dir: str, lengths: Lengths = (3
     )
 
 
-def lag_features(spark: SparkSession, data_dir: str, lags: Lengths = (1, 2, 3, 5, 10)) -> DataFrame:
+def lag_features(
+    spark: SparkSession, data_dir: str, lags: Lengths = (1, 2, 3, 5, 10), daily_path: str | None = None
+) -> DataFrame:
     """Each trading day beside the close, volume, return and sentiment of several earlier ones."""
-    days = read_trading_days(spark, data_dir)
+    days = read_trading_days(spark, data_dir, daily_path=daily_path)
     return ind.add_indicators(days, *[ind.lags(k, **feature_sets.LAGGED) for k in lags]).selectExpr(
         *BAR_KEY, *[f"{name}_lag_{k}" for k in lags for name in feature_sets.LAGGED]
     )
@@ -153,26 +157,31 @@ def features_direction(
     return split_by_time(features, "direction", train_share)
 
 
-def features_tabular(spark: SparkSession, data_dir: str) -> DataFrame:
+def features_tabular(spark: SparkSession, data_dir: str, daily_path: str | None = None) -> DataFrame:
     """The 49 inputs of the per-symbol forest and logistic models, on the days where none is missing."""
-    return feature_sets.tabular_features(read_trading_days(spark, data_dir))
+    days = read_trading_days(spark, data_dir, daily_path=daily_path)
+    return feature_sets.tabular_features(days)
 
 
-def features_compact(spark: SparkSession, data_dir: str) -> DataFrame:
+def features_compact(spark: SparkSession, data_dir: str, daily_path: str | None = None) -> DataFrame:
     """48 gap-free price and sentiment columns, for the five-class and the 30-day sequence models."""
-    return feature_sets.compact_features(read_trading_days(spark, data_dir))
+    days = read_trading_days(spark, data_dir, daily_path=daily_path)
+    return feature_sets.compact_features(days)
 
 
-def features_hybrid(spark: SparkSession, data_dir: str) -> DataFrame:
+def features_hybrid(spark: SparkSession, data_dir: str, daily_path: str | None = None) -> DataFrame:
     """71 gap-free price and sentiment columns, for the sequence model of big rises."""
-    return feature_sets.hybrid_features(read_trading_days(spark, data_dir))
+    days = read_trading_days(spark, data_dir, daily_path=daily_path)
+    return feature_sets.hybrid_features(days)
 
 
-def features_advanced(spark: SparkSession, data_dir: str) -> DataFrame:
+def features_advanced(spark: SparkSession, data_dir: str, daily_path: str | None = None) -> DataFrame:
     """179 gap-free price and sentiment columns, for the 60-day direction and price models."""
-    return feature_sets.advanced_features(read_trading_days(spark, data_dir))
+    days = read_trading_days(spark, data_dir, daily_path=daily_path)
+    return feature_sets.advanced_features(days)
 
 
-def features_wide(spark: SparkSession, data_dir: str) -> DataFrame:
+def features_wide(spark: SparkSession, data_dir: str, daily_path: str | None = None) -> DataFrame:
     """183 gap-free price and sentiment columns, for the class-balanced 90-day sequence model."""
-    return feature_sets.wide_features(read_trading_days(spark, data_dir))
+    days = read_trading_days(spark, data_dir, daily_path=daily_path)
+    return feature_sets.wide_features(days)

@@ -1,7 +1,7 @@
 """The cleaned inputs that many jobs start from.
 
 Posts are by far the largest table, so what derives from them can also come from an earlier run: the five-minute
-feature table from a ``features_path``, and the daily one from the table ``daily_features`` of the data folder.
+feature table from a ``features_path``, and the daily one from a ``daily_path``. Neither is used unless it is named.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -62,11 +62,12 @@ def read_posted_days(
     return days.drop(*BAR_VALUES).join(read_bars(spark, data_dir, symbols), list(BAR_KEY), "left")
 
 
-def read_trading_days(spark: SparkSession, data_dir: str, symbols: list[str] | None = None) -> DataFrame:
-    """The input of the price models: the table ``daily_features`` if the folder has it, or else computed afresh."""
-    stored = table_path(data_dir, "daily_features")
-    if folders.exists(spark, stored):
-        return only_symbols(spark.read.schema(DAILY_SCHEMA).parquet(stored), symbols)
+def read_trading_days(
+    spark: SparkSession, data_dir: str, symbols: list[str] | None = None, daily_path: str | None = None
+) -> DataFrame:
+    """The input of the price models: what ``daily_features`` stored at ``daily_path``, or else computed afresh."""
+    if daily_path is not None:
+        return only_symbols(spark.read.schema(DAILY_SCHEMA).parquet(str(daily_path)), symbols)
     return trading_days(read_bars(spark, data_dir, symbols), read_buckets(spark, data_dir, symbols))
 
 

@@ -1,103 +1,108 @@
 """The streaming jobs, and reports on the events that they raise.
 
 Each stream here runs until it has caught up with its input and returns what it stored. Called again with the same
-``output_dir``, it resumes with the files that arrived since. Late rows always count. A batch rewrites each
-``period`` that it touches, so choose 'day' or 'hour' for a busy feed, and keep to that choice within one folder.
+``output_dir``, it resumes with the files that arrived since. Late rows always count. A batch appends only the rows
+that it changes; run ``compact_stream_tables`` now and then to merge them.
 """
 
 from collections.abc import Sequence
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickertone.cluster import materialize, output_folder
-from tickertone.models.text.sentiment import store_sentiment_model
-from tickertone.models.text.term_model import TermModel
+from tickertone.functions.sentiment import score_of_label
+from tickertone.models.text.sentiment import SentimentScorer, store_sentiment_model
 from tickertone.operators import events
 from tickertone.operators.events import EVENT_KEY, Thresholds
 from tickertone.plans.inputs import read_bars, read_labels, read_messages
 from tickertone.sources import folders
-from tickertone.sources.tables import read_table, table_path
+from tickertone.sources.tables import read_table, small_table
 from tickertone.streaming import tables
 from tickertone.streaming.monitor import Callback, MarketMonitor
-from tickertone.streaming.sources import replay_table, stream_table
-from tickertone.streaming.tables import Sink
+from tickertone.streaming.sources import Sink, stream_in_steps, stream_landed_files, stream_table
+from tickertone.streaming.store import LAYOUTS, ChangeLog
 
 
-def _posts_and_labels(spark: SparkSession, data_dir: str) -> tuple[DataFrame, DataFrame | None]:
-    return stream_table(spark, data_dir, "posts"), read_labels(spark, data_dir)
-
-
-def stream_sliding_activity(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, period: str = "month"
-) -> DataFrame:
+def stream_sliding_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each symbol's distinct posts and their mean sentiment over the last five minutes, for every minute."""
-    sink = Sink(output_folder(spark, output_dir, "activity"), period=period)
-    return tables.keep_activity(*_posts_and_labels(spark, data_dir), sink).final()
+    sink = Sink(output_folder(spark, output_dir, "activity"))
+    posts, labels = stream_table(spark, data_dir, "posts"), read_labels(spark, data_dir)
+    return tables.keep_activity(posts, labels, sink).final()
 
 
 def stream_post_spikes(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    thresholds: Thresholds = Thresholds(),
-    period: str = "month",
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
     """An event for every five-minute window in which a symbol draws ten or more posts."""
-    sink = Sink(output_folder(spark, output_dir, "spikes"), period=period)
-    return tables.keep_spikes(*_posts_and_labels(spark, data_dir), sink, thresholds).final()
+    sink = Sink(output_folder(spark, output_dir, "spikes"))
+    posts, labels = stream_table(spark, data_dir, "posts"), read_labels(spark, data_dir)
+    return tables.keep_spikes(posts, labels, sink, thresholds).final()
 
 
 def stream_sentiment_shifts(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    thresholds: Thresholds = Thresholds(),
-    period: str = "month",
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
     """An event whenever a busy window's sentiment is 0.3 or more from the baseline, which then moves there."""
-    sink = Sink(output_folder(spark, output_dir, "shifts"), period=period)
-    return tables.keep_shifts(*_posts_and_labels(spark, data_dir), sink, thresholds).final()
+    sink = Sink(output_folder(spark, output_dir, "shifts"))
+    posts, labels = stream_table(spark, data_dir, "posts"), read_labels(spark, data_dir)
+    return tables.keep_shifts(posts, labels, sink, thresholds).final()
 
 
 def stream_price_moves(
-    spark: SparkSession,
-    data_dir: str,
-    output_dir: str | None = None,
-    thresholds: Thresholds = Thresholds(),
-    period: str = "month",
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, thresholds: Thresholds = Thresholds()
 ) -> DataFrame:
     """An event for every poll whose price is 2 % or more from the previous close."""
-    sink = Sink(output_folder(spark, output_dir, "price-moves"), period=period)
+    sink = Sink(output_folder(spark, output_dir, "price-moves"))
     return tables.keep_price_moves(stream_table(spark, data_dir, "quotes"), sink, thresholds).final()
 
 
 def stream_feature_table(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3, period: str = "month"
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, batches: int = 3
 ) -> DataFrame:
     """Keep the stored feature table current as posts arrive; once caught up, it equals the batch one.
 
-    The posts at hand are taken in up to ``batches`` steps: a folder file by file, a single file by time of collection.
+    The posts at hand are taken in ``batches`` steps, or in more if those would be too large.
     """
-    sink = Sink(output_folder(spark, output_dir, "live-features"), period=period)
-    if folders.is_folder(spark, table_path(data_dir, "posts")):
-        posts = stream_table(spark, data_dir, "posts", batches)
-    else:
-        posts = replay_table(spark, data_dir, "posts", "collected_at", batches, f"{sink.folder}/arrivals")
+    sink = Sink(output_folder(spark, output_dir, "live-features"))
+    posts = stream_in_steps(spark, data_dir, "posts", batches, sink)
     return tables.keep_features(posts, read_labels(spark, data_dir), read_bars(spark, data_dir), sink).final()
 
 
+def stream_ingest_dumps(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, raw_dir: str | None = None, batches: int = 3
+) -> DataFrame:
+    """Load overlapping post dumps into one ``post_history``, which has each post as its newest dump has it.
+
+    The dumps are those that land under ``raw_dir``, or else those of the table ``raw_files``, in ``batches`` steps.
+    Broken files and entries without a numeric id are listed under ``set_aside``. The result has the columns of the
+    table ``posts``, so the other jobs can read a saved copy of it.
+    """
+    sink = Sink(output_folder(spark, output_dir, "post-history"))
+    if raw_dir is None:
+        files = stream_in_steps(spark, data_dir, "raw_files", batches, sink)
+    else:
+        files = stream_landed_files(spark, raw_dir)
+    return tables.keep_post_history(files, sink).final()
+
+
+def _fixed_scorer(spark: SparkSession, data_dir: str, folder: str, model_dir: str | None) -> SentimentScorer:
+    """The model in ``model_dir``; without one, the model that the first run of the stream in ``folder`` trains."""
+    if model_dir is None:
+        model_dir = f"{folder}/model"
+        if not folders.exists(spark, f"{folder}/checkpoint"):
+            store_sentiment_model(read_messages(spark, data_dir), model_dir)
+    return SentimentScorer.load(spark, model_dir)
+
+
 def stream_score_posts(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
 ) -> DataFrame:
     """Score posts as they arrive with the model in ``model_dir``; without one, the first run trains and stores it."""
     sink = Sink(output_folder(spark, output_dir, "live-scores"))
-    if model_dir is None:
-        model_dir = f"{sink.folder}/model"
-        if not folders.exists(spark, f"{sink.folder}/checkpoint"):
-            store_sentiment_model(read_messages(spark, data_dir), model_dir)
-    posts = stream_table(spark, data_dir, "posts")
-    return tables.keep_scores(posts, TermModel.load(spark, model_dir), sink).final().drop("created_at")
+    scorer = _fixed_scorer(spark, data_dir, sink.folder, model_dir)
+    return tables.keep_scores(stream_table(spark, data_dir, "posts"), scorer, sink).final().drop("created_at")
 
 
 def _watch(spark: SparkSession, data_dir: str, monitor: MarketMonitor, callbacks: Sequence[Callback]) -> DataFrame:
@@ -114,27 +119,64 @@ def monitor_market_events(
     output_dir: str | None = None,
     thresholds: Thresholds = Thresholds(),
     callbacks: Sequence[Callback] = (),
-    period: str = "month",
 ) -> DataFrame:
     """One feed of post spikes, sentiment changes and price moves, stored as JSON and passed to ``callbacks``."""
-    monitor = MarketMonitor(spark, output_folder(spark, output_dir, "monitor"), thresholds, period=period)
+    monitor = MarketMonitor(spark, output_folder(spark, output_dir, "monitor"), thresholds)
     return _watch(spark, data_dir, monitor, callbacks).drop("data")
 
 
+def monitor_with_model(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    thresholds: Thresholds = Thresholds(),
+    callbacks: Sequence[Callback] = (),
+    interval: str = "60 seconds",
+    keep_running: bool = False,
+) -> DataFrame:
+    """The event feed without outside labels: a stored text model scores each post as it arrives.
+
+    Without a ``model_dir``, the first run trains the model. With ``keep_running`` the monitor looks for new rows every
+    ``interval`` until its query is stopped or the job is interrupted; otherwise it ends once it has caught up.
+    """
+    folder = output_folder(spark, output_dir, "model-monitor")
+    scorer = _fixed_scorer(spark, data_dir, folder, model_dir)
+    posts, quotes = (stream_table(spark, data_dir, table) for table in ("posts", "quotes"))
+    scored = scorer.score(posts).withColumn("score", score_of_label(F.col("sentiment")))
+    monitor = MarketMonitor(spark, folder, thresholds)
+    for callback in callbacks:
+        monitor.add_callback(callback)
+    try:
+        monitor.start(scored, quotes, interval=interval if keep_running else None).awaitTermination()
+    finally:
+        monitor.stop()
+    return monitor.feed().drop("data")
+
+
 def stream_high_impact_alerts(
     spark: SparkSession,
     data_dir: str,
     output_dir: str | None = None,
     thresholds: Thresholds = Thresholds(),
     callbacks: Sequence[Callback] = (),
-    period: str = "month",
 ) -> DataFrame:
     """The monitor's events with an impact above 0.5 of either sign, stored as JSON and passed to ``callbacks``."""
     folder = output_folder(spark, output_dir, "alerts")
-    monitor = MarketMonitor(spark, folder, thresholds, alerts_only=True, period=period)
+    monitor = MarketMonitor(spark, folder, thresholds, alerts_only=True)
     return _watch(spark, data_dir, monitor, callbacks).select(*EVENT_KEY, "impact_score")
 
 
+def compact_stream_tables(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Merge the batches of every table in a stream's output folder, given as ``data_dir``. The stream may be running.
+
+    Nothing is deleted. The result lists the folders that can go once the readers that began earlier have ended.
+    """
+    merged = {name: ChangeLog(spark, str(data_dir), name).compact() for name in LAYOUTS}
+    superseded = [{"table": name, "folder": folder} for name in merged for folder in merged[name]]
+    return small_table(spark, "table string, folder string", superseded)
+
+
 def _feed(spark: SparkSession, data_dir: str, monitor_dir: str | None) -> DataFrame:
     """The feed that a monitor stored in ``monitor_dir``, or else the same events computed from the tables."""
     if monitor_dir is not None:

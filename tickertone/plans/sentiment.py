@@ -9,8 +9,7 @@ from tickertone.cluster import materialize, output_folder, run_together, spread
 from tickertone.functions.sentiment import LABELS
 from tickertone.models.text import bayes_search
 from tickertone.models.text.bayes import sum_terms
-from tickertone.models.text.sentiment import fit_sentiment, split_documents, store_sentiment_model
-from tickertone.models.text.term_model import TermModel, with_model_sentiment
+from tickertone.models.text.sentiment import SentimentScorer, fit_sentiment, split_documents, store_sentiment_model
 from tickertone.models.validation import cross_validate
 from tickertone.operators.comparison import scorer_agreement
 from tickertone.operators.lexicon import with_content_tokens, with_lexicon_scores
@@ -20,20 +19,25 @@ from tickertone.operators.sampling import label_counts, with_stratified_split
 from tickertone.operators.tfidf import CLEAN_TEXT_RULES
 from tickertone.plans.inputs import read_messages
 from tickertone.plans.text import combine_corpora
+from tickertone.plans.text_models import train_text_model_suite
+from tickertone.sources import corpus, folders
 from tickertone.sources.sinks import write_csv, write_json
 from tickertone.sources.tables import read_table, small_table
 
 SCORED_POST_SCHEMA = """
     post_id bigint, symbol string, text string, created_at string, sentiment string, prob_neg double,
     prob_neu double, prob_pos double"""
+BEST_SCORES_SCHEMA = """
+    family string, model string, post_id bigint, symbol string, collected_at timestamp, text string, created_at string,
+    sentiment string, prob_neg double, prob_neu double, prob_pos double"""
 
 
 def _posts_to_score(spark: SparkSession, data_dir: str, corpus_fallback: bool) -> DataFrame:
     """The posts; or, if there are none and ``corpus_fallback`` is set, the corpus texts, to try a scorer out on."""
     posts = read_table(spark, data_dir, "posts").select("post_id", "symbol", "text", "created_at")
     if corpus_fallback and posts.isEmpty():
-        corpus = read_table(spark, data_dir, "labelled_corpus")
-        posts = corpus.selectExpr("row_id AS post_id", "'SAMPLE' AS symbol", "text", "posted AS created_at")
+        messages = read_table(spark, data_dir, "labelled_corpus")
+        posts = messages.select("row_id", F.lit("SAMPLE"), "text", "posted").toDF(*posts.columns)
     return spread(posts)
 
 
@@ -51,6 +55,17 @@ def score_posts_lexicon(
     return scored.drop("text", "created_at")
 
 
+def _train_and_test(documents: DataFrame, folder: str) -> DataFrame:
+    """Store the model of the training rows and its ``metrics``, and give the test rows with their ``verdict``."""
+    spark, model = documents.sparkSession, fit_sentiment(documents.where(F.col("split") == "train"))
+    tested = documents.where(F.col("split") == "test").withColumn("verdict", model.classify(spark, "tokens"))
+    answers = tested.select(F.col("label").alias("y_true"), F.col("verdict.likeliest").alias("y_pred"))
+    quality = classifier_summary(answers, []).withColumnRenamed("f1", "f1_weighted")
+    scorer = SentimentScorer("multinomial", model)
+    run_together(spark, [partial(scorer.save, spark, folder), partial(write_json, quality, f"{folder}/metrics")])
+    return tested
+
+
 def train_bayes_sentiment(
     spark: SparkSession, data_dir: str, model_dir: str | None = None, messages: DataFrame | None = None
 ) -> DataFrame:
@@ -60,16 +75,34 @@ def train_bayes_sentiment(
     in ``model_dir``, with its accuracy, F1 and per-class figures on the other 20 % as JSON under ``metrics``.
     """
     folder = output_folder(spark, model_dir, "sentiment-model")
-    documents = split_documents(read_messages(spark, data_dir) if messages is None else messages)
-    model = fit_sentiment(documents.where("split = 'train'"))
-    answers = documents.where("split = 'test'").select(
-        F.col("label").alias("y_true"), model.classify(spark, "tokens")["likeliest"].alias("y_pred")
-    )
-    quality = classifier_summary(answers, []).withColumnRenamed("f1", "f1_weighted")
-    stored, _ = run_together(
-        spark, [partial(model.save, spark, folder), partial(write_json, quality, f"{folder}/metrics")]
+    _train_and_test(split_documents(read_messages(spark, data_dir) if messages is None else messages), folder)
+    stored = spark.read.parquet(f"{folder}/terms").join(spark.read.parquet(f"{folder}/classes"), "label")
+    return stored.select("label", "term", "idf", F.col("linear").alias("log_prob"), "log_prior")
+
+
+def train_bayes_from_files(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, csv_dir: str | None = None
+) -> DataFrame:
+    """Train the sentiment model straight from labelled CSV files, and give its calls on the held-out records.
+
+    The files are those under ``csv_dir``, or else those archived in the table ``corpus_files``. Every label is a class
+    as it is written, and 80 % of its records train. The model and its ``metrics`` are stored in ``model_dir``, for the
+    scoring jobs to load. Without training records there are no rows.
+    """
+    if csv_dir is None:
+        files = read_table(spark, data_dir, "corpus_files")
+    else:
+        on_disk = spark.read.load(str(csv_dir), "binaryFile", recursiveFileLookup=True)
+        files = on_disk.select(F.col("path").alias("file_path"), "content")
+    documents = split_documents(corpus.archived_messages(files), F.concat_ws(":", "file_path", "record_no"))
+    calls = _train_and_test(documents, output_folder(spark, model_dir, "sentiment-model")).select(
+        "file_path",
+        "record_no",
+        "label",
+        F.col("verdict.likeliest").alias("prediction"),
+        F.array_max("verdict.probabilities").alias("probability"),
     )
-    return stored.selectExpr("label", "term", "idf", "linear AS log_prob", "log_prior")
+    return materialize(calls).where(F.col("prediction").isNotNull())
 
 
 def score_posts_bayes(
@@ -79,13 +112,40 @@ def score_posts_bayes(
     model_dir: str | None = None,
     corpus_fallback: bool = False,
 ) -> DataFrame:
-    """Label every post with the model stored in ``model_dir``; without one, a model is trained and stored first.
+    """Label every post with any text model stored in ``model_dir``; without one, naive Bayes is trained first.
 
     Stores the posts with their label and class probabilities as CSV under ``scored_posts``.
     """
     folder = output_folder(spark, output_dir, "bayes-scores")
-    model = TermModel.load(spark, model_dir or store_sentiment_model(read_messages(spark, data_dir), f"{folder}/model"))
-    scored = with_model_sentiment(_posts_to_score(spark, data_dir, corpus_fallback), model)
+    model_dir = model_dir or store_sentiment_model(read_messages(spark, data_dir), f"{folder}/model")
+    scored = SentimentScorer.load(spark, model_dir).score(_posts_to_score(spark, data_dir, corpus_fallback))
+    return write_csv(scored, f"{folder}/scored_posts").drop("text", "created_at")
+
+
+def score_posts_best_model(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dirs: dict[str, str] | None = None
+) -> DataFrame:
+    """Label every post with the winning text models, each preparing the text as its training did.
+
+    ``model_dirs`` maps a ``family`` of your choice to the folder of any stored text model. Without it, the family
+    'suite' is the winner of ``train_text_model_suite`` and 'bayes' that of ``train_bayes_variants``, both trained
+    first; a family with nothing to train on is absent. The posts and their labels go to ``scored_posts`` as CSV.
+    """
+    folder = output_folder(spark, output_dir, "best-model-scores")
+    if model_dirs is None:
+        trainers = {"suite": train_text_model_suite, "bayes": train_bayes_variants}
+        trainings = [partial(train, spark, data_dir, f"{folder}/{family}") for family, train in trainers.items()]
+        accuracies = {row.variant: row.accuracy or 0 for row in run_together(spark, trainings)[1].collect()}
+        variant = max((name for name in bayes_search.GRIDS if name in accuracies), key=accuracies.get, default="none")
+        winners = {"suite": f"{folder}/suite/best_model", "bayes": f"{folder}/bayes/models/{variant}"}
+        model_dirs = {family: path for family, path in winners.items() if folders.exists(spark, path)}
+
+    posts = read_table(spark, data_dir, "posts").select("post_id", "symbol", "collected_at", "text", "created_at")
+    scored = small_table(spark, BEST_SCORES_SCHEMA)
+    for family, model_dir in model_dirs.items():
+        scorer = SentimentScorer.load(spark, model_dir)
+        names = {"family": F.lit(family), "model": F.lit(scorer.name)}
+        scored = scored.unionByName(scorer.score(spread(posts)).withColumns(names))
     return write_csv(scored, f"{folder}/scored_posts").drop("text", "created_at")
 
 
@@ -132,16 +192,20 @@ def train_bayes_variants(spark: SparkSession, data_dir: str, output_dir: str | N
     folder = output_folder(spark, output_dir, "bayes-variants")
     texts = materialize(with_copy_number(combine_corpora(spark, data_dir)))
     split = with_stratified_split(texts, row_id=F.concat_ws(":", "source", "source_id", "copy", "clean_text"))
-    documents = with_content_tokens(split, read_table(spark, data_dir, "lexicon"), "clean_text")
+    lexicon = read_table(spark, data_dir, "lexicon")
+    documents = with_content_tokens(split, lexicon, "clean_text")
     tuned = bayes_search.tune_variants(materialize(documents.select("label", "fold", "tokens")), CLEAN_TEXT_RULES)
+    scorers = [SentimentScorer(one.result["variant"], one.model, "financial", lexicon) for one in tuned if one.model]
     results = small_table(spark, bayes_search.RESULT_SCHEMA, [variant.result for variant in tuned])
-    overall = results.selectExpr("count(*) AS variants", "count(error) AS failed", "avg(accuracy) AS mean_accuracy")
+    overall = results.agg(
+        F.count("*").alias("variants"), F.count("error").alias("failed"), F.avg("accuracy").alias("mean_accuracy")
+    )
     run_together(
         spark,
         [
             partial(write_json, results, f"{folder}/results"),
             partial(write_json, overall, f"{folder}/overall"),
-            *[partial(one.model.save, spark, f"{folder}/models/{one.result['variant']}") for one in tuned if one.model],
+            *[partial(scorer.save, spark, f"{folder}/models/{scorer.name}") for scorer in scorers],
         ],
     )
-    return results.where("error IS NULL").drop("error")
+    return results.where(F.col("error").isNull()).drop("error")

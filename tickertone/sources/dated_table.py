@@ -8,7 +8,6 @@ from pyspark.sql import functions as F
 from tickertone.cluster import materialize
 from tickertone.functions.times import format_time, utc_day, utc_midnight
 from tickertone.sources import folders
-from tickertone.sources.sinks import TIMESTAMP_FORMAT
 from tickertone.sources.tables import small_table
 
 # A period is named by the start of an ISO time.
@@ -33,7 +32,6 @@ class DatedTable:
     keys: tuple[str, ...]
     time: str
     period: str = "month"
-    file_format: str = "parquet"
 
     def __post_init__(self) -> None:
         if self.period not in _PERIOD_LENGTHS:
@@ -59,18 +57,12 @@ class DatedTable:
         wanted = {period for period in self.stored_periods() if periods is None or period in periods}
         if not wanted:
             return small_table(self.spark, self.schema)
-        reader = self.spark.read.schema(self.schema).format(self.file_format)
-        return reader.load([f"{self.path}/period={period}" for period in sorted(wanted)])
+        return self.spark.read.schema(self.schema).parquet(*[f"{self.path}/period={name}" for name in sorted(wanted)])
 
     def read_around(self, rows: DataFrame) -> DataFrame:
         """The stored rows of the periods that ``rows`` fall in."""
         return self.read(self.periods_of(rows) if self.stored_periods() else set())
 
-    def append(self, rows: DataFrame) -> None:
-        """Add rows without looking at the stored ones."""
-        self._check_period()
-        self._write(rows, "append")
-
     def upsert(self, changes: DataFrame) -> None:
         """Replace the stored rows that have the key of a change, and insert the other changes.
 
@@ -85,7 +77,7 @@ class DatedTable:
             changes = materialize(changes)
             touched = stored & self.periods_of(changes)
         if not touched:
-            self._write(changes, "overwrite")
+            self._replace_periods(changes)
             return
         kept = self.read(touched).join(changes, list(self.keys), "left_anti")
         with folders.staging_folder(self.spark, self._staging) as staged:
@@ -113,11 +105,10 @@ class DatedTable:
             raise ValueError(f"{self.path} is not partitioned by {self.period}.")
 
     def _publish(self, staged: str) -> None:
-        self._write(self.spark.read.schema(self.schema).parquet(f"{staged}/rows"), "overwrite")
+        self._replace_periods(self.spark.read.schema(self.schema).parquet(f"{staged}/rows"))
 
-    def _write(self, rows: DataFrame, mode: str) -> None:
+    def _replace_periods(self, rows: DataFrame) -> None:
         # Rebalancing gathers each period's rows for few files, and splits a period that is too large for one task.
         columns = small_table(self.spark, self.schema).columns
         writer = rows.select(*columns, self.period_column(rows)).hint("rebalance", "period").write.partitionBy("period")
-        writer.options(partitionOverwriteMode="dynamic", timestampFormat=TIMESTAMP_FORMAT)
-        writer.format(self.file_format).mode(mode).save(self.path)
+        writer.option("partitionOverwriteMode", "dynamic").mode("overwrite").parquet(self.path)

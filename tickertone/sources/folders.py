@@ -3,7 +3,9 @@
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
+from urllib.parse import quote
 
+import pyarrow.fs
 from pyspark.sql import SparkSession
 
 
@@ -30,10 +32,22 @@ def child_names(spark: SparkSession, folder: str) -> list[str]:
     return [child.getPath().getName() for child in system.listStatus(location)] if system.exists(location) else []
 
 
-def modified_millis(spark: SparkSession, path: str) -> int:
-    """When a file was last changed, in epoch milliseconds."""
+def total_bytes(spark: SparkSession, path: str) -> int:
+    """The size of all files at or under ``path``."""
     system, location = _locate(spark, path)
-    return system.getFileStatus(location).getModificationTime()
+    return system.getContentSummary(location).getLength()
+
+
+def qualified(spark: SparkSession, path: str) -> str:
+    """``path`` as the session reads it: absolute, and with its scheme."""
+    system, location = _locate(spark, str(path))
+    return system.makeQualified(location).toString()
+
+
+def open_in_task(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
+    """The Arrow file system by which a task reaches a ``qualified`` path, and the path within it."""
+    scheme, _, location = path.partition(":")
+    return pyarrow.fs.FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(location, safe='/:@')}")
 
 
 def mark(spark: SparkSession, path: str) -> None:

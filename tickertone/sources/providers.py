@@ -13,6 +13,7 @@ from tickertone.functions.json import (
     json_number,
     json_string,
     read_json,
+    read_json_records,
 )
 from tickertone.functions.numbers import parse_number
 from tickertone.functions.times import from_epoch, leading_day, parse_day, parse_time, utc_day, utc_midnight
@@ -127,13 +128,13 @@ def array_bars(responses: DataFrame) -> DataFrame:
 
 def record_bars(responses: DataFrame) -> DataFrame:
     """The fallback provider's bars: a list of records. A daily bar keeps the day as written, whatever its offset."""
-    schema = f"array<{_members(('Date', 'Datetime', *_RECORD_FIELDS), 'variant')}>"
+    schema = _members(("Date", "Datetime", *_RECORD_FIELDS), "variant")
     day, moment = leading_day(json_string("record.Date")), parse_time(json_string("record.Datetime"))
     bar_time = F.when(F.col("endpoint") == "daily", utc_midnight(day)).otherwise(moment)
     return (
         _answers(responses, "fallback", *_BAR_ENDPOINTS)
         .where(is_json_list("payload"))
-        .select(*_RESPONSE, F.posexplode(read_json("payload", schema)).alias("position", "record"))
+        .select(*_RESPONSE, F.posexplode(read_json_records("payload", schema)).alias("position", "record"))
         .select(
             *_RESPONSE,
             F.expr("position + 1 AS entry_no"),
@@ -189,14 +190,14 @@ def profiles(responses: DataFrame) -> DataFrame:
 
 def news(responses: DataFrame, days_back: int = 7) -> DataFrame:
     """The articles in each symbol's latest news list that appeared in the ``days_back`` days up to its fetch."""
-    schema = f"array<{_members(('id', 'datetime', 'headline', 'source', 'url'), 'string')}>"
+    schema = _members(("id", "datetime", "headline", "source", "url"), "string")
     latest = (
         _answers(responses, "secondary", "news")
         .where(is_json_list("payload"))
         .groupBy("symbol")
         .agg(F.expr("max(struct(fetched_at, response_id, payload)) AS latest"))
     )
-    articles = F.posexplode(read_json("latest.payload", schema)).alias("position", "article")
+    articles = F.posexplode(read_json_records("latest.payload", schema)).alias("position", "article")
     return (
         latest.select("symbol", "latest.fetched_at", articles)
         .withColumn("published_at", from_epoch(parse_number("article.datetime")))

@@ -2,7 +2,8 @@
 
 import re
 
-from pyspark.sql import DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tickertone.sources import folders
@@ -32,9 +33,9 @@ def _replacing(rows: DataFrame, path: str) -> DataFrameWriter:
     return rows.write.mode("overwrite")
 
 
-def write_parquet(rows: DataFrame, path: str) -> DataFrame:
+def write_parquet(rows: DataFrame, path: str, **options: str | int) -> DataFrame:
     """Store ``rows`` as a Parquet table and return the stored table."""
-    _replacing(rows, path).parquet(path)
+    _replacing(rows, path).options(**options).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
@@ -63,7 +64,8 @@ def read_csv(spark: SparkSession, path: str, schema: StructType | str) -> DataFr
 
 def _rewrite_text(rows: DataFrame, pattern: str, replacement: str) -> DataFrame:
     """Add or remove the extra backslash that keeps text apart from the null marker when it looks like one."""
-    rewrite = "IF(endswith(`{0}`, r'\\N'), regexp_replace(`{0}`, r'{1}', r'{2}'), `{0}`) AS `{0}`"
-    return rows.selectExpr(
-        *[rewrite.format(name, pattern, replacement) if kind == "string" else f"`{name}`" for name, kind in rows.dtypes]
-    )
+
+    def rewritten(text: Column) -> Column:
+        return F.when(text.endswith(_CSV["nullValue"]), F.regexp_replace(text, pattern, replacement)).otherwise(text)
+
+    return rows.withColumns({name: rewritten(rows[name]) for name, kind in rows.dtypes if kind == "string"})

@@ -10,10 +10,10 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tickertone.cluster import materialize, run_together
 from tickertone.operators import events
-from tickertone.operators.events import EVENT_KEY, EVENT_SCHEMA, Thresholds
-from tickertone.sources.dated_table import DatedTable
-from tickertone.streaming.sources import start
-from tickertone.streaming.windows import Baselines, SeenPosts
+from tickertone.operators.events import EVENT_KEY, WINDOW_KEY, Thresholds
+from tickertone.streaming.sources import Sink
+from tickertone.streaming.store import ChangeLog
+from tickertone.streaming.windows import Baselines, changed_windows
 
 logger = logging.getLogger(__name__)
 
@@ -23,24 +23,19 @@ Callback = Callable[[DataFrame], None]
 class MarketMonitor:
     """Watches for bursts of posts, shifts of sentiment and large price moves.
 
-    Events are stored once each, as JSON under ``events`` in ``folder``. A late post can revise an event or undo it;
-    an undone event stays as a record with ``withdrawn`` set. With ``alerts_only``, only high-impact events are kept.
+    Events are appended as JSON under ``events`` in ``folder``. A late post can revise an event or undo it, which
+    appends a new version, the second with ``withdrawn`` set. With ``alerts_only``, only high-impact events are kept.
     A new monitor on the same folder carries on where the last one stopped.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        folder: str,
-        thresholds: Thresholds = Thresholds(),
-        alerts_only: bool = False,
-        period: str = "month",
+        self, spark: SparkSession, folder: str, thresholds: Thresholds = Thresholds(), alerts_only: bool = False
     ) -> None:
         self._spark, self._folder, self._thresholds, self._alerts_only = spark, folder, thresholds, alerts_only
-        self._seen = SeenPosts(spark, folder, period)
-        self._baselines = Baselines(spark, folder, period, thresholds)
-        schema = f"{EVENT_SCHEMA}, withdrawn boolean"
-        self._events = DatedTable(spark, f"{folder}/events", schema, EVENT_KEY, "event_time", period, "json")
+        self._seen_posts = ChangeLog(spark, folder, "seen_posts")
+        self._moves = ChangeLog(spark, folder, "price_moves")
+        self._events = ChangeLog(spark, folder, "events")
+        self._baselines = Baselines(spark, folder, thresholds)
         self._callbacks: list[Callback] = []
         self._query: StreamingQuery | None = None
 
@@ -62,12 +57,12 @@ class MarketMonitor:
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             batch = materialize(batch.distinct())
-            new_marks = batch.where("minute IS NOT NULL").select(*marks.columns)
-            new_moves = batch.where("minute IS NULL").select(*moves.columns)
+            new_marks = batch.where(F.col("minute").isNotNull()).select(*marks.columns)
+            new_moves = batch.where(F.col("minute").isNull()).select(*moves.columns)
             self._take_in(new_marks, labels, new_moves, batch_id)
 
         both = marks.unionByName(moves, allowMissingColumns=True)
-        self._query = start(both.writeStream.foreachBatch(on_batch), self._folder, interval)
+        self._query = Sink(self._folder, interval).start(both.writeStream.foreachBatch(on_batch))
         return self._query
 
     def stop(self) -> None:
@@ -77,34 +72,33 @@ class MarketMonitor:
 
     def feed(self) -> DataFrame:
         """The events that stand, with their detail figures under ``data``."""
-        return self._events.read().where("NOT withdrawn").drop("withdrawn")
+        return self._events.read().where(~F.col("withdrawn")).drop("withdrawn")
 
     def _take_in(self, marks: DataFrame, labels: DataFrame | None, moves: DataFrame, batch_id: int) -> None:
-        tracked = self._baselines.retrack(self._seen.changed_windows(marks, labels))
-        current = events.post_events(tracked, self._thresholds).unionByName(events.price_events(moves))
-        if self._alerts_only:
-            current = events.high_impact(current, self._thresholds)
-        changes = self._changes(current, tracked)
+        tracked = self._baselines.retrack(changed_windows(marks, labels, self._seen_posts, batch_id), batch_id)
+        if not self._moves.is_new(batch_id):
+            moves = moves.join(self._moves.read_around(moves, batch_id), ["symbol", "event_time"], "left_anti")
+        raised = events.post_events(tracked, self._thresholds).unionByName(events.price_events(moves))
+        changes = self._wanted(raised).withColumn("withdrawn", F.lit(False))
+        if not self._events.is_new(batch_id):
+            # What the same windows raised before this batch follows from their stored state, so no JSON is read back.
+            windows = self._baselines.table.read_around(tracked, batch_id).join(tracked, list(WINDOW_KEY), "left_semi")
+            before = self._wanted(events.post_events(windows, self._thresholds))
+            figures = F.to_json("data").alias("figures")
+            news = changes.select("*", figures).join(before.select("*", figures), [*EVENT_KEY, "figures"], "left_anti")
+            undone = before.join(changes, list(EVENT_KEY), "left_anti").withColumn("withdrawn", F.lit(True))
+            changes = materialize(news.drop("figures").unionByName(undone))
         self._deliver(changes, batch_id)
-        stores = [(self._events.upsert, changes), (self._baselines.remember, tracked), (self._seen.remember, marks)]
-        run_together(self._spark, [partial(store, rows) for store, rows in stores])
-
-    def _changes(self, current: DataFrame, tracked: DataFrame) -> DataFrame:
-        """The ``current`` events that are not stored as they are, and the stored ones that ``tracked`` undoes."""
-        current = current.withColumn("withdrawn", F.lit(False))
-        self._events.recover()
-        if not self._events.stored_periods():
-            return current
-        reviewed = tracked.selectExpr("symbol", "window_end AS event_time")
-        stored = self._events.read_around(reviewed.union(current.select(*reviewed.columns))).where("NOT withdrawn")
-        figures = F.to_json("data").alias("figures")
-        news = current.select("*", figures).join(stored.select("*", figures), [*EVENT_KEY, "figures"], "left_anti")
-        undone = (
-            stored.where("event_type != 'price_movement'")
-            .join(reviewed, reviewed.columns, "left_semi")
-            .join(current, list(EVENT_KEY), "left_anti")
-        )
-        return materialize(news.drop("figures").unionByName(undone.withColumn("withdrawn", F.lit(True))))
+        appends = [
+            partial(self._events.append, changes, batch_id),
+            partial(self._baselines.remember, tracked, batch_id),
+            partial(self._seen_posts.append, marks, batch_id),
+            partial(self._moves.append, moves, batch_id),
+        ]
+        run_together(self._spark, appends)
+
+    def _wanted(self, raised: DataFrame) -> DataFrame:
+        return events.high_impact(raised, self._thresholds) if self._alerts_only else raised
 
     def _deliver(self, changes: DataFrame, batch_id: int) -> None:
         if not self._callbacks or changes.isEmpty():

@@ -1,55 +1,74 @@
-"""File streams of the input tables."""
+"""File streams of the input tables, and where streams store their results."""
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from tickertone.cluster import task_count
 from tickertone.sources import folders
 from tickertone.sources.sinks import write_parquet
-from tickertone.sources.tables import SCHEMAS, read_table
+from tickertone.sources.tables import SCHEMAS, read_table, table_path
 
 BATCH_BYTES_PER_TASK = 256 * 2**20
 
 
-def read_stream(spark: SparkSession, path: str, table: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive under ``path``, as a stream with the declared schema of ``table``.
+class Sink(NamedTuple):
+    """Where a stream stores its results and its checkpoint, from which it resumes after a stop.
 
-    By default a backlog is taken in batches that suit the session's shuffles, so a stop loses little work.
+    It looks for new rows every ``interval``, such as '60 seconds'. Without one it takes what is there and ends.
     """
-    reader = spark.readStream.schema(SCHEMAS[table])
-    if files_per_batch:
-        return reader.option("maxFilesPerTrigger", files_per_batch).parquet(str(path))
-    return reader.option("maxBytesPerTrigger", BATCH_BYTES_PER_TASK * task_count(spark)).parquet(str(path))
 
+    folder: str
+    interval: str | None = None
 
-def stream_table(spark: SparkSession, data_dir: str, table: str, batches: int = 1) -> DataFrame:
-    """An input table as a stream, read in place and in up to ``batches`` steps. Files added later are picked up."""
-    files_per_batch = math.ceil(len(read_table(spark, data_dir, table).inputFiles()) / batches) if batches > 1 else None
-    # A stream cannot name a single file, but it can name a pattern that only this file or folder matches.
-    return read_stream(spark, f"{str(data_dir).rstrip('/')}/{{{table}.parquet}}", table, files_per_batch)
+    def start(self, writer: DataStreamWriter) -> StreamingQuery:
+        """Start a query that writes here."""
+        trigger = {"processingTime": self.interval} if self.interval else {"availableNow": True}
+        return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
 
-def replay_table(spark: SparkSession, data_dir: str, table: str, arrival: str, batches: int, path: str) -> DataFrame:
-    """An input table as a stream of several batches, each one stretch of the time column ``arrival``.
+def read_stream(spark: SparkSession, path: str, table: str, batch_bytes: float = math.inf) -> DataFrame:
+    """The Parquet files that arrive under ``path``, as a stream with the declared schema of ``table``.
 
-    The table is laid out under ``path`` once, so that a restarted stream finds the same files.
+    A backlog is taken in batches that suit the session's shuffles, or of ``batch_bytes`` if that is less.
     """
-    files_per_batch = spark.sparkContext.defaultParallelism
-    if not folders.exists(spark, f"{path}/_complete"):
-        # The row number lets a cut fall among rows that arrived at the same instant.
-        numbered = read_table(spark, data_dir, table).select("*", "_metadata.row_index")
-        laid_out = numbered.repartitionByRange(batches * files_per_batch, arrival, "row_index").drop("row_index")
-        write_parquet(laid_out, path)
-        folders.mark(spark, f"{path}/_complete")
-    return read_stream(spark, path, table, files_per_batch)
+    limit = min(batch_bytes, BATCH_BYTES_PER_TASK * task_count(spark))
+    return spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", limit).parquet(str(path))
+
 
+def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    """An input table as a stream, read in place. Files added later are picked up."""
+    # A stream cannot name a single file, but it can name a pattern that only this file or folder matches.
+    return read_stream(spark, f"{str(data_dir).rstrip('/')}/{{{table}.parquet}}", table)
 
-def start(writer: DataStreamWriter, folder: str, interval: str | None) -> StreamingQuery:
-    """Start a query with its checkpoint in ``folder``, from which it resumes after a stop.
 
-    It looks for new rows every ``interval``, such as '60 seconds'. Without one it takes what is there and ends.
+def stream_in_steps(spark: SparkSession, data_dir: str, table: str, batches: int, sink: Sink) -> DataFrame:
+    """An input table as a stream whose backlog takes ``batches`` steps, or more if they would be too large.
+
+    A folder is read in place. A stream cannot split a single file, so that is first cut, without a shuffle, into files
+    under ``arrivals`` in the sink, where a restarted stream finds them again.
     """
-    trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    return writer.option("checkpointLocation", f"{folder}/checkpoint").trigger(**trigger).start()
+    path = table_path(data_dir, table)
+    if not folders.is_folder(spark, path):
+        path = f"{sink.folder}/arrivals"
+        if not folders.exists(spark, f"{path}/_complete"):
+            rows = read_table(spark, data_dir, table)
+            write_parquet(rows, path, maxRecordsPerFile=math.ceil(rows.count() / batches))
+            folders.mark(spark, f"{path}/_complete")
+    return read_stream(spark, path, table, folders.total_bytes(spark, path) // batches + 1)
+
+
+def stream_landed_files(spark: SparkSession, raw_dir: str) -> DataFrame:
+    """The files that land anywhere under ``raw_dir``, in the shape of ``raw_files``. Spark passes over empty ones."""
+    return (
+        spark.readStream.schema("path string, modificationTime timestamp, length bigint, content binary")
+        .options(recursiveFileLookup=True, maxBytesPerTrigger=BATCH_BYTES_PER_TASK * task_count(spark))
+        # By default a stream ignores files that are a week older than the newest, but a late dump still counts.
+        .option("maxFileAge", "36500d")
+        .load(str(raw_dir), "binaryFile")
+        .select("path", "modificationTime", F.make_valid_utf8(F.col("content").cast("string")))
+        .toDF("file_path", "modified_at", "content")
+    )

@@ -4,21 +4,22 @@ from collections.abc import Callable
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from tickertone.cluster import materialize, run_together
 from tickertone.functions.sentiment import score_of_label
 from tickertone.functions.times import utc_day
-from tickertone.models.text.term_model import TermModel, with_model_sentiment
+from tickertone.models.text.sentiment import SentimentScorer
 from tickertone.operators import events
-from tickertone.operators.events import WINDOW_KEY, Thresholds
-from tickertone.operators.feature_table import FEATURE_COLUMNS, FEATURE_SCHEMA, bucket_counts, with_prices, with_rates
-from tickertone.operators.posts import labels_near
-from tickertone.sources.dated_table import DatedTable
-from tickertone.streaming.sources import start
-from tickertone.streaming.windows import Baselines, SeenPosts
+from tickertone.operators.events import Thresholds
+from tickertone.operators.feature_table import FEATURE_COLUMNS, bucket_counts, with_prices, with_rates
+from tickertone.operators.posts import POST_KEY, labels_near
+from tickertone.sources import landing
+from tickertone.streaming.sources import Sink
+from tickertone.streaming.store import LAYOUTS, ChangeLog
+from tickertone.streaming.windows import Baselines, changed_windows
 
 _COUNTS = ("tweet_volume", "positives", "negatives")
 
@@ -35,101 +36,112 @@ class LiveTable(NamedTuple):
         return self.read()
 
 
-class Sink(NamedTuple):
-    """Where and how often a stream stores its results.
-
-    ``interval`` is the time between batches; without one the stream ends when it has caught up. ``period`` is
-    'year', 'month', 'day' or 'hour': how much of a table one late row causes to be rewritten.
-    """
-
-    folder: str
-    interval: str | None = None
-    period: str = "month"
-
-    def table(self, like: DataFrame, name: str, schema: str, keys: tuple[str, ...]) -> DatedTable:
-        """A table in this sink. The last of its ``keys`` is its time."""
-        return DatedTable(like.sparkSession, f"{self.folder}/{name}", schema, keys, keys[-1], self.period)
-
-    def for_each_batch(self, stream: DataFrame, handle: Callable[[DataFrame, int], None]) -> StreamingQuery:
-        """Start passing each batch of ``stream`` and its number to ``handle``."""
-        return start(stream.writeStream.foreachBatch(handle), self.folder, self.interval)
-
-
 def _on_changed_windows(
-    posts: DataFrame, labels: DataFrame | None, sink: Sink, store: Callable[[DataFrame], None]
+    posts: DataFrame, labels: DataFrame | None, sink: Sink, store: Callable[[DataFrame, int], None]
 ) -> StreamingQuery:
     spark = posts.sparkSession
-    seen = SeenPosts(spark, sink.folder, sink.period)
+    seen_posts = ChangeLog(spark, sink.folder, "seen_posts")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         marks = materialize(batch.distinct())
-        run_together(spark, [partial(store, seen.changed_windows(marks, labels)), partial(seen.remember, marks)])
+        windows = changed_windows(marks, labels, seen_posts, batch_id)
+        run_together(spark, [partial(store, windows, batch_id), partial(seen_posts.append, marks, batch_id)])
 
-    return sink.for_each_batch(events.post_marks(posts), on_batch)
+    return sink.start(events.post_marks(posts).writeStream.foreachBatch(on_batch))
 
 
 def keep_activity(posts: DataFrame, labels: DataFrame | None, sink: Sink) -> LiveTable:
     """Keep each symbol's sliding post count and mean sentiment. Posts with their own ``score`` need no labels."""
-    table = sink.table(posts, "activity", events.WINDOW_SCHEMA, WINDOW_KEY)
-    return LiveTable(_on_changed_windows(posts, labels, sink, table.upsert), table.read)
+    table = ChangeLog(posts.sparkSession, sink.folder, "activity")
+    return LiveTable(_on_changed_windows(posts, labels, sink, table.append), table.read)
 
 
 def keep_spikes(posts: DataFrame, labels: DataFrame | None, sink: Sink, thresholds: Thresholds) -> LiveTable:
     """Keep the bursts of posts. Counts only grow, so a late post can revise a spike but never undo it."""
-    schema = """
-        symbol string, event_time timestamp, tweet_count bigint, avg_sentiment double, volume_factor double,
-        impact_score double"""
-    table = sink.table(posts, "spikes", schema, ("symbol", "event_time"))
-    query = _on_changed_windows(posts, labels, sink, lambda windows: table.upsert(events.spikes(windows, thresholds)))
-    return LiveTable(query, table.read)
+    table = ChangeLog(posts.sparkSession, sink.folder, "spikes")
+
+    def store(windows: DataFrame, batch_id: int) -> None:
+        table.append(events.spikes(windows, thresholds), batch_id)
+
+    return LiveTable(_on_changed_windows(posts, labels, sink, store), table.read)
 
 
 def keep_shifts(posts: DataFrame, labels: DataFrame | None, sink: Sink, thresholds: Thresholds) -> LiveTable:
     """Keep the shifts of sentiment, and each symbol's baseline across batches and restarts."""
-    baselines = Baselines(posts.sparkSession, sink.folder, sink.period, thresholds)
-    query = _on_changed_windows(posts, labels, sink, lambda windows: baselines.remember(baselines.retrack(windows)))
-    return LiveTable(query, lambda: events.shifts(baselines.table.read()))
+    baselines = Baselines(posts.sparkSession, sink.folder, thresholds)
+
+    def store(windows: DataFrame, batch_id: int) -> None:
+        baselines.remember(baselines.retrack(windows, batch_id), batch_id)
+
+    return LiveTable(_on_changed_windows(posts, labels, sink, store), lambda: events.shifts(baselines.table.read()))
 
 
 def keep_price_moves(quotes: DataFrame, sink: Sink, thresholds: Thresholds) -> LiveTable:
     """Keep the large price moves. They are stored by key, so a quote repeated in any later batch counts once."""
-    schema = """
-        symbol string, event_time timestamp, price double, previous_close double, impact_score double, volume double"""
-    table = sink.table(quotes, "price_moves", schema, ("symbol", "event_time"))
-    query = sink.for_each_batch(events.price_moves(quotes, thresholds), lambda moves, _: table.upsert(moves.distinct()))
-    return LiveTable(query, table.read)
+    table = ChangeLog(quotes.sparkSession, sink.folder, "price_moves")
+
+    def on_batch(moves: DataFrame, batch_id: int) -> None:
+        table.append(moves.distinct(), batch_id)
+
+    return LiveTable(sink.start(events.price_moves(quotes, thresholds).writeStream.foreachBatch(on_batch)), table.read)
 
 
 def keep_features(posts: DataFrame, labels: DataFrame | None, bars: DataFrame, sink: Sink) -> LiveTable:
     """Keep the feature table current: each batch adds its posts to their buckets, however old those are.
 
-    A row remembers the last batch that it took in, so a replayed batch is not counted twice.
+    A batch adds to the table as it was before it, so a replayed batch is not counted twice.
     """
-    key = ("symbol", "bucket_start")
-    table = sink.table(posts, "features", f"{FEATURE_SCHEMA}, positives bigint, negatives bigint, batch_id bigint", key)
+    key = ["symbol", "bucket_start"]
+    table = ChangeLog(posts.sparkSession, sink.folder, "features")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
         arrived = materialize(bucket_counts(batch, labels_near(batch, labels)))
-        table.recover()
-        stored = table.read_around(arrived).select(*key, F.struct(*_COUNTS, "batch_id").alias("stored"))
-        counts = (
-            arrived.join(stored, list(key), "left")
-            .where(f"stored IS NULL OR stored.batch_id < {batch_id}")
-            .selectExpr(*key, *[f"{n} + coalesce(stored.{n}, 0) AS {n}" for n in _COUNTS], f"{batch_id}L AS batch_id")
-        )
+        stored = table.read_around(arrived, batch_id).select(*key, F.struct(*_COUNTS).alias("stored"))
+        totals = {name: F.col(name) + F.coalesce(F.col("stored")[name], F.lit(0)) for name in _COUNTS}
+        counts = arrived.join(stored, key, "left").withColumns(totals).drop("stored")
         first_day, last_day = arrived.agg(utc_day(F.min("bucket_start")), utc_day(F.max("bucket_start"))).first()
-        table.upsert(with_prices(with_rates(counts), bars.where(F.col("trade_date").between(first_day, last_day))))
+        priced = with_prices(with_rates(counts), bars.where(F.col("trade_date").between(first_day, last_day)))
+        table.append(priced.select(*FEATURE_COLUMNS, "positives", "negatives"), batch_id)
 
-    query = sink.for_each_batch(posts.select("symbol", "post_id", "text", "created_at"), on_batch)
+    query = sink.start(posts.select("symbol", "post_id", "text", "created_at").writeStream.foreachBatch(on_batch))
     return LiveTable(query, lambda: table.read().select(*FEATURE_COLUMNS))
 
 
-def keep_scores(posts: DataFrame, model: TermModel, sink: Sink) -> LiveTable:
+def keep_post_history(files: DataFrame, sink: Sink) -> LiveTable:
+    """Keep every post of a stream of landed files as its newest dump has it.
+
+    The files and entries that cannot be used go to ``set_aside``, with the reason.
+    """
+    spark = files.sparkSession
+    history, set_aside = (ChangeLog(spark, sink.folder, name) for name in ("post_history", "set_aside"))
+    post_id = F.when(F.col("id").rlike(r"\A[0-9]+\z"), F.col("id").try_cast("bigint"))
+    newest_first = Window.partitionBy(*POST_KEY).orderBy(*map(F.desc, LAYOUTS["post_history"].precedence))
+
+    def on_batch(dumps: DataFrame, batch_id: int) -> None:
+        entries = materialize(landing.dump_posts(dumps, "collected_at").withColumn("post_id", post_id))
+        newest = (
+            entries.where(F.col("post_id").isNotNull())
+            .withColumn("age", F.row_number().over(newest_first))
+            .where(F.col("age") == 1)
+            .drop("age", "id")
+        )
+        reason = F.when(F.col("id").isNull(), "missing_id").otherwise("unreadable_id")
+        unusable = (
+            entries.where(F.col("post_id").isNull())
+            .select("file_path", "collected_at", "symbol", "entry_no", "id", reason.alias("reason"))
+            .unionByName(landing.rejected_dumps(dumps, "collected_at"), allowMissingColumns=True)
+        )
+        run_together(spark, [partial(history.append, newest, batch_id), partial(set_aside.append, unusable, batch_id)])
+
+    landed = landing.named(files, landing.DUMP_PREFIX).withColumnRenamed("modified_at", "collected_at")
+    return LiveTable(sink.start(landed.writeStream.foreachBatch(on_batch)), lambda: history.read().drop("entry_no"))
+
+
+def keep_scores(posts: DataFrame, scorer: SentimentScorer, sink: Sink) -> LiveTable:
     """Append every post with the model's ``sentiment`` and its ``score``, exactly once, for the monitor to read."""
     kept = posts.select("post_id", "symbol", "created_at", "collected_at", "text")
-    scored = with_model_sentiment(kept, model).select(
-        *kept.drop("text").columns, "sentiment", score_of_label(F.col("sentiment")).alias("score")
-    )
+    score = score_of_label(F.col("sentiment")).alias("score")
+    scored = scorer.score(kept).select(*kept.drop("text").columns, "sentiment", score)
     path = f"{sink.folder}/scored_posts"
-    query = start(scored.writeStream.format("parquet").option("path", path), sink.folder, sink.interval)
+    query = sink.start(scored.writeStream.format("parquet").option("path", path))
     return LiveTable(query, lambda: posts.sparkSession.read.schema(scored.schema).parquet(path))

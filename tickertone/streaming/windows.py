@@ -1,8 +1,7 @@
 """Sliding windows and sentiment baselines that stay exact however late a post arrives.
 
-A watermark would drop late posts, and without one a state store grows for ever. So this state lives in tables that
-are partitioned by time, and a micro-batch reads back only the stretch that it touches. Replaying a batch gives the
-same result again.
+A watermark would drop late posts, and without one a state store grows for ever. So this state lives in stored tables.
+A micro-batch reads back the days that it touches, as they were before it, and appends only what it changes.
 """
 
 from functools import partial
@@ -11,97 +10,82 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.cluster import materialize, run_together
-from tickertone.functions.times import add_minutes, floor_time
+from tickertone.functions.times import add_minutes, floor_time, utc_day
 from tickertone.operators import events
-from tickertone.operators.events import TRACKED_SCHEMA, WINDOW_KEY, WINDOW_MINUTES, Thresholds
+from tickertone.operators.events import WINDOW_KEY, WINDOW_MINUTES, Thresholds
 from tickertone.operators.posts import labels_near
-from tickertone.sources.dated_table import DatedTable
+from tickertone.streaming.store import ChangeLog
 
 
-class SeenPosts:
-    """The marks of all posts so far. Windows count distinct posts, so marks that are stored twice do no harm."""
+def changed_windows(marks: DataFrame, labels: DataFrame | None, seen_posts: ChangeLog, batch_id: int) -> DataFrame:
+    """The windows that a batch's ``marks`` fall in, counted together with the posts seen before."""
 
-    def __init__(self, spark: SparkSession, folder: str, period: str) -> None:
-        schema = "symbol string, post_id bigint, minute timestamp, score double"
-        self._table = DatedTable(spark, f"{folder}/seen_posts", schema, (), "minute", period)
+    def windows_of(counted: DataFrame) -> DataFrame:
+        return events.sliding_activity(events.scored_marks(counted, labels_near(counted, labels)))
 
-    def changed_windows(self, marks: DataFrame, labels: DataFrame | None) -> DataFrame:
-        """The windows that new ``marks`` fall in, counted together with the posts seen before."""
-
-        def windows_of(counted: DataFrame) -> DataFrame:
-            return events.sliding_activity(events.scored_marks(counted, labels_near(counted, labels)))
-
-        if not self._table.stored_periods():
-            return windows_of(marks)
-        touched = marks.select("symbol", F.explode(events.window_ends()).alias("window_end")).distinct()
-        windows = windows_of(materialize(marks.unionByName(self._neighbours(marks))))
-        return windows.join(touched, list(WINDOW_KEY), "left_semi")
-
-    def remember(self, marks: DataFrame) -> None:
-        """Store new marks, with the ``score`` of those that bring their own."""
-        self._table.append(marks if "score" in marks.columns else marks.withColumn("score", F.lit(None).cast("double")))
-
-    def _neighbours(self, marks: DataFrame) -> DataFrame:
-        """The stored marks in the stretches of time from which they could share a window with one of ``marks``."""
-        reach = WINDOW_MINUTES - 1
-        edges = F.explode(F.array(add_minutes("minute", -reach), add_minutes("minute", reach)))
-        around = marks.select("symbol", edges.alias("minute"))
-        stretch = floor_time("minute", 2 * WINDOW_MINUTES).alias("stretch")
-        return (
-            self._table.read_around(around)
-            .select("*", stretch)
-            .join(around.select(stretch, "symbol").distinct(), ["stretch", "symbol"], "left_semi")
-            .select(*marks.columns)
-        )
+    if seen_posts.is_new(batch_id):
+        return windows_of(marks)
+    # The stored marks in the stretches of time from which they could share a window with a new one.
+    reach = WINDOW_MINUTES - 1
+    edges = F.explode(F.array(add_minutes("minute", -reach), add_minutes("minute", reach)))
+    around = marks.select("symbol", edges.alias("minute"))
+    stretch = floor_time("minute", 2 * WINDOW_MINUTES).alias("stretch")
+    neighbours = (
+        seen_posts.read_around(around, batch_id)
+        .select("*", stretch)
+        .join(around.select(stretch, "symbol").distinct(), ["stretch", "symbol"], "left_semi")
+        .select(*marks.columns)
+    )
+    touched = marks.select("symbol", F.explode(events.window_ends()).alias("window_end")).distinct()
+    return windows_of(materialize(marks.unionByName(neighbours))).join(touched, list(WINDOW_KEY), "left_semi")
 
 
 class Baselines:
     """Every busy window so far, with the baseline that it met and whether it shifted it.
 
-    Each symbol's last window of every period is also kept apart, so finding an old baseline scans no old windows.
+    Each symbol's last window of every month is also kept apart, so finding an old baseline scans no old windows.
     """
 
-    def __init__(self, spark: SparkSession, folder: str, period: str, thresholds: Thresholds) -> None:
-        self.table = DatedTable(spark, f"{folder}/baselines", TRACKED_SCHEMA, WINDOW_KEY, "window_end", period)
-        schema, keys = f"{TRACKED_SCHEMA}, closes string", ("symbol", "closes")
-        self._closing = DatedTable(spark, f"{folder}/closing_baselines", schema, keys, "window_end", "year")
+    def __init__(self, spark: SparkSession, folder: str, thresholds: Thresholds) -> None:
+        self.table = ChangeLog(spark, folder, "baselines")
+        self._closing = ChangeLog(spark, folder, "closing_baselines")
         self._spark, self._thresholds = spark, thresholds
 
-    def retrack(self, changed_windows: DataFrame) -> DataFrame:
-        """Each changed symbol's windows from its earliest change on, tracked anew from the baseline before that.
+    def retrack(self, windows: DataFrame, batch_id: int) -> DataFrame:
+        """The tracked windows that a batch's changed ``windows`` add or alter.
 
-        A late post can add or undo a shift, and with it move every later baseline.
+        A late post can add or undo a shift, and with it move later baselines, so each changed symbol is tracked anew
+        from the baseline before its earliest change.
         """
-        windows = events.busy_windows(changed_windows, self._thresholds)
-        self.table.recover()
-        self._closing.recover()
-        if self.table.stored_periods():
-            windows = self._with_stored(materialize(windows))
-        return materialize(events.track_baselines(windows, self._thresholds))
-
-    def remember(self, tracked: DataFrame) -> None:
-        """Store what ``retrack`` gave."""
-        closing = (
-            tracked.groupBy("symbol", self.table.period_column(tracked).alias("closes"))
-            .agg(F.max_by(F.struct(*tracked.columns), "window_end").alias("last"))
-            .select("last.*", "closes")
-        )
-        run_together(self._spark, [partial(self.table.upsert, tracked), partial(self._closing.upsert, closing)])
-
-    def _with_stored(self, changed: DataFrame) -> DataFrame:
-        """The changed windows and the stored ones after them, with the ``baseline`` that each symbol starts from."""
-        first_period = min(self.table.periods_of(changed), default=None)
-        if first_period is None:
-            return changed
+        changed = events.busy_windows(windows, self._thresholds)
+        if self.table.is_new(batch_id):
+            return materialize(events.track_baselines(changed, self._thresholds))
+        changed = materialize(changed)
+        first_month = changed.agg(F.trunc(utc_day(F.min("window_end")), "month")).first()[0]
+        if first_month is None:
+            return self.table.read(days=[])
         since = changed.groupBy("symbol").agg(F.min("window_end").alias("since"))
-        recent = self.table.read({period for period in self.table.stored_periods() if period >= first_period})
-        older = self._closing.read().where(F.col("closes") < first_period).drop("closes")
+        recent = self.table.read(batch_id, since=first_month)
+        older = self._closing.read(batch_id).where(F.col("month") < first_month).drop("month")
+        left_behind = F.when(F.col("shifted"), F.col("avg_sentiment")).otherwise(F.col("baseline"))
         starts = (
             recent.unionByName(older)
             .join(since, "symbol")
-            .where("window_end < since")
+            .where(F.col("window_end") < F.col("since"))
             .groupBy("symbol")
-            .agg(F.expr("max_by(IF(shifted, avg_sentiment, baseline), window_end) AS baseline"))
+            .agg(F.max_by(left_behind, "window_end").alias("baseline"))
+        )
+        later = materialize(recent.join(since, "symbol").where(F.col("window_end") >= F.col("since")).drop("since"))
+        unchanged = later.select(*changed.columns).join(changed, list(WINDOW_KEY), "left_anti")
+        started = changed.unionByName(unchanged).join(starts, "symbol", "left")
+        return materialize(events.track_baselines(started, self._thresholds).subtract(later))
+
+    def remember(self, tracked: DataFrame, batch_id: int) -> None:
+        """Store what ``retrack`` gave."""
+        closing = (
+            tracked.groupBy("symbol", F.trunc(utc_day("window_end"), "month").alias("month"))
+            .agg(F.max_by(F.struct(*tracked.columns), "window_end").alias("last"))
+            .select("last.*", "month")
         )
-        later = recent.join(since, "symbol").where("window_end >= since").join(changed, list(WINDOW_KEY), "left_anti")
-        return changed.unionByName(later.select(*changed.columns)).join(starts, "symbol", "left")
+        appends = [partial(self.table.append, tracked, batch_id), partial(self._closing.append, closing, batch_id)]
+        run_together(self._spark, appends)
