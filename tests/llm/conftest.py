@@ -50,8 +50,8 @@ def corpus_folder(tmp_path_factory):
 
     def write(documents=(), embeddings=(), labels=()):
         folder = tmp_path_factory.mktemp("corpus")
-        tables = {"documents": (documents, DOCUMENTS), "embeddings": (embeddings, EMBEDDINGS), "labels": (labels, LABELS)}
-        for name, (rows, schema) in tables.items():
+        schemas = {"documents": DOCUMENTS, "embeddings": EMBEDDINGS, "labels": LABELS}
+        for (name, schema), rows in zip(schemas.items(), (documents, embeddings, labels)):
             table = pa.Table.from_pylist([dict(zip(schema.names, row)) for row in rows], schema)
             pq.write_table(table, folder / f"{name}.parquet")
         return str(folder)

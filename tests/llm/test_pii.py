@@ -45,7 +45,8 @@ def judged(spark, texts):
 
 def test_the_report_equals_plain_regular_expressions(spark, corpus_folder, given_documents):
     rng = random.Random(0)
-    parts = [*"@@...-- +_(a9🙂\n", "x.y", "0", "255", "256", "0007", "1.2", "10.0.0", "4111", "4111111111111111", "+49 30"]
+    parts = [*"@@...-- +_(a9🙂\n", "x.y", "0", "255", "256", "0007", "1.2", "10.0.0"]
+    parts += ["4111", "4111111111111111", "+49 30"]
     texts = ["".join(rng.choices(parts, k=rng.randrange(60))) for _ in range(3_000)]
     texts += [*ODD_TEXTS, "a@b.c_d@e.f", "1.2.3.4.5.6.7.8", "+123456789012345", "+1234567890123456", "1.2.3.4 , " * 700]
     rows = [*given_documents, *enumerate(texts, 10_000)]

@@ -34,7 +34,10 @@ def test_a_log_becomes_intervals(spark):
         ("l", "a.example", "allow", 9, None),
         ("l", "b.example", "block", 5, 5),
         ("l", "c.example", "unknown", 1, None),
-        *[tuple(None if i == gap else x for i, x in enumerate(("l", "d.example", "block", 1, None))) for gap in range(4)],
+        (None, "d.example", "block", 1, None),
+        ("l", None, "block", 1, None),
+        ("l", "d.example", None, 1, None),
+        ("l", "d.example", "block", None, None),
     ]
     intervals = validity_intervals(entry_table(spark, log)).orderBy("valid_from").toArrow().to_pylist()
     assert [tuple(interval.values())[1:] for interval in intervals] == [
@@ -45,7 +48,8 @@ def test_a_log_becomes_intervals(spark):
 
 
 def test_addresses_are_read_as_a_browser_would(spark):
-    entries = [("l", "bad.example", "block", 1, 9), ("l", "bad.example/ok", "allow", 1, 9), ("l", "[::1]", "block", 1, 9)]
+    actions = {"bad.example": "block", "bad.example/ok": "allow", "[::1]": "block"}
+    entries = [("l", pattern, action, 1, 9) for pattern, action in actions.items()]
     cases = {
         ("HTTP://User:pw@WWW.Bad.Example.:8080/x?y#z", 1): "blocked",
         ("bad.example", 8): "blocked",
@@ -78,11 +82,13 @@ def test_verdicts_equal_a_replay_of_the_log_for_each_capture(spark):
         for start in rng.choices(range(100), k=90)
     ]
     hosts = ["hot.example"] * 3 + ["a.hot.example", "b.cold.example", "other.test"]
-    captures = [(rng.choice(hosts) + rng.choice(["/", "/p/", "/p/q/", "/q/"]), rng.randrange(110)) for _ in range(1_500)]
+    paths = ["/", "/p/", "/p/q/", "/q/"]
+    captures = [(rng.choice(hosts) + rng.choice(paths), rng.randrange(110)) for _ in range(1_500)]
+    log = sorted(entries, key=lambda entry: (entry[3], ACTIONS.index(entry[2]), entry[4] or 999))
 
     def replayed(url, time):
         state, (host, _, path) = {}, url.partition("/")
-        for name, pattern, action, start, end in sorted(entries, key=lambda e: (e[3], ACTIONS.index(e[2]), e[4] or 999)):
+        for name, pattern, action, start, end in log:
             if start <= time:
                 state[name, pattern] = action if end is None or time < end else "remove"
         matches = [
@@ -93,7 +99,8 @@ def test_verdicts_equal_a_replay_of_the_log_for_each_capture(spark):
         ]
         return (("blocked", "allowed")[max(matches)[2]], *max(matches)[3:]) if matches else ("unlisted", None, None)
 
-    found = Counter((row.url, row.time, row.verdict, row.list_name, row.pattern) for row in judged(spark, captures, entries))
+    rows = judged(spark, captures, entries)
+    found = Counter((row.url, row.time, row.verdict, row.list_name, row.pattern) for row in rows)
     assert found == Counter((*capture, *replayed(*capture)) for capture in captures)
 
 

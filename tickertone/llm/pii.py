@@ -11,6 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertone.functions.arrays import bind
+
 MIN_SCORE = 0.5
 CONTEXT_CHARACTERS = 40
 SUPPORT = 0.3
@@ -20,11 +22,6 @@ _SCAN_BLOCK = 256
 _OCTET = r"0*+(?:25[0-5]|2[0-4][0-9]|1?[0-9]{0,2})"
 
 
-def _let(value: Column, use: Callable[[Column], Column]) -> Column:
-    """``use(value)``, with the value computed once. Inside a lambda, Spark would compute it at every mention."""
-    return F.transform(F.array(value), lambda bound: use(bound))[0]
-
-
 def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Column:
     """The running sum or maximum of an array of counts that is not empty.
 
@@ -44,7 +41,7 @@ def _running(values: Column, combine: Callable[[Column, Column], Column]) -> Col
         carried = F.slice(scan(F.transform(blocks, lambda block: F.element_at(block, -1))), 1, F.size(blocks))
         return F.flatten(F.zip_with(blocks, carried, lambda block, c: F.transform(block, lambda x: combine(c, x))))
 
-    return _let(_let(values, scan_blocks), join_blocks)
+    return bind(bind(values, scan_blocks), join_blocks)
 
 
 def _digits(match: Column) -> Column:
@@ -173,14 +170,14 @@ def _spans_of(text: Column, recognizer: Recognizer, priority: int) -> Column:
     def spans(found: Column) -> Column:
         matches, gaps = found["matches"], found["gaps"]
         steps = F.transform(matches, lambda match, i: F.length(gaps[i]) + F.length(match))
-        proposed = _let(
+        proposed = bind(
             _running(steps, lambda total, step: total + step),
             lambda ends: F.transform(matches, lambda match, i: span(match, ends[i], gaps[i], gaps[i + 1])),
         )
         return F.when(F.size(matches) > 0, F.array_compact(proposed).cast(_SPANS))
 
     matches = F.regexp_extract_all(text, F.lit(recognizer.pattern), 0)
-    return _let(F.struct(matches.alias("matches"), F.split(text, recognizer.pattern).alias("gaps")), spans)
+    return bind(F.struct(matches.alias("matches"), F.split(text, recognizer.pattern).alias("gaps")), spans)
 
 
 def find_spans(text: Column, min_score: float = MIN_SCORE, recognizers: Sequence[Recognizer] = RECOGNIZERS) -> Column:
@@ -197,7 +194,7 @@ def find_spans(text: Column, min_score: float = MIN_SCORE, recognizers: Sequence
         ]
         return F.flatten(F.array_compact(F.array(*searched)))
 
-    likely = F.filter(_let(text.rlike("[0-9]"), all_kinds), lambda span: span["score"] >= min_score)
+    likely = F.filter(bind(text.rlike("[0-9]"), all_kinds), lambda span: span["score"] >= min_score)
     return F.transform(F.sort_array(likely), lambda span: span.dropFields("priority"))
 
 
@@ -225,9 +222,9 @@ def redact(text: Column, spans: Column) -> Column:
     def redacted(spans: Column) -> Column:
         covered = _running(F.array_prepend(spans["end"], 0), F.greatest)
         state = F.struct(spans.alias("spans"), covered.alias("covered"), F.encode(text, "UTF-32").alias("wide"))
-        return F.when(F.size(spans) > 0, _let(state, splice)).otherwise(text)
+        return F.when(F.size(spans) > 0, bind(state, splice)).otherwise(text)
 
-    return _let(spans, redacted)
+    return bind(spans, redacted)
 
 
 def with_personal_data(documents: DataFrame, min_score: float = MIN_SCORE, text_column: str = "text") -> DataFrame:

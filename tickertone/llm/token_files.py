@@ -14,19 +14,18 @@ A store is a folder of three parts:
             successful task attempts, so what a lost executor leaves behind is never read.
 """
 
-import re
 import struct
 from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.fs
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.cluster import output_folder, task_count
 from tickertone.llm.tokenization import BYTE_VOCABULARY, LibraryEncoder, WordMemo, binary_runs, chunks, read_vocabulary
+from tickertone.sources import folders
 
 MAGIC = b"TOK1"
 HEADER = "<4sIQQ"
@@ -76,11 +75,6 @@ def _decode_block(block: bytes, id_of_rank: np.ndarray) -> pa.RecordBatch:
     )
 
 
-def _data_folder(path: str) -> tuple[pyarrow.fs.FileSystem, str]:
-    """The ``data`` folder as Arrow reaches it. Hadoop's ``s3a`` is Arrow's ``s3``."""
-    return pyarrow.fs.FileSystem.from_uri(re.sub("^s3a:", "s3:", f"{path}/data"))
-
-
 def write_token_files(
     documents: DataFrame,
     path: str,
@@ -91,14 +85,14 @@ def write_token_files(
     id_column: str = "doc_id",
     text_column: str = "text",
 ) -> None:
-    """Tokenise every text, append ``end_id``, and write a new store of up to ``files`` files at an absolute ``path``.
+    """Tokenise every text, append ``end_id``, and write a new store of up to ``files`` files at ``path``.
 
     ``files`` defaults to the session's number of shuffle partitions. A null or empty text is the end id alone. Null
     ids come first. Rows with equal ids all stay, next to each other. Ids of equal frequency rank in ascending order.
     Other columns are ignored, and an empty table gives a store without blocks. An existing store is an error.
     """
     spark = documents.sparkSession
-    files = files or task_count(spark)
+    files, data_path = files or task_count(spark), folders.qualified(spark, f"{path}/data")
     definition = spark.sparkContext.broadcast(read_vocabulary(vocabulary))
     id_count = max(LibraryEncoder(definition.value).size, end_id + 1)
     id_type = np.min_scalar_type(id_count - 1)
@@ -159,7 +153,7 @@ def write_token_files(
         start = int(file_starts[file])
         if start == file_starts[file + 1]:
             return
-        system, folder = _data_folder(path)
+        system, folder = folders.open_in_task(data_path)
         system.create_dir(folder)
         name = f"part-{file:06}-{TaskContext.get().taskAttemptId()}.tok"
         with system.open_output_stream(f"{folder}/{name}") as stream:
@@ -178,6 +172,7 @@ def read_token_files(spark: SparkSession, path: str, between: tuple[int, int] |
 
     ``between`` gives the first and last id wanted, and spares the reading of all other blocks.
     """
+    data_path = folders.qualified(spark, f"{path}/data")
     ranks = spark.read.parquet(f"{path}/ranks").toArrow().sort_by("rank")
     id_of_rank = ranks["token_id"].to_numpy().astype("<u4")
     blocks = spark.read.schema(BLOCKS_SCHEMA).parquet(f"{path}/blocks")
@@ -186,7 +181,7 @@ def read_token_files(spark: SparkSession, path: str, between: tuple[int, int] |
         blocks = blocks.where(begins_in_time & (F.col("last_id") >= between[0]))
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        system, folder = _data_folder(path)
+        system, folder = folders.open_in_task(data_path)
         for block in (block for batch in batches for block in batch.to_pylist()):
             with system.open_input_file(f"{folder}/{block['file']}") as file:
                 yield _decode_block(file.read_at(block["size"], block["position"]), id_of_rank)
