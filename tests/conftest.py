@@ -43,13 +43,20 @@ def odd_dir(tmp_path_factory):
     return odd_tables.write(tmp_path_factory.mktemp("odd"))
 
 
+def given_folder(name: str) -> str:
+    """A folder of sample tables. Tests that need one are skipped where there are none."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("Set TEST_DATA_DIR to the folder that holds sf0.01.")
+    return str(Path(os.environ["TEST_DATA_DIR"], name))
+
+
 @pytest.fixture(scope="session")
 def market_dir():
     """A market of twenty symbols over five years, in which mood weakly predicts prices."""
-    return str(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
+    return given_folder("sf0.01")
 
 
 @pytest.fixture
 def data_dir(request, odd_dir):
     """Each of the data sets chosen with --data in turn."""
-    return odd_dir if request.param == "built" else str(Path(os.environ["TEST_DATA_DIR"], request.param))
+    return odd_dir if request.param == "built" else given_folder(request.param)

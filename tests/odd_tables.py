@@ -232,7 +232,10 @@ def _raw_files() -> list:
         ("raw/cut/tweets_raw_3.json", 1, full + " trailing"),
         ("raw/cut/tweets_raw_4.json", 1, f"[{full}]"),
         ("raw/cut/tweets_raw_5.json", 1, None),
+        ("raw/cut/tweets_raw_6.json", 1, full + ',"metadata":{"n":1}'),
         ("raw/cut/stock_data_1.csv", 1, bars),
+        ("raw/stray/tweets_raw_1.json", 1, dump({"ACME": [post, "stray", post], "B.X": "rate limited"})),
+        ("raw/stray/stock_data_1.csv", 1, bars),
         ("raw/no_dump/stock_data_1.csv", 1, None),
         ("raw/no_dump/Tweets_raw_1.json", 1, full),
         ("tweets_raw_top.json", 1, full),
@@ -249,7 +252,7 @@ def _responses() -> list:
         "s": "ok", "t": [1641168000, None, 1641254400, 1641254401, 1], "c": [1, 2, None, 4.5], "o": [None], "v": None
     }
     record = {"Date": "2022-01-03 23:00:00-05:00", "Datetime": "2022-01-03T23:00:00-05:00", "Open": 1, "Close": 2.5}
-    records = [{"Date": "soon"}, record, record | {"Close": None, "High": "3"}, record | {"Date": "2017-12-29"}]
+    records = [{"Date": "soon"}, 7, record, record | {"Close": None, "High": "3"}, record | {"Date": "2017-12-29"}]
     article = {"id": 1, "datetime": 1641168000, "headline": "Made-up news", "source": None}
     articles = [article, article, *[article | {"datetime": t} for t in (None, 1641167999, 1641859199, 1641859200)]]
     answers = [
@@ -257,6 +260,8 @@ def _responses() -> list:
         ("primary", "daily", "ACME", None, daily),
         ("primary", "daily", "ACME", None, daily[:-1]),
         ("primary", "daily", "ACME", None, daily + "}"),
+        *[("primary", "daily", "ACME", None, daily + more) for more in (',"Note":"limit"', ",1", "]", ',"x"] tail')],
+        ("fallback", "daily", "NONE", None, '[1],"x":2'),
         ("primary", "daily", "ACME", None, daily.replace('"', "'")),
         ("primary", "daily", "B.X", None, daily.replace('"10"', '"NaN"', 1)),
         ("primary", "daily", "B.X", None, daily.replace("2022-01-04", "2022-13-04")),
@@ -281,7 +286,7 @@ def _responses() -> list:
         ("secondary", "daily", "NONE", None, lists | {"error": "limit"}),
         ("secondary", "intraday", "ACME", "5min", {"s": "ok", "t": [1]}),
         ("secondary", "news", "ACME", None, [article]),
-        ("secondary", "news", "ACME", None, articles),
+        ("secondary", "news", "ACME", None, ["stray", *articles]),
         ("secondary", "news", "ACME", None, {"articles": articles}),
         ("secondary", "news", "B.X", None, articles),
         ("secondary", "news", "B.X", None, []),

@@ -63,9 +63,14 @@ def csv_records(text):
     return [record for record in csv.reader(io.StringIO(text or "", newline="")) if record]
 
 
+def objects(entries):
+    """The entries of a JSON list, with an empty object in place of anything else. What is no list has none."""
+    return [entry if isinstance(entry, dict) else {} for entry in entries] if isinstance(entries, list) else []
+
+
 def dump_posts(file):
     for symbol, posts in (document(file["content"], dict) or {}).get("tweets", {}).items():
-        for entry_no, post in enumerate(posts, 1):
+        for entry_no, post in enumerate(objects(posts), 1):
             fields = {name: post.get(name) for name in ("text", "created_at", "lang", *ENGAGEMENT)}
             post_id = None if post.get("id") is None else str(post["id"])
             yield {"file_path": file["file_path"], "symbol": symbol, "entry_no": entry_no, "id": post_id} | fields
@@ -121,7 +126,7 @@ def array_bars(data_dir):
 
 def record_bars(data_dir):
     for response, payload in answers(data_dir, "fallback", ("daily", "intraday"), list):
-        for entry_no, record in enumerate(payload, 1):
+        for entry_no, record in enumerate(objects(payload), 1):
             daily = response["endpoint"] == "daily"
             bar_time = midnight(a_day((record.get("Date") or "")[:10])) if daily else a_time(record.get("Datetime"))
             if bar_time:

@@ -7,7 +7,8 @@ import pytest
 
 from tests import formulas, parsers
 from tests.odd_tables import ODD_TEXTS
-from tests.support import assert_same_rows, day, read_json, read_rows, records, run_sql, write_tables
+from tests.support import assert_same_rows, day, read_json, read_rows, records, run_sql, utc, write_tables
+from tickertone.operators.collection import newest_mentions
 from tickertone.operators.keywords import mentions
 from tickertone.plans import collection
 from tickertone.sources import landing
@@ -33,12 +34,26 @@ def test_dumps_hold_the_newest_posts_and_read_back(spark, odd_dir, tmp_path):
     assert {symbol: len(found) for symbol, found in dump["tweets"].items()} == {"ACME": 5, "SILENT": 0, "NOBARS": 5}
     assert (dump["metadata"]["total_symbols"], dump["metadata"]["total_tweets"]) == (3, 10)
     assert parsers.a_time(dump["metadata"]["collection_timestamp"])
-    read_back = records(landing.dump_posts(landing.read_folder(spark, tmp_path / "post_dumps")))
+    read_back = records(landing.dump_posts(landing.with_content(landing.list_files(spark, tmp_path / "post_dumps"))))
     assert sorted((p["symbol"], int(p["id"]), parsers.a_time(p["created_at"]), p["text"]) for p in read_back) == sorted(
         (p["symbol"], p["post_id"], p["created_time"].astimezone(UTC), p["text"]) for p in posts
     )
 
 
+def test_winners_too_many_to_broadcast_get_the_same_texts(spark, odd_dir):
+    posts, watchlist = (read_table(spark, odd_dir, name) for name in ("posts", "watchlist"))
+    found = newest_mentions(posts, watchlist, 1_000, max_broadcast_rows=0)
+    assert_same_rows(found, run_sql("newest_mentions", odd_dir))
+
+
+def test_a_run_keeps_the_newest_two_thousand_posts_of_a_symbol(spark, tmp_path):
+    post = {"symbol": "A", "text": "$HOT", "created_at": "2022-01-03 10:00:00", "collected_at": utc("2022-01-04")}
+    data = write_tables(tmp_path, posts=[post | {"post_id": n} for n in range(2_300)], watchlist=[("HOT", None)])
+    assert collection.run_collection(spark, data, tmp_path / "out", bars=False).first().total_posts == 2_000
+    (dump,) = read_json(tmp_path / "out" / "post_dumps")
+    assert [post["id"] for post in dump["tweets"]["HOT"]] == list(range(2_299, 299, -1))
+
+
 def test_each_symbol_takes_one_whole_response(spark, data_dir, tmp_path):
     bars = parsers.collected_bars(data_dir)
     providers = {bar["symbol"]: bar.pop("provider") for bar in bars}

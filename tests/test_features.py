@@ -127,6 +127,9 @@ def test_a_stored_feature_table_stands_in_for_the_posts(spark, odd_dir, tmp_path
         assert_same_rows(job(spark, only_bars, features_path=tmp_path / "features"), run_sql(statement, odd_dir))
 
 
-def test_a_stored_daily_table_is_all_that_later_jobs_need(spark, odd_dir, tmp_path):
-    features.daily_features(spark, odd_dir).write.parquet(f"{tmp_path}/daily_features.parquet")
-    assert_same_rows(indicators.lag_features(spark, tmp_path), indicators.lag_features(spark, odd_dir))
+def test_a_stored_daily_table_is_used_only_where_it_is_named(spark, odd_dir, tmp_path):
+    newer_data, stored = write_tables(tmp_path), f"{tmp_path}/daily_features.parquet"
+    features.daily_features(spark, odd_dir).write.parquet(stored)
+    assert indicators.lag_features(spark, newer_data).isEmpty()
+    from_stored = indicators.lag_features(spark, newer_data, daily_path=stored)
+    assert_same_rows(from_stored, indicators.lag_features(spark, odd_dir))

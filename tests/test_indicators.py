@@ -5,6 +5,7 @@ import pandas as pd
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests import formulas
 from tests.support import assert_same_rows, day, records, run_sql
@@ -111,7 +112,7 @@ def test_later_rows_never_change_earlier_ones(spark, values):
 
 def test_bins_are_closed_on_the_right_and_can_be_fitted_on_early_rows(spark):
     everything = ind.equal_width_bins("whole", "close", 3)
-    early = ind.equal_width_bins("early", "close", 3, fitted_on=f"trade_date < '{day(2)}'")
+    early = ind.equal_width_bins("early", "close", 3, fitted_on=F.col("trade_date") < day(2))
     assert closes(spark, [0, 1, 2, 3], everything, early, columns="whole early") == [[0, 0, 1, 2], [0, 2, 2, 2]]
     assert closes(spark, [2, 2], everything, columns="whole") == [[1, 1]]
 

@@ -17,7 +17,16 @@ def test_post_dumps_are_flattened_and_broken_ones_reported(spark, data_dir, tmp_
     assert_same_rows(ingestion.read_post_dumps(spark, data_dir, tmp_path), expected)
     broken = [dump["file_path"] for dump in dumps if parsers.document(dump["content"], dict) is None]
     assert broken
-    assert sorted(row["file_path"] for row in read_json(tmp_path / "rejected_dumps")) == sorted(broken)
+    reasons = {row["file_path"]: row["reason"] for row in read_json(tmp_path / "rejected_dumps")}
+    assert reasons.pop("raw/stray/tweets_raw_1.json", "partly_read") == "partly_read"
+    assert sorted(reasons) == sorted(broken)
+
+
+def test_a_stray_value_costs_no_other_post_and_is_reported(spark):
+    content = '{"tweets": {"A": [{"id": 1}, 5, {"id": 2}], "B": "rate limited", "C": null}}'
+    dumps = spark.createDataFrame([("dump", content)], "file_path string, content string")
+    assert [post[1:4] for post in landing.dump_posts(dumps).collect()] == [("A", 1, "1"), ("A", 2, None), ("A", 3, "2")]
+    assert landing.rejected_dumps(dumps).collect() == [("dump", "partly_read")]
 
 
 def test_bar_files_are_read_by_header(spark, data_dir):
@@ -54,7 +63,7 @@ def test_an_empty_file_on_disk_can_be_the_newest(spark, tmp_path):
     for modified, (name, content) in enumerate([("stock_data_b.csv", "date\n"), ("stock_data_a 50%.csv", "")], 1):
         (tmp_path / name).write_text(content)
         os.utime(tmp_path / name, (modified, modified))
-    (newest,) = landing.newest_snapshots(landing.read_folder(spark, tmp_path)).collect()
+    (newest,) = landing.newest_snapshots(landing.list_files(spark, tmp_path)).collect()
     assert newest.file_path.endswith("/stock_data_a 50%.csv")
     assert newest.candidates == 2
 
@@ -114,7 +123,7 @@ def test_news_comes_from_the_latest_list(spark, data_dir):
     lists.sort(key=lambda answer: (answer[0]["fetched_at"], answer[0]["response_id"]))
     expected = []
     for symbol, (response, articles) in {answer[0]["symbol"]: answer for answer in lists}.items():
-        for entry_no, article in enumerate(articles, 1):
+        for entry_no, article in enumerate(parsers.objects(articles), 1):
             published = article.get("datetime") and datetime.fromtimestamp(article["datetime"], UTC)
             if published and 0 <= (response["fetched_at"].date() - published.date()).days <= 7:
                 key = {

@@ -1,7 +1,8 @@
 """What has to hold for the jobs to work on a cluster: plan shapes, hot keys and shared storage."""
 
+import io
 import re
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from types import SimpleNamespace
 
 import pytest
@@ -11,6 +12,8 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, run_sql
 from tickertone.cluster import output_folder, shared_folder
 from tickertone.operators import feature_sets, ranking
+from tickertone.operators.collection import newest_matches
+from tickertone.operators.keywords import mentions
 from tickertone.operators.lexicon import with_lexicon_scores
 from tickertone.operators.lookup import with_entries
 from tickertone.operators.posts import attach_labels
@@ -112,6 +115,28 @@ def test_a_text_with_very_many_copies_is_split_where_the_dictionary_is_joined(sp
     assert_split_by_adaptive_execution(with_entries(texts, dictionary, max_inline_words=3), skewed.count())
 
 
+def test_no_text_is_shuffled_before_the_newest_mentions_are_known(spark, odd_dir):
+    posts, watchlist = (read_table(spark, odd_dir, name) for name in ("posts", "watchlist"))
+    with redirect_stdout(io.StringIO()) as plan:
+        newest_matches(posts, watchlist, 10, None, None).explain("formatted")
+    shuffled = re.findall(r"\) Exchange\nInput.*", plan.getvalue())
+    assert shuffled and not any("text#" in columns for columns in shuffled)
+
+
+@pytest.mark.parametrize("max_broadcast_bytes", [0, 1_000])
+def test_a_keyword_in_a_third_of_all_posts_is_spread_over_the_tasks(spark, skewed, max_broadcast_bytes):
+    posts = skewed.select(F.col("id").alias("post_id"), F.format_string("$%04d", "key").alias("text"))
+    keywords = [("HOT", ["$-001"]), ("COLD", ["$0007"])]
+    watchlist = spark.createDataFrame(keywords, "symbol string, keywords array<string>")
+    with settings(spark, adaptive_coalescePartitions_enabled=False):
+        found = mentions(posts, watchlist, max_broadcast_bytes=max_broadcast_bytes)
+    if max_broadcast_bytes:
+        with settings(spark, autoBroadcastJoinThreshold=-1):
+            assert "hashpartitioning(phrase" not in plan_of(found)
+    else:
+        assert_split_by_adaptive_execution(found, skewed.where(F.col("key").isin(-1, 7)).count())
+
+
 def test_piecewise_windows_equal_plain_ones(skewed):
     by_id, by_draw = (Window.partitionBy("key").orderBy(order) for order in ("id", "draw"))
     whole = Window.partitionBy("key")

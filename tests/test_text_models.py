@@ -1,7 +1,9 @@
 """Sentiment scorers and text classifiers against dense numpy versions, and by held-out accuracy."""
 
+import hashlib
 import json
 import unicodedata
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -12,13 +14,16 @@ from tests import fits
 from tests.fits import frame
 from tests.support import assert_same_rows, read_json, read_rows, records, run_sql, write_tables
 from tickertone.functions.sentiment import LABELS
-from tickertone.functions.text import spaced_tokens
-from tickertone.models.text import bayes_search, logistic_search, many_logistic
-from tickertone.models.text.suite import TEXT_MODELS, TextModel
-from tickertone.models.text.term_model import TermModel
+from tickertone.functions.text import clean_financial, spaced_tokens
+from tickertone.models.linear import fit_logistic
+from tickertone.models.pooled import Training
+from tickertone.models.text import bayes_search, logistic_search
+from tickertone.models.text.sentiment import SentimentScorer
+from tickertone.models.text.suite import TEXT_MODELS
+from tickertone.operators.lexicon import with_content_tokens
 from tickertone.operators.lookup import with_entries
 from tickertone.operators.tfidf import CLEAN_TEXT_RULES
-from tickertone.plans import sentiment, text, text_models
+from tickertone.plans import ingestion, sentiment, text, text_models
 from tickertone.sources.sinks import read_csv
 from tickertone.sources.tables import read_table
 
@@ -127,11 +132,15 @@ def test_variants_are_tuned_and_stored(spark, market_dir, tmp_path):
     results = {row["variant"]: row for row in records(sentiment.train_bayes_variants(spark, market_dir, tmp_path))}
     sizes = pd.DataFrame(run_sql("combined_corpora", market_dir))["label"].value_counts()
     assert set(results) == set(bayes_search.GRIDS)
+    messages = read_table(spark, market_dir, "labelled_corpus").select("row_id", "text").dropna()
+    as_trained = with_content_tokens(messages, read_table(spark, market_dir, "lexicon"), clean_financial("text"))
     for variant, result in results.items():
         assert (result["n_train"], result["n_train"] + result["n_test"]) == ((4 * sizes // 5).sum(), sizes.sum())
         assert json.loads(result["best_params"]) in bayes_search.GRIDS[variant]
         assert result["cv_mean"] == pytest.approx(result["accuracy"], abs=0.05)
-        assert TermModel.load(spark, f"{tmp_path}/models/{variant}").labels == list(LABELS)
+        stored = SentimentScorer.load(spark, f"{tmp_path}/models/{variant}")
+        assert (stored.name, stored.classifier.labels) == (variant, list(LABELS))
+        assert_same_rows(stored.score(messages), stored.classifier.with_sentiment(as_trained))
     assert min(results["multinomial"]["accuracy"], results["bernoulli"]["accuracy"]) > 0.65
     (overall,) = read_json(tmp_path / "overall")
     assert overall["mean_accuracy"] == pytest.approx(np.mean([result["accuracy"] for result in results.values()]))
@@ -156,13 +165,52 @@ def test_every_text_model_beats_guessing_and_the_best_is_stored(spark, market_di
     assert accuracies.min() > calls["label"].value_counts(normalize=True).max()
     assert accuracies.max() > 0.7
     assert set(calls.query("is_best")["model"]) == {accuracies.idxmax()}
-    assert {row["model"]: row["accuracy"] for row in read_json(tmp_path / "results")} == pytest.approx(dict(accuracies))
-
-    held_out = text.stratified_split(spark, market_dir).where("split = 'test' AND label != 'neutral'")
-    stems = text.stem_tokens(spark, market_dir).where("token_count > 0").join(held_out, "row_id")
-    reloaded = TextModel.load(spark, f"{tmp_path}/best_model")
-    answers = reloaded.classify(stems.selectExpr("row_id", "split(clean_text, ' ') AS tokens"))
-    assert_same_rows(answers, calls.query("is_best")[["row_id", "prediction"]])
+    results = read_json(tmp_path / "results")
+    assert {row["model"]: row["accuracy"] for row in results} == pytest.approx(dict(accuracies))
+    assert {(row["n_features"], row["converged"]) for row in results} == {(10_000, True)}
+
+    posts = [(row["row_id"], "A", row["text"]) for row in read_rows(market_dir, "labelled_corpus")]
+    as_posts, stored = write_tables(tmp_path / "posts", posts=posts), {"suite": f"{tmp_path}/best_model"}
+    scored = sentiment.score_posts_best_model(spark, as_posts, model_dirs=stored).toPandas().set_index("post_id")
+    best = calls.query("is_best")
+    assert len(scored) == len(posts) and set(scored["model"]) == {accuracies.idxmax()}
+    assert list(scored.loc[best["row_id"], "sentiment"] == "positive") == list(best["prediction"] == 1)
+
+
+def test_both_winners_score_every_post(spark, odd_dir, tmp_path, monkeypatch):
+    quick_suite = partial(text_models.train_text_model_suite, settings=Training(trees=3, rounds=2, steps=20))
+    monkeypatch.setattr(sentiment, "train_text_model_suite", quick_suite)
+    scored = sentiment.score_posts_best_model(spark, odd_dir, tmp_path).toPandas()
+    winners = {
+        "suite": next(row["model"] for row in read_json(tmp_path / "suite" / "results") if row["is_best"]),
+        "bayes": max(read_json(tmp_path / "bayes" / "results"), key=lambda row: row["accuracy"])["variant"],
+    }
+    posts = len(read_rows(odd_dir, "posts"))
+    assert scored.value_counts(["family", "model"]).to_dict() == dict.fromkeys(winners.items(), posts)
+    shares = scored.query("model != 'svm'")[["prob_neg", "prob_neu", "prob_pos"]]
+    np.testing.assert_allclose(shares.sum(axis=1), 1)
+    assert (shares.idxmax(axis=1).str[-3:] == scored.loc[shares.index, "sentiment"].str[:3]).all()
+
+
+def test_a_folder_of_csv_files_trains_a_model_that_the_scoring_jobs_load(spark, market_dir, tmp_path):
+    for file in read_rows(market_dir, "corpus_files"):
+        (tmp_path / "csv" / file["file_path"]).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "csv" / file["file_path"]).write_bytes(file["content"] or b"")
+    found = sentiment.train_bayes_from_files(spark, "", tmp_path / "model", tmp_path / "csv")
+
+    messages = ingestion.read_corpus_files(spark, market_dir).toPandas()
+    messages["file_path"] = f"file:{tmp_path}/csv/" + messages["file_path"]
+    keys = "42:" + messages["file_path"] + ":" + messages["record_no"].astype(str)
+    messages["draw"] = [hashlib.md5(key.encode()).hexdigest() for key in keys]
+    messages["raw"] = [regex.findall(r"[\p{L}\p{N}_]{2,}", message.lower()) for message in messages["text"]]
+    by_label = messages.sort_values("draw").groupby("label")
+    trains = (by_label.cumcount() < by_label["draw"].transform("size") * 4 // 5).sort_index()
+    test = messages[~trains]
+    expected = test.assign(prediction=bayes_answers(messages[trains], test, column="raw"))
+    assert_same_rows(found.drop("probability"), expected[["file_path", "record_no", "label", "prediction"]])
+    assert sentiment.train_bayes_from_files(spark, market_dir).count() == len(test)
+    again = SentimentScorer.load(spark, f"{tmp_path}/model").score(spark.createDataFrame(test[["text"]]))
+    assert list(again.toPandas()["sentiment"]) == list(expected["prediction"])
 
 
 def test_the_search_covers_every_setting(spark, market_dir, tmp_path):
@@ -172,26 +220,24 @@ def test_the_search_covers_every_setting(spark, market_dir, tmp_path):
     assert best["cv_accuracy"] == results["cv_accuracy"].max() > 0.7
     assert results.groupby(["max_features", "max_ngram", "min_df", "c", "penalty"])["cv_accuracy"].nunique().max() == 1
     assert read_json(tmp_path / "best_setting") == [best]
-    stems = text.stem_tokens(spark, market_dir).join(text.stratified_split(spark, market_dir), "row_id")
-    polar = stems.where("label != 'neutral'").selectExpr("label", "split(clean_text, ' ') AS tokens")
-    answer = TermModel.load(spark, f"{tmp_path}/best_model").classify(spark, "tokens")["likeliest"]
-    assert polar.where(answer == polar["label"]).count() > 0.8 * polar.count()
+    messages = read_table(spark, market_dir, "labelled_corpus").join(text.stratified_split(spark, market_dir), "row_id")
+    polar = SentimentScorer.load(spark, f"{tmp_path}/best_model").score(messages.where(messages["label"] != "neutral"))
+    assert polar.where(polar["sentiment"] == polar["label"]).count() > 0.85 * polar.count()
 
 
-def test_the_sharded_search_agrees_with_exact_fits(spark, monkeypatch):
-    monkeypatch.setattr(many_logistic, "_DOCUMENTS_PER_TASK", 200)
+def test_the_search_agrees_with_exact_fits_under_both_penalties(spark):
     rng = np.random.default_rng(3)
     words = [rng.integers(0, 30, rng.integers(1, 9)) for _ in range(600)]
     messages = pd.DataFrame({"row_id": range(600), "fold": np.arange(600) % 3 + 1})
     messages["label"] = [int(numbers.mean() + rng.normal(0, 3) > 15) for numbers in words]
     messages["tokens"] = [[f"w{number}" for number in numbers] for numbers in words]
     documents = spark.createDataFrame(records(messages), "row_id bigint, fold int, label int, tokens array<string>")
-    grid = logistic_search.TextGrid((20, 90), (1, 3), (4,), (14, 100), (1.0,), ("l2",))
-    for row in logistic_search.search(documents, grid)[0].collect():
+    grid = logistic_search.TextGrid((20, 90), (1, 3), (4,), (14, 100), (1.0,), ("l1", "l2"))
+    for row in logistic_search.search(documents, grid, Training(partitions=2))[0].collect():
         accuracies = []
         for _, held_out in messages.groupby("fold"):
             rest = messages.drop(held_out.index)
             vectorize = fits.tfidf(list(rest["tokens"]), row.max_features, 4, row.max_df_percent / 100, row.max_ngram)
-            w = fits.newton_logistic(vectorize(rest["tokens"]), rest["label"])
+            w = fit_logistic(vectorize(rest["tokens"]), rest["label"].to_numpy(float), penalty=row.penalty)
             accuracies.append(((fits.probability(w, vectorize(held_out["tokens"])) > 0.5) == held_out["label"]).mean())
         assert row.cv_accuracy == pytest.approx(np.mean(accuracies), abs=0.004)

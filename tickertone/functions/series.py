@@ -1,99 +1,93 @@
-"""SQL fragments over a time series: rows grouped by a key and ordered by a time that is unique within it.
-
-The fragments hold the placeholders ``{key}`` and ``{time}``, which ``add_indicators`` fills in. They are SQL text
-because a feature set has thousands of operations, and text reaches the JVM in one call per column.
+"""Window expressions over a time series: the rows of a ``symbol`` in the order of their unique ``trade_date``.
 
 The rules are the same throughout: windows count rows and need all their values, null operands and zero divisors
 give null, and a comparison with null is false.
 """
 
-from tickertone.functions.numbers import TOLERANCE
-
-IN_ORDER = "OVER (PARTITION BY {key} ORDER BY {time})"
-SO_FAR = "OVER (PARTITION BY {key} ORDER BY {time} ROWS UNBOUNDED PRECEDING)"
-# As a RANGE, all aggregates share one frame; over ROWS, Spark gives every first() a costly frame of its own.
-WHOLE_SERIES = "OVER (PARTITION BY {key} ORDER BY {time} RANGE BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING)"
+import math
+from collections.abc import Callable
+from functools import cache
 
+from pyspark.sql import Column, Window, WindowSpec
+from pyspark.sql import functions as F
 
-def last_rows(n: int) -> str:
-    """The window of the last ``n`` rows, the current one included."""
-    return f"OVER (PARTITION BY {{key}} ORDER BY {{time}} ROWS {n - 1} PRECEDING)"
+from tickertone.functions.numbers import TOLERANCE
 
 
-def _over_last_rows(aggregate: str, column: str, n: int) -> str:
-    # Spark walks a sliding frame once per row and aggregate, so gaps enter as NaN rather than through a second count.
-    return f"{aggregate}(coalesce({column}, double('NaN'))) {last_rows(n)}"
+@cache
+def in_order() -> WindowSpec:
+    """A symbol's rows by date."""
+    return Window.partitionBy("symbol").orderBy("trade_date")
 
 
-def _if_complete(value: str, n: int) -> str:
-    return f"IF(row_number() {IN_ORDER} >= {n}, nanvl({value}, NULL), NULL)"
+def all_rows() -> WindowSpec:
+    """A symbol's whole series."""
+    return in_order().rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
 
 
-def rolling_sum(column: str, n: int) -> str:
-    """The sum of the last ``n`` values."""
-    return _if_complete(_over_last_rows("sum", column, n), n)
+def last_rows(n: int) -> WindowSpec:
+    """The last ``n`` rows, the current one included."""
+    return in_order().rowsBetween(1 - n, Window.currentRow)
 
 
-def rolling_mean(column: str, n: int) -> str:
-    """The mean of the last ``n`` values."""
-    return f"({rolling_sum(column, n)} / {n})"
+def _with_gaps_as_nan(values: Column | str) -> Column:
+    # Spark walks a sliding frame once per row and aggregate, so gaps enter as NaN rather than through a second count.
+    return F.coalesce(values, F.lit(math.nan))
 
 
-def rolling_deviation(column: str, n: int) -> str:
-    """The sample standard deviation of the last ``n`` values; exactly 0 if they are all equal."""
-    return _if_complete(_over_last_rows("stddev_samp", column, n), n)
+def _if_complete(result: Column, n: int) -> Column:
+    return F.when(F.row_number().over(in_order()) >= n, F.nanvl(result, F.lit(None)))
 
 
-def rolling_max(column: str, n: int) -> str:
-    """The highest of the last ``n`` values."""
-    return _if_complete(_over_last_rows("max", column, n), n)
+def rolling(aggregate: Callable[[Column], Column], values: Column | str, n: int) -> Column:
+    """An ``aggregate`` that one NaN makes NaN, such as a sum, maximum or deviation, of the last ``n`` values."""
+    return _if_complete(aggregate(_with_gaps_as_nan(values)).over(last_rows(n)), n)
 
 
-def rolling_min(column: str, n: int) -> str:
-    """The lowest of the last ``n`` values."""
-    # NaN sorts above every number, so only a maximum notices a gap.
-    return f"(-{rolling_max(f'-({column})', n)})"
+def rolling_mean(values: Column | str, n: int) -> Column:
+    """The mean of the last ``n`` values."""
+    return rolling(F.sum, values, n) / n
 
 
-def rolling_sum_of(term: str, column: str, n: int) -> str:
-    """The sum of ``term`` over the last ``n`` values, each named ``past``.
+def rolling_min(column: str, n: int) -> Column:
+    """The lowest of the last ``n`` values. NaN sorts above every number, so only a maximum notices a gap."""
+    return -rolling(F.max, -F.col(column), n)
 
-    ``term`` may also use the current row. It has to be NaN where ``past`` is, as plain arithmetic will be.
-    """
-    values = _over_last_rows("collect_list", column, n)
-    return _if_complete(f"aggregate({values}, 0D, (total, past) -> total + {term})", n)
 
+def rolling_sum_of(term: Callable[[Column], Column], column: str, n: int) -> Column:
+    """The sum of ``term`` over the last ``n`` values.
 
-def lag(column: str, rows: int = 1) -> str:
-    """The value ``rows`` rows earlier."""
-    return f"lag({column}, {rows}) {IN_ORDER}"
+    ``term`` may also use the current row. It has to be NaN where its argument is, as plain arithmetic will be.
+    """
+    values = F.collect_list(_with_gaps_as_nan(column)).over(last_rows(n))
+    return _if_complete(F.aggregate(values, F.lit(0.0), lambda total, past: total + term(past)), n)
 
 
-def difference(column: str) -> str:
+def difference(column: str) -> Column:
     """The change since the previous row."""
-    return f"({column} - {lag(column)})"
+    return F.col(column) - F.lag(column).over(in_order())
 
 
-def growth(column: str, rows: int = 1) -> str:
+def growth(column: str, rows: int = 1) -> Column:
     """The relative change since ``rows`` rows earlier."""
-    return f"({ratio(column, lag(column, rows))} - 1)"
+    return ratio(F.col(column), F.lag(column, rows).over(in_order())) - 1
 
 
-def carried(column: str) -> str:
+def carried(column: str) -> Column:
     """The latest value that is not null."""
-    return f"last({column}, true) {SO_FAR}"
+    return F.last(column, ignorenulls=True).over(in_order().rowsBetween(Window.unboundedPreceding, Window.currentRow))
 
 
-def ratio(dividend: str, divisor: str) -> str:
-    """The quotient; null where the divisor is zero."""
-    return f"IF(abs({divisor}) < {TOLERANCE}, NULL, ({dividend}) / ({divisor}))"
+def ratio(dividend: Column, divisor: Column) -> Column:
+    """The quotient; null where the divisor is zero but for floating-point noise."""
+    return F.when(F.abs(divisor) >= TOLERANCE, dividend / divisor)
 
 
-def above(left: str | float, right: str | float) -> str:
+def above(left: Column | float, right: Column | float) -> Column:
     """Whether ``left`` exceeds ``right`` by more than floating-point noise."""
-    return f"(({left}) - ({right}) > {TOLERANCE})"
+    return left - right > TOLERANCE
 
 
-def flag(*conditions: str) -> str:
-    """1 if all conditions hold, else 0; never null."""
-    return f"IF({' AND '.join(conditions)}, 1, 0)"
+def flag(condition: Column) -> Column:
+    """1 if the condition holds, else 0; never null."""
+    return F.when(condition, 1).otherwise(0)

@@ -17,7 +17,7 @@ def parse_time(text: Column | str) -> Column:
 
 def format_time(time: Column | str) -> Column:
     """A timestamp as ISO text in UTC. ``date_format`` would go through the session's zone and its clock changes."""
-    on_utc_clock = F.timestamp_add("MICROSECOND", F.unix_micros(time), F.expr("TIMESTAMP_NTZ '1970-01-01 00:00:00'"))
+    on_utc_clock = F.timestamp_add("MICROSECOND", F.unix_micros(time), F.lit("1970-01-01").cast("timestamp_ntz"))
     return F.concat(F.translate(on_utc_clock.cast("string"), " ", "T"), F.lit("Z"))
 
 

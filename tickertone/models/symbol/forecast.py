@@ -8,6 +8,7 @@ With ``w`` the change of close that the change of the inputs leaves unexplained,
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tickertone.cluster import partition_by
 
@@ -60,15 +61,16 @@ def forecast_closes(fits: DataFrame, horizon: int = 10) -> DataFrame:
     """Each fitted symbol's close on the next ``horizon`` calendar days, with the inputs held at their last values."""
     if horizon < 1:
         raise ValueError("The horizon must be at least one day.")
+    change = F.col("next_change") * (1 - F.pow("phi", "step")) / (1 - F.col("phi"))
     return (
-        fits.where("status = 'ok'")
-        .selectExpr("*", f"explode(sequence(1, {horizon})) AS step")
-        .selectExpr(
+        fits.where(F.col("status") == "ok")
+        .withColumn("step", F.explode(F.sequence(F.lit(1), F.lit(horizon))))
+        .select(
             "symbol",
             "step",
-            "date_add(last_date, step) AS forecast_date",
+            F.date_add("last_date", "step").alias("forecast_date"),
             "last_close",
-            "last_close + next_change * (1 - pow(phi, step)) / (1 - phi) AS forecast_close",
+            (F.col("last_close") + change).alias("forecast_close"),
         )
     )
 

@@ -56,7 +56,7 @@ class Recipe:
         return (
             with_next_day_labels(features)
             .withColumn("label", label)
-            .selectExpr("symbol", "trade_date", *(self.inputs or available), "label")
+            .select("symbol", "trade_date", *(self.inputs or available), "label")
             .withColumns(counts)
             .withColumn("n_train", F.least(self.reach + training_samples, n_labelled))
             .withColumns({"n_test": n_labelled - n_train, "split": split, "status": self._status(n_labelled, n_train)})
@@ -76,12 +76,13 @@ class Recipe:
         """The ``features`` that each eligible symbol's model takes."""
         if self.select is not None:
             return selection.feature_lists(self.selected(partition_by(data, "symbol")))
-        symbols = training_rows(data).where("position = 1").select("symbol")
+        symbols = training_rows(data).where(F.col("position") == 1).select("symbol")
         return symbols.withColumn("features", F.split(F.lit(" ".join(input_columns(data))), " "))
 
     def scoring_rows(self, data: DataFrame) -> DataFrame:
         """The test rows of a ``data_set``, with the training rows that their windows may reach back to."""
-        return data.where(f"status = 'ok' AND label IS NOT NULL AND position > n_train - {self.reach}")
+        in_reach = F.col("position") > F.col("n_train") - self.reach
+        return data.where((F.col("status") == "ok") & F.col("label").isNotNull() & in_reach)
 
     def _status(self, n_labelled: Column, n_train: Column) -> Column:
         too_few_rows = (F.col("n_days") < self.min_days) | (n_labelled < self.min_labelled) | (n_train == 0)
@@ -101,7 +102,7 @@ def input_columns(data: DataFrame) -> list[str]:
 
 def training_rows(data: DataFrame) -> DataFrame:
     """The training rows of the eligible symbols of a data set."""
-    return data.where("status = 'ok' AND split = 'train'")
+    return data.where((F.col("status") == "ok") & (F.col("split") == "train"))
 
 
 def symbol_statuses(data: DataFrame) -> DataFrame:

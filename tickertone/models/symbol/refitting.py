@@ -42,7 +42,7 @@ def eliminate_features(training: DataFrame, candidates: Sequence[str], keep: int
         partition_by(training.select("symbol", "label", *candidates), "symbol")
         .groupBy("symbol")
         .applyInPandas(eliminate, "symbol string, feature string, dropped_round int")
-        .selectExpr("*", "dropped_round IS NULL AS selected")
+        .withColumn("selected", F.col("dropped_round").isNull())
     )
 
 
@@ -79,7 +79,7 @@ def walk_forward(
             F.count("*").alias("n_test"),
             F.min("trade_date").alias("first_date"),
             F.max("trade_date").alias("last_date"),
-            F.expr("avg(int(hit)) AS accuracy"),
+            F.avg(F.col("hit").cast("int")).alias("accuracy"),
         )
     )
     return with_fold_summary(scores, ["symbol"])

@@ -48,7 +48,7 @@ def tune_variants(
     ``documents`` hold ``label``, ``tokens`` and ``fold``, which is null on test rows. A variant that fails is
     reported with its error and does not stop the others.
     """
-    sums = sum_terms(documents.where("fold IS NOT NULL"), rules, folds)
+    sums = sum_terms(documents.where(F.col("fold").isNotNull()), rules, folds)
     if not sums.labels:
         return []
     training_sums = [sums, *map(sums.without_fold, range(1, folds + 1))]
@@ -99,9 +99,9 @@ def _tally(documents: DataFrame, sums: TermSums, models: dict[str, list[list[Ter
                     yield pa.record_batch({"variant": [variant], "fold": [fold], "rows": [len(truth)], "hits": [hits]})
 
     return sorted(
-        documents.selectExpr(f"coalesce(fold, {_TEST}) AS fold", "label", "tokens")
+        documents.select(F.coalesce("fold", F.lit(_TEST)).alias("fold"), "label", "tokens")
         .mapInArrow(count_correct, "variant string, fold bigint, rows bigint, hits array<bigint>")
-        .selectExpr("variant", "fold", "rows", "posexplode(hits) AS (setting, correct)")
+        .select("variant", "fold", "rows", F.posexplode("hits").alias("setting", "correct"))
         .groupBy("variant", "setting", "fold")
         .agg(F.sum("rows").alias("rows"), F.sum("correct").alias("correct"))
         .collect()

@@ -63,7 +63,7 @@ class TermModel:
         return verdict(tokens)
 
     def with_sentiment(self, documents: DataFrame) -> DataFrame:
-        """Replace ``tokens`` by the ``sentiment`` and the class probabilities. Without known terms, those are priors."""
+        """Replace ``tokens`` by the ``sentiment`` and class probabilities, which without known terms are priors."""
         known = {label: F.col("verdict.probabilities")[i] for i, label in enumerate(self.labels)}
         shares = [known.get(label, F.lit(None)).cast("double").alias(f"prob_{label[:3]}") for label in LABELS]
         judged = documents.withColumn("verdict", self.classify(documents.sparkSession, "tokens"))

@@ -21,14 +21,6 @@ class SparseRows:
         """The same cells with other values."""
         return SparseRows(self.shape, self.rows, self.columns, values)
 
-    def select(self, wanted_rows: np.ndarray, columns: np.ndarray) -> "SparseRows":
-        """The rows that a mask wants and the listed columns, both numbered afresh."""
-        places = np.full(self.shape[1], -1)
-        places[columns] = np.arange(len(columns))
-        places = places[self.columns]
-        kept, rows = np.flatnonzero(wanted_rows[self.rows] & (places >= 0)), np.cumsum(wanted_rows) - 1
-        return SparseRows((wanted_rows.sum(), len(columns)), rows[self.rows[kept]], places[kept], self.values[kept])
-
     def tfidf(self, idf: np.ndarray) -> "SparseRows":
         """These counts times ``idf``, with every row scaled to Euclidean length 1."""
         raw = self.values * idf[self.columns]
@@ -38,10 +30,6 @@ class SparseRows:
         """Each row's product with each of ``vectors``, as an array of vectors x rows."""
         return np.array([np.bincount(self.rows, self.values * v.take(self.columns), self.shape[0]) for v in vectors])
 
-    def column_sums(self, weightings: np.ndarray) -> np.ndarray:
-        """Each column's sum under each of ``weightings`` of the rows, as an array of weightings x columns."""
-        return np.array([np.bincount(self.columns, self.values * w.take(self.rows), self.shape[1]) for w in weightings])
-
 
 @dataclass(frozen=True)
 class Vocabulary:

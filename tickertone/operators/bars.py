@@ -47,17 +47,17 @@ def current_quotes(quotes: DataFrame, bars: DataFrame) -> DataFrame:
     previous_close = F.when(has_previous, F.lead("close").over(newest_first)).otherwise(F.col("close"))
     from_bars = (
         bars.withColumns({"age": F.row_number().over(newest_first), "previous_close": previous_close})
-        .where("age = 1")
+        .where(F.col("age") == 1)
         .join(live, "symbol", "left_anti")
-        .selectExpr(
+        .select(
             "symbol",
-            "'bar' AS source",
-            "close AS price",
+            F.lit("bar").alias("source"),
+            F.col("close").alias("price"),
             "high",
             "low",
             "open",
             "previous_close",
-            f"unix_date(trade_date) * {SECONDS_PER_DAY}L AS epoch_seconds",
+            (F.unix_date("trade_date").cast("long") * SECONDS_PER_DAY).alias("epoch_seconds"),
         )
     )
-    return live.unionByName(from_bars).withColumn("daily_change", F.expr("price - previous_close"))
+    return live.unionByName(from_bars).withColumn("daily_change", F.col("price") - F.col("previous_close"))

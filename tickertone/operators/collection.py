@@ -3,7 +3,7 @@
 import math
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.cluster import materialize
@@ -86,20 +86,21 @@ def nest_posts(collected: DataFrame, watchlist: DataFrame, per_symbol: int, coll
     metadata = F.struct(
         F.lit(collected_at).alias("collection_timestamp"),
         F.count("*").alias("total_symbols"),
-        F.expr("sum(size(posts)) AS total_tweets"),
+        F.sum(F.size("posts")).alias("total_tweets"),
     )
+    by_symbol = F.map_from_entries(F.collect_list(F.struct("symbol", "posts")))
     return (
         watchlist.join(lists, "symbol", "left")
-        .selectExpr(f"pmod(xxhash64(symbol), {dumps}) AS dump", "symbol", "coalesce(posts, array()) AS posts")
+        .withColumns({"dump": F.pmod(F.xxhash64("symbol"), dumps), "posts": F.coalesce("posts", F.array())})
         .groupBy("dump")
-        .agg(metadata.alias("metadata"), F.expr("map_from_entries(collect_list(struct(symbol, posts))) AS tweets"))
+        .agg(metadata.alias("metadata"), by_symbol.alias("tweets"))
         .drop("dump")
     )
 
 
 def daily_history(responses: DataFrame, start: str | None = HISTORY_START, end: str | None = None) -> DataFrame:
     """Each symbol's daily bars in a date range, from the most preferred provider that has any."""
-    bars = provider_bars(responses.where("endpoint = 'daily'")).withColumn("trade_date", utc_day("bar_time"))
+    bars = provider_bars(responses.where(F.col("endpoint") == "daily")).withColumn("trade_date", utc_day("bar_time"))
     return preferred_series(materialize(bars.where(between_days(F.col("trade_date"), start, end))), PROVIDERS)
 
 

@@ -10,39 +10,43 @@ TARGET_ACCURACY = 0.8
 
 def leaderboard(runs: DataFrame, target: float = TARGET_ACCURACY) -> DataFrame:
     """Rank the model types by the mean accuracy of each symbol's latest run, counting the successful ones."""
-    succeeded = "accuracy IS NOT NULL AND coalesce(status, 'ok') IN ('ok', 'success')"
+    succeeded = F.col("accuracy").isNotNull() & F.coalesce("status", F.lit("ok")).isin("ok", "success")
     latest = (
-        runs.where("model_type IS NOT NULL AND symbol IS NOT NULL")
+        runs.dropna(subset=["model_type", "symbol"])
         .groupBy("model_type", "symbol")
-        .agg(F.expr(f"max_by(IF({succeeded}, struct(accuracy, auc), NULL), struct(written_at, report_id)) AS run"))
+        .agg(F.max_by(F.when(succeeded, F.struct("accuracy", "auc")), F.struct("written_at", "report_id")).alias("run"))
     )
+    best = F.min(F.when(F.col("run").isNotNull(), F.struct(-F.col("run.accuracy"), "symbol")))
     per_type = latest.groupBy("model_type").agg(
         F.count("*").alias("runs"),
         F.count("run").alias("successful_runs"),
         F.avg("run.accuracy").alias("mean_accuracy"),
         F.max("run.accuracy").alias("best_accuracy"),
         F.min("run.accuracy").alias("worst_accuracy"),
-        F.expr("min(IF(run IS NULL, NULL, struct(-run.accuracy, symbol))).symbol AS best_symbol"),
+        best["symbol"].alias("best_symbol"),
         F.avg("run.auc").alias("mean_auc"),
     )
-    return per_type.selectExpr(
+    rank = F.rank().over(Window.orderBy(F.round("mean_accuracy", 9).desc()))
+    return per_type.select(
         "*",
-        f"coalesce(best_accuracy >= {target}D, false) AS target_reached",
-        "IF(mean_accuracy IS NULL, NULL, rank() OVER (ORDER BY round(mean_accuracy, 9) DESC)) AS model_rank",
+        F.coalesce(F.col("best_accuracy") >= target, F.lit(False)).alias("target_reached"),
+        F.when(F.col("mean_accuracy").isNotNull(), rank).alias("model_rank"),
     )
 
 
 def most_accurate(candidates: DataFrame, key: str) -> DataFrame:
     """Per ``key``, the ``model`` with the highest accuracy above 0; a tie goes to the lowest ``position``."""
-    best = F.expr("max(struct(accuracy, -position, model)) AS best")
-    return candidates.where("accuracy > 0").groupBy(key).agg(best).select(key, "best.model", "best.accuracy")
+    best = F.max(F.struct("accuracy", -F.col("position"), "model")).alias("best")
+    return candidates.where(F.col("accuracy") > 0).groupBy(key).agg(best).select(key, "best.model", "best.accuracy")
 
 
 def strongest_features(runs: DataFrame, k: int = 5) -> DataFrame:
     """One row for each run's ``k`` features of the highest signed importance, ties by name."""
-    ranked = "sort_array(transform(importances, entry -> struct(-entry.importance AS weakness, entry AS entry))).entry"
-    return runs.selectExpr("*", f"posexplode(slice({ranked}, 1, {k})) AS (position, entry)").selectExpr(
-        "report_id", "symbol", "model_type", "entry.feature", "entry.importance", "position + 1 AS feature_rank"
+    ranked = F.sort_array(F.transform("importances", lambda each: F.struct(-each["importance"], each.alias("entry"))))
+    return (
+        runs.select("*", F.posexplode(F.slice(ranked["entry"], 1, k)).alias("position", "entry"))
+        .withColumn("feature_rank", F.col("position") + 1)
+        .select("report_id", "symbol", "model_type", "entry.feature", "entry.importance", "feature_rank")
     )
 
 

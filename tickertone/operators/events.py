@@ -126,9 +126,9 @@ def track_baselines(windows: DataFrame, thresholds: Thresholds) -> DataFrame:
             batch = batch.drop_columns("start").append_column("baseline", pa.array(met, pa.float64()))
             yield batch.append_column("shifted", pa.array(shifted, pa.bool_()))
 
-    start = "coalesce(baseline, 0D)" if "baseline" in windows.columns else "0D"
+    start = F.coalesce("baseline", F.lit(0.0)) if "baseline" in windows.columns else F.lit(0.0)
     return (
-        windows.selectExpr(*WINDOW_KEY, "tweet_count", "avg_sentiment", f"{start} AS start")
+        windows.select(*WINDOW_KEY, "tweet_count", "avg_sentiment", start.alias("start"))
         .repartition("symbol")
         .sortWithinPartitions(*WINDOW_KEY)
         .mapInArrow(walk, TRACKED_SCHEMA)
@@ -142,13 +142,13 @@ def busy_windows(windows: DataFrame, thresholds: Thresholds) -> DataFrame:
 
 def shifts(tracked: DataFrame) -> DataFrame:
     """The tracked windows that moved the baseline. The impact is the signed change."""
-    return tracked.where("shifted").selectExpr(
+    return tracked.where(F.col("shifted")).select(
         "symbol",
-        "window_end AS event_time",
+        F.col("window_end").alias("event_time"),
         "tweet_count",
-        "avg_sentiment AS current_sentiment",
-        "baseline AS baseline_sentiment",
-        "avg_sentiment - baseline AS impact_score",
+        F.col("avg_sentiment").alias("current_sentiment"),
+        F.col("baseline").alias("baseline_sentiment"),
+        (F.col("avg_sentiment") - F.col("baseline")).alias("impact_score"),
     )
 
 
@@ -249,16 +249,16 @@ def summarise_events(events: DataFrame, as_of: datetime | None = None) -> DataFr
     counts = (
         events.withColumn("recent", _within(events, 1, as_of))
         .groupBy("symbol", "event_type")
-        .agg(F.count("*").alias("events"), F.expr("count_if(recent) AS recent"))
+        .agg(F.count("*").alias("events"), F.count_if("recent").alias("recent"))
     )
 
     def summary(scope: str, *key: str) -> DataFrame:
         groups = counts.groupBy(*key).agg(
             F.lit(scope).alias("scope"),
             F.concat(*key, F.lit("")).alias("group_name"),
-            F.expr("coalesce(sum(events), 0) AS event_count"),
+            F.coalesce(F.sum("events"), F.lit(0)).alias("event_count"),
             F.count_distinct("symbol").alias("symbol_count"),
-            F.expr("coalesce(sum(recent), 0) AS last_hour_count"),
+            F.coalesce(F.sum("recent"), F.lit(0)).alias("last_hour_count"),
         )
         return groups.drop(*key)
 

@@ -6,12 +6,14 @@ Each takes one row per symbol and trading day and needs one shuffle. A few names
 
 import math
 from collections.abc import Iterable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.arrays import once
-from tickertone.functions.series import IN_ORDER, ratio
+from tickertone.functions.series import in_order, ratio
 from tickertone.operators import indicators as ind
 from tickertone.operators.feature_table import DAILY_VALUES
 from tickertone.sources.tables import BAR_KEY, BAR_VALUES
@@ -29,7 +31,7 @@ def feature_columns(features: DataFrame) -> list[str]:
 
 def all_filled(rows: DataFrame, columns: Iterable[str]) -> Column:
     """Whether none of these ``columns`` of ``rows`` is null."""
-    return F.expr(" AND ".join(f"`{name}` IS NOT NULL" for name in columns if rows.schema[name].nullable) or "true")
+    return reduce(and_, [F.col(name).isNotNull() for name in columns if rows.schema[name].nullable], F.lit(True))
 
 
 def complete_cases(rows: DataFrame, wanted: Iterable[str], share: float = 1.0) -> DataFrame:
@@ -62,8 +64,22 @@ LAGGED = {"close": "close", "volume": "volume", "price_change": "price_change",
 _PRICE_BASICS = names("price_change price_change_abs high_low_ratio close_open_ratio volume_price_trend")
 _AVERAGES = "sma_# ema_# price_sma_#_ratio price_ema_#_ratio sma_#_slope ema_#_slope"
 _TRENDS = names("trend_short trend_medium trend_long")
-_PRICE_MOTION = ["roc_5 AS price_momentum", "price_acceleration", "volatility_10 AS price_volatility"]
-_SENTIMENT_MOTION = ["sentiment_ma_5 AS sentiment_momentum", "sentiment_volatility_10 AS sentiment_volatility"]
+_PRICE_MOTION = ["price_momentum", "price_acceleration", "price_volatility"]
+_SENTIMENT_MOTION = ["sentiment_momentum", "sentiment_volatility"]
+
+# The gap-free sets' own names for some indicators.
+_ALIASES = {
+    "improved_sentiment": "avg_sentiment",
+    "price_momentum": "roc_5",
+    "price_volatility": "volatility_10",
+    "sentiment_acceleration": "sentiment_acceleration_5",
+    "sentiment_confidence": "sentiment_strength",
+    "sentiment_momentum": "sentiment_ma_5",
+    "sentiment_trend": "sentiment_ma_20",
+    "sentiment_volatility": "sentiment_volatility_10",
+    "volume_price_correlation": "volume_price_correlation_20",
+    "volume_ratio": "volume_ratio_20",
+}
 
 
 def basic_features(bars: DataFrame) -> DataFrame:
@@ -87,7 +103,7 @@ def direction_features(bars: DataFrame) -> DataFrame:
         ind.bollinger(),
         *map(ind.volatility, (5, 20)),
         *[ind.lags(k, price_change="price_change", volume_change="volume_change") for k in _DIRECTION_LAGS],
-        [{"direction": f"int(lead(close) {IN_ORDER} > close)"}],
+        [{"direction": (F.lead("close").over(in_order()) > F.col("close")).cast("int")}],
     ).withColumnsRenamed({"rsi_14": "rsi", "bb_position": "bollinger_position"})
     return complete_cases(rows.select(*BAR_KEY, *DIRECTION_FEATURES, "direction"), DIRECTION_FEATURES)
 
@@ -99,8 +115,8 @@ def tabular_features(days: DataFrame) -> DataFrame:
 
 
 def tabular_columns(days: DataFrame) -> DataFrame:
-    """The 49 inputs of the per-symbol forest and logistic models."""
-    windows = (3, 5, 10)
+    """The 49 inputs of the pooled forest and the per-symbol logistic models."""
+    windows, levels = (3, 5, 10), {"close_std": "volatility", "sma": "trend"}
     return ind.add_indicators(
         days,
         ind.returns(),
@@ -111,28 +127,28 @@ def tabular_columns(days: DataFrame) -> DataFrame:
         ind.volume_level(),
         *map(ind.momentum, (1, *windows)),
         *map(ind.close_level, windows),
-    ).selectExpr(
+    ).select(
         *BAR_KEY,
         *BAR_VALUES,
         *names("avg_sentiment rsi_14 macd macd_signal bb_upper bb_lower bb_middle sma_20 ema_12 ema_26"),
-        "volume_sma_20 AS volume_sma",
+        F.col("volume_sma_20").alias("volume_sma"),
         *names("price_change high_low_ratio close_open_ratio volume_price_ratio high_close_ratio low_close_ratio"),
-        f"{ratio('sma_20', 'ema_12')} AS sma_ema_ratio",
-        f"{ratio('close', 'sma_20')} AS price_sma_ratio",
-        f"{ratio('close', 'ema_12')} AS price_ema_ratio",
+        ratio(F.col("sma_20"), F.col("ema_12")).alias("sma_ema_ratio"),
+        ratio(F.col("close"), F.col("sma_20")).alias("price_sma_ratio"),
+        ratio(F.col("close"), F.col("ema_12")).alias("price_ema_ratio"),
         "bb_position",
-        f"{ratio('bb_upper - bb_lower', 'close')} AS bb_width",
-        "bb_width AS bb_squeeze",
-        "rsi_14_momentum AS rsi_momentum",
+        ratio(F.col("bb_upper") - F.col("bb_lower"), F.col("close")).alias("bb_width"),
+        F.col("bb_width").alias("bb_squeeze"),
+        F.col("rsi_14_momentum").alias("rsi_momentum"),
         "macd_momentum",
-        "macd_histogram AS macd_signal_diff",
-        "volume_ratio_20 AS volume_ratio",
-        *[f"momentum_{n} AS price_momentum_{n}" for n in (1, *windows)],
-        *[column for n in windows for column in (f"close_std_{n} AS volatility_{n}", f"sma_{n} AS trend_{n}")],
-        *[f"rsi_14_{zone} AS rsi_{zone}" for zone in ("overbought", "oversold", "neutral")],
+        F.col("macd_histogram").alias("macd_signal_diff"),
+        F.col("volume_ratio_20").alias("volume_ratio"),
+        *[F.col(f"momentum_{n}").alias(f"price_momentum_{n}") for n in (1, *windows)],
+        *[F.col(f"{old}_{n}").alias(f"{new}_{n}") for n in windows for old, new in levels.items()],
+        *[F.col(f"rsi_14_{zone}").alias(f"rsi_{zone}") for zone in ("overbought", "oversold", "neutral")],
         *names("macd_bullish macd_bearish"),
-        "volume_spike_20 AS volume_spike",
-        "volume_dry_20 AS volume_dry",
+        F.col("volume_spike_20").alias("volume_spike"),
+        F.col("volume_dry_20").alias("volume_dry"),
     )
 
 
@@ -143,7 +159,7 @@ _COMPACT_COLUMNS = [
     *names("volatility_# volatility_#_normalized", (5, 20)),
     *names("rsi_14 rsi_14_normalized macd macd_signal macd_histogram"),
     *names("bb_middle bb_upper bb_lower bb_position volume_sma_20"),
-    "volume_ratio_20 AS volume_ratio",
+    "volume_ratio",
     *names("momentum_10 roc_10"),
     *_SENTIMENT_MOTION,
     *_TRENDS,
@@ -166,7 +182,7 @@ def _compact_indicators() -> list[ind.Stages]:
 def _gap_free(days: DataFrame, indicators: list[ind.Stages], columns: list[str]) -> DataFrame:
     """The day's own values and ``columns``, with the gaps filled only after everything is computed."""
     rows = ind.add_indicators(days, ind.returns(), ind.price_ratios(), ind.trend(), *indicators)
-    rows = rows.selectExpr(*BAR_KEY, *DAILY_VALUES, *columns)
+    rows = rows.select(*BAR_KEY, *DAILY_VALUES, *[F.col(_ALIASES.get(name, name)).alias(name) for name in columns])
     return ind.fill_gaps(rows, [name for name, kind in rows.dtypes if kind == "double"])
 
 
@@ -192,9 +208,9 @@ def hybrid_features(days: DataFrame) -> DataFrame:
         *_PRICE_MOTION,
         *names("price_ema_#_ratio sma_#_slope ema_#_slope", _COMPACT_AVERAGES),
         *names("bb_width volume_momentum momentum_20 higher_high lower_low"),
-        "avg_sentiment AS improved_sentiment",
-        "sentiment_strength AS sentiment_confidence",
-        "sentiment_ma_20 AS sentiment_trend",
+        "improved_sentiment",
+        "sentiment_confidence",
+        "sentiment_trend",
     ]
     return _gap_free(days, indicators, columns)
 
@@ -280,12 +296,12 @@ def wide_features(days: DataFrame) -> DataFrame:
         *names("macd# macd_signal# macd_histogram#", macds),
         *names("bb_position# bb_width# bb_squeeze#", bands),
         *names("volume_sma_20 volume_momentum volume_volatility"),
-        "volume_ratio_20 AS volume_ratio",
-        "volume_price_correlation_20 AS volume_price_correlation",
+        "volume_ratio",
+        "volume_price_correlation",
         *names("momentum_# roc_# stoch_#", horizons),
         *_SENTIMENT_MOTION,
-        "sentiment_ma_20 AS sentiment_trend",
-        "sentiment_acceleration_5 AS sentiment_acceleration",
+        "sentiment_trend",
+        "sentiment_acceleration",
         "sentiment_regime",
         *_TRENDS,
         *names("trend_consensus higher_high lower_low doji hammer"),

@@ -1,6 +1,6 @@
 """The feature table, which sets sentiment per five minutes beside the day's prices, and its daily forms."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.cluster import partition_by
@@ -40,18 +40,16 @@ def bucket_counts(
         scored = attach_scores(bucketed.groupBy(*keys, "post_id", "bucket_start").count(), labels)
     return scored.groupBy(*keys, "bucket_start").agg(
         F.sum("count").alias("tweet_volume"),
-        F.expr("sum(IF(score > 0, count, 0)) AS positives"),
-        F.expr("sum(IF(score < 0, count, 0)) AS negatives"),
+        F.sum(F.when(F.col("score") > 0, F.col("count")).otherwise(0)).alias("positives"),
+        F.sum(F.when(F.col("score") < 0, F.col("count")).otherwise(0)).alias("negatives"),
     )
 
 
 def with_rates(counts: DataFrame) -> DataFrame:
     """Add the shares of positive and negative posts, and their difference as ``avg_sentiment``."""
-    return counts.selectExpr(
-        "*",
-        "(positives - negatives) / tweet_volume AS avg_sentiment",
-        "positives / tweet_volume AS pos_rate",
-        "negatives / tweet_volume AS neg_rate",
+    positives, negatives, posts = F.col("positives"), F.col("negatives"), F.col("tweet_volume")
+    return counts.withColumns(
+        {"avg_sentiment": (positives - negatives) / posts, "pos_rate": positives / posts, "neg_rate": negatives / posts}
     )
 
 
@@ -71,7 +69,7 @@ def feature_table(
 
 def neutral_features(bars: DataFrame, keys: tuple[str, ...] = ("symbol",)) -> DataFrame:
     """A feature table for when nobody posted: one row per bar, at midnight, with zero sentiment."""
-    silence = dict.fromkeys(SENTIMENT_RATES, F.lit(0.0)) | {"tweet_volume": F.expr("0L")}
+    silence = dict.fromkeys(SENTIMENT_RATES, F.lit(0.0)) | {"tweet_volume": F.lit(0).cast("long")}
     return bars.withColumns(silence).select(*keys, utc_midnight("trade_date").alias("bucket_start"), *DAILY_VALUES)
 
 
@@ -91,7 +89,7 @@ def by_day(features: DataFrame) -> DataFrame:
 def trading_days(bars: DataFrame, buckets: DataFrame) -> DataFrame:
     """Every day with a close, beside the sentiment of that day's ``buckets``, which is zero where nobody posted."""
     sentiment = by_day(buckets).select(*BAR_KEY, *SENTIMENT_VALUES)
-    days = bars.where("close IS NOT NULL").join(sentiment, list(BAR_KEY), "left")
+    days = bars.where(F.col("close").isNotNull()).join(sentiment, list(BAR_KEY), "left")
     return days.fillna(0, list(SENTIMENT_VALUES)).select(*BAR_KEY, *DAILY_VALUES)
 
 
@@ -100,17 +98,17 @@ def compound_sentiment(days: DataFrame) -> DataFrame:
 
     ``stands_in`` marks the symbols without any close, for which the index is the only series to model.
     """
-    return _with_quiet_days(_with_index(days), "true").selectExpr(
-        "symbol", "trade_date AS index_date", "avg_sentiment", "tweet_volume", "index_value", "stands_in"
+    return _with_quiet_days(_with_index(days), F.lit(True)).select(
+        "symbol", F.col("trade_date").alias("index_date"), "avg_sentiment", "tweet_volume", "index_value", "stands_in"
     )
 
 
 def price_series(days: DataFrame) -> DataFrame:
     """The series to forecast: a symbol's ``by_day`` rows that have a close or, if none has, its sentiment index."""
-    usable = _with_index(partition_by(days, "symbol")).where("stands_in OR close IS NOT NULL")
-    return _with_quiet_days(usable, "stands_in").selectExpr(
-        *BAR_KEY, "IF(stands_in, index_value, close) AS close", "avg_sentiment", "tweet_volume"
-    )
+    stands_in = F.col("stands_in")
+    usable = _with_index(partition_by(days, "symbol")).where(stands_in | F.col("close").isNotNull())
+    close = F.when(stands_in, F.col("index_value")).otherwise(F.col("close"))
+    return _with_quiet_days(usable, stands_in).select(*BAR_KEY, close.alias("close"), "avg_sentiment", "tweet_volume")
 
 
 def _with_index(days: DataFrame) -> DataFrame:
@@ -125,12 +123,8 @@ def _with_index(days: DataFrame) -> DataFrame:
     )
 
 
-def _with_quiet_days(days: DataFrame, condition: str) -> DataFrame:
+def _with_quiet_days(days: DataFrame, condition: Column) -> DataFrame:
     """Follow each row that meets ``condition`` with one for every day until the next: level, and without posts."""
-    return days.selectExpr("*", f"explode(sequence(0, IF({condition}, quiet_days, 0))) AS later").withColumns(
-        {
-            "trade_date": F.expr("date_add(trade_date, later)"),
-            "avg_sentiment": F.expr("IF(later = 0, avg_sentiment, 0)"),
-            "tweet_volume": F.expr("IF(later = 0, tweet_volume, 0)"),
-        }
-    )
+    later = F.explode(F.sequence(F.lit(0), F.when(condition, F.col("quiet_days")).otherwise(0)))
+    posted = {name: F.when(F.col("later") == 0, F.col(name)).otherwise(0) for name in ("avg_sentiment", "tweet_volume")}
+    return days.withColumn("later", later).withColumns({"trade_date": F.date_add("trade_date", "later")} | posted)

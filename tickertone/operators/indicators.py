@@ -1,43 +1,40 @@
 """Technical and sentiment indicators as window functions.
 
 A window function cannot take another one's result within the same ``select``, so an indicator is a list of stages,
-each a mapping from column names to SQL that may use the columns of earlier stages. ``add_indicators`` computes any
-number of them with one shuffle. Names that start with an underscore are intermediate and are dropped.
+each a mapping from names to columns that may use those of earlier stages. ``add_indicators`` computes any number of
+them with one shuffle. Names that start with an underscore are intermediate and are dropped.
 """
 
 import math
+from functools import cache
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
 
 from tickertone.cluster import partition_by
 from tickertone.functions.numbers import TOLERANCE
 from tickertone.functions.series import (
-    IN_ORDER,
-    WHOLE_SERIES,
     above,
+    all_rows,
     carried,
     difference,
     flag,
     growth,
-    lag,
+    in_order,
     last_rows,
     ratio,
-    rolling_deviation,
-    rolling_max,
+    rolling,
     rolling_mean,
     rolling_min,
-    rolling_sum,
     rolling_sum_of,
 )
 
-Stages = list[dict[str, str]]
+Stage = dict[str, Column]
+Stages = list[Stage]
 
 _BLOCK_ROWS = 512
 _NEGLIGIBLE_WEIGHT = 1e-18
 
-_CARRIED = {"_close": carried("close"), "_volume": carried("volume")}
-_CHANGES = {"price_change": growth("_close"), "volume_change": growth("_volume")}
-
 
 def add_indicators(rows: DataFrame, *indicators: Stages, key: str = "symbol", time: str = "trade_date") -> DataFrame:
     """Add the columns of ``indicators`` to a table with one row per ``key`` and ``time``.
@@ -45,18 +42,17 @@ def add_indicators(rows: DataFrame, *indicators: Stages, key: str = "symbol", ti
     All indicators finish together, so the long chains run first, while the rows are still narrow. A column that
     several of them define is computed once.
     """
-    depth = max(map(len, indicators))
-    defined: dict[str, str] = {}
-    rows = partition_by(rows, key)
+    swapped = {"symbol": key, "trade_date": time, key: "symbol", time: "trade_date"}
+    rows = partition_by(rows.toDF(*[swapped.get(name, name) for name in rows.columns]), "symbol")
+    depth, defined = max(map(len, indicators)), {}
     for stages in zip(*[[{}] * (depth - len(indicator)) + indicator for indicator in indicators]):
         known = set(defined)
-        for name, sql in (column for stage in stages for column in stage.items()):
-            if defined.setdefault(name, sql) != sql:
+        for name, column in (entry for stage in stages for entry in stage.items()):
+            if defined.setdefault(name, column) is not column and str(defined[name]) != str(column):
                 raise ValueError(f"Two indicators give {name} different meanings.")
-        added = [name for name in defined if name not in known]
-        kept = [f"`{name}`" for name in rows.columns if name not in added]
-        rows = rows.selectExpr(*kept, *[f"{defined[name].format(key=key, time=time)} AS {name}" for name in added])
-    return rows.drop(*[name for name in defined if name.startswith("_")])
+        rows = rows.withColumns({name: column for name, column in defined.items() if name not in known})
+    rows = rows.drop(*[name for name in defined if name.startswith("_")])
+    return rows.toDF(*[swapped.get(name, name) for name in rows.columns])
 
 
 def fill_gaps(
@@ -66,23 +62,37 @@ def fill_gaps(
 
     Filling ``backward`` shows the warm-up rows a value from their future; switch it off to give them 0 instead.
     """
+    series, zero = Window.partitionBy(key).orderBy(time), F.lit(0)
+    so_far = series.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    # As a range, all aggregates share one frame; over rows, Spark gives every first() a costly frame of its own.
+    whole = series.rangeBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+
+    def filled(name: str) -> Column:
+        later = F.first(name, ignorenulls=True).over(whole) if backward else zero
+        return F.coalesce(F.last(name, ignorenulls=True).over(so_far), later, zero)
+
+    return rows.withColumns({name: filled(name) for name in columns})
 
-    def filled(name: str) -> str:
-        later = f"first({name}, true) {WHOLE_SERIES}" if backward else "NULL"
-        return f"coalesce({carried(name)}, {later}, 0) AS {name}".format(key=key, time=time)
 
-    return rows.selectExpr(*[filled(name) if name in columns else f"`{name}`" for name in rows.columns])
+@cache
+def _carried() -> Stage:
+    return {"_close": carried("close"), "_volume": carried("volume")}
+
+
+@cache
+def _changes() -> Stage:
+    return {"price_change": growth("_close"), "volume_change": growth("_volume")}
 
 
 def returns() -> Stages:
     """One-row changes of close and volume, which bridge gaps, and the plain difference of close, which does not."""
     return [
-        _CARRIED,
-        _CHANGES,
+        _carried(),
+        _changes(),
         {
-            "price_change_abs": "abs(price_change)",
+            "price_change_abs": F.abs("price_change"),
             "close_difference": difference("close"),
-            "volume_price_trend": "volume * price_change",
+            "volume_price_trend": F.col("volume") * F.col("price_change"),
         },
     ]
 
@@ -90,8 +100,8 @@ def returns() -> Stages:
 def momentum(n: int) -> Stages:
     """The change of close over ``n`` rows, without (momentum) and with (roc) bridging gaps, and the mean return."""
     return [
-        _CARRIED,
-        _CHANGES | {f"roc_{n}": growth("_close", n)},
+        _carried(),
+        _changes() | {f"roc_{n}": growth("_close", n)},
         {f"momentum_{n}": growth("close", n), f"price_acceleration_{n}": rolling_mean("price_change", n)},
     ]
 
@@ -99,7 +109,7 @@ def momentum(n: int) -> Stages:
 def acceleration(n: int = 5) -> Stages:
     """The first and second difference of the ``n``-row rate of change."""
     return [
-        _CARRIED,
+        _carried(),
         {f"roc_{n}": growth("_close", n)},
         {"price_acceleration": difference(f"roc_{n}")},
         {"price_jerk": difference("price_acceleration")},
@@ -108,15 +118,18 @@ def acceleration(n: int = 5) -> Stages:
 
 def lags(rows: int, **columns: str) -> Stages:
     """Earlier values of input columns or changes: ``lags(2, sentiment="avg_sentiment")`` gives sentiment_lag_2."""
-    return [_CARRIED, _CHANGES, {f"{name}_lag_{rows}": lag(column, rows) for name, column in columns.items()}]
+    earlier = {f"{name}_lag_{rows}": F.lag(column, rows).over(in_order()) for name, column in columns.items()}
+    return [_carried(), _changes(), earlier]
 
 
-def _sma(n: int) -> dict[str, str]:
+@cache
+def _sma(n: int) -> Stage:
     return {f"sma_{n}": rolling_mean("close", n)}
 
 
-def _close_deviation(n: int) -> dict[str, str]:
-    return {f"close_std_{n}": rolling_deviation("close", n)}
+@cache
+def _close_deviation(n: int) -> Stage:
+    return {f"close_std_{n}": rolling(F.stddev_samp, "close", n)}
 
 
 def close_level(n: int) -> Stages:
@@ -124,6 +137,12 @@ def close_level(n: int) -> Stages:
     return [_sma(n) | _close_deviation(n)]
 
 
+@cache
+def _blocks() -> Stage:
+    row = F.row_number().over(in_order()) - 1
+    return {"_block": F.floor(row / _BLOCK_ROWS), "_place": row % _BLOCK_ROWS}
+
+
 def exponential_average(name: str, column: str, span: int) -> Stages:
     """The mean of all values so far, weighted by ``decay ** rows back``; null rows age the weights too.
 
@@ -135,26 +154,28 @@ def exponential_average(name: str, column: str, span: int) -> Stages:
         raise ValueError("The span of an exponential average must be at least 2.")
     decay = (span - 1) / (span + 1)
     blocks_back = math.ceil(math.log(_NEGLIGIBLE_WEIGHT, decay) / _BLOCK_ROWS)
-    row = f"(row_number() {IN_ORDER} - 1)"
-    in_block = "PARTITION BY {key}, _block ORDER BY {time} ROWS BETWEEN UNBOUNDED PRECEDING AND"
-    weight = f"pow({decay!r}D, -_place)"
-    terms = {f"_{name}_sum": f"coalesce({column}, 0) * {weight}", f"_{name}_weight": f"nvl2({column}, 1, 0) * {weight}"}
+    block = Window.partitionBy("symbol", "_block").orderBy("trade_date")
+    so_far = block.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    whole_block = block.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    has_value, weight = F.col(column).isNotNull(), F.pow(decay, -F.col("_place"))
+    terms = {f"_{name}_sum": F.coalesce(column, F.lit(0)) * weight, f"_{name}_weight": has_value.cast("int") * weight}
 
-    def with_earlier_blocks(part: str) -> str:
+    def with_earlier_blocks(part: str) -> Column:
         distances = [_BLOCK_ROWS * back for back in range(1, blocks_back + 1)]
-        earlier = [f"{decay**rows!r}D * lag({part}_total, {rows}, 0D) {IN_ORDER}" for rows in distances]
-        return " + ".join([part, *earlier])
+        earlier = [decay**rows * F.lag(f"{part}_total", rows, 0.0).over(in_order()) for rows in distances]
+        return sum(earlier, F.col(part))
 
     total, total_weight = map(with_earlier_blocks, terms)
     return [
-        {"_block": f"{row} div {_BLOCK_ROWS}", "_place": f"{row} % {_BLOCK_ROWS}"},
-        {part: f"sum({term}) OVER ({in_block} CURRENT ROW)" for part, term in terms.items()}
-        | {f"{part}_total": f"sum({term}) OVER ({in_block} UNBOUNDED FOLLOWING)" for part, term in terms.items()},
-        {f"_{name}": f"IF({column} IS NULL, NULL, ({total}) / ({total_weight}))"},
+        _blocks(),
+        {part: F.sum(term).over(so_far) for part, term in terms.items()}
+        | {f"{part}_total": F.sum(term).over(whole_block) for part, term in terms.items()},
+        {f"_{name}": F.when(has_value, total / total_weight)},
         {name: carried(f"_{name}")},
     ]
 
 
+@cache
 def _ema(span: int) -> Stages:
     return exponential_average(f"ema_{span}", "close", span)
 
@@ -171,24 +192,26 @@ def moving_average(n: int, short: int = 5) -> Stages:
     *earlier, averages = _side_by_side(_ema(n), _ema(short))
     derived = {}
     for kind in ("sma", "ema"):
-        derived[f"price_{kind}_{n}_ratio"] = ratio("close", f"{kind}_{n}")
+        average = F.col(f"{kind}_{n}")
+        derived[f"price_{kind}_{n}_ratio"] = ratio(F.col("close"), average)
         derived[f"{kind}_{n}_slope"] = difference(f"{kind}_{n}")
         if n > short:
-            derived[f"{kind}_{n}_crossover"] = flag(above(f"{kind}_{n}", f"{kind}_{short}"))
+            derived[f"{kind}_{n}_crossover"] = flag(above(average, F.col(f"{kind}_{short}")))
     return [*earlier, averages | _sma(n) | _sma(short), derived]
 
 
 def macd(fast: int = 12, slow: int = 26, signal: int = 9, suffix: str = "") -> Stages:
     """The fast minus the slow exponential average, its own average as the signal line, and the gap between them."""
-    line, signal_line = f"macd{suffix}", f"macd_signal{suffix}"
-    numbering, *smoothing = exponential_average(signal_line, line, signal)
+    name, signal_name = f"macd{suffix}", f"macd_signal{suffix}"
+    line, signal_line = F.col(name), F.col(signal_name)
+    numbering, *smoothing = exponential_average(signal_name, name, signal)
     return [
         *_side_by_side(_ema(fast), _ema(slow)),
-        numbering | {line: f"ema_{fast} - ema_{slow}"},
+        numbering | {name: F.col(f"ema_{fast}") - F.col(f"ema_{slow}")},
         *smoothing,
         {
-            f"macd_histogram{suffix}": f"{line} - {signal_line}",
-            f"macd_momentum{suffix}": difference(line),
+            f"macd_histogram{suffix}": line - signal_line,
+            f"macd_momentum{suffix}": difference(name),
             f"macd_bullish{suffix}": flag(above(line, signal_line)),
             f"macd_bearish{suffix}": flag(above(signal_line, line)),
         },
@@ -197,64 +220,72 @@ def macd(fast: int = 12, slow: int = 26, signal: int = 9, suffix: str = "") -> S
 
 def rsi(n: int = 14, oversold: float = 30, overbought: float = 70) -> Stages:
     """The relative strength index: the gains' share of all movement in ``n`` rows, without smoothing."""
-    name = f"rsi_{n}"
+    name, strength = f"rsi_{n}", F.col(f"rsi_{n}")
+    gains, movement = rolling(F.sum, F.greatest("_move", F.lit(0)), n), F.sum(F.abs("_move")).over(last_rows(n))
+    is_overbought, is_oversold = above(strength, overbought), above(oversold, strength)
     return [
-        {"_move": f"coalesce({difference('close')}, 0)"},
-        {name: f"100 * try_divide({rolling_sum('greatest(_move, 0)', n)}, sum(abs(_move)) {last_rows(n)})"},
+        {"_move": F.coalesce(difference("close"), F.lit(0))},
+        {name: 100 * F.try_divide(gains, movement)},
         {
-            f"{name}_normalized": f"({name} - 50) / 50",
+            f"{name}_normalized": (strength - 50) / 50,
             f"{name}_momentum": difference(name),
-            f"{name}_overbought": flag(above(name, overbought)),
-            f"{name}_oversold": flag(above(oversold, name)),
-            f"{name}_neutral": flag(f"NOT {above(name, overbought)}", f"NOT {above(oversold, name)}"),
+            f"{name}_overbought": flag(is_overbought),
+            f"{name}_oversold": flag(is_oversold),
+            f"{name}_neutral": flag(~is_overbought & ~is_oversold),
         },
     ]
 
 
 def bollinger(n: int = 20, deviations: float = 2.0, suffix: str = "", squeeze_rows: int = 20) -> Stages:
     """Bands around the moving average; the squeeze flag marks a deviation below its own recent mean."""
-    middle, deviation = f"sma_{n}", f"close_std_{n}"
-    upper, lower = f"({middle} + {deviations}D * {deviation})", f"({middle} - {deviations}D * {deviation})"
+    middle, deviation = F.col(f"sma_{n}"), F.col(f"close_std_{n}")
+    upper, lower = middle + deviations * deviation, middle - deviations * deviation
     return [
         *close_level(n),
         {
             f"bb_middle{suffix}": middle,
             f"bb_upper{suffix}": upper,
             f"bb_lower{suffix}": lower,
-            f"bb_position{suffix}": ratio(f"close - {lower}", f"{upper} - {lower}"),
-            f"bb_width{suffix}": ratio(f"{upper} - {lower}", middle),
+            f"bb_position{suffix}": ratio(F.col("close") - lower, upper - lower),
+            f"bb_width{suffix}": ratio(upper - lower, middle),
             f"bb_squeeze{suffix}": flag(above(rolling_mean(deviation, squeeze_rows), deviation)),
         },
     ]
 
 
-def _volatility(n: int) -> dict[str, str]:
-    return {f"volatility_{n}": rolling_deviation("price_change", n)}
+@cache
+def _volatility(n: int) -> Stage:
+    return {f"volatility_{n}": rolling(F.stddev_samp, "price_change", n)}
 
 
 def volatility(n: int) -> Stages:
     """The sample deviation of the last ``n`` returns, also relative to the close."""
-    return [_CARRIED, _CHANGES, _volatility(n), {f"volatility_{n}_normalized": ratio(f"volatility_{n}", "close")}]
+    relative = {f"volatility_{n}_normalized": ratio(F.col(f"volatility_{n}"), F.col("close"))}
+    return [_carried(), _changes(), _volatility(n), relative]
 
 
 def volatility_ratio(short: int, long: int) -> Stages:
     """Short-term over long-term volatility."""
-    quotient = {f"volatility_ratio_{short}_{long}": ratio(f"volatility_{short}", f"volatility_{long}")}
-    return [_CARRIED, _CHANGES, _volatility(short) | _volatility(long), quotient]
+    quotient = {f"volatility_ratio_{short}_{long}": ratio(F.col(f"volatility_{short}"), F.col(f"volatility_{long}"))}
+    return [_carried(), _changes(), _volatility(short) | _volatility(long), quotient]
 
 
+@cache
 def volatility_rank(n: int, history: int = 50) -> Stages:
     """The percentile of the current volatility among its last ``history`` values; ties share their mean rank."""
     name = f"volatility_{n}"
-    side = f"IF(abs({name} - past) <= {TOLERANCE}, 0D, sign({name} - past))"
+
+    def side(past: Column) -> Column:
+        return F.when(F.abs(F.col(name) - past) <= TOLERANCE, 0.0).otherwise(F.signum(F.col(name) - past))
+
     smaller_minus_greater = rolling_sum_of(side, name, history)
-    rank = {f"{name}_rank": f"({history + 1} + {smaller_minus_greater}) / {2 * history}"}
-    return [_CARRIED, _CHANGES, _volatility(n), rank]
+    rank = {f"{name}_rank": (history + 1 + smaller_minus_greater) / (2 * history)}
+    return [_carried(), _changes(), _volatility(n), rank]
 
 
 def volume_level(n: int = 20, spike: float = 1.5, dry: float = 0.5) -> Stages:
     """Volume against its mean over ``n`` rows, with flags for unusually much and little."""
-    relative = ratio("volume", f"volume_sma_{n}")
+    relative = ratio(F.col("volume"), F.col(f"volume_sma_{n}"))
     return [
         {f"volume_sma_{n}": rolling_mean("volume", n)},
         {
@@ -268,34 +299,33 @@ def volume_level(n: int = 20, spike: float = 1.5, dry: float = 0.5) -> Stages:
 def volume_dynamics(momentum_rows: int = 5, volatility_rows: int = 10) -> Stages:
     """The relative change and the sample deviation of volume."""
     return [
-        _CARRIED,
+        _carried(),
         {
             "volume_momentum": growth("_volume", momentum_rows),
-            "volume_volatility": rolling_deviation("volume", volatility_rows),
+            "volume_volatility": rolling(F.stddev_samp, "volume", volatility_rows),
         },
     ]
 
 
 def volume_price_correlation(n: int) -> Stages:
     """The Pearson correlation of volume and close over ``n`` rows; null if either is constant there."""
-    return [
-        _close_deviation(n)
-        | {
-            f"_volume_std_{n}": rolling_deviation("volume", n),
-            f"_covariance_{n}": f"covar_samp(volume, close) {last_rows(n)}",
-        },
-        {f"volume_price_correlation_{n}": ratio(ratio(f"_covariance_{n}", f"_volume_std_{n}"), f"close_std_{n}")},
-    ]
+    covariance, volume_deviation = f"_covariance_{n}", f"_volume_std_{n}"
+    moments = {
+        volume_deviation: rolling(F.stddev_samp, "volume", n),
+        covariance: F.covar_samp("volume", "close").over(last_rows(n)),
+    }
+    correlation = ratio(ratio(F.col(covariance), F.col(volume_deviation)), F.col(f"close_std_{n}"))
+    return [_close_deviation(n) | moments, {f"volume_price_correlation_{n}": correlation}]
 
 
 def stochastic(n: int, smoothing: int = 3) -> Stages:
     """The close's place between the lowest low and highest high of ``n`` rows: %K, %D and Williams %R."""
-    highest, lowest = f"_highest_{n}", f"_lowest_{n}"
+    close, highest, lowest = F.col("close"), F.col(f"_highest_{n}"), F.col(f"_lowest_{n}")
     return [
-        {highest: rolling_max("high", n), lowest: rolling_min("low", n)},
+        {f"_highest_{n}": rolling(F.max, "high", n), f"_lowest_{n}": rolling_min("low", n)},
         {
-            f"stoch_k_{n}": ratio(f"100 * (close - {lowest})", f"{highest} - {lowest}"),
-            f"williams_r_{n}": ratio(f"100 * (close - {highest})", f"{highest} - {lowest}"),
+            f"stoch_k_{n}": ratio(100 * (close - lowest), highest - lowest),
+            f"williams_r_{n}": ratio(100 * (close - highest), highest - lowest),
         },
         {f"stoch_d_{n}": rolling_mean(f"stoch_k_{n}", smoothing)},
     ]
@@ -303,56 +333,61 @@ def stochastic(n: int, smoothing: int = 3) -> Stages:
 
 def close_stochastic(n: int) -> Stages:
     """The close's place, from 0 to 1, among the last ``n`` closes."""
-    highest, lowest = f"_highest_close_{n}", f"_lowest_close_{n}"
+    highest, lowest = F.col(f"_highest_close_{n}"), F.col(f"_lowest_close_{n}")
     return [
-        {highest: rolling_max("close", n), lowest: rolling_min("close", n)},
-        {f"stoch_{n}": ratio(f"close - {lowest}", f"{highest} - {lowest}")},
+        {f"_highest_close_{n}": rolling(F.max, "close", n), f"_lowest_close_{n}": rolling_min("close", n)},
+        {f"stoch_{n}": ratio(F.col("close") - lowest, highest - lowest)},
     ]
 
 
+@cache
 def channel_index(n: int) -> Stages:
     """The commodity channel index: the typical price's distance from its mean, in mean absolute distances."""
     mean, distance = f"_typical_mean_{n}", f"_typical_distance_{n}"
     return [
-        {"_typical": "(high + low + close) / 3"},
+        {"_typical": (F.col("high") + F.col("low") + F.col("close")) / 3},
         {mean: rolling_mean("_typical", n)},
-        {distance: f"{rolling_sum_of(f'abs(past - {mean})', '_typical', n)} / {n}"},
-        {f"cci_{n}": f"{ratio(f'_typical - {mean}', distance)} / 0.015D"},
+        {distance: rolling_sum_of(lambda past: F.abs(past - F.col(mean)), "_typical", n) / n},
+        {f"cci_{n}": ratio(F.col("_typical") - F.col(mean), F.col(distance)) / 0.015},
     ]
 
 
 def true_range(n: int) -> Stages:
     """The average true range: the mean of each bar's range, stretched to reach the previous close."""
-    widest = "greatest(high - low, abs(high - _previous_close), abs(low - _previous_close))"
+    high, low, previous_close = F.col("high"), F.col("low"), F.col("_previous_close")
+    widest = F.greatest(high - low, F.abs(high - previous_close), F.abs(low - previous_close))
     return [
-        {"_previous_close": lag("close")},
-        {"_true_range": f"IF(high + low + _previous_close IS NULL, NULL, {widest})"},
+        {"_previous_close": F.lag("close").over(in_order())},
+        {"_true_range": F.when((high + low + previous_close).isNotNull(), widest)},
         {f"atr_{n}": rolling_mean("_true_range", n)},
-        {f"atr_normalized_{n}": ratio(f"atr_{n}", "close")},
+        {f"atr_normalized_{n}": ratio(F.col(f"atr_{n}"), F.col("close"))},
     ]
 
 
 def price_ratios() -> Stages:
     """Ratios within one bar."""
+    opening, high, low, close, volume = map(F.col, ("open", "high", "low", "close", "volume"))
     return [
         {
-            "high_low_ratio": ratio("high", "low"),
-            "close_open_ratio": ratio("close", "open"),
-            "volume_price_ratio": ratio("volume", "close"),
-            "high_close_ratio": ratio("high", "close"),
-            "low_close_ratio": ratio("low", "close"),
+            "high_low_ratio": ratio(high, low),
+            "close_open_ratio": ratio(close, opening),
+            "volume_price_ratio": ratio(volume, close),
+            "high_close_ratio": ratio(high, close),
+            "low_close_ratio": ratio(low, close),
         }
     ]
 
 
 def patterns() -> Stages:
     """Flags for a thin body (doji), a long lower shadow (hammer), and two higher highs or lower lows in a row."""
+    opening, high, low, close = map(F.col, ("open", "high", "low", "close"))
+    high_1, high_2, low_1, low_2 = (F.lag(price, rows).over(in_order()) for price in (high, low) for rows in (1, 2))
     return [
         {
-            "doji": flag(above(0.1, ratio("abs(close - open)", "high - low"))),
-            "hammer": flag(above("close", "open"), above("open - low", "2 * (close - open)")),
-            "higher_high": flag(above("high", lag("high")), above(lag("high"), lag("high", 2))),
-            "lower_low": flag(above(lag("low"), "low"), above(lag("low", 2), lag("low"))),
+            "doji": flag(above(0.1, ratio(F.abs(close - opening), high - low))),
+            "hammer": flag(above(close, opening) & above(opening - low, 2 * (close - opening))),
+            "higher_high": flag(above(high, high_1) & above(high_1, high_2)),
+            "lower_low": flag(above(low_1, low) & above(low_2, low_1)),
         }
     ]
 
@@ -360,29 +395,28 @@ def patterns() -> Stages:
 def trend(short: int = 10, medium: int = 20, long: int = 50) -> Stages:
     """Flags for a close above three moving averages, and their sum as the consensus."""
     horizons = {"trend_short": short, "trend_medium": medium, "trend_long": long}
-    flags = {name: flag(above("close", f"sma_{n}")) for name, n in horizons.items()}
-    return [_sma(short) | _sma(medium) | _sma(long), flags | {"trend_consensus": " + ".join(flags.values())}]
+    flags = {name: flag(above(F.col("close"), F.col(f"sma_{n}"))) for name, n in horizons.items()}
+    return [_sma(short) | _sma(medium) | _sma(long), flags | {"trend_consensus": sum(flags.values())}]
 
 
-def equal_width_bins(name: str, column: str, bins: int, fitted_on: str = "true") -> Stages:
+def equal_width_bins(name: str, column: str, bins: int, fitted_on: Column | None = None) -> Stages:
     """Cut the series' range of ``column`` into bins numbered from 0 and closed on the right.
 
-    Nulls and constant series take the middle bin. The range is that of the rows meeting the SQL condition
-    ``fitted_on``; limit it to training rows to keep later values out of earlier bins.
+    Nulls and constant series take the middle bin. The range is that of all rows, or of those that meet ``fitted_on``;
+    limit it to training rows to keep later values out of earlier bins.
     """
-    lowest, highest = f"_{name}_lowest", f"_{name}_highest"
-    fitted = f"IF({fitted_on}, {column}, NULL)"
-    edges = [f"{lowest} + ({highest} - {lowest}) * {edge} / {bins}" for edge in range(1, bins)]
-    edges_passed = " + ".join(flag(above(column, edge)) for edge in edges)
+    value, lowest, highest = F.col(column), F.col(f"_{name}_lowest"), F.col(f"_{name}_highest")
+    fitted = value if fitted_on is None else F.when(fitted_on, value)
+    edges_passed = sum(flag(above(value, lowest + (highest - lowest) * edge / bins)) for edge in range(1, bins))
     return [
-        {lowest: f"min({fitted}) {WHOLE_SERIES}", highest: f"max({fitted}) {WHOLE_SERIES}"},
-        {name: f"IF({column} IS NOT NULL AND {above(highest, lowest)}, {edges_passed}, {bins // 2})"},
+        {f"_{name}_lowest": F.min(fitted).over(all_rows()), f"_{name}_highest": F.max(fitted).over(all_rows())},
+        {name: F.when(value.isNotNull() & above(highest, lowest), edges_passed).otherwise(bins // 2)},
     ]
 
 
 def volatility_regime(n: int = 20, bins: int = 3) -> Stages:
     """Calm to turbulent, by the symbol's own range of volatility."""
-    return [_CARRIED, _CHANGES, _volatility(n), *equal_width_bins("volatility_regime", f"volatility_{n}", bins)]
+    return [_carried(), _changes(), _volatility(n), *equal_width_bins("volatility_regime", f"volatility_{n}", bins)]
 
 
 def sentiment_regime(bins: int = 5) -> Stages:
@@ -396,8 +430,8 @@ def sentiment_level(n: int) -> Stages:
     return [
         {mean: rolling_mean("avg_sentiment", n)},
         {
-            f"sentiment_volatility_{n}": rolling_deviation("avg_sentiment", n),
-            f"sentiment_momentum_{n}": f"avg_sentiment - {mean}",
+            f"sentiment_volatility_{n}": rolling(F.stddev_samp, "avg_sentiment", n),
+            f"sentiment_momentum_{n}": F.col("avg_sentiment") - F.col(mean),
             f"sentiment_acceleration_{n}": difference(mean),
         },
     ]
@@ -405,10 +439,11 @@ def sentiment_level(n: int) -> Stages:
 
 def sentiment_balance() -> Stages:
     """How the shares of positive and negative posts compare within one row."""
+    positive, negative = F.col("pos_rate"), F.col("neg_rate")
     return [
         {
-            "sentiment_bias": "pos_rate - neg_rate",
-            "sentiment_strength": "pos_rate + neg_rate",
-            "sentiment_ratio": "try_divide(pos_rate, neg_rate + 1e-8)",
+            "sentiment_bias": positive - negative,
+            "sentiment_strength": positive + negative,
+            "sentiment_ratio": F.try_divide(positive, negative + 1e-8),
         }
     ]

@@ -3,7 +3,7 @@
 from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from tickertone.cluster import materialize
@@ -22,8 +22,9 @@ def keyword_table(watchlist: DataFrame) -> DataFrame:
 
     A symbol without a list is searched by its cashtag and as '<symbol> stock'.
     """
-    keywords = "posexplode(coalesce(keywords, array('$' || symbol, symbol || ' stock'))) AS (position, keyword)"
-    return watchlist.selectExpr("symbol", keywords).where("keyword != ''").withColumn("phrase", F.lower("keyword"))
+    default = F.array(F.concat(F.lit("$"), "symbol"), F.concat("symbol", F.lit(" stock")))
+    keywords = watchlist.select("symbol", F.posexplode(F.coalesce("keywords", default)).alias("position", "keyword"))
+    return keywords.where(F.col("keyword") != "").withColumn("phrase", F.lower("keyword"))
 
 
 def mentions(
@@ -35,38 +36,39 @@ def mentions(
     """One row per watchlist symbol and ``post_key`` with a text that contains one of its keywords, ignoring case.
 
     ``keywords_matched`` lists them as spelled, in list order. Keywords that fit ``max_broadcast_bytes`` are searched
-    for in one pass over the posts; more of them are joined to the posts instead.
+    for in one pass over the posts, so a hot keyword needs no shuffle; more of them are joined to the posts instead.
     """
     keywords = keyword_table(watchlist)
-    phrases = keywords.select("phrase").distinct()
-    texts = posts.where("text IS NOT NULL").select(F.struct(*post_key).alias("post"), F.lower("text").alias("text"))
-    size = keywords.agg(F.sum(F.octet_length("phrase"))).first()[0]
-    fits = ahocorasick is not None and size is not None and size <= max_broadcast_bytes
-    found = _search(texts, [phrase for (phrase,) in phrases.collect()]) if fits else _join_on_anchors(texts, phrases)
+    texts = posts.dropna(subset="text").select(F.struct(*post_key).alias("post"), F.lower("text").alias("text"))
+    size = keywords.agg(F.sum(F.octet_length(F.concat("symbol", "keyword", "phrase")))).first()[0]
+    if ahocorasick is not None and size is not None and size <= max_broadcast_bytes:
+        found = _search(texts, keywords.collect())
+    else:
+        found = _join_on_anchors(texts, keywords.select("phrase").distinct()).join(keywords, "phrase")
     return (
-        found.join(keywords, "phrase")
-        .select("symbol", "post.*", "position", "keyword")
+        found.select("symbol", "post.*", "position", "keyword")
         .groupBy("symbol", *post_key)
-        .agg(F.expr("sort_array(collect_set(struct(position, keyword))).keyword AS keywords_matched"))
+        .agg(F.sort_array(F.collect_set(F.struct("position", "keyword")))["keyword"].alias("keywords_matched"))
     )
 
 
-def _search(texts: DataFrame, phrases: list[str]) -> DataFrame:
-    """Find all phrases at once with the automaton of Aho and Corasick (1975)."""
+def _search(texts: DataFrame, keywords: list[Row]) -> DataFrame:
+    """Find the phrases of all ``keywords`` at once with the automaton of Aho and Corasick (1975)."""
     automaton = ahocorasick.Automaton()
-    for phrase in phrases:
-        automaton.add_word(phrase, phrase)
-    automaton.make_automaton()
-    shared = texts.sparkSession.sparkContext.broadcast(automaton)
-
-    @F.arrow_udf("array<string>")
-    def phrases_in(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        search = shared.value.iter
+    for number, keyword in enumerate(keywords):
+        automaton.add_word(keyword.phrase, [*automaton.get(keyword.phrase, []), number])
+    entry = pa.struct({"symbol": pa.string(), "position": pa.int32(), "keyword": pa.string()})
+    shared = texts.sparkSession.sparkContext.broadcast((automaton, pa.array([row[:3] for row in keywords], entry)))
+
+    @F.arrow_udf("array<struct<symbol: string, position: int, keyword: string>>")
+    def keywords_in(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        searcher, entries = shared.value
         for batch in batches:
-            found = [list({phrase for _, phrase in search(text)}) for text in batch.to_pylist()]
-            yield pa.array(found, pa.list_(pa.string()))
+            found = [list({n for _, numbers in searcher.iter(text) for n in numbers}) for text in batch.to_pylist()]
+            lists = pa.array(found, pa.list_(pa.int32()))
+            yield pa.ListArray.from_arrays(lists.offsets, entries.take(lists.values))
 
-    return texts.select("post", F.explode(phrases_in("text")).alias("phrase"))
+    return texts.select("post", F.inline(keywords_in("text")))
 
 
 def _join_on_anchors(texts: DataFrame, phrases: DataFrame) -> DataFrame:
@@ -76,19 +78,20 @@ def _join_on_anchors(texts: DataFrame, phrases: DataFrame) -> DataFrame:
     rarest in the texts, so few texts become candidates, and only those are checked for the whole phrase.
     """
 
-    def pieces(column: str, length: str) -> str:
-        return f"array_distinct(regexp_extract_all({column}, '(?s)(?=(.{{' || {length} || '}})).', 1))"
+    def pieces(column: str, length: Column) -> Column:
+        return F.array_distinct(F.regexp_extract_all(column, F.format_string("(?s)(?=(.{%d})).", length), 1))
 
-    phrases = phrases.selectExpr("phrase", f"least(length(phrase), {_ANCHOR_LENGTH}) AS length")
+    phrases = phrases.withColumn("length", F.least(F.length("phrase"), F.lit(_ANCHOR_LENGTH)))
     lengths = [length for (length,) in phrases.select("length").distinct().collect()] or [_ANCHOR_LENGTH]
-    texts = materialize(texts.distinct().selectExpr("*", "xxhash64(text) AS version"))
-    all_pieces = ", ".join(pieces("text", f"'{length}'") for length in lengths)
-    text_pieces = texts.selectExpr("post", "version", f"explode(concat({all_pieces})) AS piece")
-    anchors = (
-        phrases.selectExpr("phrase", f"explode({pieces('phrase', 'string(length)')}) AS piece")
+    texts = materialize(texts.distinct().withColumn("version", F.xxhash64("text")))
+    all_pieces = F.concat(*[pieces("text", F.lit(length)) for length in lengths])
+    text_pieces = texts.select("post", "version", F.explode(all_pieces).alias("piece"))
+    # Once stored, the anchors reach the join through a plain shuffle, so adaptive execution can split a hot piece.
+    anchors = materialize(
+        phrases.select("phrase", F.explode(pieces("phrase", F.col("length"))).alias("piece"))
         .join(text_pieces.groupBy("piece").count(), "piece", "left")
         .groupBy("phrase")
-        .agg(F.expr("min(struct(coalesce(count, 0), piece)).piece AS piece"))
+        .agg(F.min(F.struct(F.coalesce("count", F.lit(0)), "piece"))["piece"].alias("piece"))
     )
     candidates = text_pieces.join(anchors, "piece").join(texts, ["post", "version"])
-    return candidates.where("contains(text, phrase)").select("post", "phrase")
+    return candidates.where(F.contains("text", "phrase")).select("post", "phrase")

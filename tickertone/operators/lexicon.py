@@ -27,7 +27,8 @@ def with_lexicon_scores(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
     entry = F.struct(
         F.nullif(finite("valence"), F.lit(0.0)).alias("valence"), finite("boost").alias("boost"), "negator"
     )
-    meaningful = lexicon.where("valence != 0 OR boost != 0 OR negator").select("word", entry.alias("entry"))
+    matters = (F.col("valence") != 0) | (F.col("boost") != 0) | F.col("negator")
+    meaningful = lexicon.where(matters).select("word", entry.alias("entry"))
     words = rows.withColumn("words", spaced_tokens(F.coalesce("text", F.lit(""))))
     tallied = with_entries(words, meaningful).select(*rows.columns, once(bind(F.col("entries"), _tally)).alias("tally"))
     total, positive, neutral, negative = (F.col("tally")[name] for name in _TALLY)
@@ -73,15 +74,20 @@ def _tally(entries: Column) -> Column:
 
 def with_stems(rows: DataFrame, lexicon: DataFrame) -> DataFrame:
     """Add ``stems``: the plain words of ``text`` in order, without stop words, each as its stem if it has one."""
-    dictionary = lexicon.where("stop_word OR stem IS NOT NULL").selectExpr("word", "struct(stop_word, stem) AS entry")
-    stems = "zip_with(words, entries, (word, entry) -> IF(entry.stop_word, NULL, coalesce(entry.stem, word)))"
+    listed = lexicon.where(F.col("stop_word") | F.col("stem").isNotNull())
+    dictionary = listed.select("word", F.struct("stop_word", "stem").alias("entry"))
+
+    def stem(word: Column, entry: Column) -> Column:
+        return F.when(entry["stop_word"], None).otherwise(F.coalesce(entry["stem"], word))
+
     words = rows.withColumn("words", plain_words(F.coalesce("text", F.lit(""))))
-    return with_entries(words, dictionary).selectExpr(*rows.columns, f"array_compact({stems}) AS stems")
+    stems = F.array_compact(F.zip_with("words", "entries", stem))
+    return with_entries(words, dictionary).select(*rows.columns, stems.alias("stems"))
 
 
 def with_content_tokens(rows: DataFrame, lexicon: DataFrame, text: Column | str = "text") -> DataFrame:
     """Add ``tokens``: the words of ``text`` without case, accents and stop words."""
     words = rows.withColumn("words", word_tokens(strip_accents(F.lower(text))))
-    stop_words = lexicon.where("stop_word").selectExpr("word", "true AS entry")
-    content = F.expr("array_compact(zip_with(words, entries, (word, is_stop_word) -> IF(is_stop_word, NULL, word)))")
+    stop_words = lexicon.where(F.col("stop_word")).select("word", F.lit(True).alias("entry"))
+    content = F.array_compact(F.zip_with("words", "entries", lambda word, entry: F.when(entry.isNull(), word)))
     return with_entries(words, stop_words).select(*rows.columns, content.alias("tokens"))

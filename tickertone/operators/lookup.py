@@ -15,7 +15,7 @@ def with_entries(rows: DataFrame, dictionary: DataFrame, max_inline_words: int =
     A dictionary of up to ``max_inline_words`` becomes a constant of the query, so the texts are not shuffled and may
     be a stream. A larger one is joined.
     """
-    slotted = dictionary.selectExpr(f"pmod(hash(word), {_SLOTS})", "word", "to_json(struct(entry))")
+    slotted = dictionary.select(F.pmod(F.hash("word"), _SLOTS), "word", F.to_json(F.struct("entry")))
     entries = slotted.limit(max_inline_words + 1).collect()
     if len(entries) > max_inline_words:
         return _joined(rows, dictionary)
@@ -39,11 +39,11 @@ def _joined(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     found = (
         keyed.select("_digest", "words")
         .distinct()
-        .selectExpr("_digest", "posexplode(words) AS (position, word)")
+        .select("_digest", F.posexplode("words").alias("position", "word"))
         .join(dictionary.select("word", "entry"), "word", "left")
         .groupBy("_digest")
-        .agg(F.expr("sort_array(collect_list(struct(position, entry))).entry AS _found"))
+        .agg(F.sort_array(F.collect_list(F.struct("position", "entry")))["entry"].alias("_found"))
         .hint("rebalance")
     )
-    entries = "IF(size(words) = 0, array(), _found) AS entries"
-    return keyed.join(found, "_digest", "left").selectExpr(*[f"`{name}`" for name in rows.columns], entries)
+    entries = F.when(F.size("words") == 0, F.array()).otherwise(F.col("_found"))
+    return keyed.join(found, "_digest", "left").withColumn("entries", entries).drop("_digest", "_found")

@@ -6,7 +6,7 @@ Groups may be of any size. Where all of them are known to fit one task, ``small_
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.operators.ranking import with_previous, with_running_sums
@@ -15,55 +15,48 @@ Keys = Sequence[str]
 CLASS_SCORES = ("precision", "recall", "f1")
 
 
-def _over_group(keys: Keys) -> str:
-    return f"OVER (PARTITION BY {', '.join(keys)})" if keys else "OVER ()"
-
-
 def confusion_counts(predictions: DataFrame, keys: Keys) -> DataFrame:
     """The rows per true and predicted class, for all classes seen in the group, empty cells included."""
     cells = predictions.groupBy(*keys, "y_true", "y_pred").count()
     matrices = cells.groupBy(*keys).agg(
-        F.expr("array_union(collect_set(y_true), collect_set(y_pred)) AS classes"),
-        F.expr("map_from_entries(collect_list(struct(array(y_true, y_pred), count))) AS counts"),
+        F.array_union(F.collect_set("y_true"), F.collect_set("y_pred")).alias("classes"),
+        F.map_from_entries(F.collect_list(F.struct(F.array("y_true", "y_pred"), "count"))).alias("counts"),
     )
+    row_count = F.coalesce(F.try_element_at("counts", F.array("true_class", "predicted_class")), F.lit(0))
     return (
         matrices.withColumn("true_class", F.explode("classes"))
         .withColumn("predicted_class", F.explode("classes"))
-        .selectExpr(
-            *keys,
-            "true_class",
-            "predicted_class",
-            "coalesce(try_element_at(counts, array(true_class, predicted_class)), 0) AS row_count",
-        )
+        .select(*keys, "true_class", "predicted_class", row_count.alias("row_count"))
     )
 
 
 def class_report(predictions: DataFrame, keys: Keys) -> DataFrame:
     """Support, precision, recall and F1 per class, beside the group's accuracy and averages; 0 where undefined."""
-    group = _over_group(keys)
-    both_sides = """inline(array(
-        struct(y_true AS class_value, count AS support, 0L AS called, IF(y_true = y_pred, count, 0) AS hits),
-        struct(y_pred AS class_value, 0L AS support, count AS called, 0L AS hits)))"""
+    group, class_value = Window.partitionBy(*keys), F.col("class_value")
+    is_true, is_called = F.col("y_true").eqNullSafe(class_value), F.col("y_pred").eqNullSafe(class_value)
+    tallies = {"support": is_true, "called": is_called, "hits": F.col("y_true") == F.col("y_pred")}
     classes = (
         predictions.groupBy(*keys, "y_true", "y_pred")
         .count()
-        .selectExpr(*keys, both_sides)
+        .withColumn("class_value", F.explode(F.array_distinct(F.array("y_true", "y_pred"))))
         .groupBy(*keys, "class_value")
-        .agg(*[F.sum(name).alias(name) for name in ("support", "called", "hits")])
+        .agg(*[F.sum(F.when(counts, F.col("count")).otherwise(0)).alias(name) for name, counts in tallies.items()])
     )
-    return classes.selectExpr(
-        "*",
-        "coalesce(try_divide(hits, called), 0) AS precision",
-        "coalesce(try_divide(hits, support), 0) AS recall",
-        "2 * hits / (called + support) AS f1",
-    ).selectExpr(
+    support, called, hits = map(F.col, tallies)
+    scores = {
+        "precision": F.coalesce(F.try_divide(hits, called), F.lit(0)),
+        "recall": F.coalesce(F.try_divide(hits, support), F.lit(0)),
+        "f1": 2 * hits / (called + support),
+    }
+    n_rows = F.sum(support).over(group)
+    return classes.withColumns(scores).select(
         *keys,
         "class_value",
         "support",
         *CLASS_SCORES,
-        f"sum(hits) {group} / sum(support) {group} AS accuracy",
-        *[f"avg({name}) {group} AS macro_{name}" for name in CLASS_SCORES],
-        *[f"sum({name} * support) {group} / sum(support) {group} AS weighted_{name}" for name in CLASS_SCORES],
+        (F.sum(hits).over(group) / n_rows).alias("accuracy"),
+        *[F.avg(name).over(group).alias(f"macro_{name}") for name in CLASS_SCORES],
+        *[(F.sum(F.col(name) * support).over(group) / n_rows).alias(f"weighted_{name}") for name in CLASS_SCORES],
     )
 
 
@@ -74,68 +67,70 @@ def classifier_summary(predictions: DataFrame, keys: Keys) -> DataFrame:
         .groupBy(*keys)
         .agg(
             F.max("accuracy").alias("accuracy"),
-            *[F.expr(f"max(weighted_{name}) AS {name}") for name in CLASS_SCORES],
-            F.expr("sort_array(collect_list(struct(class_value, support, precision, recall, f1))) AS classes"),
+            *[F.max(f"weighted_{name}").alias(name) for name in CLASS_SCORES],
+            F.sort_array(F.collect_list(F.struct("class_value", "support", *CLASS_SCORES))).alias("classes"),
         )
     )
 
 
 def _by_falling_score(predictions: DataFrame, keys: Keys, small_groups: bool = False) -> DataFrame:
     per_score = predictions.groupBy(*keys, "score").agg(
-        F.expr("count_if(y_true = 1) AS positives"), F.expr("count_if(y_true = 0) AS negatives")
+        F.count_if(F.col("y_true") == 1).alias("positives"), F.count_if(F.col("y_true") == 0).alias("negatives")
     )
     return with_running_sums(per_score, keys, [F.desc("score")], "positives", "negatives", small_groups=small_groups)
 
 
 def roc_points(predictions: DataFrame, keys: Keys) -> DataFrame:
     """One point of the ROC curve per distinct score. ``y_true`` is 0 or 1."""
-    return _by_falling_score(predictions, keys).selectExpr(
+    return _by_falling_score(predictions, keys).select(
         *keys,
-        "score AS threshold",
-        "running_positives AS true_positives",
-        "running_negatives AS false_positives",
-        "try_divide(running_positives, total_positives) AS tpr",
-        "try_divide(running_negatives, total_negatives) AS fpr",
+        F.col("score").alias("threshold"),
+        F.col("running_positives").alias("true_positives"),
+        F.col("running_negatives").alias("false_positives"),
+        F.try_divide("running_positives", "total_positives").alias("tpr"),
+        F.try_divide("running_negatives", "total_negatives").alias("fpr"),
     )
 
 
 def area_under_roc(predictions: DataFrame, keys: Keys, small_groups: bool = False) -> DataFrame:
     """The chance that a positive row outscores a negative one, ties counting half; null with only one class."""
-    pairs_won = "sum(negatives * (running_positives - positives / 2))"
+    positives, negatives = F.col("positives"), F.col("negatives")
+    pairs_won = F.sum(negatives * (F.col("running_positives") - positives / 2))
+    pairs = F.sum(positives).cast("double") * F.sum(negatives)
     return (
         _by_falling_score(predictions, keys, small_groups)
         .groupBy(*keys)
-        .agg(
-            F.expr("sum(positives + negatives) AS n_rows"),
-            F.expr(f"try_divide({pairs_won}, double(sum(positives)) * sum(negatives)) AS auc"),
-        )
+        .agg(F.sum(positives + negatives).alias("n_rows"), F.try_divide(pairs_won, pairs).alias("auc"))
     )
 
 
 def one_against_rest_auc(predictions: DataFrame, keys: Keys, small_groups: bool = False) -> DataFrame:
     """The mean AUC of the classes that occur, each ranked by its entry of ``scores``; a null entry skips its class."""
     per_class = (
-        predictions.selectExpr(*keys, "y_true", "posexplode(scores) AS (class_value, score)")
-        .where("score IS NOT NULL")
-        .withColumn("y_true", F.expr("int(y_true = class_value)"))
+        predictions.select(*keys, "y_true", F.posexplode("scores").alias("class_value", "score"))
+        .where(F.col("score").isNotNull())
+        .withColumn("y_true", (F.col("y_true") == F.col("class_value")).cast("int"))
     )
     areas = area_under_roc(per_class, [*keys, "class_value"], small_groups)
     return areas.groupBy(*keys).agg(F.max("n_rows").alias("n_rows"), F.avg("auc").alias("auc"))
 
 
-def _error_figures() -> list:
-    mse = "avg(pow(y_true - y_pred, 2))"
-    figures = [
-        "count(*) AS n_rows",
-        f"{mse} AS mse",
-        f"sqrt({mse}) AS rmse",
-        "avg(abs(y_true - y_pred)) AS mae",
-        "100 * avg(abs(try_divide(y_true - y_pred, y_true))) AS mape",
-        f"""CASE WHEN count(*) = 1 THEN NULL
-                 WHEN min(y_true) = max(y_true) THEN double({mse} = 0)
-                 ELSE 1 - try_divide({mse}, var_pop(y_true)) END AS r2""",
+def _error_figures() -> list[Column]:
+    error = F.col("y_true") - F.col("y_pred")
+    mse = F.avg(F.pow(error, 2))
+    r2 = (
+        F.when(F.count("*") == 1, None)
+        .when(F.min("y_true") == F.max("y_true"), (mse == 0).cast("double"))
+        .otherwise(1 - F.try_divide(mse, F.var_pop("y_true")))
+    )
+    return [
+        F.count("*").alias("n_rows"),
+        mse.alias("mse"),
+        F.sqrt(mse).alias("rmse"),
+        F.avg(F.abs(error)).alias("mae"),
+        (100 * F.avg(F.abs(F.try_divide(error, "y_true")))).alias("mape"),
+        r2.alias("r2"),
     ]
-    return [F.expr(figure) for figure in figures]
 
 
 def regression_errors(predictions: DataFrame, keys: Keys) -> DataFrame:
@@ -145,13 +140,14 @@ def regression_errors(predictions: DataFrame, keys: Keys) -> DataFrame:
 
 def forecast_errors(predictions: DataFrame, keys: Keys, order: Sequence[str]) -> DataFrame:
     """``regression_errors`` and the share of steps on which truth and prediction agree about rising."""
-    agreement = F.expr("avg(int((y_true > previous.y_true) = (y_pred > previous.y_pred))) AS direction_accuracy")
+    truth_rises, answer_rises = (F.col(name) > F.col("previous")[name] for name in ("y_true", "y_pred"))
+    agreement = F.avg((truth_rises == answer_rises).cast("int")).alias("direction_accuracy")
     steps = with_previous(predictions.select(*keys, *order, "y_true", "y_pred"), keys, order, "y_true", "y_pred")
     return steps.groupBy(*keys).agg(*_error_figures(), agreement)
 
 
 def with_fold_summary(folds: DataFrame, keys: Keys = ()) -> DataFrame:
     """Add the mean, population deviation and extremes of ``accuracy`` over each group's folds."""
-    summaries = {"cv_mean": "avg", "cv_std": "stddev_pop", "cv_min": "min", "cv_max": "max"}
-    group = _over_group(keys)
-    return folds.selectExpr("*", *[f"{aggregate}(accuracy) {group} AS {name}" for name, aggregate in summaries.items()])
+    summaries = {"cv_mean": F.avg, "cv_std": F.stddev_pop, "cv_min": F.min, "cv_max": F.max}
+    group = Window.partitionBy(*keys)
+    return folds.withColumns({name: aggregate("accuracy").over(group) for name, aggregate in summaries.items()})

@@ -14,7 +14,7 @@ POST_KEY = ("post_id", "symbol")
 
 def timed_posts(posts: DataFrame) -> DataFrame:
     """The posts with a readable ``created_at``, which is added as the timestamp ``created_time``."""
-    return posts.withColumn("created_time", once(parse_time("created_at"))).where("created_time IS NOT NULL")
+    return posts.withColumn("created_time", once(parse_time("created_at"))).where(F.col("created_time").isNotNull())
 
 
 def valid_posts(posts: DataFrame) -> DataFrame:
@@ -30,7 +30,7 @@ def attach_labels(posts: DataFrame, labels: DataFrame | None) -> DataFrame:
     partition of a post with very many copies.
     """
     if labels is None:
-        return posts.selectExpr("*", "CAST(NULL AS string) AS sentiment")
+        return posts.withColumn("sentiment", F.lit(None).cast("string"))
     return posts.join(labels.distinct(), list(POST_KEY), "left")
 
 
@@ -39,7 +39,7 @@ def attach_scores(posts: DataFrame, labels: DataFrame | None) -> DataFrame:
     if labels is None:
         return posts.withColumn("score", F.lit(0))
     scores = (
-        labels.where("sentiment IN ('positive', 'negative')")
+        labels.where(F.col("sentiment").isin("positive", "negative"))
         .groupBy(*POST_KEY)
         .agg(F.max(score_of_label(F.col("sentiment"))).alias("score"))
     )

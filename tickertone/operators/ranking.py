@@ -22,9 +22,9 @@ def top_per_group(rows: DataFrame, keys: Sequence[str], order: Sequence[Column],
     """The first ``k`` rows of each group, with their ``rank``. ``salt`` names a column with many distinct values."""
     piece = F.pmod(F.xxhash64(salt), F.lit(task_count(rows.sparkSession)))
     within_piece = Window.partitionBy(*keys, piece).orderBy(*order)
-    finalists = rows.withColumn("rank", F.row_number().over(within_piece)).where(f"rank <= {k}")
+    finalists = rows.withColumn("rank", F.row_number().over(within_piece)).where(F.col("rank") <= k)
     within_group = Window.partitionBy(*keys).orderBy(*order)
-    return finalists.withColumn("rank", F.row_number().over(within_group)).where(f"rank <= {k}")
+    return finalists.withColumn("rank", F.row_number().over(within_group)).where(F.col("rank") <= k)
 
 
 def most_frequent(rows: DataFrame, count: str, tie_breaker: str, k: int) -> DataFrame:
@@ -35,8 +35,8 @@ def most_frequent(rows: DataFrame, count: str, tie_breaker: str, k: int) -> Data
     """
     if k * task_count(rows.sparkSession) > MAX_MERGED_ROWS:
         histogram = rows.groupBy(count).agg(F.count("*").alias("rows"))
-        ahead = histogram.selectExpr(count, f"sum(rows) OVER (ORDER BY {count} DESC) - rows AS ahead")
-        rows = rows.where(F.col(count) >= ahead.where(f"ahead < {k}").agg(F.min(count)).scalar())
+        ahead = histogram.withColumn("ahead", F.sum("rows").over(Window.orderBy(F.desc(count))) - F.col("rows"))
+        rows = rows.where(F.col(count) >= ahead.where(F.col("ahead") < k).agg(F.min(count)).scalar())
     return rows.orderBy(F.desc(count), tie_breaker).limit(k)
 
 
@@ -64,12 +64,13 @@ def with_draw_position(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     digits = math.ceil(math.log(_PIECES_PER_TASK * task_count(rows.sparkSession), 16))
     pieces = rows.withColumn("_piece", F.substring("draw", 1, digits))
     sizes = pieces.groupBy(*keys, "_piece").count()
-    offsets = with_running_sums(sizes, keys, [F.col("_piece")], "count", small_groups=True).selectExpr(
-        *keys, "_piece", "running_count - count AS _before", "total_count AS _size"
+    offsets = with_running_sums(sizes, keys, [F.col("_piece")], "count", small_groups=True).select(
+        *keys, "_piece", (F.col("running_count") - F.col("count")).alias("_before"), F.col("total_count").alias("_size")
     )
     place = F.row_number().over(Window.partitionBy(*keys, "_piece").orderBy("draw"))
     placed = partition_by(pieces, *keys, "_piece").withColumn("_place", place).join(offsets, [*keys, "_piece"])
-    return placed.select(*rows.columns, F.expr("_before + _place AS position"), F.expr("_size AS group_size"))
+    position = F.col("_before") + F.col("_place")
+    return placed.select(*rows.columns, position.alias("position"), F.col("_size").alias("group_size"))
 
 
 def _ordered_pieces(rows: DataFrame, keys: Sequence[str], order: Sequence[Column]) -> DataFrame:
@@ -91,17 +92,17 @@ def with_running_sums(
         return rows.withColumns(running | {f"total_{name}": F.sum(name).over(whole_group) for name in columns})
     pieces = _ordered_pieces(rows, keys, order)
     sums = pieces.groupBy(*keys, "_piece").agg(*[F.sum(name).alias(name) for name in columns])
-    offsets = with_running_sums(sums, keys, [F.col("_piece")], *columns, small_groups=True).selectExpr(
+    offsets = with_running_sums(sums, keys, [F.col("_piece")], *columns, small_groups=True).select(
         *keys,
         "_piece",
-        *[f"running_{name} - {name} AS _before_{name}" for name in columns],
+        *[(F.col(f"running_{name}") - F.col(name)).alias(f"_before_{name}") for name in columns],
         *[f"total_{name}" for name in columns],
     )
     within_piece = Window.partitionBy(*keys, "_piece").orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     summed = pieces.withColumns({f"_within_{name}": F.sum(name).over(within_piece) for name in columns})
-    return summed.join(offsets, [*keys, "_piece"]).selectExpr(
+    return summed.join(offsets, [*keys, "_piece"]).select(
         *rows.columns,
-        *[f"_before_{name} + _within_{name} AS running_{name}" for name in columns],
+        *[(F.col(f"_before_{name}") + F.col(f"_within_{name}")).alias(f"running_{name}") for name in columns],
         *[f"total_{name}" for name in columns],
     )
 
@@ -113,4 +114,5 @@ def with_previous(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *c
     ends = pieces.groupBy(*keys, "_piece").agg(F.max_by(values, F.struct(*order)).alias("_last"))
     carried = ends.withColumn("_last", F.lag("_last").over(Window.partitionBy(*keys).orderBy("_piece")))
     lagged = pieces.withColumn("_previous", F.lag(values).over(Window.partitionBy(*keys, "_piece").orderBy(*order)))
-    return lagged.join(carried, [*keys, "_piece"]).selectExpr(*rows.columns, "coalesce(_previous, _last) AS previous")
+    previous = F.coalesce("_previous", "_last").alias("previous")
+    return lagged.join(carried, [*keys, "_piece"]).select(*rows.columns, previous)

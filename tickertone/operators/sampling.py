@@ -32,8 +32,8 @@ def balance_labels(rows: DataFrame, size: int, row_id: str = "row_id", seed: int
     Each label gives the rows with its smallest draws. A count by the draws' number of binary digits, at most 120
     figures, tells how far those reach, so only about twice the sample is ever shuffled.
     """
-    drawn = rows.where("label IN (0, 1)").withColumn("draw", draw(row_id, seed))
-    digits = F.expr("length(conv(left(draw, 15), 16, 2))")
+    drawn = rows.where(F.col("label").isin(0, 1)).withColumn("draw", draw(row_id, seed))
+    digits = F.length(F.conv(F.substring("draw", 1, 15), 16, 2))
     histogram = sorted(drawn.groupBy("label", digits).count().collect())
     per_label = min(size // 2, *[sum(n for label, _, n in histogram if label == wanted) for wanted in (0, 1)])
     seen, reach = [0, 0], [0, 0]
@@ -41,8 +41,8 @@ def balance_labels(rows: DataFrame, size: int, row_id: str = "row_id", seed: int
         if seen[label] < per_label:
             seen[label], reach[label] = seen[label] + n, length
     candidates = materialize(drawn.where(digits <= F.get(F.lit(reach), "label")))
-    sample = with_draw_position(candidates, ["label"]).where(f"position <= {per_label}").select(*drawn.columns)
-    return with_draw_position(sample, []).selectExpr(*rows.columns, "position AS sample_no")
+    sample = with_draw_position(candidates, ["label"]).where(F.col("position") <= per_label).select(*drawn.columns)
+    return with_draw_position(sample, []).select(*rows.columns, F.col("position").alias("sample_no"))
 
 
 def with_balancing_draws(rows: DataFrame, seed: int = SEED) -> DataFrame:

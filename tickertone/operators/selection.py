@@ -12,15 +12,15 @@ from tickertone.functions.numbers import DECIMALS, TOLERANCE
 
 def _long_form(training: DataFrame, candidates: Sequence[str]) -> DataFrame:
     """One row per cell. Candidates travel as their ``index``, which is cheaper to group and sort by than a name."""
-    values = ", ".join(f"double({name})" for name in candidates)
-    return training.selectExpr("symbol", "label", f"posexplode(array({values})) AS (index, value)")
+    values = F.array(*candidates).cast("array<double>")
+    return training.select("symbol", "label", F.posexplode(values).alias("index", "value"))
 
 
 def _ranked(scores: DataFrame, candidates: Sequence[str], score: str, decimals: int, k: int) -> DataFrame:
     """Scores are compared at a fixed precision, so that copies of a column tie and then go by name."""
     order = Window.partitionBy("symbol").orderBy(F.round(score, decimals).desc(), "feature")
     named = scores.select("symbol", F.get(F.split(F.lit(" ".join(candidates)), " "), "index").alias("feature"), score)
-    return named.withColumn("feature_rank", F.row_number().over(order)).where(f"feature_rank <= {k}")
+    return named.withColumn("feature_rank", F.row_number().over(order)).where(F.col("feature_rank") <= k)
 
 
 def best_by_anova(training: DataFrame, candidates: Sequence[str], k: int) -> DataFrame:
@@ -35,18 +35,18 @@ def best_by_anova(training: DataFrame, candidates: Sequence[str], k: int) -> Dat
             F.count("*").alias("n"),
             F.avg("value").alias("mean"),
             F.var_pop("value").alias("variance"),
-            F.expr(f"max(value) - min(value) > {TOLERANCE} AS varies"),
+            (F.max("value") - F.min("value") > TOLERANCE).alias("varies"),
         )
     )
-    candidate = "OVER (PARTITION BY symbol, index)"
-    between = "try_divide(sum(n * pow(mean - overall_mean, 2)), count(*) - 1)"
-    within = "try_divide(sum(n * variance), sum(n) - count(*))"
+    n, mean, candidate = F.col("n"), F.col("mean"), Window.partitionBy("symbol", "index")
+    between = F.try_divide(F.sum(n * F.pow(mean - F.col("overall_mean"), 2)), F.count("*") - 1)
+    within = F.try_divide(F.sum(n * F.col("variance")), F.sum(n) - F.count("*"))
     scores = (
-        classes.selectExpr("*", f"sum(n * mean) {candidate} / sum(n) {candidate} AS overall_mean")
+        classes.withColumn("overall_mean", F.sum(n * mean).over(candidate) / F.sum(n).over(candidate))
         .groupBy("symbol", "index")
-        .agg(F.expr(f"IF(any(varies), try_divide({between}, {within}), NULL) AS f_score"))
+        .agg(F.when(F.bool_or("varies"), F.try_divide(between, within)).alias("f_score"))
     )
-    return _ranked(scores.where("f_score IS NOT NULL"), candidates, "f_score", 6, k)
+    return _ranked(scores.where(F.col("f_score").isNotNull()), candidates, "f_score", 6, k)
 
 
 def _bin_counts(training: DataFrame, candidates: Sequence[str], bins: int) -> DataFrame:
@@ -78,16 +78,14 @@ def best_by_mutual_info(training: DataFrame, candidates: Sequence[str], k: int,
     Values are cut into ``bins`` equally filled bins by rank; those equal to nine decimals share a bin.
     """
     cells = _bin_counts(training, candidates, bins)
-    information = "sum(n / total * ln(n * total / (in_bin * with_label)))"
+    margins = {"total": (), "in_bin": ("bin",), "with_label": ("label",)}
+    sums = {name: F.sum("n").over(Window.partitionBy("symbol", "index", *keys)) for name, keys in margins.items()}
+    n, total = F.col("n"), F.col("total")
+    information = F.sum(n / total * F.ln(n * total / (F.col("in_bin") * F.col("with_label"))))
     scores = (
-        cells.selectExpr(
-            "*",
-            "sum(n) OVER (PARTITION BY symbol, index) AS total",
-            "sum(n) OVER (PARTITION BY symbol, index, bin) AS in_bin",
-            "sum(n) OVER (PARTITION BY symbol, index, label) AS with_label",
-        )
+        cells.withColumns(sums)
         .groupBy("symbol", "index")
-        .agg(F.expr(f"IF({information} < 1e-12, 0, {information}) AS mutual_info"))
+        .agg(F.when(information < 1e-12, 0).otherwise(information).alias("mutual_info"))
     )
     return _ranked(scores, candidates, "mutual_info", 9, k)
 
@@ -96,10 +94,10 @@ def best_by_either(training: DataFrame, candidates: Sequence[str], k: int) -> Da
     """The candidates that are among a symbol's best ``k`` by ANOVA, by mutual information or by both."""
     measures = {"by_anova": best_by_anova, "by_mutual_info": best_by_mutual_info}
     first, second = (
-        select(training, candidates, k).selectExpr("symbol", "feature", f"'{name}' AS measure")
+        select(training, candidates, k).select("symbol", "feature", F.lit(name).alias("measure"))
         for name, select in measures.items()
     )
-    flags = [F.expr(f"any(measure = '{name}') AS {name}") for name in measures]
+    flags = [F.bool_or(F.col("measure") == name).alias(name) for name in measures]
     return first.unionByName(second).groupBy("symbol", "feature").agg(*flags)
 
 

@@ -18,7 +18,7 @@ def with_history(rows: DataFrame, columns: Sequence[str], length: int) -> DataFr
     """
     before = Window.partitionBy("symbol", "split").orderBy("trade_date").rowsBetween(-length, -1)
     step = F.array(*[F.col(name).cast("double") for name in columns])
-    return rows.withColumn("history", F.collect_list(step).over(before)).where(f"size(history) = {length}")
+    return rows.withColumn("history", F.collect_list(step).over(before)).where(F.size("history") == length)
 
 
 def score_windows(windows: DataFrame, model: WindowModel) -> DataFrame:
@@ -32,4 +32,4 @@ def score_windows(windows: DataFrame, model: WindowModel) -> DataFrame:
         return pa.array(np.asarray(model(values.reshape(len(history), len(history[0]), -1)), dtype=float))
 
     scored = windows.withColumn("prob_up", probability("history"))
-    return scored.selectExpr("*", "int(round(prob_up, 6) > 0.5) AS prediction")
+    return scored.withColumn("prediction", (F.round("prob_up", 6) > 0.5).cast("int"))

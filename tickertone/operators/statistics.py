@@ -6,13 +6,13 @@ from pyspark.sql import functions as F
 
 def _per_symbol_and_total(rows: DataFrame, *figures: Column) -> DataFrame:
     """Unlike a rollup, this keeps the total row when there are no rows."""
-    per_symbol = rows.groupBy("symbol").agg(*figures).selectExpr("'symbol' AS scope", "*")
-    return per_symbol.unionByName(rows.agg(*figures).selectExpr("'total' AS scope", "'' AS symbol", "*"))
+    per_symbol = rows.groupBy("symbol").agg(*figures).select(F.lit("symbol").alias("scope"), "*")
+    return per_symbol.union(rows.agg(*figures).select(F.lit("total"), F.lit(""), "*"))
 
 
 def summarise_bars(bars: DataFrame) -> DataFrame:
     """Counts, date range, and the spread of close and volume, per symbol and in total."""
-    aggregates = {"avg": "avg", "min": "min", "max": "max", "std": "stddev_samp"}
+    aggregates = {"avg": F.avg, "min": F.min, "max": F.max, "std": F.stddev_samp}
     return _per_symbol_and_total(
         bars,
         F.count("*").alias("bar_count"),
@@ -20,7 +20,7 @@ def summarise_bars(bars: DataFrame) -> DataFrame:
         F.min("trade_date").alias("first_date"),
         F.max("trade_date").alias("last_date"),
         *[
-            F.expr(f"{aggregate}({column}) AS {name}_{column}")
+            aggregate(column).alias(f"{name}_{column}")
             for column in ("close", "volume")
             for name, aggregate in aggregates.items()
         ],
@@ -29,23 +29,24 @@ def summarise_bars(bars: DataFrame) -> DataFrame:
 
 def summarise_posts(posts: DataFrame, watchlist: DataFrame) -> DataFrame:
     """Post counts, mean engagement and languages, per symbol and in total. Silent watchlist symbols report zeros."""
-    per_language = posts.groupBy("symbol", F.expr("coalesce(lang, 'unknown') AS lang")).agg(
+    per_language = posts.groupBy("symbol", F.coalesce("lang", F.lit("unknown")).alias("lang")).agg(
         F.count("*").alias("posts"),
-        F.expr("sum(double(like_count)) AS likes"),
-        F.expr("sum(double(retweet_count)) AS retweets"),
+        F.sum(F.col("like_count").cast("double")).alias("likes"),
+        F.sum(F.col("retweet_count").cast("double")).alias("retweets"),
     )
     return _per_symbol_and_total(
         per_language.unionByName(watchlist.select("symbol"), allowMissingColumns=True),
         F.count_distinct("symbol").alias("symbol_count"),
-        F.expr("coalesce(sum(posts), 0) AS post_count"),
-        F.expr("coalesce(sum(likes) / sum(posts), 0) AS avg_likes"),
-        F.expr("coalesce(sum(retweets) / sum(posts), 0) AS avg_retweets"),
+        F.coalesce(F.sum("posts"), F.lit(0)).alias("post_count"),
+        F.coalesce(F.sum("likes") / F.sum("posts"), F.lit(0)).alias("avg_likes"),
+        F.coalesce(F.sum("retweets") / F.sum("posts"), F.lit(0)).alias("avg_retweets"),
         F.sort_array(F.collect_set("lang")).alias("languages"),
     )
 
 
 def summarise_features(features: DataFrame) -> DataFrame:
     """Each symbol's headline figures over the rows of a feature table."""
+    is_constant = (F.count("close") > 1) & (F.min("close") == F.max("close"))
     return features.groupBy("symbol").agg(
         F.count("*").alias("bucket_count"),
         F.min("bucket_start").alias("first_bucket"),
@@ -53,5 +54,5 @@ def summarise_features(features: DataFrame) -> DataFrame:
         F.avg("avg_sentiment").alias("mean_sentiment"),
         F.min("close").alias("min_close"),
         F.max("close").alias("max_close"),
-        F.expr("IF(count(close) > 1 AND min(close) = max(close), 0, stddev_samp(close)) AS std_close"),
+        F.when(is_constant, 0).otherwise(F.stddev_samp("close")).alias("std_close"),
     )

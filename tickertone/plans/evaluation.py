@@ -36,7 +36,7 @@ def _answered(spark: SparkSession, data_dir: str, *tasks: str) -> DataFrame:
 
 
 def _has_direction_score() -> Column:
-    return F.expr("task = 'direction' AND y_true IN (0, 1)") & finite("y_proba").isNotNull()
+    return (F.col("task") == "direction") & F.col("y_true").isin(0, 1) & finite("y_proba").isNotNull()
 
 
 def confusion_matrix(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -57,11 +57,11 @@ def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     """The ROC AUC of every model and symbol: that of a rise, or the mean over the five classes that occur."""
-    has_five_scores = F.expr("task = 'five_class' AND y_true IN (0, 1, 2, 3, 4) AND size(class_probs) = 5") & F.forall(
-        "class_probs", lambda probability: finite(probability).isNotNull()
-    )
+    all_finite = F.forall("class_probs", lambda probability: finite(probability).isNotNull())
+    is_five_class = (F.col("task") == "five_class") & F.col("y_true").isin(0, 1, 2, 3, 4)
+    has_five_scores = is_five_class & (F.size("class_probs") == 5) & all_finite
     scored = read_table(spark, data_dir, "predictions").where(_has_direction_score() | has_five_scores)
-    scores = F.expr("IF(task = 'direction', array(NULL, y_proba), class_probs)")
+    scores = F.when(F.col("task") == "direction", F.array(F.lit(None), "y_proba")).otherwise(F.col("class_probs"))
     return metrics.one_against_rest_auc(scored.withColumn("scores", scores), _PER_SYMBOL)
 
 
@@ -96,14 +96,14 @@ def evaluate_all_models(spark: SparkSession, data_dir: str, output_dir: str | No
     folder = output_folder(spark, output_dir, "evaluation")
     reports = read_table(spark, data_dir, "run_reports")
     kinds = [
-        (run_reports.classifier_results, "model || '_classification'", "classification"),
-        (run_reports.text_model_results, "'naive_bayes_sentiment'", "classification"),
-        (run_reports.forecast_results, "'arima_' || symbol", "regression"),
+        (run_reports.classifier_results, F.concat("model", F.lit("_classification")), "classification"),
+        (run_reports.text_model_results, F.lit("naive_bayes_sentiment"), "classification"),
+        (run_reports.forecast_results, F.concat(F.lit("arima_"), "symbol"), "regression"),
     ]
     results = reduce(
         DataFrame.unionByName,
         [
-            read(reports).selectExpr("report_id", f"{name} AS model", f"'{task}' AS task", *run_reports.METRICS)
+            read(reports).select("report_id", name.alias("model"), F.lit(task).alias("task"), *run_reports.METRICS)
             for read, name, task in kinds
         ],
     )

@@ -1,6 +1,7 @@
 """Indicator tables and model feature sets, each with one row per symbol and trading day."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickertone.operators import feature_sets
 from tickertone.operators import indicators as ind
@@ -14,7 +15,7 @@ Lengths = tuple[int, ...]
 
 def moving_averages(spark: SparkSession, data_dir: str, lengths: Lengths = (5, 10, 20, 50)) -> DataFrame:
     """Simple and exponential averages of close, with price ratios, slopes and levels against the 5-day average."""
-    return ind.add_indicators(read_bars(spark, data_dir), *map(ind.moving_average, lengths)).selectExpr(
+    return ind.add_indicators(read_bars(spark, data_dir), *map(ind.moving_average, lengths)).select(
         *BAR_KEY,
         *names("sma_# ema_# price_sma_#_ratio price_ema_#_ratio sma_#_slope ema_#_slope", lengths),
         *names("sma_#_crossover ema_#_crossover", [n for n in lengths if n > 5]),
@@ -23,14 +24,14 @@ def moving_averages(spark: SparkSession, data_dir: str, lengths: Lengths = (5, 1
 
 def macd_signals(spark: SparkSession, data_dir: str, fast: int = 12, slow: int = 26, signal: int = 9) -> DataFrame:
     """MACD with its signal line, histogram, daily change, and flags for lying above or below the signal."""
-    return ind.add_indicators(read_bars(spark, data_dir), ind.macd(fast, slow, signal)).selectExpr(
+    return ind.add_indicators(read_bars(spark, data_dir), ind.macd(fast, slow, signal)).select(
         *BAR_KEY, *names("macd macd_signal macd_histogram macd_momentum macd_bullish macd_bearish")
     )
 
 
 def rsi_signals(spark: SparkSession, data_dir: str, lengths: Lengths = (7, 14, 21)) -> DataFrame:
     """The relative strength index, flagged as overbought above 70, oversold below 30 and neutral in between."""
-    return ind.add_indicators(read_bars(spark, data_dir), *map(ind.rsi, lengths)).selectExpr(
+    return ind.add_indicators(read_bars(spark, data_dir), *map(ind.rsi, lengths)).select(
         *BAR_KEY,
         *names("rsi_# rsi_#_normalized rsi_#_momentum", lengths),
         *names("rsi_#_overbought rsi_#_oversold rsi_#_neutral", lengths),
@@ -39,7 +40,7 @@ def rsi_signals(spark: SparkSession, data_dir: str, lengths: Lengths = (7, 14, 2
 
 def bollinger_bands(spark: SparkSession, data_dir: str, length: int = 20, deviations: float = 2.0) -> DataFrame:
     """Volatility bands around the moving average, the close's place within them, their width and squeezes."""
-    return ind.add_indicators(read_bars(spark, data_dir), ind.bollinger(length, deviations)).selectExpr(
+    return ind.add_indicators(read_bars(spark, data_dir), ind.bollinger(length, deviations)).select(
         *BAR_KEY, *names("bb_middle bb_upper bb_lower bb_position bb_width bb_squeeze")
     )
 
@@ -52,7 +53,7 @@ def rolling_volatility(spark: SparkSession, data_dir: str, lengths: Lengths = (5
         *map(ind.volatility_rank, lengths),
         ind.volatility_ratio(5, 20),
         ind.volatility_ratio(10, 30),
-    ).selectExpr(
+    ).select(
         *BAR_KEY,
         *names("volatility_# volatility_#_normalized volatility_#_rank", lengths),
         *names("volatility_ratio_5_20 volatility_ratio_10_30"),
@@ -62,7 +63,7 @@ def rolling_volatility(spark: SparkSession, data_dir: str, lengths: Lengths = (5
 def returns_momentum(spark: SparkSession, data_dir: str, lengths: Lengths = (3, 5, 10, 20)) -> DataFrame:
     """Daily changes of price and volume, momentum over several horizons, and how fast momentum itself changes."""
     bars = read_bars(spark, data_dir)
-    return ind.add_indicators(bars, ind.returns(), *map(ind.momentum, lengths), ind.acceleration()).selectExpr(
+    return ind.add_indicators(bars, ind.returns(), *map(ind.momentum, lengths), ind.acceleration()).select(
         *BAR_KEY,
         *names("price_change price_change_abs volume_change volume_price_trend"),
         *names("momentum_# roc_# price_acceleration_#", lengths),
@@ -77,19 +78,19 @@ def volume_profile(spark: SparkSession, data_dir: str, lengths: Lengths = (5, 10
         *map(ind.volume_level, (*lengths, 20)),
         *map(ind.volume_price_correlation, lengths),
         ind.volume_dynamics(),
-    ).selectExpr(
+    ).select(
         *BAR_KEY,
         *names("volume_sma_# volume_ratio_# volume_price_correlation_#", lengths),
         *names("volume_momentum volume_volatility"),
-        "volume_spike_20 AS volume_spike",
-        "volume_dry_20 AS volume_dry",
+        F.col("volume_spike_20").alias("volume_spike"),
+        F.col("volume_dry_20").alias("volume_dry"),
     )
 
 
 def range_oscillators(spark: SparkSession, data_dir: str, lengths: Lengths = (14, 21)) -> DataFrame:
     """Each close's place within its recent trading range: stochastic oscillators and Williams %R."""
     bars = read_bars(spark, data_dir)
-    return ind.add_indicators(bars, *map(ind.stochastic, lengths), *map(ind.close_stochastic, lengths)).selectExpr(
+    return ind.add_indicators(bars, *map(ind.stochastic, lengths), *map(ind.close_stochastic, lengths)).select(
         *BAR_KEY, *names("stoch_k_# stoch_d_# williams_r_# stoch_#", lengths)
     )
 
@@ -97,7 +98,7 @@ def range_oscillators(spark: SparkSession, data_dir: str, lengths: Lengths = (14
 def channel_index_true_range(spark: SparkSession, data_dir: str, lengths: Lengths = (14, 20)) -> DataFrame:
     """The commodity channel index and the average true range, the latter also relative to the close."""
     bars = read_bars(spark, data_dir)
-    return ind.add_indicators(bars, *map(ind.channel_index, lengths), *map(ind.true_range, lengths)).selectExpr(
+    return ind.add_indicators(bars, *map(ind.channel_index, lengths), *map(ind.true_range, lengths)).select(
         *BAR_KEY, *names("cci_# atr_# atr_normalized_#", lengths)
     )
 
@@ -110,7 +111,7 @@ def candle_patterns(spark: SparkSession, data_dir: str) -> DataFrame:
 def market_regimes(spark: SparkSession, data_dir: str, daily_path: str | None = None) -> DataFrame:
     """Each trading day's trend flags, and its volatility and sentiment level within the symbol's own history."""
     days = read_trading_days(spark, data_dir, daily_path=daily_path)
-    return ind.add_indicators(days, ind.trend(), ind.volatility_regime(), ind.sentiment_regime()).selectExpr(
+    return ind.add_indicators(days, ind.trend(), ind.volatility_regime(), ind.sentiment_regime()).select(
         *BAR_KEY, *names("trend_short trend_medium trend_long trend_consensus volatility_regime sentiment_regime")
     )
 
@@ -120,10 +121,10 @@ def sentiment_dynamics(
 ) -> DataFrame:
     """The rolling level and swing of daily sentiment, and the balance of positive and negative posts."""
     days = read_trading_days(spark, data_dir, daily_path=daily_path)
-    return ind.add_indicators(days, *map(ind.sentiment_level, (*lengths, 5)), ind.sentiment_balance()).selectExpr(
+    return ind.add_indicators(days, *map(ind.sentiment_level, (*lengths, 5)), ind.sentiment_balance()).select(
         *BAR_KEY,
         *names("sentiment_ma_# sentiment_momentum_# sentiment_volatility_#", lengths),
-        "sentiment_acceleration_5 AS sentiment_acceleration",
+        F.col("sentiment_acceleration_5").alias("sentiment_acceleration"),
         *names("sentiment_bias sentiment_strength sentiment_ratio"),
     )
 
@@ -133,15 +134,15 @@ def lag_features(
 ) -> DataFrame:
     """Each trading day beside the close, volume, return and sentiment of several earlier ones."""
     days = read_trading_days(spark, data_dir, daily_path=daily_path)
-    return ind.add_indicators(days, *[ind.lags(k, **feature_sets.LAGGED) for k in lags]).selectExpr(
+    return ind.add_indicators(days, *[ind.lags(k, **feature_sets.LAGGED) for k in lags]).select(
         *BAR_KEY, *[f"{name}_lag_{k}" for k in lags for name in feature_sets.LAGGED]
     )
 
 
 def fill_bar_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bars with each missing value taken from the nearest earlier day, else a later one, else 0, and counted."""
-    missing = " + ".join(f"int({name} IS NULL)" for name in BAR_VALUES)
-    return ind.fill_gaps(read_bars(spark, data_dir).selectExpr("*", f"{missing} AS filled_count"), list(BAR_VALUES))
+    missing = sum(F.col(name).isNull().cast("int") for name in BAR_VALUES)
+    return ind.fill_gaps(read_bars(spark, data_dir).withColumn("filled_count", missing), list(BAR_VALUES))
 
 
 def features_basic(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -158,7 +159,7 @@ def features_direction(
 
 
 def features_tabular(spark: SparkSession, data_dir: str, daily_path: str | None = None) -> DataFrame:
-    """The 49 inputs of the per-symbol forest and logistic models, on the days where none is missing."""
+    """The 49 inputs of the forest and logistic models, on the days where none is missing."""
     days = read_trading_days(spark, data_dir, daily_path=daily_path)
     return feature_sets.tabular_features(days)
 

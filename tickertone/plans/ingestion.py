@@ -1,6 +1,7 @@
 """Landed files and provider answers, turned into typed tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tickertone.cluster import output_folder, spread
 from tickertone.sources import corpus, landing, providers
@@ -37,7 +38,7 @@ def read_corpus_files(spark: SparkSession, data_dir: str) -> DataFrame:
 def quarantine(responses: DataFrame, path: str) -> DataFrame:
     """Set the rejected responses aside at ``path``, payloads included, and return all with their verdict."""
     judged = providers.with_verdict(responses)
-    write_parquet(judged.where("NOT accepted").drop("accepted"), path)
+    write_parquet(judged.where(~F.col("accepted")).drop("accepted"), path)
     return judged
 
 

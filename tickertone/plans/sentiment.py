@@ -161,8 +161,8 @@ def cross_validate_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_sentiment_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lexicon scorer against the Bayes model on the held-out messages, per label and over all."""
     documents = split_documents(read_messages(spark, data_dir))
-    model = fit_sentiment(documents.where("split = 'train'"))
-    scored = with_lexicon_scores(documents.where("split = 'test'"), read_table(spark, data_dir, "lexicon"))
+    model = fit_sentiment(documents.where(F.col("split") == "train"))
+    scored = with_lexicon_scores(documents.where(F.col("split") == "test"), read_table(spark, data_dir, "lexicon"))
     answers = scored.withColumns({"lexicon": F.col("sentiment"), "bayes": model.classify(spark, "tokens")["likeliest"]})
     return scorer_agreement(answers, LABELS, "lexicon", "bayes")
 
@@ -171,9 +171,9 @@ def score_bernoulli_gaussian(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out messages as Bernoulli and Gaussian naive Bayes classify them at their default settings."""
     split = with_stratified_split(read_messages(spark, data_dir))
     documents = materialize(with_content_tokens(split, read_table(spark, data_dir, "lexicon")).drop("text"))
-    sums = sum_terms(documents.where("split = 'train'"), CLEAN_TEXT_RULES)
+    sums = sum_terms(documents.where(F.col("split") == "train"), CLEAN_TEXT_RULES)
     answers = [
-        documents.where("split = 'test'").select(
+        documents.where(F.col("split") == "test").select(
             F.lit(variant).alias("variant"),
             "row_id",
             "label",

@@ -45,12 +45,12 @@ def _archived(files: DataFrame, layout: Layout) -> DataFrame:
     records = (
         named(files, layout.prefix)
         .select("file_path", F.posexplode(csv_records(_decoded("content", layout))).alias("position", "record"))
-        .selectExpr("file_path", f"position + {0 if layout.header else 1} AS record_no", "record")
-        .where("record_no > 0")
+        .withColumn("record_no", F.col("position") + (0 if layout.header else 1))
+        .where(F.col("record_no") > 0)
     )
     whole = F.filter(F.array(csv_fields("record")), lambda fields: F.size(fields) == len(layout.fields))
-    fields = records.withColumn("fields", F.explode(whole)).selectExpr(
-        "file_path", "record_no", *[f"fields[{i}] AS {name}" for i, name in enumerate(layout.fields)]
+    fields = records.withColumn("fields", F.explode(whole)).select(
+        "file_path", "record_no", *[F.col("fields")[i].alias(name) for i, name in enumerate(layout.fields)]
     )
     return _labelled(fields, layout, "file_path", "record_no")
 
@@ -63,5 +63,6 @@ def _decoded(content: str, layout: Layout) -> Column:
 
 def _labelled(records: DataFrame, layout: Layout, *kept: str) -> DataFrame:
     label = label_of_target(F.col("target")) if "target" in layout.fields else F.col("label")
-    messages = records.select(*kept, "text", label.alias("label")).where("text != '' AND label != ''")
-    return messages.withColumn("binary_label", binary_label(F.col("label")))
+    messages = records.select(*kept, "text", label.alias("label"))
+    is_complete = (F.col("text") != "") & (F.col("label") != "")
+    return messages.where(is_complete).withColumn("binary_label", binary_label(F.col("label")))

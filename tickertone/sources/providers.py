@@ -1,6 +1,7 @@
 """The landed answers of three price providers, each with its own JSON shapes and its own way of reporting errors."""
 
 from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -52,9 +53,10 @@ def with_verdict(responses: DataFrame) -> DataFrame:
     """Add ``accepted``, and for the other responses the ``reason`` and the provider's own ``message``."""
     reasons = {key: reason for notices in NOTICES.values() for key, reason in notices.items()}
     notices = read_json("payload", _members(reasons, "variant"))
-    notice_key = F.coalesce(*[F.when(F.expr(f"whole AND provider = '{name}'"), _notice_key(name)) for name in NOTICES])
+    is_whole = F.col("whole")
+    notice_key = F.coalesce(*[F.when(is_whole & (F.col("provider") == name), _notice_key(name)) for name in NOTICES])
     deciding = {key: F.col("notice_key") == key for key in reasons}
-    reason = F.coalesce(F.expr("IF(whole, NULL, 'malformed')"), *[F.when(deciding[k], reasons[k]) for k in reasons])
+    reason = F.coalesce(F.when(~is_whole, "malformed"), *[F.when(deciding[k], reasons[k]) for k in reasons])
     message = F.coalesce(*[F.when(deciding[key], json_string(notices[key])) for key in reasons])
     return (
         responses.withColumn("whole", is_json_document("payload"))
@@ -80,8 +82,8 @@ def _series(name: Column, value_schema: str) -> Column:
 
 def _whole_series(time: str, *values: str) -> Column:
     """A row for each time of ``entries``, or none if any entry is unreadable: a damaged series is not trusted."""
-    readable = " AND ".join(f"entry.{name} IS NOT NULL" for name in (time, *values))
-    return F.inline(F.when(F.expr(f"forall(entries, entry -> {readable})"), last_per_key(F.col("entries"), time)))
+    readable = F.forall("entries", lambda entry: reduce(and_, [entry[name].isNotNull() for name in (time, *values)]))
+    return F.inline(F.when(readable, last_per_key(F.col("entries"), time)))
 
 
 def keyed_bars(responses: DataFrame) -> DataFrame:
@@ -92,7 +94,8 @@ def keyed_bars(responses: DataFrame) -> DataFrame:
         values = [parse_number(entry["value"][field]).alias(name) for field, name in zip(_KEYED_FIELDS, BAR_VALUES)]
         return F.struct(time.alias("bar_time"), *values)
 
-    name = F.expr("'Time Series (' || IF(endpoint = 'daily', 'Daily', argument) || ')'")
+    interval = F.when(F.col("endpoint") == "daily", "Daily").otherwise(F.col("argument"))
+    name = F.concat(F.lit("Time Series ("), interval, F.lit(")"))
     return (
         _object_answers(responses, "primary", *_BAR_ENDPOINTS)
         .withColumn("entries", F.transform(_series(name, _members(_KEYED_FIELDS, "string")), bar))
@@ -105,24 +108,24 @@ def array_bars(responses: DataFrame) -> DataFrame:
     schema = "s string, " + ", ".join(f"{name} array<string>" for name in "tohlcv")
 
     def numbers(name: str) -> Column:
-        return F.transform(F.expr(f"coalesce(lists.{name}, array())"), parse_number).alias(name)
-
-    bars = """
-        transform(slice(t, 1, size(c)), (seconds, i) -> struct(
-            i + 1 AS entry_no,
-            seconds AS seconds,
-            IF(i < size(o), o[i], c[i]) AS open,
-            IF(i < size(h), h[i], c[i]) AS high,
-            IF(i < size(l), l[i], c[i]) AS low,
-            c[i] AS close,
-            IF(i < size(v), v[i], 0) AS volume))"""
+        return F.transform(F.coalesce(F.col("lists")[name], F.array()), parse_number).alias(name)
+
+    def bar(seconds: Column, i: Column) -> Column:
+        def listed(name: str, default: Column | int) -> Column:
+            return F.when(i < F.size(name), F.col(name)[i]).otherwise(default)
+
+        close = F.col("c")[i]
+        values = [listed("o", close), listed("h", close), listed("l", close), close, listed("v", 0)]
+        named = [value.alias(name) for value, name in zip(values, BAR_VALUES)]
+        return F.struct((i + 1).alias("entry_no"), seconds.alias("seconds"), *named)
+
     return (
         _object_answers(responses, "secondary", *_BAR_ENDPOINTS)
         .withColumn("lists", read_json("payload", schema))
         .select(*_RESPONSE, "lists.s", *map(numbers, "tohlcv"))
-        .selectExpr(*_RESPONSE, f"inline(IF(s = 'ok', {bars}, NULL))")
+        .select(*_RESPONSE, F.inline(F.when(F.col("s") == "ok", F.transform(F.slice("t", 1, F.size("c")), bar))))
         .select(*_RESPONSE, "entry_no", from_epoch(F.col("seconds")).alias("bar_time"), *BAR_VALUES)
-        .where("bar_time IS NOT NULL")
+        .where(F.col("bar_time").isNotNull())
     )
 
 
@@ -137,11 +140,11 @@ def record_bars(responses: DataFrame) -> DataFrame:
         .select(*_RESPONSE, F.posexplode(read_json_records("payload", schema)).alias("position", "record"))
         .select(
             *_RESPONSE,
-            F.expr("position + 1 AS entry_no"),
+            (F.col("position") + 1).alias("entry_no"),
             once(bar_time).alias("bar_time"),
             *[json_number(f"record.{field}").alias(name) for field, name in zip(_RECORD_FIELDS, BAR_VALUES)],
         )
-        .where("bar_time IS NOT NULL")
+        .where(F.col("bar_time").isNotNull())
     )
 
 
@@ -195,17 +198,17 @@ def news(responses: DataFrame, days_back: int = 7) -> DataFrame:
         _answers(responses, "secondary", "news")
         .where(is_json_list("payload"))
         .groupBy("symbol")
-        .agg(F.expr("max(struct(fetched_at, response_id, payload)) AS latest"))
+        .agg(F.max(F.struct("fetched_at", "response_id", "payload")).alias("latest"))
     )
     articles = F.posexplode(read_json_records("latest.payload", schema)).alias("position", "article")
     return (
         latest.select("symbol", "latest.fetched_at", articles)
         .withColumn("published_at", from_epoch(parse_number("article.datetime")))
         .where(F.datediff(utc_day("fetched_at"), utc_day("published_at")).between(0, days_back))
-        .selectExpr(
+        .select(
             "symbol",
-            "position + 1 AS entry_no",
-            "try_cast(article.id AS bigint) AS article_id",
+            (F.col("position") + 1).alias("entry_no"),
+            F.col("article.id").try_cast("bigint").alias("article_id"),
             "published_at",
             "article.headline",
             "article.source",

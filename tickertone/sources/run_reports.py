@@ -29,18 +29,18 @@ def _bodies(reports: DataFrame, kind: str) -> DataFrame:
 def unreadable_reports(reports: DataFrame) -> DataFrame:
     """The reports of a known kind whose body is missing, broken or of the wrong shape."""
     readable = F.greatest(*map(_readable, _SCHEMAS))
-    return reports.where(F.col("kind").isin(*_SCHEMAS) & ~readable).selectExpr(
-        "report_id", "kind", "written_at", "IF(body IS NULL, 'missing', 'malformed') AS reason"
-    )
+    reason = F.when(F.col("body").isNull(), "missing").otherwise("malformed").alias("reason")
+    return reports.where(F.col("kind").isin(*_SCHEMAS) & ~readable).select("report_id", "kind", "written_at", reason)
 
 
 def classifier_results(reports: DataFrame) -> DataFrame:
     """The candidates of every classifier comparison, with their ``position`` as written."""
-    candidates = _bodies(reports, "classification").selectExpr(
-        "report_id",
-        """transform(map_entries(body.results),
-            (member, i) -> struct(member.key AS model, i AS position, member.value AS result)) AS candidates""",
-    )
+
+    def candidate(member: Column, position: Column) -> Column:
+        return F.struct(member["key"].alias("model"), position.alias("position"), member["value"].alias("result"))
+
+    listed = F.transform(F.map_entries("body.results"), candidate)
+    candidates = _bodies(reports, "classification").select("report_id", listed.alias("candidates"))
     return candidates.select("report_id", F.inline(last_per_key(F.col("candidates"), "model"))).select(
         "report_id", "model", "position", *_metrics_of("result")
     )

@@ -8,7 +8,6 @@ all batches so far into one snapshot that is partitioned by day, and from then o
 import uuid
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession, Window
