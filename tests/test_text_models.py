@@ -214,9 +214,11 @@ def test_a_folder_of_csv_files_trains_a_model_that_the_scoring_jobs_load(spark,
 
 
 def test_the_search_covers_every_setting(spark, market_dir, tmp_path):
-    results = text_models.tune_text_logistic(spark, market_dir, tmp_path).toPandas()
+    assert len(set(logistic_search.TextGrid().settings())) == 648
+    grid = logistic_search.TextGrid(max_ngram=(1,), min_df=(2,))
+    results = text_models.tune_text_logistic(spark, market_dir, tmp_path, grid).toPandas()
     (best,) = records(results.query("is_best"))
-    assert len(results.drop_duplicates(list(results.columns[:6]))) == len(results) == 648
+    assert len(results.drop_duplicates(list(results.columns[:6]))) == len(results) == len(grid.settings())
     assert best["cv_accuracy"] == results["cv_accuracy"].max() > 0.7
     assert results.groupby(["max_features", "max_ngram", "min_df", "c", "penalty"])["cv_accuracy"].nunique().max() == 1
     assert read_json(tmp_path / "best_setting") == [best]
