@@ -48,7 +48,7 @@ class Setting(NamedTuple):
 
 @dataclass(frozen=True)
 class TextGrid:
-    """The values to try, in every combination, and the relative gain below which a fit ends."""
+    """The values to try, in every combination, and the relative gain over 20 steps below which a fit ends."""
 
     max_features: tuple[int, ...] = (5_000, 10_000, 15_000)
     max_ngram: tuple[int, ...] = (1, 2, 3)
@@ -56,7 +56,7 @@ class TextGrid:
     max_df_percent: tuple[int, ...] = (80, 90, 100)
     c: tuple[float, ...] = (0.1, 1.0, 10.0, 100.0)
     penalty: tuple[str, ...] = ("l1", "l2")
-    tolerance: float = 1e-4
+    tolerance: float = 1e-3
 
     def vocabularies(self) -> list[VocabularyRules]:
         """Every way to choose the terms."""

@@ -2,7 +2,7 @@
 
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.cluster import materialize, output_folder, run_together, spread
@@ -15,7 +15,7 @@ from tickertone.operators.comparison import scorer_agreement
 from tickertone.operators.lexicon import with_content_tokens, with_lexicon_scores
 from tickertone.operators.metrics import classifier_summary
 from tickertone.operators.ranking import with_copy_number
-from tickertone.operators.sampling import with_stratified_split
+from tickertone.operators.sampling import label_counts, with_stratified_split
 from tickertone.operators.tfidf import CLEAN_TEXT_RULES
 from tickertone.plans.inputs import read_messages
 from tickertone.plans.text import combine_corpora
@@ -50,12 +50,11 @@ def score_posts_lexicon(
     """
     folder = output_folder(spark, output_dir, "lexicon-scores")
     posts = _posts_to_score(spark, data_dir, corpus_fallback)
-    tally, per_label = Observation(), [F.count_if(F.col("sentiment") == label).alias(label) for label in LABELS]
-    counted = with_lexicon_scores(posts, read_table(spark, data_dir, "lexicon")).observe(tally, *per_label)
-    scored = write_csv(counted, f"{folder}/scored_posts")
-    distribution = [{"sentiment": label, "row_count": rows} for label, rows in tally.get.items() if rows]
-    write_json(small_table(spark, "sentiment string, row_count bigint", distribution), f"{folder}/distribution")
-    return scored.drop("text", "created_at")
+    stored = write_csv(with_lexicon_scores(posts, read_table(spark, data_dir, "lexicon")), f"{folder}/scored_posts")
+    # Not counted by observe(): after that, Spark 4.1 cannot send the session's fitted linear models to tasks.
+    scored = materialize(stored.drop("text", "created_at"))
+    write_json(label_counts(scored, label="sentiment"), f"{folder}/distribution")
+    return scored
 
 
 def _train_and_test(documents: DataFrame, folder: str) -> DataFrame:
