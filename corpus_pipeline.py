@@ -13,8 +13,9 @@ from tickertone.llm import jaccard, packing, pii, quality
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """The documents that a rule ensemble, fitted on the table ``labels``, scores 0.5 or more. Without labels, all."""
+    labelled_texts = spark.read.parquet(f"{sf_dir}/documents.parquet")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
-    model = quality.fit_rule_ensemble(docs, labels.where(~quality.is_held_out()))
+    model = quality.fit_rule_ensemble(labelled_texts, labels.where(~quality.is_held_out()))
     scored = quality.with_quality(docs.select("text", F.struct("*").alias("document")), model)
     return scored.where(F.col("score") >= 0.5).select("document.*")
 
