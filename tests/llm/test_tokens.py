@@ -46,13 +46,13 @@ def as_bytes(ids):
 @settings(deadline=None, max_examples=150)
 @given(texts=st.lists(TEXTS, min_size=1, max_size=4))
 def test_word_by_word_gives_the_ids_of_the_whole_text(kind, vocabulary, texts):
-    ids, offsets = WordMemo(encoder(kind, vocabulary).encode_words).encode(pa.array(texts))
+    ids, offsets = WordMemo(encoder(kind, vocabulary)).encode(pa.array(texts))
     assert [ids[a:b].tolist() for a, b in pairwise(offsets)] == [library_ids(text, vocabulary) for text in texts]
 
 
 def test_a_full_memo_starts_afresh_and_changes_nothing(monkeypatch, given_documents):
     monkeypatch.setattr(tokenization, "MEMO_BYTES", 20_000)
-    memo = WordMemo(encoder(*ENCODERS[0]).encode_words)
+    memo = WordMemo(encoder(*ENCODERS[0]))
     for _, text in given_documents[:30]:
         assert memo.encode(pa.array([text]))[0].tolist() == library_ids(text)
 

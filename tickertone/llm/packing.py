@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickertone.llm.tokenization import WORD_VOCABULARY, LibraryEncoder, WordMemo, binary_runs, chunks, read_vocabulary
+from tickertone.llm.tokenization import WORD_VOCABULARY, LibraryEncoder, SharedVocabulary, binary_runs, chunks
 
 POOL_PIECES = 30_000
 DOCUMENTS_PER_TASK = 12_000
@@ -86,12 +86,12 @@ def cut_pieces(
     or empty text gives one piece with the end id alone. Rows with null or repeated ids are documents like any other.
     Other columns are left behind.
     """
-    definition = documents.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
+    shared = SharedVocabulary(documents.sparkSession, vocabulary, LibraryEncoder)
     texts = documents.select(id_column, F.col(text_column).cast("string").alias("text"))
     schema = StructType([texts.schema[0], *StructType.fromDDL("piece int, start long, length long, token_ids binary")])
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = WordMemo(LibraryEncoder(definition.value).encode_words)
+        memo = shared.memo()
         for chunk in chunks(batches, "text"):
             ids, offsets = memo.encode(chunk["text"], end_id)
             counts = -(-np.diff(offsets) // length)

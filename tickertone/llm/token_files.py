@@ -24,7 +24,7 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.cluster import output_folder, task_count
-from tickertone.llm.tokenization import BYTE_VOCABULARY, LibraryEncoder, WordMemo, binary_runs, chunks, read_vocabulary
+from tickertone.llm.tokenization import BYTE_VOCABULARY, LibraryEncoder, SharedVocabulary, binary_runs, chunks
 from tickertone.sources import folders
 
 MAGIC = b"TOK1"
@@ -93,8 +93,8 @@ def write_token_files(
     """
     spark = documents.sparkSession
     files, data_path = files or task_count(spark), folders.qualified(spark, f"{path}/data")
-    definition = spark.sparkContext.broadcast(read_vocabulary(vocabulary))
-    id_count = max(LibraryEncoder(definition.value).size, end_id + 1)
+    shared = SharedVocabulary(spark, vocabulary, LibraryEncoder)
+    id_count = max(shared.memo().encoder.size, end_id + 1)
     id_type = np.min_scalar_type(id_count - 1)
     texts = documents.select(
         F.col(id_column).cast("long").alias("doc_id"),
@@ -107,7 +107,7 @@ def write_token_files(
     edges = np.array(quantiles[:-1], np.int64)
 
     def tokenise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        memo = WordMemo(LibraryEncoder(definition.value).encode_words)
+        memo = shared.memo()
         for chunk in chunks(batches, "text"):
             ids, offsets = memo.encode(chunk["text"], end_id)
             # An id so frequent that it is several edges is dealt out over the files between them.

@@ -1,6 +1,6 @@
 """Texts to token ids and back: a byte-level BPE codec, and a fast way to apply a vocabulary of ``tokenizers``.
 
-Both cut texts at places that no token can span and encode each distinct word once per task. Nothing is shuffled.
+Both cut texts at places that no token can span and encode each distinct word once per worker. Nothing is shuffled.
 Between operators, ids travel as one binary value of little-endian unsigned 32-bit integers per row, which Spark
 moves, hashes and stores without touching each id.
 """
@@ -8,7 +8,7 @@ moves, hashes and stores without touching each id.
 import json
 import os
 import re
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterable, Iterator
 from itertools import pairwise
 from pathlib import Path
 
@@ -24,8 +24,8 @@ from tokenizers import Regex, Tokenizer, pre_tokenizers
 BYTE_VOCABULARY = "byte_bpe_50k.json"
 WORD_VOCABULARY = "word_bpe_49k.json"
 
-CHUNK_BYTES = 4 << 20
-MEMO_BYTES = 48 << 20
+CHUNK_BYTES = 8 << 20
+MEMO_BYTES = 80 << 20
 
 # How byte-level vocabularies split a text into the pieces within which pairs merge.
 PIECE_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
@@ -84,10 +84,10 @@ def cut_words(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
 
 
 class WordMemo:
-    """Encodes texts through a function of distinct words, and remembers up to ``MEMO_BYTES`` of its answers."""
+    """Encodes texts through an ``encoder`` of distinct words, and remembers up to ``MEMO_BYTES`` of its answers."""
 
-    def __init__(self, encode_words: Callable[[pa.Array], pa.Array]):
-        self._encode_words = encode_words
+    def __init__(self, encoder: "BytePairCodec | LibraryEncoder"):
+        self.encoder = encoder
         self._forget()
 
     def _forget(self) -> None:
@@ -98,13 +98,16 @@ class WordMemo:
         if self._words.nbytes + self._ids.nbytes > MEMO_BYTES:
             self._forget()
         words, first_words = cut_words(texts.fill_null(""))
-        known = len(self._words)
-        # A dictionary lists values as they first appear, so known words keep their numbers and new ones follow.
-        numbered = pa.concat_arrays([self._words, words]).dictionary_encode()
-        self._words = numbered.dictionary
-        if len(self._words) > known:
-            self._ids = pa.concat_arrays([self._ids, self._encode_words(self._words[known:])])
-        by_word = self._ids.take(numbered.indices[known:])
+        numbered = words.dictionary_encode()
+        # The memo is the larger side, so it is searched for in the distinct words rather than the other way round.
+        found = pc.index_in(self._words, value_set=numbered.dictionary).fill_null(-1).to_numpy()
+        rows = np.full(len(numbered.dictionary), -1)
+        rows[found[found >= 0]] = np.flatnonzero(found >= 0)
+        if len(new := numbered.dictionary.filter(rows < 0)):
+            rows[rows < 0] = len(self._words) + np.arange(len(new))
+            self._ids = pa.concat_arrays([self._ids, self.encoder.encode_words(new)])
+            self._words = pa.concat_arrays([self._words, new])
+        by_word = self._ids.take(rows).take(numbered.indices)
         ids, offsets = by_word.values.to_numpy(), by_word.offsets.to_numpy()[first_words]
         if end_id is None:
             return ids, offsets
@@ -130,7 +133,7 @@ class LibraryEncoder:
         self._at_edge[list(vocabulary.values())] = [
             token.endswith(self._suffix) if self._suffix else token.startswith("Ġ") for token in vocabulary
         ]
-        by_word, _ = WordMemo(self.encode_words).encode(pa.array([self._PROBE]))
+        by_word, _ = WordMemo(self).encode(pa.array([self._PROBE]))
         if [by_word.tolist()] != self._one_by_one([self._PROBE]).to_pylist():
             raise ValueError("This tokenizer's ids depend on neighbouring words, so it cannot encode word by word.")
 
@@ -308,6 +311,21 @@ def read_vocabulary(path: str) -> str:
     return file.read_text(encoding="utf-8")
 
 
+class SharedVocabulary:
+    """A tokenizer file sent to the executors, where each Python worker keeps one encoder and memo for all its tasks."""
+
+    def __init__(self, spark: SparkSession, path: str, kind: type[BytePairCodec | LibraryEncoder]):
+        self._kind = kind
+        self._state = spark.sparkContext.broadcast({"definition": read_vocabulary(path)})
+
+    def memo(self) -> WordMemo:
+        """This worker's memo. It lives in the worker's copy of the broadcast, and so ends with the job."""
+        state = self._state.value
+        if "memo" not in state:
+            state["memo"] = WordMemo(self._kind(state["definition"]))
+        return state["memo"]
+
+
 def encode_texts(
     documents: DataFrame,
     vocabulary: str = BYTE_VOCABULARY,
@@ -320,18 +338,17 @@ def encode_texts(
     A null text is empty and has no ids. A special token's string becomes its id. Null ids and repeated rows pass
     through, other columns are left behind, and an empty table gives an empty one.
     """
-    definition = documents.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
+    shared = SharedVocabulary(documents.sparkSession, vocabulary, BytePairCodec)
     texts = documents.select(id_column, F.col(text_column).cast("string").alias("text"))
     schema = StructType([texts.schema[0]]).add("token_ids", "binary")
     if with_decoded:
         schema.add("decoded", "string")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = BytePairCodec(definition.value)
-        memo = WordMemo(codec.encode_words)
+        memo = shared.memo()
         for chunk in chunks(batches, "text"):
             ids, offsets = memo.encode(chunk["text"])
-            decoded = [codec.decode(ids, offsets)] if with_decoded else []
+            decoded = [memo.encoder.decode(ids, offsets)] if with_decoded else []
             yield pa.record_batch([chunk[0], binary_runs(ids, offsets), *decoded], schema.names)
 
     return texts.mapInArrow(encode, schema)
@@ -344,12 +361,12 @@ def decode_ids(
 
     Null or no ids give the empty text. Unknown ids are skipped, and bytes that are not UTF-8 become U+FFFD.
     """
-    definition = encoded.sparkSession.sparkContext.broadcast(read_vocabulary(vocabulary))
+    shared = SharedVocabulary(encoded.sparkSession, vocabulary, BytePairCodec)
     rows = encoded.select(id_column, F.coalesce(ids_column, F.lit(b"")).alias("token_ids"))
     schema = StructType([rows.schema[0]]).add("text", "string")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = BytePairCodec(definition.value)
+        codec = shared.memo().encoder
         for chunk in chunks(batches, "token_ids"):
             data, offsets = flat_bytes(chunk["token_ids"])
             yield pa.record_batch([chunk[0], codec.decode(data.view("<u4"), offsets // 4)], schema.names)
