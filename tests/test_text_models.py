@@ -4,6 +4,7 @@ import hashlib
 import json
 import unicodedata
 from functools import partial
+from itertools import pairwise
 
 import numpy as np
 import pandas as pd
@@ -167,7 +168,10 @@ def test_every_text_model_beats_guessing_and_the_best_is_stored(spark, market_di
     assert set(calls.query("is_best")["model"]) == {accuracies.idxmax()}
     results = read_json(tmp_path / "results")
     assert {row["model"]: row["accuracy"] for row in results} == pytest.approx(dict(accuracies))
-    assert {(row["n_features"], row["converged"]) for row in results} == {(10_000, True)}
+    stems = pd.DataFrame(run_sql("stemmed_messages", market_dir)).merge(split_messages(market_dir))
+    training = [line.split() for line in stems.query("split == 'train' and label != 'neutral'")["clean_text"]]
+    terms = {term for words in training for term in (*words, *pairwise(words))}
+    assert {(row["n_features"], row["converged"]) for row in results} == {(min(len(terms), 10_000), True)}
 
     posts = [(row["row_id"], "A", row["text"]) for row in read_rows(market_dir, "labelled_corpus")]
     as_posts, stored = write_tables(tmp_path / "posts", posts=posts), {"suite": f"{tmp_path}/best_model"}
