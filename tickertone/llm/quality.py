@@ -14,6 +14,7 @@ from operator import and_, gt, le
 
 from pyspark.ml.classification import LogisticRegression, RandomForestClassifier
 from pyspark.ml.feature import VectorAssembler
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -154,10 +155,18 @@ def fit_rule_ensemble(
     if not rules:
         return prior
 
-    flags = {f"rule_{number}": rule.holds(F.col("statistics")).cast("double") for number, rule in enumerate(rules)}
-    flagged = examples.select("label", F.struct(*names).alias("statistics")).withColumns(flags)
+    # Examples that meet the same rules are alike to the lasso, so it gets one weighted row for each such pattern.
+    flags = F.array(*[rule.holds(F.col("statistics")) for rule in rules]).cast("array<double>")
+    patterns = materialize(
+        examples.select("label", F.struct(*names).alias("statistics"))
+        .groupBy("label", flags.alias("flags"))
+        .count()
+        .coalesce(1)
+        .sortWithinPartitions("label", "flags")
+        .select("label", "count", array_to_vector("flags").alias("features"))
+    )
     lasso = LogisticRegression(regParam=penalty, elasticNetParam=1, standardization=False, maxIter=max_steps, tol=1e-4)
-    fitted = lasso.fit(VectorAssembler(inputCols=list(flags), outputCol="features").transform(flagged))
+    fitted = lasso.setWeightCol("count").fit(patterns)
     weighted = [Rule(rule.conditions, float(w)) for rule, w in zip(rules, fitted.coefficients.toArray()) if w]
     weighted.sort(key=lambda rule: -abs(rule.weight))
     return RuleEnsemble(fitted.intercept, tuple(weighted), fitted.summary.totalIterations < max_steps)
