@@ -9,7 +9,7 @@ import duckdb
 import pandas as pd
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from tickertone.plans.sql import statement
 from tickertone.sources.tables import SCHEMAS
@@ -52,6 +52,10 @@ def write_tables(folder: Path, **tables: list) -> str:
     return str(folder)
 
 
+def read_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
+    return spark.read.schema(SCHEMAS[table]).parquet(f"{data_dir}/{table}.parquet")
+
+
 def read_rows(data_dir: str, table: str) -> list[dict]:
     return pq.read_table(Path(data_dir, f"{table}.parquet")).to_pylist()
 

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
-from tests.support import assert_same_rows, run_sql
+from tests.support import assert_same_rows, read_table, run_sql
 from tickertone.cluster import output_folder, shared_folder
 from tickertone.operators import feature_sets, ranking
 from tickertone.operators.collection import newest_matches
@@ -19,7 +19,6 @@ from tickertone.operators.lookup import with_entries
 from tickertone.operators.posts import attach_labels
 from tickertone.plans import collection, dashboard, datasets, evaluation, features, indicators, text
 from tickertone.sources import landing, providers
-from tickertone.sources.tables import read_table
 
 
 def plan_of(rows) -> str:

@@ -13,7 +13,7 @@ import regex
 
 from tests import fits
 from tests.fits import frame
-from tests.support import assert_same_rows, read_json, read_rows, records, run_sql, write_tables
+from tests.support import assert_same_rows, read_json, read_rows, read_table, records, run_sql, write_tables
 from tickertone.functions.sentiment import LABELS
 from tickertone.functions.text import clean_financial, spaced_tokens
 from tickertone.models.linear import fit_logistic
@@ -26,7 +26,6 @@ from tickertone.operators.lookup import with_entries
 from tickertone.operators.tfidf import CLEAN_TEXT_RULES
 from tickertone.plans import ingestion, sentiment, text, text_models
 from tickertone.sources.sinks import read_csv
-from tickertone.sources.tables import read_table
 
 
 def split_messages(data_dir):

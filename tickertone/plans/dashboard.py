@@ -5,12 +5,13 @@ from pyspark.sql import DataFrame, SparkSession
 from tickertone.operators.bars import current_quotes
 from tickertone.operators.statistics import summarise_bars, summarise_features, summarise_posts
 from tickertone.plans.inputs import read_bars, read_features
-from tickertone.sources.tables import read_table
+from tickertone.sources.tables import POSTS, QUOTES, WATCHLIST
 
 
 def latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's current price and daily change, from its live quotes or else from its last bar."""
-    return current_quotes(read_table(spark, data_dir, "quotes"), read_bars(spark, data_dir))
+    quotes = spark.read.schema(QUOTES).parquet(f"{data_dir}/quotes.parquet")
+    return current_quotes(quotes, read_bars(spark, data_dir))
 
 
 def bar_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -20,7 +21,9 @@ def bar_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def post_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts, engagement and languages of all fetched posts, per symbol and in total."""
-    return summarise_posts(read_table(spark, data_dir, "posts"), read_table(spark, data_dir, "watchlist"))
+    posts = spark.read.schema(POSTS).parquet(f"{data_dir}/posts.parquet")
+    watchlist = spark.read.schema(WATCHLIST).parquet(f"{data_dir}/watchlist.parquet")
+    return summarise_posts(posts, watchlist)
 
 
 def symbol_overview(spark: SparkSession, data_dir: str, features_path: str | None = None) -> DataFrame:

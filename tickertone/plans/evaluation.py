@@ -15,7 +15,7 @@ from tickertone.plans.sentiment import train_bayes_sentiment
 from tickertone.plans.symbol_models import train_sequence_with_sentiment, train_symbol_logistic
 from tickertone.sources import folders, run_reports
 from tickertone.sources.sinks import write_csv, write_json
-from tickertone.sources.tables import read_table, small_table
+from tickertone.sources.tables import PREDICTIONS, RUN_REPORTS, small_table
 
 _PER_SYMBOL = ("model", "task", "symbol")
 
@@ -31,7 +31,8 @@ TRAINING_RUNS = {
 
 def _answered(spark: SparkSession, data_dir: str, *tasks: str) -> DataFrame:
     """The logged predictions of ``tasks`` that have both a truth and an answer. Rows logged twice count twice."""
-    predictions = read_table(spark, data_dir, "predictions").where(F.col("task").isin(*tasks))
+    predictions = spark.read.schema(PREDICTIONS).parquet(f"{data_dir}/predictions.parquet")
+    predictions = predictions.where(F.col("task").isin(*tasks))
     return predictions.where(finite("y_true").isNotNull() & finite("y_pred").isNotNull())
 
 
@@ -51,7 +52,8 @@ def classification_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def roc_curve(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each direction model's ROC curve over all symbols, with one point per distinct probability."""
-    scored = read_table(spark, data_dir, "predictions").where(_has_direction_score())
+    predictions = spark.read.schema(PREDICTIONS).parquet(f"{data_dir}/predictions.parquet")
+    scored = predictions.where(_has_direction_score())
     return metrics.roc_points(scored.withColumnRenamed("y_proba", "score"), ["model"])
 
 
@@ -60,7 +62,8 @@ def roc_auc(spark: SparkSession, data_dir: str) -> DataFrame:
     all_finite = F.forall("class_probs", lambda probability: finite(probability).isNotNull())
     is_five_class = (F.col("task") == "five_class") & F.col("y_true").isin(0, 1, 2, 3, 4)
     has_five_scores = is_five_class & (F.size("class_probs") == 5) & all_finite
-    scored = read_table(spark, data_dir, "predictions").where(_has_direction_score() | has_five_scores)
+    predictions = spark.read.schema(PREDICTIONS).parquet(f"{data_dir}/predictions.parquet")
+    scored = predictions.where(_has_direction_score() | has_five_scores)
     scores = F.when(F.col("task") == "direction", F.array(F.lit(None), "y_proba")).otherwise(F.col("class_probs"))
     return metrics.one_against_rest_auc(scored.withColumn("scores", scores), _PER_SYMBOL)
 
@@ -73,18 +76,21 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def model_leaderboard(spark: SparkSession, data_dir: str, target: float = comparison.TARGET_ACCURACY) -> DataFrame:
     """The per-symbol model types ranked by mean accuracy, and whether any symbol reached ``target``."""
-    return comparison.leaderboard(run_reports.symbol_model_results(read_table(spark, data_dir, "run_reports")), target)
+    reports = spark.read.schema(RUN_REPORTS).parquet(f"{data_dir}/run_reports.parquet")
+    return comparison.leaderboard(run_reports.symbol_model_results(reports), target)
 
 
 def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model to deploy from each classifier comparison: the most accurate, ties to the one written first."""
-    candidates = run_reports.classifier_results(read_table(spark, data_dir, "run_reports"))
+    reports = spark.read.schema(RUN_REPORTS).parquet(f"{data_dir}/run_reports.parquet")
+    candidates = run_reports.classifier_results(reports)
     return comparison.most_accurate(candidates, "report_id")
 
 
 def top_features(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` most important features of every run of a per-symbol model."""
-    runs = run_reports.symbol_model_results(read_table(spark, data_dir, "run_reports"))
+    reports = spark.read.schema(RUN_REPORTS).parquet(f"{data_dir}/run_reports.parquet")
+    runs = run_reports.symbol_model_results(reports)
     return comparison.strongest_features(runs, k)
 
 
@@ -94,7 +100,7 @@ def evaluate_all_models(spark: SparkSession, data_dir: str, output_dir: str | No
     Stores it as JSON under ``evaluation``, and the files that could not be read under ``unreadable_reports``.
     """
     folder = output_folder(spark, output_dir, "evaluation")
-    reports = read_table(spark, data_dir, "run_reports")
+    reports = spark.read.schema(RUN_REPORTS).parquet(f"{data_dir}/run_reports.parquet")
     kinds = [
         (run_reports.classifier_results, F.concat("model", F.lit("_classification")), "classification"),
         (run_reports.text_model_results, F.lit("naive_bayes_sentiment"), "classification"),

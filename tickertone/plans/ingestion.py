@@ -6,33 +6,33 @@ from pyspark.sql import functions as F
 from tickertone.cluster import output_folder, spread
 from tickertone.sources import corpus, landing, providers
 from tickertone.sources.sinks import write_json, write_parquet
-from tickertone.sources.tables import read_table
-
-
-def _responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "provider_responses")
+from tickertone.sources.tables import CORPUS_FILES, PROVIDER_RESPONSES, RAW_FILES
 
 
 def latest_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The post dump and the bar file modified last in every landing folder, whatever they hold."""
-    return landing.newest_snapshots(read_table(spark, data_dir, "raw_files"))
+    files = spark.read.schema(RAW_FILES).parquet(f"{data_dir}/raw_files.parquet")
+    return landing.newest_snapshots(files)
 
 
 def read_post_dumps(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One row per post of every JSON dump. Dumps that cannot be read are listed under ``rejected_dumps``."""
-    dumps = landing.named(read_table(spark, data_dir, "raw_files"), landing.DUMP_PREFIX)
+    files = spark.read.schema(RAW_FILES).parquet(f"{data_dir}/raw_files.parquet")
+    dumps = landing.named(files, landing.DUMP_PREFIX)
     write_json(landing.rejected_dumps(dumps), f"{output_folder(spark, output_dir, 'post-dumps')}/rejected_dumps")
     return landing.dump_posts(spread(dumps))
 
 
 def read_bar_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """One typed bar per line of every CSV price snapshot, whatever the order of its columns."""
-    return landing.snapshot_bars(spread(landing.named(read_table(spark, data_dir, "raw_files"), landing.BAR_PREFIX)))
+    files = spark.read.schema(RAW_FILES).parquet(f"{data_dir}/raw_files.parquet")
+    return landing.snapshot_bars(spread(landing.named(files, landing.BAR_PREFIX)))
 
 
 def read_corpus_files(spark: SparkSession, data_dir: str) -> DataFrame:
     """The labelled messages of headerless Latin-1 corpus files and of UTF-8 text,label files."""
-    return corpus.archived_messages(read_table(spark, data_dir, "corpus_files"))
+    files = spark.read.schema(CORPUS_FILES).parquet(f"{data_dir}/corpus_files.parquet")
+    return corpus.archived_messages(files)
 
 
 def quarantine(responses: DataFrame, path: str) -> DataFrame:
@@ -44,40 +44,48 @@ def quarantine(responses: DataFrame, path: str) -> DataFrame:
 
 def quarantine_responses(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tell usable provider answers from errors, rate-limit notices and broken payloads, kept under ``quarantine``."""
-    judged = quarantine(_responses(spark, data_dir), f"{output_folder(spark, output_dir, 'responses')}/quarantine")
+    responses = spark.read.schema(PROVIDER_RESPONSES).parquet(f"{data_dir}/provider_responses.parquet")
+    judged = quarantine(responses, f"{output_folder(spark, output_dir, 'responses')}/quarantine")
     return judged.select("response_id", "provider", "endpoint", "symbol", "accepted", "reason", "message")
 
 
 def parse_keyed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The primary provider's daily and intraday bars. One unreadable time or number voids its response."""
-    return providers.keyed_bars(spread(_responses(spark, data_dir))).drop("provider", "fetched_at")
+    responses = spark.read.schema(PROVIDER_RESPONSES).parquet(f"{data_dir}/provider_responses.parquet")
+    return providers.keyed_bars(spread(responses)).drop("provider", "fetched_at")
 
 
 def parse_array_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secondary provider's daily and intraday bars, from parallel lists that may differ in length."""
-    return providers.array_bars(spread(_responses(spark, data_dir))).drop("provider", "fetched_at")
+    responses = spark.read.schema(PROVIDER_RESPONSES).parquet(f"{data_dir}/provider_responses.parquet")
+    return providers.array_bars(spread(responses)).drop("provider", "fetched_at")
 
 
 def parse_record_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fallback provider's daily and intraday bars under the common column names, without dividends or splits."""
-    return providers.record_bars(spread(_responses(spark, data_dir))).drop("provider", "fetched_at")
+    responses = spark.read.schema(PROVIDER_RESPONSES).parquet(f"{data_dir}/provider_responses.parquet")
+    return providers.record_bars(spread(responses)).drop("provider", "fetched_at")
 
 
 def combine_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily and intraday bars of all providers in one table, each with the response that it came from."""
-    return providers.provider_bars(spread(_responses(spark, data_dir)))
+    responses = spark.read.schema(PROVIDER_RESPONSES).parquet(f"{data_dir}/provider_responses.parquet")
+    return providers.provider_bars(spread(responses))
 
 
 def parse_indicator_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicator series that a provider supplied, as a long table."""
-    return providers.indicator_series(spread(_responses(spark, data_dir)))
+    responses = spark.read.schema(PROVIDER_RESPONSES).parquet(f"{data_dir}/provider_responses.parquet")
+    return providers.indicator_series(spread(responses))
 
 
 def company_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable company profiles of both providers that offer them."""
-    return providers.profiles(_responses(spark, data_dir))
+    responses = spark.read.schema(PROVIDER_RESPONSES).parquet(f"{data_dir}/provider_responses.parquet")
+    return providers.profiles(responses)
 
 
 def recent_news(spark: SparkSession, data_dir: str, days_back: int = 7) -> DataFrame:
     """Each symbol's articles of the last days, counted back from its latest fetch and never from the clock."""
-    return providers.news(_responses(spark, data_dir), days_back)
+    responses = spark.read.schema(PROVIDER_RESPONSES).parquet(f"{data_dir}/provider_responses.parquet")
+    return providers.news(responses, days_back)

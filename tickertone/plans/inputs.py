@@ -19,19 +19,21 @@ from tickertone.operators.feature_table import (
     with_rates,
 )
 from tickertone.sources import folders
-from tickertone.sources.tables import BAR_KEY, BAR_VALUES, only_symbols, read_table, table_path
+from tickertone.sources.tables import BAR_KEY, BAR_VALUES, DAILY_BARS, LABELLED_CORPUS, POSTS, POST_LABELS, only_symbols
 
 
 def read_bars(spark: SparkSession, data_dir: str, symbols: list[str] | None = None) -> DataFrame:
     """The current bar of every symbol and day."""
-    return current_bars(read_table(spark, data_dir, "daily_bars", symbols))
+    loads = spark.read.schema(DAILY_BARS).parquet(f"{data_dir}/daily_bars.parquet")
+    return current_bars(only_symbols(loads, symbols))
 
 
 def read_labels(spark: SparkSession, data_dir: str, symbols: list[str] | None = None) -> DataFrame | None:
     """The post labels, or None if the folder has none: they come from outside and are optional."""
-    if not folders.exists(spark, table_path(data_dir, "post_labels")):
+    if not folders.exists(spark, f"{data_dir}/post_labels.parquet"):
         return None
-    return read_table(spark, data_dir, "post_labels", symbols)
+    labels = spark.read.schema(POST_LABELS).parquet(f"{data_dir}/post_labels.parquet")
+    return only_symbols(labels, symbols)
 
 
 def read_buckets(
@@ -40,7 +42,7 @@ def read_buckets(
     """The sentiment per symbol and five minutes: as stored at ``features_path``, with any prices, or from the posts."""
     if features_path is not None:
         return only_symbols(spark.read.parquet(str(features_path)), symbols)
-    posts = read_table(spark, data_dir, "posts", symbols)
+    posts = only_symbols(spark.read.schema(POSTS).parquet(f"{data_dir}/posts.parquet"), symbols)
     return with_rates(bucket_counts(posts, read_labels(spark, data_dir, symbols)))
 
 
@@ -73,5 +75,5 @@ def read_trading_days(
 
 def read_messages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The training messages that have a ``text`` and a known ``label``, by ``row_id``."""
-    corpus = read_table(spark, data_dir, "labelled_corpus")
+    corpus = spark.read.schema(LABELLED_CORPUS).parquet(f"{data_dir}/labelled_corpus.parquet")
     return corpus.select("row_id", label_of_target(F.col("target")).alias("label"), "text").dropna()

@@ -18,7 +18,7 @@ from tickertone.operators import events
 from tickertone.operators.events import EVENT_KEY, Thresholds
 from tickertone.plans.inputs import read_bars, read_labels, read_messages
 from tickertone.sources import folders
-from tickertone.sources.tables import read_table, small_table
+from tickertone.sources.tables import POSTS, QUOTES, small_table
 from tickertone.streaming import tables
 from tickertone.streaming.monitor import Callback, MarketMonitor
 from tickertone.streaming.sources import Sink, stream_in_steps, stream_landed_files, stream_table
@@ -182,10 +182,12 @@ def _feed(spark: SparkSession, data_dir: str, monitor_dir: str | None) -> DataFr
     if monitor_dir is not None:
         return MarketMonitor(spark, monitor_dir).feed()
     thresholds = Thresholds()
-    posts = events.post_marks(read_table(spark, data_dir, "posts")).distinct()
+    posts = spark.read.schema(POSTS).parquet(f"{data_dir}/posts.parquet")
+    posts = events.post_marks(posts).distinct()
     marks = events.scored_marks(posts, read_labels(spark, data_dir))
     tracked = events.track_baselines(events.busy_windows(events.sliding_activity(marks), thresholds), thresholds)
-    moves = events.price_moves(read_table(spark, data_dir, "quotes"), thresholds)
+    quotes = spark.read.schema(QUOTES).parquet(f"{data_dir}/quotes.parquet")
+    moves = events.price_moves(quotes, thresholds)
     return events.post_events(materialize(tracked), thresholds).unionByName(events.price_events(moves))
 
 

@@ -22,7 +22,7 @@ from tickertone.plans.text import combine_corpora
 from tickertone.plans.text_models import train_text_model_suite
 from tickertone.sources import corpus, folders
 from tickertone.sources.sinks import write_csv, write_json
-from tickertone.sources.tables import read_table, small_table
+from tickertone.sources.tables import CORPUS_FILES, LABELLED_CORPUS, LEXICON, POSTS, small_table
 
 SCORED_POST_SCHEMA = """
     post_id bigint, symbol string, text string, created_at string, sentiment string, prob_neg double,
@@ -34,9 +34,10 @@ BEST_SCORES_SCHEMA = """
 
 def _posts_to_score(spark: SparkSession, data_dir: str, corpus_fallback: bool) -> DataFrame:
     """The posts; or, if there are none and ``corpus_fallback`` is set, the corpus texts, to try a scorer out on."""
-    posts = read_table(spark, data_dir, "posts").select("post_id", "symbol", "text", "created_at")
+    posts = spark.read.schema(POSTS).parquet(f"{data_dir}/posts.parquet")
+    posts = posts.select("post_id", "symbol", "text", "created_at")
     if corpus_fallback and posts.isEmpty():
-        messages = read_table(spark, data_dir, "labelled_corpus")
+        messages = spark.read.schema(LABELLED_CORPUS).parquet(f"{data_dir}/labelled_corpus.parquet")
         posts = messages.select("row_id", F.lit("SAMPLE"), "text", "posted").toDF(*posts.columns)
     return spread(posts)
 
@@ -50,7 +51,8 @@ def score_posts_lexicon(
     """
     folder = output_folder(spark, output_dir, "lexicon-scores")
     posts = _posts_to_score(spark, data_dir, corpus_fallback)
-    stored = write_csv(with_lexicon_scores(posts, read_table(spark, data_dir, "lexicon")), f"{folder}/scored_posts")
+    lexicon = spark.read.schema(LEXICON).parquet(f"{data_dir}/lexicon.parquet")
+    stored = write_csv(with_lexicon_scores(posts, lexicon), f"{folder}/scored_posts")
     # Not counted by observe(): after that, Spark 4.1 cannot send the session's fitted linear models to tasks.
     scored = materialize(stored.drop("text", "created_at"))
     write_json(label_counts(scored, label="sentiment"), f"{folder}/distribution")
@@ -92,7 +94,7 @@ def train_bayes_from_files(
     scoring jobs to load. Without training records there are no rows.
     """
     if csv_dir is None:
-        files = read_table(spark, data_dir, "corpus_files")
+        files = spark.read.schema(CORPUS_FILES).parquet(f"{data_dir}/corpus_files.parquet")
     else:
         on_disk = spark.read.load(str(csv_dir), "binaryFile", recursiveFileLookup=True)
         files = on_disk.select(F.col("path").alias("file_path"), "content")
@@ -142,7 +144,8 @@ def score_posts_best_model(
         winners = {"suite": f"{folder}/suite/best_model", "bayes": f"{folder}/bayes/models/{variant}"}
         model_dirs = {family: path for family, path in winners.items() if folders.exists(spark, path)}
 
-    posts = read_table(spark, data_dir, "posts").select("post_id", "symbol", "collected_at", "text", "created_at")
+    posts = spark.read.schema(POSTS).parquet(f"{data_dir}/posts.parquet")
+    posts = posts.select("post_id", "symbol", "collected_at", "text", "created_at")
     scored = small_table(spark, BEST_SCORES_SCHEMA)
     for family, model_dir in model_dirs.items():
         scorer = SentimentScorer.load(spark, model_dir)
@@ -164,7 +167,8 @@ def compare_sentiment_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
     """The lexicon scorer against the Bayes model on the held-out messages, per label and over all."""
     documents = split_documents(read_messages(spark, data_dir))
     model = fit_sentiment(documents.where(F.col("split") == "train"))
-    scored = with_lexicon_scores(documents.where(F.col("split") == "test"), read_table(spark, data_dir, "lexicon"))
+    lexicon = spark.read.schema(LEXICON).parquet(f"{data_dir}/lexicon.parquet")
+    scored = with_lexicon_scores(documents.where(F.col("split") == "test"), lexicon)
     answers = scored.withColumns({"lexicon": F.col("sentiment"), "bayes": model.classify(spark, "tokens")["likeliest"]})
     return scorer_agreement(answers, LABELS, "lexicon", "bayes")
 
@@ -172,7 +176,8 @@ def compare_sentiment_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
 def score_bernoulli_gaussian(spark: SparkSession, data_dir: str) -> DataFrame:
     """The held-out messages as Bernoulli and Gaussian naive Bayes classify them at their default settings."""
     split = with_stratified_split(read_messages(spark, data_dir))
-    documents = materialize(with_content_tokens(split, read_table(spark, data_dir, "lexicon")).drop("text"))
+    lexicon = spark.read.schema(LEXICON).parquet(f"{data_dir}/lexicon.parquet")
+    documents = materialize(with_content_tokens(split, lexicon).drop("text"))
     sums = sum_terms(documents.where(F.col("split") == "train"), CLEAN_TEXT_RULES)
     answers = [
         documents.where(F.col("split") == "test").select(
@@ -194,7 +199,7 @@ def train_bayes_variants(spark: SparkSession, data_dir: str, output_dir: str | N
     folder = output_folder(spark, output_dir, "bayes-variants")
     texts = materialize(with_copy_number(combine_corpora(spark, data_dir)))
     split = with_stratified_split(texts, row_id=F.concat_ws(":", "source", "source_id", "copy", "clean_text"))
-    lexicon = read_table(spark, data_dir, "lexicon")
+    lexicon = spark.read.schema(LEXICON).parquet(f"{data_dir}/lexicon.parquet")
     documents = with_content_tokens(split, lexicon, "clean_text")
     tuned = bayes_search.tune_variants(materialize(documents.select("label", "fold", "tokens")), CLEAN_TEXT_RULES)
     scorers = [SentimentScorer(one.result["variant"], one.model, "financial", lexicon) for one in tuned if one.model]

@@ -6,30 +6,40 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+POSTS = """
+    post_id bigint, symbol string, text string, created_at string, lang string, like_count bigint,
+    retweet_count bigint, reply_count bigint, quote_count bigint, collected_at timestamp"""
+POST_LABELS = "post_id bigint, symbol string, sentiment string"
+DAILY_BARS = """
+    load_id bigint, symbol string, trade_date date, open double, high double, low double, close double, volume double"""
+QUOTES = "symbol string, polled_at timestamp, c double, h double, l double, o double, pc double, t bigint, v double"
+WATCHLIST = "symbol string, keywords array<string>"
+PROVIDER_RESPONSES = """
+    response_id bigint, provider string, endpoint string, symbol string, argument string, fetched_at timestamp,
+    payload string"""
+RAW_FILES = "file_path string, modified_at timestamp, content string"
+LABELLED_CORPUS = """
+    row_id bigint, target int, message_id bigint, posted string, search_query string, author string, text string"""
+CORPUS_FILES = "file_path string, content binary"
+LEXICON = "word string, valence double, boost double, negator boolean, stop_word boolean, stem string"
+PREDICTIONS = """
+    prediction_id bigint, model string, task string, symbol string, predicted_for timestamp, y_true double,
+    y_pred double, y_proba double, class_probs array<double>"""
+RUN_REPORTS = "report_id bigint, kind string, written_at timestamp, body string"
+
 SCHEMAS = {
-    "posts": """
-        post_id bigint, symbol string, text string, created_at string, lang string, like_count bigint,
-        retweet_count bigint, reply_count bigint, quote_count bigint, collected_at timestamp""",
-    "post_labels": "post_id bigint, symbol string, sentiment string",
-    "daily_bars": """
-        load_id bigint, symbol string, trade_date date, open double, high double, low double, close double,
-        volume double""",
-    "quotes": """
-        symbol string, polled_at timestamp, c double, h double, l double, o double, pc double, t bigint, v double""",
-    "watchlist": "symbol string, keywords array<string>",
-    "provider_responses": """
-        response_id bigint, provider string, endpoint string, symbol string, argument string, fetched_at timestamp,
-        payload string""",
-    "raw_files": "file_path string, modified_at timestamp, content string",
-    "labelled_corpus": """
-        row_id bigint, target int, message_id bigint, posted string, search_query string, author string,
-        text string""",
-    "corpus_files": "file_path string, content binary",
-    "lexicon": "word string, valence double, boost double, negator boolean, stop_word boolean, stem string",
-    "predictions": """
-        prediction_id bigint, model string, task string, symbol string, predicted_for timestamp, y_true double,
-        y_pred double, y_proba double, class_probs array<double>""",
-    "run_reports": "report_id bigint, kind string, written_at timestamp, body string",
+    "posts": POSTS,
+    "post_labels": POST_LABELS,
+    "daily_bars": DAILY_BARS,
+    "quotes": QUOTES,
+    "watchlist": WATCHLIST,
+    "provider_responses": PROVIDER_RESPONSES,
+    "raw_files": RAW_FILES,
+    "labelled_corpus": LABELLED_CORPUS,
+    "corpus_files": CORPUS_FILES,
+    "lexicon": LEXICON,
+    "predictions": PREDICTIONS,
+    "run_reports": RUN_REPORTS,
 }
 
 BAR_KEY = ("symbol", "trade_date")
@@ -37,16 +47,6 @@ BAR_VALUES = ("open", "high", "low", "close", "volume")
 ENGAGEMENT = ("like_count", "retweet_count", "reply_count", "quote_count")
 
 
-def table_path(data_dir: str, table: str) -> str:
-    """Where ``table`` lies within ``data_dir``."""
-    return f"{str(data_dir).rstrip('/')}/{table}.parquet"
-
-
-def read_table(spark: SparkSession, data_dir: str, table: str, symbols: list[str] | None = None) -> DataFrame:
-    """Read an input table. A list of ``symbols`` is pushed down to the scan; None means all."""
-    return only_symbols(spark.read.schema(SCHEMAS[table]).parquet(table_path(data_dir, table)), symbols)
-
-
 def only_symbols(rows: DataFrame, symbols: list[str] | None) -> DataFrame:
     """The rows of the listed symbols, or all rows if there is no list."""
     return rows if symbols is None else rows.where(rows["symbol"].isin(list(symbols)))

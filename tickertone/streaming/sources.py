@@ -10,7 +10,7 @@ from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 from tickertone.cluster import task_count
 from tickertone.sources import folders
 from tickertone.sources.sinks import write_parquet
-from tickertone.sources.tables import SCHEMAS, read_table, table_path
+from tickertone.sources.tables import SCHEMAS
 
 BATCH_BYTES_PER_TASK = 256 * 2**20
 
@@ -51,11 +51,11 @@ def stream_in_steps(spark: SparkSession, data_dir: str, table: str, batches: int
     A folder is read in place. A stream cannot split a single file, so that is first cut, without a shuffle, into files
     under ``arrivals`` in the sink, where a restarted stream finds them again.
     """
-    path = table_path(data_dir, table)
+    path = source = f"{data_dir}/{table}.parquet"
     if not folders.is_folder(spark, path):
         path = f"{sink.folder}/arrivals"
         if not folders.exists(spark, f"{path}/_complete"):
-            rows = read_table(spark, data_dir, table)
+            rows = spark.read.schema(SCHEMAS[table]).parquet(source)
             write_parquet(rows, path, maxRecordsPerFile=math.ceil(rows.count() / batches))
             folders.mark(spark, f"{path}/_complete")
     return read_stream(spark, path, table, folders.total_bytes(spark, path) // batches + 1)
