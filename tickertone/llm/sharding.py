@@ -21,6 +21,8 @@ DIMENSIONS = ("lang", "source", "n_chars")
 
 # A row's place on the curve is a whole number that a double holds exactly: its cell's index, then bits of its id.
 _PLACE_BITS = 52
+# A row of this many times the mean size is always drawn.
+_LARGE_ROW = 16
 
 
 def hilbert_index(cells: np.ndarray, bits: int) -> np.ndarray:
@@ -65,12 +67,14 @@ def assign_shards(
     dimensions: Sequence[str] = DIMENSIONS,
     bits: int = 6,
     id_column: str = "doc_id",
+    size_column: str | None = None,
 ) -> DataFrame:
     """Add ``curve_index``, ``shard`` and ``slot`` (from 0, without gaps), replacing columns of those names.
 
     The shards' row counts are at most one apart. A dimension may have any ordered type, and gets ``2 ** bits`` cells
     with null in the first. Rows of one cell go by the hash of their ids, so a frequent value spreads over tasks and
     shards like any others. Rows with null or repeated ids each get a slot. An empty table gives an empty one.
+    A ``size_column`` changes no result, but gives the stretches of the curve with large rows more tasks.
     """
     tie_bits = _PLACE_BITS - bits * len(dimensions)
     if shards < 1 or not 16 <= tie_bits < _PLACE_BITS:
@@ -85,11 +89,15 @@ def assign_shards(
         F.struct("*").alias("row"),
         curve_index(cells).alias("curve_index"),
         F.pmod(F.xxhash64(id_column), 2**tie_bits).alias("tie"),
+        (F.col(size_column) if size_column else F.lit(None)).cast("double").alias("size"),
     ).withColumn("place", (F.col("curve_index") * 2**tie_bits + F.col("tie")).cast("double"))
 
     # Stretches of the curve with fixed edges and exact counts let every task number its own rows.
-    places, tasks = materialize(placed.select("place")), task_count(rows.sparkSession)
-    edges = places.approxQuantile("place", [number / tasks for number in range(1, tasks)], 0.1 / tasks)
+    places, tasks = materialize(placed.select("place", "size")), task_count(rows.sparkSession)
+    # The edges share out both the rows and, by drawing rows in proportion to it, their size.
+    draw = F.pmod(F.xxhash64("place"), 1024) / 1024 * _LARGE_ROW * places.agg(F.avg("size")).first()[0]
+    shares, by_size = [number / tasks for number in range(1, tasks)], places.where(draw < F.col("size"))
+    edges = [edge for counted in (places, by_size) for edge in counted.approxQuantile("place", shares, 0.1 / tasks)]
     splits = sorted({-1.0, 0.0, *edges, 2.0**_PLACE_BITS})
     stretches = Bucketizer(splits=splits, inputCol="place", outputCol="stretch")
     sizes = dict(stretches.transform(places).groupBy("stretch").count().collect())
@@ -121,7 +129,7 @@ def shard_documents(spark: SparkSession, data_dir: str, output_dir: str | None =
     A null text has no bytes, so its size is 1 and its checksum 0. Existing outputs are an error.
     """
     folder = output_folder(spark, output_dir, "shard_documents")
-    sharded = assign_shards(spark.read.parquet(f"{data_dir}/documents.parquet"), shards)
+    sharded = assign_shards(spark.read.parquet(f"{data_dir}/documents.parquet"), shards, size_column="n_chars")
     sharded.sortWithinPartitions("shard", "slot").write.parquet(
         f"{folder}/shards", partitionBy="shard", compression="zstd"
     )
