@@ -33,10 +33,10 @@ def is_json_document(text: Column | str) -> Column:
 
 
 def _is_complete(text: Column | str, opening: str) -> Column:
-    # In a list, the text is followed directly by its own digest only if it is one whole value: it cannot forge that.
-    digest = F.md5(text)
-    values = read_json(F.concat(F.lit("["), text, F.lit(',"'), digest, F.lit('"]')), "array<string>")
-    return F.coalesce(F.rlike(text, F.lit(rf"^\s*{opening}")) & (F.get(values, 1) == digest), F.lit(False))
+    # Only one whole value can stand both as a member of an object and as the sole entry of a list.
+    as_member = read_json(F.concat(F.lit('{"document":'), text, F.lit(',"reached_end":true}')), "reached_end boolean")
+    as_entry = F.json_array_length(F.concat(F.lit("["), text, F.lit("]"))) == 1
+    return F.coalesce(F.rlike(text, F.lit(rf"^\s*{opening}")) & as_member["reached_end"] & as_entry, F.lit(False))
 
 
 def read_json_records(text: Column | str, schema: str) -> Column:
