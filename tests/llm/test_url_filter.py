@@ -104,6 +104,13 @@ def test_verdicts_equal_a_replay_of_the_log_for_each_capture(spark):
     assert found == Counter((*capture, *replayed(*capture)) for capture in captures)
 
 
+def test_a_pattern_with_a_very_long_history(spark):
+    entries = [("l", "a.example", ("block", "allow", "remove")[number % 3], number, None) for number in range(60_000)]
+    rows = judged(spark, [("http://a.example/", number) for number in range(0, 60_000, 7)], entries)
+    expected = {number: ("blocked", "allowed", "unlisted")[number % 3] for number in range(0, 60_000, 7)}
+    assert {row.time: row.verdict for row in rows} == expected
+
+
 def test_empty_lists_and_empty_crawls(spark):
     assert [row.verdict for row in judged(spark, [("http://a.example/", 1)], [])] == ["unlisted"]
     assert judged(spark, [], [("l", "a.example", "block", 1, None)]) == []

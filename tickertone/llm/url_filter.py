@@ -90,17 +90,8 @@ def judge_captures(
             {"n_labels": F.size(F.split(parts[0], r"\.")), "n_segments": F.size(parts) - 1}
         )
     )
-    # Each time an interval of a pattern begins: all its intervals in force, one per list at most.
     is_allowed = (F.col("action") == "allow").alias("is_allowed")
     entry = F.struct("n_labels", "n_segments", is_allowed, "list_name", "pattern", "valid_from", "valid_to")
-    timeline = (
-        intervals.select("pattern", F.col("valid_from").alias("time"))
-        .distinct()
-        .join(intervals, "pattern")
-        .where((F.col("valid_from") <= F.col("time")) & F.coalesce(F.col("time") < F.col("valid_to"), F.lit(True)))
-        .groupBy("pattern", "time")
-        .agg(F.collect_list(entry).alias("in_force"))
-    )
 
     # No pattern looks deeper into an address than this, so captures that agree that far are judged together.
     fewest_labels, most_labels, most_segments = (
@@ -133,20 +124,28 @@ def judge_captures(
     counts = lookups.groupBy("pattern").count().where(F.col("count") > share)
     hot = F.broadcast(counts.select("pattern", F.ceil(F.col("count") / share).alias("salts")))
     salts = F.coalesce("salts", F.lit(1))
-    changes = timeline.join(hot, "pattern", "left").withColumn("salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    beginnings = intervals.join(hot, "pattern", "left").select(
+        "pattern",
+        F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"),
+        "list_name",
+        F.col("valid_from").alias("time"),
+        entry.alias("entry"),
+    )
+
+    # The as-of join. A list's intervals for one pattern never overlap, so only the last one to begin can still hold.
     so_far = (
-        Window.partitionBy("pattern", "salt")
+        Window.partitionBy("pattern", "salt", "list_name")
         .orderBy("time", F.col("visit").isNotNull())
         .rowsBetween(Window.unboundedPreceding, Window.currentRow)
     )
-    unexpired = F.filter("in_force", lambda each: F.coalesce(F.col("time") < each["valid_to"], F.lit(True)))
     decisions = materialize(
         lookups.join(hot, "pattern", "left")
-        .withColumn("salt", F.pmod(F.xxhash64("visit"), salts))
-        .unionByName(changes, allowMissingColumns=True)
-        .withColumn("in_force", F.last("in_force", ignorenulls=True).over(so_far))
-        .where(F.col("visit").isNotNull())
-        .select("visit", F.explode(unexpired).alias("entry"))
+        .select("pattern", F.pmod(F.xxhash64("visit"), salts).alias("salt"), "time", "visit")
+        .join(beginnings.select("pattern", "salt", "list_name").distinct(), ["pattern", "salt"])
+        .unionByName(beginnings, allowMissingColumns=True)
+        .withColumn("entry", F.last("entry", ignorenulls=True).over(so_far))
+        .where(F.col("visit").isNotNull() & F.col("entry").isNotNull())
+        .where(F.col("entry.valid_to").isNull() | (F.col("time") < F.col("entry.valid_to")))
         .groupBy("visit")
         .agg(F.max("entry").alias("entry"))
     )
