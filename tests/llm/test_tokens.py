@@ -199,6 +199,13 @@ def test_a_store_ranks_by_frequency_reads_by_range_and_ignores_stray_files(spark
         token_files.write_token_files(documents.limit(1), path)
 
 
+def test_the_number_of_files_grows_with_the_corpus(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(token_files, "DOCUMENTS_PER_FILE", 10)
+    documents = spark.createDataFrame(pa.table({"doc_id": range(120), "text": ["a few words"] * 120}))
+    token_files.write_token_files(documents.coalesce(1), str(tmp_path / "store"))
+    assert len(list((tmp_path / "store/data").iterdir())) == 12
+
+
 @pytest.mark.parametrize("job", [tokenization.bpe_round_trip, packing.pack_documents, token_files.export_token_files])
 def test_an_empty_table_gives_no_rows(spark, corpus_folder, job):
     assert job(spark, corpus_folder()).collect() == []

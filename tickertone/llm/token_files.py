@@ -14,6 +14,7 @@ A store is a folder of three parts:
             successful task attempts, so what a lost executor leaves behind is never read.
 """
 
+import math
 import struct
 from collections.abc import Iterable, Iterator
 
@@ -30,6 +31,7 @@ from tickertone.sources import folders
 MAGIC = b"TOK1"
 HEADER = "<4sIQQ"
 BLOCK_TOKENS = 1 << 20
+DOCUMENTS_PER_FILE = 200_000
 BLOCKS_SCHEMA = "file string, position long, size long, first_id long, last_id long, start long, n_tokens long"
 
 # For each control byte, which of the 16 bytes of its four 32-bit values are stored.
@@ -87,12 +89,14 @@ def write_token_files(
 ) -> None:
     """Tokenise every text, append ``end_id``, and write a new store of up to ``files`` files at ``path``.
 
-    ``files`` defaults to the session's number of shuffle partitions. A null or empty text is the end id alone. Null
-    ids come first. Rows with equal ids all stay, next to each other. Ids of equal frequency rank in ascending order.
-    Other columns are ignored, and an empty table gives a store without blocks. An existing store is an error.
+    By default there is a file per ``DOCUMENTS_PER_FILE``, and at least one per shuffle partition of the session.
+    A null or empty text is the end id alone. Null ids come first. Rows with equal ids all stay, next to each other.
+    Ids of equal frequency rank in ascending order. Other columns are ignored, and an empty table gives a store without
+    blocks. An existing store is an error.
     """
     spark = documents.sparkSession
-    files, data_path = files or task_count(spark), folders.qualified(spark, f"{path}/data")
+    files = files or max(task_count(spark), math.ceil(documents.count() / DOCUMENTS_PER_FILE))
+    data_path = folders.qualified(spark, f"{path}/data")
     shared = SharedVocabulary(spark, vocabulary, LibraryEncoder)
     id_count = max(shared.memo().encoder.size, end_id + 1)
     id_type = np.min_scalar_type(id_count - 1)
