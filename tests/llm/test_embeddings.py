@@ -6,6 +6,8 @@ from collections import Counter
 import numpy as np
 import pyarrow.parquet as pq
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.test_jaccard import components_of
 from tickertone.llm import embeddings
@@ -117,11 +119,23 @@ def test_fewer_candidates_than_k_are_all_returned(spark, corpus_folder):
 def test_the_bound_stops_the_search_early():
     matrix = np.floor(np.random.default_rng(4).normal(scale=100, size=(20_000, 4)))
     lists, query = SortedLists(np.arange(len(matrix)), matrix), np.array([3.0, -2.0, 1.0, 0.0])
-    ids, _ = lists.top(query, 5, None)
+    _, ids, _ = lists.top(np.array([-1]), query[None], 5)
     assert ids.tolist() == np.argsort(-(matrix @ query), kind="stable")[:5].tolist()
     assert lists.rows_scored < len(matrix) / 4
 
 
+@settings(deadline=None, max_examples=300)
+@given(st.integers(0, 2**32), st.integers(1, 200), st.integers(1, 4), st.integers(1, 6), st.sampled_from([1, 3, 50]))
+def test_queries_that_walk_together_each_get_their_own_best(seed, n_rows, width, k, largest):
+    rng = np.random.default_rng(seed)
+    matrix = rng.integers(-largest, largest + 1, (n_rows, width)).astype(np.float32)
+    asking = np.unique(rng.integers(0, n_rows, rng.integers(1, 6)))
+    owners, ids, scores = SortedLists(np.arange(n_rows), matrix).top(asking, matrix[asking], k)
+    rows = list(enumerate((matrix / 256).tolist()))
+    expected = brute_force_top([rows[number] for number in asking], rows, k)
+    assert list(zip(asking[owners], ids, scores)) == [(query, vec_id, score) for query, _, vec_id, score in expected]
+
+
 @pytest.mark.parametrize("job", [embeddings.deduplicate_embeddings, embeddings.search_embeddings])
 def test_an_empty_table_gives_no_rows(spark, corpus_folder, job):
     assert job(spark, corpus_folder()).collect() == []

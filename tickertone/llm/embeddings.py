@@ -17,7 +17,11 @@ from tickertone.llm.components import connected_components, smallest_reachable
 
 TILE_ROWS = 1024
 INDEX_ROWS = 32_768
-QUERY_ROWS = 1024
+QUERY_ROWS = 32_768
+
+# These bound the scores that a search holds at one time.
+_QUERIES_AT_ONCE = 1024
+_LONGEST_STRIDE = 2048
 
 # The 240 shortest vectors of E8. They lead from a lattice point to the points whose cells share a face with its own.
 E8_ROOTS = np.array(
@@ -240,37 +244,51 @@ class SortedLists:
 
     def __init__(self, ids: np.ndarray, matrix: np.ndarray):
         self._ids, self._matrix = ids, matrix
-        ascending = np.argsort(matrix.T, axis=1).astype(np.int32)
-        self._lists = np.stack([ascending, ascending[:, ::-1]])
+        lists = np.argsort(np.ascontiguousarray(matrix.T), axis=1)
+        self._values = np.take_along_axis(matrix.T, lists, axis=1)
+        self._places = np.empty(lists.shape, np.int32)
+        np.put_along_axis(self._places, lists, np.arange(len(ids)), axis=1)
         self.rows_scored = 0
 
-    def top(self, query: np.ndarray, k: int, excluded_id: int | None) -> tuple[np.ndarray, np.ndarray]:
-        """The ids and inner products of the best ``k`` rows, by the threshold algorithm (Fagin, Lotem and Naor, 2003).
+    def top(self, query_ids: np.ndarray, queries: np.ndarray, k: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Each query's best ``k`` rows under another id, by the threshold algorithm (Fagin, Lotem and Naor, 2003).
 
-        Each list is read from the end that the query's sign favours, in strides that double, and every new row gets
-        its full score. No unread row can beat the sum of the last values read, so the search stops once the kth best
-        is above that bound. Equal to it is not enough, since an unread row might win the tie.
+        The queries walk down the lists together, from every end that one of their signs favours, and a row gets its
+        full score where it is first met. No unread row can beat a query's product with the values at the depth
+        reached, so the query stops once its kth best is above that bound. Equal to it is not enough, since an unread
+        row might win the tie. Returns the query's number, the row's id and the inner product, best first per query.
         """
-        dimensions, direction = np.arange(len(query)), (query > 0).astype(int)
-        unread = self._ids != excluded_id
-        best, scores, depth = np.empty(0, int), np.empty(0, self._matrix.dtype), 0
-        while unread.any():
-            stride = self._lists[direction, dimensions, depth : 2 * depth + k]
-            depth += stride.shape[1]
-            is_new = np.zeros_like(unread)
-            is_new[stride] = True
-            new = np.flatnonzero(is_new & unread)
-            unread[new] = False
-            self.rows_scored += len(new)
-            new_scores = self._matrix.take(new, axis=0) @ query
-            if len(best) == k:
-                new, new_scores = new[new_scores >= scores[-1]], new_scores[new_scores >= scores[-1]]
-            best, scores = np.append(best, new), np.append(scores, new_scores)
-            order = np.lexsort((best, -scores))[:k]
-            best, scores = best[order], scores[order]
-            if len(best) == k and scores[-1] > self._matrix[stride[:, -1], dimensions] @ query:
-                break
-        return self._ids[best], scores
+        last, no_row = len(self._ids) - 1, len(self._ids)
+        from_bottom = self._places[(queries < 0).any(axis=0)].min(axis=0, initial=last)
+        from_top = last - self._places[(queries > 0).any(axis=0)].max(axis=0, initial=0)
+        met_at = np.minimum(from_bottom, from_top)
+        unread, stride = np.argsort(met_at, kind="stable"), k
+        score_type = self._matrix.dtype if self._matrix.dtype.kind == "f" else object
+        best_rows, best_scores = np.full((len(queries), k), no_row), np.full((len(queries), k), -np.inf, score_type)
+        searching = np.arange(len(queries))
+        while len(searching) and len(unread):
+            new, unread, stride = unread[:stride], unread[stride:], min(2 * stride, _LONGEST_STRIDE)
+            asking = queries[searching]
+            products = asking @ self._matrix[new].T
+            self.rows_scored += products.size
+
+            asker, column = np.divmod(np.flatnonzero(products >= best_scores[searching, -1:]), len(new))
+            owners, rows, scores = searching[asker], new[column], products[asker, column]
+            beats_kth = (scores > best_scores[owners, -1]) | (rows < best_rows[owners, -1])
+            enters = beats_kth & (self._ids[rows] != query_ids[owners])
+            owners = np.append(searching.repeat(k), owners[enters])
+            rows = np.append(best_rows[searching], rows[enters])
+            scores = np.append(best_scores[searching], scores[enters])
+            order = np.lexsort((rows, -scores, owners))
+            kept = order[owners[order].searchsorted(searching)[:, None] + np.arange(k)]
+            best_rows[searching], best_scores[searching] = rows[kept], scores[kept]
+
+            if len(unread):
+                depth = met_at[unread[0]]
+                frontier = np.where(asking > 0, self._values[:, last - depth], self._values[:, depth])
+                searching = searching[best_scores[searching, -1] <= (asking * frontier).sum(axis=1)]
+        is_filled = best_rows != no_row
+        return np.nonzero(is_filled)[0], self._ids[best_rows[is_filled]], best_scores[is_filled]
 
 
 def _quantised(matrices: list[np.ndarray], scale: int) -> list[np.ndarray]:
@@ -296,7 +314,8 @@ def top_inner_products(
     """``query_id``, ``rank``, ``vec_id`` and ``score`` of each query's ``k`` best rows under another id, exactly.
 
     Components become ``floor(scale * x)``, the score is their inner product, and ties go to the smaller id. Each block
-    of up to about ``index_rows`` rows answers each block of ``query_rows`` queries, and their best are merged.
+    of up to about ``index_rows`` rows answers each block of ``query_rows`` queries, and their best are merged. Either
+    side is shuffled once for each block of the other, so blocks of equal size move the least data.
 
     Rows take no part if their id or vector is null, or a component is null or not finite. A shorter vector ends in
     zeros. A repeated query is answered once, while a repeated candidate can take several ranks. A score beyond the
@@ -319,19 +338,21 @@ def top_inner_products(
     query_blocks = max(math.ceil(cores / index_blocks), math.ceil(queries.count() / query_rows))
 
     def search(questions: pa.Table, block: pa.Table) -> pa.Table:
-        answers = {"query_id": [], "query_hash": [], "vec_id": [], "score": []}
-        if len(questions) and len(block):
-            block = block.take(np.repeat(np.arange(len(block)), block["repeats"])).sort_by("id")
-            width = max(1, *(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (questions, block)))
-            vectors, matrix = _quantised([_matrix(side["vector"], width) for side in (questions, block)], scale)
-            lists = SortedLists(block["id"].to_numpy(), matrix)
-            for question, vector in zip(questions.select(["id", "hash"]).to_pylist(), vectors):
-                ids, scores = lists.top(vector, k, question["id"])
-                answers["query_id"] += [question["id"]] * len(ids)
-                answers["query_hash"] += [question["hash"]] * len(ids)
-                answers["vec_id"] += ids.tolist()
-                answers["score"] += [max(-(2**63), min(int(score), 2**63 - 1)) for score in scores]
-        return pa.table({name: pa.array(values, pa.int64()) for name, values in answers.items()})
+        schema = pa.schema(dict.fromkeys(["query_id", "query_hash", "vec_id", "score"], pa.int64()))
+        if not (len(questions) and len(block)):
+            return schema.empty_table()
+        block = block.take(np.repeat(np.arange(len(block)), block["repeats"])).sort_by("id")
+        width = max(1, *(pc.max(pc.list_value_length(side["vector"])).as_py() for side in (questions, block)))
+        vectors, matrix = _quantised([_matrix(side["vector"], width) for side in (questions, block)], scale)
+        lists, answers = SortedLists(block["id"].to_numpy(), matrix), []
+        query_ids, hashes = questions["id"].to_numpy(), questions["hash"].to_numpy()
+        for first in range(0, len(questions), _QUERIES_AT_ONCE):
+            batch = slice(first, first + _QUERIES_AT_ONCE)
+            owners, ids, scores = lists.top(query_ids[batch], vectors[batch], k)
+            scores = [max(-(2**63), min(int(score), 2**63 - 1)) for score in scores]
+            found = [query_ids[batch][owners], hashes[batch][owners], ids, scores]
+            answers.append(pa.record_batch(found, schema=schema))
+        return pa.Table.from_batches(answers)
 
     # Tile i * query_blocks + j sets index block i against query block j.
     tiles, row_hash = index_blocks * query_blocks, F.xxhash64("id", "vector")
