@@ -8,9 +8,9 @@ import pytest
 from tests import formulas, parsers
 from tests.odd_tables import ODD_TEXTS
 from tests.support import assert_same_rows, day, read_json, read_rows, read_table, records, run_sql, utc, write_tables
-from tickertone.operators.collection import newest_mentions
 from tickertone.operators.keywords import mentions
 from tickertone.plans import collection
+from tickertone.plans.collection import newest_mentions
 from tickertone.sources import landing
 from tickertone.sources.dated_table import DatedTable
 from tickertone.sources.sinks import write_csv

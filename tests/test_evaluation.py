@@ -6,7 +6,7 @@ from tests.parsers import document, number
 from tests.support import assert_same_rows, read_json, read_rows
 from tickertone.operators.metrics import area_under_roc
 from tickertone.plans import evaluation
-from tickertone.sources.run_reports import METRICS
+from tickertone.plans.evaluation import METRICS
 
 
 def bodies(data_dir, kind, shape=dict):

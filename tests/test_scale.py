@@ -12,13 +12,14 @@ from pyspark.sql import functions as F
 from tests.support import assert_same_rows, read_table, run_sql
 from tickertone.cluster import output_folder, shared_folder
 from tickertone.operators import feature_sets, ranking
-from tickertone.operators.collection import newest_matches
 from tickertone.operators.keywords import mentions
 from tickertone.operators.lexicon import with_lexicon_scores
 from tickertone.operators.lookup import with_entries
 from tickertone.operators.posts import attach_labels
 from tickertone.plans import collection, dashboard, datasets, evaluation, features, indicators, text
-from tickertone.sources import landing, providers
+from tickertone.plans.collection import newest_matches
+from tickertone.plans.ingestion import provider_bars
+from tickertone.sources import landing
 
 
 def plan_of(rows) -> str:
@@ -91,7 +92,7 @@ def test_parsing_and_scoring_need_no_shuffle(spark, odd_dir):
         read_table(spark, odd_dir, name) for name in ("posts", "raw_files", "provider_responses")
     )
     scored = with_lexicon_scores(posts, read_table(spark, odd_dir, "lexicon"))
-    for rows in (scored, landing.dump_posts(files), landing.snapshot_bars(files), providers.provider_bars(responses)):
+    for rows in (scored, landing.dump_posts(files), landing.snapshot_bars(files), provider_bars(responses)):
         assert "Exchange" not in plan_of(rows)
 
 

@@ -18,7 +18,7 @@ from tickertone.functions.sentiment import LABELS
 from tickertone.functions.text import clean_financial, spaced_tokens
 from tickertone.models.linear import fit_logistic
 from tickertone.models.pooled import Training
-from tickertone.models.text import bayes_search, logistic_search
+from tickertone.models.text.bayes import GRIDS, tune_variants
 from tickertone.models.text.sentiment import SentimentScorer
 from tickertone.models.text.suite import TEXT_MODELS
 from tickertone.operators.lexicon import with_content_tokens
@@ -131,12 +131,12 @@ def test_scorers_are_compared_on_the_held_out_messages(spark, data_dir, tmp_path
 def test_variants_are_tuned_and_stored(spark, market_dir, tmp_path):
     results = {row["variant"]: row for row in records(sentiment.train_bayes_variants(spark, market_dir, tmp_path))}
     sizes = pd.DataFrame(run_sql("combined_corpora", market_dir))["label"].value_counts()
-    assert set(results) == set(bayes_search.GRIDS)
+    assert set(results) == set(GRIDS)
     messages = read_table(spark, market_dir, "labelled_corpus").select("row_id", "text").dropna()
     as_trained = with_content_tokens(messages, read_table(spark, market_dir, "lexicon"), clean_financial("text"))
     for variant, result in results.items():
         assert (result["n_train"], result["n_train"] + result["n_test"]) == ((4 * sizes // 5).sum(), sizes.sum())
-        assert json.loads(result["best_params"]) in bayes_search.GRIDS[variant]
+        assert json.loads(result["best_params"]) in GRIDS[variant]
         assert result["cv_mean"] == pytest.approx(result["accuracy"], abs=0.05)
         stored = SentimentScorer.load(spark, f"{tmp_path}/models/{variant}")
         assert (stored.name, stored.classifier.labels) == (variant, list(LABELS))
@@ -150,8 +150,8 @@ def test_a_failing_variant_does_not_stop_the_others(spark, odd_dir):
     messages = split_messages(odd_dir)
     rows = records(messages[["label", "fold", "tokens"]].astype({"fold": "Int32"}))
     documents = spark.createDataFrame(rows, "label string, fold int, tokens array<string>")
-    grids = bayes_search.GRIDS | {"bernoulli": [{"no_such_setting": 1}]}
-    *tuned, failed = bayes_search.tune_variants(documents, CLEAN_TEXT_RULES, grids)
+    grids = GRIDS | {"bernoulli": [{"no_such_setting": 1}]}
+    *tuned, failed = tune_variants(documents, CLEAN_TEXT_RULES, grids)
     assert (failed.result["variant"], failed.model, len(tuned)) == ("bernoulli", None, 2)
     training, test = messages.query("split == 'train'"), messages.query("split == 'test'")
     for variant in tuned:
@@ -217,8 +217,8 @@ def test_a_folder_of_csv_files_trains_a_model_that_the_scoring_jobs_load(spark,
 
 
 def test_the_search_covers_every_setting(spark, market_dir, tmp_path):
-    assert len(set(logistic_search.TextGrid().settings())) == 648
-    grid = logistic_search.TextGrid(max_ngram=(1,), min_df=(2,))
+    assert len(set(text_models.TextGrid().settings())) == 648
+    grid = text_models.TextGrid(max_ngram=(1,), min_df=(2,))
     results = text_models.tune_text_logistic(spark, market_dir, tmp_path, grid).toPandas()
     (best,) = records(results.query("is_best"))
     assert len(results.drop_duplicates(list(results.columns[:6]))) == len(results) == len(grid.settings())
@@ -237,8 +237,8 @@ def test_the_search_agrees_with_exact_fits_under_both_penalties(spark):
     messages["label"] = [int(numbers.mean() + rng.normal(0, 3) > 15) for numbers in words]
     messages["tokens"] = [[f"w{number}" for number in numbers] for numbers in words]
     documents = spark.createDataFrame(records(messages), "row_id bigint, fold int, label int, tokens array<string>")
-    grid = logistic_search.TextGrid((20, 90), (1, 3), (4,), (14, 100), (1.0,), ("l1", "l2"))
-    for row in logistic_search.search(documents, grid, Training(partitions=2))[0].collect():
+    grid = text_models.TextGrid((20, 90), (1, 3), (4,), (14, 100), (1.0,), ("l1", "l2"))
+    for row in text_models.search(documents, grid, Training(partitions=2))[0].collect():
         accuracies = []
         for _, held_out in messages.groupby("fold"):
             rest = messages.drop(held_out.index)

@@ -1,10 +1,9 @@
-"""Daily bars and quotes."""
+"""Choosing among the versions of a daily bar: reloads, and the answers of several providers."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tickertone.functions.numbers import finite
-from tickertone.functions.times import SECONDS_PER_DAY
 from tickertone.sources.tables import BAR_KEY, BAR_VALUES
 
 
@@ -28,36 +27,3 @@ def preferred_series(bars: DataFrame, providers: tuple[str, ...]) -> DataFrame:
     chosen = bars.groupBy("symbol").agg(F.max(preference)["response_id"].alias("response_id"))
     served = bars.join(chosen.select("response_id"), "response_id", "left_semi")
     return current_bars(served, "entry_no", (*BAR_KEY, "provider"))
-
-
-def current_quotes(quotes: DataFrame, bars: DataFrame) -> DataFrame:
-    """Each symbol's price and daily change: from its latest quote with a price, or else from its last bar."""
-    fields = {"price": "c", "high": "h", "low": "l", "open": "o", "previous_close": "pc"}
-    live = (
-        quotes.where(finite("c").isNotNull())
-        .groupBy("symbol")
-        .agg(
-            F.lit("quote").alias("source"),
-            *[F.max_by(finite(field), "polled_at").alias(name) for name, field in fields.items()],
-            F.max_by("t", "polled_at").alias("epoch_seconds"),
-        )
-    )
-    newest_first = Window.partitionBy("symbol").orderBy(F.desc("trade_date"))
-    has_previous = F.lead("trade_date").over(newest_first).isNotNull()
-    previous_close = F.when(has_previous, F.lead("close").over(newest_first)).otherwise(F.col("close"))
-    from_bars = (
-        bars.withColumns({"age": F.row_number().over(newest_first), "previous_close": previous_close})
-        .where(F.col("age") == 1)
-        .join(live, "symbol", "left_anti")
-        .select(
-            "symbol",
-            F.lit("bar").alias("source"),
-            F.col("close").alias("price"),
-            "high",
-            "low",
-            "open",
-            "previous_close",
-            (F.unix_date("trade_date").cast("long") * SECONDS_PER_DAY).alias("epoch_seconds"),
-        )
-    )
-    return live.unionByName(from_bars).withColumn("daily_change", F.col("price") - F.col("previous_close"))

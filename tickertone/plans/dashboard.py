@@ -1,31 +1,102 @@
 """The figures that a dashboard shows about the collected data."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
 
-from tickertone.operators.bars import current_quotes
-from tickertone.operators.statistics import summarise_bars, summarise_features, summarise_posts
+from tickertone.functions.numbers import finite
+from tickertone.functions.times import SECONDS_PER_DAY
 from tickertone.plans.inputs import read_bars, read_features
 from tickertone.sources.tables import POSTS, QUOTES, WATCHLIST
 
 
+def _per_symbol_and_total(rows: DataFrame, *figures: Column) -> DataFrame:
+    """Unlike a rollup, this keeps the total row when there are no rows."""
+    per_symbol = rows.groupBy("symbol").agg(*figures).select(F.lit("symbol").alias("scope"), "*")
+    return per_symbol.union(rows.agg(*figures).select(F.lit("total"), F.lit(""), "*"))
+
+
 def latest_quotes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each symbol's current price and daily change, from its live quotes or else from its last bar."""
     quotes = spark.read.schema(QUOTES).parquet(f"{data_dir}/quotes.parquet")
-    return current_quotes(quotes, read_bars(spark, data_dir))
+    bars = read_bars(spark, data_dir)
+    fields = {"price": "c", "high": "h", "low": "l", "open": "o", "previous_close": "pc"}
+    live = (
+        quotes.where(finite("c").isNotNull())
+        .groupBy("symbol")
+        .agg(
+            F.lit("quote").alias("source"),
+            *[F.max_by(finite(field), "polled_at").alias(name) for name, field in fields.items()],
+            F.max_by("t", "polled_at").alias("epoch_seconds"),
+        )
+    )
+    newest_first = Window.partitionBy("symbol").orderBy(F.desc("trade_date"))
+    has_previous = F.lead("trade_date").over(newest_first).isNotNull()
+    previous_close = F.when(has_previous, F.lead("close").over(newest_first)).otherwise(F.col("close"))
+    from_bars = (
+        bars.withColumns({"age": F.row_number().over(newest_first), "previous_close": previous_close})
+        .where(F.col("age") == 1)
+        .join(live, "symbol", "left_anti")
+        .select(
+            "symbol",
+            F.lit("bar").alias("source"),
+            F.col("close").alias("price"),
+            "high",
+            "low",
+            "open",
+            "previous_close",
+            (F.unix_date("trade_date").cast("long") * SECONDS_PER_DAY).alias("epoch_seconds"),
+        )
+    )
+    return live.unionByName(from_bars).withColumn("daily_change", F.col("price") - F.col("previous_close"))
 
 
 def bar_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Size, date range and the spread of close and volume of the price history, per symbol and in total."""
-    return summarise_bars(read_bars(spark, data_dir))
+    bars = read_bars(spark, data_dir)
+    aggregates = {"avg": F.avg, "min": F.min, "max": F.max, "std": F.stddev_samp}
+    return _per_symbol_and_total(
+        bars,
+        F.count("*").alias("bar_count"),
+        F.count_distinct("symbol").alias("symbol_count"),
+        F.min("trade_date").alias("first_date"),
+        F.max("trade_date").alias("last_date"),
+        *[
+            aggregate(column).alias(f"{name}_{column}")
+            for column in ("close", "volume")
+            for name, aggregate in aggregates.items()
+        ],
+    )
 
 
 def post_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts, engagement and languages of all fetched posts, per symbol and in total."""
+    """Counts, engagement and languages of all fetched posts, per symbol and in total. Silent symbols report zeros."""
     posts = spark.read.schema(POSTS).parquet(f"{data_dir}/posts.parquet")
     watchlist = spark.read.schema(WATCHLIST).parquet(f"{data_dir}/watchlist.parquet")
-    return summarise_posts(posts, watchlist)
+    per_language = posts.groupBy("symbol", F.coalesce("lang", F.lit("unknown")).alias("lang")).agg(
+        F.count("*").alias("posts"),
+        F.sum(F.col("like_count").cast("double")).alias("likes"),
+        F.sum(F.col("retweet_count").cast("double")).alias("retweets"),
+    )
+    return _per_symbol_and_total(
+        per_language.unionByName(watchlist.select("symbol"), allowMissingColumns=True),
+        F.count_distinct("symbol").alias("symbol_count"),
+        F.coalesce(F.sum("posts"), F.lit(0)).alias("post_count"),
+        F.coalesce(F.sum("likes") / F.sum("posts"), F.lit(0)).alias("avg_likes"),
+        F.coalesce(F.sum("retweets") / F.sum("posts"), F.lit(0)).alias("avg_retweets"),
+        F.sort_array(F.collect_set("lang")).alias("languages"),
+    )
 
 
 def symbol_overview(spark: SparkSession, data_dir: str, features_path: str | None = None) -> DataFrame:
     """Time range, mean sentiment and price range of each symbol's rows in the feature table."""
-    return summarise_features(read_features(spark, data_dir, features_path))
+    features = read_features(spark, data_dir, features_path)
+    is_constant = (F.count("close") > 1) & (F.min("close") == F.max("close"))
+    return features.groupBy("symbol").agg(
+        F.count("*").alias("bucket_count"),
+        F.min("bucket_start").alias("first_bucket"),
+        F.max("bucket_start").alias("last_bucket"),
+        F.avg("avg_sentiment").alias("mean_sentiment"),
+        F.min("close").alias("min_close"),
+        F.max("close").alias("max_close"),
+        F.when(is_constant, 0).otherwise(F.stddev_samp("close")).alias("std_close"),
+    )

@@ -6,17 +6,29 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickertone.cluster import materialize, output_folder, run_together
-from tickertone.functions.json import is_json_object, read_json
+from tickertone.functions.arrays import last_per_key
+from tickertone.functions.json import is_json_list, is_json_object, json_member, json_number, json_string, read_json
 from tickertone.functions.numbers import finite
 from tickertone.operators import comparison, metrics
 from tickertone.plans.forecasts import backtest_arimax
 from tickertone.plans.pooled_models import train_direction_suite
 from tickertone.plans.sentiment import train_bayes_sentiment
 from tickertone.plans.symbol_models import train_sequence_with_sentiment, train_symbol_logistic
-from tickertone.sources import folders, run_reports
+from tickertone.sources import folders
 from tickertone.sources.sinks import write_csv, write_json
 from tickertone.sources.tables import PREDICTIONS, RUN_REPORTS, small_table
 
+METRICS = ("accuracy", "precision", "recall", "f1", "cv_mean", "cv_std", "rmse")
+
+_SCHEMAS = {
+    "classification": "results map<string, variant>",
+    "text_model": ", ".join(f"{name} variant" for name in (*METRICS, "f1_weighted")),
+    "forecast": "array<variant>",
+    "symbol_model": """
+        symbol variant, model_type variant, status variant, accuracy variant, auc_score variant,
+        feature_importance map<string, variant>""",
+}
+
 _PER_SYMBOL = ("model", "task", "symbol")
 
 # The training runs that are compared, by their subfolder: the job, its task, and where it leaves its results.
@@ -29,6 +41,75 @@ TRAINING_RUNS = {
 }
 
 
+def _readable(kind: str) -> Column:
+    return (F.col("kind") == kind) & (is_json_list("body") if kind == "forecast" else is_json_object("body"))
+
+
+def _bodies(reports: DataFrame, kind: str) -> DataFrame:
+    return reports.where(_readable(kind)).withColumn("body", read_json("body", _SCHEMAS[kind]))
+
+
+def unreadable_reports(reports: DataFrame) -> DataFrame:
+    """The reports of a known kind whose body is missing, broken or of the wrong shape."""
+    readable = F.greatest(*map(_readable, _SCHEMAS))
+    reason = F.when(F.col("body").isNull(), "missing").otherwise("malformed").alias("reason")
+    return reports.where(F.col("kind").isin(*_SCHEMAS) & ~readable).select("report_id", "kind", "written_at", reason)
+
+
+def classifier_results(reports: DataFrame) -> DataFrame:
+    """The candidates of every classifier comparison, with their ``position`` as written."""
+
+    def candidate(member: Column, position: Column) -> Column:
+        return F.struct(member["key"].alias("model"), position.alias("position"), member["value"].alias("result"))
+
+    listed = F.transform(F.map_entries("body.results"), candidate)
+    candidates = _bodies(reports, "classification").select("report_id", listed.alias("candidates"))
+    return candidates.select("report_id", F.inline(last_per_key(F.col("candidates"), "model"))).select(
+        "report_id", "model", "position", *_metrics_of("result")
+    )
+
+
+def text_model_results(reports: DataFrame) -> DataFrame:
+    """The figures of every sentiment model run, with its weighted F1 as ``f1``."""
+    figures = [json_number(f"body.{'f1_weighted' if name == 'f1' else name}").alias(name) for name in METRICS]
+    return _bodies(reports, "text_model").select("report_id", *figures)
+
+
+def forecast_results(reports: DataFrame) -> DataFrame:
+    """The figures per symbol of every forecast run; where a run repeats a symbol, its last entry counts."""
+
+    def with_symbol(result: Column) -> Column:
+        symbol = F.coalesce(F.try_variant_get(result, "$.symbol", "string"), F.lit("Unknown"))
+        return F.struct(symbol.alias("symbol"), result.alias("result"))
+
+    entries = F.inline(last_per_key(F.transform("body", with_symbol), "symbol"))
+    results = _bodies(reports, "forecast").select("report_id", entries)
+    return results.select("report_id", "symbol", *_metrics_of("result"))
+
+
+def symbol_model_results(reports: DataFrame) -> DataFrame:
+    """One row per run of a per-symbol model, with its numeric feature importances as an array."""
+
+    def importance(member: Column) -> Column:
+        return F.struct(member["key"].alias("feature"), json_number(member["value"]).alias("importance"))
+
+    importances = last_per_key(F.transform(F.map_entries("body.feature_importance"), importance), "feature")
+    return _bodies(reports, "symbol_model").select(
+        "report_id",
+        "written_at",
+        json_string("body.symbol").alias("symbol"),
+        json_string("body.model_type").alias("model_type"),
+        F.try_variant_get("body.status", "$", "string").alias("status"),
+        json_number("body.accuracy").alias("accuracy"),
+        json_number("body.auc_score").alias("auc"),
+        F.filter(importances, lambda entry: entry["importance"].isNotNull()).alias("importances"),
+    )
+
+
+def _metrics_of(result: str) -> list[Column]:
+    return [json_number(json_member(result, name)).alias(name) for name in METRICS]
+
+
 def _answered(spark: SparkSession, data_dir: str, *tasks: str) -> DataFrame:
     """The logged predictions of ``tasks`` that have both a truth and an answer. Rows logged twice count twice."""
     predictions = spark.read.schema(PREDICTIONS).parquet(f"{data_dir}/predictions.parquet")
@@ -77,20 +158,20 @@ def regression_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
 def model_leaderboard(spark: SparkSession, data_dir: str, target: float = comparison.TARGET_ACCURACY) -> DataFrame:
     """The per-symbol model types ranked by mean accuracy, and whether any symbol reached ``target``."""
     reports = spark.read.schema(RUN_REPORTS).parquet(f"{data_dir}/run_reports.parquet")
-    return comparison.leaderboard(run_reports.symbol_model_results(reports), target)
+    return comparison.leaderboard(symbol_model_results(reports), target)
 
 
 def best_model(spark: SparkSession, data_dir: str) -> DataFrame:
     """The model to deploy from each classifier comparison: the most accurate, ties to the one written first."""
     reports = spark.read.schema(RUN_REPORTS).parquet(f"{data_dir}/run_reports.parquet")
-    candidates = run_reports.classifier_results(reports)
+    candidates = classifier_results(reports)
     return comparison.most_accurate(candidates, "report_id")
 
 
 def top_features(spark: SparkSession, data_dir: str, k: int = 5) -> DataFrame:
     """The ``k`` most important features of every run of a per-symbol model."""
     reports = spark.read.schema(RUN_REPORTS).parquet(f"{data_dir}/run_reports.parquet")
-    runs = run_reports.symbol_model_results(reports)
+    runs = symbol_model_results(reports)
     return comparison.strongest_features(runs, k)
 
 
@@ -102,14 +183,14 @@ def evaluate_all_models(spark: SparkSession, data_dir: str, output_dir: str | No
     folder = output_folder(spark, output_dir, "evaluation")
     reports = spark.read.schema(RUN_REPORTS).parquet(f"{data_dir}/run_reports.parquet")
     kinds = [
-        (run_reports.classifier_results, F.concat("model", F.lit("_classification")), "classification"),
-        (run_reports.text_model_results, F.lit("naive_bayes_sentiment"), "classification"),
-        (run_reports.forecast_results, F.concat(F.lit("arima_"), "symbol"), "regression"),
+        (classifier_results, F.concat("model", F.lit("_classification")), "classification"),
+        (text_model_results, F.lit("naive_bayes_sentiment"), "classification"),
+        (forecast_results, F.concat(F.lit("arima_"), "symbol"), "regression"),
     ]
     results = reduce(
         DataFrame.unionByName,
         [
-            read(reports).select("report_id", name.alias("model"), F.lit(task).alias("task"), *run_reports.METRICS)
+            read(reports).select("report_id", name.alias("model"), F.lit(task).alias("task"), *METRICS)
             for read, name, task in kinds
         ],
     )
@@ -117,7 +198,7 @@ def evaluate_all_models(spark: SparkSession, data_dir: str, output_dir: str | No
         spark,
         [
             partial(write_json, results, f"{folder}/evaluation"),
-            partial(write_json, run_reports.unreadable_reports(reports), f"{folder}/unreadable_reports"),
+            partial(write_json, unreadable_reports(reports), f"{folder}/unreadable_reports"),
         ],
     )
     return results

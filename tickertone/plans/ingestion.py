@@ -1,12 +1,163 @@
-"""Landed files and provider answers, turned into typed tables."""
+"""Landed files and provider answers, turned into typed tables.
 
-from pyspark.sql import DataFrame, SparkSession
+Each of the three price providers has its own JSON shapes and its own way of reporting errors.
+"""
+
+from functools import reduce
+from operator import and_
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tickertone.cluster import output_folder, spread
-from tickertone.sources import corpus, landing, providers
+from tickertone.functions.arrays import last_per_key, once
+from tickertone.functions.json import (
+    is_json_document,
+    is_json_list,
+    is_json_object,
+    json_number,
+    json_string,
+    read_json,
+    read_json_records,
+)
+from tickertone.functions.numbers import parse_number
+from tickertone.functions.times import from_epoch, leading_day, parse_day, parse_time, utc_day, utc_midnight
+from tickertone.sources import corpus, landing
 from tickertone.sources.sinks import write_json, write_parquet
-from tickertone.sources.tables import CORPUS_FILES, PROVIDER_RESPONSES, RAW_FILES
+from tickertone.sources.tables import BAR_VALUES, CORPUS_FILES, PROVIDER_RESPONSES, RAW_FILES
+
+# In order of preference.
+PROVIDERS = ("primary", "secondary", "fallback")
+
+# The top-level keys that mark an answer as an error or a rate-limit notice, and the reason recorded for each.
+NOTICES = {
+    "primary": {"Error Message": "error_message", "Note": "note", "Information": "information"},
+    "secondary": {"error": "error"},
+}
+
+# What the providers call open, high, low, close and volume.
+_KEYED_FIELDS = ("1. open", "2. high", "3. low", "4. close", "5. volume")
+_RECORD_FIELDS = ("Open", "High", "Low", "Close", "Volume")
+
+# The key that makes a profile usable, then the keys of the company's name and industry.
+_PROFILE_KEYS = {"primary": ("Symbol", "Name", "Industry"), "secondary": ("name", "name", "industry")}
+
+_BAR_ENDPOINTS = ("daily", "intraday")
+_RESPONSE = ("response_id", "provider", "fetched_at", "symbol", "endpoint")
+
+
+def _members(names, kind: str) -> str:
+    return "struct<" + ", ".join(f"`{name}`: {kind}" for name in names) + ">"
+
+
+def _notice_key(provider: str) -> Column:
+    """The first of the provider's notice keys that the payload has at its top level."""
+    return F.get(F.array_intersect(F.lit(list(NOTICES[provider])), F.json_object_keys("payload")), 0)
+
+
+def with_verdict(responses: DataFrame) -> DataFrame:
+    """Add ``accepted``, and for the other responses the ``reason`` and the provider's own ``message``."""
+    reasons = {key: reason for notices in NOTICES.values() for key, reason in notices.items()}
+    notices = read_json("payload", _members(reasons, "variant"))
+    is_whole = F.col("whole")
+    notice_key = F.coalesce(*[F.when(is_whole & (F.col("provider") == name), _notice_key(name)) for name in NOTICES])
+    deciding = {key: F.col("notice_key") == key for key in reasons}
+    reason = F.coalesce(F.when(~is_whole, "malformed"), *[F.when(deciding[k], reasons[k]) for k in reasons])
+    message = F.coalesce(*[F.when(deciding[key], json_string(notices[key])) for key in reasons])
+    return (
+        responses.withColumn("whole", is_json_document("payload"))
+        .withColumn("notice_key", notice_key)
+        .withColumns({"accepted": reason.isNull(), "reason": reason, "message": message})
+        .drop("whole", "notice_key")
+    )
+
+
+def _answers(responses: DataFrame, provider: str, *endpoints: str) -> DataFrame:
+    return responses.where((F.col("provider") == provider) & F.col("endpoint").isin(*endpoints))
+
+
+def _object_answers(responses: DataFrame, provider: str, *endpoints: str) -> DataFrame:
+    return _answers(responses, provider, *endpoints).where(is_json_object("payload") & _notice_key(provider).isNull())
+
+
+def _series(name: Column, value_schema: str) -> Column:
+    """The entries of the payload's member ``name``, an object keyed by time."""
+    member = F.try_element_at(read_json("payload", "map<string, string>"), name)
+    return F.map_entries(read_json(member, f"map<string, {value_schema}>"))
+
+
+def _whole_series(time: str, *values: str) -> Column:
+    """A row for each time of ``entries``, or none if any entry is unreadable: a damaged series is not trusted."""
+    readable = F.forall("entries", lambda entry: reduce(and_, [entry[name].isNotNull() for name in (time, *values)]))
+    return F.inline(F.when(readable, last_per_key(F.col("entries"), time)))
+
+
+def keyed_bars(responses: DataFrame) -> DataFrame:
+    """The primary provider's bars: an object that maps each time to five numbers written as text."""
+
+    def bar(entry: Column) -> Column:
+        time = F.coalesce(utc_midnight(parse_day(entry["key"])), parse_time(entry["key"]))
+        values = [parse_number(entry["value"][field]).alias(name) for field, name in zip(_KEYED_FIELDS, BAR_VALUES)]
+        return F.struct(time.alias("bar_time"), *values)
+
+    interval = F.when(F.col("endpoint") == "daily", "Daily").otherwise(F.col("argument"))
+    name = F.concat(F.lit("Time Series ("), interval, F.lit(")"))
+    return (
+        _object_answers(responses, "primary", *_BAR_ENDPOINTS)
+        .withColumn("entries", F.transform(_series(name, _members(_KEYED_FIELDS, "string")), bar))
+        .select(*_RESPONSE, _whole_series("bar_time", *BAR_VALUES))
+    )
+
+
+def array_bars(responses: DataFrame) -> DataFrame:
+    """The secondary provider's bars: parallel lists. Where one runs short, prices equal the close and volume is 0."""
+    schema = "s string, " + ", ".join(f"{name} array<string>" for name in "tohlcv")
+
+    def numbers(name: str) -> Column:
+        return F.transform(F.coalesce(F.col("lists")[name], F.array()), parse_number).alias(name)
+
+    def bar(seconds: Column, i: Column) -> Column:
+        def listed(name: str, default: Column | int) -> Column:
+            return F.when(i < F.size(name), F.col(name)[i]).otherwise(default)
+
+        close = F.col("c")[i]
+        values = [listed("o", close), listed("h", close), listed("l", close), close, listed("v", 0)]
+        named = [value.alias(name) for value, name in zip(values, BAR_VALUES)]
+        return F.struct((i + 1).alias("entry_no"), seconds.alias("seconds"), *named)
+
+    return (
+        _object_answers(responses, "secondary", *_BAR_ENDPOINTS)
+        .withColumn("lists", read_json("payload", schema))
+        .select(*_RESPONSE, "lists.s", *map(numbers, "tohlcv"))
+        .select(*_RESPONSE, F.inline(F.when(F.col("s") == "ok", F.transform(F.slice("t", 1, F.size("c")), bar))))
+        .select(*_RESPONSE, "entry_no", from_epoch(F.col("seconds")).alias("bar_time"), *BAR_VALUES)
+        .where(F.col("bar_time").isNotNull())
+    )
+
+
+def record_bars(responses: DataFrame) -> DataFrame:
+    """The fallback provider's bars: a list of records. A daily bar keeps the day as written, whatever its offset."""
+    schema = _members(("Date", "Datetime", *_RECORD_FIELDS), "variant")
+    day, moment = leading_day(json_string("record.Date")), parse_time(json_string("record.Datetime"))
+    bar_time = F.when(F.col("endpoint") == "daily", utc_midnight(day)).otherwise(moment)
+    return (
+        _answers(responses, "fallback", *_BAR_ENDPOINTS)
+        .where(is_json_list("payload"))
+        .select(*_RESPONSE, F.posexplode(read_json_records("payload", schema)).alias("position", "record"))
+        .select(
+            *_RESPONSE,
+            (F.col("position") + 1).alias("entry_no"),
+            once(bar_time).alias("bar_time"),
+            *[json_number(f"record.{field}").alias(name) for field, name in zip(_RECORD_FIELDS, BAR_VALUES)],
+        )
+        .where(F.col("bar_time").isNotNull())
+    )
+
+
+def provider_bars(responses: DataFrame) -> DataFrame:
+    """The bars of all providers in one table. Keyed bars never repeat a time, so their ``entry_no`` is always 1."""
+    keyed = keyed_bars(responses).withColumn("entry_no", F.lit(1))
+    return keyed.unionByName(array_bars(responses)).unionByName(record_bars(responses))
 
 
 def latest_snapshot_files(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,7 +188,7 @@ def read_corpus_files(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def quarantine(responses: DataFrame, path: str) -> DataFrame:
     """Set the rejected responses aside at ``path``, payloads included, and return all with their verdict."""
-    judged = providers.with_verdict(responses)
+    judged = with_verdict(responses)
     write_parquet(judged.where(~F.col("accepted")).drop("accepted"), path)
     return judged
 
@@ -52,40 +203,88 @@ def quarantine_responses(spark: SparkSession, data_dir: str, output_dir: str | N
 def parse_keyed_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The primary provider's daily and intraday bars. One unreadable time or number voids its response."""
     responses = spark.read.schema(PROVIDER_RESPONSES).parquet(f"{data_dir}/provider_responses.parquet")
-    return providers.keyed_bars(spread(responses)).drop("provider", "fetched_at")
+    return keyed_bars(spread(responses)).drop("provider", "fetched_at")
 
 
 def parse_array_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secondary provider's daily and intraday bars, from parallel lists that may differ in length."""
     responses = spark.read.schema(PROVIDER_RESPONSES).parquet(f"{data_dir}/provider_responses.parquet")
-    return providers.array_bars(spread(responses)).drop("provider", "fetched_at")
+    return array_bars(spread(responses)).drop("provider", "fetched_at")
 
 
 def parse_record_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The fallback provider's daily and intraday bars under the common column names, without dividends or splits."""
     responses = spark.read.schema(PROVIDER_RESPONSES).parquet(f"{data_dir}/provider_responses.parquet")
-    return providers.record_bars(spread(responses)).drop("provider", "fetched_at")
+    return record_bars(spread(responses)).drop("provider", "fetched_at")
 
 
 def combine_bars(spark: SparkSession, data_dir: str) -> DataFrame:
     """The daily and intraday bars of all providers in one table, each with the response that it came from."""
     responses = spark.read.schema(PROVIDER_RESPONSES).parquet(f"{data_dir}/provider_responses.parquet")
-    return providers.provider_bars(spread(responses))
+    return provider_bars(spread(responses))
 
 
 def parse_indicator_series(spark: SparkSession, data_dir: str) -> DataFrame:
     """The indicator series that a provider supplied, as a long table."""
     responses = spark.read.schema(PROVIDER_RESPONSES).parquet(f"{data_dir}/provider_responses.parquet")
-    return providers.indicator_series(spread(responses))
+
+    def point(entry: Column) -> Column:
+        day, value = parse_day(entry["key"]), parse_number(entry["value"])
+        return F.struct(day.alias("trade_date"), value.alias("indicator_value"))
+
+    return (
+        _object_answers(spread(responses), "primary", "indicator")
+        .withColumn("entries", F.transform(_series(F.col("argument"), "string"), point))
+        .withColumnRenamed("argument", "indicator")
+        .select("response_id", "symbol", "indicator", _whole_series("trade_date", "indicator_value"))
+    )
 
 
 def company_profiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """The usable company profiles of both providers that offer them."""
     responses = spark.read.schema(PROVIDER_RESPONSES).parquet(f"{data_dir}/provider_responses.parquet")
-    return providers.profiles(responses)
+
+    def usable(provider: str, marker: str, name: str, industry: str) -> DataFrame:
+        profile = read_json("payload", _members((name, industry), "variant"))
+        return (
+            _object_answers(responses, provider, "profile")
+            .where(F.array_contains(F.json_object_keys("payload"), marker))
+            .select(
+                "response_id",
+                "provider",
+                "symbol",
+                "fetched_at",
+                json_string(profile[name]).alias("company_name"),
+                json_string(profile[industry]).alias("industry"),
+                F.col("payload").alias("profile"),
+            )
+        )
+
+    return reduce(DataFrame.unionByName, [usable(provider, *keys) for provider, keys in _PROFILE_KEYS.items()])
 
 
 def recent_news(spark: SparkSession, data_dir: str, days_back: int = 7) -> DataFrame:
     """Each symbol's articles of the last days, counted back from its latest fetch and never from the clock."""
     responses = spark.read.schema(PROVIDER_RESPONSES).parquet(f"{data_dir}/provider_responses.parquet")
-    return providers.news(responses, days_back)
+    schema = _members(("id", "datetime", "headline", "source", "url"), "string")
+    latest = (
+        _answers(responses, "secondary", "news")
+        .where(is_json_list("payload"))
+        .groupBy("symbol")
+        .agg(F.max(F.struct("fetched_at", "response_id", "payload")).alias("latest"))
+    )
+    articles = F.posexplode(read_json_records("latest.payload", schema)).alias("position", "article")
+    return (
+        latest.select("symbol", "latest.fetched_at", articles)
+        .withColumn("published_at", from_epoch(parse_number("article.datetime")))
+        .where(F.datediff(utc_day("fetched_at"), utc_day("published_at")).between(0, days_back))
+        .select(
+            "symbol",
+            (F.col("position") + 1).alias("entry_no"),
+            F.col("article.id").try_cast("bigint").alias("article_id"),
+            "published_at",
+            "article.headline",
+            "article.source",
+            "article.url",
+        )
+    )

@@ -5,31 +5,49 @@ Each stream here runs until it has caught up with its input and returns what it
 that it changes; run ``compact_stream_tables`` now and then to merge them.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from datetime import datetime
+from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickertone.cluster import materialize, output_folder
+from tickertone.cluster import materialize, output_folder, run_together
 from tickertone.functions.sentiment import score_of_label
+from tickertone.functions.times import utc_day
 from tickertone.models.text.sentiment import SentimentScorer, store_sentiment_model
 from tickertone.operators import events
 from tickertone.operators.events import EVENT_KEY, Thresholds
+from tickertone.operators.feature_table import FEATURE_COLUMNS, bucket_counts, with_prices, with_rates
+from tickertone.operators.posts import POST_KEY, labels_near
 from tickertone.plans.inputs import read_bars, read_labels, read_messages
-from tickertone.sources import folders
+from tickertone.sources import folders, landing
 from tickertone.sources.tables import POSTS, QUOTES, small_table
-from tickertone.streaming import tables
 from tickertone.streaming.monitor import Callback, MarketMonitor
 from tickertone.streaming.sources import Sink, stream_in_steps, stream_landed_files, stream_table
 from tickertone.streaming.store import LAYOUTS, ChangeLog
+from tickertone.streaming.windows import Baselines, changed_windows
+
+
+def _follow_windows(spark: SparkSession, data_dir: str, sink: Sink, store: Callable[[DataFrame, int], None]) -> None:
+    """Stream the posts until caught up, and give ``store`` the sliding windows that each batch changes."""
+    posts, labels = stream_table(spark, data_dir, "posts"), read_labels(spark, data_dir)
+    seen_posts = ChangeLog(spark, sink.folder, "seen_posts")
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        marks = materialize(batch.distinct())
+        windows = changed_windows(marks, labels, seen_posts, batch_id)
+        run_together(spark, [partial(store, windows, batch_id), partial(seen_posts.append, marks, batch_id)])
+
+    sink.start(events.post_marks(posts).writeStream.foreachBatch(on_batch)).awaitTermination()
 
 
 def stream_sliding_activity(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Each symbol's distinct posts and their mean sentiment over the last five minutes, for every minute."""
     sink = Sink(output_folder(spark, output_dir, "activity"))
-    posts, labels = stream_table(spark, data_dir, "posts"), read_labels(spark, data_dir)
-    return tables.keep_activity(posts, labels, sink).final()
+    activity = ChangeLog(spark, sink.folder, "activity")
+    _follow_windows(spark, data_dir, sink, activity.append)
+    return activity.read()
 
 
 def stream_post_spikes(
@@ -37,8 +55,14 @@ def stream_post_spikes(
 ) -> DataFrame:
     """An event for every five-minute window in which a symbol draws ten or more posts."""
     sink = Sink(output_folder(spark, output_dir, "spikes"))
-    posts, labels = stream_table(spark, data_dir, "posts"), read_labels(spark, data_dir)
-    return tables.keep_spikes(posts, labels, sink, thresholds).final()
+    spikes = ChangeLog(spark, sink.folder, "spikes")
+
+    # Counts only grow, so a late post can revise a spike but never undo it.
+    def store(windows: DataFrame, batch_id: int) -> None:
+        spikes.append(events.spikes(windows, thresholds), batch_id)
+
+    _follow_windows(spark, data_dir, sink, store)
+    return spikes.read()
 
 
 def stream_sentiment_shifts(
@@ -46,8 +70,13 @@ def stream_sentiment_shifts(
 ) -> DataFrame:
     """An event whenever a busy window's sentiment is 0.3 or more from the baseline, which then moves there."""
     sink = Sink(output_folder(spark, output_dir, "shifts"))
-    posts, labels = stream_table(spark, data_dir, "posts"), read_labels(spark, data_dir)
-    return tables.keep_shifts(posts, labels, sink, thresholds).final()
+    baselines = Baselines(spark, sink.folder, thresholds)
+
+    def store(windows: DataFrame, batch_id: int) -> None:
+        baselines.remember(baselines.retrack(windows, batch_id), batch_id)
+
+    _follow_windows(spark, data_dir, sink, store)
+    return events.shifts(baselines.table.read())
 
 
 def stream_price_moves(
@@ -55,7 +84,15 @@ def stream_price_moves(
 ) -> DataFrame:
     """An event for every poll whose price is 2 % or more from the previous close."""
     sink = Sink(output_folder(spark, output_dir, "price-moves"))
-    return tables.keep_price_moves(stream_table(spark, data_dir, "quotes"), sink, thresholds).final()
+    moves = events.price_moves(stream_table(spark, data_dir, "quotes"), thresholds)
+    table = ChangeLog(spark, sink.folder, "price_moves")
+
+    # Moves are stored by key, so a quote repeated in any later batch counts once.
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        table.append(batch.distinct(), batch_id)
+
+    sink.start(moves.writeStream.foreachBatch(on_batch)).awaitTermination()
+    return table.read()
 
 
 def stream_feature_table(
@@ -63,11 +100,27 @@ def stream_feature_table(
 ) -> DataFrame:
     """Keep the stored feature table current as posts arrive; once caught up, it equals the batch one.
 
-    The posts at hand are taken in ``batches`` steps, or in more if those would be too large.
+    The posts at hand are taken in ``batches`` steps, or in more if those would be too large. A batch adds its posts to
+    their buckets, however old those are, as they stood before it, so a replayed batch is not counted twice.
     """
     sink = Sink(output_folder(spark, output_dir, "live-features"))
     posts = stream_in_steps(spark, data_dir, "posts", batches, sink)
-    return tables.keep_features(posts, read_labels(spark, data_dir), read_bars(spark, data_dir), sink).final()
+    labels, bars = read_labels(spark, data_dir), read_bars(spark, data_dir)
+    key, summed = ["symbol", "bucket_start"], ["tweet_volume", "positives", "negatives"]
+    table = ChangeLog(spark, sink.folder, "features")
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        arrived = materialize(bucket_counts(batch, labels_near(batch, labels)))
+        stored = table.read_around(arrived, batch_id).select(*key, F.struct(*summed).alias("stored"))
+        totals = {name: F.col(name) + F.coalesce(F.col("stored")[name], F.lit(0)) for name in summed}
+        counts = arrived.join(stored, key, "left").withColumns(totals).drop("stored")
+        first_day, last_day = arrived.agg(utc_day(F.min("bucket_start")), utc_day(F.max("bucket_start"))).first()
+        priced = with_prices(with_rates(counts), bars.where(F.col("trade_date").between(first_day, last_day)))
+        table.append(priced.select(*FEATURE_COLUMNS, "positives", "negatives"), batch_id)
+
+    query = sink.start(posts.select("symbol", "post_id", "text", "created_at").writeStream.foreachBatch(on_batch))
+    query.awaitTermination()
+    return table.read().select(*FEATURE_COLUMNS)
 
 
 def stream_ingest_dumps(
@@ -84,7 +137,29 @@ def stream_ingest_dumps(
         files = stream_in_steps(spark, data_dir, "raw_files", batches, sink)
     else:
         files = stream_landed_files(spark, raw_dir)
-    return tables.keep_post_history(files, sink).final()
+    history, set_aside = (ChangeLog(spark, sink.folder, name) for name in ("post_history", "set_aside"))
+    post_id = F.when(F.col("id").rlike(r"\A[0-9]+\z"), F.col("id").try_cast("bigint"))
+    newest_first = Window.partitionBy(*POST_KEY).orderBy(*map(F.desc, LAYOUTS["post_history"].precedence))
+
+    def on_batch(dumps: DataFrame, batch_id: int) -> None:
+        entries = materialize(landing.dump_posts(dumps, "collected_at").withColumn("post_id", post_id))
+        newest = (
+            entries.where(F.col("post_id").isNotNull())
+            .withColumn("age", F.row_number().over(newest_first))
+            .where(F.col("age") == 1)
+            .drop("age", "id")
+        )
+        reason = F.when(F.col("id").isNull(), "missing_id").otherwise("unreadable_id")
+        unusable = (
+            entries.where(F.col("post_id").isNull())
+            .select("file_path", "collected_at", "symbol", "entry_no", "id", reason.alias("reason"))
+            .unionByName(landing.rejected_dumps(dumps, "collected_at"), allowMissingColumns=True)
+        )
+        run_together(spark, [partial(history.append, newest, batch_id), partial(set_aside.append, unusable, batch_id)])
+
+    landed = landing.named(files, landing.DUMP_PREFIX).withColumnRenamed("modified_at", "collected_at")
+    sink.start(landed.writeStream.foreachBatch(on_batch)).awaitTermination()
+    return history.read().drop("entry_no")
 
 
 def _fixed_scorer(spark: SparkSession, data_dir: str, folder: str, model_dir: str | None) -> SentimentScorer:
@@ -102,7 +177,12 @@ def stream_score_posts(
     """Score posts as they arrive with the model in ``model_dir``; without one, the first run trains and stores it."""
     sink = Sink(output_folder(spark, output_dir, "live-scores"))
     scorer = _fixed_scorer(spark, data_dir, sink.folder, model_dir)
-    return tables.keep_scores(stream_table(spark, data_dir, "posts"), scorer, sink).final().drop("created_at")
+    posts = stream_table(spark, data_dir, "posts").select("post_id", "symbol", "created_at", "collected_at", "text")
+    score = score_of_label(F.col("sentiment")).alias("score")
+    scored = scorer.score(posts).select("post_id", "symbol", "created_at", "collected_at", "sentiment", score)
+    path = f"{sink.folder}/scored_posts"
+    sink.start(scored.writeStream.format("parquet").option("path", path)).awaitTermination()
+    return spark.read.schema(scored.schema).parquet(path).drop("created_at")
 
 
 def _watch(spark: SparkSession, data_dir: str, monitor: MarketMonitor, callbacks: Sequence[Callback]) -> DataFrame:

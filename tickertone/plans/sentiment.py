@@ -7,8 +7,7 @@ from pyspark.sql import functions as F
 
 from tickertone.cluster import materialize, output_folder, run_together, spread
 from tickertone.functions.sentiment import LABELS
-from tickertone.models.text import bayes_search
-from tickertone.models.text.bayes import sum_terms
+from tickertone.models.text.bayes import GRIDS, VARIANT_SCHEMA, sum_terms, tune_variants
 from tickertone.models.text.sentiment import SentimentScorer, fit_sentiment, split_documents, store_sentiment_model
 from tickertone.models.validation import cross_validate
 from tickertone.operators.comparison import scorer_agreement
@@ -140,7 +139,7 @@ def score_posts_best_model(
         trainers = {"suite": train_text_model_suite, "bayes": train_bayes_variants}
         trainings = [partial(train, spark, data_dir, f"{folder}/{family}") for family, train in trainers.items()]
         accuracies = {row.variant: row.accuracy or 0 for row in run_together(spark, trainings)[1].collect()}
-        variant = max((name for name in bayes_search.GRIDS if name in accuracies), key=accuracies.get, default="none")
+        variant = max((name for name in GRIDS if name in accuracies), key=accuracies.get, default="none")
         winners = {"suite": f"{folder}/suite/best_model", "bayes": f"{folder}/bayes/models/{variant}"}
         model_dirs = {family: path for family, path in winners.items() if folders.exists(spark, path)}
 
@@ -201,9 +200,9 @@ def train_bayes_variants(spark: SparkSession, data_dir: str, output_dir: str | N
     split = with_stratified_split(texts, row_id=F.concat_ws(":", "source", "source_id", "copy", "clean_text"))
     lexicon = spark.read.schema(LEXICON).parquet(f"{data_dir}/lexicon.parquet")
     documents = with_content_tokens(split, lexicon, "clean_text")
-    tuned = bayes_search.tune_variants(materialize(documents.select("label", "fold", "tokens")), CLEAN_TEXT_RULES)
+    tuned = tune_variants(materialize(documents.select("label", "fold", "tokens")), CLEAN_TEXT_RULES)
     scorers = [SentimentScorer(one.result["variant"], one.model, "financial", lexicon) for one in tuned if one.model]
-    results = small_table(spark, bayes_search.RESULT_SCHEMA, [variant.result for variant in tuned])
+    results = small_table(spark, VARIANT_SCHEMA, [variant.result for variant in tuned])
     overall = results.agg(
         F.count("*").alias("variants"), F.count("error").alias("failed"), F.avg("accuracy").alias("mean_accuracy")
     )
