@@ -31,7 +31,8 @@ def spark(tmp_path_factory):
         # Far from UTC and with daylight saving time, because no result may depend on the session's zone.
         "spark.sql.session.timeZone": "America/St_Johns",
     }
-    session = build_session("local[*]", settings)
+    # A failed task is tried again, as on a cluster.
+    session = build_session("local[*,2]", settings)
     session.sparkContext.setLogLevel("ERROR")
     yield session
     session.stop()

@@ -9,18 +9,19 @@ import pkgutil
 from collections.abc import Callable
 from dataclasses import is_dataclass, replace
 from datetime import UTC, datetime
+from types import ModuleType
 from typing import get_args
 
 from tickertone import plans
 from tickertone.session import build_session
 
 
-def jobs() -> dict[str, Callable]:
-    """Every public function of a job module that takes the session and the data folder first."""
+def jobs(package: ModuleType = plans) -> dict[str, Callable]:
+    """Every public function in the modules of ``package`` that takes the session and the data folder first."""
     found = {}
-    for entry in pkgutil.iter_modules(plans.__path__):
-        if entry.name != "inputs":
-            module = importlib.import_module(f"{plans.__name__}.{entry.name}")
+    for entry in pkgutil.iter_modules(package.__path__):
+        if entry.name not in ("inputs", "__main__"):
+            module = importlib.import_module(f"{package.__name__}.{entry.name}")
             for name, function in inspect.getmembers(module, inspect.isfunction):
                 takes_data = list(inspect.signature(function).parameters)[:2] == ["spark", "data_dir"]
                 if takes_data and function.__module__ == module.__name__ and not name.startswith("_"):
@@ -45,10 +46,10 @@ def parse_options(job: Callable, options: list[str]) -> dict:
     return parsed
 
 
-def main(arguments: list[str] | None = None) -> None:
+def main(arguments: list[str] | None = None, package: ModuleType = plans) -> None:
     """List the jobs, describe one, or run one and show the start of its result."""
-    available = jobs()
-    parser = argparse.ArgumentParser(prog="tickertone", description="Run a market or sentiment job on Spark.")
+    available = jobs(package)
+    parser = argparse.ArgumentParser(prog="tickertone", description="Run a job on Spark.")
     parser.add_argument("job", nargs="?", choices=available, metavar="JOB", help="leave out to list the jobs")
     parser.add_argument("data_dir", nargs="?", metavar="DATA_DIR", help="the input tables; leave out to describe JOB")
     parser.add_argument("options", nargs="*", metavar="name=value", help="further arguments of the job")
