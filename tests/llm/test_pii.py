@@ -89,3 +89,14 @@ def test_the_plan_is_one_scan_without_python(spark, corpus_folder, capsys):
     report.where(F.col("doc_id") > 0).explain()
     assert not re.search("Python|Arrow|Exchange", capsys.readouterr().out)
     assert report.collect() == []
+
+
+def test_an_iban_ends_before_the_capitals_or_amount_that_follow_it(spark):
+    # Specimen account numbers, in texts made up for the test.
+    ibans = ["BE68 5390 0754 7034", "AT61 1904 3002 3457 3201", "PL61 1090 1014 0000 0712 1981 2874"]
+    ibans += ["ES91 2100 0418 4502 0005 1332", "DE89 3704 0044 0532 0130 00", "BE68539007547034"]
+    cases = {f"pay {iban}{rest}": f"pay <IBAN>{rest}" for iban in ibans for rest in (" BIC X", " ASAP", " EUR 5", ".")}
+    documents = spark.createDataFrame([(text,) for text in [*cases, f"{ibans[0]} 2500 euros"]], "text string")
+    *rows, with_amount = pii.with_personal_data(documents.coalesce(1)).collect()
+    assert {row.text: row.redacted_text for row in rows} == cases
+    assert [(span.start, span.end) for span in with_amount.pii_spans if span.kind == "iban"] == [(0, len(ibans[0]))]

@@ -88,6 +88,21 @@ _CARD_WORDS = "card|credit|debit|visa|mastercard|amex|karte|kreditkarte|carte|ta
 _PHONE_WORDS = "phone|tel|telephone|call|mobile|cell|fax|telefon|téléphone|teléfono"
 _SERIAL_WORDS = "order|invoice|serial|tracking|isbn|sku"
 
+# The countries whose printed IBAN ends in a full group of four, by the number of groups after the check digits. Only
+# that number tells the end of such an IBAN from a word in capitals, or an amount, that follows it.
+_FULL_IBAN_GROUPS = {
+    3: "BE",
+    4: "AT|BA|EE|KZ|LT|LU|MN|XK",
+    5: "AD|CZ|ES|MD|PK|RO|SA|SE|SK|TN|VG",
+    6: "AL|AZ|BY|CY|DO|GT|HN|HU|LB|NI|PL|SV",
+    7: "LC",
+}
+_IBAN_FORMS = [
+    "[A-Z0-9]{11,30}",
+    *[f"(?<=(?:{countries})..)(?: [A-Z0-9]{{4}}){{{groups}}}" for groups, countries in _FULL_IBAN_GROUPS.items()],
+    "(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?",
+]
+
 # These start high enough to reach MIN_SCORE whatever their context.
 BASE_RECOGNIZERS = (
     Recognizer(
@@ -122,7 +137,7 @@ RECOGNIZERS = (
     *BASE_RECOGNIZERS,
     Recognizer(
         "iban",
-        r"[A-Z](?<!\w.)[A-Z][0-9]{2}(?:[A-Z0-9]{11,30}|(?: [A-Z0-9]{4}){2,7}(?: [A-Z0-9]{1,3})?)\b",
+        rf"[A-Z](?<!\w.)[A-Z][0-9]{{2}}(?:{'|'.join(_IBAN_FORMS)})\b",
         0.8,
         "iban|account|bank|transfer|konto|compte|cuenta",
         _SERIAL_WORDS,
