@@ -4,6 +4,7 @@ import random
 from collections import Counter
 from datetime import UTC, datetime, timedelta
 
+from tickertone import cli, llm
 from tickertone.llm.url_filter import ACTIONS, judge_captures, validity_intervals
 
 
@@ -114,3 +115,14 @@ def test_a_pattern_with_a_very_long_history(spark):
 def test_empty_lists_and_empty_crawls(spark):
     assert [row.verdict for row in judged(spark, [("http://a.example/", 1)], [])] == ["unlisted"]
     assert judged(spark, [], [("l", "a.example", "block", 1, None)]) == []
+
+
+def test_the_job_runs_from_the_command_line_and_stores_every_capture(spark, tmp_path, monkeypatch):
+    entry_table(spark, [("l", "a.example", "block", 2, None)]).write.parquet(f"{tmp_path}/url_lists.parquet")
+    captures = [("http://a.example/", day(number)) for number in (1, 2, 3)]
+    spark.createDataFrame(captures, "url string, fetched_at timestamp").write.parquet(f"{tmp_path}/captures.parquet")
+    monkeypatch.setattr(cli, "build_session", lambda: spark)
+    cli.main(["filter_captures", str(tmp_path), f"output_dir={tmp_path}", "--save", f"{tmp_path}/counts"], llm)
+    counts = spark.read.parquet(f"{tmp_path}/counts").collect()
+    assert set(counts) == {(False, "blocked", "l", 2), (True, "unlisted", None, 1)}
+    assert spark.read.parquet(f"{tmp_path}/judged_captures/kept=true").count() == 1

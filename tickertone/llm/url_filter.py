@@ -5,10 +5,10 @@ A list is a log of dated entries: ``list_name``, ``pattern``, ``action`` (block,
 log becomes validity intervals, and an as-of join sets every capture against those that hold its fetch time.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickertone.cluster import materialize, task_count
+from tickertone.cluster import materialize, output_folder, task_count
 
 ACTIONS = ("remove", "block", "allow")
 
@@ -161,3 +161,17 @@ def judge_captures(
     added |= {name: F.col("entry")[name] for name in ("list_name", "pattern", "valid_from")}
     columns = {name: F.col("row")[name] for name in captures.drop(*added).columns} | added
     return addressed.join(decisions, "visit", "left").select(*[value.alias(name) for name, value in columns.items()])
+
+
+def filter_captures(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Judge the table ``captures`` by the log in ``url_lists``, and count the verdicts of each list.
+
+    All captures are stored with their verdicts under ``judged_captures``, partitioned by ``kept``. An existing output
+    is an error.
+    """
+    captures = spark.read.parquet(f"{data_dir}/captures.parquet")
+    entries = spark.read.parquet(f"{data_dir}/url_lists.parquet")
+    judged = judge_captures(captures, entries)
+    path = f"{output_folder(spark, output_dir, 'filter_captures')}/judged_captures"
+    judged.write.parquet(path, partitionBy="kept")
+    return spark.read.schema(judged.schema).parquet(path).groupBy("kept", "verdict", "list_name").count()
