@@ -29,6 +29,20 @@ def test_a_stray_value_costs_no_other_post_and_is_reported(spark):
     assert landing.rejected_dumps(dumps).collect() == [("dump", "partly_read")]
 
 
+def test_only_real_lists_give_posts_and_the_last_of_a_repeated_symbol_counts(spark):
+    contents = {
+        "quoted": r'{"tweets": {"A": "[{\"id\": 7}]", "B": [{"id": 1, "text": "[sic]"}], "C": {"id": 8}}}',
+        "repeated": '{"tweets": {"A": [{"id": 2}, {"id": 3}], "A": [{"id": 4}]}}',
+        "unfiled": '{"tweets": [{"id": 5}]}',
+        "whole": '{"tweets": {"A": [{"id": 6, "text": "[sic]"}], "B": null, "C": []}}',
+        "silent": '{"tweets": null}',
+    }
+    dumps = spark.createDataFrame(contents.items(), "file_path string, content string")
+    found = sorted(post[:4] for post in landing.dump_posts(dumps).collect())
+    assert found == [("quoted", "B", 1, "1"), ("repeated", "A", 1, "4"), ("whole", "A", 1, "6")]
+    assert dict(landing.rejected_dumps(dumps).collect()) == dict.fromkeys(list(contents)[:3], "partly_read")
+
+
 def test_bar_files_are_read_by_header(spark, data_dir):
     files = parsers.files_named(data_dir, "raw_files", "stock_data_")
     expected = [bar for file in files for bar in parsers.snapshot_bars(file)]
@@ -55,8 +69,9 @@ def test_corpus_files_on_disk(spark, tmp_path):
     )
     (tmp_path / "named.csv").write_text("text,label\nfine 🚀,neutral\nunlabelled,\n", encoding="utf-8")
     coded = corpus.read_message_files(spark, tmp_path / "coded.csv", corpus.CODED)
-    assert coded.collect() == [('olé, "so"\nnice', "positive", 1)]
-    assert corpus.read_message_files(spark, tmp_path / "named.csv").collect() == [("fine 🚀", "neutral", None)]
+    assert coded.collect() == [(f"file:{tmp_path}/coded.csv", 1, 'olé, "so"\nnice', "positive", 1)]
+    named = corpus.read_message_files(spark, tmp_path / "named.csv", corpus.NAMED)
+    assert named.collect() == [(f"file:{tmp_path}/named.csv", 1, "fine 🚀", "neutral", None)]
 
 
 def test_an_empty_file_on_disk_can_be_the_newest(spark, tmp_path):

@@ -8,11 +8,27 @@ from pyspark.sql import functions as F
 _FIELD = r'(?:"(?:[^"]++|"")*+"?+)?+[^,\r\n]*+'
 _RECORD = rf"(?=[^\r\n]){_FIELD}(?:,{_FIELD})*+"
 _QUOTED_PART = r'^"((?:[^"]++|"")*+)"?'
+_LEFT_OPEN = rf'\A(?:{_FIELD}[,\r\n])*+"(?:[^"]++|"")*+\z'
+
+
+def split_records(lines: Column | str) -> Column:
+    """The records in whole lines of CSV, still as text. Empty lines are no records."""
+    return F.regexp_extract_all(lines, F.lit(_RECORD), 0)
+
+
+def count_records(lines: Column | str) -> Column:
+    """The number of ``split_records``."""
+    return F.regexp_count(lines, F.lit(_RECORD))
+
+
+def ends_inside_quotes(lines: Column | str) -> Column:
+    """Whether the last of the ``split_records`` has a quoted field that is not closed."""
+    return F.rlike(lines, F.lit(_LEFT_OPEN))
 
 
 def csv_records(content: Column | str) -> Column:
-    """The records of a CSV file, still as text. Empty lines are no records."""
-    return F.regexp_extract_all(F.regexp_replace(content, r"^\uFEFF", ""), F.lit(_RECORD), 0)
+    """The records of a whole CSV file, which may begin with a byte order mark."""
+    return split_records(F.regexp_replace(content, r"^\uFEFF", ""))
 
 
 def csv_fields(record: Column | str) -> Column:

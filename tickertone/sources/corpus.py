@@ -1,14 +1,16 @@
 """Labelled training text in its two CSV layouts."""
 
-from dataclasses import dataclass
-from functools import reduce
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tickertone.functions.arrays import once
 from tickertone.functions.csv import csv_fields, csv_records
 from tickertone.functions.sentiment import binary_label, label_of_target
-from tickertone.sources.landing import named
+from tickertone.sources.csv_blocks import BLOCK_BYTES, cut_blocks, numbered_records, read_blocks
+from tickertone.sources.landing import file_name
 
 
 @dataclass(frozen=True)
@@ -23,46 +25,68 @@ class Layout:
 
 CODED = Layout("corpus_", ("target", "id", "date", "query", "user", "text"), "ISO-8859-1", header=False)
 NAMED = Layout("train_", ("text", "label"), "UTF-8", header=True)
+LAYOUTS = (CODED, NAMED)
 
 
-def archived_messages(files: DataFrame) -> DataFrame:
-    """The labelled messages in a table of files (``file_path``, binary ``content``), numbered within each file."""
-    return reduce(DataFrame.unionByName, [_archived(files, layout) for layout in (CODED, NAMED)])
+def archived_messages(files: DataFrame, block_bytes: int = BLOCK_BYTES) -> DataFrame:
+    """The labelled messages in a table of files (``file_path``, binary ``content``), numbered within each file.
 
+    A file of up to ``block_bytes`` is parsed where it is read. A larger one is cut into blocks for many tasks.
+    """
+    files = files.where(_by_layout(LAYOUTS, lambda layout: F.lit(True)))
+    is_large = F.length("content") > block_bytes
+    records = (
+        files.where(~is_large)
+        .select("file_path", F.posexplode(csv_records(_decoded("content", LAYOUTS))).alias("position", "record"))
+        .select("file_path", (F.col("position") + 1).alias("record_no"), "record")
+    )
+    if not files.where(is_large).isEmpty():
+        blocks = cut_blocks(files.where(is_large), block_bytes)
+        records = records.unionByName(numbered_records(blocks.withColumn("text", _decoded("data", LAYOUTS))))
+    return _messages(records, LAYOUTS)
 
-def read_message_files(spark: SparkSession, path: str, layout: Layout = NAMED, multi_line: bool = True) -> DataFrame:
-    """The labelled messages of CSV files on disk.
 
-    Turn ``multi_line`` off where no text holds a line break; Spark can then split a large file between tasks.
+def read_message_files(
+    spark: SparkSession, path: str, layout: Layout | None = None, block_bytes: int = BLOCK_BYTES
+) -> DataFrame:
+    """The labelled messages of the CSV files at or under ``path``, numbered within each file.
+
+    A file's name tells its layout, and other files are passed over, unless one ``layout`` is given for all. Many tasks
+    share a large file, whether or not its texts hold line breaks.
     """
-    reader = spark.read.schema(", ".join(f"{name} string" for name in layout.fields))
-    reader = reader.options(header=layout.header, encoding=layout.encoding, escape='"', multiLine=multi_line)
-    records = reader.csv(str(path), mode="DROPMALFORMED")
-    return _labelled(records, layout)
+    layouts = LAYOUTS if layout is None else [replace(layout, prefix="")]
+    names = "{" + ",".join(f"{layout.prefix}*" for layout in layouts) + "}"
+    blocks = read_blocks(spark, path, names, block_bytes)
+    return _messages(numbered_records(blocks.withColumn("text", _decoded("data", layouts))), layouts)
 
 
-def _archived(files: DataFrame, layout: Layout) -> DataFrame:
-    records = (
-        named(files, layout.prefix)
-        .select("file_path", F.posexplode(csv_records(_decoded("content", layout))).alias("position", "record"))
-        .withColumn("record_no", F.col("position") + (0 if layout.header else 1))
-        .where(F.col("record_no") > 0)
-    )
-    whole = F.filter(F.array(csv_fields("record")), lambda fields: F.size(fields) == len(layout.fields))
-    fields = records.withColumn("fields", F.explode(whole)).select(
-        "file_path", "record_no", *[F.col("fields")[i].alias(name) for i, name in enumerate(layout.fields)]
-    )
-    return _labelled(fields, layout, "file_path", "record_no")
+def _by_layout(layouts: Sequence[Layout], value: Callable[[Layout], Column]) -> Column:
+    """The ``value`` for the layout that a row's file is named after; null if there is none."""
+    return F.coalesce(*[F.when(file_name().startswith(layout.prefix), value(layout)) for layout in layouts])
+
+
+def _decoded(content: str, layouts: Sequence[Layout]) -> Column:
+    def decode(layout: Layout) -> Column:
+        if layout.encoding == "UTF-8":
+            return F.make_valid_utf8(F.col(content).cast("string"))
+        return F.decode(content, layout.encoding)
 
+    return _by_layout(layouts, decode)
 
-def _decoded(content: str, layout: Layout) -> Column:
-    if layout.encoding == "UTF-8":
-        return F.make_valid_utf8(F.col(content).cast("string"))
-    return F.decode(content, layout.encoding)
 
+def _messages(records: DataFrame, layouts: Sequence[Layout]) -> DataFrame:
+    """The records below any header that have the right number of fields, a text and a label."""
 
-def _labelled(records: DataFrame, layout: Layout, *kept: str) -> DataFrame:
-    label = label_of_target(F.col("target")) if "target" in layout.fields else F.col("label")
-    messages = records.select(*kept, "text", label.alias("label"))
-    is_complete = (F.col("text") != "") & (F.col("label") != "")
-    return messages.where(is_complete).withColumn("binary_label", binary_label(F.col("label")))
+    def message(layout: Layout) -> Column:
+        field = {name: F.get("fields", place) for place, name in enumerate(layout.fields)}
+        label = label_of_target(field["target"]) if "target" in field else field["label"]
+        record_no = (F.col("record_no") - int(layout.header)).cast("int")
+        whole = F.struct(record_no.alias("record_no"), field["text"].alias("text"), label.alias("label"))
+        return F.when(F.size("fields") == len(field), whole)
+
+    return (
+        records.withColumn("fields", once(csv_fields("record")))
+        .select("file_path", F.inline(F.array(_by_layout(layouts, message))))
+        .where((F.col("record_no") > 0) & (F.col("text") != "") & (F.col("label") != ""))
+        .withColumn("binary_label", binary_label(F.col("label")))
+    )
