@@ -18,6 +18,7 @@ from tickertone.functions.sentiment import LABELS
 from tickertone.functions.text import clean_financial, spaced_tokens
 from tickertone.models.linear import fit_logistic
 from tickertone.models.pooled import Training
+from tickertone.models.text import multinomial
 from tickertone.models.text.bayes import GRIDS, tune_variants
 from tickertone.models.text.sentiment import SentimentScorer
 from tickertone.models.text.suite import TEXT_MODELS
@@ -216,6 +217,33 @@ def test_a_folder_of_csv_files_trains_a_model_that_the_scoring_jobs_load(spark,
     assert list(again.toPandas()["sentiment"]) == list(expected["prediction"])
 
 
+def test_400_labels_are_trained_and_scored_in_shards_as_in_plain_python(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr(multinomial, "BLOCK_TOKENS", 700)
+    rng, labels = np.random.default_rng(1), [*LABELS[::2], *(f"topic {number}" for number in range(398))]
+    lines = [f"w{n % 97} w{rng.integers(40)} w{(n + rng.integers(2)) % 53},{labels[n]}" for n in [*range(400)] * 5]
+    # Texts without terms get the priors, which tie. A label with one record has none to train on.
+    lines += [f"?,{label}" for label in labels[10:30] * 5] + ["w1 w2,lonely"]
+    data = write_tables(tmp_path / "data", corpus_files=[("train_1.csv", "\n".join(["text,label", *lines]).encode())])
+    found = sentiment.train_bayes_from_files(spark, data, tmp_path / "model").toPandas().sort_values("record_no")
+
+    messages = pd.DataFrame([line.split(",") for line in lines], range(1, len(lines) + 1), ["text", "label"])
+    messages["raw"] = messages["text"].str.findall(r"\w\w+")
+    training, test = messages.drop(found["record_no"]), messages.loc[found["record_no"]]
+    vectorize = fits.tfidf(list(training["raw"]), 50_000)
+    sums = pd.DataFrame(vectorize(training["raw"])).groupby(training["label"].to_numpy()).sum() + 1
+    log_priors = np.log(training["label"].value_counts(normalize=True).sort_index())
+    odds = np.exp(vectorize(test["raw"]) @ np.log(sums.div(sums.sum(axis=1), axis=0)).T + log_priors)
+    shares = odds.div(odds.sum(axis=1), axis=0)
+    assert (len(sums), len(test)) == (400, 421)
+    assert list(found["prediction"]) == list(shares.ge(shares.max(axis=1) * (1 - 1e-9), axis=0).idxmax(axis=1))
+    np.testing.assert_allclose(found["probability"], shares.max(axis=1))
+
+    stored = SentimentScorer.load(spark, tmp_path / "model")
+    again = stored.score(spark.createDataFrame(test.reset_index()[["index", "text"]])).orderBy("index").toPandas()
+    assert stored.classifier.shards == 4 and again["prob_neu"].isna().all()
+    np.testing.assert_allclose(again[["prob_neg", "prob_pos"]], shares[["negative", "positive"]])
+
+
 def test_the_search_covers_every_setting(spark, market_dir, tmp_path):
     assert len(set(text_models.TextGrid().settings())) == 648
     grid = text_models.TextGrid(max_ngram=(1,), min_df=(2,))
@@ -237,12 +265,12 @@ def test_the_search_agrees_with_exact_fits_under_both_penalties(spark):
     messages["label"] = [int(numbers.mean() + rng.normal(0, 3) > 15) for numbers in words]
     messages["tokens"] = [[f"w{number}" for number in numbers] for numbers in words]
     documents = spark.createDataFrame(records(messages), "row_id bigint, fold int, label int, tokens array<string>")
-    grid = text_models.TextGrid((20, 90), (1, 3), (4,), (14, 100), (1.0,), ("l1", "l2"))
+    grid = text_models.TextGrid((20, 90), (1, 3), (4,), (14, 100), (1.0, 100.0), ("l1", "l2"))
     for row in text_models.search(documents, grid, Training(partitions=2))[0].collect():
         accuracies = []
         for _, held_out in messages.groupby("fold"):
             rest = messages.drop(held_out.index)
             vectorize = fits.tfidf(list(rest["tokens"]), row.max_features, 4, row.max_df_percent / 100, row.max_ngram)
-            w = fit_logistic(vectorize(rest["tokens"]), rest["label"].to_numpy(float), penalty=row.penalty)
+            w = fit_logistic(vectorize(rest["tokens"]), rest["label"].to_numpy(float), row.c, row.penalty)
             accuracies.append(((fits.probability(w, vectorize(held_out["tokens"])) > 0.5) == held_out["label"]).mean())
         assert row.cv_accuracy == pytest.approx(np.mean(accuracies), abs=0.004)

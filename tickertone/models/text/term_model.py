@@ -127,6 +127,20 @@ class TermModel:
         judged = documents.withColumn("verdict", self.classify(documents.sparkSession, "tokens"))
         return judged.select(*documents.drop("tokens").columns, F.col("verdict.likeliest").alias("sentiment"), *shares)
 
+    def term_table(self) -> pa.Table:
+        """One row per label and term, label by label."""
+        label, term = np.indices(self.linear.shape).reshape(2, -1)
+        quadratic = pa.nulls(len(term), pa.float64()) if self.quadratic is None else self.quadratic.ravel()
+        return pa.table(
+            {
+                "label": pa.array(self.labels, pa.string()).take(label),
+                "term": self.vocabulary.terms.take(term),
+                "idf": self.vocabulary.idf[term],
+                "linear": self.linear.ravel(),
+                "quadratic": quadratic,
+            }
+        )
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Store the model as two Parquet tables: ``classes``, and ``terms`` with a row per label and term."""
         classes = pa.table(
@@ -137,22 +151,11 @@ class TermModel:
                 "threshold": pa.array([self.threshold] * len(self.labels), pa.float64()),
             }
         )
-        label, term = np.indices(self.linear.shape).reshape(2, -1)
-        quadratic = pa.nulls(len(term), pa.float64()) if self.quadratic is None else self.quadratic.ravel()
-        terms = pa.table(
-            {
-                "label": classes["label"].take(label),
-                "term": self.vocabulary.terms.take(term),
-                "idf": self.vocabulary.idf[term],
-                "linear": self.linear.ravel(),
-                "quadratic": quadratic,
-            }
-        )
         run_together(
             spark,
             [
                 lambda: write_parquet(spark.createDataFrame(classes), f"{folder}/classes"),
-                lambda: write_parquet(spark.createDataFrame(terms), f"{folder}/terms"),
+                lambda: write_parquet(spark.createDataFrame(self.term_table()), f"{folder}/terms"),
             ],
         )
 

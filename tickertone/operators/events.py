@@ -40,10 +40,11 @@ class Thresholds:
     alert: float = 0.5
 
 
-def post_marks(posts: DataFrame) -> DataFrame:
+def post_marks(posts: DataFrame, *kept: str) -> DataFrame:
     """All that the monitor needs of a post: symbol, id and ``minute``, and any own ``score`` with ``collected_at``."""
     own_score = ["collected_at", F.col("score").cast("double")] if "score" in posts.columns else []
-    return timed_posts(posts).select("symbol", "post_id", floor_time("created_time", 1).alias("minute"), *own_score)
+    minute = floor_time("created_time", 1).alias("minute")
+    return timed_posts(posts).select("symbol", "post_id", minute, *own_score, *kept)
 
 
 def scored_marks(marks: DataFrame, labels: DataFrame | None) -> DataFrame:

@@ -92,8 +92,14 @@ def basic_features(bars: DataFrame) -> DataFrame:
     )
 
 
-def direction_features(bars: DataFrame) -> DataFrame:
-    """The days on which all ``DIRECTION_FEATURES`` exist, with ``direction``: whether the next bar closes higher."""
+def direction_features(bars: DataFrame, with_next_date: bool = False) -> DataFrame:
+    """The days on which all ``DIRECTION_FEATURES`` exist, with ``direction``: whether the next bar closes higher.
+
+    That bar's own date is added on request, as ``next_date``.
+    """
+    outcome = {"direction": (F.lead("close").over(in_order()) > F.col("close")).cast("int")}
+    if with_next_date:
+        outcome["next_date"] = F.lead("trade_date").over(in_order())
     rows = ind.add_indicators(
         bars,
         ind.returns(),
@@ -103,9 +109,9 @@ def direction_features(bars: DataFrame) -> DataFrame:
         ind.bollinger(),
         *map(ind.volatility, (5, 20)),
         *[ind.lags(k, price_change="price_change", volume_change="volume_change") for k in _DIRECTION_LAGS],
-        [{"direction": (F.lead("close").over(in_order()) > F.col("close")).cast("int")}],
+        [outcome],
     ).withColumnsRenamed({"rsi_14": "rsi", "bb_position": "bollinger_position"})
-    return complete_cases(rows.select(*BAR_KEY, *DIRECTION_FEATURES, "direction"), DIRECTION_FEATURES)
+    return complete_cases(rows.select(*BAR_KEY, *DIRECTION_FEATURES, *outcome), DIRECTION_FEATURES)
 
 
 def tabular_features(days: DataFrame) -> DataFrame:

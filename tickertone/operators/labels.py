@@ -1,5 +1,7 @@
 """Labels from the next trading day, and splits that keep a series in time order."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
@@ -56,6 +58,17 @@ def split_by_time(rows: DataFrame, label: str, train_share: float = TRAIN_SHARE)
     return rows.withColumn("split", F.when(F.col(label).isNotNull(), split_at(position, n_train)))
 
 
+def with_history(days: DataFrame, columns: Sequence[str], length: int) -> DataFrame:
+    """The days that follow ``length`` others of their symbol, and of their ``split`` if they have one.
+
+    ``history`` holds the ``columns`` of those earlier days, oldest first.
+    """
+    series = Window.partitionBy(*[key for key in ("symbol", "split") if key in days.columns]).orderBy("trade_date")
+    step = F.array(*[F.col(name).cast("double") for name in columns])
+    history = F.collect_list(step).over(series.rowsBetween(-length, -1))
+    return days.withColumn("history", history).where(F.size("history") == length)
+
+
 def walk_forward_blocks(rows: DataFrame, folds: int = 5, min_rows: int = 200) -> DataFrame:
     """Add ``block``: 1 to ``folds`` for a symbol's final, equally long test blocks, and 0 for the rows before them.
 

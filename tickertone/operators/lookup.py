@@ -5,6 +5,8 @@ import json
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tickertone.cluster import task_count
+
 MAX_INLINE_WORDS = 20_000
 _SLOTS = 1024
 
@@ -12,8 +14,8 @@ _SLOTS = 1024
 def with_entries(rows: DataFrame, dictionary: DataFrame, max_inline_words: int = MAX_INLINE_WORDS) -> DataFrame:
     """Add ``entries``: for each of a row's ``words`` the ``entry`` of that ``word`` in the dictionary, or null.
 
-    A dictionary of up to ``max_inline_words`` becomes a constant of the query, so the texts are not shuffled and may
-    be a stream. A larger one is joined.
+    A dictionary of up to ``max_inline_words`` becomes a constant of the query, so the texts are not shuffled. A
+    larger one is joined. A stream cannot run that join, so streams look words up within each of their batches.
     """
     slotted = dictionary.select(F.pmod(F.hash("word"), _SLOTS), "word", F.to_json(F.struct("entry")))
     entries = slotted.limit(max_inline_words + 1).collect()
@@ -32,15 +34,17 @@ def with_entries(rows: DataFrame, dictionary: DataFrame, max_inline_words: int =
 def _joined(rows: DataFrame, dictionary: DataFrame) -> DataFrame:
     """Equal texts are looked up once, under a digest of their words.
 
+    A common word would be a hot key, so its uses are salted, and the dictionary meets each word only once per salt.
     The result is rebalanced so that it reaches the last join through a plain shuffle, which lets adaptive execution
     split the partition of a text with very many copies.
     """
     keyed = rows.withColumn("_digest", F.sha2(F.to_json("words"), 256))
+    salt = F.pmod(F.xxhash64("_digest"), task_count(rows.sparkSession)).alias("salt")
+    texts = keyed.select("_digest", "words").distinct()
+    uses = texts.select("_digest", salt, F.posexplode("words").alias("position", "word"))
+    needed = uses.select("word", "salt").distinct().join(dictionary.select("word", "entry"), "word")
     found = (
-        keyed.select("_digest", "words")
-        .distinct()
-        .select("_digest", F.posexplode("words").alias("position", "word"))
-        .join(dictionary.select("word", "entry"), "word", "left")
+        uses.join(needed, ["word", "salt"], "left")
         .groupBy("_digest")
         .agg(F.sort_array(F.collect_list(F.struct("position", "entry")))["entry"].alias("_found"))
         .hint("rebalance")

@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from tickertone.functions.numbers import finite
 from tickertone.functions.times import SECONDS_PER_DAY
-from tickertone.plans.inputs import read_bars, read_features
-from tickertone.sources.tables import POSTS, QUOTES, WATCHLIST
+from tickertone.plans.inputs import read_bars, read_features, read_posts
+from tickertone.sources.tables import QUOTES, WATCHLIST
 
 
 def _per_symbol_and_total(rows: DataFrame, *figures: Column) -> DataFrame:
@@ -68,9 +68,9 @@ def bar_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def post_statistics(spark: SparkSession, data_dir: str) -> DataFrame:
+def post_statistics(spark: SparkSession, data_dir: str, history_dir: str | None = None) -> DataFrame:
     """Counts, engagement and languages of all fetched posts, per symbol and in total. Silent symbols report zeros."""
-    posts = spark.read.schema(POSTS).parquet(f"{data_dir}/posts.parquet")
+    posts = read_posts(spark, data_dir, history_dir)
     watchlist = spark.read.schema(WATCHLIST).parquet(f"{data_dir}/watchlist.parquet")
     per_language = posts.groupBy("symbol", F.coalesce("lang", F.lit("unknown")).alias("lang")).agg(
         F.count("*").alias("posts"),

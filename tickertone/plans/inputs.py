@@ -1,7 +1,8 @@
 """The cleaned inputs that many jobs start from.
 
 Posts are by far the largest table, so what derives from them can also come from an earlier run: the five-minute
-feature table from a ``features_path``, and the daily one from a ``daily_path``. Neither is used unless it is named.
+feature table from a ``features_path``, and the daily one from a ``daily_path``. The posts themselves can come from
+the ``history_dir`` of ``stream_ingest_dumps``. None of these is used unless it is named.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -20,6 +21,16 @@ from tickertone.operators.feature_table import (
 )
 from tickertone.sources import folders
 from tickertone.sources.tables import BAR_KEY, BAR_VALUES, DAILY_BARS, LABELLED_CORPUS, POSTS, POST_LABELS, only_symbols
+from tickertone.streaming.store import ChangeLog
+
+
+def read_posts(spark: SparkSession, data_dir: str, history_dir: str | None = None) -> DataFrame:
+    """The table ``posts``, or in its place the post history as the stream in ``history_dir`` has stored it so far."""
+    if history_dir is None:
+        return spark.read.schema(POSTS).parquet(f"{data_dir}/posts.parquet")
+    if not folders.exists(spark, f"{history_dir}/checkpoint"):
+        raise FileNotFoundError(f"No stream has stored a post history in {history_dir}.")
+    return ChangeLog(spark, history_dir, "post_history").read().drop("file_path", "entry_no")
 
 
 def read_bars(spark: SparkSession, data_dir: str, symbols: list[str] | None = None) -> DataFrame:
@@ -42,7 +53,7 @@ def read_buckets(
     """The sentiment per symbol and five minutes: as stored at ``features_path``, with any prices, or from the posts."""
     if features_path is not None:
         return only_symbols(spark.read.parquet(str(features_path)), symbols)
-    posts = only_symbols(spark.read.schema(POSTS).parquet(f"{data_dir}/posts.parquet"), symbols)
+    posts = only_symbols(read_posts(spark, data_dir), symbols)
     return with_rates(bucket_counts(posts, read_labels(spark, data_dir, symbols)))
 
 

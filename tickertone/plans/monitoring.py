@@ -1,8 +1,8 @@
 """The streaming jobs, and reports on the events that they raise.
 
 Each stream here runs until it has caught up with its input and returns what it stored. Called again with the same
-``output_dir``, it resumes with the files that arrived since. Late rows always count. A batch appends only the rows
-that it changes; run ``compact_stream_tables`` now and then to merge them.
+``output_dir``, it resumes with the files that arrived since. Late rows and old files always count. A batch appends
+only the rows that it changes, and the stream merges these as it goes.
 """
 
 from collections.abc import Callable, Sequence
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tickertone.cluster import materialize, output_folder, run_together
 from tickertone.functions.sentiment import score_of_label
 from tickertone.functions.times import utc_day
+from tickertone.models.store import ModelStore
 from tickertone.models.text.sentiment import SentimentScorer, store_sentiment_model
 from tickertone.operators import events
 from tickertone.operators.events import EVENT_KEY, Thresholds
@@ -22,12 +23,18 @@ from tickertone.operators.feature_table import FEATURE_COLUMNS, bucket_counts, w
 from tickertone.operators.posts import POST_KEY, labels_near
 from tickertone.plans.inputs import read_bars, read_labels, read_messages
 from tickertone.sources import folders, landing
+from tickertone.sources.commits import CommitLog
+from tickertone.sources.sinks import append_batch
 from tickertone.sources.tables import POSTS, QUOTES, small_table
-from tickertone.streaming.monitor import Callback, MarketMonitor
+from tickertone.streaming.layouts import LAYOUTS
+from tickertone.streaming.monitor import Callback, MarketMonitor, Scorer
 from tickertone.streaming.sources import Sink, stream_in_steps, stream_landed_files, stream_table
-from tickertone.streaming.store import LAYOUTS, ChangeLog
+from tickertone.streaming.store import ChangeLog
 from tickertone.streaming.windows import Baselines, changed_windows
 
+LIVE_SCORE_SCHEMA = """
+    post_id bigint, symbol string, created_at string, collected_at timestamp, sentiment string, score int"""
+
 
 def _follow_windows(spark: SparkSession, data_dir: str, sink: Sink, store: Callable[[DataFrame, int], None]) -> None:
     """Stream the posts until caught up, and give ``store`` the sliding windows that each batch changes."""
@@ -130,7 +137,7 @@ def stream_ingest_dumps(
 
     The dumps are those that land under ``raw_dir``, or else those of the table ``raw_files``, in ``batches`` steps.
     Broken files and entries without a numeric id are listed under ``set_aside``. The result has the columns of the
-    table ``posts``, so the other jobs can read a saved copy of it.
+    table ``posts``. A job with a ``history_dir`` reads it in their place, straight from this job's folder.
     """
     sink = Sink(output_folder(spark, output_dir, "post-history"))
     if raw_dir is None:
@@ -162,27 +169,50 @@ def stream_ingest_dumps(
     return history.read().drop("entry_no")
 
 
-def _fixed_scorer(spark: SparkSession, data_dir: str, folder: str, model_dir: str | None) -> SentimentScorer:
-    """The model in ``model_dir``; without one, the model that the first run of the stream in ``folder`` trains."""
-    if model_dir is None:
-        model_dir = f"{folder}/model"
-        if not folders.exists(spark, f"{folder}/checkpoint"):
-            store_sentiment_model(read_messages(spark, data_dir), model_dir)
-    return SentimentScorer.load(spark, model_dir)
+def _fixed_scorer(
+    spark: SparkSession, data_dir: str, folder: str, model_dir: str | None, model_version: int | None
+) -> Scorer:
+    """The model in ``model_dir``; without one, the model that the first run of the stream in ``folder`` trains.
+
+    The stream notes the version that it starts with, and keeps to it over restarts until another one is asked for.
+    """
+    log = CommitLog(spark, f"{folder}/model_in_use")
+    in_use = log.read(log.latest())
+    if not (model_dir or in_use):
+        model_dir = store_sentiment_model(read_messages(spark, data_dir), f"{folder}/model")
+    model_dir = folders.qualified(spark, model_dir or in_use["folder"])
+    if model_version is None and in_use and in_use["folder"] == model_dir:
+        model_version = in_use["version"]
+    chosen = {"folder": model_dir, "version": ModelStore(spark, model_dir).open(model_version).version}
+    if chosen != in_use:
+        log.append(chosen)
+    scorer = SentimentScorer.load(spark, model_dir, chosen["version"])
+    return lambda posts: scorer.score(posts).withColumn("score", score_of_label(F.col("sentiment")))
 
 
 def stream_score_posts(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dir: str | None = None,
+    model_version: int | None = None,
 ) -> DataFrame:
-    """Score posts as they arrive with the model in ``model_dir``; without one, the first run trains and stores it."""
+    """Score posts as they arrive with the model in ``model_dir``; without one, the first run trains and stores it.
+
+    Every batch is added to ``scored_posts``, once. A restarted stream keeps its model, whatever has been published
+    since, unless it is given a ``model_version``.
+    """
     sink = Sink(output_folder(spark, output_dir, "live-scores"))
-    scorer = _fixed_scorer(spark, data_dir, sink.folder, model_dir)
+    score, path = _fixed_scorer(spark, data_dir, sink.folder, model_dir, model_version), f"{sink.folder}/scored_posts"
+    nothing = small_table(spark, LIVE_SCORE_SCHEMA)
+
+    def on_batch(batch: DataFrame, batch_id: int) -> None:
+        append_batch(score(batch).select(*nothing.columns), path, batch_id)
+
     posts = stream_table(spark, data_dir, "posts").select("post_id", "symbol", "created_at", "collected_at", "text")
-    score = score_of_label(F.col("sentiment")).alias("score")
-    scored = scorer.score(posts).select("post_id", "symbol", "created_at", "collected_at", "sentiment", score)
-    path = f"{sink.folder}/scored_posts"
-    sink.start(scored.writeStream.format("parquet").option("path", path)).awaitTermination()
-    return spark.read.schema(scored.schema).parquet(path).drop("created_at")
+    sink.start(posts.writeStream.foreachBatch(on_batch)).awaitTermination()
+    stored = spark.read.schema(LIVE_SCORE_SCHEMA).parquet(path) if folders.exists(spark, path) else nothing
+    return stored.drop("created_at", "batch_id")
 
 
 def _watch(spark: SparkSession, data_dir: str, monitor: MarketMonitor, callbacks: Sequence[Callback]) -> DataFrame:
@@ -214,21 +244,22 @@ def monitor_with_model(
     callbacks: Sequence[Callback] = (),
     interval: str = "60 seconds",
     keep_running: bool = False,
+    model_version: int | None = None,
 ) -> DataFrame:
     """The event feed without outside labels: a stored text model scores each post as it arrives.
 
-    Without a ``model_dir``, the first run trains the model. With ``keep_running`` the monitor looks for new rows every
-    ``interval`` until its query is stopped or the job is interrupted; otherwise it ends once it has caught up.
+    Without a ``model_dir``, the first run trains the model. A restarted monitor keeps its model unless it is given a
+    ``model_version``. With ``keep_running`` it looks for new rows every ``interval`` until its query is stopped or the
+    job is interrupted; otherwise it ends once it has caught up.
     """
     folder = output_folder(spark, output_dir, "model-monitor")
-    scorer = _fixed_scorer(spark, data_dir, folder, model_dir)
+    score = _fixed_scorer(spark, data_dir, folder, model_dir, model_version)
     posts, quotes = (stream_table(spark, data_dir, table) for table in ("posts", "quotes"))
-    scored = scorer.score(posts).withColumn("score", score_of_label(F.col("sentiment")))
     monitor = MarketMonitor(spark, folder, thresholds)
     for callback in callbacks:
         monitor.add_callback(callback)
     try:
-        monitor.start(scored, quotes, interval=interval if keep_running else None).awaitTermination()
+        monitor.start(posts, quotes, interval=interval if keep_running else None, score=score).awaitTermination()
     finally:
         monitor.stop()
     return monitor.feed().drop("data")
@@ -248,12 +279,16 @@ def stream_high_impact_alerts(
 
 
 def compact_stream_tables(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Merge the batches of every table in a stream's output folder, given as ``data_dir``. The stream may be running.
+    """Fold the recent batches of every table in a stream's output folder, given as ``data_dir``, into its snapshot.
 
-    Nothing is deleted. The result lists the folders that can go once the readers that began earlier have ended.
+    A stream does this by itself every so often, and may be running. Nothing is deleted. The result lists the folders
+    that can go once the readers that began earlier have ended.
     """
-    merged = {name: ChangeLog(spark, str(data_dir), name).compact() for name in LAYOUTS}
-    superseded = [{"table": name, "folder": folder} for name in merged for folder in merged[name]]
+    superseded = []
+    for name in LAYOUTS:
+        table = ChangeLog(spark, str(data_dir), name)
+        table.compact()
+        superseded += [{"table": name, "folder": folder} for folder in table.superseded()]
     return small_table(spark, "table string, folder string", superseded)
 
 

@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from tickertone.cluster import materialize, output_folder, run_together, spread
 from tickertone.functions.sentiment import LABELS
 from tickertone.models.text.bayes import GRIDS, VARIANT_SCHEMA, sum_terms, tune_variants
+from tickertone.models.text.multinomial import MultinomialModel
 from tickertone.models.text.sentiment import SentimentScorer, fit_sentiment, split_documents, store_sentiment_model
 from tickertone.models.validation import cross_validate
 from tickertone.operators.comparison import scorer_agreement
@@ -16,12 +17,12 @@ from tickertone.operators.metrics import classifier_summary
 from tickertone.operators.ranking import with_copy_number
 from tickertone.operators.sampling import label_counts, with_stratified_split
 from tickertone.operators.tfidf import CLEAN_TEXT_RULES
-from tickertone.plans.inputs import read_messages
+from tickertone.plans.inputs import read_messages, read_posts
 from tickertone.plans.text import combine_corpora
 from tickertone.plans.text_models import train_text_model_suite
 from tickertone.sources import corpus, folders
 from tickertone.sources.sinks import write_csv, write_json
-from tickertone.sources.tables import CORPUS_FILES, LABELLED_CORPUS, LEXICON, POSTS, small_table
+from tickertone.sources.tables import CORPUS_FILES, LABELLED_CORPUS, LEXICON, small_table
 
 SCORED_POST_SCHEMA = """
     post_id bigint, symbol string, text string, created_at string, sentiment string, prob_neg double,
@@ -31,10 +32,9 @@ BEST_SCORES_SCHEMA = """
     sentiment string, prob_neg double, prob_neu double, prob_pos double"""
 
 
-def _posts_to_score(spark: SparkSession, data_dir: str, corpus_fallback: bool) -> DataFrame:
+def _posts_to_score(spark: SparkSession, data_dir: str, history_dir: str | None, corpus_fallback: bool) -> DataFrame:
     """The posts; or, if there are none and ``corpus_fallback`` is set, the corpus texts, to try a scorer out on."""
-    posts = spark.read.schema(POSTS).parquet(f"{data_dir}/posts.parquet")
-    posts = posts.select("post_id", "symbol", "text", "created_at")
+    posts = read_posts(spark, data_dir, history_dir).select("post_id", "symbol", "text", "created_at")
     if corpus_fallback and posts.isEmpty():
         messages = spark.read.schema(LABELLED_CORPUS).parquet(f"{data_dir}/labelled_corpus.parquet")
         posts = messages.select("row_id", F.lit("SAMPLE"), "text", "posted").toDF(*posts.columns)
@@ -42,14 +42,18 @@ def _posts_to_score(spark: SparkSession, data_dir: str, corpus_fallback: bool) -
 
 
 def score_posts_lexicon(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, corpus_fallback: bool = False
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    corpus_fallback: bool = False,
+    history_dir: str | None = None,
 ) -> DataFrame:
     """Score every post with the lexicon, allowing for negations and intensifiers.
 
     Stores the posts with their scores as CSV under ``scored_posts``, and the rows per label under ``distribution``.
     """
     folder = output_folder(spark, output_dir, "lexicon-scores")
-    posts = _posts_to_score(spark, data_dir, corpus_fallback)
+    posts = _posts_to_score(spark, data_dir, history_dir, corpus_fallback)
     lexicon = spark.read.schema(LEXICON).parquet(f"{data_dir}/lexicon.parquet")
     stored = write_csv(with_lexicon_scores(posts, lexicon), f"{folder}/scored_posts")
     # Not counted by observe(): after that, Spark 4.1 cannot send the session's fitted linear models to tasks.
@@ -58,15 +62,20 @@ def score_posts_lexicon(
     return scored
 
 
-def _train_and_test(documents: DataFrame, folder: str) -> DataFrame:
-    """Store the model of the training rows and its ``metrics``, and give the test rows with their ``verdict``."""
+def _train_and_test(documents: DataFrame, folder: str, *kept: str) -> tuple[MultinomialModel, DataFrame]:
+    """Store the model of the training rows and its ``metrics``, and give it with its calls on the test rows."""
     spark, model = documents.sparkSession, fit_sentiment(documents.where(F.col("split") == "train"))
-    tested = documents.where(F.col("split") == "test").withColumn("verdict", model.classify(spark, "tokens"))
-    answers = tested.select(F.col("label").alias("y_true"), F.col("verdict.likeliest").alias("y_pred"))
-    quality = classifier_summary(answers, []).withColumnRenamed("f1", "f1_weighted")
-    scorer = SentimentScorer("multinomial", model)
-    run_together(spark, [partial(scorer.save, spark, folder), partial(write_json, quality, f"{folder}/metrics")])
-    return tested
+
+    def test() -> DataFrame:
+        judged = model.with_verdict(documents.where(F.col("split") == "test"))
+        calls = materialize(judged.select(*kept, "label", "prediction", "probability"))
+        quality = classifier_summary(calls.withColumnsRenamed({"label": "y_true", "prediction": "y_pred"}), [])
+        write_json(quality.withColumnRenamed("f1", "f1_weighted"), f"{folder}/metrics")
+        return calls
+
+    sizes = {"labels": model.n_labels, "documents": model.n_documents, "terms": len(model.vocabulary)}
+    calls, _ = run_together(spark, [test, partial(SentimentScorer("multinomial", model).save, spark, folder, **sizes)])
+    return model, calls
 
 
 def train_bayes_sentiment(
@@ -78,9 +87,9 @@ def train_bayes_sentiment(
     in ``model_dir``, with its accuracy, F1 and per-class figures on the other 20 % as JSON under ``metrics``.
     """
     folder = output_folder(spark, model_dir, "sentiment-model")
-    _train_and_test(split_documents(read_messages(spark, data_dir) if messages is None else messages), folder)
-    stored = spark.read.parquet(f"{folder}/terms").join(spark.read.parquet(f"{folder}/classes"), "label")
-    return stored.select("label", "term", "idf", F.col("linear").alias("log_prob"), "log_prior")
+    documents = split_documents(read_messages(spark, data_dir) if messages is None else messages)
+    model, _ = _train_and_test(documents, folder)
+    return model.log_probabilities()
 
 
 def train_bayes_from_files(
@@ -88,24 +97,18 @@ def train_bayes_from_files(
 ) -> DataFrame:
     """Train the sentiment model straight from labelled CSV files, and give its calls on the held-out records.
 
-    The files are those under ``csv_dir``, or else those archived in the table ``corpus_files``. Every label is a class
-    as it is written, and 80 % of its records train. The model and its ``metrics`` are stored in ``model_dir``, for the
-    scoring jobs to load. Without training records there are no rows.
+    The files, of any size, are those under ``csv_dir``, or else those archived in the table ``corpus_files``. Every
+    label is a class as it is written, however many there are, and 80 % of its records train. The model and its
+    ``metrics`` are stored in ``model_dir``, for the scoring jobs to load. Without training records there are no rows.
     """
     if csv_dir is None:
         files = spark.read.schema(CORPUS_FILES).parquet(f"{data_dir}/corpus_files.parquet")
+        messages = corpus.archived_messages(files)
     else:
-        on_disk = spark.read.load(str(csv_dir), "binaryFile", recursiveFileLookup=True)
-        files = on_disk.select(F.col("path").alias("file_path"), "content")
-    documents = split_documents(corpus.archived_messages(files), F.concat_ws(":", "file_path", "record_no"))
-    calls = _train_and_test(documents, output_folder(spark, model_dir, "sentiment-model")).select(
-        "file_path",
-        "record_no",
-        "label",
-        F.col("verdict.likeliest").alias("prediction"),
-        F.array_max("verdict.probabilities").alias("probability"),
-    )
-    return materialize(calls).where(F.col("prediction").isNotNull())
+        messages = corpus.read_message_files(spark, csv_dir)
+    documents = split_documents(materialize(messages), F.concat_ws(":", "file_path", "record_no"))
+    _, calls = _train_and_test(documents, output_folder(spark, model_dir, "sentiment-model"), "file_path", "record_no")
+    return calls.where(F.col("prediction").isNotNull())
 
 
 def score_posts_bayes(
@@ -114,6 +117,7 @@ def score_posts_bayes(
     output_dir: str | None = None,
     model_dir: str | None = None,
     corpus_fallback: bool = False,
+    history_dir: str | None = None,
 ) -> DataFrame:
     """Label every post with any text model stored in ``model_dir``; without one, naive Bayes is trained first.
 
@@ -121,12 +125,17 @@ def score_posts_bayes(
     """
     folder = output_folder(spark, output_dir, "bayes-scores")
     model_dir = model_dir or store_sentiment_model(read_messages(spark, data_dir), f"{folder}/model")
-    scored = SentimentScorer.load(spark, model_dir).score(_posts_to_score(spark, data_dir, corpus_fallback))
+    posts = _posts_to_score(spark, data_dir, history_dir, corpus_fallback)
+    scored = SentimentScorer.load(spark, model_dir).score(posts)
     return write_csv(scored, f"{folder}/scored_posts").drop("text", "created_at")
 
 
 def score_posts_best_model(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, model_dirs: dict[str, str] | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    model_dirs: dict[str, str] | None = None,
+    history_dir: str | None = None,
 ) -> DataFrame:
     """Label every post with the winning text models, each preparing the text as its training did.
 
@@ -143,8 +152,7 @@ def score_posts_best_model(
         winners = {"suite": f"{folder}/suite/best_model", "bayes": f"{folder}/bayes/models/{variant}"}
         model_dirs = {family: path for family, path in winners.items() if folders.exists(spark, path)}
 
-    posts = spark.read.schema(POSTS).parquet(f"{data_dir}/posts.parquet")
-    posts = posts.select("post_id", "symbol", "collected_at", "text", "created_at")
+    posts = read_posts(spark, data_dir, history_dir).select("post_id", "symbol", "collected_at", "text", "created_at")
     scored = small_table(spark, BEST_SCORES_SCHEMA)
     for family, model_dir in model_dirs.items():
         scorer = SentimentScorer.load(spark, model_dir)
@@ -157,7 +165,7 @@ def cross_validate_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sentiment model's accuracy on each of five stratified folds, refitted with its vocabulary every time."""
 
     def fit_and_predict(training: DataFrame, held_out: DataFrame) -> DataFrame:
-        return held_out.withColumn("prediction", fit_sentiment(training).classify(spark, "tokens")["likeliest"])
+        return fit_sentiment(training).with_verdict(held_out)
 
     return cross_validate(split_documents(read_messages(spark, data_dir)), fit_and_predict)
 
@@ -168,7 +176,7 @@ def compare_sentiment_scorers(spark: SparkSession, data_dir: str) -> DataFrame:
     model = fit_sentiment(documents.where(F.col("split") == "train"))
     lexicon = spark.read.schema(LEXICON).parquet(f"{data_dir}/lexicon.parquet")
     scored = with_lexicon_scores(documents.where(F.col("split") == "test"), lexicon)
-    answers = scored.withColumns({"lexicon": F.col("sentiment"), "bayes": model.classify(spark, "tokens")["likeliest"]})
+    answers = model.with_verdict(scored).withColumnsRenamed({"sentiment": "lexicon", "prediction": "bayes"})
     return scorer_agreement(answers, LABELS, "lexicon", "bayes")
 
 

@@ -2,7 +2,7 @@
 
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import closing, contextmanager
 from urllib.parse import quote
 
 import pyarrow.fs
@@ -56,6 +56,29 @@ def mark(spark: SparkSession, path: str) -> None:
     system.createNewFile(location)
 
 
+def read_text(spark: SparkSession, path: str) -> str | None:
+    """The content of a small file, or None if there is none."""
+    system, location = _locate(spark, path)
+    if not system.exists(location):
+        return None
+    with closing(system.open(location)) as stream:
+        return stream.readAllBytes().decode()
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Create a small file, and any folders above it. An existing file is an error."""
+    system, location = _locate(spark, path)
+    with closing(system.create(location, False)) as stream:
+        stream.write(text.encode())
+
+
+def rename(spark: SparkSession, folder: str, path: str) -> None:
+    """Give a finished ``folder`` its final ``path``, unless another has taken that."""
+    system, target = _locate(spark, path)
+    if not (system.exists(target) or system.rename(_locate(spark, folder)[1], target) or system.exists(target)):
+        raise OSError(f"Could not rename {folder} to {path}.")
+
+
 @contextmanager
 def staging_folder(spark: SparkSession, parent: str) -> Iterator[str]:
     """A new folder under ``parent``. It is removed if the block succeeds, and left for recovery if it fails."""

@@ -1,6 +1,7 @@
 """Job outputs. Each write replaces that output's earlier version, so a rerun leaves the same files."""
 
 import re
+import uuid
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -39,6 +40,15 @@ def write_parquet(rows: DataFrame, path: str, **options: str | int) -> DataFrame
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
+def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
+    """Add a stream's batch to a Parquet table, unless it is there. Its folder appears at once, with all its files."""
+    spark, folder = rows.sparkSession, f"{path}/batch_id={batch_id}"
+    if not folders.exists(spark, folder):
+        staged = f"{path}/_{uuid.uuid4().hex}"
+        rows.write.parquet(staged)
+        folders.rename(spark, staged, folder)
+
+
 def write_json(rows: DataFrame, path: str, **options: str) -> None:
     """Store ``rows`` as JSON, one record per line, with nulls written out."""
     _replacing(rows, path).options(**options).json(path, ignoreNullFields=False, timestampFormat=TIMESTAMP_FORMAT)

@@ -19,6 +19,9 @@ logger = logging.getLogger(__name__)
 
 Callback = Callable[[DataFrame], None]
 
+# Adds a ``score`` from -1 to 1 to rows with a ``text``.
+Scorer = Callable[[DataFrame], DataFrame]
+
 
 class MarketMonitor:
     """Watches for bursts of posts, shifts of sentiment and large price moves.
@@ -47,17 +50,27 @@ class MarketMonitor:
         self._callbacks.append(callback)
 
     def start(
-        self, posts: DataFrame, quotes: DataFrame, labels: DataFrame | None = None, interval: str | None = None
+        self,
+        posts: DataFrame,
+        quotes: DataFrame,
+        labels: DataFrame | None = None,
+        interval: str | None = None,
+        score: Scorer | None = None,
     ) -> StreamingQuery:
         """Start watching two streams, every ``interval`` or else until they are exhausted.
 
-        Posts are scored by their own ``score`` column, or else by the fixed table ``labels``.
+        Posts are scored by the function ``score``, or by their own ``score`` column, or else by the fixed table
+        ``labels``. The function gets each batch as a plain DataFrame, so it may join and aggregate as it likes.
         """
-        marks, moves = events.post_marks(posts), events.price_moves(quotes, self._thresholds)
+        marks = events.post_marks(posts.drop("score"), "collected_at", "text") if score else events.post_marks(posts)
+        moves = events.price_moves(quotes, self._thresholds)
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
             batch = materialize(batch.distinct())
             new_marks = batch.where(F.col("minute").isNotNull()).select(*marks.columns)
+            if score:
+                scored = score(new_marks).select(*new_marks.drop("text").columns, F.col("score").cast("double"))
+                new_marks = materialize(scored)
             new_moves = batch.where(F.col("minute").isNull()).select(*moves.columns)
             self._take_in(new_marks, labels, new_moves, batch_id)
 

@@ -5,7 +5,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
+from pyspark.sql.streaming import DataStreamReader, DataStreamWriter, StreamingQuery
 
 from tickertone.cluster import task_count
 from tickertone.sources import folders
@@ -30,13 +30,24 @@ class Sink(NamedTuple):
         return writer.option("checkpointLocation", f"{self.folder}/checkpoint").trigger(**trigger).start()
 
 
+def _file_stream(spark: SparkSession, schema: str, batch_bytes: float = math.inf) -> DataStreamReader:
+    """A reader that takes a backlog in batches that suit the session's shuffles, and every file however old it is."""
+    limit = min(batch_bytes, BATCH_BYTES_PER_TASK * task_count(spark))
+    # By default a stream silently ignores files that are a week older than the newest, such as a backfill.
+    return spark.readStream.schema(schema).options(maxBytesPerTrigger=limit, maxFileAge="365000d")
+
+
 def read_stream(spark: SparkSession, path: str, table: str, batch_bytes: float = math.inf) -> DataFrame:
     """The Parquet files that arrive under ``path``, as a stream with the declared schema of ``table``.
 
     A backlog is taken in batches that suit the session's shuffles, or of ``batch_bytes`` if that is less.
     """
-    limit = min(batch_bytes, BATCH_BYTES_PER_TASK * task_count(spark))
-    return spark.readStream.schema(SCHEMAS[table]).option("maxBytesPerTrigger", limit).parquet(str(path))
+    return _file_stream(spark, SCHEMAS[table], batch_bytes).parquet(str(path))
+
+
+def stream_appended(spark: SparkSession, path: str, schema: str) -> DataFrame:
+    """The batches that another stream stores under ``path`` through ``append_batch``, as a stream."""
+    return _file_stream(spark, schema).parquet(str(path), recursiveFileLookup=True)
 
 
 def stream_table(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
@@ -64,11 +75,8 @@ def stream_in_steps(spark: SparkSession, data_dir: str, table: str, batches: int
 def stream_landed_files(spark: SparkSession, raw_dir: str) -> DataFrame:
     """The files that land anywhere under ``raw_dir``, in the shape of ``raw_files``. Spark passes over empty ones."""
     return (
-        spark.readStream.schema("path string, modificationTime timestamp, length bigint, content binary")
-        .options(recursiveFileLookup=True, maxBytesPerTrigger=BATCH_BYTES_PER_TASK * task_count(spark))
-        # By default a stream ignores files that are a week older than the newest, but a late dump still counts.
-        .option("maxFileAge", "36500d")
-        .load(str(raw_dir), "binaryFile")
+        _file_stream(spark, "path string, modificationTime timestamp, length bigint, content binary")
+        .load(str(raw_dir), "binaryFile", recursiveFileLookup=True)
         .select("path", "modificationTime", F.make_valid_utf8(F.col("content").cast("string")))
         .toDF("file_path", "modified_at", "content")
     )

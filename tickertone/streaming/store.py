@@ -1,154 +1,280 @@
 """The tables that streams keep. A batch appends the rows that it changes, and a reader takes each key's newest row.
 
-Every write goes to a new folder and counts once a marker names it, so nothing is rewritten or deleted, a write that
-stops halfway is never read, and a replayed batch is not stored twice. Compaction runs apart from the stream: it merges
-all batches so far into one snapshot that is partitioned by day, and from then on readers skip those batches.
+A table is a large *snapshot* in segments of time, and a few *recent* parts that override it. A stream tidies these as
+it goes: every few batches become one part of the next tier, and a full last tier is folded into the snapshot, which
+rewrites only the segments in which a row has changed. So a batch opens a bounded number of files however long the
+stream has run, and the recent keys are always few enough to broadcast: no read shuffles the snapshot.
+
+Every write goes to a new folder and counts once a manifest names it. Nothing is rewritten in place or deleted, a write
+that stops halfway is never read, and a replayed batch finds the table as it was before.
 """
 
+import math
 import uuid
-from dataclasses import dataclass
+from collections.abc import Callable, Sequence
+from dataclasses import asdict, dataclass, replace
 from datetime import date
+from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tickertone.cluster import materialize
 from tickertone.functions.times import utc_day, utc_midnight
-from tickertone.operators.events import EVENT_KEY, EVENT_SCHEMA, TRACKED_SCHEMA, WINDOW_KEY, WINDOW_SCHEMA
-from tickertone.operators.feature_table import FEATURE_SCHEMA
 from tickertone.sources import folders
+from tickertone.sources.commits import CommitLog, read_record, write_record
 from tickertone.sources.sinks import TIMESTAMP_FORMAT
-from tickertone.sources.tables import SCHEMAS, small_table
-
-
-class Layout(NamedTuple):
-    """Of the rows with equal ``keys``, the one with the greatest ``precedence`` counts, and then the latest batch's."""
-
-    schema: str
-    keys: tuple[str, ...]
-    time: str
-    precedence: tuple[str, ...] = ()
-    file_format: str = "parquet"
-
-
-LAYOUTS = {
-    "seen_posts": Layout(
-        "symbol string, post_id bigint, minute timestamp, collected_at timestamp, score double",
-        ("post_id", "symbol", "minute", "collected_at", "score"),
-        "minute",
-    ),
-    "activity": Layout(WINDOW_SCHEMA, WINDOW_KEY, "window_end"),
-    "spikes": Layout(
-        "symbol string, event_time timestamp, tweet_count bigint, avg_sentiment double, volume_factor double, "
-        "impact_score double",
-        ("symbol", "event_time"),
-        "event_time",
-    ),
-    "baselines": Layout(TRACKED_SCHEMA, WINDOW_KEY, "window_end"),
-    "closing_baselines": Layout(f"{TRACKED_SCHEMA}, month date", ("symbol", "month"), "window_end", ("window_end",)),
-    "price_moves": Layout(
-        "symbol string, event_time timestamp, price double, previous_close double, impact_score double, volume double",
-        ("symbol", "event_time"),
-        "event_time",
-    ),
-    "events": Layout(f"{EVENT_SCHEMA}, withdrawn boolean", EVENT_KEY, "event_time", file_format="json"),
-    "features": Layout(
-        f"{FEATURE_SCHEMA}, positives bigint, negatives bigint", ("symbol", "bucket_start"), "bucket_start"
-    ),
-    "post_history": Layout(
-        f"{SCHEMAS['posts']}, file_path string, entry_no int",
-        ("post_id", "symbol"),
-        "collected_at",
-        ("collected_at", "file_path", "entry_no"),
-    ),
-    "set_aside": Layout(
-        "file_path string, collected_at timestamp, symbol string, entry_no int, id string, reason string",
-        ("file_path", "symbol", "entry_no"),
-        "collected_at",
-        file_format="json",
-    ),
-}
+from tickertone.sources.tables import small_table
+from tickertone.streaming.layouts import LAYOUTS
+
+_EPOCH = date(1970, 1, 1)
+
+
+@dataclass(frozen=True)
+class Compaction:
+    """When a table is tidied. With these values it has at most 14 recent parts, and a fold every 64 batches.
+
+    ``fan_in`` parts of a tier are merged, in ``tiers`` tiers. The recent parts are also folded once they have more than
+    ``recent_rows``, which bounds the keys that a reader broadcasts. A segment has up to about ``segment_rows``.
+    """
+
+    fan_in: int = 8
+    tiers: int = 2
+    recent_rows: int = 1_500_000
+    segment_rows: int = 5_000_000
+
+
+class Part(NamedTuple):
+    """A folder with one row per key: a batch, merged ones of a higher ``tier``, or a segment of the snapshot."""
+
+    folder: str
+    tier: int
+    rows: int
+    first_day: int
+    last_day: int
+
+    def holds_any(self, days: Sequence[date]) -> bool:
+        """Whether any of the ``days`` lies within the part's, which count from 1970."""
+        return any(self.first_day <= (day - _EPOCH).days <= self.last_day for day in days)
 
 
 @dataclass(frozen=True)
+class Manifest:
+    """One ``version`` of a table, which holds the batches up to ``batch_id``.
+
+    ``before_batch`` is the version that this batch met. ``snapshot`` names the record that lists the segments, so a
+    manifest stays small however large the table is.
+    """
+
+    version: int = 0
+    batch_id: int = -1
+    before_batch: int = 0
+    snapshot: str | None = None
+    recent: tuple[Part, ...] = ()
+
+
 class ChangeLog:
     """The table ``name`` of ``LAYOUTS`` within a stream's ``folder``."""
 
-    spark: SparkSession
-    folder: str
-    name: str
+    def __init__(self, spark: SparkSession, folder: str, name: str, compaction: Compaction = Compaction()) -> None:
+        self._spark, self._path, self._layout, self._compaction = spark, f"{folder}/{name}", LAYOUTS[name], compaction
+        self._log = CommitLog(spark, self._path)
+        self._last_snapshot: tuple[str | None, list[Part]] = (None, [])
 
     def append(self, changes: DataFrame, batch_id: int) -> None:
-        """Store a batch's changed rows, one per key, unless that batch is stored already."""
-        if all(stored < batch_id for stored, _ in self._parts()):
-            layout = LAYOUTS[self.name]
-            rows = small_table(self.spark, layout.schema).unionByName(changes, allowMissingColumns=True)
-            stamped = rows.withColumn("batch_id", F.lit(batch_id).cast("long")).sortWithinPartitions(layout.time)
-            self._publish(stamped, f"{batch_id:010}-batch")
+        """Store a batch's changed rows, one per key, unless that batch is stored already. No batch may be left out."""
+        stored = self.manifest().batch_id
+        if stored == batch_id:
+            return
+        if stored != batch_id - 1:
+            raise ValueError(f"{self._path} ends with batch {stored}, so batch {batch_id} is of another checkpoint.")
+        rows = small_table(self._spark, self._layout.schema).unionByName(changes, allowMissingColumns=True)
+        batch = self._write(rows.withColumn("batch_id", F.lit(batch_id).cast("long")), batch_id, tier=0)
+
+        def with_batch(met: Manifest) -> Manifest:
+            return self._tidied(replace(met, batch_id=batch_id, before_batch=met.version, recent=met.recent + batch))
+
+        self._commit(with_batch)
+
+    def manifest(self, before: int | None = None) -> Manifest:
+        """The version that stands, or the one that the batch ``before`` met or will meet."""
+        latest = self._version(self._log.latest())
+        return latest if before is None or latest.batch_id < before else self._version(latest.before_batch)
 
     def is_new(self, batch_id: int) -> bool:
-        """Whether no batch before ``batch_id`` is stored."""
-        return not self._parts(batch_id)
+        """Whether no row was stored before ``batch_id``."""
+        manifest = self.manifest(batch_id)
+        return not (manifest.snapshot or manifest.recent)
 
     def read(self, before: int | None = None, days: list[date] | None = None, since: date | None = None) -> DataFrame:
-        """The table as it stands, or as it stood ``before`` a batch.
+        """The table as it stands, or as it stood ``before`` its last or next batch.
 
-        ``days`` or ``since`` say which rows are needed, and spare the reading of most others.
+        Where the time is part of the key, ``days`` or ``since`` say which rows are needed, and spare most others.
         """
-        return self._newest(self._parts(before), days, since).drop("batch_id")
+        manifest, time, needed = self.manifest(before), F.col(self._layout.time), F.lit(True)
+        sides = [self._segments(manifest), manifest.recent]
+        if days is not None and self._is_dated:
+            sides = [[part for part in parts if part.holds_any(days)] for parts in sides]
+            # Parts are sorted by time, so bounds on it let the scan skip their other row groups.
+            first, last = F.lit(min(days, default=_EPOCH)), F.lit(max(days, default=_EPOCH))
+            needed &= (time >= utc_midnight(first)) & (time < utc_midnight(F.date_add(last, 1)))
+        if since is not None and self._is_dated:
+            sides = [[part for part in parts if part.last_day >= (since - _EPOCH).days] for parts in sides]
+            needed &= time >= utc_midnight(F.lit(since))
+        segments, recent = sides
+        if not recent:
+            return self._scan(segments).where(needed).drop("batch_id")
+        changes = self._changes(recent, self._scan(segments) if segments else None).where(needed)
+        if segments:
+            changes = self._matched(self._scan(segments).where(needed), changes, recent, "left_anti").union(changes)
+        return changes.drop("batch_id")
 
     def read_around(self, rows: DataFrame, before: int) -> DataFrame:
         """What was stored ``before`` a batch around the days of ``rows``. The calendar bounds their number."""
-        if self.is_new(before):
-            return self.read(before)
-        days = rows.select(utc_day(LAYOUTS[self.name].time)).distinct().collect()
-        return self.read(before, [day for (day,) in days])
+        return self.read(before, [] if self.is_new(before) else self._days(rows))
 
-    def compact(self) -> list[str]:
-        """Merge the stored parts into a snapshot, and return their folders, which later readers no longer need.
+    def compact(self) -> None:
+        """Fold all recent parts into the snapshot now. The stream may be running: who commits second tries again."""
+        if self.manifest().recent:
+            self._commit(self._folded)
 
-        The last batch stays apart, since a restarted stream may replay it and then needs the table as it was before.
+    def superseded(self) -> list[str]:
+        """The folders that neither a new reader nor a replayed batch needs. JSON batches are output, and so stay."""
+        latest = self.manifest()
+        live = [latest, self._version(latest.before_batch)]
+        needed = {part.folder for manifest in live for part in (*self._segments(manifest), *manifest.recent)}
+        in_use, found = {folder.partition("/")[0] for folder in needed}, []
+        for name in folders.child_names(self._spark, self._path):
+            if name.startswith("_") or int(name[:10]) > latest.batch_id:
+                continue
+            if "-snapshot-" in name and name in in_use:
+                inside = folders.child_names(self._spark, f"{self._path}/{name}")
+                found += {f"{name}/{segment}" for segment in inside if segment.startswith("segment=")} - needed
+            elif name not in in_use and not ("-batch-" in name and self._layout.file_format == "json"):
+                found.append(name)
+        return [f"{self._path}/{name}" for name in sorted(found)]
+
+    @property
+    def _is_dated(self) -> bool:
+        """Whether all versions of a key have the same time, so that other days need no look."""
+        return self._layout.time in self._layout.keys
+
+    def _days(self, rows: DataFrame) -> list[date]:
+        return [day for (day,) in rows.select(utc_day(self._layout.time)).distinct().collect()]
+
+    def _version(self, number: int) -> Manifest:
+        manifest = Manifest(**self._log.read(number)) if number else Manifest()
+        return replace(manifest, recent=tuple(Part(*part) for part in manifest.recent))
+
+    def _segments(self, manifest: Manifest) -> list[Part]:
+        name, segments = self._last_snapshot
+        if name != manifest.snapshot:
+            listed = read_record(self._spark, f"{self._path}/{manifest.snapshot}") if manifest.snapshot else {}
+            segments = [Part(*segment) for segment in listed.get("segments", ())]
+            self._last_snapshot = manifest.snapshot, segments
+        return segments
+
+    def _commit(self, change: Callable[[Manifest], Manifest]) -> None:
+        while True:
+            met = self.manifest()
+            if self._log.commit(met.version + 1, asdict(replace(change(met), version=met.version + 1))):
+                return
+
+    def _tidied(self, manifest: Manifest) -> Manifest:
+        """Merge the newest parts for as long as they fill a tier. Older parts never have a lower tier."""
+        rules = self._compaction
+        while sum(part.rows for part in manifest.recent) <= rules.recent_rows:
+            older, newest = manifest.recent[: -rules.fan_in], manifest.recent[-rules.fan_in :]
+            if len(newest) < rules.fan_in or newest[0].tier != newest[-1].tier:
+                return manifest
+            if newest[0].tier + 1 >= rules.tiers:
+                break
+            merged = self._write(self._changes(newest), manifest.batch_id, newest[0].tier + 1)
+            manifest = replace(manifest, recent=older + merged)
+        return self._folded(manifest)
+
+    def _folded(self, manifest: Manifest) -> Manifest:
+        """Move the recent rows into new segments, along with what remains of the segments that they alter.
+
+        Small segments are taken along too, so that they grow instead of piling up.
         """
-        merged = self._parts()[:-1]
-        if all("-snapshot-" in name for _, name in merged):
-            return []
-        time = LAYOUTS[self.name].time
-        by_day = self._newest(merged).withColumn("day", utc_day(time)).hint("rebalance", "day")
-        self._publish(by_day.sortWithinPartitions("day", time), f"{merged[-1][0]:010}-snapshot", "day")
-        return [f"{self.folder}/{self.name}/{name}" for _, name in merged]
-
-    def _parts(self, before: int | None = None) -> list[tuple[int, str]]:
-        """The last batch id and the folder name of the latest snapshot, and of each batch after it."""
-        names = sorted(folders.child_names(self.spark, f"{self.folder}/{self.name}/_complete"))
-        parts = [(int(name[:10]), name) for name in names if before is None or int(name[:10]) < before]
-        return parts[max((place for place, (_, name) in enumerate(parts) if "-snapshot-" in name), default=0) :]
-
-    def _publish(self, rows: DataFrame, part: str, *partitions: str) -> None:
-        path, name = f"{self.folder}/{self.name}", f"{part}-{uuid.uuid4().hex}"
-        writer = rows.write.format(LAYOUTS[self.name].file_format).option("timestampFormat", TIMESTAMP_FORMAT)
-        writer.partitionBy(*partitions).save(f"{path}/{name}")
-        folders.mark(self.spark, f"{path}/_complete/{name}")
-
-    def _newest(
-        self, parts: list[tuple[int, str]], days: list[date] | None = None, since: date | None = None
-    ) -> DataFrame:
-        layout, paths = LAYOUTS[self.name], [f"{self.folder}/{self.name}/{name}" for _, name in parts]
-        if parts and "-snapshot-" in parts[0][1]:
-            stored = [name for name in folders.child_names(self.spark, paths[0]) if name >= f"day={since or ''}"]
-            wanted = stored if days is None else {f"day={day}" for day in days}.intersection(stored)
-            paths[:1] = [f"{paths[0]}/{name}" for name in wanted]
-        schema = f"{layout.schema}, batch_id bigint"
-        if not paths or days == []:
-            return small_table(self.spark, schema)
-
-        # Batches are sorted by time, so bounds on it let the scan skip their other row groups.
-        rows, time = self.spark.read.schema(schema).format(layout.file_format).load(paths), F.col(layout.time)
-        if days:
-            start, end = utc_midnight(F.lit(min(days))), utc_midnight(F.date_add(F.lit(max(days)), 1))
-            rows = rows.where((time >= start) & (time < end))
-        if since:
-            rows = rows.where(time >= utc_midnight(F.lit(since)))
-        if len(parts) == 1:
-            return rows
+        segments, recent = self._segments(manifest), manifest.recent
+        if self._is_dated:
+            days = self._days(self._scan(recent))
+            nearby = self._scan([segment for segment in segments if segment.holds_any(days)], with_folder=True)
+        else:
+            leading = F.col(self._layout.keys[0])
+            lowest, highest = self._scan(recent).agg(F.min(leading), F.max(leading)).first()
+            nearby = self._scan(segments, with_folder=True).where(leading.between(lowest, highest))
+        changes = materialize(self._changes(recent, nearby))
+        altered = self._matched(nearby, changes, recent, "left_semi").select("folder").distinct()
+        taken = {folder for (folder,) in altered.collect()}
+        taken |= {segment.folder for segment in segments if 3 * segment.rows < self._compaction.segment_rows}
+        rewritten = [segment for segment in segments if segment.folder in taken]
+        rows = self._matched(self._scan(rewritten), changes, recent, "left_anti").union(changes)
+        name = f"{manifest.batch_id:010}-snapshot-{uuid.uuid4().hex}"
+        written = self._write_segments(rows, name, sum(part.rows for part in (*rewritten, *recent)))
+        listed = [segment for segment in segments if segment.folder not in taken] + written
+        write_record(self._spark, f"{self._path}/{name}/_segments", {"segments": listed})
+        return replace(manifest, snapshot=f"{name}/_segments", recent=())
+
+    def _scan(self, parts: Sequence[Part], with_folder: bool = False) -> DataFrame:
+        """All rows of the parts, and on request the ``folder`` of the segment that each comes from."""
+        schema, scans = f"{self._layout.schema}, batch_id bigint", []
+        folder = F.regexp_extract("_metadata.file_path", r"([^/]+/[^/]+)/[^/]+\z", 1)
+        for file_format in sorted({self._format(part.tier) for part in parts}):
+            paths = [f"{self._path}/{part.folder}" for part in parts if self._format(part.tier) == file_format]
+            scan = self._spark.read.schema(schema).format(file_format).load(paths)
+            scans.append(scan.withColumn("folder", folder) if with_folder else scan)
+        if not scans:
+            return small_table(self._spark, f"{schema}, folder string" if with_folder else schema)
+        return reduce(DataFrame.union, scans)
+
+    def _format(self, tier: int) -> str:
+        return "parquet" if tier else self._layout.file_format
+
+    def _changes(self, recent: Sequence[Part], standing: DataFrame | None = None) -> DataFrame:
+        """The row that counts for each key of the ``recent`` parts, unless a ``standing`` row takes precedence."""
+        layout, rows = self._layout, self._scan(recent)
         newest_first = Window.partitionBy(*layout.keys).orderBy(*map(F.desc, [*layout.precedence, "batch_id"]))
-        return rows.withColumn("age", F.row_number().over(newest_first)).where(F.col("age") == 1).drop("age")
+        contest = rows.withColumn("is_recent", F.lit(True))
+        if layout.precedence and standing is not None:
+            rivals = self._matched(standing, rows, recent, "left_semi").select(*layout.keys, *layout.precedence)
+            contest = contest.unionByName(rivals, allowMissingColumns=True)
+        elif len(recent) == 1:
+            return rows
+        ranked = contest.withColumn("age", F.row_number().over(newest_first))
+        return ranked.where((F.col("age") == 1) & F.col("is_recent")).select(*rows.columns)
+
+    def _matched(self, standing: DataFrame, changes: DataFrame, recent: Sequence[Part], how: str) -> DataFrame:
+        """The ``standing`` rows with or without a key among the ``changes``, which come from the ``recent`` parts.
+
+        Their keys are broadcast, unless a very large batch is being folded in.
+        """
+        keys = changes.select(*[F.col(key).alias(f"changed_{key}") for key in self._layout.keys])
+        same = [F.col(key).eqNullSafe(F.col(f"changed_{key}")) for key in self._layout.keys]
+        are_few = sum(part.rows for part in recent) <= 2 * self._compaction.recent_rows
+        return standing.join(F.broadcast(keys) if are_few else keys, same, how)
+
+    def _figures(self) -> list[Column]:
+        day = F.coalesce(F.unix_date(utc_day(self._layout.time)), F.lit(0))
+        return [F.count("*"), F.min(day), F.max(day)]
+
+    def _write(self, rows: DataFrame, batch_id: int, tier: int) -> tuple[Part, ...]:
+        """Store a recent part. Without rows there is none to list."""
+        part = Part(f"{batch_id:010}-{'merged' if tier else 'batch'}-{uuid.uuid4().hex}", tier, 0, 0, 0)
+        writer = rows.sortWithinPartitions(self._layout.time).write.option("timestampFormat", TIMESTAMP_FORMAT)
+        writer.save(f"{self._path}/{part.folder}", self._format(tier))
+        part = Part(part.folder, tier, *self._scan([part]).agg(*self._figures()).first())
+        return (part,) if part.rows else ()
+
+    def _write_segments(self, rows: DataFrame, name: str, most_rows: int) -> list[Part]:
+        """Store the rows as even, successive stretches of time, one file each."""
+        order = [self._layout.time, *self._layout.keys]
+        count = max(1, math.ceil(most_rows / self._compaction.segment_rows))
+        cut = rows.repartitionByRange(count, *order).withColumn("segment", F.spark_partition_id())
+        cut.sortWithinPartitions("segment", *order).write.parquet(f"{self._path}/{name}", partitionBy="segment")
+        stored = self._spark.read.schema(cut.schema).parquet(f"{self._path}/{name}")
+        figures = sorted(stored.groupBy("segment").agg(*self._figures()).collect())
+        return [Part(f"{name}/segment={segment}", self._compaction.tiers, *rest) for segment, *rest in figures]
