@@ -67,7 +67,7 @@ def test_a_bushy_trie_with_odd_rows_cut_into_the_smallest_pieces(spark):
     clashing = dict.fromkeys(["depth", "node", "tokens", "bucket", "content"], F.lit("x"))
     turns = tries.number_turns(spark.createDataFrame(rows, TURNS).withColumns(clashing))
     paths = tries.trie_paths(turns, stretch_turns=4).checkpoint()
-    trie = tries.with_end_digests(tries.prefix_trie(paths, 50), tries.conversation_ends(paths), ids_per_piece=7)
+    trie = tries.with_end_digests(tries.prefix_trie(paths, 20), tries.conversation_ends(paths), ids_per_piece=7)
     assert sorted(map(tuple, trie.drop("node").collect())) == walked_trie(rows)
 
 

@@ -1,7 +1,7 @@
 """List ranking: prefix sums along linked lists whose elements lie in any order, all over the cluster.
 
-Each task first contracts the runs of consecutive elements that it holds into single elements. The shorter lists are
-then ranked by pointer jumping (Wyllie, 1979), one join per doubling, and the runs pass their sums on to their members.
+Each task first ranks the runs of consecutive elements that it holds, and contracts them into single elements. The
+shorter lists are then ranked by pointer jumping (Wyllie, 1979), and the runs pass their sums on to their members.
 """
 
 from collections.abc import Iterator, Sequence
@@ -54,14 +54,25 @@ def _contract(block: pa.Table, weights: Sequence[str]) -> pa.Table:
     return pa.table(columns | {"run": block["id"].take(last_of[first])})
 
 
-def _jump_pointers(runs: DataFrame, weights: Sequence[str]) -> DataFrame:
+def _contracted(elements: DataFrame, weights: Sequence[str], block_elements: int) -> DataFrame:
+    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for block in _blocks(batches, block_elements):
+            yield from _contract(block, weights).to_batches()
+
+    return materialize(elements.mapInArrow(contract, StructType([*elements.schema]).add("run", "long")))
+
+
+def _jump_pointers(runs: DataFrame, weights: Sequence[str], block_elements: int) -> DataFrame:
     """Each run's sums from the start of its list. After k rounds a run covers the 2 ** k runs up to itself.
 
-    No two runs ever point at the same one, so no join has a hot key. Every round is checkpointed to shared storage.
+    Runs that fit one block jump within it. Otherwise every round is a join that is checkpointed to shared storage. No
+    two runs ever point at the same one, so no key is hot.
     """
+    runs = materialize(runs)
+    if runs.count() <= block_elements:
+        return _contracted(runs.coalesce(1), weights, block_elements)
     sums = [(F.col(name) + F.coalesce(F.col("earlier")[name], F.lit(0))).alias(name) for name in weights]
     is_open, open_before = F.col("previous").isNotNull(), None
-    runs = materialize(runs)
     while still_open := runs.where(is_open).count():
         if still_open == open_before:
             raise ValueError("The elements form a ring.")
@@ -81,14 +92,8 @@ def rank_lists(elements: DataFrame, weights: Sequence[str], block_elements: int
     """
     numbers = {name: F.coalesce(F.col(name).cast("long"), F.lit(0)) for name in weights}
     ends = {name: F.col(name).cast("long") for name in ("id", "previous")}
-    elements = elements.drop("run").withColumns(numbers | ends)
-
-    def contract(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in _blocks(batches, block_elements):
-            yield from _contract(block, weights).to_batches()
-
-    members = materialize(elements.mapInArrow(contract, StructType([*elements.schema]).add("run", "long")))
+    members = _contracted(elements.drop("run").withColumns(numbers | ends), weights, block_elements)
     runs = members.where(F.col("id") == F.col("run")).select("id", "previous", *weights)
-    ranked = _jump_pointers(runs, weights).select(F.col("id").alias("previous"), F.struct(*weights).alias("run"))
+    ranked = _jump_pointers(runs, weights, block_elements).select("id", F.struct(*weights)).toDF("previous", "run")
     sums = {name: F.col(name) + F.coalesce(F.col("run")[name], F.lit(0)) for name in weights}
     return members.drop("run").join(ranked, "previous", "left").withColumns(sums).drop("previous", "run")
