@@ -75,6 +75,21 @@ def test_addresses_are_read_as_a_browser_would(spark):
     assert all(row.kept == (row.verdict in ("allowed", "unlisted")) and row.entry == "y" for row in rows)
 
 
+def test_other_spellings_of_a_blocked_address_are_blocked_too(spark):
+    spellings = {
+        "bad.example": ["http://%62ad.example/x", "http://bad。example/x", "http:/bad.example/x", "ｂa\td.example"],
+        "bücher.example": ["http://xn--bcher-kva.example/", "https://www.B%C3%9Ccher.example"],
+        "xn--mnchen-3ya.example": ["http://München.example/"],
+        "192.168.1.1": ["http://3232235777/", "http://0xC0.0250.257./"],
+        "[2001:db8::1]": ["http://[2001:0DB8:0:0:0:0:0:1]/"],
+        "good.example/private": ["http://good.example/private/a%2F..%2F..%2Fpub", "good.example/a/%2e%2E/private"],
+    }
+    others = ["http://good.example/private%2Fa", "http://3232235778/", "http://bucher.example", "http://é..999%00"]
+    expected = {url: "blocked" for urls in spellings.values() for url in urls} | dict.fromkeys(others, "unlisted")
+    rows = judged(spark, [(url, 2) for url in expected], [("l", pattern, "block", 1, None) for pattern in spellings])
+    assert {row.url: row.verdict for row in rows} == expected
+
+
 def test_verdicts_equal_a_replay_of_the_log_for_each_capture(spark):
     rng = random.Random(0)
     patterns = ["example", "hot.example", "a.hot.example", "hot.example/p", "hot.example/p/q", "cold.example"]

@@ -5,6 +5,12 @@ A list is a log of dated entries: ``list_name``, ``pattern``, ``action`` (block,
 log becomes validity intervals, and an as-of join sets every capture against those that hold its fetch time.
 """
 
+import ipaddress
+import socket
+from contextlib import suppress
+from urllib.parse import unquote
+
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -12,7 +18,34 @@ from tickertone.cluster import materialize, output_folder, task_count
 
 ACTIONS = ("remove", "block", "allow")
 
-_AUTHORITY = r"^(?:[a-z][a-z0-9+.-]*:(?=//))?+(?://)?+(?:[^/?#]*@)?+"
+# After the schemes of the web, browsers take any number of slashes.
+_AUTHORITY = r"^(?:(?:https?|ftp|wss?):/*+|(?:[a-z][a-z0-9+.-]*:)?//)?+(?:[^/?#]*@)?+"
+# Escapes, characters outside ASCII, an IPv6 address, or a number as the last label.
+_UNUSUAL_HOST = r"[%\[\P{ASCII}]|(?:^|\.)(?:[0-9]++|0x[0-9a-f]*+)\.?$"
+
+
+def canonical_host(host: str) -> str:
+    """The host that a browser would contact: unescaped, in Punycode, and any IP address in its usual notation."""
+    host = unquote(host).lower()
+    with suppress(ValueError):
+        host = host.encode("idna").decode()
+    with suppress(OSError, ValueError):
+        if host.startswith("["):
+            return f"[{ipaddress.IPv6Address(host[1:-1])}]"
+        return socket.inet_ntoa(socket.inet_aton(host.removesuffix(".")))
+    return host
+
+
+def _host(plain: Column) -> Column:
+    """The canonical host of a URL. Nearly all are written that way, and only the others are handed to Python."""
+
+    @F.arrow_udf("string")
+    def canonical(hosts: pa.Array) -> pa.Array:
+        numbered = hosts.dictionary_encode()
+        return pa.array(map(canonical_host, numbered.dictionary.to_pylist()), pa.string()).take(numbered.indices)
+
+    written = F.regexp_extract(plain, _AUTHORITY + r"(\[[0-9a-f:.]+\]|[^\s/?#:@]+)(?::[0-9]*)?(?:[/?#]|$)", 1)
+    return F.coalesce(canonical(F.when(written.rlike(_UNUSUAL_HOST), written)), written)
 
 
 def _address(url: Column) -> Column:
@@ -20,19 +53,22 @@ def _address(url: Column) -> Column:
 
     Scheme, user, port, query and fragment are left out. There are no labels if the host cannot be read.
     """
-    plain = F.lower(F.replace(F.btrim(url.cast("string"), F.lit(" \t\r\n")), F.lit("\\"), F.lit("/")))
-    host = F.regexp_extract(plain, _AUTHORITY + r"(\[[0-9a-f:.]+\]|[^\s/?#:@]+)(?::[0-9]*)?(?:[/?#]|$)", 1)
-    path = F.regexp_extract(plain, _AUTHORITY + r"[^/?#]*([^?#]*)", 1)
-    decoded = F.coalesce(F.lower(F.try_url_decode(F.replace(path, F.lit("+"), F.lit("%2b")))), path)
-    segments = F.array_remove(F.array_remove(F.split(decoded, "/"), ""), ".")
+
+    def unescaped(segment: Column) -> Column:
+        # An escaped slash is part of its segment, and stays escaped.
+        decoded = F.lower(F.try_url_decode(F.replace(segment, F.lit("+"), F.lit("%2b"))))
+        return F.replace(F.coalesce(decoded, segment), F.lit("/"), F.lit("%2f"))
 
     def step(so_far: Column, segment: Column) -> Column:
         parent = F.slice(so_far, 1, F.greatest(F.size(so_far) - 1, F.lit(0)))
         return F.when(segment == "..", parent).otherwise(F.array_append(so_far, segment))
 
+    plain = F.lower(F.trim(F.translate(url.cast("string"), "\\\t\r\n", "/")))
+    path = F.regexp_extract(plain, _AUTHORITY + r"[^/?#]*([^?#]*)", 1)
+    segments = F.array_remove(F.transform(F.array_remove(F.split(path, "/"), ""), unescaped), ".")
     resolved = F.aggregate(segments, F.array().cast("array<string>"), step)
     return F.struct(
-        F.array_remove(F.split(host, r"\."), "").alias("labels"),
+        F.array_remove(F.split(_host(plain), r"\."), "").alias("labels"),
         F.when(F.array_contains(segments, ".."), resolved).otherwise(segments).alias("segments"),
     )
 
