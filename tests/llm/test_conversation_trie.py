@@ -26,25 +26,36 @@ def walked_trie(rows):
         for depth in range(1, len(turns) + 1):
             members[turns[:depth]].append(conv_id)
             children[turns[: depth - 1]][turns[:depth]] = None
-    nodes, arcs = [], iter(range(2 * len(members)))
+    nodes = []
 
     def visit(prefix, parent):
-        own, entered = members[prefix], next(arcs)
+        own = members[prefix]
         below = [visit(child, own[0]) for child in children[prefix]]
         leaves = sum(leaves for leaves, _ in below) or 1
         saved = sum(saved for _, saved in below) + (len(own) - 1) * len(prefix[-1][1].encode() if prefix else b"")
-        ends = ",".join(str(conv_id) for conv_id in own if conversations[conv_id] == prefix)
-        figures = (len(own), len(below), leaves, saved, entered, next(arcs), hashlib.sha256(ends.encode()).hexdigest())
-        nodes.append((own[0], len(prefix), parent, *figures))
+        ends = hashlib.sha256(",".join(str(c) for c in own if conversations[c] == prefix).encode())
+        nodes.append((own[0], len(prefix), parent, len(own), len(below), leaves, saved, ends.hexdigest()))
         return leaves, saved
 
     visit((), None)
     return sorted(nodes)
 
 
+def assert_is_the_trie_of(rows, trie):
+    nodes = trie.collect()
+    assert sorted(node[:-2] for node in nodes) == walked_trie(rows)
+    at, inside = {position: node for node in nodes for position in node[-2:]}, []
+    for position in range(2 * len(nodes)):
+        if position == (node := at[position]).enter_position:
+            assert (node.depth, node.parent_conv_id) == (len(inside), inside[-1].conv_id if inside else None)
+            inside.append(node)
+        else:
+            assert inside.pop() == node
+
+
 def test_the_given_conversations(spark, market_dir):
     rows = [tuple(row.values()) for row in pq.read_table(f"{market_dir}/conversations.parquet").to_pylist()]
-    assert sorted(map(tuple, tries.build_conversation_trie(spark, market_dir).collect())) == walked_trie(rows)
+    assert_is_the_trie_of(rows, tries.build_conversation_trie(spark, market_dir))
 
 
 def test_a_bushy_trie_with_odd_rows_cut_into_the_smallest_pieces(spark):
@@ -64,21 +75,19 @@ def test_a_bushy_trie_with_odd_rows_cut_into_the_smallest_pieces(spark):
         *[(905, 0, "ab", "c"), (906, 0, "a", "bc")],
     ]
     rows = rng.sample(rows + copies + endless + odd, len(rows + copies + endless + odd))
-    clashing = dict.fromkeys(["depth", "node", "tokens", "bucket", "content"], F.lit("x"))
-    turns = tries.number_turns(spark.createDataFrame(rows, TURNS).withColumns(clashing))
-    paths = tries.trie_paths(turns, stretch_turns=4).checkpoint()
-    trie = tries.with_end_digests(tries.prefix_trie(paths, 20), tries.conversation_ends(paths), ids_per_piece=7)
-    assert sorted(map(tuple, trie.drop("node").collect())) == walked_trie(rows)
+    clashing = dict.fromkeys(["depth", "node", "tokens", "stretch", "content"], F.lit("x"))
+    turns = tries.number_turns(spark.createDataFrame(rows, TURNS).withColumns(clashing), stretch_turns=3).checkpoint()
+    assert_is_the_trie_of(rows, tries.prefix_trie(tries.trie_paths(turns, stretch_turns=4), 20, ids_per_piece=7))
 
 
 def test_savings_can_be_counted_in_the_callers_tokens(spark):
     rows = [(conv_id, 0, "system", "be very brief") for conv_id in range(4)]
     turns = tries.number_turns(spark.createDataFrame(rows, TURNS), F.size(F.split("text", " ")))
-    assert [node.saved_tokens for node in tries.describe_trie(turns).collect()] == [9, 9]
+    assert [node.saved_tokens for node in tries.prefix_trie(tries.trie_paths(turns)).collect()] == [9, 9]
 
 
 def test_no_conversations_have_no_root(spark):
-    assert tries.describe_trie(tries.number_turns(spark.createDataFrame([], TURNS))).collect() == []
+    assert tries.prefix_trie(tries.trie_paths(tries.number_turns(spark.createDataFrame([], TURNS)))).collect() == []
 
 
 @pytest.mark.parametrize("block", [1, 1_000])

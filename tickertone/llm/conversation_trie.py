@@ -5,83 +5,94 @@ node gets an enter and an exit arc, and each arc names the one before it in a wa
 gives every arc its position and the running counts of leaves and savings, so a subtree's figures are the differences
 between its two arcs (Tarjan and Vishkin, 1985). The number of steps does not depend on the trie's depth.
 
-Texts are reduced to fingerprints as they are read. No step gathers all turns of a conversation, all members of a
-node or all its children in one task.
+Texts are reduced to fingerprints as they are read. A long conversation is handled in stretches, the members of a node
+are counted before they are shuffled, and its children are linked in broods.
 """
 
 import hashlib
 from collections.abc import Iterator
 
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickertone.cluster import materialize
 from tickertone.llm.list_ranking import BLOCK_ELEMENTS, rank_lists
-from tickertone.operators.ranking import with_running_sums
 
 STRETCH_TURNS = 4_096
 IDS_PER_PIECE = 65_536
+MAX_BROADCAST_STRETCHES = 1_000_000
 
-_TIE_BUCKETS = 1 << 20
+_BROODS = 16_384
+_NEIGHBOURING_IDS = 64
 _HALVES = ("high", "low")
 _WEIGHTS = ("position", "leaves", "saved")
 
 
-def number_turns(conversations: DataFrame, tokens: Column | None = None) -> DataFrame:
+def number_turns(
+    conversations: DataFrame, tokens: Column | None = None, stretch_turns: int = STRETCH_TURNS
+) -> DataFrame:
     """``conv_id``, each turn's ``depth`` from 1, the ``content`` fingerprint of its role and text, and its ``tokens``.
 
     Every conversation also has a textless row of depth 0. ``tokens`` is by default the text's size in UTF-8 bytes.
-    Turns are ordered by ``turn``, null first, and where that is tied by role and then text. A null role or text is
-    empty, a text of any length counts whole, and a repeated row is a turn of its own. Rows without a ``conv_id`` are
-    left out, other columns are ignored, and an empty table gives an empty one.
+    Turns are ordered by the whole number ``turn``, null first, and where that is tied by role and then text. A null
+    role or text is empty, a text of any length counts whole, and a repeated row is a turn of its own. Rows without a
+    ``conv_id`` are left out, other columns are ignored, and an empty table gives an empty one.
     """
     role, text = (F.coalesce(F.col(name).cast("string"), F.lit("")) for name in ("role", "text"))
     rows = conversations.where(F.col("conv_id").isNotNull()).select(
         F.col("conv_id").cast("long"),
+        F.coalesce(F.floor(F.col("turn") / stretch_turns), F.lit(-(2**63))).alias("stretch"),
         "turn",
-        role.alias("role"),
-        text.alias("text"),
+        F.struct(role.alias("role"), text.alias("text")).alias("said"),
         F.coalesce((F.octet_length(text) if tokens is None else tokens).cast("long"), F.lit(0)).alias("tokens"),
-        F.pmod(F.xxhash64("conv_id", "turn"), _TIE_BUCKETS).alias("bucket"),
     )
-    # A text travels only where it may have to break a tie. The buckets that hold a tie are few enough to broadcast.
-    repeated = rows.groupBy("bucket", "conv_id", "turn").count().where(F.col("count") > 1)
-    ties = F.broadcast(repeated.select("bucket", F.lit(True).alias("is_tied")).distinct())
-    content = F.struct(*[F.xxhash64(F.lit(half), "role", "text").alias(half) for half in _HALVES])
-    marked = materialize(
-        rows.join(ties, "bucket", "left").select(
+    # Most conversations are one stretch without ties. Only the others need an offset, or their texts for sorting.
+    before = F.sum("turns").over(Window.partitionBy("conv_id").orderBy("stretch")) - F.col("turns")
+    irregular = materialize(
+        rows.groupBy("conv_id", "stretch")
+        .agg(F.count("*").alias("turns"), (F.size(F.collect_set("turn")) < F.count("*")).alias("has_ties"))
+        .select("conv_id", "stretch", "has_ties", before.alias("before"))
+        .where(F.col("has_ties") | (F.col("before") > 0))
+    )
+    if irregular.count() <= MAX_BROADCAST_STRETCHES:
+        irregular = F.broadcast(irregular)
+    content = F.struct(*[F.xxhash64(F.lit(half), "said").alias(half) for half in _HALVES])
+    place = F.row_number().over(Window.partitionBy("conv_id", "stretch").orderBy("turn", "said"))
+    depth, is_turn = F.col("depth"), F.col("depth") > 0
+    return (
+        rows.join(irregular, ["conv_id", "stretch"], "left")
+        .withColumns({"content": content, "said": F.when(F.col("has_ties"), F.col("said"))})
+        .withColumn("depth", F.coalesce("before", F.lit(0)) + place)
+        .withColumn("depth", F.explode(F.sequence(F.when(depth == 1, 0).otherwise(depth), depth)))
+        .select(
             "conv_id",
-            "turn",
-            F.when(F.col("is_tied"), F.struct("role", "text", F.spark_partition_id())).alias("tie"),
-            content.alias("content"),
-            "tokens",
-            F.lit(1).alias("turns"),
+            "depth",
+            F.when(is_turn, F.col("content")).alias("content"),
+            F.when(is_turn, F.col("tokens")).otherwise(0).alias("tokens"),
         )
     )
-    numbered = with_running_sums(marked, ["conv_id"], [F.asc_nulls_first("turn"), F.col("tie")], "turns")
-    depth, is_turn = F.col("running_turns"), F.col("depth") > 0
-    return numbered.withColumn("depth", F.explode(F.sequence(F.when(depth == 1, 0).otherwise(depth), depth))).select(
-        "conv_id",
-        "depth",
-        F.when(is_turn, F.col("content")).alias("content"),
-        F.when(is_turn, F.col("tokens")).otherwise(0).alias("tokens"),
-    )
 
 
 def trie_paths(turns: DataFrame, stretch_turns: int = STRETCH_TURNS) -> DataFrame:
-    """For each of the ``number_turns``: ``conv_id``, ``depth``, ``tokens``, the ``node`` reached and its ``parent``.
+    """The ``number_turns`` with the ``node`` that each reaches and its ``parent``, and whether it ``is_last``.
 
-    A node's fingerprint is the exclusive or of a hash of each turn so far with its depth. That can be formed for
-    every stretch of a long conversation on its own, and be completed by the stretches before it.
+    Conversations whose last turns reach one node are copies. A node's fingerprint is the exclusive or of a hash of
+    each turn so far with its depth. That can be formed for every stretch of a long conversation on its own, and be
+    completed by the stretches before it.
     """
-    hashes = [F.xxhash64("depth", F.col("content")[half]).alias(half) for half in _HALVES]
-    stretch = F.floor(F.col("depth") / stretch_turns).alias("stretch")
-    steps = turns.select("conv_id", "depth", "tokens", stretch, *hashes)
-    within = Window.partitionBy("conv_id", "stretch").orderBy("depth")
-    walked = steps.withColumn("within", F.struct(*[F.bit_xor(half).over(within).alias(half) for half in _HALVES]))
+    depth, hashes = F.col("depth"), [F.xxhash64("depth", F.col("content")[half]).alias(half) for half in _HALVES]
+    own, earlier = (F.floor(F.greatest(depth - back, F.lit(0)) / stretch_turns) for back in (0, 1))
+    # A stretch also sees the turn that follows it, and so knows whether the conversation goes on.
+    steps = turns.select("conv_id", "depth", "tokens", *hashes, F.explode(F.sequence(earlier, own)).alias("stretch"))
+    in_stretch = Window.partitionBy("conv_id", "stretch").orderBy("depth")
+    within = F.struct(*[F.bit_xor(half).over(in_stretch).alias(half) for half in _HALVES])
+    walked = steps.withColumns({"within": within, "is_last": F.lead("depth").over(in_stretch).isNull()})
+    walked = walked.where(F.col("stretch") == own)
+
     so_far = Window.partitionBy("conv_id").orderBy("depth")
-    carried = walked.where((F.col("depth") + 1) % stretch_turns == 0).select(
+    carried = walked.where((depth + 1) % stretch_turns == 0).select(
         "conv_id",
         (F.col("stretch") + 1).alias("stretch"),
         F.struct(*[F.bit_xor(F.col("within")[half]).over(so_far).alias(half) for half in _HALVES]).alias("before"),
@@ -92,133 +103,125 @@ def trie_paths(turns: DataFrame, stretch_turns: int = STRETCH_TURNS) -> DataFram
         "conv_id",
         "depth",
         "tokens",
+        "is_last",
         F.struct(*[node[half].alias(half) for half in _HALVES]).alias("node"),
-        F.when(F.col("depth") > 0, parent).alias("parent"),
+        F.when(depth > 0, parent).alias("parent"),
     )
 
 
-def _linked_nodes(paths: DataFrame) -> DataFrame:
-    """Every node with a ``number``, and those of its ``parent``, ``elder`` sibling and ``youngest`` child.
+def _nodes(paths: DataFrame, ids_per_piece: int) -> DataFrame:
+    """Every node with its members' figures, the digest of its ``ends`` (empty without any), and a unique ``number``.
 
-    Siblings are in the order of their smallest members. The nodes are cut into even pieces in that order, and only one
-    row for each family within a piece meets the parent and the family's other pieces.
+    Many tasks write out bounded pieces of a node's list of ends. A digest has to take them in order, so they then flow
+    through it one by one, and no list is ever held whole.
     """
-    nodes = paths.groupBy("node", "parent", "depth").agg(
-        F.min("conv_id").alias("conv_id"), F.count("*").alias("n_convs"), F.max("tokens").alias("tokens")
-    )
-    in_order = nodes.repartitionByRange("parent", "conv_id").sortWithinPartitions("parent", "conv_id")
-    # Within a piece the numbers are consecutive. They are stored before any use, so no repeated task can alter them.
-    places = {"piece": F.spark_partition_id(), "number": F.monotonically_increasing_id()}
-    nodes = materialize(in_order.withColumns(places))
-    broods = materialize(
-        nodes.groupBy("parent", "piece").agg(F.min("number").alias("eldest"), F.max("number").alias("youngest"))
-    )
-    families = broods.groupBy(F.col("parent").alias("node")).agg(
-        F.sum(F.col("youngest") - F.col("eldest") + 1).alias("n_children"), F.max("youngest").alias("youngest")
-    )
-    parents = nodes.select("node", "number", "conv_id").toDF("parent", "parent_number", "parent_conv_id")
-    origins = (
-        broods.withColumn("elder", F.lag("youngest").over(Window.partitionBy("parent").orderBy("piece")))
-        .drop("youngest")
-        .join(parents, "parent")
-    )
-    elder = F.when(F.col("number") == F.col("eldest"), F.col("elder")).when(F.col("depth") > 0, F.col("number") - 1)
-    return (
-        nodes.join(origins, ["parent", "piece"], "left")
-        .join(families, "node", "left")
-        .withColumns({"elder": elder, "parent": F.col("parent_number")})
-        .fillna({"n_children": 0})
-        .drop("piece", "eldest", "parent_number")
+
+    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        state = hashlib.sha256()
+        for batch in batches:
+            pieces, digests = batch.filter(pc.not_equal(batch["ends"], "")), []
+            for ids, is_final in zip(pieces["ends"].to_pylist(), pieces["is_final"].to_pylist()):
+                state.update((ids if is_final else f"{ids},").encode())
+                if is_final:
+                    digests.append(state.hexdigest())
+                    state = hashlib.sha256()
+            nodes = batch.filter(batch["is_final"]).drop_columns("is_final")
+            ends = pc.replace_with_mask(nodes["ends"], pc.not_equal(nodes["ends"], ""), pa.array(digests, pa.string()))
+            yield nodes.drop_columns("ends").append_column("ends", ends)
+
+    ending = F.when(F.col("is_last"), F.col("conv_id"))
+    in_order = Window.partitionBy("node").orderBy(F.asc_nulls_first("piece"))
+    totals = {"conv_id": F.min("conv_id").over(in_order), "n_convs": F.sum("n_convs").over(in_order)}
+    pieces = (
+        paths.groupBy("node", "parent", "depth", F.call_function("div", ending, F.lit(ids_per_piece)).alias("piece"))
+        .agg(
+            F.min("conv_id").alias("conv_id"),
+            F.count("*").alias("n_convs"),
+            F.max("tokens").alias("tokens"),
+            F.array_join(F.sort_array(F.collect_list(ending)).cast("array<string>"), ",").alias("ends"),
+        )
+        .withColumns(totals | {"is_final": F.lead("depth").over(in_order).isNull()})
+        .drop("piece")
     )
+    nodes = pieces.mapInArrow(digest, pieces.drop("is_final").schema)
+    # The numbers are stored before any use, so no repeated task can alter them.
+    return materialize(nodes.withColumn("number", F.monotonically_increasing_id()))
+
+
+def _brood() -> Column:
+    """The part of its family that a node belongs to. Conversations with close ids are often akin, and stay together."""
+    return F.pmod(F.hash(F.floor(F.col("conv_id") / _NEIGHBOURING_IDS)), _BROODS).alias("brood")
 
 
 def _euler_tour(nodes: DataFrame) -> DataFrame:
     """The two arcs of every node, each with the ``previous`` arc of the tour. A node's own figures count on its exit.
 
     The tour enters a node from its elder sibling's exit, or else from its parent's entry. It exits after its youngest
-    child's exit, or else straight after its own entry.
+    child's exit, or else straight after its own entry. Siblings are ordered by brood and then by ``conv_id``, and only
+    one row for each brood meets the parent.
     """
 
-    def enter(node: str) -> Column:
-        return 2 * F.col(node)
+    def enter(number: Column | str) -> Column:
+        return F.shiftleft(number, 1)
 
-    def leave(node: str) -> Column:
-        return 2 * F.col(node) + 1
+    def leave(number: Column | str) -> Column:
+        return enter(number) + 1
 
-    def arc(*values: Column) -> Column:
-        return F.struct(*[value.cast("long").alias(name) for name, value in zip(("id", "previous", *_WEIGHTS), values)])
-
-    is_leaf, saved = F.col("youngest").isNull(), (F.col("n_convs") - 1) * F.col("tokens")
-    entering = arc(enter("number"), F.coalesce(leave("elder"), enter("parent")), F.lit(1), F.lit(0), F.lit(0))
-    leaving = arc(leave("number"), F.coalesce(leave("youngest"), enter("number")), F.lit(1), is_leaf, saved)
-    return nodes.select(F.inline(F.array(entering, leaving)))
+    children = nodes.select("parent", _brood(), "conv_id", "depth", "number")
+    broods = children.groupBy(F.col("parent").alias("node"), "brood").agg(
+        F.count("*").alias("n_children"), F.max_by("number", "conv_id").alias("youngest")
+    )
+    # In a family the parent's own row comes last, so its ``elder`` is its youngest child.
+    in_order = Window.partitionBy("node").orderBy(F.asc_nulls_last("brood"))
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    shared = {name: F.max(name).over(whole) for name in ("number", "conv_id")}
+    kin = {"elder": F.lag("youngest").over(in_order), "n_children": F.sum("n_children").over(whole)}
+    families = materialize(nodes.drop("parent").unionByName(broods, allowMissingColumns=True).withColumns(shared | kin))
+
+    exits = families.where(F.col("brood").isNull()).select(
+        leave("number").alias("id"),
+        F.coalesce(leave("elder"), enter("number")).alias("previous"),
+        *["conv_id", "depth", "n_convs", "n_children", "ends"],
+        F.col("elder").isNull().alias("leaves"),
+        ((F.col("n_convs") - 1) * F.col("tokens")).alias("saved"),
+    )
+    origins = families.where(F.col("brood").isNotNull()).select("node", "brood", "elder", "number", "conv_id")
+    origins = origins.toDF("parent", "brood", "elder", "parent_number", "parent_conv_id")
+    elder = F.coalesce(F.lag("number").over(Window.partitionBy("parent", "brood").orderBy("conv_id")), "elder")
+    entries = children.join(origins, ["parent", "brood"], "left").select(
+        enter("number").alias("id"),
+        F.coalesce(leave(elder), enter("parent_number")).alias("previous"),
+        *["conv_id", "depth", "parent_conv_id"],
+    )
+    return entries.unionByName(exits, allowMissingColumns=True).withColumn("position", F.lit(1))
 
 
-def prefix_trie(paths: DataFrame, block_arcs: int = BLOCK_ELEMENTS) -> DataFrame:
-    """One row per ``node`` of the ``trie_paths``, the textless root included; none if there is no conversation.
+def prefix_trie(paths: DataFrame, block_arcs: int = BLOCK_ELEMENTS, ids_per_piece: int = IDS_PER_PIECE) -> DataFrame:
+    """One row per node of the ``trie_paths``, the textless root included; none if there is no conversation.
 
     ``conv_id`` is the smallest of a node's ``n_convs`` members, and ``parent_conv_id`` that of its parent, null at
     the root. Of its subtree, which includes the node, ``n_leaves`` counts the nodes without children, and
-    ``saved_tokens`` sums each node's last turn once for every member but the first. The subtree is the nodes whose
-    ``enter_position`` lies from the node's own to its ``exit_position``, so sorting by the first is a depth-first walk.
+    ``saved_tokens`` sums each node's last turn once for every member but the first. ``ends_sha256`` is the digest of
+    the ids that end at the node, ascending and joined by commas. The subtree is the nodes whose ``enter_position``
+    lies from the node's own to its ``exit_position``, so sorting by the first is a depth-first walk.
     """
-    # The nodes of one smallest member form a path, whose arcs follow each other in the tour. Here they lie together.
-    linked = materialize(_linked_nodes(paths))
-    along_paths = linked.repartitionByRange("conv_id", "depth").sortWithinPartitions("conv_id", "depth")
-    arcs = rank_lists(_euler_tour(along_paths), _WEIGHTS, block_arcs)
+    arcs = _euler_tour(_nodes(paths, ids_per_piece))
+    # The nodes of one smallest member form a path, and the paths of a brood follow each other. Here they lie together.
+    along_paths = arcs.repartition(_brood(), F.floor(F.col("depth") / STRETCH_TURNS))
+    ranked = rank_lists(along_paths.sortWithinPartitions(_brood(), "conv_id", "depth"), _WEIGHTS, block_arcs)
     sign = 2 * (F.col("id") % 2) - 1
-    subtrees = arcs.groupBy(F.shiftright("id", 1).alias("number")).agg(
+    return ranked.groupBy("conv_id", "depth").agg(
+        F.max("parent_conv_id").alias("parent_conv_id"),
+        F.max("n_convs").alias("n_convs"),
+        F.coalesce(F.max("n_children"), F.lit(0)).alias("n_children"),
         F.sum(sign * F.col("leaves")).alias("n_leaves"),
         F.sum(sign * F.col("saved")).alias("saved_tokens"),
+        F.coalesce(F.nullif(F.max("ends"), F.lit("")), F.sha2(F.lit(""), 256)).alias("ends_sha256"),
         (F.min("position") - 1).alias("enter_position"),
         (F.max("position") - 1).alias("exit_position"),
     )
-    return linked.join(subtrees, "number").select(
-        "conv_id", "depth", "parent_conv_id", "n_convs", "n_children", *subtrees.columns[1:], "node"
-    )
-
-
-def conversation_ends(paths: DataFrame) -> DataFrame:
-    """Each ``conv_id`` with the ``node`` at which it ends. Conversations that end at one node are copies."""
-    ends = paths.groupBy("conv_id").agg(*[F.max_by(F.col("node")[half], "depth").alias(half) for half in _HALVES])
-    return ends.select("conv_id", F.struct(*_HALVES).alias("node"))
-
-
-def with_end_digests(trie: DataFrame, ends: DataFrame, ids_per_piece: int = IDS_PER_PIECE) -> DataFrame:
-    """Add ``ends_sha256``: the digest of the ids that end at the node, ascending and joined by commas, or of ''.
-
-    Many tasks write out bounded pieces of the list. A digest has to take them in order, so they then flow through it
-    one by one, and no list is ever held whole.
-    """
-
-    def digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        state = hashlib.sha256()
-        for batch in batches:
-            digests = []
-            for ids, is_last in zip(batch["ids"].to_pylist(), batch["is_last"].to_pylist()):
-                state.update(ids.encode() if is_last else f"{ids},".encode())
-                if is_last:
-                    digests.append(state.hexdigest())
-                    state = hashlib.sha256()
-            nodes = batch["node"].filter(batch["is_last"])
-            yield pa.record_batch({"node": nodes, "ends_sha256": pa.array(digests, pa.string())})
-
-    digests = (
-        ends.groupBy("node", F.call_function("div", F.col("conv_id"), F.lit(ids_per_piece)).alias("piece"))
-        .agg(F.array_join(F.sort_array(F.collect_list("conv_id")).cast("array<string>"), ",").alias("ids"))
-        .withColumn("is_last", F.lead("piece").over(Window.partitionBy("node").orderBy("piece")).isNull())
-        .mapInArrow(digest, "node struct<high: long, low: long>, ends_sha256 string")
-    )
-    digested = trie.drop("ends_sha256").join(digests, "node", "left")
-    return digested.select(*digested.columns[1:], "node").fillna({"ends_sha256": hashlib.sha256().hexdigest()})
-
-
-def describe_trie(turns: DataFrame) -> DataFrame:
-    """The ``prefix_trie`` of some ``number_turns``, with a digest of the conversations that end at each node."""
-    paths = materialize(trie_paths(turns))
-    return with_end_digests(prefix_trie(paths), conversation_ends(paths)).drop("node")
 
 
 def build_conversation_trie(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every prefix that conversations begin with, its members, and the bytes that sharing it and its subtree saves."""
-    return describe_trie(number_turns(spark.read.parquet(f"{data_dir}/conversations.parquet")))
+    return prefix_trie(trie_paths(materialize(number_turns(spark.read.parquet(f"{data_dir}/conversations.parquet")))))

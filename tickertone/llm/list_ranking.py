@@ -62,15 +62,12 @@ def _contracted(elements: DataFrame, weights: Sequence[str], block_elements: int
     return materialize(elements.mapInArrow(contract, StructType([*elements.schema]).add("run", "long")))
 
 
-def _jump_pointers(runs: DataFrame, weights: Sequence[str], block_elements: int) -> DataFrame:
+def _jump_pointers(runs: DataFrame, weights: Sequence[str]) -> DataFrame:
     """Each run's sums from the start of its list. After k rounds a run covers the 2 ** k runs up to itself.
 
-    Runs that fit one block jump within it. Otherwise every round is a join that is checkpointed to shared storage. No
-    two runs ever point at the same one, so no key is hot.
+    Every round is a join that is checkpointed to shared storage. No two runs point at the same one, so no key is hot.
     """
     runs = materialize(runs)
-    if runs.count() <= block_elements:
-        return _contracted(runs.coalesce(1), weights, block_elements)
     sums = [(F.col(name) + F.coalesce(F.col("earlier")[name], F.lit(0))).alias(name) for name in weights]
     is_open, open_before = F.col("previous").isNotNull(), None
     while still_open := runs.where(is_open).count():
@@ -94,6 +91,11 @@ def rank_lists(elements: DataFrame, weights: Sequence[str], block_elements: int
     ends = {name: F.col(name).cast("long") for name in ("id", "previous")}
     members = _contracted(elements.drop("run").withColumns(numbers | ends), weights, block_elements)
     runs = members.where(F.col("id") == F.col("run")).select("id", "previous", *weights)
-    ranked = _jump_pointers(runs, weights, block_elements).select("id", F.struct(*weights)).toDF("previous", "run")
+    # Runs that fit one block can jump within it, without a join, and are few enough to broadcast.
+    if runs.count() <= block_elements:
+        ranked = F.broadcast(_contracted(runs.repartition(1), weights, block_elements))
+    else:
+        ranked = _jump_pointers(runs, weights)
+    ranked = ranked.select(F.col("id").alias("previous"), F.struct(*weights).alias("run"))
     sums = {name: F.col(name) + F.coalesce(F.col("run")[name], F.lit(0)) for name in weights}
     return members.drop("run").join(ranked, "previous", "left").withColumns(sums).drop("previous", "run")
