@@ -53,6 +53,19 @@ def test_pairs_at_the_threshold_meet_and_unrelated_ones_do_not(width, threshold,
     assert meet(cells[:300, None], cells[None, 300:600]).mean() < 0.002
 
 
+def test_a_larger_table_gets_narrower_cells_at_the_same_recall():
+    rng = np.random.default_rng(3)
+    vectors = rng.normal(size=(3_000, 64))
+    assert LatticeHash().sized_for(50_000, 0.98) == LatticeHash()
+    for n_vectors in (10**6, 10**7):
+        hashing = LatticeHash().sized_for(n_vectors, 0.98)
+        cells = np.vstack([hashing.cells(part, 0.98) for part in np.split(vectors, 6)])
+        assert meet(cells[:1_000], hashing.cells(turned(rng, vectors[:1_000], 0.98), 0.98)).mean() > 0.99
+        homes = Counter(cells[..., 0].ravel().tolist())
+        meetings = sum(homes[cell] for cell in cells.ravel().tolist()) - cells[..., 0].size
+        assert n_vectors * meetings / len(vectors) ** 2 < 2 * embeddings.MAX_STRANGERS
+
+
 def test_links_and_components_equal_brute_force_over_many_tiles(spark):
     rng = np.random.default_rng(2)
     singles = rng.normal(size=(150, 64))

@@ -2,7 +2,7 @@
 
 import math
 from collections.abc import Iterator
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from itertools import pairwise, product
 
 import numpy as np
@@ -15,10 +15,15 @@ from pyspark.sql.types import ArrayType, LongType, StructType
 from tickertone.cluster import materialize, task_count
 from tickertone.llm.components import connected_components, smallest_reachable
 
+MAX_STRANGERS = 4
+MAX_BLOCKS = 8
 TILE_ROWS = 1024
 INDEX_ROWS = 32_768
 QUERY_ROWS = 32_768
 
+_MISSED_SHARE = 0.003
+_TRIAL_TABLES = 10_000
+
 # These bound the scores that a search holds at one time.
 _QUERIES_AT_ONCE = 1024
 _LONGEST_STRIDE = 2048
@@ -80,6 +85,25 @@ class LatticeHash:
     noise: float = 0.085
     seed: int = 0
 
+    def sized_for(self, n_vectors: int, threshold: float) -> "LatticeHash":
+        """This hashing with further blocks, until a vector meets at most about ``MAX_STRANGERS`` unrelated ones.
+
+        Each block makes the cells far narrower for strangers and a little for neighbours, which more tables make up.
+        """
+        sized, per_block = self, replace(self, blocks=1, probes=0)._chance_to_meet(0, threshold)
+        visits = n_vectors * (2 * self.probes + 1)
+        while sized.blocks < MAX_BLOCKS and visits * sized.tables * per_block**sized.blocks > MAX_STRANGERS:
+            sized = replace(sized, blocks=sized.blocks + 1)
+            missed = np.clip(1 - sized._chance_to_meet(threshold, threshold), 0.01, 0.99)
+            sized = replace(sized, tables=max(self.tables, math.ceil(math.log(_MISSED_SHARE, missed))))
+        return sized
+
+    def _chance_to_meet(self, cosine: float, threshold: float) -> float:
+        """How often two vectors meet in one table. Only their angle matters, so a pair in the plane is tried."""
+        pair = np.array([[1, 0], [cosine, math.sqrt(max(1 - cosine**2, 0))]])
+        one, other = replace(self, tables=_TRIAL_TABLES).cells(pair, threshold)
+        return ((one == other[:, :1]) | (other == one[:, :1])).any(axis=1).mean()
+
     def cells(self, matrix: np.ndarray, threshold: float) -> np.ndarray:
         """The numbers of the cells that each row visits, by row, table and probe. Probe 0 is its own cell."""
         random = np.random.default_rng(self.seed)
@@ -133,13 +157,16 @@ def near_duplicate_vectors(
 
     Two vectors of one label and length are linked if one visits the other's cell in some table, and their cosine in
     double precision is ``threshold`` or more. The default hashing finds over 99% of the pairs right at the threshold,
-    and more of the closer ones. Equal vectors are hashed once and counted by weight. A crowded cell is cut into tiles
-    of about ``tile_rows`` a side, and a tile returns counts and a spanning forest rather than its pairs.
+    and more of the closer ones. It is sized for the largest label, so the candidates of a vector do not grow with the
+    table. Equal vectors are hashed once and counted by weight. A crowded cell is cut into tiles of about ``tile_rows``
+    a side, and a tile returns counts and a spanning forest rather than its pairs.
 
     A row is linked with nothing if its id or label is null, or its vector is null, empty, zero or holds a null or
     non-finite component; without an id it has no component and is not kept. Repeated rows are copies of each other.
     Other columns are ignored, and an empty table gives an empty one.
     """
+    label_sizes = embeddings.select(F.col(label_column).alias("label")).dropna().groupBy("label").count()
+    hashing = hashing.sized_for(label_sizes.agg(F.max("count")).first()[0] or 0, threshold)
     vector, visits = F.col("vector"), hashing.probes + 1
     usable = F.col("id").isNotNull() & F.col("label").isNotNull() & _is_finite(vector)
     key = F.struct(F.xxhash64("label", "vector").alias("order"), F.xxhash64("vector", "label").alias("check"))
