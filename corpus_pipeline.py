@@ -12,7 +12,11 @@ from tickertone.llm import jaccard, packing, pii, quality
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The documents that a rule ensemble, fitted on the table ``labels``, scores 0.5 or more. Without labels, all."""
+    """The documents that a rule ensemble, fitted on the table ``labels``, scores 0.5 or more. Without labels, all.
+
+    Every text is scored whole, a null one as empty. Repeated rows share their fate, any other column may be null and
+    is passed on whatever its name, and an empty table gives an empty one.
+    """
     labelled_texts = spark.read.parquet(f"{sf_dir}/documents.parquet")
     labels = spark.read.parquet(f"{sf_dir}/labels.parquet")
     model = quality.fit_rule_ensemble(labelled_texts, labels.where(~quality.is_held_out()))
@@ -21,12 +25,21 @@ def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def keep_one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Of each group of near-duplicates, at five words and a similarity of 0.75, the document with the smallest id."""
+    """Of each group of near-duplicates, at five words and a similarity of 0.75, the document with the smallest id.
+
+    Texts are compared whole, and null or blank ones are in no group and stay. Rows without an id go, and of rows that
+    share one, only that whose text sorts first can stay. Other columns are passed on whatever their names and values,
+    and an empty table gives an empty one.
+    """
     return jaccard.drop_near_duplicates(docs)
 
 
 def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document, with markers in place of personal data. Where the text changes, ``n_chars`` follows it."""
+    """Every document, with markers in place of personal data. Where the text changes, ``n_chars`` follows it.
+
+    Texts are searched whole, and null and empty ones stay as they are. Repeated rows stay, other columns are passed on
+    whatever their names and values, and an empty table gives an empty one.
+    """
     spotted = docs.select(F.struct("*").alias("document"), pii.find_spans(F.col("text")).alias("spans"))
     redacted = spotted.withColumn("text", pii.redact(F.col("document.text"), F.col("spans")))
     n_chars = F.when(F.size("spans") > 0, F.length("text")).otherwise(F.col("document.n_chars"))
@@ -35,7 +48,11 @@ def redact_personal_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every piece of every document with its token ids, their checksum, and its place in a sequence of 2048 tokens."""
+    """Every piece of every document with its token ids, their checksum, and its place in a sequence of 2048 tokens.
+
+    A null or empty text is one piece with the end id alone, and a long one is as many as it takes. Rows with null or
+    repeated ids each get their own places. Other columns are left behind, and an empty table gives an empty one.
+    """
     pieces = packing.cut_pieces(docs).withColumn("ids_crc32", F.crc32("token_ids"))
     packed = packing.pack_pieces(pieces, docs.count())
     return packed.select("doc_id", "piece", "start", "length", "ids_crc32", "sequence_id", "offset", "token_ids")

@@ -209,3 +209,23 @@ def test_the_number_of_files_grows_with_the_corpus(spark, tmp_path, monkeypatch)
 @pytest.mark.parametrize("job", [tokenization.bpe_round_trip, packing.pack_documents, token_files.export_token_files])
 def test_an_empty_table_gives_no_rows(spark, corpus_folder, job):
     assert job(spark, corpus_folder()).collect() == []
+
+
+@given(st.lists(st.integers(0, 20), min_size=1, max_size=40), st.sampled_from(["norm", "dot"]))
+@settings(deadline=None)
+def test_every_piece_goes_to_a_bin_that_trying_all_of_them_finds_best(lengths, rule):
+    limits, demands = (32, 4, 500), [(length, 1, length**2) for length in lengths]
+    bins, offsets = packing.best_fit(np.array(lengths), Capacity(*limits), rule)
+    pressures = [sum(demand) / limit for demand, limit in zip(zip(*demands), limits)]
+    weights, free = [(pressure / max(pressures)) ** 8 / limit**2 for pressure, limit in zip(pressures, limits)], {}
+    for piece in sorted(range(len(lengths)), key=lambda piece: -lengths[piece]):
+        demand, chosen = demands[piece], bins[piece]
+        left = {number: [have - need for have, need in zip(room, demand)] for number, room in free.items()}
+        costs = {
+            number: sum(w * r * (r if rule == "norm" else need) for w, r, need in zip(weights, rest, demand))
+            for number, rest in left.items()
+            if min(rest) >= 0
+        }
+        assert costs[chosen] == pytest.approx(min(costs.values())) if costs else chosen == len(free)
+        assert offsets[piece] == limits[0] - free.get(chosen, limits)[0]
+        free[chosen] = [have - need for have, need in zip(free.get(chosen, limits), demand)]

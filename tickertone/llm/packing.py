@@ -153,7 +153,11 @@ def pack_pieces(
 
 
 def assemble_sequences(packed: DataFrame, id_column: str = "doc_id") -> DataFrame:
-    """One row per sequence, as a trainer reads it: ``token_ids``, and the ``doc_ids`` and ``lengths`` of its pieces."""
+    """One row per sequence, as a trainer reads it: ``token_ids``, and the ``doc_ids`` and ``lengths`` of its pieces.
+
+    The pieces are in the order of their offsets, and null or repeated ids keep their places in ``doc_ids``. A piece
+    whose ids are null makes those of its sequence null. Other columns are ignored; an empty table gives an empty one.
+    """
     piece = F.struct("offset", "length", F.col(id_column).alias("doc_id"), "token_ids")
     return (
         packed.groupBy("sequence_id")

@@ -175,7 +175,8 @@ def fit_rule_ensemble(
 def with_quality(documents: DataFrame, model: RuleEnsemble, score_column: str = "score") -> DataFrame:
     """Add the model's probability for each row's ``text``, replacing a column of that name.
 
-    Every row stays, with all its other columns. A null text is scored as the empty text, and equal texts score alike.
+    Every row stays, with all its other columns. A null text is scored as the empty text, a long one is measured whole,
+    and equal texts score alike. An empty table gives an empty one.
     """
     measured = with_statistics(documents.select(F.struct("*").alias("row")), F.col("row.text"))
     others = [F.col("row")[name].alias(name) for name in documents.drop(score_column).columns]

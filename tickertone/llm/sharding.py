@@ -126,7 +126,8 @@ def shard_bounds(sharded: DataFrame, dimensions: Sequence[str] = DIMENSIONS) ->
 def shard_documents(spark: SparkSession, data_dir: str, output_dir: str | None = None, shards: int = 16) -> DataFrame:
     """Write all documents to ``shards``, one folder each, and their boxes to ``shard_bounds``; report what was stored.
 
-    A null text has no bytes, so its size is 1 and its checksum 0. Existing outputs are an error.
+    A null text has no bytes, so its size is 1 and its checksum 0. A long text is stored whole and counts as one row.
+    Existing outputs are an error.
     """
     folder = output_folder(spark, output_dir, "shard_documents")
     sharded = assign_shards(spark.read.parquet(f"{data_dir}/documents.parquet"), shards, size_column="n_chars")

@@ -90,6 +90,7 @@ def write_token_files(
     """Tokenise every text, append ``end_id``, and write a new store of up to ``files`` files at ``path``.
 
     By default there is a file per ``DOCUMENTS_PER_FILE``, and at least one per shuffle partition of the session.
+    A text of any length is stored whole.
     A null or empty text is the end id alone. Null ids come first. Rows with equal ids all stay, next to each other.
     Ids of equal frequency rank in ascending order. Other columns are ignored, and an empty table gives a store without
     blocks. An existing store is an error.
