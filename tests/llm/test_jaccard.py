@@ -1,5 +1,6 @@
 """The Jaccard join and connected components, against comparing all pairs."""
 
+import math
 import random
 import re
 from collections import Counter
@@ -7,11 +8,14 @@ from fractions import Fraction
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from hypothesis import given
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from tests.llm.conftest import ODD_TEXTS
+from tests.test_scale import settings
 from tickertone.llm import jaccard
 from tickertone.llm.components import connected_components
 
@@ -105,6 +109,32 @@ def test_a_large_group_of_near_copies_is_not_expanded_into_pairs(spark, monkeypa
     assert max(link_counts) < 10 * len(rows)
 
 
+def test_no_task_verifies_over_a_quarter_of_a_large_family(spark):
+    sets = spark.range(6_000).selectExpr("id", "1L AS size", "array(id) AS shared")
+    with settings(spark, autoBroadcastJoinThreshold=-1):
+        pairs = jaccard._beside_leaders(sets.where("id > 0").selectExpr("id", "0L AS leader_id").checkpoint(), sets)
+        per_task = [count for _, count in pairs.groupBy(F.spark_partition_id()).count().collect()]
+    assert sum(per_task) == 5_999 and max(per_task) < 1_500
+
+
+def test_bundles_of_templated_texts_give_just_the_pairs_of_a_plain_prefix_join():
+    rng, threshold = random.Random(0), Fraction(3, 4)
+    sets = [sorted(8 * slot + rng.randrange(8) for slot in range(rng.randint(12, 20))) for _ in range(120)]
+    rows = pa.array([{"id": n, "size": len(own), "shared": own, "tried": [-1]} for n, own in enumerate(sets)])
+    texts = [jaccard._Text(row, threshold) for row in rows]
+
+    def passes(one, other):
+        needed = threshold / (1 + threshold) * (len(one) + len(other))
+        prefixes = [set(own[: len(own) - math.ceil(threshold * len(own)) + 1]) for own in (one, other)]
+        return any(all(len(own) - own.index(x) >= needed for own in (one, other)) for x in set.intersection(*prefixes))
+
+    expected = [(a, b) for a, b in combinations(range(120), 2) if passes(sets[a], sets[b])]
+    assert 0 < len(expected) < 120 * 119 / 6
+    assert [(a.id, b.id) for a, b in jaccard._candidate_pairs(texts, [], threshold)] == expected
+    across = jaccard._candidate_pairs(texts[:50], texts[50:], threshold)
+    assert [(a.id, b.id) for a, b in across] == [(a, b) for a, b in expected if a < 50 <= b]
+
+
 def test_an_empty_table_gives_no_rows(spark, corpus_folder):
     assert jaccard.group_near_duplicates(spark, corpus_folder()).collect() == []
 

@@ -5,8 +5,9 @@
    cannot be shared and only add to the size. A text whose whole prefix occurs once has no partner and leaves here.
 3. Texts are joined on the shingles of their prefixes, under the length and positional filters. First each meets only
    the leader of each such shingle, which connects a group of near copies in linear time.
-4. All other candidates follow as pairs of bounded bundles of texts. When only the groups are wanted, texts that are
-   already connected are not compared, so a group never turns into all its pairs.
+4. All other candidates follow as pairs of bounded bundles of texts, where each text of one probes an index of the
+   other's prefixes under the same filters. When only the groups are wanted, texts that are already connected are not
+   compared, so a group never turns into all its pairs.
 
 A candidate passes the suffix filter before its overlap is counted, and no pair is verified twice. Shingles are
 compared by hashes of 56 bits.
@@ -16,7 +17,7 @@ import math
 from collections import defaultdict
 from collections.abc import Iterator
 from fractions import Fraction
-from itertools import combinations, pairwise, product
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
@@ -25,7 +26,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickertone.cluster import materialize
+from tickertone.cluster import materialize, partition_by, task_count
 from tickertone.llm.components import connected_components
 
 BLOCK_BYTES = 6 << 20
@@ -180,6 +181,30 @@ class _Text:
         return np.count_nonzero(own.take(own.searchsorted(theirs), mode="clip") == theirs) >= needed
 
 
+def _candidate_pairs(left: list[_Text], right: list[_Text], threshold: Fraction) -> Iterator[tuple[_Text, _Text]]:
+    """The pairs between two bundles, or within ``left`` if it is alone, that a shared prefix shingle puts in reach."""
+    if len(left) == len(right) == 1:
+        yield *left, *right
+        return
+    above, below = threshold.as_integer_ratio()
+
+    def postings(number: int, text: _Text) -> np.ndarray:
+        remaining = len(text.shared) - np.arange(len(text.prefix))
+        reaches = remaining * (above + below) // above - text.size
+        return np.array(np.broadcast_arrays(text.shared[: len(remaining)], reaches, text.size, number))
+
+    indexed = right or left
+    index = np.hstack([postings(*member) for member in enumerate(indexed)])
+    shingles, reaches, sizes, owners = index[:, np.argsort(index[0])]
+    for number, text in enumerate(left):
+        prefix, own_reaches, *_ = postings(number, text)
+        ends = shingles.searchsorted(prefix, "right")
+        counts = ends - shingles.searchsorted(prefix)
+        hits = np.arange(counts.sum()) + np.repeat(ends - counts.cumsum(), counts)
+        met = np.unique(owners[hits[(text.size <= reaches[hits]) & (sizes[hits] <= own_reaches.repeat(counts))]])
+        yield from ((text, indexed[other]) for other in met.tolist() if right or other > number)
+
+
 def _verified(candidates: DataFrame, threshold: Fraction, every_pair: bool) -> DataFrame:
     """The similar pairs ``id``, ``other_id`` between the bundles ``left`` and ``right``, or in ``left`` if it is alone.
 
@@ -194,7 +219,7 @@ def _verified(candidates: DataFrame, threshold: Fraction, every_pair: bool) -> D
             for text in texts:
                 group_of[text.id] = groups[text.id if component is None else component]
                 group_of[text.id].append(text.id)
-        for text, other in product(left, right) if right else combinations(left, 2):
+        for text, other in _candidate_pairs(left, right, threshold):
             if group_of[text.id] is group_of[other.id] or other.id in text.tried or text.id in other.tried:
                 continue
             if text.is_similar(other):
@@ -213,6 +238,23 @@ def _verified(candidates: DataFrame, threshold: Fraction, every_pair: bool) -> D
     return bundles.mapInArrow(verify, "id long, other_id long")
 
 
+def _beside_leaders(followers: DataFrame, sets: DataFrame) -> DataFrame:
+    """The set of each ``id`` as the bundle ``left``, beside that of its ``leader_id`` as ``right``.
+
+    A leader with over a sixteenth of a task's share of the followers is salted. There are under 16 * tasks of them.
+    """
+    share = followers.count() // (16 * task_count(sets.sparkSession)) + 1
+    counts = followers.groupBy("leader_id").count().where(F.col("count") > share)
+    hot = F.broadcast(counts.select("leader_id", F.ceil(F.col("count") / share).alias("salts")))
+    salts = F.coalesce("salts", F.lit(1))
+    alone = F.array(F.struct("id", "size", "shared", F.lit(None).cast("array<long>").alias("tried")))
+    lefts = followers.join(sets.select("id", alone.alias("left")), "id").join(hot, "leader_id", "left")
+    rights = sets.select(F.col("id").alias("leader_id"), alone.alias("right")).join(hot, "leader_id", "left")
+    lefts = lefts.select("id", "leader_id", "left", F.pmod(F.xxhash64("id"), salts).alias("salt"))
+    rights = rights.select("leader_id", "right", F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"))
+    return partition_by(lefts, "leader_id", "salt").join(rights, ["leader_id", "salt"])
+
+
 def _links(sets: DataFrame, threshold: Fraction, every_pair: bool, bundle_shingles: int) -> DataFrame:
     """Similar pairs of distinct texts: every one, or enough of them to connect the same texts."""
     sets = sets.where(F.col("shared").isNotNull() & F.col("id").isNotNull())
@@ -228,10 +270,8 @@ def _links(sets: DataFrame, threshold: Fraction, every_pair: bool, bundle_shingl
         .groupBy(F.least("id", "leader.id"), F.greatest("id", "leader.id"))
         .agg(F.max("id").alias("id"), F.min("leader.id").alias("leader_id"))
     )
-    alone = F.array(F.struct("id", "size", "shared", F.lit(None).cast("array<long>").alias("tried")))
     leader_links = materialize(
-        with_leader.join(sets.select("id", alone.alias("left")), "id")
-        .join(sets.select(F.col("id").alias("leader_id"), alone.alias("right")), "leader_id")
+        _beside_leaders(with_leader, sets)
         .withColumnsRenamed({"id": "left_component", "leader_id": "right_component"})
         .transform(_verified, threshold, every_pair)
     )
@@ -346,9 +386,10 @@ def near_duplicate_groups(
     """One row per row of ``doc_id`` and ``text``: ``n_shingles`` and ``component_id``, the smallest id it reaches.
 
     Words are separated by ASCII white space, with A to Z in lower case. A text of fewer than ``words`` words is one
-    shingle. A null or blank text has none and is linked with nothing. A similarity of exactly ``threshold`` links.
-    A text goes by its smallest id, so texts whose smallest ids are equal share a component, and a text with only null
-    ids has none. Repeated rows are copies, other columns are ignored, and an empty table gives an empty one.
+    shingle, and a long one has all of its own, however many. A null or blank text has none and is linked with nothing.
+    A similarity of exactly ``threshold`` links. A text goes by its smallest id, so texts whose smallest ids are equal
+    share a component, and a text with only null ids has none. Repeated rows are copies, other columns are ignored, and
+    an empty table gives an empty one.
     """
     membership, links = _self_join(documents, words, threshold, False, block_bytes, bundle_shingles)
     components = connected_components(links).withColumnRenamed("id", "text_id")
