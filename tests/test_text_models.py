@@ -58,6 +58,13 @@ def bayes_answers(training, held_out, variant="multinomial", column="tokens", al
     return pd.DataFrame(scores, held_out.index).idxmax(axis=1)
 
 
+def agreement_with_the_post_labels(spark, data_dir, model_dir, labels):
+    scored = sentiment.score_posts_best_model(spark, data_dir, model_dirs={"family": model_dir}).toPandas()
+    given = pd.DataFrame(read_rows(data_dir, "post_labels")).drop_duplicates()
+    both = scored.merge(given[given["sentiment"].isin(labels)], on=["post_id", "symbol"])
+    return (both["sentiment_x"] == both["sentiment_y"]).mean()
+
+
 def test_a_dictionary_too_large_to_inline_is_joined_with_the_same_result(spark, odd_dir):
     rows = read_table(spark, odd_dir, "labelled_corpus").select("row_id", spaced_tokens("text").alias("words"))
     dictionary = read_table(spark, odd_dir, "lexicon").selectExpr("word", "struct(negator, stem) AS entry")
@@ -143,6 +150,8 @@ def test_variants_are_tuned_and_stored(spark, market_dir, tmp_path):
         assert (stored.name, stored.classifier.labels) == (variant, list(LABELS))
         assert_same_rows(stored.score(messages), stored.classifier.with_sentiment(as_trained))
     assert min(results["multinomial"]["accuracy"], results["bernoulli"]["accuracy"]) > 0.65
+    winner = max(GRIDS, key=lambda variant: results[variant]["accuracy"])
+    assert agreement_with_the_post_labels(spark, market_dir, f"{tmp_path}/models/{winner}", LABELS) > 0.7
     (overall,) = read_json(tmp_path / "overall")
     assert overall["mean_accuracy"] == pytest.approx(np.mean([result["accuracy"] for result in results.values()]))
 
@@ -179,6 +188,7 @@ def test_every_text_model_beats_guessing_and_the_best_is_stored(spark, market_di
     best = calls.query("is_best")
     assert len(scored) == len(posts) and set(scored["model"]) == {accuracies.idxmax()}
     assert list(scored.loc[best["row_id"], "sentiment"] == "positive") == list(best["prediction"] == 1)
+    assert agreement_with_the_post_labels(spark, market_dir, stored["suite"], ["negative", "positive"]) > 0.7
 
 
 def test_both_winners_score_every_post(spark, odd_dir, tmp_path, monkeypatch):
