@@ -30,6 +30,7 @@ def test_a_stray_value_costs_no_other_post_and_is_reported(spark):
 
 
 def test_only_real_lists_give_posts_and_the_last_of_a_repeated_symbol_counts(spark):
+    # Made up for the test, and misshapen on purpose.
     contents = {
         "quoted": r'{"tweets": {"A": "[{\"id\": 7}]", "B": [{"id": 1, "text": "[sic]"}], "C": {"id": 8}}}',
         "repeated": '{"tweets": {"A": [{"id": 2}, {"id": 3}], "A": [{"id": 4}]}}',

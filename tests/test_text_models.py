@@ -229,6 +229,7 @@ def test_a_folder_of_csv_files_trains_a_model_that_the_scoring_jobs_load(spark,
 
 def test_400_labels_are_trained_and_scored_in_shards_as_in_plain_python(spark, tmp_path, monkeypatch):
     monkeypatch.setattr(multinomial, "BLOCK_TOKENS", 700)
+    # The messages are made up for the test.
     rng, labels = np.random.default_rng(1), [*LABELS[::2], *(f"topic {number}" for number in range(398))]
     lines = [f"w{n % 97} w{rng.integers(40)} w{(n + rng.integers(2)) % 53},{labels[n]}" for n in [*range(400)] * 5]
     # Texts without terms get the priors, which tie. A label with one record has none to train on.

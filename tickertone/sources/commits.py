@@ -23,7 +23,10 @@ def write_record(spark: SparkSession, path: str, record: dict) -> bool:
     text, staged = json.dumps(record), f"{path.rpartition('/')[0]}/_{uuid.uuid4().hex}"
     folders.write_text(spark, f"{staged}/record", text)
     folders.rename(spark, staged, path)
-    return folders.read_text(spark, f"{path}/record") == text
+    standing = folders.read_text(spark, f"{path}/record")
+    if standing is None:
+        raise FileExistsError(f"{path} exists but holds no record.")
+    return standing == text
 
 
 class CommitLog:

@@ -41,7 +41,7 @@ class Compaction:
 
     fan_in: int = 8
     tiers: int = 2
-    recent_rows: int = 1_500_000
+    recent_rows: int = 1_000_000
     segment_rows: int = 5_000_000
 
 
@@ -146,7 +146,7 @@ class ChangeLog:
         needed = {part.folder for manifest in live for part in (*self._segments(manifest), *manifest.recent)}
         in_use, found = {folder.partition("/")[0] for folder in needed}, []
         for name in folders.child_names(self._spark, self._path):
-            if name.startswith("_") or int(name[:10]) > latest.batch_id:
+            if not name[:10].isdigit() or int(name[:10]) > latest.batch_id:
                 continue
             if "-snapshot-" in name and name in in_use:
                 inside = folders.child_names(self._spark, f"{self._path}/{name}")
