@@ -100,10 +100,15 @@ class RuleEnsemble:
         return cls(stored["intercept"], rules, stored["converged"])
 
 
-def tree_paths(description: str, names: list[str]) -> list[Rule]:
-    """The distinct paths to the nodes of MLlib trees, from ``toDebugString``. Of two like bounds the tighter stays."""
-    paths, path_at = set(), {}
-    for indent, feature, side, cut in _BRANCH.findall(description):
+def tree_paths(description: str, names: list[str], n_branches: int) -> list[Rule]:
+    """The distinct paths to the nodes of MLlib trees, from ``toDebugString``. Of two like bounds the tighter stays.
+
+    That text has no promised format, so it is refused unless all ``n_branches`` of the trees are found in it.
+    """
+    branches, paths, path_at = _BRANCH.findall(description), set(), {}
+    if len(branches) != n_branches:
+        raise ValueError(f"Read {len(branches)} of the {n_branches} branches in the description of the trees.")
+    for indent, feature, side, cut in branches:
         path = path_at[len(indent)] = path_at.get(len(indent) - 1, {}) | {(names[int(feature)], side): float(cut)}
         paths.add(tuple(sorted((*test, cut) for test, cut in path.items())))
     return [Rule(conditions) for conditions in sorted(paths, key=lambda path: (len(path), path))]
@@ -151,7 +156,7 @@ def fit_rule_ensemble(
 
     forest = RandomForestClassifier(numTrees=trees, maxDepth=depth, maxBins=128, minInstancesPerNode=2, seed=seed)
     grown = forest.fit(VectorAssembler(inputCols=names, outputCol="features").transform(examples))
-    rules = tree_paths(grown.toDebugString, names)
+    rules = tree_paths(grown.toDebugString, names, grown.totalNumNodes - trees)
     if not rules:
         return prior
 
