@@ -49,7 +49,7 @@ def standardised(rows: pd.DataFrame, training: pd.DataFrame) -> pd.DataFrame:
 
 
 def tfidf(training: list[list[str]], max_features: int, min_df: int = 1, max_df: float = 1.0, longest: int = 2):
-    """Fit a vocabulary, and return the function that turns lists of tokens into a dense matrix."""
+    """Fit a vocabulary, and return the function that turns lists of tokens into a dense matrix of weights or counts."""
 
     def terms(tokens):
         return [" ".join(tokens[i : i + n]) for n in range(1, longest + 1) for i in range(len(tokens) - n + 1)]
@@ -60,10 +60,12 @@ def tfidf(training: list[list[str]], max_features: int, min_df: int = 1, max_df:
     columns = {term: i for i, term in enumerate(sorted(allowed, key=lambda term: (-totals[term], term))[:max_features])}
     idf = np.log((1 + len(training)) / (1 + np.array([documents[term] for term in columns]))) + 1
 
-    def vectorize(texts):
+    def vectorize(texts, weighting="tfidf"):
         x = np.zeros((len(texts), len(columns)))
         for row, tokens in zip(x, texts):
             np.add.at(row, [columns[term] for term in terms(tokens) if term in columns], 1)
+        if weighting == "counts":
+            return x
         x *= idf
         return x / np.maximum(np.linalg.norm(x, axis=1, keepdims=True), 1e-300)
 

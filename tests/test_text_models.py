@@ -40,10 +40,10 @@ def split_messages(data_dir):
     return messages.assign(raw=[words(text.lower()) for text in messages["text"]], tokens=tokens)
 
 
-def bayes_answers(training, held_out, variant="multinomial", column="tokens", alpha=1.0, **setting):
+def bayes_answers(training, held_out, variant="multinomial", column="tokens", weighting="tfidf", alpha=1.0, **setting):
     rules = (50_000,) if column == "raw" else (10_000, 2, 0.95)
     vectorize = fits.tfidf(list(training[column]), *rules)
-    x, new, scores = vectorize(training[column]), vectorize(held_out[column]), {}
+    x, new, scores = vectorize(training[column], weighting), vectorize(held_out[column], weighting), {}
     for label in sorted(set(training["label"])):
         own = x[training["label"] == label]
         if variant == "multinomial":

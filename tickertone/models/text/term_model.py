@@ -1,4 +1,4 @@
-"""A fitted text classifier over TF-IDF weights. Scoring is a map over the texts, so it also works on streams."""
+"""A fitted text classifier over term weights. Scoring is a map over the texts, so it also works on streams."""
 
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -12,8 +12,11 @@ from pyspark.sql import functions as F
 from tickertone.cluster import run_together, share
 from tickertone.functions.numbers import TOLERANCE
 from tickertone.functions.sentiment import LABELS
+from tickertone.operators.tfidf import VocabularyRules, fit_vocabulary
 from tickertone.sources.sinks import write_parquet
 
+WEIGHTINGS = ("tfidf", "counts")
+
 _CLASS_SCHEMA = "label string, log_prior double, constant double, threshold double"
 _TERM_SCHEMA = "label string, term string, idf double, linear double, quadratic double"
 
@@ -43,19 +46,40 @@ class SparseRows:
 
 @dataclass(frozen=True)
 class Vocabulary:
-    """A fitted vocabulary in memory. ``VocabularyRules`` bounds its size."""
+    """A fitted vocabulary in memory. ``VocabularyRules`` bounds its size.
+
+    Without ``idf``, which is then stored as nulls, a term weighs as much as it occurs. So a stored model always weighs
+    new texts as it weighed its training texts.
+    """
 
     terms: pa.Array
-    idf: np.ndarray
+    idf: np.ndarray | None
+
+    @classmethod
+    def fit(cls, documents: DataFrame, rules: VocabularyRules, n_documents: int, weighting: str) -> "Vocabulary":
+        """The terms that ``rules`` keep of the documents' ``tokens``, under one of the ``WEIGHTINGS``."""
+        if weighting not in WEIGHTINGS:
+            raise ValueError(f"Unknown weighting {weighting!r}; choose from {', '.join(WEIGHTINGS)}.")
+        fitted = cls.from_table(fit_vocabulary(documents, rules, n_documents))
+        return fitted if weighting == "tfidf" else cls(fitted.terms, None)
 
     @classmethod
     def from_table(cls, vocabulary: DataFrame) -> "Vocabulary":
         """Load what ``fit_vocabulary`` gave, in the order of its terms."""
-        table = vocabulary.select("term", "idf").toArrow().sort_by("term")
-        return cls(table["term"].combine_chunks(), table["idf"].to_numpy())
+        return cls.from_arrow(vocabulary.select("term", "idf").toArrow().sort_by("term"))
+
+    @classmethod
+    def from_arrow(cls, table: pa.Table) -> "Vocabulary":
+        """Load what ``to_arrow`` gave."""
+        return cls(table["term"].combine_chunks(), None if table["idf"].null_count else table["idf"].to_numpy())
+
+    def to_arrow(self) -> pa.Table:
+        """Each ``term`` with its ``idf``."""
+        idf = pa.nulls(len(self), pa.float64()) if self.idf is None else self.idf
+        return pa.table({"term": self.terms, "idf": idf})
 
     def __len__(self) -> int:
-        return len(self.idf)
+        return len(self.terms)
 
     def count(self, documents: pa.ListArray) -> SparseRows:
         """How often each known term, a token or a run of successive tokens, occurs in each list of tokens."""
@@ -72,15 +96,16 @@ class Vocabulary:
         return SparseRows((len(documents), len(self)), *np.divmod(cells, width), counts)
 
     def weigh(self, documents: pa.ListArray) -> SparseRows:
-        """The TF-IDF weights of each list of tokens."""
-        return self.count(documents).tfidf(self.idf)
+        """The TF-IDF weights of each list of tokens, or its raw counts."""
+        counts = self.count(documents)
+        return counts.with_values(counts.values.astype(float)) if self.idf is None else counts.tfidf(self.idf)
 
 
 @dataclass(frozen=True)
 class TermModel:
     """A label's log score is ``log_prior + constant + linear . x + quadratic . x ** 2``.
 
-    ``x`` holds a document's TF-IDF weights or, if there is a ``threshold``, whether each exceeds it.
+    ``x`` holds a document's term weights or, if there is a ``threshold``, whether each exceeds it.
     """
 
     vocabulary: Vocabulary
@@ -131,11 +156,12 @@ class TermModel:
         """One row per label and term, label by label."""
         label, term = np.indices(self.linear.shape).reshape(2, -1)
         quadratic = pa.nulls(len(term), pa.float64()) if self.quadratic is None else self.quadratic.ravel()
+        entries = self.vocabulary.to_arrow().take(term)
         return pa.table(
             {
                 "label": pa.array(self.labels, pa.string()).take(label),
-                "term": self.vocabulary.terms.take(term),
-                "idf": self.vocabulary.idf[term],
+                "term": entries["term"],
+                "idf": entries["idf"],
                 "linear": self.linear.ravel(),
                 "quadratic": quadratic,
             }
@@ -166,9 +192,8 @@ class TermModel:
         terms = spark.read.schema(_TERM_SCHEMA).parquet(f"{folder}/terms").toArrow()
         terms = terms.sort_by([("label", "ascending"), ("term", "ascending")])
         shape = (len(classes), len(terms) // max(len(classes), 1))
-        first = terms.slice(0, shape[1])
         return cls(
-            Vocabulary(first["term"].combine_chunks(), first["idf"].to_numpy()),
+            Vocabulary.from_arrow(terms.slice(0, shape[1])),
             classes["label"].to_pylist(),
             classes["log_prior"].to_numpy(),
             classes["constant"].to_numpy(),

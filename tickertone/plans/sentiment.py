@@ -10,6 +10,7 @@ from tickertone.functions.sentiment import LABELS
 from tickertone.models.text.bayes import GRIDS, VARIANT_SCHEMA, sum_terms, tune_variants
 from tickertone.models.text.multinomial import MultinomialModel
 from tickertone.models.text.sentiment import SentimentScorer, fit_sentiment, split_documents, store_sentiment_model
+from tickertone.models.text.term_model import WEIGHTINGS
 from tickertone.models.validation import cross_validate
 from tickertone.operators.comparison import scorer_agreement
 from tickertone.operators.lexicon import with_content_tokens, with_lexicon_scores
@@ -62,9 +63,11 @@ def score_posts_lexicon(
     return scored
 
 
-def _train_and_test(documents: DataFrame, folder: str, *kept: str) -> tuple[MultinomialModel, DataFrame]:
+def _train_and_test(
+    documents: DataFrame, folder: str, weighting: str, *kept: str
+) -> tuple[MultinomialModel, DataFrame]:
     """Store the model of the training rows and its ``metrics``, and give it with its calls on the test rows."""
-    spark, model = documents.sparkSession, fit_sentiment(documents.where(F.col("split") == "train"))
+    spark, model = documents.sparkSession, fit_sentiment(documents.where(F.col("split") == "train"), weighting)
 
     def test() -> DataFrame:
         judged = model.with_verdict(documents.where(F.col("split") == "test"))
@@ -74,7 +77,8 @@ def _train_and_test(documents: DataFrame, folder: str, *kept: str) -> tuple[Mult
         return calls
 
     sizes = {"labels": model.n_labels, "documents": model.n_documents, "terms": len(model.vocabulary)}
-    calls, _ = run_together(spark, [test, partial(SentimentScorer("multinomial", model).save, spark, folder, **sizes)])
+    save = partial(SentimentScorer("multinomial", model).save, spark, folder, weighting=weighting, **sizes)
+    calls, _ = run_together(spark, [test, save])
     return model, calls
 
 
@@ -88,18 +92,37 @@ def train_bayes_sentiment(
     """
     folder = output_folder(spark, model_dir, "sentiment-model")
     documents = split_documents(read_messages(spark, data_dir) if messages is None else messages)
-    model, _ = _train_and_test(documents, folder)
+    model, _ = _train_and_test(documents, folder, "tfidf")
     return model.log_probabilities()
 
 
+def train_bayes_counts(
+    spark: SparkSession, data_dir: str, model_dir: str | None = None, messages: DataFrame | None = None
+) -> DataFrame:
+    """Train multinomial naive Bayes on raw counts of words and word pairs, and return one row per label and term.
+
+    ``log_prob`` is then the smoothed share of a label's term occurrences, and a term is evidence as often as it is
+    repeated. The messages, their split and what is stored in ``model_dir`` are as in ``train_bayes_sentiment``.
+    """
+    folder = output_folder(spark, model_dir, "sentiment-model")
+    documents = split_documents(read_messages(spark, data_dir) if messages is None else messages)
+    model, _ = _train_and_test(documents, folder, "counts")
+    return model.log_probabilities().drop("idf")
+
+
 def train_bayes_from_files(
-    spark: SparkSession, data_dir: str, model_dir: str | None = None, csv_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    model_dir: str | None = None,
+    csv_dir: str | None = None,
+    weighting: str = "tfidf",
 ) -> DataFrame:
     """Train the sentiment model straight from labelled CSV files, and give its calls on the held-out records.
 
     The files, of any size, are those under ``csv_dir``, or else those archived in the table ``corpus_files``. Every
     label is a class as it is written, however many there are, and 80 % of its records train. The model and its
     ``metrics`` are stored in ``model_dir``, for the scoring jobs to load. Without training records there are no rows.
+    The ``weighting`` of the terms is 'tfidf' or 'counts'.
     """
     if csv_dir is None:
         files = spark.read.schema(CORPUS_FILES).parquet(f"{data_dir}/corpus_files.parquet")
@@ -107,7 +130,8 @@ def train_bayes_from_files(
     else:
         messages = corpus.read_message_files(spark, csv_dir)
     documents = split_documents(materialize(messages), F.concat_ws(":", "file_path", "record_no"))
-    _, calls = _train_and_test(documents, output_folder(spark, model_dir, "sentiment-model"), "file_path", "record_no")
+    folder = output_folder(spark, model_dir, "sentiment-model")
+    _, calls = _train_and_test(documents, folder, weighting, "file_path", "record_no")
     return calls.where(F.col("prediction").isNotNull())
 
 
@@ -161,11 +185,11 @@ def score_posts_best_model(
     return write_csv(scored, f"{folder}/scored_posts").drop("text", "created_at")
 
 
-def cross_validate_bayes(spark: SparkSession, data_dir: str) -> DataFrame:
+def cross_validate_bayes(spark: SparkSession, data_dir: str, weighting: str = "tfidf") -> DataFrame:
     """The sentiment model's accuracy on each of five stratified folds, refitted with its vocabulary every time."""
 
     def fit_and_predict(training: DataFrame, held_out: DataFrame) -> DataFrame:
-        return fit_sentiment(training).with_verdict(held_out)
+        return fit_sentiment(training, weighting).with_verdict(held_out)
 
     return cross_validate(split_documents(read_messages(spark, data_dir)), fit_and_predict)
 
@@ -198,17 +222,21 @@ def score_bernoulli_gaussian(spark: SparkSession, data_dir: str) -> DataFrame:
     return reduce(DataFrame.unionByName, answers)
 
 
+def _all_labelled_text(spark: SparkSession, data_dir: str, lexicon: DataFrame) -> DataFrame:
+    """The ``label`` and cleaned ``tokens`` of the combined corpora, with a ``fold`` that is null on the test rows."""
+    texts = materialize(with_copy_number(combine_corpora(spark, data_dir)))
+    split = with_stratified_split(texts, row_id=F.concat_ws(":", "source", "source_id", "copy", "clean_text"))
+    return materialize(with_content_tokens(split, lexicon, "clean_text").select("label", "fold", "tokens"))
+
+
 def train_bayes_variants(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Tune and compare multinomial, Bernoulli and Gaussian naive Bayes on all labelled text.
 
     Stores each variant's best model under ``models``, its record under ``results``, and the mean under ``overall``.
     """
     folder = output_folder(spark, output_dir, "bayes-variants")
-    texts = materialize(with_copy_number(combine_corpora(spark, data_dir)))
-    split = with_stratified_split(texts, row_id=F.concat_ws(":", "source", "source_id", "copy", "clean_text"))
     lexicon = spark.read.schema(LEXICON).parquet(f"{data_dir}/lexicon.parquet")
-    documents = with_content_tokens(split, lexicon, "clean_text")
-    tuned = tune_variants(materialize(documents.select("label", "fold", "tokens")), CLEAN_TEXT_RULES)
+    tuned = tune_variants(_all_labelled_text(spark, data_dir, lexicon), CLEAN_TEXT_RULES)
     scorers = [SentimentScorer(one.result["variant"], one.model, "financial", lexicon) for one in tuned if one.model]
     results = small_table(spark, VARIANT_SCHEMA, [variant.result for variant in tuned])
     overall = results.agg(
@@ -223,3 +251,26 @@ def train_bayes_variants(spark: SparkSession, data_dir: str, output_dir: str | N
         ],
     )
     return results.where(F.col("error").isNull()).drop("error")
+
+
+def compare_term_weightings(spark: SparkSession, data_dir: str, model_dir: str | None = None) -> DataFrame:
+    """Tune the three kinds of naive Bayes on TF-IDF weights and on raw counts, and keep the best of the six.
+
+    All share the texts, folds and grids of ``train_bayes_variants``. ``is_best`` marks the highest ``cv_mean``, ties
+    going to TF-IDF, so the test rows play no part in the choice. That model is stored under ``best_model``, and all
+    records under ``results``. Without training rows there are no rows.
+    """
+    folder = output_folder(spark, model_dir, "term-weightings")
+    lexicon = spark.read.schema(LEXICON).parquet(f"{data_dir}/lexicon.parquet")
+    tune = partial(tune_variants, _all_labelled_text(spark, data_dir, lexicon), CLEAN_TEXT_RULES)
+    searches = run_together(spark, [partial(tune, weighting=weighting) for weighting in WEIGHTINGS])
+    tuned = [(one.result | {"weighting": name}, one.model) for name, own in zip(WEIGHTINGS, searches) for one in own]
+    fitted = [(record, model) for record, model in tuned if model]
+    best, model = max(fitted, key=lambda candidate: candidate[0]["cv_mean"], default=(None, None))
+    if model:
+        scorer = SentimentScorer(best["variant"], model, "financial", lexicon)
+        scorer.save(spark, f"{folder}/best_model", weighting=best["weighting"], cv_mean=best["cv_mean"])
+    records = [record | {"is_best": record is best} for record, _ in tuned]
+    results = small_table(spark, f"weighting string, {VARIANT_SCHEMA}, is_best boolean", records)
+    write_json(results, f"{folder}/results")
+    return results.where(F.col("error").isNull()).drop("error")
