@@ -14,6 +14,7 @@ from pyspark.sql.types import ArrayType, LongType, StructType
 
 from tickertone.cluster import materialize, task_count
 from tickertone.llm.components import connected_components, smallest_reachable
+from tickertone.llm.skew import hot_keys, salted_join
 
 MAX_STRANGERS = 4
 MAX_BLOCKS = 8
@@ -206,6 +207,7 @@ def near_duplicate_vectors(
         .where((F.col("visitors") > 1) & (F.col("residents") > 0))
         .select(
             "cell",
+            "visitors",
             F.ceil(F.col("visitors") / tile_rows).alias("rows"),
             F.ceil(F.col("residents") / tile_rows).alias("columns"),
         )
@@ -215,7 +217,7 @@ def near_duplicate_vectors(
     its_row = F.sequence(row * F.col("columns"), (row + 1) * F.col("columns") - 1)
     its_column = F.sequence(column, F.col("rows") * F.col("columns") - 1, F.col("columns"))
     seats = (
-        entries.join(meeting_cells, "cell")
+        salted_join(entries, meeting_cells, hot_keys(meeting_cells.select("cell", "visitors")), dealt_by="key")
         .withColumn("tile", F.explode(F.when(F.col("is_home"), F.array_union(its_row, its_column)).otherwise(its_row)))
         .withColumn("visits", F.floor(F.col("tile") / F.col("columns")) == row)
         .withColumn("resides", F.col("is_home") & (F.col("tile") % F.col("columns") == column))
@@ -258,7 +260,7 @@ def near_duplicate_vectors(
         )
     )
     return (
-        rows.join(by_key, "key")
+        salted_join(rows.dropna(subset="key"), by_key, hot_keys(hashed.select("key", "copies")), dealt_by="id")
         .select("id", "n_links", "component_id")
         .union(rows.where(F.col("key").isNull()).select("id", F.lit(0), "id"))
         .withColumn("kept", F.coalesce(F.col("id") == F.col("component_id"), F.lit(False)))

@@ -10,7 +10,7 @@
    compared, so a group never turns into all its pairs.
 
 A candidate passes the suffix filter before its overlap is counted, and no pair is verified twice. Shingles are
-compared by hashes of 56 bits.
+compared by hashes of 56 bits. Lookups by shingle, leader, component or text salt their hot keys.
 """
 
 import math
@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from tickertone.cluster import materialize, partition_by, task_count
 from tickertone.llm.components import connected_components
+from tickertone.llm.skew import hot_keys, salted_join, with_salt
 
 BLOCK_BYTES = 6 << 20
 BUNDLE_SHINGLES = 16_384
@@ -239,19 +240,14 @@ def _verified(candidates: DataFrame, threshold: Fraction, every_pair: bool) -> D
 
 
 def _beside_leaders(followers: DataFrame, sets: DataFrame) -> DataFrame:
-    """The set of each ``id`` as the bundle ``left``, beside that of its ``leader_id`` as ``right``.
-
-    A leader with over a sixteenth of a task's share of the followers is salted. There are under 16 * tasks of them.
-    """
-    share = followers.count() // (16 * task_count(sets.sparkSession)) + 1
-    counts = followers.groupBy("leader_id").count().where(F.col("count") > share)
-    hot = F.broadcast(counts.select("leader_id", F.ceil(F.col("count") / share).alias("salts")))
-    salts = F.coalesce("salts", F.lit(1))
+    """The set of each ``id`` as the bundle ``left``, beside that of its ``leader_id`` as ``right``."""
     alone = F.array(F.struct("id", "size", "shared", F.lit(None).cast("array<long>").alias("tried")))
-    lefts = followers.join(sets.select("id", alone.alias("left")), "id").join(hot, "leader_id", "left")
-    rights = sets.select(F.col("id").alias("leader_id"), alone.alias("right")).join(hot, "leader_id", "left")
-    lefts = lefts.select("id", "leader_id", "left", F.pmod(F.xxhash64("id"), salts).alias("salt"))
-    rights = rights.select("leader_id", "right", F.explode(F.sequence(F.lit(0), salts - 1)).alias("salt"))
+    lefts, rights = with_salt(
+        followers.select("id", "leader_id").join(sets.select("id", alone.alias("left")), "id"),
+        sets.select(F.col("id").alias("leader_id"), alone.alias("right")),
+        hot_keys(followers.groupBy("leader_id").count(), followers.count()),
+        dealt_by="id",
+    )
     return partition_by(lefts, "leader_id", "salt").join(rights, ["leader_id", "salt"])
 
 
@@ -262,9 +258,9 @@ def _links(sets: DataFrame, threshold: Fraction, every_pair: bool, bundle_shingl
 
     # A shingle's leader is the text that has most of itself left from there on: as a rule the original of the copies.
     standing = F.struct((F.col("reach") / F.col("size")).alias("slack"), "id", "size", "reach")
-    leaders = materialize(prefixes.groupBy("shingle").agg(F.max(standing).alias("leader")))
+    leaders = materialize(prefixes.groupBy("shingle").agg(F.max(standing).alias("leader"), F.count("*").alias("texts")))
     with_leader = materialize(
-        prefixes.join(leaders, "shingle")
+        salted_join(prefixes, leaders, hot_keys(leaders.select("shingle", "texts")), dealt_by="id")
         .where((F.col("size") <= F.col("leader.reach")) & (F.col("leader.size") <= F.col("reach")))
         .where(F.col("id") != F.col("leader.id"))
         .groupBy(F.least("id", "leader.id"), F.greatest("id", "leader.id"))
@@ -289,10 +285,14 @@ def _links(sets: DataFrame, threshold: Fraction, every_pair: bool, bundle_shingl
         .withColumn("home", F.coalesce("component_id", F.array_min("tried"), "id"))
         .withColumn("component_id", F.when(F.lit(not every_pair), F.col("component_id")))
     )
-    parts = placed.groupBy("home").agg(F.ceil(F.sum("size") / bundle_shingles).alias("parts"))
+    large_homes = materialize(
+        placed.groupBy("home")
+        .agg(F.ceil(F.sum("size") / bundle_shingles).alias("parts"), F.count("*").alias("texts"))
+        .where(F.col("parts") > 1)
+    )
     part = F.pmod(F.xxhash64("id"), F.coalesce("parts", F.lit(1)))
     bundled = materialize(
-        placed.join(materialize(parts.where(F.col("parts") > 1)), "home", "left").select(
+        salted_join(placed, large_homes, hot_keys(large_homes.select("home", "texts")), "id", "left").select(
             "id", "tried", F.struct("home", "component_id", part.alias("part")).alias("bundle")
         )
     )
@@ -340,7 +340,8 @@ def _links(sets: DataFrame, threshold: Fraction, every_pair: bool, bundle_shingl
 
 def _self_join(
     documents: DataFrame, words: int, threshold: float, every_pair: bool, block_bytes: int, bundle_shingles: int
-) -> tuple[DataFrame, DataFrame]:
+) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Each document's ``digest``, each digest's ``n_shingles`` and ``text_id``, and the links between those texts."""
     if words < 1 or not 0 < threshold <= 1:
         raise ValueError("A shingle needs a word or more, and the threshold must be above 0 and at most 1.")
     exact_threshold = Fraction(threshold).limit_denominator(10_000)
@@ -351,12 +352,19 @@ def _self_join(
     blocks = math.ceil((members.agg(F.sum("bytes")).first()[0] or 0) / block_bytes)
     blocks = max(blocks, documents.sparkSession.sparkContext.defaultParallelism)
     sets = materialize(_ordered_sets(texts, blocks, words, exact_threshold))
-    membership = (
-        members.join(sets, "digest")
-        .select("doc_id", F.col("size").alias("n_shingles"), F.col("id").alias("text_id"))
-        .union(members.where(F.col("digest").isNull()).select("doc_id", F.lit(0), "doc_id"))
+    distinct = sets.select("digest", F.col("size").alias("n_shingles"), F.col("id").alias("text_id"))
+    return members, distinct, _links(sets, exact_threshold, every_pair, bundle_shingles)
+
+
+def _per_document(members: DataFrame, distinct: DataFrame, class_id: str) -> DataFrame:
+    """Each document with the ``n_shingles`` and the column ``class_id`` of its text. A blank one is its own class."""
+    has_words = F.col("digest").isNotNull()
+    worded = members.where(has_words)
+    return (
+        salted_join(worded, distinct, hot_keys(worded.groupBy("digest").count(), worded.count()), dealt_by="doc_id")
+        .select("doc_id", "n_shingles", class_id)
+        .union(members.where(~has_words).select("doc_id", F.lit(0), "doc_id"))
     )
-    return membership, _links(sets, exact_threshold, every_pair, bundle_shingles)
 
 
 def similar_pairs(
@@ -371,9 +379,9 @@ def similar_pairs(
     A ``text_id`` is the smallest ``doc_id`` of that text, so exact copies are not expanded into pairs. Sets and odd
     rows are as in ``near_duplicate_groups``.
     """
-    membership, links = _self_join(documents, words, threshold, True, block_bytes, bundle_shingles)
+    members, distinct, links = _self_join(documents, words, threshold, True, block_bytes, bundle_shingles)
     ends = F.least("id", "other_id").alias("text_id"), F.greatest("id", "other_id").alias("other_text_id")
-    return membership, links.select(*ends)
+    return _per_document(members, distinct, "text_id"), links.select(*ends)
 
 
 def near_duplicate_groups(
@@ -391,11 +399,12 @@ def near_duplicate_groups(
     share a component, and a text with only null ids has none. Repeated rows are copies, other columns are ignored, and
     an empty table gives an empty one.
     """
-    membership, links = _self_join(documents, words, threshold, False, block_bytes, bundle_shingles)
+    members, distinct, links = _self_join(documents, words, threshold, False, block_bytes, bundle_shingles)
     components = connected_components(links).withColumnRenamed("id", "text_id")
-    return membership.join(components, "text_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "text_id").alias("component_id")
+    grouped = distinct.join(components, "text_id", "left").select(
+        "digest", "n_shingles", F.coalesce("component_id", "text_id").alias("component_id")
     )
+    return _per_document(members, grouped, "component_id")
 
 
 def drop_near_duplicates(documents: DataFrame, words: int = 5, threshold: float = 0.75) -> DataFrame:
