@@ -44,6 +44,18 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def store_table(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` as Parquet into a new folder on shared storage, and read them back.
+
+    This is ``materialize`` for loops that join a table with itself. A checkpoint inherits the planner's estimate of its
+    size, which every such join squares, so after twenty passes the number has millions of digits and planning stalls.
+    A table's size is that of its files. Unlike a checkpoint, it is not removed by Spark's cleaner.
+    """
+    folder = f"{shared_folder(rows.sparkSession)}/table-{uuid.uuid4().hex}"
+    rows.write.parquet(folder)
+    return rows.sparkSession.read.schema(rows.schema).parquet(folder)
+
+
 def task_count(spark: SparkSession) -> int:
     """The number of tasks that the session wants for a shuffle."""
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
