@@ -7,7 +7,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tickertone.cluster import materialize
+from tickertone.cluster import materialize, store_table
 
 LINKS_PER_TASK = 1_000_000
 
@@ -48,7 +48,7 @@ def connected_components(links: DataFrame, links_per_task: int = LINKS_PER_TASK)
         ends = edges.select("id").union(edges.select("component_id").distinct())
         if ends.groupBy("id").count().where(F.col("count") > 1).isEmpty():
             return edges
-        onward = materialize(edges.groupBy("id").agg(F.min("component_id")).toDF("component_id", "target"))
+        onward = store_table(edges.groupBy("id").agg(F.min("component_id")).toDF("component_id", "target"))
         edges = edges.join(onward, "component_id", "left").select(
             "id", F.coalesce("target", "component_id").alias("component_id")
         )

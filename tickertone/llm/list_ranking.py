@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tickertone.cluster import materialize
+from tickertone.cluster import materialize, store_table
 
 BLOCK_ELEMENTS = 1_000_000
 
@@ -65,7 +65,7 @@ def _contracted(elements: DataFrame, weights: Sequence[str], block_elements: int
 def _jump_pointers(runs: DataFrame, weights: Sequence[str]) -> DataFrame:
     """Each run's sums from the start of its list. After k rounds a run covers the 2 ** k runs up to itself.
 
-    Every round is a join that is checkpointed to shared storage. No two runs point at the same one, so no key is hot.
+    Every round is a join that is written to shared storage. No two runs point at the same one, so no key is hot.
     """
     runs = materialize(runs)
     sums = [(F.col(name) + F.coalesce(F.col("earlier")[name], F.lit(0))).alias(name) for name in weights]
@@ -75,7 +75,7 @@ def _jump_pointers(runs: DataFrame, weights: Sequence[str]) -> DataFrame:
             raise ValueError("The elements form a ring.")
         earlier = runs.select(F.col("id").alias("previous"), F.struct("previous", *weights).alias("earlier"))
         jumped = runs.where(is_open).join(earlier, "previous", "left").select("id", "earlier.previous", *sums)
-        runs, open_before = materialize(runs.where(~is_open).union(jumped).hint("rebalance")), still_open
+        runs, open_before = store_table(runs.where(~is_open).union(jumped).hint("rebalance")), still_open
     return runs
 
 
