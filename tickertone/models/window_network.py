@@ -17,7 +17,7 @@ from pyspark.ml.linalg import Vectors
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.cluster import materialize
+from tickertone.cluster import materialize, partition_by
 from tickertone.models.pooled import Training, count_labels, with_score
 from tickertone.models.store import ModelStore, ModelVersion
 from tickertone.operators.labels import split_by_time, with_history
@@ -74,7 +74,7 @@ class WindowNetwork:
         n_windows, rises = count_labels(windows)
         if not 0 < rises < n_windows:
             return None
-        settings = settings.sized_for(n_windows, length * len(columns))
+        settings = settings.sized_for_passes(n_windows, length * len(columns))
         windows = settings.in_fixed_order(split_by_time(windows, "label", 1 - network.validation_share), BAR_KEY)
         layers = [length * len(columns), *network.hidden, 2]
         stage = MultilayerPerceptronClassifier(layers=layers, maxIter=network.steps, seed=SEED)
@@ -115,7 +115,9 @@ def _window_vectors(days: DataFrame, scalers: DataFrame, columns: Sequence[str],
     the network looks at the latest ones first, and at the others as far as the data bear it out.
     """
     squashed = {name: _SATURATION * F.tanh(F.col(name) / _SATURATION) for name in columns}
-    windows = with_history(scale_per_symbol(days, scalers, columns).withColumns(squashed), columns, length)
+    # Dealt out by symbol while they are narrow, the rows need no shuffle for any later step within a symbol.
+    scaled = partition_by(scale_per_symbol(days, scalers, columns), "symbol")
+    windows = with_history(scaled.withColumns(squashed), columns, length)
     by_age = Vectors.dense(np.repeat(_LATEST_WEIGHT / np.arange(length, 0, -1), len(columns)))
     weighting = ElementwiseProduct(scalingVec=by_age, inputCol="history", outputCol="features")
     flattened = windows.withColumn("history", array_to_vector(F.flatten("history")))
@@ -130,6 +132,7 @@ def _best_start(
     best, lowest, stale, losses = stage, math.inf, 0, []
     if fitting.isEmpty() or validation.isEmpty():
         return best, losses
+    validation = materialize(validation)
     likelihood = F.when(F.col("label") == 1, F.col("score")).otherwise(1 - F.col("score"))
     while len(losses) < network.stages and stale < network.patience and lowest > _LEAST_GAIN:
         fitted = stage.fit(fitting)

@@ -17,7 +17,7 @@ from tickertone.operators.indicators import fill_gaps
 from tickertone.operators.labels import split_by_time, with_next_day_labels
 from tickertone.plans.datasets import STEP_COLUMNS
 from tickertone.plans.inputs import read_trading_days
-from tickertone.sources.sinks import write_json
+from tickertone.sources.sinks import write_json, write_parquet
 from tickertone.sources.tables import BAR_KEY, small_table
 
 _CALL_SCHEMA = "symbol string, trade_date date, label int, prob_up double, prediction int"
@@ -90,11 +90,14 @@ def predict_pooled_sequence(
 ) -> DataFrame:
     """Call the move after each symbol's latest day with the network that ``train_pooled_sequence`` stored.
 
-    Without a ``model_dir``, it is first trained on all symbols. Symbols that it has no scaler for, or that have too
-    few days for a window, are absent.
+    Without a ``model_dir``, it is first trained on all symbols, and the posts are read once for both steps. Symbols
+    that it has no scaler for, or that have too few days for a window, are absent.
     """
     folder = output_folder(spark, model_dir, "pooled-sequence")
     if model_dir is None:
+        if daily_path is None:
+            daily_path = f"{folder}/daily"
+            write_parquet(read_trading_days(spark, data_dir), daily_path)
         train_pooled_sequence(spark, data_dir, folder, daily_path=daily_path)
         if not ModelStore(spark, f"{folder}/model").history():
             return small_table(spark, _CALL_SCHEMA).drop("label")
