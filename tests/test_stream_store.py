@@ -113,3 +113,21 @@ def test_of_two_writers_that_both_find_a_number_free_only_the_first_gets_it(spar
     monkeypatch.setattr(folders, "rename", rename_unseen)
     assert not log.commit(11, {"n": "second"})
     assert (CommitLog(spark, tmp_path).latest(), log.read(11), log.read(12)) == (11, {"n": 10}, None)
+
+
+def test_a_fold_tells_each_rows_segment_without_matching_a_pattern(spark, tmp_path):
+    log = ChangeLog(spark, tmp_path, "activity", Compaction(recent_rows=5, segment_rows=5))
+    log.append(table_of(spark, "activity", windows(range(10), 1)), 0)
+    segments = log._segments(log.manifest())
+    rows = log._scan(segments, with_folder=True)
+    assert dict(rows.groupBy("folder").count().collect()) == {segment.folder: segment.rows for segment in segments}
+    assert len(segments) == 2 and "regexp" not in plan_of(rows)
+
+
+def test_a_large_segment_is_written_by_several_tasks(spark, tmp_path):
+    log = ChangeLog(spark, tmp_path, "activity", Compaction(recent_rows=1, segment_rows=30, file_rows=10))
+    log.append(table_of(spark, "activity", windows(range(60), 1)), 0)
+    assert [segment.rows for segment in log._segments(log.manifest())] == [30, 30]
+    assert len(log.read().inputFiles()) == 6
+    log.append(table_of(spark, "activity", windows([3, 4], 2)), 1)
+    assert_same_rows(log.read(), windows(set(range(60)) - {3, 4}, 1) + windows([3, 4], 2))
