@@ -12,7 +12,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickertone.cluster import materialize, output_folder, run_together
+from tickertone.cluster import materialize, output_folder, run_together, tasks_for
 from tickertone.functions.sentiment import score_of_label
 from tickertone.functions.times import utc_day
 from tickertone.models.store import ModelStore
@@ -298,9 +298,10 @@ def _feed(spark: SparkSession, data_dir: str, monitor_dir: str | None) -> DataFr
         return MarketMonitor(spark, monitor_dir).feed()
     thresholds = Thresholds()
     posts = spark.read.schema(POSTS).parquet(f"{data_dir}/posts.parquet")
-    posts = events.post_marks(posts).distinct()
-    marks = events.scored_marks(posts, read_labels(spark, data_dir))
-    tracked = events.track_baselines(events.busy_windows(events.sliding_activity(marks), thresholds), thresholds)
+    labels = read_labels(spark, data_dir)
+    tasks = tasks_for(spark, max(side.count() for side in (posts, labels) if side is not None))
+    marks = events.scored_marks(events.post_marks(posts).distinct(), labels, tasks)
+    tracked = events.track_baselines(events.busy_windows(events.sliding_activity(marks, tasks), thresholds), thresholds)
     quotes = spark.read.schema(QUOTES).parquet(f"{data_dir}/quotes.parquet")
     moves = events.price_moves(quotes, thresholds)
     return events.post_events(materialize(tracked), thresholds).unionByName(events.price_events(moves))

@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.cluster import materialize, run_together
+from tickertone.cluster import materialize, run_together, tasks_for
 from tickertone.functions.times import add_minutes, floor_time, utc_day
 from tickertone.operators import events
 from tickertone.operators.events import WINDOW_KEY, WINDOW_MINUTES, Thresholds
@@ -21,7 +21,9 @@ def changed_windows(marks: DataFrame, labels: DataFrame | None, seen_posts: Chan
     """The windows that a batch's ``marks`` fall in, counted together with the posts seen before."""
 
     def windows_of(counted: DataFrame) -> DataFrame:
-        return events.sliding_activity(events.scored_marks(counted, labels_near(counted, labels)))
+        near = None if "score" in counted.columns else labels_near(counted, labels)
+        tasks = tasks_for(counted.sparkSession, max(side.count() for side in (counted, near) if side is not None))
+        return events.sliding_activity(events.scored_marks(counted, near, tasks), tasks)
 
     if seen_posts.is_new(batch_id):
         return windows_of(marks)
