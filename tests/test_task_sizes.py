@@ -33,6 +33,7 @@ def rows_per_task(rows):
     "job",
     [
         "monitor_with_model",
+        "recent_events",
     ],
 )
 def test_more_posts_mean_more_tasks_for_their_windows(spark, posts_dir, monkeypatch, job):
