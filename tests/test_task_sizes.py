@@ -34,6 +34,7 @@ def rows_per_task(rows):
     [
         "monitor_with_model",
         "recent_events",
+        "event_summary",
     ],
 )
 def test_more_posts_mean_more_tasks_for_their_windows(spark, posts_dir, monkeypatch, job):
