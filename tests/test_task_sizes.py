@@ -35,6 +35,7 @@ def rows_per_task(rows):
         "monitor_with_model",
         "recent_events",
         "event_summary",
+        "stream_high_impact_alerts",
     ],
 )
 def test_more_posts_mean_more_tasks_for_their_windows(spark, posts_dir, monkeypatch, job):
