@@ -36,6 +36,7 @@ def rows_per_task(rows):
         "recent_events",
         "event_summary",
         "stream_high_impact_alerts",
+        "monitor_market_events",
     ],
 )
 def test_more_posts_mean_more_tasks_for_their_windows(spark, posts_dir, monkeypatch, job):
