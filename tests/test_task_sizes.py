@@ -38,6 +38,7 @@ def rows_per_task(rows):
         "stream_high_impact_alerts",
         "monitor_market_events",
         "stream_sentiment_shifts",
+        "stream_post_spikes",
     ],
 )
 def test_more_posts_mean_more_tasks_for_their_windows(spark, posts_dir, monkeypatch, job):
