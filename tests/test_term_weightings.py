@@ -2,13 +2,14 @@
 
 import json
 from itertools import product
+from unittest.mock import Mock
 
 import pytest
 
 from tests.support import assert_same_rows, read_json, records
 from tests.test_text_models import bayes_answers, split_messages
 from tickertone.models.store import ModelStore
-from tickertone.models.text import multinomial
+from tickertone.models.text import bayes, multinomial, term_model
 from tickertone.models.text.bayes import GRIDS, tune_variants
 from tickertone.models.text.sentiment import SentimentScorer
 from tickertone.models.text.term_model import WEIGHTINGS, TermModel, Vocabulary
@@ -68,3 +69,13 @@ def test_weightings_are_compared_on_one_split_and_the_best_is_stored(spark, data
 def test_an_unknown_weighting_is_refused(spark):
     with pytest.raises(ValueError, match="Unknown weighting 'binary'"):
         Vocabulary.fit(spark.range(0), CLEAN_TEXT_RULES, 0, "binary")
+
+
+def test_both_weightings_share_their_passes_over_the_texts(spark, odd_dir, monkeypatch):
+    vocabularies, tallies = Mock(wraps=term_model.fit_vocabulary), Mock(wraps=bayes._tally)
+    monkeypatch.setattr(term_model, "fit_vocabulary", vocabularies)
+    monkeypatch.setattr(bayes, "_tally", tallies)
+    together = sentiment.compare_term_weightings(spark, odd_dir).where("weighting = 'counts'")
+    assert (vocabularies.call_count, tallies.call_count) == (1, 1)
+    alone = tune_variants(tallies.call_args.args[0], CLEAN_TEXT_RULES, weighting="counts")
+    assert_same_rows(together.drop("weighting", "is_best"), [variant.result for variant in alone])
