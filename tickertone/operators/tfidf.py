@@ -1,19 +1,23 @@
 """Vocabularies and TF-IDF weights of documents that hold an array of ``tokens``. A term is a run of tokens."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tickertone.cluster import partition_by
-from tickertone.functions.arrays import bind
 from tickertone.functions.text import ngrams
 from tickertone.operators.ranking import most_frequent
 
 # Vocabularies are broadcast, and models over them are held by every task.
 MAX_VOCABULARY = 1_000_000
 
+_COUNTS = ("term_count", "doc_count")
+
 
 @dataclass(frozen=True)
 class VocabularyRules:
@@ -36,20 +40,39 @@ CLEAN_TEXT_RULES = VocabularyRules(10_000, min_df=2, max_df_percent=95)
 def term_frequencies(documents: DataFrame, max_ngram: int, keys: Sequence[str] = ()) -> DataFrame:
     """Each term's occurrences and documents. Only partial counts per term are shuffled, never the documents."""
 
-    def with_first_marked(ordered: Column) -> Column:
-        def occurrence(term: Column, position: Column) -> Column:
-            return F.struct(term.alias("term"), (~term.eqNullSafe(F.get(ordered, position - 1))).alias("is_first"))
-
-        return F.transform(ordered, occurrence)
-
-    occurrences = bind(F.sort_array(ngrams(F.col("tokens"), max_ngram)), with_first_marked)
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows, terms = _occurrences(batch["tokens"], max_ngram)
+            width = max(len(terms.dictionary), 1)
+            cells, counts = np.unique(rows * width + terms.indices.to_numpy(), return_counts=True)
+            rows, columns = np.divmod(cells, width)
+            uses = pa.table({key: batch[key].take(rows) for key in keys} | {"term": columns, "n": counts})
+            sums = uses.group_by([*keys, "term"], use_threads=False).aggregate([("n", "sum"), ("n", "count")])
+            figures = [terms.dictionary.take(sums["term"]), sums["n_sum"], sums["n_count"]]
+            yield from pa.table([*sums.select(keys).columns, *figures], [*keys, "term", *_COUNTS]).to_batches()
+
+    schema = documents.select(*keys, F.lit(None).cast("string").alias("term")).schema.toDDL()
     return (
-        documents.select(*keys, F.inline(occurrences))
+        documents.select(*keys, "tokens")
+        .mapInArrow(count, ", ".join([schema, *[f"{name} bigint" for name in _COUNTS]]))
         .groupBy(*keys, "term")
-        .agg(F.count("*").alias("term_count"), F.count_if("is_first").alias("doc_count"))
+        .agg(*[F.sum(name).alias(name) for name in _COUNTS])
     )
 
 
+def _occurrences(documents: pa.ListArray, max_ngram: int) -> tuple[np.ndarray, pa.DictionaryArray]:
+    """The row and the term of every run of 1 to ``max_ngram`` successive tokens."""
+    tokens = documents.flatten()
+    owners = np.repeat(np.arange(len(documents)), documents.value_lengths().fill_null(0).to_numpy())
+    runs, rows, terms = tokens, [owners], [tokens]
+    for extra in range(1, min(max_ngram, len(tokens))):
+        runs = pc.binary_join_element_wise(runs[:-1], tokens[extra:], pa.scalar(" ", tokens.type))
+        within = owners[:-extra] == owners[extra:]
+        rows.append(owners[extra:][within])
+        terms.append(runs.filter(within))
+    return np.concatenate(rows), pa.concat_arrays(terms).dictionary_encode(null_encoding="encode")
+
+
 def fit_vocabulary(documents: DataFrame, rules: VocabularyRules, n_documents: int | None = None) -> DataFrame:
     """The terms that ``rules`` keep, with their counts, their ``term_rank`` from 1 and their smoothed ``idf``."""
     n = documents.count() if n_documents is None else n_documents
