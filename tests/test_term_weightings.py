@@ -72,10 +72,16 @@ def test_an_unknown_weighting_is_refused(spark):
 
 
 def test_both_weightings_share_their_passes_over_the_texts(spark, odd_dir, monkeypatch):
-    vocabularies, tallies = Mock(wraps=term_model.fit_vocabulary), Mock(wraps=bayes._tally)
-    monkeypatch.setattr(term_model, "fit_vocabulary", vocabularies)
+    vocabularies, fit_vocabulary, tallies = [], term_model.fit_vocabulary, Mock(wraps=bayes._tally)
+
+    # This travels to the tasks with the vocabulary's class, so unlike a mock it must not keep the documents.
+    def noted(documents, rules, n_documents):
+        vocabularies.append(rules)
+        return fit_vocabulary(documents, rules, n_documents)
+
+    monkeypatch.setattr(term_model, "fit_vocabulary", noted)
     monkeypatch.setattr(bayes, "_tally", tallies)
     together = sentiment.compare_term_weightings(spark, odd_dir).where("weighting = 'counts'")
-    assert (vocabularies.call_count, tallies.call_count) == (1, 1)
+    assert (len(vocabularies), tallies.call_count) == (1, 1)
     alone = tune_variants(tallies.call_args.args[0], CLEAN_TEXT_RULES, weighting="counts")
     assert_same_rows(together.drop("weighting", "is_best"), [variant.result for variant in alone])
