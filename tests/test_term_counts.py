@@ -5,6 +5,7 @@ from collections import Counter
 import pytest
 
 from tests.test_scale import plan_of, settings
+from tickertone.operators import lexicon
 from tickertone.operators.tfidf import term_frequencies
 
 # The documents are made up for the test.
@@ -24,3 +25,22 @@ def test_terms_are_counted_per_key_and_never_span_documents(spark, batch_rows):
     with settings(spark, execution_arrow_maxRecordsPerBatch=batch_rows):
         assert set(map(tuple, counts.collect())) == {(*term, n, holders[term]) for term, n in occurrences.items()}
     assert "Generate" not in plan_of(counts)
+
+
+@pytest.mark.parametrize("max_inline_words", [0, 10])
+def test_content_tokens_are_split_batch_by_batch(spark, monkeypatch, max_inline_words):
+    monkeypatch.setattr(lexicon, "MAX_INLINE_WORDS", max_inline_words)
+    # The texts are made up for the test.
+    expected = {
+        None: None,
+        "": [],
+        "The a_b,x 42\tup!UP": ["a_b", "42", "up", "up"],
+        "Thé café—é ﬁne 📈ok ½ 株価 ét": ["cafe", "fine", "ok", "株価", "et"],
+    }
+    texts = spark.createDataFrame([(text,) for text in expected], "text string").coalesce(1)
+    words = spark.createDataFrame([("the", True), ("up", False)], "word string, stop_word boolean")
+    tokens = lexicon.with_content_tokens(texts, words)
+    for batch_rows in (1, 5):
+        with settings(spark, execution_arrow_maxRecordsPerBatch=batch_rows):
+            assert dict(tokens.select("*").collect()) == expected
+    assert "regexp" not in plan_of(tokens)
