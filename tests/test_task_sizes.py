@@ -6,8 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support import utc, write_tables
+from tests.test_scale import plan_of
 from tickertone import cli, cluster
 from tickertone.operators import events
+from tickertone.plans import monitoring
 
 N_POSTS = 600
 
@@ -54,3 +56,37 @@ def test_more_posts_mean_more_tasks_for_their_windows(spark, posts_dir, monkeypa
     cli.jobs()[job](spark, posts_dir)
     assert (len(counted), sum(counted)) == (12, 5 * N_POSTS)
     assert max(counted) < 1.3 * 5 * 50
+
+
+def test_repeats_are_dropped_only_after_the_rows_are_dealt_out(spark):
+    rows = spark.range(3_000, numPartitions=2).selectExpr("IF(id % 3 = 0, NULL, id % 1500) AS key")
+    distinct = cluster.distinct_in_tasks(rows, 20)
+    assert sorted(distinct.collect(), key=str) == sorted(rows.distinct().collect(), key=str)
+    assert "HashAggregate" not in plan_of(distinct).rpartition("Exchange")[2]
+    assert len(rows_per_task(distinct)) == 20
+
+
+@pytest.mark.parametrize(
+    "job",
+    [
+        "recent_events",
+        "event_summary",
+        "stream_high_impact_alerts",
+        "monitor_market_events",
+        "stream_sentiment_shifts",
+        "stream_post_spikes",
+    ],
+)
+def test_more_posts_mean_more_tasks_for_dropping_their_repeats(spark, posts_dir, monkeypatch, job):
+    counted, distinct_in_tasks = [], cluster.distinct_in_tasks
+
+    def noted(*arguments):
+        distinct = distinct_in_tasks(*arguments)
+        counted.extend(rows_per_task(distinct))
+        return distinct
+
+    monkeypatch.setattr(cluster, "MAX_ROWS_PER_TASK", 50)
+    for module in (cluster, monitoring):
+        monkeypatch.setattr(module, "distinct_in_tasks", noted)
+    cli.jobs()[job](spark, posts_dir)
+    assert (len(counted), sum(counted)) == (12, N_POSTS)

@@ -12,7 +12,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tickertone.cluster import materialize, output_folder, run_together, tasks_for
+from tickertone.cluster import (
+    distinct_in_tasks,
+    materialize,
+    materialize_distinct,
+    output_folder,
+    run_together,
+    tasks_for,
+)
 from tickertone.functions.sentiment import score_of_label
 from tickertone.functions.times import utc_day
 from tickertone.models.store import ModelStore
@@ -42,7 +49,7 @@ def _follow_windows(spark: SparkSession, data_dir: str, sink: Sink, store: Calla
     seen_posts = ChangeLog(spark, sink.folder, "seen_posts")
 
     def on_batch(batch: DataFrame, batch_id: int) -> None:
-        marks = materialize(batch.distinct())
+        marks = materialize_distinct(batch)
         windows = changed_windows(marks, labels, seen_posts, batch_id)
         run_together(spark, [partial(store, windows, batch_id), partial(seen_posts.append, marks, batch_id)])
 
@@ -300,7 +307,7 @@ def _feed(spark: SparkSession, data_dir: str, monitor_dir: str | None) -> DataFr
     posts = spark.read.schema(POSTS).parquet(f"{data_dir}/posts.parquet")
     labels = read_labels(spark, data_dir)
     tasks = tasks_for(spark, max(side.count() for side in (posts, labels) if side is not None))
-    marks = events.scored_marks(events.post_marks(posts).distinct(), labels, tasks)
+    marks = events.scored_marks(distinct_in_tasks(events.post_marks(posts), tasks, *POST_KEY), labels, tasks)
     tracked = events.track_baselines(events.busy_windows(events.sliding_activity(marks, tasks), thresholds), thresholds)
     quotes = spark.read.schema(QUOTES).parquet(f"{data_dir}/quotes.parquet")
     moves = events.price_moves(quotes, thresholds)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from tickertone.cluster import materialize, run_together
+from tickertone.cluster import materialize, materialize_distinct, run_together
 from tickertone.operators import events
 from tickertone.operators.events import EVENT_KEY, WINDOW_KEY, Thresholds
 from tickertone.streaming.sources import Sink
@@ -66,7 +66,7 @@ class MarketMonitor:
         moves = events.price_moves(quotes, self._thresholds)
 
         def on_batch(batch: DataFrame, batch_id: int) -> None:
-            batch = materialize(batch.distinct())
+            batch = materialize_distinct(batch)
             new_marks = batch.where(F.col("minute").isNotNull()).select(*marks.columns)
             if score:
                 scored = score(new_marks).select(*new_marks.drop("text").columns, F.col("score").cast("double"))
