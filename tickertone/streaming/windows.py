@@ -9,7 +9,7 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tickertone.cluster import materialize, run_together, tasks_for
+from tickertone.cluster import materialize, materialize_evenly, run_together, tasks_for
 from tickertone.functions.times import add_minutes, floor_time, utc_day
 from tickertone.operators import events
 from tickertone.operators.events import WINDOW_KEY, WINDOW_MINUTES, Thresholds
@@ -57,11 +57,12 @@ class Baselines:
         """The tracked windows that a batch's changed ``windows`` add or alter.
 
         A late post can add or undo a shift, and with it move later baselines, so each changed symbol is tracked anew
-        from the baseline before its earliest change.
+        from the baseline before its earliest change. One task walks a symbol, but its windows leave in many: what is
+        made of them next, such as events with their descriptions, takes several times the memory to sort and store.
         """
         changed = events.busy_windows(windows, self._thresholds)
         if self.table.is_new(batch_id):
-            return materialize(events.track_baselines(changed, self._thresholds))
+            return materialize_evenly(events.track_baselines(changed, self._thresholds), *WINDOW_KEY)
         changed = materialize(changed)
         first_month = changed.agg(F.trunc(utc_day(F.min("window_end")), "month")).first()[0]
         if first_month is None:
@@ -80,7 +81,7 @@ class Baselines:
         later = materialize(recent.join(since, "symbol").where(F.col("window_end") >= F.col("since")).drop("since"))
         unchanged = later.select(*changed.columns).join(changed, list(WINDOW_KEY), "left_anti")
         started = changed.unionByName(unchanged).join(starts, "symbol", "left")
-        return materialize(events.track_baselines(started, self._thresholds).subtract(later))
+        return materialize_evenly(events.track_baselines(started, self._thresholds).subtract(later), *WINDOW_KEY)
 
     def remember(self, tracked: DataFrame, batch_id: int) -> None:
         """Store what ``retrack`` gave."""
