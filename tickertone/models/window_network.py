@@ -6,20 +6,22 @@ are no longer predicted better.
 """
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import asdict, dataclass
+from typing import TypeVar
 
 import numpy as np
 from pyspark.ml.classification import MultilayerPerceptronClassificationModel, MultilayerPerceptronClassifier
 from pyspark.ml.feature import ElementwiseProduct
 from pyspark.ml.functions import array_to_vector
 from pyspark.ml.linalg import Vectors
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tickertone.cluster import materialize, partition_by
 from tickertone.models.pooled import Training, count_labels, with_score
 from tickertone.models.store import ModelStore, ModelVersion
+from tickertone.models.window_blocks import WindowBlocks
 from tickertone.operators.labels import split_by_time, with_history
 from tickertone.operators.sampling import SEED
 from tickertone.operators.scaling import fit_robust_scaler, scale_per_symbol
@@ -30,6 +32,11 @@ _SATURATION = 2.0
 _LATEST_WEIGHT = 4.0
 _LEAST_GAIN = 1e-4
 
+# MLlib stores every window as a vector. More windows than this are trained from blocks of their days.
+MAX_STORED_WINDOWS = 250_000
+
+Start = TypeVar("Start")
+
 
 @dataclass(frozen=True)
 class Network:
@@ -70,17 +77,20 @@ class WindowNetwork:
     ) -> "WindowNetwork | None":
         """Fit on gap-free training days with a 0 or 1 ``label``. None unless their windows have both labels."""
         scalers = materialize(fit_robust_scaler(days, columns))
-        windows = _window_vectors(days, scalers, columns, length).select(*BAR_KEY, "label", "features")
+        steps = _scaled_steps(days, scalers, columns)
+        windows = _window_vectors(steps, columns, length).select(*BAR_KEY, "label", "features")
         n_windows, rises = count_labels(windows)
         if not 0 < rises < n_windows:
             return None
         settings = settings.sized_for_passes(n_windows, length * len(columns))
-        windows = settings.in_fixed_order(split_by_time(windows, "label", 1 - network.validation_share), BAR_KEY)
         layers = [length * len(columns), *network.hidden, 2]
         stage = MultilayerPerceptronClassifier(layers=layers, maxIter=network.steps, seed=SEED)
-        last_stage, losses = _best_start(stage, windows, network)
+        if n_windows > MAX_STORED_WINDOWS:
+            perceptron, losses = _fit_on_blocks(stage, steps, columns, length, network, settings)
+        else:
+            perceptron, losses = _fit_on_vectors(stage, windows, network, settings)
         training = asdict(network) | {"windows": n_windows, "partitions": settings.partitions, "losses": losses}
-        return cls(scalers, list(columns), length, last_stage.fit(windows), training)
+        return cls(scalers, list(columns), length, perceptron, training)
 
     @classmethod
     def load(cls, spark: SparkSession, folder: str, version: int | None = None) -> "WindowNetwork":
@@ -104,42 +114,93 @@ class WindowNetwork:
 
         Where the days have a ``split``, no window crosses it. Symbols without a scaler are left out.
         """
-        windows = _window_vectors(days, self.scalers, self.columns, self.length)
+        windows = _window_vectors(_scaled_steps(days, self.scalers, self.columns), self.columns, self.length)
         return with_score(windows, self.perceptron).drop("features").withColumnRenamed("score", "prob_up")
 
 
-def _window_vectors(days: DataFrame, scalers: DataFrame, columns: Sequence[str], length: int) -> DataFrame:
-    """Replace the step columns by ``features``: the scaled values of the ``length`` days before, oldest first.
-
-    Values are squashed, because a later price may lie far outside the training range. Older days start out weaker, so
-    the network looks at the latest ones first, and at the others as far as the data bear it out.
-    """
+def _scaled_steps(days: DataFrame, scalers: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Scale the step columns and squash them, because a later price may lie far outside the training range."""
     squashed = {name: _SATURATION * F.tanh(F.col(name) / _SATURATION) for name in columns}
     # Dealt out by symbol while they are narrow, the rows need no shuffle for any later step within a symbol.
-    scaled = partition_by(scale_per_symbol(days, scalers, columns), "symbol")
-    windows = with_history(scaled.withColumns(squashed), columns, length)
-    by_age = Vectors.dense(np.repeat(_LATEST_WEIGHT / np.arange(length, 0, -1), len(columns)))
+    return partition_by(scale_per_symbol(days, scalers, columns), "symbol").withColumns(squashed)
+
+
+def _emphasis(columns: Sequence[str], length: int) -> np.ndarray:
+    """Older days start out weaker, so the network looks at them only as far as the data bear it out."""
+    return np.repeat(_LATEST_WEIGHT / np.arange(length, 0, -1), len(columns))
+
+
+def _window_vectors(steps: DataFrame, columns: Sequence[str], length: int) -> DataFrame:
+    """Replace the step columns by ``features``: the scaled values of the ``length`` days before, oldest first."""
+    by_age = Vectors.dense(_emphasis(columns, length))
     weighting = ElementwiseProduct(scalingVec=by_age, inputCol="history", outputCol="features")
-    flattened = windows.withColumn("history", array_to_vector(F.flatten("history")))
+    flattened = with_history(steps, columns, length).withColumn("history", array_to_vector(F.flatten("history")))
     return weighting.transform(flattened).drop("history", *columns)
 
 
-def _best_start(
-    stage: MultilayerPerceptronClassifier, windows: DataFrame, network: Network
-) -> tuple[MultilayerPerceptronClassifier, list[float]]:
-    """A stage that starts from the weights that did best on the validation windows, and the loss after each stage."""
+def _fit_on_vectors(
+    first: MultilayerPerceptronClassifier, windows: DataFrame, network: Network, settings: Training
+) -> tuple[MultilayerPerceptronClassificationModel, list[float]]:
+    """The network that MLlib trains on the stored windows, and the validation loss after each stage."""
+    windows = settings.in_fixed_order(split_by_time(windows, "label", 1 - network.validation_share), BAR_KEY)
     fitting, validation = (windows.where(F.col("split") == part) for part in ("train", "test"))
-    best, lowest, stale, losses = stage, math.inf, 0, []
     if fitting.isEmpty() or validation.isEmpty():
-        return best, losses
+        return first.fit(windows), []
     validation = materialize(validation)
     likelihood = F.when(F.col("label") == 1, F.col("score")).otherwise(1 - F.col("score"))
-    while len(losses) < network.stages and stale < network.patience and lowest > _LEAST_GAIN:
+
+    def advance(stage: MultilayerPerceptronClassifier) -> tuple[MultilayerPerceptronClassifier, float]:
         fitted = stage.fit(fitting)
-        losses.append(with_score(validation, fitted).agg(F.avg(-F.log(likelihood + 1e-15))).first()[0])
-        # Gradients are added in the order in which tasks end. Rounding stops that noise from growing over the stages.
-        stage = stage.copy().setInitialWeights(Vectors.dense(fitted.weights.toArray().round(5)))
+        loss = with_score(validation, fitted).agg(F.avg(-F.log(likelihood + 1e-15))).first()[0]
+        return stage.copy().setInitialWeights(Vectors.dense(_rounded(fitted.weights.toArray()))), loss
+
+    best, losses = _best_start(first, advance, network)
+    return best.fit(windows), losses
+
+
+def _fit_on_blocks(
+    first: MultilayerPerceptronClassifier,
+    steps: DataFrame,
+    columns: Sequence[str],
+    length: int,
+    network: Network,
+    settings: Training,
+) -> tuple[MultilayerPerceptronClassificationModel, list[float]]:
+    """As ``_fit_on_vectors``, from the same first weights and on the same windows, of which none is stored."""
+    series = Window.partitionBy(*[key for key in ("symbol", "split") if key in steps.columns]).orderBy("trade_date")
+    labelled = steps.withColumn("label", F.when(F.row_number().over(series) > length, F.col("label")))
+    days, layers = split_by_time(labelled, "label", 1 - network.validation_share), first.getLayers()
+    splits = {split for (split,) in days.select("split").distinct().collect()}
+    # Without a step to take, MLlib only draws its first weights, or makes a model of those that it is given.
+    idle, zeros = first.copy().setMaxIter(0), array_to_vector(F.array_repeat(F.lit(0.0), layers[0]))
+    blank = steps.sparkSession.range(2, numPartitions=1).select(F.col("id").alias("label"), zeros.alias("features"))
+    best, losses = idle.fit(blank).weights.toArray(), []
+    with WindowBlocks(days, columns, _emphasis(columns, length), layers, settings.partitions) as blocks:
+
+        def advance(start: np.ndarray) -> tuple[np.ndarray, float]:
+            weights = blocks.descend(start, network.steps, "train")
+            return _rounded(weights), float(blocks.loss(weights, "test")[0])
+
+        if {"train", "test"} <= splits:
+            best, losses = _best_start(best, advance, network)
+        final = blocks.descend(best, network.steps, "train", "test")
+    return idle.setInitialWeights(Vectors.dense(final)).fit(blank), losses
+
+
+def _rounded(weights: np.ndarray) -> np.ndarray:
+    """Gradients are added in an order that varies. Rounding stops that noise from growing over the stages."""
+    return weights.round(5)
+
+
+def _best_start(
+    start: Start, advance: Callable[[Start], tuple[Start, float]], network: Network
+) -> tuple[Start, list[float]]:
+    """Of the starts that ``advance`` reaches stage by stage, the best on the validation windows, and all losses."""
+    best, lowest, stale, losses = start, math.inf, 0, []
+    while len(losses) < network.stages and stale < network.patience and lowest > _LEAST_GAIN:
+        start, loss = advance(start)
+        losses.append(loss)
         stale += 1
-        if losses[-1] < lowest - _LEAST_GAIN:
-            best, lowest, stale = stage, losses[-1], 0
+        if loss < lowest - _LEAST_GAIN:
+            best, lowest, stale = start, loss, 0
     return best, losses
